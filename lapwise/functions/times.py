@@ -22,7 +22,8 @@ def _decimal_seconds(duration: Column) -> Column:
         F.regexp_extract(duration, DURATION, group).try_cast("decimal(18, 0)") for group in (1, 2, 3)
     )
     seconds = F.regexp_replace(F.regexp_extract(duration, DURATION, 4), LONG_FRACTION, "1")
-    return days * 86400 + hours * 3600 + minutes * 60 + seconds.try_cast("decimal(30, 12)")
+    whole = (days * 86400 + hours * 3600 + minutes * 60).cast("decimal(24, 0)")
+    return whole + seconds.try_cast("decimal(30, 12)")
 
 
 def duration_seconds(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that validate and clean the CSV files of older crawls."""
+"""Jobs that validate and clean older data: exported CSV files, event titles and times."""
 
 from collections.abc import Callable, Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwise.domain import LAP_COLUMNS
+from lapwise.functions.times import duration_seconds, tidy_time
 from lapwise.operators import crawl, laps
 from lapwise.operators.titles import unknown_titles
 from lapwise.schemas import schema_of
@@ -77,3 +78,11 @@ def unknown_event_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "store": inputs.results.selectExpr("event AS raw_title"),
     }
     return unknown_titles(sources, inputs.aliases)
+
+
+def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finish time beside its seconds and tidied text, for those that are written as durations."""
+    finish = F.col("results")
+    return Inputs(spark, data_dir).results.select(
+        "result_id", finish, duration_seconds(finish).alias("duration_seconds"), tidy_time(finish).alias("tidy_text")
+    )
