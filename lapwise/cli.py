@@ -22,6 +22,8 @@ def _parser() -> argparse.ArgumentParser:
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
+        if "name" in parameters:
+            command.add_argument("--name", help="only this athlete, written as in the results")
         if "out_dir" in parameters:
             command.add_argument("--out-dir", required=True, help="the folder of the tables that the job keeps")
         if "files_per_batch" in parameters:

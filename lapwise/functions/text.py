@@ -1,6 +1,6 @@
 """Text clean-up shared by the page and file readers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def strip_characters(text: Column, characters: str) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
+def quoted(constants: Iterable[str]) -> str:
+    """SQL for a comma-separated list of the library's own text constants; not for data."""
+    return ", ".join(f"'{constant}'" for constant in constants)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -46,3 +46,8 @@ def elapsed_seconds(text: Column) -> Column:
     minutes, seconds = (F.substring_index(text, ":", side).try_cast("double") for side in (1, -1))
     clock = F.nullifzero(minutes * 60 + seconds)
     return F.when(text.rlike(MINUTES_AND_SECONDS), clock).otherwise(recorded_seconds(text))
+
+
+def finish_seconds(text: Column) -> Column:
+    """A finish time in seconds, in whichever of the three notations it is written; null if unreadable."""
+    return F.coalesce(elapsed_seconds(text), duration_seconds(text))

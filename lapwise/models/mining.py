@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapwise.domain import IMPLAUSIBLE_LAPTIME
 from lapwise.functions import series
 from lapwise.functions.numbers import whole_number
+from lapwise.functions.text import quoted
 from lapwise.operators.relational import with_columns_once
 
 FALSE_DISCOVERY_RATE = 0.05
@@ -99,7 +100,7 @@ def relevance(mined: DataFrame) -> DataFrame:
 
     tests = len(FEATURES)
     allowance = FALSE_DISCOVERY_RATE / tests / sum(1 / rank for rank in range(1, tests + 1))
-    names = ", ".join(f"'{feature}'" for feature in FEATURES)
+    discoveries = f"max(if(p_value <= feature_rank * {allowance}, feature_rank, 0)) OVER (PARTITION BY event)"
     return (
         mined.selectExpr("event", "place", "is_test", "posexplode(features) AS (feature_no, value)")
         .groupBy("event", "feature_no")
@@ -108,9 +109,8 @@ def relevance(mined: DataFrame) -> DataFrame:
             F.expr(f"{pearson('NOT is_test')} AS correlation"),
             F.expr(f"{pearson('is_test')} AS test_correlation"),
         )
-        .selectExpr(
-            "*", "atanh(least(abs(coalesce(correlation, 0D)), 1 - 1e-15)) * sqrt(greatest(training_rows - 3, 0)) AS z"
-        )
+        .withColumn("strength", F.expr("abs(coalesce(correlation, 0D))"))
+        .withColumn("z", F.expr("atanh(least(strength, 1 - 1e-15)) * sqrt(greatest(training_rows - 3, 0))"))
         .selectExpr(
             "*",
             f"{_P_VALUE} AS p_value",
@@ -119,13 +119,12 @@ def relevance(mined: DataFrame) -> DataFrame:
         .selectExpr(
             "event",
             "feature_no",
-            f"array({names})[feature_no] AS feature",
+            f"array({quoted(FEATURES)})[feature_no] AS feature",
             "feature_rank",
             "training_rows",
             "correlation",
             "p_value",
-            f"""feature_rank <= max(if(p_value <= feature_rank * {allowance}, feature_rank, 0)) OVER (PARTITION BY event)
-                AND abs(coalesce(correlation, 0D)) >= {MIN_CORRELATION} AS kept""",
+            f"feature_rank <= {discoveries} AND strength >= {MIN_CORRELATION} AS kept",
             "test_correlation",
         )
     )

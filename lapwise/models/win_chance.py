@@ -19,7 +19,7 @@ _STATE = ["after_lap", "now", "before"]
 
 def _coded(position: str) -> str:
     """SQL that maps a position to one of 14 codes: itself, 0 if unknown, and 13 if out of range."""
-    return f"CASE WHEN {position} IS NULL THEN 0 WHEN {position} BETWEEN 1 AND {MAX_LANES} THEN {position} ELSE {MAX_LANES + 1} END"
+    return f"if({position} NOT BETWEEN 1 AND {MAX_LANES}, {MAX_LANES + 1}, coalesce({position}, 0))"
 
 
 def race_states(lap_series: DataFrame) -> DataFrame:

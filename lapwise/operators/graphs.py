@@ -4,34 +4,33 @@ Each iteration's state goes to a working table, which keeps plans short and surv
 No node's neighbours are ever gathered in one place.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.relational import lookup
 from lapwise.sources.workspace import materialize
 
-# Finished search levels are merged into one table whenever there are this many.
-_LEVELS_PER_TABLE = 16
-
-# PageRank steps between two extrapolations.
-_STEPS = 8
+# Search steps between two working tables.
+_HOPS = 4
 
 
 def depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``source`` to ``target`` steps from any start ``node`` to each node that can be reached."""
-    edges = materialize(edges.where("source != target").selectExpr("source AS node", "target").distinct(), "edges")
-    frontier = materialize(starts.selectExpr("node", "0 AS depth").distinct(), "level")
-    levels = [frontier]
-    while not frontier.isEmpty():
-        if len(levels) == _LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels), "levels")]
-        neighbours = edges.join(frontier, "node").selectExpr("target AS node", "depth + 1 AS depth").distinct()
-        frontier = materialize(neighbours.join(union_all(levels), "node", "left_anti"), "level")
-        levels.append(frontier)
-    return union_all(levels)
+    # A node's loop of length 0 keeps its depth, so that a step is one join and one aggregate.
+    moves = edges.selectExpr("stack(2, source, target, 1, target, target, 0) AS (node, target, length)")
+    moves = materialize(moves.union(starts.selectExpr("node", "node", "0")).distinct(), "moves")
+    reached, level = starts.selectExpr("node", "0 AS depth"), 0
+    while not reached.where(f"depth = {level}").isEmpty():
+        for _ in range(_HOPS):
+            reached = (
+                lookup(moves, reached, ["node"])
+                .where(f"length = 0 OR depth = {level}")
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("min(depth + length) AS depth"))
+            )
+            level += 1
+        reached = materialize(reached, "depths")
+    return reached
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -45,8 +44,8 @@ def components(edges: DataFrame) -> DataFrame:
         smallest = links.groupBy(F.expr(f"high AS {end}")).agg(F.expr("min(low) AS smallest"))
         return lookup(links, smallest, [end], "left")
 
-    links = edges.where("source != target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links = materialize(links.distinct().withColumn("moved", F.lit(True)), "links")
+    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low", "true AS moved")
+    links = materialize(links.where("high != low").distinct(), "links")
     while not links.where("moved").isEmpty():
         large_star = with_smallest_neighbour(links, "low").selectExpr(
             "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
@@ -56,71 +55,3 @@ def components(edges: DataFrame) -> DataFrame:
         )
         links = materialize(small_star.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")), "links")
     return links.selectExpr("high AS node", "low AS root")
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Each ``node`` with its ``rating``, to a relative error of about ``tolerance``. Ratings add up to 1.
-
-    ``edges`` has ``source``, ``target`` and ``share``, the part of the source's rating that goes there.
-    Nodes without edges spread theirs evenly.
-
-    The rating is proportional to the solution of x = 1 + damping * P x. Its ``residual`` bounds every
-    node's relative error. Plain iteration shrinks that by the damping factor per step; here every few
-    steps are combined by least squares, which needs about a quarter as many passes over the edges.
-    """
-    # A node's own loop carries its earlier values along, so that a step is one join and one aggregate.
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share", "true AS own")
-    flows = edges.selectExpr("source AS node", "target", f"{damping}D * share AS share", "false AS own")
-    flows = materialize(flows.unionByName(loops), "flows")
-
-    state = flows.where("own").selectExpr("node", "0D AS x", "1D AS r0")
-    best = np.inf
-    while True:
-        state = materialize(_spread_residual(state, flows), "ratings")
-        weights, best = _step_weights(_gram_matrix(state), best, damping)
-        remaining = np.append(1, weights) - np.append(weights, 0)
-        state = state.selectExpr("node", f"x + {_mix(weights)} AS x", f"{_mix(remaining)} AS r0")
-        residual, total = state.agg(F.expr("coalesce(max(abs(r0)), 0D)"), F.sum("x")).first()
-        if residual <= tolerance:
-            return state.select("node", (F.col("x") / total).alias("rating"))
-
-
-def _spread_residual(state: DataFrame, flows: DataFrame) -> DataFrame:
-    """Add ``r1``, ``r2``, ...: the residual ``r0`` after that many steps along the edges."""
-    for step in range(_STEPS):
-        carried = [F.expr(f"max(if(own, {column}, NULL)) AS {column}") for column in state.columns[1:]]
-        state = (
-            lookup(flows, state, ["node"])
-            .groupBy(F.expr("target AS node"))
-            .agg(*carried, F.expr(f"sum(share * r{step}) AS r{step + 1}"))
-        )
-    return state
-
-
-def _gram_matrix(state: DataFrame) -> np.ndarray:
-    rows, columns = np.triu_indices(_STEPS + 1)
-    gram = np.zeros((_STEPS + 1, _STEPS + 1))
-    products = state.selectExpr(*(f"coalesce(sum(r{i} * r{j}), 0D)" for i, j in zip(rows, columns))).first()
-    gram[rows, columns] = gram[columns, rows] = products
-    return gram
-
-
-def _step_weights(gram: np.ndarray, best: float, damping: float) -> tuple[np.ndarray, float]:
-    """How much of each step to add to the solution, and the smallest squared residual reached so far.
-
-    Plain iteration adds all of every step and is sure to converge. The least-squares weights are taken
-    only if they beat the best residual by as much as plain iteration promises, so they can't stall.
-    """
-    plain = np.ones(_STEPS)
-    removed = np.eye(_STEPS + 1, _STEPS) - np.eye(_STEPS + 1, _STEPS, k=-1)
-    normal = removed.T @ gram @ removed
-    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1))
-    weights = plain + np.linalg.lstsq(normal / np.outer(scale, scale), removed.T @ gram[-1] / scale, 1e-13)[0] / scale
-    remaining = np.append(1, weights) - np.append(weights, 0)
-    reached = abs(remaining @ gram @ remaining)
-    best = min(best, gram[0, 0])
-    return (weights, reached) if reached <= best * damping ** (2 * _STEPS) else (plain, best)
-
-
-def _mix(weights: Sequence[float]) -> str:
-    return " + ".join(f"{float(weight)!r}D * r{step}" for step, weight in enumerate(weights))

@@ -4,9 +4,10 @@ Splits come as one line per race and lap with three cells per start lane. The sa
 throughout: of repeated lines the lowest ``split_id`` stands, a race key with a null matches nothing,
 and a race needs two standing laps before its splits are used.
 
-Repeats are removed on the map side and a race is folded into a single row of at most 45 laps before
-it meets its results. So however often a race was scraped, no task sees more than that of it, and
-the lap-level rows, the largest table of all, are never shuffled here.
+A race is folded into a single row of at most 45 laps before it meets its results, so the lap-level
+rows, the largest table of all, are never shuffled here. Normally that takes one shuffle of each
+input, by race. If a count of the keys shows a crowded race, its repeats are removed on the map side
+first and the join is one that Spark can split, at the price of two more shuffles.
 """
 
 from collections.abc import Sequence
@@ -30,14 +31,19 @@ from lapwise.domain import (
 )
 from lapwise.functions.events import is_full_lap, is_individual
 from lapwise.functions.numbers import recorded_position, recorded_seconds
-from lapwise.operators.relational import lookup, with_columns_once
+from lapwise.operators.relational import lookup, union_all, with_columns_once
 
 HAS_RACE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in RACE_KEY)
 HAS_LANE = f"start_pos BETWEEN 1 AND {MAX_LANES}"
 
-# Grouping by this first lets the sorts behind the aggregates compare one number.
+# Leading with the hash lets the sorts behind aggregates and joins compare one number.
 RACE_HASH = f"xxhash64({', '.join(RACE_KEY)}) AS race_hash"
+HASHED_RACE_KEY = ["race_hash", *RACE_KEY]
 
+# A race is crowded if it has more rows than this, which is a hundred times the longest real one.
+MAX_RACE_ROWS = 10_000
+
+_USABLE = "laps_of_split_data > 1"
 _POSITION_CHANGE = "try_subtract(lap_start_position, lap_end_position) AS position_change"
 
 _CELL_READERS = {POSITION: recorded_position, LAP_TIME: recorded_seconds, ELAPSED_TIME: lambda text: text}
@@ -49,48 +55,59 @@ def _line(cells: Sequence[str]) -> str:
     return f"struct(split_id, {', '.join(arrays)})"
 
 
-def standing_lines(splits: DataFrame, cells: Sequence[str] = CELLS, last_lap: int | None = None) -> DataFrame:
+def has_crowded_race(*tables: DataFrame) -> bool:
+    """Whether any race has too many rows in these tables to be handed to one task. Reads only the keys."""
+    sizes = union_all(table.selectExpr(RACE_HASH) for table in tables).groupBy("race_hash").count()
+    return not sizes.where(f"count > {MAX_RACE_ROWS}").isEmpty()
+
+
+def standing_lines(
+    splits: DataFrame, crowded: bool, cells: Sequence[str] = CELLS, last_lap: int | None = None
+) -> DataFrame:
     """One row per race and lap, with the ``line`` that stands; it is null outside laps 1 to ``last_lap``.
 
-    A line with a null in its race key repeats no other, and is told apart by ``stray_id``.
+    A line with a null in its race key repeats no other, and is told apart by ``stray_id``. Unless a
+    race is ``crowded``, the rows come partitioned by race, which later steps on races reuse.
     """
     line = _line(cells) if last_lap is None else f"if(lap BETWEEN 1 AND {last_lap}, {_line(cells)}, NULL)"
     stray_id = f"if({HAS_RACE_KEY}, NULL, split_id) AS stray_id"
-    return (
-        splits.selectExpr(RACE_HASH, *RACE_KEY, stray_id, "lap", "split_id", f"{line} AS line")
-        .groupBy("race_hash", "lap", "stray_id", *RACE_KEY)
-        .agg(F.expr("min_by(line, split_id) AS line"))
-    )
+    lines = splits.selectExpr(RACE_HASH, *RACE_KEY, stray_id, "lap", "split_id", f"{line} AS line")
+    if not crowded:
+        lines = lines.repartition(*HASHED_RACE_KEY)
+    return lines.groupBy("race_hash", "lap", "stray_id", *RACE_KEY).agg(F.expr("min_by(line, split_id) AS line"))
 
 
-def _races(splits: DataFrame, cells: Sequence[str], last_lap: int) -> DataFrame:
-    """One row per race: ``laps_of_split_data``, and ``lines``, a map from lap to standing line."""
+def _join_races(results: DataFrame, splits: DataFrame, cells: Sequence[str], last_lap: int, how: str) -> DataFrame:
+    """Results with their race's ``laps_of_split_data`` and ``lines``, a map from lap to standing line."""
+    splits = splits.where(HAS_RACE_KEY)
+    crowded = has_crowded_race(results, splits)
     races = (
-        standing_lines(splits.where(HAS_RACE_KEY), cells, last_lap)
-        .groupBy("race_hash", *RACE_KEY)
+        standing_lines(splits, crowded, cells, last_lap)
+        .groupBy(*HASHED_RACE_KEY)
         .agg(
             F.expr("int(count(*)) AS laps_of_split_data"),
             F.expr("map_from_entries(collect_list(if(line IS NULL, NULL, struct(lap, line)))) AS lines"),
         )
+        # Unpacked lines take many times the size of their files, which misleads the broadcast estimate.
+        .hint("merge")
     )
-    # Unpacked lines take many times the size of their files, which misleads the broadcast estimate.
-    return races.drop("race_hash").hint("merge")
+    hashed = results.selectExpr("*", RACE_HASH)
+    return lookup(hashed, races, HASHED_RACE_KEY, how) if crowded else hashed.join(races, HASHED_RACE_KEY, how)
 
 
 def _with_race_lines(results: DataFrame, splits: DataFrame, cells: Sequence[str], last_lap: int) -> DataFrame:
     """The results of races with usable splits, each with all ``lines`` of its race."""
-    usable = _races(splits, cells, last_lap).where("laps_of_split_data > 1").drop("laps_of_split_data")
-    return lookup(results, usable, RACE_KEY)
+    return _join_races(results, splits, cells, last_lap, "inner").where(_USABLE)
 
 
 def _own_laps(cells: Sequence[str]) -> Column:
     """From ``lines``, a map from lap to the typed cells of the result's own lane."""
-    lane = F.expr(f"if({HAS_LANE}, start_pos - 1, NULL)")
 
     def own_cells(lap: Column, line: Column) -> Column:
-        return F.struct(*(_CELL_READERS[cell](F.get(line[cell], lane)).alias(cell) for cell in cells))
+        lane = F.col("start_pos")
+        return F.struct(*(_CELL_READERS[cell](F.element_at(line[cell], lane)).alias(cell) for cell in cells))
 
-    return F.transform_values("lines", own_cells)
+    return F.transform_values(F.expr(f"if({_USABLE} AND {HAS_LANE}, lines, NULL)"), own_cells)
 
 
 def with_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
@@ -99,8 +116,8 @@ def with_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     ``laps_of_split_data`` counts the race's standing laps: 0 without splits, null if the race key
     has a null.
     """
-    joined = lookup(results, _races(splits, CELLS, MAX_LAPS), RACE_KEY, "left")
-    return joined.withColumn("laps", F.when(F.expr("laps_of_split_data > 1"), _own_laps(CELLS))).selectExpr(
+    joined = _join_races(results, splits, CELLS, MAX_LAPS, "left")
+    return joined.withColumn("laps", _own_laps(CELLS)).selectExpr(
         *results.columns, f"if({HAS_RACE_KEY}, coalesce(laps_of_split_data, 0), NULL) AS laps_of_split_data", "laps"
     )
 
@@ -123,7 +140,6 @@ def lengthen(results_with_laps: DataFrame) -> DataFrame:
             "if(lap = 1, start_pos, laps[lap - 1].position) AS lap_start_position",
             "cells.position AS lap_end_position",
         )
-        .where(HAS_LANE)
         .selectExpr("*", _POSITION_CHANGE)
     )
 
@@ -200,7 +216,7 @@ def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     races = (
         splits.where(HAS_RACE_KEY)
         .selectExpr(RACE_HASH, *RACE_KEY, "lap", f"if(lap = 1, {_line((POSITION, LAP_TIME))}, NULL) AS line")
-        .groupBy("race_hash", *RACE_KEY)
+        .groupBy(*HASHED_RACE_KEY)
         .agg(F.expr("if(min(lap) < max(lap), min_by(line, line.split_id), NULL) AS line"))
     )
     texts = lookup(results, races.drop("race_hash").hint("merge"), RACE_KEY, "left").selectExpr(

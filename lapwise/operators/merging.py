@@ -54,12 +54,12 @@ def latest_scrapes(results: DataFrame) -> DataFrame:
     )
 
 
-class TouchedRaces:
-    """The races that newly arrived rows belong to: the only ones whose laps can have changed."""
+class RaceSet:
+    """The races that some rows belong to, such as newly arrived ones, for cutting larger tables down to them."""
 
-    def __init__(self, *arrivals: DataFrame):
-        keys = union_all(rows.select(*RACE_KEY) for rows in arrivals).dropna().distinct()
-        self.keys = materialize(keys, "touched-races")
+    def __init__(self, *members: DataFrame):
+        keys = union_all(rows.select(*RACE_KEY) for rows in members).dropna().distinct()
+        self.keys = materialize(keys, "race-set")
         few = self.keys.select("competition").distinct().take(MAX_PUSHED_COMPETITIONS + 1)
         self._competitions = [row.competition for row in few]
 

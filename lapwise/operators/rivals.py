@@ -7,7 +7,8 @@ from lapwise.domain import RACE_KEY
 from lapwise.functions.numbers import whole_number
 from lapwise.operators import graphs
 from lapwise.operators.athletes import individual_races, named
-from lapwise.operators.laps import HAS_RACE_KEY
+from lapwise.operators.laps import HAS_RACE_KEY, MAX_RACE_ROWS
+from lapwise.operators.pagerank import pagerank
 from lapwise.operators.relational import lookup
 from lapwise.sources.workspace import materialize
 
@@ -15,14 +16,17 @@ TILE_SIZE = 128
 
 
 def _finishers(results: DataFrame) -> DataFrame:
-    """One row per individual race and athlete with a numbered place, from their first listing."""
-    return (
+    """Each athlete's first numbered ``place`` in each contested individual race, with its ``field_size``."""
+    placed = (
         individual_races(results.where(HAS_RACE_KEY))
         .withColumn("place", whole_number(F.col("place")))
         .where("place >= 1")
         .groupBy(*RACE_KEY, "name")
         .agg(F.expr("min(result_id) AS result_id"), F.expr("min_by(place, result_id) AS place"))
     )
+    placed = materialize(placed, "finishers")
+    races = placed.groupBy(*RACE_KEY).agg(F.expr("min(result_id) AS race_id"), F.expr("count(*) AS field_size"))
+    return lookup(placed, races.where("field_size > 1"), RACE_KEY).select("race_id", "field_size", "name", "place")
 
 
 def head_to_head(results: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -32,13 +36,10 @@ def head_to_head(results: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     many be filed under one race key, its field is cut into tiles of about ``tile_size`` and each two
     tiles meet on their own, so no task holds more than that.
     """
-    finishers = materialize(_finishers(results), "finishers")
-    races = finishers.groupBy(*RACE_KEY).agg(
-        F.expr("min(result_id) AS race_id"), F.expr(f"ceil(count(*) / {tile_size}) AS tiles")
-    )
     meetings = (
-        lookup(finishers, races, RACE_KEY)
-        .selectExpr("race_id", "name", "place", "tiles", "pmod(xxhash64(name), tiles) AS tile")
+        _finishers(results)
+        .selectExpr("*", f"ceil(field_size / {tile_size}) AS tiles")
+        .selectExpr("*", "pmod(xxhash64(name), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile")
         .groupBy("race_id", F.expr("least(tile, other_tile) AS low"), F.expr("greatest(tile, other_tile) AS high"))
         .agg(F.expr("collect_list(struct(name, place, tile)) AS field"))
@@ -53,17 +54,44 @@ def head_to_head(results: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     )
 
 
-def strength_ratings(pairs: DataFrame) -> DataFrame:
-    """Each athlete's wins, losses and PageRank, where every loss passes rating on to whoever won."""
-    sides = materialize(pairs, "pairs").selectExpr(
-        "stack(2, name_a, name_b, a_ahead, b_ahead, name_b, name_a, b_ahead, a_ahead) AS (node, target, won, lost)"
+def _with_totals(finishers: DataFrame, amount: str, crowded: bool, **orders: str) -> DataFrame:
+    """Add, per named order of places, the sum of ``amount`` over the race's finishers who come earlier in it.
+
+    If some field is ``crowded``, amounts are first added up per place and the totals joined back.
+    """
+    totals = [
+        f"coalesce(sum(amount) OVER (PARTITION BY race_id ORDER BY bigint(place) {order} "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS {name}"
+        for name, order in orders.items()
+    ]
+    finishers = finishers.withColumn("amount", F.expr(amount))
+    if not crowded:
+        return finishers.selectExpr("*", *totals)
+    finishers = materialize(finishers, "amounts")
+    places = finishers.groupBy("race_id", "place").agg(F.expr("sum(amount) AS amount"))
+    return lookup(finishers, places.selectExpr("race_id", "place", *totals), ["race_id", "place"])
+
+
+def strength_ratings(results: DataFrame, max_field: int = MAX_RACE_ROWS) -> DataFrame:
+    """Each athlete's wins, losses and PageRank, where every loss passes rating on to whoever won.
+
+    What an athlete gains in a race is a running total over those who finished behind, so no pairs are
+    ever formed and the work grows with the results alone.
+    """
+    finishers = materialize(_finishers(results).withColumnRenamed("name", "node"), "fields")
+    crowded = not finishers.where(f"field_size > {max_field}").isEmpty()
+    records = (
+        _with_totals(finishers, "1", crowded, wins="DESC", losses="ASC")
+        .groupBy("node")
+        .agg(F.expr("sum(wins) AS wins"), F.expr("sum(losses) AS losses"))
     )
-    records = sides.groupBy("node").agg(F.expr("sum(won) AS wins"), F.expr("sum(lost) AS losses"))
     records = materialize(records, "records")
-    edges = lookup(sides.where("lost > 0"), records, ["node"]).selectExpr(
-        "node AS source", "target", "lost / losses AS share"
-    )
-    return records.join(graphs.pagerank(records, edges), "node").withColumnRenamed("node", "name")
+    entries = materialize(lookup(finishers, records, ["node"]).select("race_id", "place", "node", "losses"), "entries")
+
+    def pass_on(state: DataFrame, column: str) -> DataFrame:
+        return _with_totals(lookup(entries, state, ["node"]), f"try_divide({column}, losses)", crowded, received="DESC")
+
+    return records.join(pagerank(records, pass_on), "node").withColumnRenamed("node", "name")
 
 
 def identity_groups(results: DataFrame) -> DataFrame:

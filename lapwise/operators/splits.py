@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.domain import MAX_LANES, RACE_KEY
-from lapwise.functions.exact import ticks
+from lapwise.domain import IMPLAUSIBLE_LAPTIME, MAX_LANES, RACE_KEY
+from lapwise.functions.events import is_full_lap
+from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.functions.numbers import number, recorded_position, recorded_seconds, whole_number
 from lapwise.functions.times import elapsed_seconds
-from lapwise.operators.laps import HAS_RACE_KEY, standing_lines, with_typed_cells
-from lapwise.operators.relational import with_columns_once
+from lapwise.operators.laps import HAS_RACE_KEY, has_crowded_race, standing_lines, with_typed_cells
+from lapwise.operators.relational import lookup, with_columns_once
 
 # Seconds by which a lap time may differ from the step in elapsed time; both are rounded on the page.
 TIME_TOLERANCE = 0.02
 
+# Losing this many seconds to the pack within one lap takes a fall or a collision.
+INCIDENT_SECONDS = 3
+MIN_PACK_SIZE = 3
+
+
+def _standing(splits: DataFrame) -> DataFrame:
+    return standing_lines(splits, has_crowded_race(splits))
+
 
 def _occupied_lanes(lines: DataFrame) -> DataFrame:
     """One row per line and lane that has at least one cell, with the three cell texts."""
@@ -31,17 +40,18 @@ def _occupied_lanes(lines: DataFrame) -> DataFrame:
 
 def long_splits(splits: DataFrame) -> DataFrame:
     """One row per standing line and occupied lane, with the cell texts and their typed values."""
-    texts = _occupied_lanes(standing_lines(splits)).select(
+    texts = _occupied_lanes(_standing(splits)).select(
         "split_id", *RACE_KEY, "lap", "start_pos", "position_text", "lap_text", "elapsed_text"
     )
     return with_typed_cells(texts)
 
 
-def _with_elapsed_before(lines: DataFrame) -> DataFrame:
-    """Add the elapsed times of exactly the lap before. Each line sends its own to the next lap."""
+def _with_elapsed_before(splits: DataFrame) -> DataFrame:
+    """The standing lines with the elapsed times of exactly the lap before. Each sends its own to the next lap."""
     race = ["race_hash", "stray_id", *RACE_KEY]
     return (
-        lines.selectExpr("*", "explode(array(0L, 1L)) AS ahead")
+        _standing(splits)
+        .selectExpr("*", "explode(array(0L, 1L)) AS ahead")
         .selectExpr(
             *race,
             "lap + ahead AS lap",
@@ -54,29 +64,32 @@ def _with_elapsed_before(lines: DataFrame) -> DataFrame:
     )
 
 
+def _timed_lanes(lines: DataFrame) -> DataFrame:
+    """The occupied lanes with two readings of their lap, in ticks: as ``recorded``, and ``by_clock``."""
+    lanes = _occupied_lanes(lines).withColumn("before_text", F.expr("elapsed_before[start_pos - 1]"))
+    before = F.when(F.col("lap") == 1, 0.0).otherwise(elapsed_seconds(F.col("before_text")))
+    return with_columns_once(
+        lanes,
+        recorded=ticks(recorded_seconds(F.col("lap_text"))),
+        by_clock=ticks(elapsed_seconds(F.col("elapsed_text"))) - ticks(before),
+    )
+
+
 def split_faults(splits: DataFrame) -> DataFrame:
     """One row per fault of a standing line's lane.
 
     ``bad_position`` and ``bad_laptime`` are unreadable cells, ``shared_position`` is a position that
     another lane holds too, and ``time_mismatch`` a lap time that the elapsed times contradict.
     """
-    lines = with_columns_once(
-        _with_elapsed_before(standing_lines(splits)), positions=F.transform("line.position", recorded_position)
-    )
+    lines = with_columns_once(_with_elapsed_before(splits), positions=F.transform("line.position", recorded_position))
+    cells = _timed_lanes(lines).withColumn("held", F.expr("positions[start_pos - 1]"))
     position_text, lap_text = F.col("position_text"), F.col("lap_text")
-    cells = with_columns_once(
-        _occupied_lanes(lines).selectExpr(
-            "*", "positions[start_pos - 1] AS held", "elapsed_before[start_pos - 1] AS before_text"
-        ),
-        laptime=ticks(recorded_seconds(lap_text)),
-        elapsed=ticks(elapsed_seconds(F.col("elapsed_text"))),
-        before=F.when(F.col("lap") == 1, 0.0).otherwise(ticks(elapsed_seconds(F.col("before_text")))),
-    )
+    # Only cells without a value are read a second time, to tell a zero from an unreadable text.
     checks = {
         "bad_position": F.expr("held IS NULL AND position_text IS NOT NULL") & whole_number(position_text).isNull(),
-        "bad_laptime": F.expr("laptime IS NULL AND lap_text IS NOT NULL") & number(lap_text).isNull(),
+        "bad_laptime": F.expr("recorded IS NULL AND lap_text IS NOT NULL") & number(lap_text).isNull(),
         "shared_position": F.expr(f"held IS NOT NULL AND size(array_remove(positions, held)) < {MAX_LANES - 1}"),
-        "time_mismatch": F.expr("abs(elapsed - before - laptime)") > ticks(F.lit(TIME_TOLERANCE)),
+        "time_mismatch": F.expr("abs(by_clock - recorded)") > ticks(F.lit(TIME_TOLERANCE)),
     }
     return (
         with_columns_once(cells, **checks)
@@ -87,6 +100,45 @@ def split_faults(splits: DataFrame) -> DataFrame:
     )
 
 
+def recovered_laptimes(splits: DataFrame) -> DataFrame:
+    """The full laps whose recorded time is unusable, but whose elapsed times give a plausible ``laptime``."""
+    limit = ticks(F.lit(IMPLAUSIBLE_LAPTIME))
+    recorded = F.col("recorded")
+    reason = F.when(recorded.isNull(), "missing").when(recorded <= limit, "implausible")
+    return (
+        _timed_lanes(_with_elapsed_before(splits))
+        .withColumns({"reason": reason, "laptime": F.col("by_clock") / TICKS_PER_UNIT})
+        .where(is_full_lap() & (F.col("by_clock") > limit) & F.col("reason").isNotNull())
+        .selectExpr("split_id", "start_pos", "int(lap) AS lap", "lap_text", "reason", "laptime")
+    )
+
+
+def incidents(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """The laps on which an athlete lost so much to the pack's median time that they must have gone down.
+
+    The pack is whoever has a time on the same split line, so slow tactical laps raise no alarm.
+    """
+    lines = _standing(splits.where(HAS_RACE_KEY))
+    lines = with_columns_once(lines, times=F.transform("line.lap_time", lambda text: ticks(recorded_seconds(text))))
+    slow_lanes = (
+        with_columns_once(lines, pack=F.expr("sort_array(array_compact(times))"))
+        .where(f"size(pack) >= {MIN_PACK_SIZE}")
+        .withColumn("usual", F.expr("(get(pack, int((size(pack) - 1) / 2)) + get(pack, int(size(pack) / 2))) / 2"))
+        .selectExpr(*RACE_KEY, "lap", "usual", "posexplode(times) AS (lane_index, own)")
+        .where(f"own - usual >= {INCIDENT_SECONDS * TICKS_PER_UNIT}D")
+        .withColumn("start_pos", F.expr("lane_index + 1"))
+    )
+    return lookup(results, slow_lanes, [*RACE_KEY, "start_pos"]).selectExpr(
+        "result_id",
+        "lap",
+        "name",
+        "event",
+        "place",
+        f"own / {TICKS_PER_UNIT}D AS laptime",
+        f"(own - usual) / {TICKS_PER_UNIT}D AS seconds_lost",
+    )
+
+
 def coverage(results: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per race of either table, with its row counts and the ``status`` of its splits."""
     rows = results.selectExpr(*RACE_KEY, "int(NULL) AS lap").unionByName(splits.select(*RACE_KEY, "lap"))

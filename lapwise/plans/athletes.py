@@ -1,10 +1,12 @@
-"""Figures and charts for every athlete."""
+"""Figures and charts for every athlete, or with ``name`` for just one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.domain import LAP_MEASURES, RACE_KEY
-from lapwise.operators import athletes, charts, laps
+from lapwise.operators import athletes, charts, finishes, laps
 from lapwise.operators.histograms import discrete_histogram, histogram
+from lapwise.operators.merging import RaceSet
 from lapwise.sources.tables import Inputs
 from lapwise.sources.workspace import materialize
 
@@ -19,20 +21,19 @@ def profile_laps(results: DataFrame, splits: DataFrame) -> tuple[DataFrame, Data
     return skated.where("lap = 1"), laps.plausible(skated)
 
 
-def _first_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stores(spark: SparkSession, data_dir: str, name: str | None) -> tuple[DataFrame, DataFrame]:
+    """The results and the splits: all of them, or only one athlete's results and the splits of their races."""
     inputs = Inputs(spark, data_dir)
-    return laps.first_laps(inputs.results, inputs.splits)
+    if name is None:
+        return inputs.results, inputs.splits
+    results = inputs.results.where(F.col("name") == name)
+    return results, RaceSet(results).within(inputs.splits)
 
 
-def _laptimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return laps.laptimes(inputs.results, inputs.splits)
-
-
-def athlete_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_profile(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's start speed, top speed leading and following, early pace and pace instigation."""
-    inputs = Inputs(spark, data_dir)
-    return athletes.profiles(inputs.results, *profile_laps(inputs.results, inputs.splits))
+    results, splits = _stores(spark, data_dir, name)
+    return athletes.profiles(results, *profile_laps(results, splits))
 
 
 def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +41,11 @@ def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.against_field(Inputs(spark, data_dir).results, athlete_profile(spark, data_dir))
 
 
-def athlete_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_trend_report(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Ten-bin histograms of each athlete's starts, passing laps and advancing places, per event."""
-    inputs = Inputs(spark, data_dir)
-    races = athletes.individual_races(inputs.results)
-    return charts.trend_report(races, *profile_laps(races, inputs.splits))
+    results, splits = _stores(spark, data_dir, name)
+    races = athletes.individual_races(results)
+    return charts.trend_report(races, *profile_laps(races, splits))
 
 
 def races_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,47 +53,53 @@ def races_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.rank_by_races(Inputs(spark, data_dir).results)
 
 
-def fastest_laps_top25(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_season_bests(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Each athlete's best finish time per event and season, and how their personal best came down."""
+    results, _ = _stores(spark, data_dir, name)
+    return finishes.season_bests(results)
+
+
+def fastest_laps_top25(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's 25 fastest laps in the lead and 25 fastest in the pack, and where they were skated."""
-    return athletes.fastest_laps(_laptimes(spark, data_dir)).select(
-        "name", "role", "lap_rank", "laptime", "result_id", "lap", "season", "competition", "event"
-    )
+    fastest = athletes.fastest_laps(laps.laptimes(*_stores(spark, data_dir, name)))
+    return fastest.select("name", "role", "lap_rank", "laptime", "result_id", "lap", "season", "competition", "event")
 
 
-def pace_instigation_1500m(spark: SparkSession, data_dir: str) -> DataFrame:
+def pace_instigation_1500m(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """By how much each athlete lifts the pace when taking the lead early in a 1500m race."""
-    return athletes.early_pace(_laptimes(spark, data_dir)).select("name", "passes", "matched", "speed_up")
+    pace = athletes.early_pace(laps.laptimes(*_stores(spark, data_dir, name)))
+    return pace.select("name", "passes", "matched", "speed_up")
 
 
-def robust_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_start_times(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's mean 500m start time once falls and timing faults are set aside."""
-    return athletes.robust_start_speeds(_first_laps(spark, data_dir))
+    return athletes.robust_start_speeds(laps.first_laps(*_stores(spark, data_dir, name)))
 
 
-def first_lap_position_hist(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_lap_position_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """How likely each athlete is to hold each position after lap 1, per event and overall."""
-    values = charts.with_all_events(charts.first_lap_positions(_first_laps(spark, data_dir)))
-    return discrete_histogram(values, ["name", "event"])
+    values = charts.first_lap_positions(laps.first_laps(*_stores(spark, data_dir, name)))
+    return discrete_histogram(charts.with_all_events(values), ["name", "event"])
 
 
-def half_lap_500m_hist(spark: SparkSession, data_dir: str) -> DataFrame:
+def half_lap_500m_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The distribution of each athlete's 500m start times."""
-    return histogram(charts.half_lap_times(_first_laps(spark, data_dir)), ["name"])
+    return histogram(charts.half_lap_times(laps.first_laps(*_stores(spark, data_dir, name))), ["name"])
 
 
-def start_performance_500m(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_performance_500m(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The distribution of each athlete's position after the 500m start, per start lane."""
-    values = charts.positions_by_lane(_first_laps(spark, data_dir))
-    return histogram(values.withColumnRenamed("subgroup", "start_pos"), ["name", "start_pos"])
+    values = charts.positions_by_lane(laps.first_laps(*_stores(spark, data_dir, name)))
+    return histogram(values, ["name", "subgroup"]).withColumnRenamed("subgroup", "start_pos")
 
 
-def likely_lap_to_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+def likely_lap_to_pass(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """On which laps each athlete gains or loses so many positions. 'All' covers relays and long races too."""
-    values = charts.with_all_events(charts.passing_laps(_laptimes(spark, data_dir)))
-    return histogram(values.withColumnRenamed("subgroup", "position_change"), ["name", "event", "position_change"])
+    values = charts.with_all_events(charts.passing_laps(laps.laptimes(*_stores(spark, data_dir, name))))
+    return histogram(values, ["name", "event", "subgroup"]).withColumnRenamed("subgroup", "position_change")
 
 
-def advancing_place_hist(spark: SparkSession, data_dir: str) -> DataFrame:
+def advancing_place_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Whether each athlete races for first place or settles for going through, per event and overall."""
-    values = charts.with_all_events(charts.advancing_places(Inputs(spark, data_dir).results))
-    return histogram(values, ["name", "event"])
+    results, _ = _stores(spark, data_dir, name)
+    return histogram(charts.with_all_events(charts.advancing_places(results)), ["name", "event"])

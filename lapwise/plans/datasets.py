@@ -1,19 +1,20 @@
 """Jobs that build, check, publish and load the combined and laptimes data sets."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise import schemas
-from lapwise.domain import LAP_MEASURES, LAP_TIME, MAX_LAPS, lap_column
+from lapwise.domain import LAP_MEASURES, LAP_TIME, MAX_LAPS, RACE_KEY, RESULT_FIELDS, lap_column
 from lapwise.functions.events import is_individual
 from lapwise.operators import laps, merging, splits
-from lapwise.operators.dashboard import DEFAULT_DATASET, of_athletes
+from lapwise.operators.dashboard import DEFAULT_DATASET
 from lapwise.operators.relational import union_all
 from lapwise.plans.ingest import ingest_pages
-from lapwise.sources.store import KeyedStore
+from lapwise.sources.store import KeyedStore, Store
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import DATASETS, Warehouse
 from lapwise.sources.workspace import concurrently, materialize
@@ -22,24 +23,15 @@ DATASET_SETTING = "spark.lapwise.dataset"
 
 LATER_CRAWL = datetime(2021, 6, 1)
 
+_RESULT_COLUMNS = ("result_id", *RACE_KEY, *RESULT_FIELDS)
+_LIGHT_TABLES = ("light_combined", "light_laptimes")
+
 
 def lap_splits_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split grid as one typed row per race, lap and lane."""
     return splits.long_splits(Inputs(spark, data_dir).splits)
 
 
-def race_split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Race by race, whether results and splits are both there and the laps are complete."""
-    inputs = Inputs(spark, data_dir)
-    return splits.coverage(inputs.results, inputs.splits)
-
-
-def split_consistency_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the unreadable and contradictory cells of the splits to a quality table."""
-    quality = Warehouse(spark, out_dir).table("quality/split_faults", schemas.SPLIT_FAULTS)
-    return quality.replace(splits.split_faults(Inputs(spark, data_dir).splits))
-
-
 def athlete_lap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's own position and times, lap by lap, before any lap is judged."""
     inputs = Inputs(spark, data_dir)
@@ -51,7 +43,7 @@ def athlete_lap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_results_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main data set: one wide row per result with its position and times on each of 45 laps."""
     inputs = Inputs(spark, data_dir)
-    return laps.combine(inputs.results.drop("scraped_at"), inputs.splits)
+    return laps.combine(inputs.results.select(*_RESULT_COLUMNS), inputs.splits)
 
 
 def extract_laptimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +53,7 @@ def extract_laptimes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def update_laptimes(
-    table: KeyedStore, all_results: DataFrame, all_splits: DataFrame, touched: merging.TouchedRaces
+    table: KeyedStore, all_results: DataFrame, all_splits: DataFrame, touched: merging.RaceSet
 ) -> DataFrame:
     """Recompute the laps of the touched races, write only those that changed, and return the changes."""
     recomputed = laps.laptimes(touched.within(all_results), touched.within(all_splits))
@@ -82,24 +74,29 @@ def incremental_laptimes(
     is_new = F.expr(f"scraped_at >= TIMESTAMP_NTZ '{since.isoformat()}'")
     if not table.exists():
         table.replace(laps.laptimes(inputs.results.where(~is_new), inputs.splits.where(~is_new)))
-    touched = merging.TouchedRaces(inputs.results.where(is_new), inputs.splits.where(is_new))
+    touched = merging.RaceSet(inputs.results.where(is_new), inputs.splits.where(is_new))
     return update_laptimes(table, inputs.results, inputs.splits, touched)
 
 
-def _join_once(results: DataFrame, race_splits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The combined and the laptimes table as two views of one stored join."""
-    joined = materialize(laps.with_laps(results, race_splits), "results-with-laps")
-    return laps.widen(joined), laps.plausible(laps.lengthen(joined))
+def _publish(
+    warehouse: Warehouse, results: DataFrame, race_splits: DataFrame, featured: DataFrame, *tables: str
+) -> dict[str, DataFrame]:
+    """Replace the named tables, all from one stored join, and return them as written."""
+    full = materialize(laps.with_laps(results.select(*_RESULT_COLUMNS), race_splits), "results-with-laps")
+    light = full.join(featured, "name", "left_semi")
+    targets = {
+        "combined": (warehouse.combined_csv("full"), full),
+        "laptimes": (warehouse.laptimes, full),
+        "snapshot": (warehouse.laptimes_snapshot("full"), full),
+        "light_combined": (warehouse.combined_csv("light"), light),
+        "light_laptimes": (warehouse.laptimes_csv("light"), light),
+    }
 
+    def write(store: Store, rows: DataFrame) -> DataFrame:
+        is_wide = store.schema == schemas.COMBINED
+        return store.replace(laps.widen(rows) if is_wide else laps.plausible(laps.lengthen(rows)))
 
-def _publish(warehouse: Warehouse, inputs: Inputs, combined: DataFrame, laptimes: DataFrame, *more) -> list[DataFrame]:
-    """Write both light tables and the full snapshot, alongside any ``more`` writes."""
-    writes = [
-        lambda: warehouse.combined_csv("light").replace(of_athletes(combined, inputs.featured)),
-        lambda: warehouse.laptimes_csv("light").replace(of_athletes(laptimes, inputs.featured)),
-        lambda: warehouse.laptimes_snapshot("full").replace(laptimes),
-    ]
-    return concurrently(warehouse.spark, [*writes, *more])
+    return dict(zip(tables, concurrently(warehouse.spark, [partial(write, *targets[table]) for table in tables])))
 
 
 def publish_light_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,10 +104,14 @@ def publish_light_dataset(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Returns each published result with the number and total time of its published laps.
     """
-    inputs = Inputs(spark, data_dir)
-    combined, laptimes, _ = _publish(Warehouse(spark, out_dir), inputs, *_join_once(inputs.results, inputs.splits))
-    timed = laptimes.groupBy("result_id").agg(F.expr("count(*) AS timed_laps"), F.expr("sum(laptime) AS total_laptime"))
-    results = combined.select("result_id", "name", "event", "laps_of_split_data")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    written = _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, "snapshot")
+    timed = (
+        written["light_laptimes"]
+        .groupBy("result_id")
+        .agg(F.expr("count(*) AS timed_laps"), F.expr("sum(laptime) AS total_laptime"))
+    )
+    results = written["light_combined"].select("result_id", "name", "event", "laps_of_split_data")
     return results.join(timed, "result_id", "left").fillna(0, ["timed_laps"])
 
 
@@ -136,35 +137,33 @@ def load_dataset(warehouse: Warehouse, dataset: str | None = None) -> Dataset:
     return Dataset(combined.read(), warehouse.laptimes_snapshot(dataset).read(), "snapshot")
 
 
-def _load_report(name: str, dataset: Dataset) -> DataFrame:
-    def figures(rows: DataFrame, source: str, **tables: str) -> DataFrame:
-        """One pass over ``rows`` for all ``tables``, each given by the condition that its rows meet."""
-        per_competition = rows.groupBy("competition").agg(
-            *(F.expr(f"struct(count_if({test}) AS n, sum(if({test}, seconds, NULL)) AS seconds) AS {table}")
-              for table, test in tables.items())
-        )
-        totals = ", ".join(
-            f"struct('{table}' AS table_name, '{source}' AS source, coalesce(sum({table}.n), 0) AS row_count, "
-            f"count_if({table}.n > 0) AS competitions, sum({table}.seconds) AS laptime_sum)"
-            for table in tables
-        )
-        return per_competition.selectExpr(f"array({totals}) AS totals").selectExpr(f"'{name}' AS dataset", "inline(totals)")
-
-    times = [lap_column(lap, LAP_TIME) for lap in range(1, MAX_LAPS + 1)]
-    row_sum = f"reduce(array({', '.join(times)}), double(NULL), (total, lap) -> coalesce(total + lap, total, lap))"
-    combined = dataset.combined.select("competition", is_individual().alias("single"), F.expr(f"{row_sum} AS seconds"))
-    laptimes = dataset.laptimes.selectExpr("competition", "laptime AS seconds")
-    return figures(combined, "csv", combined="true", individual="single").unionByName(
-        figures(laptimes, dataset.laptimes_source, laptimes="true")
-    )
+def _counted_rows(name: str, dataset: Dataset) -> DataFrame:
+    """The rows of a data set's tables by ``table_name``, and a blank row for each so that none goes unlisted."""
+    times = ", ".join(lap_column(lap, LAP_TIME) for lap in range(1, MAX_LAPS + 1))
+    seconds = f"reduce(array({times}), double(NULL), (total, lap) -> coalesce(total + lap, total, lap)) AS seconds"
+    listed_in = F.explode(F.array_compact(F.array(F.lit("combined"), F.when(is_individual(), "individual"))))
+    parts = [
+        dataset.combined.selectExpr("competition", "event", seconds, "1 AS n").withColumn("table_name", listed_in),
+        dataset.laptimes.selectExpr("competition", "laptime AS seconds", "1 AS n", "'laptimes' AS table_name"),
+        dataset.combined.sparkSession.sql("SELECT explode(array('combined', 'individual', 'laptimes')) AS table_name"),
+    ]
+    source = F.when(F.col("table_name") == "laptimes", dataset.laptimes_source).otherwise("csv")
+    return union_all(parts).withColumns({"dataset": F.lit(name), "source": source})
 
 
 def load_dashboard_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the full and the light data set, load both as the dashboard does, and report their sizes."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    combined, laptimes = _join_once(inputs.results, inputs.splits)
-    _publish(warehouse, inputs, combined, laptimes, lambda: warehouse.combined_csv("full").replace(combined))
-    return union_all(_load_report(dataset, load_dataset(warehouse, dataset)) for dataset in DATASETS)
+    _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, "combined", "snapshot")
+    return (
+        union_all(_counted_rows(dataset, load_dataset(warehouse, dataset)) for dataset in DATASETS)
+        .groupBy("dataset", "table_name", "source")
+        .agg(
+            F.expr("count(n) AS row_count"),
+            F.expr("count(DISTINCT competition) AS competitions"),
+            F.expr("sum(seconds) AS laptime_sum"),
+        )
+    )
 
 
 def refresh_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,23 +175,11 @@ def refresh_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     ingest_pages(inputs, warehouse)
     all_results, all_splits = warehouse.results.read(), warehouse.splits.read()
-    combined, laptimes = _join_once(all_results, all_splits)
-    light_combined, light_laptimes, _, full_combined, full_laptimes = _publish(
-        warehouse,
-        inputs,
-        combined,
-        laptimes,
-        lambda: warehouse.combined_csv("full").replace(combined),
-        lambda: warehouse.laptimes.replace(laptimes),
+    written = _publish(
+        warehouse, all_results, all_splits, inputs.featured, *_LIGHT_TABLES, "combined", "laptimes", "snapshot"
     )
-    written = {
-        "results": all_results,
-        "splits": all_splits.withColumn("name", F.expr("string(NULL)")),
-        "combined": full_combined,
-        "laptimes": full_laptimes,
-        "light_combined": light_combined,
-        "light_laptimes": light_laptimes,
-    }
+    del written["snapshot"]
+    written.update(results=all_results, splits=all_splits.withColumn("name", F.expr("string(NULL)")))
     return (
         union_all(rows.select(F.lit(dataset).alias("dataset"), "season", "name") for dataset, rows in written.items())
         .groupBy("dataset", "season")

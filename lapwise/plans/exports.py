@@ -28,7 +28,7 @@ def _clean(
     clean: Callable[[DataFrame, DataFrame], DataFrame],
     schema: StructType,
 ) -> DataFrame:
-    files = inputs.exports.where(f"kind = '{kind}'").select("file_id", "csv_text")
+    files = inputs.exports(kind).select("file_id", "csv_text")
     with cached(exports.read_lines(files, columns)) as lines:
         warehouse.quarantine(kind).replace(exports.rejected(lines))
         return warehouse.table(f"cleaned/{kind}", schema, CSV).replace(clean(lines, inputs.aliases))
@@ -65,7 +65,7 @@ def combine_exported_results(spark: SparkSession, data_dir: str, out_dir: str |
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside every line of every file that can't be loaded, with the reason."""
-    lines = exports.read_lines(Inputs(spark, data_dir).exports)
+    lines = exports.read_lines(Inputs(spark, data_dir).exports())
     return Warehouse(spark, out_dir).quarantine("all").replace(exports.rejected(lines))
 
 
@@ -74,7 +74,7 @@ def unknown_event_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sources = {
         "pages": crawl.event_titles(crawl.linked_pages(inputs.pages, ["competition"])),
-        "exports": exports.accepted(exports.read_lines(inputs.exports.where("kind = 'results'"))),
+        "exports": exports.accepted(exports.read_lines(inputs.exports("results"))),
         "store": inputs.results.selectExpr("event AS raw_title"),
     }
     return unknown_titles(sources, inputs.aliases)

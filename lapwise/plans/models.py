@@ -32,14 +32,16 @@ class Cohort(NamedTuple):
         """The length of its series: the start and every lap."""
         return EVENT_LAPS[self.event] + 1
 
+    def within(self, rows: DataFrame) -> DataFrame:
+        """The results or splits of these races."""
+        return rows.where((rows.season == self.season) & (rows.event == self.event) & (rows.gender == self.gender))
+
 
 def model_features(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """The training table: each result's lane and positions as one series, and its place as the label."""
     inputs = Inputs(spark, data_dir)
-    results = inputs.results
-    for column, value in cohort._asdict().items():
-        results = results.where(F.col(column) == value)
-    return features.labelled_series(laps.lap_series(results, inputs.splits)).select("result_id", "series", "place")
+    series = laps.lap_series(cohort.within(inputs.results), cohort.within(inputs.splits))
+    return features.labelled_series(series).select("result_id", "series", "place")
 
 
 def model_holdout_split(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:

@@ -13,7 +13,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating of all athletes in which a win is worth as much as the opponent is strong."""
-    return rivals.strength_ratings(head_to_head(spark, data_dir))
+    return rivals.strength_ratings(Inputs(spark, data_dir).results)
 
 
 def athlete_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

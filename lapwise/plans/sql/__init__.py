@@ -13,9 +13,8 @@ _FOLDERS = ("plans/sql", "streaming/sql")
 
 def _templates() -> dict[str, Template]:
     found = (file for folder in _FOLDERS for file in files("lapwise").joinpath(folder).iterdir())
-    return {
-        file.name.removesuffix(".sql"): Template(file.read_text("utf-8")) for file in found if file.name.endswith(".sql")
-    }
+    texts = {file.name: file.read_text("utf-8") for file in found if file.name.endswith(".sql")}
+    return {name.removesuffix(".sql"): Template(text) for name, text in texts.items()}
 
 
 def names() -> list[str]:

@@ -8,7 +8,11 @@ WITH RECURSIVE known_as AS (
     JOIN known_as AS a ON a.name = reach.other
     JOIN known_as AS b ON b.athlete_id = a.athlete_id
 )
-SELECT reach.name, min(other) AS group_name, count(DISTINCT other) AS group_names, count(DISTINCT athlete_id) AS group_ids
+SELECT
+    reach.name,
+    min(other) AS group_name,
+    count(DISTINCT other) AS group_names,
+    count(DISTINCT athlete_id) AS group_ids
 FROM reach
 JOIN known_as ON known_as.name = reach.other
 GROUP BY reach.name

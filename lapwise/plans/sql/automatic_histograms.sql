@@ -25,5 +25,8 @@ SELECT
     bin::INTEGER AS bin,
     (low + (bin - 1) * span / bins) / 1e6 AS bin_start,
     (low + bin * span / bins) / 1e6 AS bin_end,
-    len([v FOR v IN members IF (v - low) * bins >= (bin - 1) * span AND ((v - low) * bins < bin * span OR bin = bins)]) AS n
+    len([
+        v FOR v IN members
+        IF (v - low) * bins >= (bin - 1) * span AND ((v - low) * bins < bin * span OR bin = bins)
+    ]) AS n
 FROM (SELECT *, unnest(range(1, bins + 1)) AS bin FROM grids)

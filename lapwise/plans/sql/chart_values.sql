@@ -3,7 +3,9 @@ SELECT name, chart, event, subgroup, (value * 1e6)::BIGINT AS micros
 FROM (
     SELECT name, 'first_lap' AS chart, event, 0 AS subgroup, lap_1_position::DOUBLE AS value FROM $individual_results
     UNION ALL
-    SELECT name, 'start_time', event, 0, lap_1_laptime FROM $individual_results WHERE event = '500m' AND lap_1_laptime < 9
+    SELECT name, 'start_time', event, 0, lap_1_laptime
+    FROM $individual_results
+    WHERE event = '500m' AND lap_1_laptime < 9
     UNION ALL
     SELECT name, 'start_lane', event, start_pos, lap_1_position FROM $individual_results WHERE event = '500m'
     UNION ALL

@@ -3,7 +3,7 @@ SELECT text, number, CASE WHEN number = floor(number) THEN try_cast(number AS IN
 FROM (
     SELECT text, try_cast(trim(text, ' ') AS DOUBLE) AS number
     FROM (
-        SELECT place AS text FROM race_results
+        SELECT unnest([place, results]) AS text FROM race_results
         UNION
         SELECT unnest([*COLUMNS('^start_pos_')]) FROM race_splits
     )

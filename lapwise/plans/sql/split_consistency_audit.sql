@@ -1,28 +1,15 @@
-WITH cells AS (
-    SELECT
-        c.*,
-        nullif(CASE
-            WHEN regexp_full_match(elapsed_text, '[0-9]+:[0-9]+(\.[0-9]+)?')
-                THEN 60 * split_part(elapsed_text, ':', 1)::BIGINT + split_part(elapsed_text, ':', 2)::DECIMAL(20, 9)
-            ELSE e.number::DECIMAL(20, 9)
-        END, 0) AS elapsed
-    FROM $lap_splits_long AS c
-    LEFT JOIN $numbers AS e ON e.text = c.elapsed_text
-)
 SELECT split_id, start_pos, 'bad_position' AS fault, lap
-FROM cells
+FROM $lap_splits_long
 WHERE position_text IS NOT NULL AND position_text NOT IN (SELECT text FROM $numbers WHERE whole IS NOT NULL)
 UNION ALL
 SELECT split_id, start_pos, 'bad_laptime', lap
-FROM cells
+FROM $lap_splits_long
 WHERE lap_text IS NOT NULL AND lap_text NOT IN (SELECT text FROM $numbers)
 UNION ALL
 SELECT split_id, start_pos, 'shared_position', lap
-FROM cells
+FROM $lap_splits_long
 QUALIFY count(lap_position) OVER (PARTITION BY split_id, lap_position) > 1
 UNION ALL
-SELECT c.split_id, c.start_pos, 'time_mismatch', c.lap
-FROM cells AS c
-LEFT JOIN (SELECT * REPLACE (lap::BIGINT + 1 AS lap) FROM cells) AS b
-    USING (season, competition, event, instance_of_event_in_competition, gender, round, race, start_pos, lap)
-WHERE abs(c.elapsed - CASE WHEN c.lap = 1 THEN 0 ELSE b.elapsed END - c.laptime::DECIMAL(20, 9)) > 0.02
+SELECT split_id, start_pos, 'time_mismatch', lap
+FROM $clocked_cells
+WHERE abs(by_clock - laptime::DECIMAL(20, 9)) > 0.02

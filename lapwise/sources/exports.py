@@ -4,7 +4,7 @@ Spark's CSV source applies one header to all files and has no line numbers, and
 both: columns move between files, and a split's lap is given by nothing but the order of its line.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ from lapwise.domain import (
     lane_column,
 )
 from lapwise.functions.numbers import whole_number
+from lapwise.functions.text import quoted
 from lapwise.functions.times import tidy_time
 from lapwise.operators.relational import with_columns_once
 from lapwise.operators.titles import with_standard_event
 from lapwise.schemas import schema_of
-from lapwise.sources.tables import spread
 from lapwise.sources.workspace import materialize
 
 # Whole fields that stand for a missing value.
@@ -49,6 +49,16 @@ SPLIT_COLUMNS = {
 CLEANED_RESULTS = schema_of("file_id", "line_no", *RACE_KEY, *RESULT_COLUMNS)
 CLEANED_SPLITS = schema_of("file_id", "line_no", *RACE_KEY, "lap", *SPLIT_COLUMNS)
 
+FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?)*+)'
+
+_REASON = """CASE
+    WHEN line IS NULL THEN 'empty_file'
+    WHEN line = header THEN 'repeated_header'
+    WHEN (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 THEN 'open_quote'
+    WHEN size(fields) != width THEN 'field_count'
+    WHEN season IS NULL OR competition IS NULL OR raw_title IS NULL OR round IS NULL OR race IS NULL THEN 'bad_key'
+END"""
+
 
 def files_in_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Loose CSV files of one ``kind`` as rows of the export table, numbered in the order they were written."""
@@ -65,14 +75,32 @@ def files_in_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """A line cut at the commas outside quotes; the fields keep their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'\G((?:[^,"]++|"[^"]*+")*+),'), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """A line cut at the commas outside quotes, with quoted fields unwrapped."""
 
+    def unwrapped(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(pieces, unwrapped)).otherwise(F.split(line, ","))
+
+
+def _numbered_lines(files: DataFrame, headers: Iterable[str]) -> DataFrame:
+    """Each non-empty ``line`` below a ``header``, or one null line for a file without text.
+
+    ``slots`` says where in the line each of ``headers`` stands: the last place if it is repeated, and
+    beyond the header's ``width`` if it is absent. That is worked out once per file.
+    """
+    text = r"regexp_replace(nullif(csv_text, ''), r'\A\x{FEFF}', '')"
+    slots = f"transform(array({quoted(headers)}), header -> size(names) - int(array_position(reverse(names), header)))"
+    files = with_columns_once(files, lines=F.split(F.expr(text), r"\r?\n")).drop("csv_text")
+    files = with_columns_once(files, names=_fields(F.get("lines", 0)))
+    return (
+        with_columns_once(files, slots=F.expr(slots))
+        .selectExpr("* EXCEPT (names)", "get(lines, 0) AS header", "size(names) AS width")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line)")
+        .where("line IS NULL OR (line_index > 0 AND line != '')")
+    )
 
 
 def read_lines(files: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -82,37 +110,15 @@ def read_lines(files: DataFrame, columns: Mapping[str, str] | None = None) -> Da
     text kept in ``line``. A file without any text gives one such row with ``line_no`` 0.
     """
     wanted = {**KEY_COLUMNS, **(columns or {})}
-    file_columns = [column for column in files.columns if column != "csv_text"]
-    headers = ", ".join(f"'{header}'" for header in wanted.values())
-    missing = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-
-    text = r"regexp_replace(nullif(csv_text, ''), r'\A\x{FEFF}', '')"
-    files = with_columns_once(spread(files), lines=F.expr(rf"split({text}, r'\r?\n')"))
-    files = with_columns_once(files, names=_fields(F.get("lines", 0)))
-    # Where each wanted header stands, the last if it is repeated, and beyond the end if it is absent.
-    backwards = f"reverse(transform(names, name -> {_unquoted('name')}))"
-    slots = f"transform(array({headers}), header -> size(names) - int(array_position(backwards, header)))"
+    value = f"if(get(fields, slot) IN ({quoted(MISSING_TOKENS)}), NULL, get(fields, slot))"
+    lines = with_columns_once(_numbered_lines(files, wanted.values()), fields=_fields(F.col("line")))
     lines = (
-        with_columns_once(with_columns_once(files, backwards=F.expr(backwards)), slots=F.expr(slots))
-        .selectExpr(*file_columns, "lines", "slots", "get(lines, 0) AS header", "size(names) AS width")
-        .selectExpr(*file_columns, "slots", "header", "width", "posexplode_outer(lines) AS (line_index, line)")
-        .where("line IS NULL OR (line_index > 0 AND line != '')")
+        with_columns_once(lines, picked=F.expr(f"transform(slots, slot -> {value})"))
+        .selectExpr("*", *(f"picked[{index}] AS {column}" for index, column in enumerate(wanted)))
+        .withColumn("race", whole_number(F.col("race")))
     )
-
-    values = f"transform(transform(slots, slot -> get(fields, slot)), field -> {_unquoted('field')})"
-    lines = with_columns_once(lines, fields=_fields(F.col("line")))
-    lines = with_columns_once(lines, values=F.expr(f"transform({values}, v -> if(v IN ({missing}), NULL, v))"))
-    lines = lines.selectExpr("*", *(f"values[{index}] AS {column}" for index, column in enumerate(wanted)))
-    reason = """CASE
-        WHEN line IS NULL THEN 'empty_file'
-        WHEN line = header THEN 'repeated_header'
-        WHEN (octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 THEN 'open_quote'
-        WHEN size(fields) != width THEN 'field_count'
-        WHEN season IS NULL OR competition IS NULL OR raw_title IS NULL OR round IS NULL OR race IS NULL
-            THEN 'bad_key'
-    END"""
-    return with_columns_once(lines.withColumn("race", whole_number(F.col("race"))), reason=F.expr(reason)).selectExpr(
-        *file_columns,
+    return with_columns_once(lines, reason=F.expr(_REASON)).selectExpr(
+        *(column for column in files.columns if column != "csv_text"),
         "coalesce(line_index + 1, 0) AS line_no",
         "reason",
         "if(reason IS NULL, NULL, line) AS line",

@@ -1,20 +1,16 @@
 """The few file system calls that DataFrames lack, through Hadoop so that they work on any storage."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a working folder that this application wrote removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)

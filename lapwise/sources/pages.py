@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwise.domain import CELLS, LANES, MAX_LANES, RESULT_HEADERS, lane_column
 from lapwise.functions.numbers import whole_number
-from lapwise.functions.text import bind, empty_to_null, remove_white_space, strip_characters
+from lapwise.functions.text import bind, empty_to_null, quoted, remove_white_space, strip_characters
 from lapwise.functions.times import tidy_time
 from lapwise.functions.urls import url_parameter
 from lapwise.operators.relational import with_columns_once
@@ -31,7 +31,7 @@ def current_pages(
     fetches = pages.where(GOOD_FETCH).select("page_id", "url", "parent_url", "kind", "fetched_at", html.alias("html"))
     newest_first = "row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS age"
     return (
-        spread(fetches)
+        spread(fetches, "page_id")
         .withColumn("content", read(F.col("html")))
         .selectExpr("* EXCEPT (html)", newest_first)
         .where("age = 1")
@@ -75,7 +75,7 @@ def athlete_lines(round_pages: DataFrame, keep_empty: bool = False) -> DataFrame
 
 def table_layouts(round_pages: DataFrame) -> DataFrame:
     """The distinct header layouts of the race tables, blank headers aside, and how common each is."""
-    known = ", ".join(f"'{header}'" for header in PAGE_HEADERS.values())
+    known = quoted(PAGE_HEADERS.values())
     return (
         round_pages.selectExpr("page_id", "explode(content) AS headers")
         .withColumn("headers", F.filter("headers", lambda header: remove_white_space(header) != ""))

@@ -28,6 +28,11 @@ class Inputs:
         # A plain path has to be a folder; a pattern may match a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
 
+    def exports(self, kind: str | None = None) -> DataFrame:
+        """The exported files, or those of one kind, spread out for parsing."""
+        files = self.read("export_files")
+        return spread(files.where(files.kind == kind) if kind else files, "file_id")
+
     @property
     def results(self) -> DataFrame:
         return self.read("race_results")
@@ -40,10 +45,6 @@ class Inputs:
     def pages(self) -> DataFrame:
         return self.read("site_pages")
 
-    @property
-    def exports(self) -> DataFrame:
-        return self.read("export_files")
-
     @property
     def requests(self) -> DataFrame:
         return self.read("profile_requests")
@@ -57,11 +58,11 @@ class Inputs:
         return self.read("featured_athletes")
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal a scan of whole documents out to all cores if it has too few partitions to occupy them.
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal a scan out to all cores, by the given columns, if it has too few partitions to occupy them.
 
-    Pages and files compress so well that one small file can hold minutes of parsing. Large tables
+    Pages and splits compress so well that one small file can hold minutes of work. Large tables
     already have enough partitions and are left alone.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan

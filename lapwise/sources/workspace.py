@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.sources.files import remove_at_exit
+from lapwise.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -45,7 +45,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
-    remove_at_exit(spark, folder)
+    file_system, just_written = locate(spark, folder)
+    file_system.deleteOnExit(just_written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

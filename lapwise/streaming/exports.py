@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lapwise.schemas import QUARANTINE, schema_of
 from lapwise.sources import exports
-from lapwise.sources.tables import Inputs
+from lapwise.sources.tables import Inputs, spread
 from lapwise.sources.warehouse import Warehouse
-from lapwise.sources.workspace import cached, concurrently, materialize
+from lapwise.sources.workspace import cached, materialize
 from lapwise.streaming.runner import catch_up
 
 LOAD_REPORT = schema_of("file_name", "file_id", counts=["deliveries", "loaded_lines", "bad_lines"])
@@ -29,6 +29,14 @@ def _deliveries(batch: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
+def _with_line_counts(report: DataFrame, lines: DataFrame) -> DataFrame:
+    """Fill in the line counts of the files that were just loaded."""
+    counts = lines.groupBy("file_id").agg(F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS bad"))
+    return report.join(counts, "file_id", "left").withColumns(
+        {"loaded_lines": F.expr("coalesce(loaded_lines, good, 0)"), "bad_lines": F.expr("coalesce(bad_lines, bad, 0)")}
+    )
+
+
 def stream_export_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,20 +54,12 @@ def stream_export_files(
             return
         names = materialize(_deliveries(batch, report.read_keys(batch)), "deliveries")
         due = names.where("loaded_lines IS NULL")
-        with cached(exports.read_lines(batch.join(due, "file_id", "left_semi"), exports.RESULT_COLUMNS)) as lines:
-            concurrently(
-                spark,
-                [
-                    lambda: loaded.upsert(exports.clean_results(lines, inputs.aliases), cleared=due, tag=tag),
-                    lambda: quarantine.upsert(exports.rejected(lines), cleared=due, tag=tag),
-                ],
-            )
-            counts = lines.groupBy("file_id").agg(F.expr("count_if(reason IS NULL) AS good"), F.expr("count(reason) AS bad"))
-            counted = names.join(counts, "file_id", "left").withColumns(
-                {"loaded_lines": F.expr("coalesce(loaded_lines, good, 0)"), "bad_lines": F.expr("coalesce(bad_lines, bad, 0)")}
-            )
+        to_load = spread(batch, "file_id").join(due, "file_id", "left_semi")
+        with cached(exports.read_lines(to_load, exports.RESULT_COLUMNS)) as lines:
+            loaded.upsert(exports.clean_results(lines, inputs.aliases), cleared=due, tag=tag)
+            quarantine.upsert(exports.rejected(lines), cleared=due, tag=tag)
             # The report goes last: until it is written, a repeated batch finds the same files due.
-            report.upsert(counted, tag=tag)
+            report.upsert(_with_line_counts(names, lines), tag=tag)
 
     files = inputs.stream("export_files", files_per_batch).where("kind = 'results'")
     catch_up(files.select("file_id", "file_name", "csv_text"), take, warehouse, "export_files")

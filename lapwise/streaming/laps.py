@@ -12,10 +12,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 from lapwise.domain import LANES, LAP_MEASURES, LAP_TIME, POSITION, RACE_KEY, lane_column
 from lapwise.functions.exact import exact_mean
 from lapwise.operators import athletes, laps
-from lapwise.operators.merging import TouchedRaces
+from lapwise.operators.merging import RaceSet
 from lapwise.operators.relational import union_all
 from lapwise.schemas import schema_of
-from lapwise.sources.tables import Inputs
+from lapwise.sources.tables import Inputs, spread
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize
 from lapwise.streaming.runner import catch_up
@@ -40,9 +40,9 @@ def stream_laptimes(
     def take(batch: DataFrame, tag: str) -> None:
         arrivals = [
             lambda: results.append(batch.where("result_id IS NOT NULL"), tag),
-            lambda: splits.append(batch.where("split_id IS NOT NULL"), tag),
+            lambda: splits.append(spread(batch.where("split_id IS NOT NULL"), *RACE_KEY), tag),
         ]
-        touched = TouchedRaces(*concurrently(spark, arrivals))
+        touched = RaceSet(*concurrently(spark, arrivals))
         recomputed = laps.laptimes(touched.within(results.read()), touched.within(splits.read()))
         table.upsert(recomputed, cleared=touched.keys, tag=tag)
 
@@ -86,7 +86,7 @@ def stream_fastest_laps(
     table = warehouse.keyed_table("live/top_speeds", TOP_SPEEDS, "name", "role")
 
     def take(batch: DataFrame, tag: str) -> None:
-        touched = TouchedRaces(splits.append(batch, tag))
+        touched = RaceSet(splits.append(spread(batch, *RACE_KEY), tag))
         results = touched.within(athletes.named(inputs.results))
         now, before = (laps.laptimes(results, touched.within(seen)) for seen in (splits.read(), splits.previous()))
         new_laps = now.join(before, ["result_id", "lap"], "left_anti")

@@ -135,13 +135,14 @@ class PlainSite:
     @staticmethod
     def race_tables(page: dict) -> list[tuple[list[str], list[list[Element]]]]:
         tables = page["tree"].findall(".//table[@cellspacing='0'][@align='Center']")
-        return [([_text(th) for th in table.findall("tr[@class='tablehead']/th")], _body_rows(table)) for table in tables]
+        headers = "tr[@class='tablehead']/th"
+        return [([_text(header) for header in table.findall(headers)], _body_rows(table)) for table in tables]
 
     def athlete_lines(self, page: dict):
         for race, (headers, rows) in enumerate(self.race_tables(page), 1):
             for line_no, row in enumerate(rows, 1):
                 cells = dict(zip(headers, row))
-                texts = {field: _text(cells[header]) if header in cells else "" for field, header in RESULT_HEADERS.items()}
+                texts = {field: _text(cells.get(header, Element("td"))) for field, header in RESULT_HEADERS.items()}
                 link = cells["Name"].find(".//a") if "Name" in cells else None
                 fields = {
                     **{field: squeeze(text) or None for field, text in texts.items()},

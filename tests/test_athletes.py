@@ -1,12 +1,14 @@
 """Athlete figures and dashboard rules on rows small enough to check by eye."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lapwise.jobs import JOBS
 from lapwise.operators import athletes
 from lapwise.plans import dashboard
 from lapwise.schemas import LAPTIMES
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, records, run_sql, values
 from tests.support.tables import JULY, result, split
 
 
@@ -59,8 +61,9 @@ def test_requests_get_defaults_for_what_is_not_offered(spark, tables):
     ]
     columns = ("dataset", "name", "event", "start_pos", "position_change")
     requests = [{"request_id": n, "requested_at": JULY, **dict(zip(columns, row))} for n, row in enumerate(asked)]
+    results = [result(1, "Ada", 2), result(2, "Bea", None), result(3, "Team", event="3000mRelay"), result(4, None)]
     data_dir = tables(
-        race_results=[result(1, "Ada", 2), result(2, "Bea", None), result(3, "Team", event="3000mRelay"), result(4, None)],
+        race_results=results,
         race_splits=[split(1, 1, (), ("3", "9.0")), split(2, 2)],
         profile_requests=requests + requests[:1],
         featured_athletes=[{"name": "Ada"}],
@@ -72,3 +75,10 @@ def test_requests_get_defaults_for_what_is_not_offered(spark, tables):
         (2, True, "All", 1, 1),
         *((request_id, False, None, None, None) for request_id in (3, 4, 5, 6)),
     ]
+
+
+@pytest.mark.parametrize("job", ["athlete_profile", "first_lap_position_hist"])
+def test_one_athlete_gets_the_same_rows_as_among_all(spark, rough_dir, job):
+    everyone = records(run_sql(job, rough_dir))
+    name = min(row["name"] for row in everyone)
+    assert_same_rows(JOBS[job](spark, rough_dir, name=name), [row for row in everyone if row["name"] == name])

@@ -60,7 +60,8 @@ def test_cleaning_results_replaces_the_earlier_output(spark, data_dir, plain, ou
         cleaned = exports.clean_exported_results(spark, data_dir, out_dir)
     assert_same_rows(cleaned, plain.results())
     assert_same_rows(Warehouse(spark, out_dir).quarantine("results").read(), plain.rejected("results"))
-    assert values(cleaned.where("file_id = 101"), "line_no", "competition", "event", "name", "results", "start_pos") == [
+    awkward = cleaned.where("file_id = 101")
+    assert values(awkward, "line_no", "competition", "event", "name", "results", "start_pos") == [
         (2, 'Cup "A", east', "1000m", " Ada ", "91.200", 2),
         (10, "Cup", "777m(2)", None, "na", None),
     ]

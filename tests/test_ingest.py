@@ -29,14 +29,12 @@ def new_rows(data_dir):
     """The results and the splits that the pages should add."""
     site = PlainSite(data_dir)
     stored = [pick(row, *ROUND_KEY) for row in read_rows(data_dir, "race_results") if row["gender"]]
-    rounds, races = ([p for p in site.reached(kind) if pick(p, *ROUND_KEY) not in stored] for kind in ("round", "split"))
+    new = [page for page in site.reached() if pick(page, *ROUND_KEY) not in stored]
+    rounds, races = ([page for page in new if page["kind"] == kind] for kind in ("round", "split"))
     assert 0 < len(races) < len(site.reached("split"))
     results = [{**pick(page, *ROUND_KEY), **line} for page in rounds for line in site.athlete_lines(page)]
-    splits = [
-        pick({**dict.fromkeys(LANE_COLUMNS), **split(0, lap, *cells), **page}, "page_id", *RACE_KEY, "lap", *LANE_COLUMNS)
-        for page in races
-        for lap, cells in site.lap_lines(page)
-    ]
+    lines = [{**split(0, lap, *cells), **page} for page in races for lap, cells in site.lap_lines(page)]
+    splits = [{column: line.get(column) for column in ("page_id", *RACE_KEY, "lap", *LANE_COLUMNS)} for line in lines]
     return results, splits
 
 
@@ -51,15 +49,14 @@ def test_ingest_appends_new_rounds_with_rising_ids(spark, data_dir, new_rows, ou
 
 
 def test_refresh_resumes_after_a_stop_and_can_be_repeated(spark, data_dir, new_rows, out_dir, tables):
-    def enlarged(table: str, id_column: str, added: list[dict]) -> list[dict]:
-        return read_rows(data_dir, table) + [{**row, id_column: 10**7 + 100 * row["page_id"]} for row in added]
-
-    results = [{**row, "result_id": n} for n, row in enumerate(enlarged("race_results", "result_id", new_rows[0]))]
-    splits = enlarged("race_splits", "split_id", new_rows[1])
+    results = read_rows(data_dir, "race_results")
+    results += [{**row, "result_id": 10**7 + number} for number, row in enumerate(new_rows[0])]
+    splits = read_rows(data_dir, "race_splits") + [{**row, "split_id": 10**7 + row["page_id"]} for row in new_rows[1]]
     laptimes = records(run_sql("extract_laptimes", tables(race_results=results, race_splits=splits)))
     featured = {row["name"] for row in read_rows(data_dir, "featured_athletes")}
     written = {"results": results, "splits": splits, "combined": results, "laptimes": laptimes}
-    written |= {f"light_{name}": [row for row in written[name] if row["name"] in featured] for name in ("combined", "laptimes")}
+    for name in ("combined", "laptimes"):
+        written[f"light_{name}"] = [row for row in written[name] if row["name"] in featured]
     expected = []
     for name, rows in written.items():
         athletes = Counter(season for season, athlete in {(row["season"], row.get("name")) for row in rows} if athlete)
@@ -73,7 +70,8 @@ def test_refresh_resumes_after_a_stop_and_can_be_repeated(spark, data_dir, new_r
     assert warehouse.results.read().count() == len(results)
     for _ in range(2):
         assert values(datasets.refresh_all_datasets(spark, data_dir, out_dir)) == sorted(expected)
-    assert warehouse.laptimes.previous().count() == warehouse.laptimes_snapshot("full").previous().count() == len(laptimes)
+    for table in (warehouse.laptimes, warehouse.laptimes_snapshot("full")):
+        assert table.previous().count() == len(laptimes)
 
 
 def test_no_store_means_no_stored_rounds(spark, tmp_path):
@@ -82,11 +80,11 @@ def test_no_store_means_no_stored_rounds(spark, tmp_path):
 
 
 def test_a_newer_scrape_replaces_the_whole_race(spark, out_dir):
-    may = datetime(2021, 5, 1)
+    may, july = {"scraped_at": datetime(2021, 5, 1)}, {"scraped_at": JULY}
     batches = [
-        [result(1, "Ada"), result(2, "Bea"), result(3, "Ada", gender=None), result(4, "Ada", scraped_at=JULY)],
-        [result(5, "Cy", scraped_at=JULY), result(6, "Ada", scraped_at=JULY), result(7, "Bea", gender=None, scraped_at=may)],
-        [result(8, "Late", scraped_at=may)],
+        [result(1, "Ada"), result(2, "Bea"), result(3, "Ada", gender=None), result(4, "Ada", **july)],
+        [result(5, "Cy", **july), result(6, "Ada", **july), result(7, "Bea", gender=None, **may)],
+        [result(8, "Late", **may)],
     ]
     table = Warehouse(spark, out_dir).keyed_table("latest", RESULTS, *RACE_KEY)
     for batch in [*batches, batches[0]]:
@@ -103,7 +101,8 @@ def test_incremental_laptimes_list_and_apply_every_kind_of_change(spark, tables,
             split(1, 3, ("1", "0.000"), race=2, scraped_at=JULY),
         ],
     )
-    assert values(datasets.incremental_laptimes(spark, data_dir, out_dir), "result_id", "lap", "change_type", *LAP_MEASURES) == [
+    changes = datasets.incremental_laptimes(spark, data_dir, out_dir)
+    assert values(changes, "result_id", "lap", "change_type", *LAP_MEASURES) == [
         (1, 2, "insert", 9.5, 1, 2, -1),
         (1, 3, "update", 9.0, 2, 1, 1),
         (2, 3, "delete", 9.0, None, 1, None),

@@ -1,6 +1,6 @@
 """Page jobs against a page-by-page crawl in plain Python, and on deliberately awkward, made-up markup."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -56,8 +56,9 @@ def test_layouts(spark, rough_dir, site):
     for each in site.pages("round"):
         for headers, _ in site.race_tables(each):
             pages_by_headers[tuple(filter(squeeze, headers))].append(each["page_id"])
+    known = set(PAGE_HEADERS.values())
     assert values(crawl.result_table_layouts(spark, rough_dir)) == sorted(
-        ("|".join(headers), len(ids), len(set(ids)), "Relay Team" in headers, len(set(headers) - {*PAGE_HEADERS.values()}))
+        ("|".join(headers), len(ids), len(set(ids)), "Relay Team" in headers, len(set(headers) - known))
         for headers, ids in pages_by_headers.items()
     )
 
@@ -89,8 +90,8 @@ def test_broken_links(spark, rough_dir, site):
 
 def test_link_depth(spark, rough_dir, site):
     depths = site.depths()
-    expected = [{**pick(each, "page_id", "url", "kind"), "depth": depths.get(url)} for url, each in site.current.items()]
-    assert_same_rows(crawl.page_link_depth(spark, rough_dir), expected)
+    expected = sorted((each["page_id"], url, each["kind"], depths.get(url)) for url, each in site.current.items())
+    assert values(crawl.page_link_depth(spark, rough_dir)) == expected
 
 
 def test_archive_keeps_html_unchanged_and_replaces_names(spark, rough_dir, site, out_dir):
@@ -155,7 +156,7 @@ def test_menu_links_need_a_paragraph_inside_the_menu(spark, tables):
 
 
 def test_split_cells_of_every_shape(spark, tables):
-    cells = "<td>1<td> <span>[2]</span> 31.4 (9.2)<td><td>12.0<td><span>[]</span>(8.1)<span>x</span><td>beyond the starters"
+    cells = "<td>1<td> <span>[2]</span> 31.4 (9.2)<td><td>12.0<td><span>[]</span>(8.1)<span>x</span><td>surplus"
     html = race_table(cells, "<td>2", headers="<th scope=col>h" * 5 + "<th>not a starter")
     found = crawl.parse_split_pages(spark, tables(site_pages=[page(1, "split", SITE, html)]))
     assert values(found.drop("page_id")) == [

@@ -146,7 +146,8 @@ def test_cramers_v_matches_the_textbook_formula(spark):
     due = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / 600
     phi_squared = ((seen - due) ** 2 / due).sum() / 600 - 3 * 2 / 599
     expected = (phi_squared / (3 - 2**2 / 599 - 1)) ** 0.5
-    assert values(alerts.cramers_v(spark.createDataFrame(table), ["b", "a"])) == [("a", "b", 600, pytest.approx(expected))]
+    found = alerts.cramers_v(spark.createDataFrame(table), ["b", "a"])
+    assert values(found) == [("a", "b", 600, pytest.approx(expected))]
 
 
 def test_approximate_laptime_quantiles_are_within_a_percent_in_rank(spark, medium_dir):

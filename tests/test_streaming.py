@@ -77,7 +77,8 @@ def test_export_files(spark, deliver, rough_dir, out_dir):
         (name, min(ids), len(ids), *(sum(row["file_id"] == min(ids) for row in rows) for rows in (good, bad)))
         for name, ids in deliveries.items()
     )
-    for table, schema, rows in [("exported_results", exports.LOADED_LINES, good), ("quarantine", exports.BAD_LINES, bad)]:
+    written = [("exported_results", exports.LOADED_LINES, good), ("quarantine", exports.BAD_LINES, bad)]
+    for table, schema, rows in written:
         stored = Warehouse(spark, out_dir).keyed_table(f"live/{table}", schema, "file_name").read()
         assert_same_rows(stored.drop("file_name"), rows)
 
