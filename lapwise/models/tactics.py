@@ -2,9 +2,8 @@
 
 import json
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +16,19 @@ from lapwise.sources.workspace import cached, concurrently, materialize
 
 TACTICS = 4
 
-# k-means ends in a local optimum, so it is started this often and the tightest grouping is kept.
-STARTS = 5
+# k-means ends in a local optimum, so it is started several times and the tightest grouping is kept.
+# With few series the optima differ most, and a start costs least.
+STARTS = 4
+FEW_SERIES, STARTS_FOR_FEW = 100, 16
 
 _SERIES_PER_TASK = 200_000
 
 
-class _Grouping(NamedTuple):
-    missing_groups: int
-    cost: float
-    centres: list[list[float]]
-
-
-def _run_kmeans(points: DataFrame, tactics: int, seed: int) -> _Grouping:
-    model = KMeans(k=tactics, weightCol="winners", seed=seed, maxIter=200, tol=1e-3).fit(points)
-    filled = sum(size > 0 for size in model.summary.clusterSizes)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return _Grouping(tactics - filled, round(model.summary.trainingCost, 6), centres)
+def _tightest(models: list[KMeansModel], tactics: int) -> KMeansModel:
+    """The model with the lowest cost among those that left no group empty."""
+    by_cost = sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    filled = (model for model in by_cost if sum(size > 0 for size in model.summary.clusterSizes) == tactics)
+    return next(filled, by_cost[0])
 
 
 def _centres(distinct: DataFrame, tactics: int) -> list[list[float]]:
@@ -47,9 +42,11 @@ def _centres(distinct: DataFrame, tactics: int) -> list[list[float]]:
         .sortWithinPartitions("series")
         .select(array_to_vector(F.col("series")).alias("features"), "winners")
     )
+    starts = range(STARTS_FOR_FEW if count <= FEW_SERIES else STARTS)
+    learners = [KMeans(k=tactics, weightCol="winners", seed=SEED + start, maxIter=200, tol=1e-3) for start in starts]
     with cached(points):
-        runs = [partial(_run_kmeans, points, tactics, SEED + start) for start in range(STARTS)]
-        return min(concurrently(distinct.sparkSession, runs)).centres
+        models = concurrently(distinct.sparkSession, [partial(learner.fit, points) for learner in learners])
+        return sorted(centre.tolist() for centre in _tightest(models, tactics).clusterCenters())
 
 
 def tactic_clusters(winners: DataFrame, tactics: int = TACTICS) -> DataFrame:

@@ -7,7 +7,7 @@ and a race needs two standing laps before its splits are used.
 A race is folded into a single row of at most 45 laps before it meets its results, so the lap-level
 rows, the largest table of all, are never shuffled here. Normally that takes one shuffle of each
 input, by race. If a count of the keys shows a crowded race, its repeats are removed on the map side
-first and the join is one that Spark can split, at the price of two more shuffles.
+first and its results are dealt out over many tasks, at the price of two more shuffles.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,7 @@ from lapwise.domain import (
 from lapwise.functions.events import is_full_lap, is_individual
 from lapwise.functions.numbers import recorded_position, recorded_seconds
 from lapwise.operators.relational import lookup, union_all, with_columns_once
+from lapwise.sources.workspace import materialize
 
 HAS_RACE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in RACE_KEY)
 HAS_LANE = f"start_pos BETWEEN 1 AND {MAX_LANES}"
@@ -42,7 +43,10 @@ HASHED_RACE_KEY = ["race_hash", *RACE_KEY]
 
 # A race is crowded if it has more rows than this, which is a hundred times the longest real one.
 MAX_RACE_ROWS = 10_000
+_RESULTS_PER_PIECE = 250
+_PIECES_PER_PARTITION = 16
 
+_LANE_INDEX = f"if({HAS_LANE}, start_pos - 1, NULL) AS lane_index"
 _USABLE = "laps_of_split_data > 1"
 _POSITION_CHANGE = "try_subtract(lap_start_position, lap_end_position) AS position_change"
 
@@ -55,10 +59,14 @@ def _line(cells: Sequence[str]) -> str:
     return f"struct(split_id, {', '.join(arrays)})"
 
 
+def _races_above(rows: int, *tables: DataFrame) -> DataFrame:
+    sizes = union_all(table.selectExpr(RACE_HASH) for table in tables).groupBy("race_hash").count()
+    return sizes.where(f"count > {rows}")
+
+
 def has_crowded_race(*tables: DataFrame) -> bool:
     """Whether any race has too many rows in these tables to be handed to one task. Reads only the keys."""
-    sizes = union_all(table.selectExpr(RACE_HASH) for table in tables).groupBy("race_hash").count()
-    return not sizes.where(f"count > {MAX_RACE_ROWS}").isEmpty()
+    return not _races_above(MAX_RACE_ROWS, *tables).isEmpty()
 
 
 def standing_lines(
@@ -77,6 +85,24 @@ def standing_lines(
     return lines.groupBy("race_hash", "lap", "stray_id", *RACE_KEY).agg(F.expr("min_by(line, split_id) AS line"))
 
 
+def _salted(results: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``salt`` that cuts a crowded race's results into pieces and copies the race to each.
+
+    Adaptive execution would split them only by their size, which is no measure of the laps they turn into.
+    """
+    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = f"least(ceil(count / {_RESULTS_PER_PIECE}), {_PIECES_PER_PARTITION * partitions}) AS pieces"
+    crowded = materialize(_races_above(_RESULTS_PER_PIECE, results).selectExpr("race_hash", pieces), "crowded-races")
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(crowded, "race_hash", "left").withColumn("salt", F.expr(salt)).drop("pieces")
+
+    return (
+        with_salt(results, "pmod(xxhash64(result_id), coalesce(pieces, 1))"),
+        with_salt(races, "explode(sequence(0, coalesce(pieces, 1) - 1))"),
+    )
+
+
 def _join_races(results: DataFrame, splits: DataFrame, cells: Sequence[str], last_lap: int, how: str) -> DataFrame:
     """Results with their race's ``laps_of_split_data`` and ``lines``, a map from lap to standing line."""
     splits = splits.where(HAS_RACE_KEY)
@@ -88,11 +114,12 @@ def _join_races(results: DataFrame, splits: DataFrame, cells: Sequence[str], las
             F.expr("int(count(*)) AS laps_of_split_data"),
             F.expr("map_from_entries(collect_list(if(line IS NULL, NULL, struct(lap, line)))) AS lines"),
         )
-        # Unpacked lines take many times the size of their files, which misleads the broadcast estimate.
-        .hint("merge")
     )
-    hashed = results.selectExpr("*", RACE_HASH)
-    return lookup(hashed, races, HASHED_RACE_KEY, how) if crowded else hashed.join(races, HASHED_RACE_KEY, how)
+    results, keys = results.selectExpr("*", RACE_HASH), HASHED_RACE_KEY
+    if crowded:
+        (results, races), keys = _salted(results, races), [*keys, "salt"]
+    # Unpacked lines take many times the size of their files, which misleads the broadcast estimate.
+    return results.join(races.hint("merge"), keys, how)
 
 
 def _with_race_lines(results: DataFrame, splits: DataFrame, cells: Sequence[str], last_lap: int) -> DataFrame:
@@ -100,14 +127,10 @@ def _with_race_lines(results: DataFrame, splits: DataFrame, cells: Sequence[str]
     return _join_races(results, splits, cells, last_lap, "inner").where(_USABLE)
 
 
-def _own_laps(cells: Sequence[str]) -> Column:
-    """From ``lines``, a map from lap to the typed cells of the result's own lane."""
-
-    def own_cells(lap: Column, line: Column) -> Column:
-        lane = F.col("start_pos")
-        return F.struct(*(_CELL_READERS[cell](F.element_at(line[cell], lane)).alias(cell) for cell in cells))
-
-    return F.transform_values(F.expr(f"if({_USABLE} AND {HAS_LANE}, lines, NULL)"), own_cells)
+def _own_cells(lap: Column, line: Column) -> Column:
+    """The typed cells of the result's own lane on a split line."""
+    lane = F.col("start_pos")
+    return F.struct(*(read(F.element_at(line[cell], lane)).alias(cell) for cell, read in _CELL_READERS.items()))
 
 
 def with_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
@@ -117,7 +140,8 @@ def with_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     has a null.
     """
     joined = _join_races(results, splits, CELLS, MAX_LAPS, "left")
-    return joined.withColumn("laps", _own_laps(CELLS)).selectExpr(
+    own_laps = F.transform_values(F.expr(f"if({_USABLE} AND {HAS_LANE}, lines, NULL)"), _own_cells)
+    return joined.withColumn("laps", own_laps).selectExpr(
         *results.columns, f"if({HAS_RACE_KEY}, coalesce(laps_of_split_data, 0), NULL) AS laps_of_split_data", "laps"
     )
 
@@ -219,10 +243,9 @@ def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
         .groupBy(*HASHED_RACE_KEY)
         .agg(F.expr("if(min(lap) < max(lap), min_by(line, line.split_id), NULL) AS line"))
     )
-    texts = lookup(results, races.drop("race_hash").hint("merge"), RACE_KEY, "left").selectExpr(
-        *results.columns,
-        f"if({HAS_LANE}, line.position[start_pos - 1], NULL) AS position_text",
-        f"if({HAS_LANE}, line.lap_time[start_pos - 1], NULL) AS lap_text",
+    joined = lookup(results.selectExpr("*", _LANE_INDEX), races.drop("race_hash").hint("merge"), RACE_KEY, "left")
+    texts = joined.selectExpr(
+        *results.columns, "line.position[lane_index] AS position_text", "line.lap_time[lane_index] AS lap_text"
     )
     typed = with_typed_cells(texts).drop("position_text", "lap_text")
     return typed.withColumnRenamed("lap_position", "lap_end_position")
@@ -233,9 +256,14 @@ def lap_series(results: DataFrame, splits: DataFrame, cells: Sequence[str] = (PO
 
     A series has one value, possibly null, for each lap of the event's distance.
     """
-    joined = _with_race_lines(results.where(is_individual()), splits, cells, max(EVENT_LAPS.values()))
+    longest = max(EVENT_LAPS.values())
     distance = " ".join(f"WHEN '{event}' THEN {laps}" for event, laps in EVENT_LAPS.items())
-    laps = f"sequence(1, CASE event {distance} END)"
-    return with_columns_once(joined, laps=_own_laps(cells)).selectExpr(
-        *results.columns, *(f"transform({laps}, lap -> laps[lap].{cell}) AS {cell}_series" for cell in cells)
+
+    def own_texts(cell: str) -> Column:
+        texts = ", ".join(f"lines[{lap}].{cell}[lane_index]" for lap in range(1, longest + 1))
+        return F.expr(f"slice(array({texts}), 1, CASE event {distance} END)")
+
+    joined = _with_race_lines(results.where(is_individual()), splits, cells, longest).selectExpr("*", _LANE_INDEX)
+    return with_columns_once(joined, **{cell: own_texts(cell) for cell in cells}).select(
+        *results.columns, *(F.transform(cell, _CELL_READERS[cell]).alias(f"{cell}_series") for cell in cells)
     )

@@ -59,7 +59,10 @@ def combine_exported_results(spark: SparkSession, data_dir: str, out_dir: str |
             lambda: clean_exported_splits(spark, data_dir, warehouse.path),
         ],
     )
-    combined = laps.combine(results, splits.withColumn("split_id", F.col("file_id")))
+    combined = laps.combine(
+        results.selectExpr("*", "xxhash64(file_id, line_no) AS result_id"),
+        splits.selectExpr("*", "file_id AS split_id"),
+    )
     return warehouse.table("cleaned/combined", COMBINED_EXPORTS, CSV).replace(combined)
 
 

@@ -19,7 +19,7 @@ SELECT
         WHEN result_rows = 0 THEN 'no_results'
         WHEN laps = 0 THEN 'no_splits'
         WHEN laps = 1 THEN 'single_lap'
-        WHEN lap_list != range(1, last_lap + 1) THEN 'gaps'
+        WHEN lap_list != range(1, last_lap::BIGINT + 1) THEN 'gaps'
         ELSE 'complete'
     END AS status
 FROM results

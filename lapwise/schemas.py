@@ -1,7 +1,5 @@
 """Fixed schemas of the input tables and the published data sets. Nothing is inferred on read."""
 
-from collections.abc import Sequence
-
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -25,12 +23,16 @@ from lapwise.domain import (
 )
 
 _LAPS = range(1, MAX_LAPS + 1)
+_IDS = ["result_id", "split_id", "page_id", "file_id", "request_id"]
+_COUNTS = ["pages", "laps", "occurrences", "result_rows", "deliveries", "loaded_lines", "bad_lines"]
+_MOMENTS = ["scraped_at", "first_scraped_at", "last_scraped_at", "fetched_at", "written_at", "requested_at"]
 
 _COLUMNS_BY_TYPE = {
-    LongType(): ["result_id", "split_id", "page_id", "file_id", "request_id"],
+    LongType(): [*_IDS, *_COUNTS],
     IntegerType(): [
         "instance_of_event_in_competition",
         "race",
+        "last_race",
         "start_pos",
         "lap",
         "laps_of_split_data",
@@ -42,15 +44,14 @@ _COLUMNS_BY_TYPE = {
         *(lap_column(lap, POSITION) for lap in _LAPS),
     ],
     DoubleType(): ["laptime", *(lap_column(lap, LAP_TIME) for lap in _LAPS)],
-    TimestampNTZType(): ["scraped_at", "fetched_at", "written_at", "requested_at"],
+    TimestampNTZType(): _MOMENTS,
 }
 _TYPES = {column: data_type for data_type, columns in _COLUMNS_BY_TYPE.items() for column in columns}
 
 
-def schema_of(*columns: str, counts: Sequence[str] = ()) -> StructType:
-    """A schema of the named columns, followed by ``counts``. A name has one type in every table."""
-    fields = [StructField(column, _TYPES.get(column, StringType())) for column in columns]
-    return StructType(fields + [StructField(count, LongType()) for count in counts])
+def schema_of(*columns: str) -> StructType:
+    """A schema of the named columns. A name has one type in every table, and text is the default."""
+    return StructType([StructField(column, _TYPES.get(column, StringType())) for column in columns])
 
 
 RESULTS = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, "scraped_at")
@@ -75,6 +76,6 @@ SPLITS_STORE = schema_of(*SPLITS.names, "page_id")
 COMBINED = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, "laps_of_split_data", *LAP_COLUMNS)
 LAPTIMES = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, "lap", *LAP_MEASURES)
 QUARANTINE = schema_of("file_id", "line_no", "reason", "line")
-ARCHIVE = schema_of("kind", "file_name", "page_id", "html", counts=["pages"])
-UNKNOWN_TITLES = schema_of("source", "title", counts=["occurrences"])
+ARCHIVE = schema_of("kind", "file_name", "page_id", "html", "pages")
+UNKNOWN_TITLES = schema_of("source", "title", "occurrences")
 SPLIT_FAULTS = schema_of("split_id", "start_pos", "fault", "lap")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.relational import lookup, no_rows, union_all
 from lapwise.sources.files import matching_paths
 
 
@@ -133,7 +133,7 @@ class Store:
 
     def _load(self, commits: list[Commit], schema: StructType) -> DataFrame:
         if not commits:
-            return self.spark.range(1).limit(0).to(schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format.source).schema(schema)
         reader = reader.options(**self.file_format.read_options)
         paths = [commit.path for commit in commits]

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwise.operators.relational import no_rows
 from lapwise.schemas import INPUT_TABLES
+from lapwise.sources.files import matching_paths
 
 
 class Inputs:
@@ -20,6 +22,11 @@ class Inputs:
         """A whole table, with its fixed schema."""
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
+    def read_if_present(self, table: str) -> DataFrame:
+        """A whole table, or no rows with its schema if it doesn't exist yet."""
+        present = matching_paths(self.spark, self.path(table))
+        return self.read(table) if present else no_rows(self.spark, INPUT_TABLES[table])
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as the stream of its files, oldest first."""
         reader = self.spark.readStream.schema(INPUT_TABLES[table])

@@ -12,13 +12,10 @@ from lapwise.sources.warehouse import Warehouse
 from lapwise.streaming.runner import catch_up
 
 PAGE_LINES = schema_of("url", "fetched_at", "page_id", "race", "line_no", *RESULT_FIELDS)
+ROUND_REGISTER = schema_of(*ROUND_KEY, "first_scraped_at", "last_scraped_at", "result_rows", "last_race")
 
-
-def _keep_totals(totals: DataFrame, warehouse: Warehouse, name: str, *key: str) -> DataFrame:
-    """Mirror a streaming aggregate in a table. Its rows are running totals, so a repeat does no harm."""
-    table = warehouse.keyed_table(f"live/{name}", totals.schema.toNullable(), *key)
-    catch_up(totals, lambda changed, tag: table.upsert(changed), warehouse, name)
-    return table.read()
+# The progress totals are a few rows per hour, however large the crawl.
+_PROGRESS_PARTITIONS = 2
 
 
 def stream_crawl_progress(
@@ -37,25 +34,41 @@ def stream_crawl_progress(
             F.expr("sum(coalesce(octet_length(html), 0)) AS html_bytes"),
         )
     )
-    return _keep_totals(totals, Warehouse(spark, out_dir), "crawl_progress", "hour_start", "kind")
+    warehouse = Warehouse(spark, out_dir)
+    table = warehouse.keyed_table("live/crawl_progress", totals.schema.toNullable(), "hour_start", "kind")
+    # The rows are running totals, so writing a batch twice does no harm.
+    catch_up(totals, lambda changed, tag: table.upsert(changed), warehouse, "crawl_progress", _PROGRESS_PARTITIONS)
+    return table.read()
 
 
 def stream_new_rounds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The register of scraped rounds, with when each was first and last seen."""
-    totals = (
-        Inputs(spark, data_dir)
-        .stream("race_results", files_per_batch)
-        .groupBy(*ROUND_KEY)
-        .agg(
-            F.expr("min(scraped_at) AS first_scraped_at"),
-            F.expr("max(scraped_at) AS last_scraped_at"),
-            F.expr("count(*) AS result_rows"),
-            F.expr("max(race) AS last_race"),
+    """The register of scraped rounds, with when each was first and last seen.
+
+    The register grows with the data, so each batch is merged into the stored rows of its own rounds
+    and nothing is held in executor state.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    register = warehouse.keyed_table("live/round_register", ROUND_REGISTER, *ROUND_KEY)
+
+    def take(batch: DataFrame, tag: str) -> None:
+        sightings = batch.selectExpr(*ROUND_KEY, "scraped_at", "scraped_at", "1L", "race").toDF(*ROUND_REGISTER.names)
+        merged = (
+            register.read_keys(batch)
+            .unionByName(sightings)
+            .groupBy(*ROUND_KEY)
+            .agg(
+                F.expr("min(first_scraped_at) AS first_scraped_at"),
+                F.expr("max(last_scraped_at) AS last_scraped_at"),
+                F.expr("sum(result_rows) AS result_rows"),
+                F.expr("max(last_race) AS last_race"),
+            )
         )
-    )
-    return _keep_totals(totals, Warehouse(spark, out_dir), "round_register", *ROUND_KEY)
+        register.upsert(merged, tag=tag)
+
+    catch_up(Inputs(spark, data_dir).stream("race_results", files_per_batch), take, warehouse, "round_register")
+    return register.read()
 
 
 def stream_round_pages(

@@ -10,7 +10,7 @@ from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import cached, materialize
 from lapwise.streaming.runner import catch_up
 
-LOAD_REPORT = schema_of("file_name", "file_id", counts=["deliveries", "loaded_lines", "bad_lines"])
+LOAD_REPORT = schema_of("file_name", "file_id", "deliveries", "loaded_lines", "bad_lines")
 LOADED_LINES = schema_of("file_name", *exports.CLEANED_RESULTS.names)
 BAD_LINES = schema_of("file_name", *QUARANTINE.names)
 

@@ -25,7 +25,7 @@ _TIMING_COLUMNS = [lane_column(lane, cell) for lane in LANES for cell in (POSITI
 SEEN_RESULTS = schema_of("result_id", *RACE_KEY, "name", "start_pos")
 SEEN_SPLITS = schema_of("split_id", *RACE_KEY, "lap", *_TIMING_COLUMNS)
 LIVE_LAPS = schema_of("result_id", *RACE_KEY, "name", "lap", *LAP_MEASURES)
-TOP_SPEEDS = schema_of("name", "role", counts=["laps"]).add("fastest", ArrayType(DoubleType()))
+TOP_SPEEDS = schema_of("name", "role", "laps").add("fastest", ArrayType(DoubleType()))
 
 
 def stream_laptimes(

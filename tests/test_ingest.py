@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what they add, and that repeating or resuming them adds nothing twice."""
 
+import shutil
 from collections import Counter
 from datetime import datetime
 
@@ -74,6 +75,14 @@ def test_refresh_resumes_after_a_stop_and_can_be_repeated(spark, data_dir, new_r
         assert table.previous().count() == len(laptimes)
 
 
+def test_the_first_crawl_creates_the_store(spark, data_dir, tmp_path, out_dir):
+    for table in ("site_pages.parquet", "event_aliases.parquet"):
+        shutil.copytree(f"{data_dir}/{table}", tmp_path / table)
+    site = PlainSite(data_dir)
+    lines = sum(len(list(site.athlete_lines(page))) for page in site.reached("round"))
+    assert ingest.crawl_ingest_results(spark, str(tmp_path), out_dir).count() == lines
+
+
 def test_no_store_means_no_stored_rounds(spark, tmp_path):
     keys = ingest.stored_round_keys(spark, str(tmp_path))
     assert keys.columns == list(ROUND_KEY) and keys.isEmpty()

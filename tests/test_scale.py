@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,13 +73,14 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan):
 
 @pytest.fixture(scope="module")
 def crowded_dir(rough_dir, tmp_path_factory):
-    """The rough tables with one race scraped so often that it holds most of the split lines."""
+    """The rough tables with one race that holds most of the results and of the split lines."""
     rows = {table: read_rows(rough_dir, table) for table in INPUT_TABLES}
-    lines = rows["race_splits"]
-    race = next(pick(line, *RACE_KEY) for line in lines if None not in pick(line, *RACE_KEY).values())
-    lines += [{**lines[n % len(lines)], **race, "split_id": -n} for n in range(1, laps.MAX_RACE_ROWS + 2)]
-    for row in rows["race_results"][::3]:
-        row.update(race)
+    keys = (pick(line, *RACE_KEY) for line in rows["race_splits"])
+    race = next(key for key in keys if None not in key.values())
+    early_lines = [line for line in rows["race_splits"] if line["lap"] <= 3]
+    ids = range(-1, -laps.MAX_RACE_ROWS - 2, -1)
+    rows["race_splits"] += [{**line, **race, "split_id": n} for n, line in zip(ids, cycle(early_lines))]
+    rows["race_results"] += [{**row, **race, "result_id": n} for n, row in zip(ids, cycle(rows["race_results"]))]
     return write_tables(tmp_path_factory.mktemp("crowded"), **rows)
 
 
@@ -87,6 +89,13 @@ def test_only_a_crowded_race_changes_the_plan(spark, rough_dir, crowded_dir):
     assert laps.has_crowded_race(Inputs(spark, crowded_dir).splits)
 
 
+def test_a_crowded_race_is_shared_among_all_tasks(spark, crowded_dir):
+    inputs = Inputs(spark, crowded_dir)
+    with settings(spark, adaptive_coalescePartitions_enabled=False):
+        tasks = laps.laptimes(inputs.results, inputs.splits).select(F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.task.value_counts(normalize=True).max() < 0.25
+
+
 @pytest.mark.parametrize("job", ["extract_laptimes", "combine_results_with_splits", "split_consistency_audit"])
 def test_a_crowded_race_gives_whole_results(spark, crowded_dir, job):
     assert_same_rows(JOBS[job](spark, crowded_dir), run_sql(job, crowded_dir))
