@@ -19,7 +19,7 @@ TACTICS = 4
 # k-means ends in a local optimum, so it is started several times and the tightest grouping is kept.
 # With few series the optima differ most, and a start costs least.
 STARTS = 4
-FEW_SERIES, STARTS_FOR_FEW = 100, 16
+FEW_SERIES, STARTS_FOR_FEW = 100, 8
 
 _SERIES_PER_TASK = 200_000
 

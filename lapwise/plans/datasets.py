@@ -59,7 +59,8 @@ def update_laptimes(
     recomputed = laps.laptimes(touched.within(all_results), touched.within(all_splits))
     changes = merging.lap_changes(touched.within(table.read()), recomputed.select(*table.schema.names))
     changes = materialize(changes, "lap-changes")
-    table.upsert(changes.where("change_type != 'delete'"), cleared=changes.where("change_type = 'delete'"))
+    if not changes.isEmpty():
+        table.upsert(changes.where("change_type != 'delete'"), cleared=changes.where("change_type = 'delete'"))
     return changes.select("result_id", "change_type", "lap", *LAP_MEASURES)
 
 

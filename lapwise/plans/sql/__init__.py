@@ -5,12 +5,14 @@ Each file is named for what it computes and may use another file's result as ``$
 streaming jobs lie in ``streaming/sql``.
 """
 
+from functools import cache
 from importlib.resources import files
 from string import Template
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 
 
+@cache
 def _templates() -> dict[str, Template]:
     found = (file for folder in _FOLDERS for file in files("lapwise").joinpath(folder).iterdir())
     texts = {file.name: file.read_text("utf-8") for file in found if file.name.endswith(".sql")}

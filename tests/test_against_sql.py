@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly its rows, on tables full of nulls and repeats."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapwise.jobs import JOBS
@@ -7,9 +9,18 @@ from lapwise.plans import sql
 from tests.support.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, rough_dir):
+    """The selected jobs, started a few at a time: on tables this small each keeps only one core busy."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda job: job(spark, rough_dir).toArrow(), JOBS[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
-def test_job_matches_its_statement(spark, rough_dir, name):
-    actual, expected = JOBS[name](spark, rough_dir), run_sql(name, rough_dir)
-    assert actual.columns == expected.column_names
+def test_job_matches_its_statement(running, rough_dir, name):
+    expected, actual = run_sql(name, rough_dir), running[name].result()
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

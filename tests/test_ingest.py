@@ -75,13 +75,16 @@ def test_refresh_resumes_after_a_stop_and_can_be_repeated(spark, data_dir, new_r
         assert table.previous().count() == len(laptimes)
 
 
-def test_the_first_crawl_creates_the_store(spark, data_dir, tmp_path, out_dir):
+def test_the_first_crawl_creates_the_store_and_the_next_skips_its_rounds(spark, data_dir, tmp_path, out_dir):
     for table in ("site_pages.parquet", "event_aliases.parquet"):
         shutil.copytree(f"{data_dir}/{table}", tmp_path / table)
     site = PlainSite(data_dir)
     lines = sum(len(list(site.athlete_lines(page))) for page in site.reached("round"))
     assert ingest.crawl_ingest_results(spark, str(tmp_path), out_dir).count() == lines
 
+    again = [{**page, "page_id": page["page_id"] + 10**6} for page in site.reached("round") if page["gender"]]
+    assert ingest.crawl_ingest_results(spark, write_tables(tmp_path, site_pages=again), out_dir).count() == lines
+
 
 def test_no_store_means_no_stored_rounds(spark, tmp_path):
     keys = ingest.stored_round_keys(spark, str(tmp_path))
@@ -120,11 +123,24 @@ def test_incremental_laptimes_list_and_apply_every_kind_of_change(spark, tables,
     ]
     table = Warehouse(spark, out_dir).laptimes
     early = dict.fromkeys(["race_results", "race_splits"], "scraped_at < '2021-06-01'")
-    assert_same_rows(table.previous(), run_sql("extract_laptimes", data_dir, where=early))
     assert datasets.incremental_laptimes(spark, data_dir, out_dir).isEmpty()
+    assert_same_rows(table.previous(), run_sql("extract_laptimes", data_dir, where=early))
     assert_same_rows(table.read(), run_sql("extract_laptimes", data_dir))
 
 
+def test_incremental_laptimes_are_the_difference_of_two_full_runs(spark, rough_dir):
+    since = datetime(2021, 5, 1)
+    early = dict.fromkeys(["race_results", "race_splits"], f"scraped_at < '{since}'")
+    before, after = (
+        {(lap["result_id"], lap["lap"]): pick(lap, "result_id", "lap", *LAP_MEASURES) for lap in records(version)}
+        for version in (run_sql("extract_laptimes", rough_dir, early), run_sql("extract_laptimes", rough_dir))
+    )
+    assert before and before.keys() < after.keys()
+    changed = [key for key in after if after[key] != before.get(key)]
+    expected = [{**after[key], "change_type": "update" if key in before else "insert"} for key in changed]
+    assert_same_rows(datasets.incremental_laptimes(spark, rough_dir, since=since), expected)
+
+
 def test_the_setting_chooses_the_data_set(spark, tables, out_dir):
     data_dir = tables(
         race_results=[result(1, "Ada"), result(2, "Bea")],
