@@ -1,49 +1,34 @@
-"""Statistics of short series held in array columns.
+"""Statistics of short series held in array columns: two values or more, none of them null."""
 
-Dozens of these go into one projection, so they are SQL text: each takes SQL for an array without nulls
-and gives SQL for a double, which is null where the series is too short for it.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from lapwise.functions.text import bind
 
-def total(series: str) -> str:
+
+def total(series: Column) -> Column:
     """The sum of the values."""
-    return f"aggregate({series}, 0D, (so_far, next_value) -> so_far + next_value)"
+    return F.aggregate(series, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def mean(series: str) -> str:
+def mean(series: Column) -> Column:
     """The mean of the values."""
-    return f"try_divide({total(series)}, size({series}))"
-
+    return total(series) / F.size(series)
 
-def _about_mean(series: str, term: str) -> str:
-    """The sum of ``term`` over the series, where ``gap`` is a value minus the mean and ``step`` its index."""
-    gaps = f"transform(array({mean(series)}), centre -> transform({series}, each -> each - centre))[0]"
-    return total(f"transform({gaps}, (gap, step) -> {term})")
 
-
-def stddev(series: str) -> str:
+def stddev(series: Column) -> Column:
     """The population standard deviation."""
-    return f"sqrt(try_divide({_about_mean(series, 'gap * gap')}, size({series})))"
+    squares = bind(mean(series), lambda centre: F.transform(series, lambda value: (value - centre) * (value - centre)))
+    return F.sqrt(total(squares) / F.size(series))
 
 
-def slope(series: str) -> str:
+def slope(series: Column) -> Column:
     """The least-squares slope of value against step."""
-    length = f"double(size({series}))"
-    weighted = total(f"transform({series}, (each, step) -> each * (step - ({length} - 1) / 2))")
-    return f"try_divide(12 * {weighted}, {length} * ({length} * {length} - 1))"
-
-
-def changes(series: str) -> str:
-    """SQL for the array of differences between neighbours."""
-    return f"transform(slice({series}, 2, size({series})), (each, step) -> double(each) - {series}[step])"
-
-
-def share(series: str, condition: str) -> str:
-    """The share of the values for which ``condition``, which calls the value ``each``, holds."""
-    return f"try_divide(size(filter({series}, each -> {condition})), size({series}))"
+    length = F.size(series)
+    weighted = F.transform(series, lambda value, step: value * (step - (length - 1) / 2))
+    return 12 * total(weighted) / (length * (length * length - 1))
 
 
-def longest_run(series: str, condition: str) -> str:
-    """The length of the longest unbroken run of values for which ``condition`` holds."""
-    step = f"(run, each) -> if({condition}, array(run[0] + 1, greatest(run[1], run[0] + 1)), array(0, run[1]))"
-    return f"double(aggregate({series}, array(0, 0), {step})[1])"
+def squared_distance(series: Column, other: Column) -> Column:
+    """The squared Euclidean distance between two series of the same length."""
+    return total(F.zip_with(series, other, lambda left, right: (left - right) * (left - right)))

@@ -46,22 +46,24 @@ def random_intervals(steps: int, count: int, seed: int = SEED) -> list[Interval]
     return sorted(random.Random(seed).sample(intervals, min(count, len(intervals))))
 
 
-def _summaries(intervals: Sequence[Interval]) -> str:
-    """SQL for an array with the statistics of each interval of ``series``, as an array each."""
+def _summaries(intervals: Sequence[Interval]) -> Column:
+    """An array with the statistics of each interval of ``series``, as an array each."""
     stretches = ", ".join(f"slice(series, {first + 1}, {last - first + 1})" for first, last in intervals)
-    statistics = ", ".join(statistic("stretch") for statistic in INTERVAL_STATISTICS.values())
-    return f"transform(array({stretches}), stretch -> array({statistics}))"
+    return F.transform(
+        F.expr(f"array({stretches})"),
+        lambda stretch: F.array(*(statistic(stretch) for statistic in INTERVAL_STATISTICS.values())),
+    )
 
 
 def interval_vector(intervals: Sequence[Interval]) -> Column:
     """The statistics of the first interval of ``series``, then those of the second, and so on."""
-    return F.expr(f"flatten({_summaries(intervals)})")
+    return F.flatten(_summaries(intervals))
 
 
 def interval_table(rows: DataFrame, intervals: Sequence[Interval]) -> DataFrame:
     """One row per result and interval with the statistics of that stretch of its ``series``."""
     firsts, lasts = (f"array({', '.join(map(str, steps))})" for steps in zip(*intervals))
-    return rows.selectExpr("result_id", f"posexplode({_summaries(intervals)}) AS (interval_no, summary)").selectExpr(
+    return rows.select("result_id", F.posexplode(_summaries(intervals)).alias("interval_no", "summary")).selectExpr(
         "result_id",
         f"{firsts}[interval_no] AS first_step",
         f"{lasts}[interval_no] AS last_step",

@@ -5,14 +5,19 @@ all tests is held down by the Benjamini-Yekutieli procedure, which allows featur
 other. The last lap is left out, since the position after it is the place itself.
 """
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.domain import IMPLAUSIBLE_LAPTIME
-from lapwise.functions import series
+from lapwise.domain import EVENT_LAPS, IMPLAUSIBLE_LAPTIME
 from lapwise.functions.numbers import whole_number
 from lapwise.functions.text import quoted
-from lapwise.operators.relational import with_columns_once
+
+# The feature functions travel with their tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FALSE_DISCOVERY_RATE = 0.05
 
@@ -20,47 +25,71 @@ FALSE_DISCOVERY_RATE = 0.05
 MIN_CORRELATION = 0.1
 
 
-def _shape_features(name: str) -> dict[str, str]:
-    """Features that make sense for any series; ``<name>s`` is the series and ``<name>_steps`` its changes."""
-    values, steps = f"{name}s", f"{name}_steps"
-    half = f"int(size({values}) / 2)"
-    early, late = f"slice({values}, 1, {half})", f"slice({values}, {half} + 1, size({values}))"
-    features = {
-        "mean": series.mean(values),
-        "stddev": series.stddev(values),
-        "slope": series.slope(values),
-        "median": f"get(sort_array({values}), {half})",
-        "min": f"array_min({values})",
-        "max": f"array_max({values})",
-        "range": f"array_max({values}) - array_min({values})",
-        "first": f"get({values}, 0)",
-        "last": f"try_element_at({values}, -1)",
-        "early_mean": series.mean(early),
-        "late_mean": series.mean(late),
-        "min_location": f"try_divide(array_position({values}, array_min({values})), size({values}))",
-        "max_location": f"try_divide(array_position({values}, array_max({values})), size({values}))",
-        "mean_change": series.mean(steps),
-        "mean_absolute_change": series.mean(f"transform({steps}, each -> abs(each))"),
-        "roughness": f"sqrt({series.mean(f'transform({steps}, each -> each * each)')})",
-        "largest_rise": f"array_max({steps})",
-        "largest_drop": f"-array_min({steps})",
-        "last_change": f"try_element_at({steps}, -1)",
-        "rising_share": series.share(steps, "each > 0"),
-        "falling_share": series.share(steps, "each < 0"),
-        "longest_fall": series.longest_run(steps, "each < 0"),
-    }
-    return {f"{name}_{feature}": sql for feature, sql in features.items()}
-
-
-FEATURES = {
-    **_shape_features("position"),
-    **_shape_features("laptime"),
-    "start_lane": "start_pos",
-    "start_time": "lap_time_series[0]",
-    "leading_share": series.share("positions", "each = 1"),
-    "top_two_share": series.share("positions", "each <= 2"),
-    "longest_lead": series.longest_run("positions", "each = 1"),
-}
+def _by_lap(series: pd.Series) -> pd.DataFrame:
+    """A batch of series as a table with a row each, padded with NaN."""
+    return pd.DataFrame(series.tolist(), dtype=float).reindex(columns=range(max(EVENT_LAPS.values())))
+
+
+def _last(table: pd.DataFrame) -> pd.Series:
+    return table.ffill(axis=1).iloc[:, -1]
+
+
+def _share(marks: pd.DataFrame, of: pd.DataFrame) -> pd.Series:
+    return marks.sum(axis=1) / of.count(axis=1)
+
+
+def _longest_run(marks: pd.DataFrame) -> pd.Series:
+    so_far = marks.cumsum(axis=1)
+    return (so_far - so_far.where(~marks, 0).cummax(axis=1)).max(axis=1)
+
+
+def _shape_features(values: pd.DataFrame) -> pd.DataFrame:
+    """Features that make sense for any series; NaN where a series is too short for one."""
+    length, changes = values.count(axis=1), values.diff(axis=1)
+    steps = values * 0 + values.columns.to_numpy()
+    centred, centred_steps = (table.sub(table.mean(axis=1), axis=0) for table in (values, steps))
+    smallest, largest = values.min(axis=1), values.max(axis=1)
+    return pd.DataFrame(
+        {
+            "mean": values.mean(axis=1),
+            "stddev": values.std(axis=1, ddof=0),
+            "slope": (centred * centred_steps).sum(axis=1) / (centred_steps**2).sum(axis=1),
+            "autocorrelation": (centred * centred.shift(axis=1)).sum(axis=1) / (centred**2).sum(axis=1),
+            "median": values.median(axis=1),
+            "min": smallest,
+            "max": largest,
+            "range": largest - smallest,
+            "first": values[0],
+            "last": _last(values),
+            "early_mean": values[centred_steps < 0].mean(axis=1),
+            "late_mean": values[centred_steps > 0].mean(axis=1),
+            "min_location": steps[values.eq(smallest, axis=0)].min(axis=1) / length,
+            "max_location": steps[values.eq(largest, axis=0)].min(axis=1) / length,
+            "mean_change": changes.mean(axis=1),
+            "mean_absolute_change": changes.abs().mean(axis=1),
+            "roughness": (changes**2).mean(axis=1) ** 0.5,
+            "largest_rise": changes.max(axis=1),
+            "largest_drop": -changes.min(axis=1),
+            "last_change": _last(changes),
+            "rising_share": _share(changes > 0, changes),
+            "falling_share": _share(changes < 0, changes),
+            "longest_fall": _longest_run(changes < 0),
+        }
+    )
+
+
+def _series_features(positions: pd.Series, laptimes: pd.Series) -> pd.DataFrame:
+    held = _by_lap(positions)
+    shapes = [_shape_features(held).add_prefix("position_"), _shape_features(_by_lap(laptimes)).add_prefix("laptime_")]
+    return pd.concat(shapes, axis=1).assign(
+        leading_share=_share(held == 1, held),
+        top_two_share=_share(held <= 2, held),
+        longest_lead=_longest_run(held == 1),
+    )
+
+
+_SERIES_FEATURES = tuple(_series_features(pd.Series([[1.0]]), pd.Series([[1.0]])))
+FEATURES = ("start_lane", "start_time", *_SERIES_FEATURES)
 
 # The two-sided p-value of a standard normal z, by formula 7.1.26 of Abramowitz and Stegun.
 _P_VALUE = """transform(
@@ -75,17 +104,16 @@ def mine_features(lap_series: DataFrame) -> DataFrame:
     Unknown positions and implausible times are skipped, and the first lap's time is a feature of its own.
     """
     laps = "size(position_series)"
-    placed = lap_series.withColumn("place", whole_number(F.col("place"))).where("place >= 1")
-    known = with_columns_once(
-        placed,
-        positions=F.expr(f"cast(array_compact(slice(position_series, 1, {laps} - 1)) AS ARRAY<DOUBLE>)"),
-        laptimes=F.expr(f"filter(slice(lap_time_series, 2, {laps} - 2), each -> each > {IMPLAUSIBLE_LAPTIME})"),
-    )
-    stepped = with_columns_once(
-        known, position_steps=F.expr(series.changes("positions")), laptime_steps=F.expr(series.changes("laptimes"))
+    positions = F.expr(f"array_compact(slice(position_series, 1, {laps} - 1))")
+    laptimes = F.expr(f"filter(slice(lap_time_series, 2, {laps} - 2), each -> each > {IMPLAUSIBLE_LAPTIME})")
+    describe = F.pandas_udf(_series_features, ", ".join(f"{feature} DOUBLE" for feature in _SERIES_FEATURES))
+    return (
+        lap_series.withColumn("place", whole_number(F.col("place")))
+        .where("place >= 1")
+        .withColumn("shape", describe(positions, laptimes))
+        .withColumn("features", F.expr("array(start_pos, lap_time_series[0], shape.*)"))
+        .select("result_id", "event", "place", "is_test", "features")
     )
-    features = ", ".join(f"double({sql})" for sql in FEATURES.values())
-    return stepped.selectExpr("result_id", "event", "place", "is_test", f"array({features}) AS features")
 
 
 def relevance(mined: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.domain import INDIVIDUAL_EVENTS
-from lapwise.functions import series
+from lapwise.functions.series import squared_distance
 from lapwise.models.features import SEED
 from lapwise.operators.relational import with_columns_once
 from lapwise.sources.workspace import cached, concurrently, materialize
@@ -60,10 +60,8 @@ def tactic_clusters(winners: DataFrame, tactics: int = TACTICS) -> DataFrame:
     found = dict(zip(INDIVIDUAL_EVENTS, concurrently(winners.sparkSession, fits)))
     centres = F.from_json(F.lit(json.dumps(found)), "MAP<STRING, ARRAY<ARRAY<DOUBLE>>>")[F.col("event")]
 
-    distance = series.total("zip_with(series, centre, (held, usual) -> (held - usual) * (held - usual))")
-    measured = with_columns_once(
-        winners.withColumn("centres", centres), distances=F.expr(f"transform(centres, centre -> {distance})")
-    )
+    distances = F.transform("centres", lambda centre: squared_distance(F.col("series"), centre))
+    measured = with_columns_once(winners.withColumn("centres", centres), distances=distances)
     return measured.selectExpr("*", "int(array_position(distances, array_min(distances))) AS tactic").selectExpr(
         *winners.columns, "tactic", "centres[tactic - 1] AS centre"
     )

@@ -31,7 +31,7 @@ from lapwise.domain import (
 )
 from lapwise.functions.events import is_full_lap, is_individual
 from lapwise.functions.numbers import recorded_position, recorded_seconds
-from lapwise.operators.relational import lookup, union_all, with_columns_once
+from lapwise.operators.relational import lookup, shuffle_partitions, union_all, with_columns_once
 from lapwise.sources.workspace import materialize
 
 HAS_RACE_KEY = " AND ".join(f"{column} IS NOT NULL" for column in RACE_KEY)
@@ -90,8 +90,8 @@ def _salted(results: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]
 
     Adaptive execution would split them only by their size, which is no measure of the laps they turn into.
     """
-    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = f"least(ceil(count / {_RESULTS_PER_PIECE}), {_PIECES_PER_PARTITION * partitions}) AS pieces"
+    most = _PIECES_PER_PARTITION * shuffle_partitions(results.sparkSession)
+    pieces = f"least(ceil(count / {_RESULTS_PER_PIECE}), {most}) AS pieces"
     crowded = materialize(_races_above(_RESULTS_PER_PIECE, results).selectExpr("race_hash", pieces), "crowded-races")
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:

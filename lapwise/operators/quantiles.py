@@ -57,7 +57,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[s
     """One row per group with its ``total`` and a linearly interpolated quantile per named fraction.
 
     This is for groups of any size. Running totals are taken over narrow bands of values, and only the
-    few bands that hold a wanted rank are opened.
+    few bands that hold a wanted rank are opened. ``counts`` is read twice; materialize it if it is costly.
     """
     banded = counts.withColumn("band", F.expr(_BAND))
     band_keys = [*keys, "band"]

@@ -44,3 +44,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).limit(0).to(schema)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

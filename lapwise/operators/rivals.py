@@ -9,11 +9,15 @@ from lapwise.operators import graphs
 from lapwise.operators.athletes import individual_races, named
 from lapwise.operators.laps import HAS_RACE_KEY, MAX_RACE_ROWS
 from lapwise.operators.pagerank import pagerank
-from lapwise.operators.relational import lookup
-from lapwise.sources.workspace import materialize
+from lapwise.operators.relational import lookup, shuffle_partitions
+from lapwise.sources.workspace import cached, materialize
 
 TILE_SIZE = 128
 
+# The ratings of this many athletes take about 20 MB.
+MAX_BROADCAST_ATHLETES = 100_000
+_ENTRIES_PER_TASK = 20_000
+
 
 def _finishers(results: DataFrame) -> DataFrame:
     """Each athlete's first numbered ``place`` in each contested individual race, with its ``field_size``."""
@@ -22,7 +26,7 @@ def _finishers(results: DataFrame) -> DataFrame:
         .withColumn("place", whole_number(F.col("place")))
         .where("place >= 1")
         .groupBy(*RACE_KEY, "name")
-        .agg(F.expr("min(result_id) AS result_id"), F.expr("min_by(place, result_id) AS place"))
+        .agg(F.expr("min(result_id) AS result_id"), F.expr("bigint(min_by(place, result_id)) AS place"))
     )
     placed = materialize(placed, "finishers")
     races = placed.groupBy(*RACE_KEY).agg(F.expr("min(result_id) AS race_id"), F.expr("count(*) AS field_size"))
@@ -60,7 +64,7 @@ def _with_totals(finishers: DataFrame, amount: str, crowded: bool, **orders: str
     If some field is ``crowded``, amounts are first added up per place and the totals joined back.
     """
     totals = [
-        f"coalesce(sum(amount) OVER (PARTITION BY race_id ORDER BY bigint(place) {order} "
+        f"coalesce(sum(amount) OVER (PARTITION BY race_id ORDER BY place {order} "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS {name}"
         for name, order in orders.items()
     ]
@@ -83,15 +87,24 @@ def strength_ratings(results: DataFrame, max_field: int = MAX_RACE_ROWS) -> Data
     records = (
         _with_totals(finishers, "1", crowded, wins="DESC", losses="ASC")
         .groupBy("node")
-        .agg(F.expr("sum(wins) AS wins"), F.expr("sum(losses) AS losses"))
+        .agg(F.expr("count(*) AS races"), F.expr("sum(wins) AS wins"), F.expr("sum(losses) AS losses"))
     )
     records = materialize(records, "records")
-    entries = materialize(lookup(finishers, records, ["node"]).select("race_id", "place", "node", "losses"), "entries")
+    athletes, starts = records.agg(F.expr("count(*)"), F.expr("coalesce(sum(races), 0)")).first()
+
+    # Laid out by race once, the entries need no further shuffle as long as the ratings can be broadcast.
+    tasks = min(starts // _ENTRIES_PER_TASK + 1, shuffle_partitions(results.sparkSession))
+    entries = lookup(finishers, records, ["node"]).selectExpr("race_id", "place", "node", "losses")
+    if not crowded:
+        entries = entries.repartition(tasks, "race_id").sortWithinPartitions("race_id", F.desc("place"))
 
     def pass_on(state: DataFrame, column: str) -> DataFrame:
-        return _with_totals(lookup(entries, state, ["node"]), f"try_divide({column}, losses)", crowded, received="DESC")
+        rated = lookup(entries, F.broadcast(state) if athletes <= MAX_BROADCAST_ATHLETES else state, ["node"])
+        return _with_totals(rated, f"try_divide({column}, losses)", crowded, received="DESC")
 
-    return records.join(pagerank(records, pass_on), "node").withColumnRenamed("node", "name")
+    with cached(entries):
+        ratings = pagerank(records, pass_on)
+    return records.join(ratings, "node").selectExpr("node AS name", "wins", "losses", "rating")
 
 
 def identity_groups(results: DataFrame) -> DataFrame:

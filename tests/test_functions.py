@@ -132,13 +132,8 @@ def test_exact_mean_takes_weights_nulls_and_absurd_values(spark):
     assert means == {"weighted": 9.0, "none": None, "huge": 5e299}
 
 
-@pytest.mark.parametrize(
-    "held, expected",
-    [([3, 1, 1, 2, 1], [1.6, math.sqrt(0.64), -0.3, 0.6, 2]), ([4], [4, 0, None, 0, 0]), ([], [None] * 4 + [0])],
-)
-def test_series_statistics(spark, held, expected):
-    leading = "each = 1"
-    statistics = [series.mean("s"), series.stddev("s"), series.slope("s")]
-    statistics += [series.share("s", leading), series.longest_run("s", leading)]
-    row = spark.range(1).select(F.lit(held).cast("array<int>").alias("s")).selectExpr(*statistics).first()
-    assert list(row) == pytest.approx(expected)
+def test_series_statistics(spark):
+    held = F.lit([3, 1, 1, 2, 1])
+    statistics = [series.mean(held), series.stddev(held), series.slope(held)]
+    row = spark.range(1).select(*statistics, series.squared_distance(held, F.lit([1.0] * 5))).first()
+    assert list(row) == pytest.approx([1.6, math.sqrt(0.64), -0.3, 5])
