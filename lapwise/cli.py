@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import datetime
 
 from lapwise.jobs import JOBS
 from lapwise.session import build_session
@@ -26,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--name", help="only this athlete, written as in the results")
         if "out_dir" in parameters:
             command.add_argument("--out-dir", required=True, help="the folder of the tables that the job keeps")
+        if "since" in parameters:
+            command.add_argument("--since", type=datetime.fromisoformat, required=True, help="when the new rows begin")
         if "files_per_batch" in parameters:
             command.add_argument("--files-per-batch", type=int, help="how many new files make one batch")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet")

@@ -1,4 +1,4 @@
-"""Jobs that build, check, publish and load the combined and laptimes data sets."""
+"""Jobs that build, publish and load the combined and laptimes data sets."""
 
 from datetime import datetime
 from functools import partial
@@ -21,6 +21,7 @@ from lapwise.sources.workspace import concurrently, materialize
 
 DATASET_SETTING = "spark.lapwise.dataset"
 
+# When the second crawl began; rows scraped from then on count as new unless a job is told otherwise.
 LATER_CRAWL = datetime(2021, 6, 1)
 
 _RESULT_COLUMNS = ("result_id", *RACE_KEY, *RESULT_FIELDS)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lapwise.domain import CELLS, lane_column
+from lapwise.domain import CELLS, ROUND_KEY, lane_column
 from lapwise.schemas import INPUT_TABLES
 
 APRIL, JULY = datetime(2021, 4, 1), datetime(2021, 7, 1)
@@ -66,6 +66,15 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def round_key(row: dict) -> tuple:
+    return tuple(row[column] for column in ROUND_KEY)
+
+
+def stored_rounds(data_dir: str) -> set[tuple]:
+    """The round keys that count as stored; one without a gender matches nothing."""
+    return {round_key(row) for row in read_rows(data_dir, "race_results") if row["gender"] is not None}
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Add a file to each given table; tables that don't exist yet are created empty."""
     for table in INPUT_TABLES:

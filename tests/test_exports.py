@@ -4,15 +4,15 @@ from collections import Counter
 
 import pytest
 
-from lapwise.domain import LAP_COLUMNS, ROUND_KEY
+from lapwise.domain import LAP_COLUMNS
 from lapwise.plans import exports, ingest
 from lapwise.schemas import INPUT_TABLES
 from lapwise.sources.exports import RESULT_COLUMNS, files_in_folder, read_lines
 from lapwise.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, pick, run_sql, values
+from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import BYTE_ORDER_MARK, PlainExports
-from tests.support.tables import export, read_rows, write_tables
+from tests.support.tables import export, read_rows, round_key, stored_rounds, write_tables
 
 HEADER = 'season,competition,event,gender,round,race,Name,Extra,"Results",Name,Start Pos.'
 AWKWARD_LINES = [
@@ -33,12 +33,12 @@ AWKWARD_LINES = [
 def data_dir(rough_dir, tmp_path_factory):
     rows = {table: read_rows(rough_dir, table) for table in INPUT_TABLES}
     rows["export_files"] += [
-        export(101, BYTE_ORDER_MARK + "\r\n".join(AWKWARD_LINES)),
-        export(102, "\n".join(AWKWARD_LINES) + "\n"),
-        export(103, None),
-        export(104, "", "splits"),
-        export(105, HEADER),
-        export(106, "Name\nAda", "notes"),
+        export(900001, BYTE_ORDER_MARK + "\r\n".join(AWKWARD_LINES)),
+        export(900002, "\n".join(AWKWARD_LINES) + "\n"),
+        export(900003, None),
+        export(900004, "", "splits"),
+        export(900005, HEADER),
+        export(900006, "Name\nAda", "notes"),
     ]
     return write_tables(tmp_path_factory.mktemp("exports"), **rows)
 
@@ -52,7 +52,7 @@ def test_quarantine(spark, data_dir, plain):
     found = exports.quarantine_export_lines(spark, data_dir)
     assert_same_rows(found, plain.rejected())
     reasons = ["repeated_header", "open_quote", "field_count", "field_count", "bad_key", "bad_key"]
-    assert values(found.where("file_id = 101"), "line_no", "reason") == list(enumerate(reasons, 4))
+    assert values(found.where("file_id = 900001"), "line_no", "reason") == list(enumerate(reasons, 4))
 
 
 def test_cleaning_results_replaces_the_earlier_output(spark, data_dir, plain, out_dir):
@@ -60,7 +60,7 @@ def test_cleaning_results_replaces_the_earlier_output(spark, data_dir, plain, ou
         cleaned = exports.clean_exported_results(spark, data_dir, out_dir)
     assert_same_rows(cleaned, plain.results())
     assert_same_rows(Warehouse(spark, out_dir).quarantine("results").read(), plain.rejected("results"))
-    awkward = cleaned.where("file_id = 101")
+    awkward = cleaned.where("file_id = 900001")
     assert values(awkward, "line_no", "competition", "event", "name", "results", "start_pos") == [
         (2, 'Cup "A", east', "1000m", " Ada ", "91.200", 2),
         (10, "Cup", "777m(2)", None, "na", None),
@@ -95,10 +95,10 @@ def test_unknown_titles(spark, data_dir, plain):
 
 def test_backfill_inserts_missing_rounds_once(spark, data_dir, plain, out_dir):
     stored = read_rows(data_dir, "race_results")
-    known = {tuple(pick(row, *ROUND_KEY).values()) for row in stored if row["gender"] is not None}
+    known = stored_rounds(data_dir)
     first_file, expected = {}, []
     for row in sorted(plain.results(), key=lambda row: row["file_id"]):
-        key = tuple(pick(row, *ROUND_KEY).values())
+        key = round_key(row)
         if first_file.setdefault(key, row["file_id"]) == row["file_id"] and key not in known:
             expected.append(row)
     assert any(row["gender"] is None for row in expected)

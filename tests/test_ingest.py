@@ -13,7 +13,7 @@ from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, pick, records, run_sql, values
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
-from tests.support.tables import JULY, frame, read_rows, result, split, write_tables
+from tests.support.tables import JULY, frame, read_rows, result, round_key, split, stored_rounds, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +29,8 @@ def data_dir(rough_dir, tmp_path_factory):
 def new_rows(data_dir):
     """The results and the splits that the pages should add."""
     site = PlainSite(data_dir)
-    stored = [pick(row, *ROUND_KEY) for row in read_rows(data_dir, "race_results") if row["gender"]]
-    new = [page for page in site.reached() if pick(page, *ROUND_KEY) not in stored]
+    stored = stored_rounds(data_dir)
+    new = [page for page in site.reached() if round_key(page) not in stored]
     rounds, races = ([page for page in new if page["kind"] == kind] for kind in ("round", "split"))
     assert 0 < len(races) < len(site.reached("split"))
     results = [{**pick(page, *ROUND_KEY), **line} for page in rounds for line in site.athlete_lines(page)]

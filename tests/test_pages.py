@@ -12,7 +12,7 @@ from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, pick, values
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import squeeze
-from tests.support.tables import JULY, page, read_rows
+from tests.support.tables import JULY, page, round_key, stored_rounds
 
 SITE = "https://rink.example"
 
@@ -64,13 +64,13 @@ def test_layouts(spark, rough_dir, site):
 
 
 def test_rounds_to_fetch(spark, rough_dir, site):
-    stored = [pick(row, *ROUND_KEY) for row in read_rows(rough_dir, "race_results") if row["gender"]]
+    stored = stored_rounds(rough_dir)
     offered = [
         {**pick(event, "page_id", *ROUND_KEY), **pick(link, "url", "round")}
         for event in site.reached("event")
         for link in {link["url"]: link for link in reversed(site.links(event))}.values()
     ]
-    expected = [row for row in offered if pick(row, *ROUND_KEY) not in stored]
+    expected = [row for row in offered if round_key(row) not in stored]
     assert_same_rows(crawl.rounds_to_fetch(spark, rough_dir), expected)
 
 
