@@ -7,7 +7,8 @@ and a race needs two standing laps before its splits are used.
 A race is folded into a single row of at most 45 laps before it meets its results, so the lap-level
 rows, the largest table of all, are never shuffled here. Normally that takes one shuffle of each
 input, by race. If a count of the keys shows a crowded race, its repeats are removed on the map side
-first and its results are dealt out over many tasks, at the price of two more shuffles.
+first and its results are dealt out over many tasks, at the price of two more shuffles. That count
+is a small job that runs when an operator is called; the rest stays lazy.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from lapwise.domain import (
     EVENT_LAPS,
     IMPLAUSIBLE_LAPTIME,
     LANES,
+    LAP_COLUMNS,
     LAP_TIME,
     MAX_LANES,
     MAX_LAPS,
@@ -232,6 +234,16 @@ def laptimes(results: DataFrame, splits: DataFrame) -> DataFrame:
     return plausible(skated_laps(results, splits))
 
 
+def laptimes_from_combined(combined: DataFrame) -> DataFrame:
+    """The lap data set from a published combined table, for whoever has that but not the splits."""
+
+    def entry(lap: int) -> str:
+        return f"{lap}, struct({', '.join(f'{lap_column(lap, cell)} AS {cell}' for cell in (POSITION, LAP_TIME))})"
+
+    laps = F.expr(f"map({', '.join(entry(lap) for lap in range(1, MAX_LAPS + 1))})")
+    return plausible(lengthen(with_columns_once(combined, laps=laps).drop(*LAP_COLUMNS)))
+
+
 def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     """Every result with the ``laptime`` and ``lap_end_position`` of its lap 1, null if unknown.
 

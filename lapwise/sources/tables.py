@@ -42,26 +42,32 @@ class Inputs:
 
     @property
     def results(self) -> DataFrame:
+        """One row per athlete, race and scrape."""
         return self.read("race_results")
 
     @property
     def splits(self) -> DataFrame:
+        """One row per race, lap and scrape."""
         return self.read("race_splits")
 
     @property
     def pages(self) -> DataFrame:
+        """One row per fetch of a page."""
         return self.read("site_pages")
 
     @property
     def requests(self) -> DataFrame:
+        """The selections sent to the dashboard."""
         return self.read("profile_requests")
 
     @property
     def aliases(self) -> DataFrame:
+        """The known spellings of event titles."""
         return self.read("event_aliases")
 
     @property
     def featured(self) -> DataFrame:
+        """The athletes of the light data set."""
         return self.read("featured_athletes")
 
 

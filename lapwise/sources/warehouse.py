@@ -27,18 +27,22 @@ class Warehouse:
 
     @property
     def results(self) -> Store:
+        """The results store, which pages and exports are appended to."""
         return self.table("results", schemas.RESULTS_STORE)
 
     @property
     def splits(self) -> Store:
+        """The splits store, which pages are appended to."""
         return self.table("splits", schemas.SPLITS_STORE)
 
     @property
     def laptimes(self) -> KeyedStore:
+        """The lap data set, which can be rebuilt or updated lap by lap."""
         return self.keyed_table("laptimes", schemas.LAPTIMES, "result_id", "lap")
 
     @property
     def archive(self) -> KeyedStore:
+        """Raw HTML by file name, with a folder per kind of page."""
         path = f"{self.path}/archive"
         return KeyedStore(self.spark, path, schemas.ARCHIVE, COMPRESSED, ["kind"], key=["kind", "file_name"])
 

@@ -68,6 +68,7 @@ def test_combined_table_keeps_every_result(stores):
 def test_all_shapes_tell_the_same(stores):
     skated = laps.skated_laps(*stores)
     assert_same_rows(laps.lengthen(laps.with_laps(*stores)), skated)
+    assert_same_rows(laps.laptimes_from_combined(laps.combine(*stores)), laps.plausible(skated))
     first = ["result_id", "laptime", "lap_end_position"]
     assert values(laps.first_laps(*stores).dropna(subset="laptime"), *first) == values(skated.where("lap = 1"), *first)
     series = dict(values(laps.lap_series(*stores), "result_id", "position_series"))
@@ -101,6 +102,23 @@ def test_faults(spark):
     ]
 
 
+def test_unusable_lap_times_are_recovered_from_the_clock(spark):
+    lines = [
+        split(1, 1, ("1", "", "13.5"), ("2", "13.6", "13.6"), ("3", "0", "0")),
+        split(2, 2, ("1", "3.1", "1:03.5"), ("2", "9.0", "30"), ("3", "0", "23")),
+    ]
+    found = splits.recovered_laptimes(frame(spark, "race_splits", lines)).drop("split_id", "lap_text")
+    assert values(found) == [(1, 1, "missing", 13.5), (1, 2, "implausible", 50)]
+
+
+def test_an_incident_is_slow_for_its_own_pack(spark):
+    times = {1: ["9.0", "9.1", "12.1"], 2: ["15", "15", "17.9"], 3: [None, "9.0", "30"]}
+    lines = [split(lap, lap, *(("1", time) for time in lanes)) for lap, lanes in times.items()]
+    results = frame(spark, "race_results", [result(lane, start_pos=lane) for lane in (1, 2, 3)])
+    found = splits.incidents(results, frame(spark, "race_splits", lines))
+    assert values(found, "result_id", "lap", "seconds_lost") == [(3, 1, 3.0)]
+
+
 def test_coverage_statuses(spark):
     laps_of_race = {1: [1, 2, 2], 2: [1, 3], 3: [0, 2], 4: [1, 1], 6: [1, 2]}
     lines = [split(0, lap, race=race) for race, numbers in laps_of_race.items() for lap in numbers]
