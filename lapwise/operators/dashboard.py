@@ -56,13 +56,11 @@ def options(results: DataFrame, laptimes: DataFrame | None = None) -> DataFrame:
 
 def choice_lists(athlete_options: DataFrame) -> DataFrame:
     """Number each list of ``options``. Names that never raced an individual event get no lists."""
-    return athlete_options.selectExpr(
-        "*", "bool_or(list_name = 'event') OVER (PARTITION BY name) AS is_athlete"
-    ).where("is_athlete").selectExpr(
-        "name",
-        "list_name",
-        "row_number() OVER (PARTITION BY name, list_name ORDER BY first_seen) AS option_no",
-        "option_value",
+    option_no = "row_number() OVER (PARTITION BY name, list_name ORDER BY first_seen) AS option_no"
+    return (
+        athlete_options.selectExpr("*", "bool_or(list_name = 'event') OVER (PARTITION BY name) AS is_athlete")
+        .where("is_athlete")
+        .selectExpr("name", "list_name", option_no, "option_value")
     )
 
 
