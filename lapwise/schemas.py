@@ -24,15 +24,13 @@ from lapwise.domain import (
 
 _LAPS = range(1, MAX_LAPS + 1)
 _IDS = ["result_id", "split_id", "page_id", "file_id", "request_id"]
-_COUNTS = ["pages", "laps", "occurrences", "result_rows", "deliveries", "loaded_lines", "bad_lines"]
-_MOMENTS = ["scraped_at", "first_scraped_at", "last_scraped_at", "fetched_at", "written_at", "requested_at"]
+_COUNTS = ["pages", "laps", "occurrences", "deliveries", "loaded_lines", "bad_lines"]
 
 _COLUMNS_BY_TYPE = {
     LongType(): [*_IDS, *_COUNTS],
     IntegerType(): [
         "instance_of_event_in_competition",
         "race",
-        "last_race",
         "start_pos",
         "lap",
         "laps_of_split_data",
@@ -44,7 +42,7 @@ _COLUMNS_BY_TYPE = {
         *(lap_column(lap, POSITION) for lap in _LAPS),
     ],
     DoubleType(): ["laptime", *(lap_column(lap, LAP_TIME) for lap in _LAPS)],
-    TimestampNTZType(): _MOMENTS,
+    TimestampNTZType(): ["scraped_at", "fetched_at", "written_at", "requested_at"],
 }
 _TYPES = {column: data_type for data_type, columns in _COLUMNS_BY_TYPE.items() for column in columns}
 

@@ -1,6 +1,8 @@
 """Follow a running crawl: its progress, the rounds it has scraped and the results on its pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.domain import RESULT_FIELDS, ROUND_KEY
@@ -12,63 +14,57 @@ from lapwise.sources.warehouse import Warehouse
 from lapwise.streaming.runner import catch_up
 
 PAGE_LINES = schema_of("url", "fetched_at", "page_id", "race", "line_no", *RESULT_FIELDS)
-ROUND_REGISTER = schema_of(*ROUND_KEY, "first_scraped_at", "last_scraped_at", "result_rows", "last_race")
 
-# The progress totals are a few rows per hour, however large the crawl.
-_PROGRESS_PARTITIONS = 2
+
+def _running_totals(
+    stream: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], **aggregates: Callable[[str], Column]
+) -> DataFrame:
+    """Keep a table of the stream's sums, minima or maxima per ``key``, and return it.
+
+    Each batch is merged into the stored rows of its own keys. Without a watermark a streaming aggregate
+    would have to hold every key in executor state for ever.
+    """
+    table = warehouse.keyed_table(f"live/{name}", stream.schema.toNullable(), *key)
+    merged = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
+
+    def take(batch: DataFrame, tag: str) -> None:
+        table.upsert(table.read_keys(batch).unionByName(batch).groupBy(*key).agg(*merged), tag=tag)
+
+    catch_up(stream, take, warehouse, name)
+    return table.read()
 
 
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Fetches, failures and bytes per hour and kind of page."""
-    # Unlike date_trunc, this takes no detour through the session's time zone.
-    hour = "cast(date(fetched_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at)) AS hour_start"
-    totals = (
-        Inputs(spark, data_dir)
-        .stream("site_pages", files_per_batch)
-        .groupBy(F.expr(hour), "kind")
-        .agg(
-            F.expr("count(*) AS fetches"),
-            F.expr(f"count_if(NOT ({pages.GOOD_FETCH})) AS failures"),
-            F.expr("sum(coalesce(octet_length(html), 0)) AS html_bytes"),
-        )
+    stream = Inputs(spark, data_dir).stream("site_pages", files_per_batch)
+    counted = stream.selectExpr(
+        # Unlike date_trunc, this takes no detour through the session's time zone.
+        "cast(date(fetched_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at)) AS hour_start",
+        "kind",
+        "1L AS fetches",
+        f"if({pages.GOOD_FETCH}, 0L, 1L) AS failures",
+        "coalesce(octet_length(html), 0L) AS html_bytes",
     )
-    warehouse = Warehouse(spark, out_dir)
-    table = warehouse.keyed_table("live/crawl_progress", totals.schema.toNullable(), "hour_start", "kind")
-    # The rows are running totals, so writing a batch twice does no harm.
-    catch_up(totals, lambda changed, tag: table.upsert(changed), warehouse, "crawl_progress", _PROGRESS_PARTITIONS)
-    return table.read()
+    totals = dict.fromkeys(["fetches", "failures", "html_bytes"], F.sum)
+    return _running_totals(counted, Warehouse(spark, out_dir), "crawl_progress", ["hour_start", "kind"], **totals)
 
 
 def stream_new_rounds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The register of scraped rounds, with when each was first and last seen.
-
-    The register grows with the data, so each batch is merged into the stored rows of its own rounds
-    and nothing is held in executor state.
-    """
-    warehouse = Warehouse(spark, out_dir)
-    register = warehouse.keyed_table("live/round_register", ROUND_REGISTER, *ROUND_KEY)
-
-    def take(batch: DataFrame, tag: str) -> None:
-        sightings = batch.selectExpr(*ROUND_KEY, "scraped_at", "scraped_at", "1L", "race").toDF(*ROUND_REGISTER.names)
-        merged = (
-            register.read_keys(batch)
-            .unionByName(sightings)
-            .groupBy(*ROUND_KEY)
-            .agg(
-                F.expr("min(first_scraped_at) AS first_scraped_at"),
-                F.expr("max(last_scraped_at) AS last_scraped_at"),
-                F.expr("sum(result_rows) AS result_rows"),
-                F.expr("max(last_race) AS last_race"),
-            )
-        )
-        register.upsert(merged, tag=tag)
-
-    catch_up(Inputs(spark, data_dir).stream("race_results", files_per_batch), take, warehouse, "round_register")
-    return register.read()
+    """The register of scraped rounds, with when each was first and last seen."""
+    stream = Inputs(spark, data_dir).stream("race_results", files_per_batch)
+    sightings = stream.selectExpr(
+        *ROUND_KEY,
+        "scraped_at AS first_scraped_at",
+        "scraped_at AS last_scraped_at",
+        "1L AS result_rows",
+        "race AS last_race",
+    )
+    totals = {"first_scraped_at": F.min, "last_scraped_at": F.max, "result_rows": F.sum, "last_race": F.max}
+    return _running_totals(sightings, Warehouse(spark, out_dir), "round_register", ROUND_KEY, **totals)
 
 
 def stream_round_pages(

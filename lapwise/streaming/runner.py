@@ -6,35 +6,17 @@ from pyspark.sql import DataFrame
 
 from lapwise.sources.warehouse import Warehouse
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def catch_up(
-    stream: DataFrame,
-    take: Callable[[DataFrame, str], None],
-    warehouse: Warehouse,
-    name: str,
-    state_partitions: int | None = None,
-) -> None:
-    """Hand every new batch of ``stream`` to ``take``; of an aggregate, the groups that changed.
+def catch_up(stream: DataFrame, take: Callable[[DataFrame, str], None], warehouse: Warehouse, name: str) -> None:
+    """Hand every new batch of ``stream`` to ``take``.
 
     After a stop Spark delivers the unfinished batch again with the same tag. ``take`` passes the tag
     to its writes, so those that had finished are not repeated.
-
-    Every partition of an aggregate's state writes a file per batch, so a small state should ask for few
-    ``state_partitions``. A stream copies the session's settings when it starts.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: take(batch, f"batch{batch_id}"))
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: take(batch, f"batch{batch_id}"))
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
         .trigger(availableNow=True)
+        .start()
     )
-    settings = stream.sparkSession.conf
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_partitions or usual)
-    try:
-        query = writer.start()
-    finally:
-        settings.set(_PARTITIONS, usual)
     query.awaitTermination()

@@ -13,9 +13,11 @@ from tests.support.compare import assert_same_rows, run_sql
 def running(request, spark, rough_dir):
     """The selected jobs, started a few at a time: on tables this small each keeps only one core busy."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    settings = spark.conf.getAll
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(lambda job: job(spark, rough_dir).toArrow(), JOBS[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
+    assert spark.conf.getAll == settings, "jobs must leave the session's settings alone"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
