@@ -8,28 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.operators.relational import lookup
-from lapwise.sources.workspace import materialize
-
-# Search steps between two working tables.
-_HOPS = 4
+from lapwise.sources.workspace import materialize, release, supersede
 
 
 def depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The fewest ``source`` to ``target`` steps from any start ``node`` to each node that can be reached."""
-    # A node's loop of length 0 keeps its depth, so that a step is one join and one aggregate.
-    moves = edges.selectExpr("stack(2, source, target, 1, target, target, 0) AS (node, target, length)")
-    moves = materialize(moves.union(starts.selectExpr("node", "node", "0")).distinct(), "moves")
-    reached, level = starts.selectExpr("node", "0 AS depth"), 0
-    while not reached.where(f"depth = {level}").isEmpty():
-        for _ in range(_HOPS):
-            reached = (
-                lookup(moves, reached, ["node"])
-                .where(f"length = 0 OR depth = {level}")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("min(depth + length) AS depth"))
-            )
-            level += 1
-        reached = materialize(reached, "depths")
+    """The fewest ``source`` to ``target`` steps from any start ``node`` to each node that can be reached.
+
+    A hop follows only the edges that leave the nodes found by the hop before, and stores only the new nodes.
+    """
+    moves = materialize(edges.selectExpr("source AS node", "target").distinct(), "moves")
+    reached = frontier = materialize(starts.selectExpr("node", "0 AS depth").distinct(), "frontier")
+    while not frontier.isEmpty():
+        onward = lookup(moves, frontier, ["node"]).selectExpr("target AS node", "depth + 1 AS depth").distinct()
+        frontier = materialize(onward.join(reached, "node", "left_anti"), "frontier")
+        reached = reached.unionByName(frontier)
+    release(moves)
     return reached
 
 
@@ -53,5 +46,5 @@ def components(edges: DataFrame) -> DataFrame:
         small_star = with_smallest_neighbour(large_star, "high").selectExpr(
             "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
         )
-        links = materialize(small_star.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")), "links")
+        links = supersede(links, small_star.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")), "links")
     return links.selectExpr("high AS node", "low AS root")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 
+# The folder behind each table that ``materialize`` has handed out. Nothing else is ever removed.
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -40,14 +44,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a working table and read that from then on.
 
     This cuts the lineage like ``checkpoint()``, but the table is compressed, later steps read only
-    the columns they need, and the planner sees its true size. It lasts until the application ends.
+    the columns they need, and the planner sees its true size. It lasts until it is released or the
+    application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     file_system, just_written = locate(spark, folder)
     file_system.deleteOnExit(just_written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _WORKING_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _WORKING_TABLES.pop(table, None):
+            file_system, own_folder = locate(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(own_folder)
+            file_system.delete(own_folder, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize ``rows``, then release the working table that they replace."""
+    successor = materialize(rows, purpose)
+    release(table)
+    return successor
 
 
 @contextmanager
