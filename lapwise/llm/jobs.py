@@ -8,7 +8,18 @@ enough to compare two runs; the operators return the ids themselves.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.llm import bpe, licenses, packing, quality, sharding
+from lapwise.llm import (
+    bpe,
+    chunk_dedup,
+    cover_tree,
+    licenses,
+    main_text,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    surrogates,
+)
 from lapwise.llm.columns import text_or_empty
 from lapwise.llm.segments import tokenizer_file
 from lapwise.sources.files import stored_bytes
@@ -18,6 +29,10 @@ N_SHARDS = 8
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+VECTOR_SCALE = 256
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
+SECRET_SETTING = "spark.lapwise.surrogate.secret"
 
 # Spark cuts files into no smaller parts than this, so a table below it per core leaves cores idle.
 _SMALLEST_SPLIT = 4 << 20
@@ -30,6 +45,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(cores, rows.columns[0]) if stored_bytes(spark, path) < cores * _SMALLEST_SPLIT else rows
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public: set your own wherever the data is real."""
+    return spark.conf.get(SECRET_SETTING, "lapwise")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and what was put in."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_with_surrogates(docs, surrogate_secret(spark))
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equally many rows that all have the corpus's mixture of sources."""
     content = text_or_empty("text").cast("binary")
@@ -42,6 +73,11 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier document has too, and what was removed."""
+    return chunk_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it fails the base rules (too short, repetitive), and whether it is kept."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
@@ -53,6 +89,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under five-word shingles and a similarity of 0.75, and whether it stands for it."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's mentions of the MIT, Apache and GPL licences, all its licence labels and its best coverage."""
     base = F.filter("mentions", lambda mention: mention["phrase"].isin(*licenses.BASE_PHRASES))
@@ -93,3 +134,15 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "sha2(concat_ws(' ', CAST(ids AS ARRAY<STRING>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256.
+
+    A component that is not finite, or too large for a 64-bit integer, takes its vector out of the search.
+    """
+    scaled = f"transform(embedding, x -> CAST(x AS DOUBLE) * {VECTOR_SCALE})"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", f"transform({scaled}, x -> if(abs(x) < power(2, 63), floor(x), NULL)) AS vector"
+    )
+    return cover_tree.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)

@@ -1,0 +1,15 @@
+"""Attaching a side table to the documents without moving their texts, where its size allows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """A working table, marked for broadcast if its rows add up to at most ``BROADCAST_BYTES``.
+
+    A larger one is returned as it is and joined through a shuffle, with the same result.
+    """
+    size = table.select(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
