@@ -1,9 +1,9 @@
 """Remove repeated passages by content-defined chunking with a gear rolling hash (Xia et al., 2016, "FastCDC").
 
 A gap between two words is a cut if its gear hash is the lowest in some run of ``window`` gaps, or if it holds a
-line break. A chunk reaches from a cut to the first cut at least ``min_words`` further on. One starts at every cut,
-so chunks depend only on the bytes around them: an insertion changes those that it touches and shifts no other.
-Of all chunks with one digest the first stays, and the others are cut out of their texts.
+line break. A chunk reaches from a cut to the first cut at least ``min_words`` further on. One starts at every cut
+and one ends with every line, so chunks depend only on the bytes around them: an insertion changes those that it
+touches and shifts no other. Of all chunks with one digest the first stays, and the others are cut out of their texts.
 
 Only digests are shuffled, and no step ever sees the occurrences of one chunk together: a minimum per digest
 names the chunks that stay, and what a document lacks of its own chunks is what it loses.
@@ -54,6 +54,7 @@ def chunk_bounds(text: bytes, min_words: int, window: int) -> list[tuple[int, in
     cut_before = np.zeros(len(starts) + 1, bool)
     cut_before[[0, -1]] = True
     cut_before[starts.searchsorted(np.flatnonzero(data == 0x0A))] = True
+    line_ends = np.flatnonzero(cut_before[min_words:]) + min_words
     if len(ends) >= window:
         lowest = sliding_window_view(gear_hashes(data)[ends - 1], window).argmin(axis=1)
         cut_before[lowest + np.arange(1, len(lowest) + 1)] = True
@@ -61,7 +62,8 @@ def chunk_bounds(text: bytes, min_words: int, window: int) -> list[tuple[int, in
     cuts = np.flatnonzero(cut_before)
     opening = cuts[cuts + min_words <= len(starts)]
     closing = cuts[cuts.searchsorted(opening + min_words)]
-    return list(zip(starts[opening].tolist(), ends[closing - 1].tolist()))
+    opening = np.append(opening, cuts[cuts.searchsorted(line_ends - min_words, "right") - 1])
+    return sorted(set(zip(starts[opening].tolist(), ends[np.append(closing, line_ends) - 1].tolist())))
 
 
 def _digests(text: bytes, min_words: int, window: int) -> np.ndarray:
@@ -75,7 +77,7 @@ def _merged(text: bytes, ranges: list[tuple[int, int]]) -> Iterator[tuple[int, i
         if text[end:next_start].strip():
             yield start, end
             start = next_start
-        end = next_end
+        end = max(end, next_end)
     yield start, end
 
 
@@ -147,8 +149,8 @@ def remove_repeated_chunks(
 
     Earlier means a smaller id, or an earlier place in the same text. Whatever is removed repeats, byte for byte,
     ``min_words`` words or more. A repeated passage is found wherever it stands if it has ``min_words + 2 * window
-    - 2`` words after its first 16 bytes, which with the defaults are passages of about 50 words. Of its ends,
-    fewer than ``window`` words and those bytes stay behind, and none where they are ends of lines.
+    - 2`` words after its first 16 bytes, which with the defaults are passages of about 50 words. A few words
+    stay behind at either end, unless it is the start or end of a line.
 
     Null, empty and short texts stay as they are, and a wholly repeated one becomes empty. Rows with the same id
     and text are one document and get the same result. Different texts under one id are ordered by a hash, and

@@ -47,7 +47,7 @@ def test_each_rule_catches_its_junk_and_clean_text_stays(spark):
         "word_length": prose(60, 1) + " " + "x" * 400,
         "symbols": prose(60, 1) + "#" * 7,
         "stop_words": " ".join(word for word in prose(100, 1).split() if len(word) > 3),
-        "repeated_lines": prose(200, 1) + "\nhello" * 3 + "\nthere\nhello",
+        "repeated_lines": prose(200, 1) + "\nhello" * 4,
         "bullet_lines": "\n".join(f" - {line}" for line in lines),
         "ellipsis_lines": "\n".join(f"{line}..." for line in lines),
     }
