@@ -31,7 +31,7 @@ _NAME_WORD = r"(?:O')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _FULL_NAME = rf"(?:(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(_GIVEN)})(?: \p{{Lu}}\.)?)(?: {_NAME_WORD}){{1,2}}"
 _PERSON = rf"(?=[\p{{Lu}}г][\p{{L}}-]*+\.? \p{{Lu}}){_FULL_NAME}"
 # An ordinary word before another starts none of the patterns; one test for that saves trying them all.
-_RUNNING_TEXT = r"\p{L}++[.,]?\s\p{L}(?<!Bearer .)"
+_RUNNING_TEXT = r"\p{L}\p{Ll}*+[.,]?\s\p{L}(?<!Bearer .)"
 _ANY_KIND = "|".join(f"(?:{kind.lead})(?:{kind.pattern})" for kind in PATTERNED_KINDS)
 _PATTERNED = f"(?!{_RUNNING_TEXT})(?:{_ANY_KIND})"
 
