@@ -183,7 +183,7 @@ def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
         page = close()
     origin = xxhash.xxh32_intdigest(max(blocks, key=len, default="").encode())
     for term in page.walk():
-        term.origin = origin
+        term.origin = origin if term.label == SLOT else None
     return page, blocks
 
 
