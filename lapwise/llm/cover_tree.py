@@ -21,7 +21,8 @@ from lapwise.sources.workspace import materialize
 
 # Each level covers its parent's points with balls this much smaller.
 _BASE = 1.3
-_LEAF_SIZE = 32
+# Data nodes this small are scored as a whole. The query tree goes down to single points.
+_DATA_LEAF_SIZE = 32
 # Bounds are doubles; this share of the largest possible score is added to make up for their rounding.
 _ROUNDING = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
@@ -34,7 +35,7 @@ class CoverTree:
     has the same centre, and the centres of siblings are further apart than their radii.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 1):
         points = vectors.astype(np.float64)
         order = np.arange(len(points))
         ranges, radii, children = [(0, len(points))], [], []
@@ -42,7 +43,7 @@ class CoverTree:
             offsets = points[order[start:stop]] - points[order[start]]
             squares = np.einsum("ij,ij->i", offsets, offsets)
             radii.append(math.sqrt(squares.max()))
-            balls = self._cover(offsets, squares) if stop - start > _LEAF_SIZE and radii[-1] else []
+            balls = self._cover(offsets, squares) if stop - start > leaf_size and radii[-1] else []
             children.append(range(len(ranges), len(ranges) + len(balls)))
             if balls:
                 order[start:stop] = order[start:stop][np.concatenate(balls)]
@@ -101,23 +102,26 @@ class DualSearch:
         a, b = queries.radius[groups, None], data.radius[nodes]
         central = queries.points[q] @ data.points[r].T
         bounds = central + a * data.norms[r] + (queries.norms[q, None] + a) * b + _ROUNDING * self.largest
-
         leaves, inner = np.flatnonzero(data.is_leaf[nodes]), np.flatnonzero(~data.is_leaf[nodes])
-        alive = bounds[:, leaves] >= self._worst(groups)[:, None]
-        if alive.any():
-            askers, answers = groups[alive.any(axis=1)], nodes[leaves[alive.any(axis=0)]]
-            settled = queries.is_leaf[askers]
-            self._score(queries.rows(askers[settled]), data.rows(answers))
-            if not settled.all():
-                self._visit(queries.descend(askers[~settled]), answers)
+
+        def follow(column: int, among: np.ndarray) -> None:
+            going = among & (bounds[:, column] >= self._worst(groups))
+            if going.any():
+                self._visit(queries.descend(groups[going], b[column] / _BASE), data.descend(nodes[[column]]))
 
         # Groups that have no k-th score yet go to their most promising node first, to prune the others with.
         favourite = np.where(self._worst(groups) == _NO_SCORE, central.argmax(axis=1), -1)
-        for first_choice in (True, False):
-            for column in inner[np.argsort(-central[:, inner].max(axis=0))]:
-                going = ((favourite == column) == first_choice) & (bounds[:, column] >= self._worst(groups))
-                if going.any():
-                    self._visit(queries.descend(groups[going], b[column] / _BASE), data.descend(nodes[[column]]))
+        for column in np.intersect1d(favourite, inner):
+            follow(column, favourite == column)
+        for column in inner[np.argsort(-central[:, inner].max(axis=0))]:
+            follow(column, favourite != column)
+
+        alive = bounds[:, leaves] >= self._worst(groups)[:, None]
+        askers, answers = groups[alive.any(axis=1)], nodes[leaves[alive.any(axis=0)]]
+        if not queries.is_leaf[askers].all():
+            self._visit(queries.descend(askers), answers)
+        elif len(askers):
+            self._score(queries.rows(askers), data.rows(answers))
 
     def _score(self, asking: np.ndarray, offered: np.ndarray) -> None:
         """The base case. Doubles give exact sums, and quickly, while they stay below 2**53."""
@@ -143,16 +147,16 @@ class DualSearch:
 
 
 def _search_block(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    def tree(block: pa.Table, width: int) -> CoverTree:
+    def tree(block: pa.Table, width: int, leaf_size: int) -> CoverTree:
         vectors = block["vector"].combine_chunks()
         matrix = np.zeros((len(vectors), width), np.int64)
         matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        return CoverTree(block["id"].to_numpy(), matrix)
+        return CoverTree(block["id"].to_numpy(), matrix, leaf_size)
 
     columns = [np.zeros(0, np.int64)] * 3
     if len(queries) and len(data):
         width = max(block["vector"].combine_chunks().value_lengths().to_numpy().max() for block in (queries, data))
-        search = DualSearch(tree(queries, width), tree(data, width), k, skip_own_id)
+        search = DualSearch(tree(queries, width, 1), tree(data, width, _DATA_LEAF_SIZE), k, skip_own_id)
         filled = search.scores != _NO_SCORE
         columns = [np.repeat(search.queries.ids, filled.sum(axis=1)), search.found[filled], search.scores[filled]]
     return pa.table(columns, names=["query_id", "id", "score"])

@@ -25,7 +25,7 @@ def brute_force(vectors: np.ndarray, asking: np.ndarray, k: int) -> list[tuple]:
 
 
 def test_trees_are_nested_covering_and_separated():
-    tree = CoverTree(np.arange(3000), clustered(3000, 1))
+    tree = CoverTree(np.arange(3000), clustered(3000, 1), 32)
     assert sorted(tree.rows(np.flatnonzero(tree.is_leaf))) == list(range(3000))
     for node, children in enumerate(tree.children):
         points = tree.points[tree.start[node] : tree.stop[node]]
@@ -49,7 +49,7 @@ def test_trees_are_nested_covering_and_separated():
 )
 def test_search_is_exact_and_prunes_where_there_is_structure(vectors, most_scored):
     asking = np.arange(0, len(vectors), 5)
-    search = DualSearch(CoverTree(asking, vectors[asking]), CoverTree(np.arange(len(vectors)), vectors), 5, True)
+    search = DualSearch(CoverTree(asking, vectors[asking]), CoverTree(np.arange(len(vectors)), vectors, 32), 5, True)
     found = [
         (query, rank + 1, search.found[row, rank], search.scores[row, rank])
         for row, query in enumerate(search.queries.ids)
