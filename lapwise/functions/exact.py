@@ -19,10 +19,10 @@ def exact_mean(column: str, places: int, weight: str = "1") -> Column:
     """Aggregate: the decimal mean of a double column, rounded half to even. Nulls are ignored.
 
     ``weight`` names a column that says how often each row counts. A group with a value too large
-    for the decimal type gets the floating-point mean.
+    for the decimal type gets the floating-point mean, rounded likewise.
     """
     count = f"sum({weight}) FILTER (WHERE {column} IS NOT NULL)"
     total = f"try_sum(try_cast({column} AS DECIMAL(24, 12)) * cast({weight} AS DECIMAL(13, 0)))"
     rounded = f"double(bround(try_cast({total} AS DECIMAL(30, 12)) / {count}, {places}))"
-    floating = f"sum({column} * {weight}) / {count}"
+    floating = f"bround(sum({column} * {weight}) / {count}, {places})"
     return F.expr(f"coalesce(if(max(abs({column})) < 1e12, {rounded}, NULL), {floating})")

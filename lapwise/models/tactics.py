@@ -17,9 +17,7 @@ from lapwise.sources.workspace import cached, concurrently, materialize
 TACTICS = 4
 
 # k-means ends in a local optimum, so it is started several times and the tightest grouping is kept.
-# With few series the optima differ most, and a start costs least.
-STARTS = 4
-FEW_SERIES, STARTS_FOR_FEW = 100, 8
+STARTS = 8
 
 _SERIES_PER_TASK = 200_000
 
@@ -42,8 +40,8 @@ def _centres(distinct: DataFrame, tactics: int) -> list[list[float]]:
         .sortWithinPartitions("series")
         .select(array_to_vector(F.col("series")).alias("features"), "winners")
     )
-    starts = range(STARTS_FOR_FEW if count <= FEW_SERIES else STARTS)
-    learners = [KMeans(k=tactics, weightCol="winners", seed=SEED + start, maxIter=200, tol=1e-3) for start in starts]
+    seeds = range(SEED, SEED + STARTS)
+    learners = [KMeans(k=tactics, weightCol="winners", seed=seed, maxIter=200, tol=1e-3) for seed in seeds]
     with cached(points):
         models = concurrently(distinct.sparkSession, [partial(learner.fit, points) for learner in learners])
         return sorted(centre.tolist() for centre in _tightest(models, tactics).clusterCenters())

@@ -127,9 +127,10 @@ def test_exact_mean_rounds_ties_to_even(spark):
 
 def test_exact_mean_takes_weights_nulls_and_absurd_values(spark):
     rows = [("weighted", 9.0, 3), ("weighted", 9.02, 1), ("none", None, 1), ("huge", 1e300, 1), ("huge", 9.0, 1)]
+    rows += [("large", 1e12, 1), ("large", 9.0, 2)]
     groups = spark.createDataFrame(rows, "name STRING, time DOUBLE, n INT").groupBy("name")
     means = dict(values(groups.agg(exact.exact_mean("time", 2, weight="n").alias("mean"))))
-    assert means == {"weighted": 9.0, "none": None, "huge": 5e299}
+    assert means == {"weighted": 9.0, "none": None, "huge": 5e299, "large": 333333333339.33}
 
 
 def test_series_statistics(spark):
