@@ -1,7 +1,7 @@
 """The values behind the athlete charts.
 
-Every chart has the same shape, ``name``, ``event``, ``subgroup`` and ``value``, so several can be
-stacked and binned in one go.
+Every chart has the same shape, ``name``, ``event``, ``subgroup``, ``value`` and its count ``n``, so several
+can be stacked and binned in one go.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from lapwise.functions.events import is_individual
 from lapwise.functions.numbers import whole_number
 from lapwise.operators.athletes import named
 from lapwise.operators.histograms import histogram
-from lapwise.operators.relational import union_all
+from lapwise.operators.relational import union_all, weighted
 
 CHART_KEY = ("name", "chart", "event", "subgroup")
 
@@ -25,7 +25,7 @@ TREND_BINS = 10
 
 
 def _values(rows: DataFrame, value: Column, subgroup: str = "0") -> DataFrame:
-    return named(rows).select("name", "event", F.expr(f"{subgroup} AS subgroup"), value.alias("value"))
+    return weighted(named(rows)).select("name", "event", F.expr(f"{subgroup} AS subgroup"), value.alias("value"), "n")
 
 
 def first_lap_positions(first_laps: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """One histogram per group, for any number of groups at once.
 
-The input has the group's ``keys`` and a ``value``; nulls are dropped. Rows are reduced to counts per
-distinct value before a group comes together, so a group with a third of all rows costs no more than
-any other. The output has a row per bin, empty ones included: ``bin``, ``bin_start``, ``bin_end``, ``n``.
+The input has the group's ``keys`` and a ``value``, and may say in ``n`` how often; nulls are dropped. Rows are
+reduced to counts per distinct value before a group comes together, so a group with a third of all rows costs no
+more than any other. The output has a row per bin, empty ones included:
+``bin``, ``bin_start``, ``bin_end``, ``n``.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.operators.quantiles import value_counts, whole_group, with_quartiles
+from lapwise.operators.relational import shuffle_partitions
+
+_MOST_BINS = 2**31 - 1
+_BINS_PER_BLOCK = 1 << 16
 
 # The larger of Sturges' and the Freedman-Diaconis number of bins. The length of the binary numeral
 # gives ceil(log2(total)) without rounding errors.
@@ -26,21 +31,24 @@ def histogram(rows: DataFrame, keys: Sequence[str], bins: int | None = None) ->
     """Bins of equal width from each group's smallest to its largest value, numbered from 1.
 
     Without ``bins`` their number is chosen per group. A bin includes its start, the last one also
-    its end. A group of equal values spans half a unit to either side.
+    its end. A group of equal values spans half a unit to either side. More bins than an int can number are
+    an error that names the group.
     """
     counts = value_counts(rows, keys).withColumn("value", ticks(F.col("value")))
     if bins is None:
         counts = with_quartiles(counts, keys)
     margin = f"if(smallest = largest, {TICKS_PER_UNIT / 2}D, 0D)"
+    too_many = f"raise_error(concat('Too many bins for ', to_json(struct({', '.join(keys)})), ': a value lies far out'))"
     filled = (
         counts.selectExpr(
             "*", f"min(value) {whole_group(keys)} AS smallest", f"max(value) {whole_group(keys)} AS largest"
         )
+        .withColumn("bins", F.expr(str(bins or _AUTOMATIC_BINS)))
         .selectExpr(
             *keys,
             "value",
             "n",
-            f"int({bins or _AUTOMATIC_BINS}) AS bins",
+            f"if(bins <= {_MOST_BINS}, int(bins), {too_many}) AS bins",
             f"smallest - {margin} AS low",
             f"largest - smallest + 2 * {margin} AS span",
         )
@@ -67,7 +75,10 @@ def discrete_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_empty_bins(filled: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
-    """Let each filled bin bring the empty ones after it, and the group's first also those before it."""
+    """Let each filled bin bring the empty ones after it, and the group's first also those before it.
+
+    A gap is cut into blocks that are dealt out to all tasks before they become rows.
+    """
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY bin)"
     return (
         filled.selectExpr(
@@ -75,6 +86,8 @@ def _with_empty_bins(filled: DataFrame, keys: Sequence[str], first: str, last: s
             f"if(lag(bin) {in_order} IS NULL, {first}, bin) AS from_bin",
             f"coalesce(lead(bin) {in_order} - 1, {last}) AS to_bin",
         )
-        .selectExpr("*", "explode(sequence(from_bin, to_bin)) AS each_bin")
+        .selectExpr("*", f"explode(sequence(bigint(from_bin), to_bin, {_BINS_PER_BLOCK})) AS block")
+        .repartition(shuffle_partitions(filled.sparkSession), *keys, F.expr(f"block DIV {_BINS_PER_BLOCK}"))
+        .selectExpr("*", f"explode(sequence(int(block), int(least(block + {_BINS_PER_BLOCK - 1}, to_bin)))) AS each_bin")
         .withColumns({"n": F.expr("if(each_bin = bin, n, 0)"), "bin": F.col("each_bin")})
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import lookup, weighted
 
 USUAL_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -18,8 +18,8 @@ _BAND = "signum(value) * floor(log1p(abs(value)) * 1000)"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often (``n``) each non-null ``value`` occurs per group."""
-    return rows.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
+    """How often (``n``) each non-null ``value`` occurs per group. Rows that have an ``n`` count that often."""
+    return weighted(rows).where("value IS NOT NULL").groupBy(*keys, "value").agg(F.expr("sum(n) AS n"))
 
 
 def whole_group(keys: Sequence[str], order: str = "value") -> str:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BROADCAST_BYTES = 32 << 20
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -36,6 +38,20 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """A working table, marked for broadcast if its rows add up to at most ``BROADCAST_BYTES``.
+
+    This leaves a bulky other side in place. A larger table is returned as it is, and joined through a shuffle.
+    """
+    size = table.select(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def weighted(rows: DataFrame) -> DataFrame:
+    """The rows with ``n``, how often each counts: once, unless they already say."""
+    return rows if "n" in rows.columns else rows.selectExpr("*", "1L AS n")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
