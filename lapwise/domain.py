@@ -32,6 +32,7 @@ HALF_LAP_EVENTS = ("500m", "1500m", "5000m", "5000mRelay")
 # Marks of athletes who went through by place or by time.
 ADVANCING_MARKS = ("Q", "q", "QA", "qA")
 
+LAP_METRES = 111.12
 MAX_LANES = 12
 MAX_LAPS = 45
 LANES = range(1, MAX_LANES + 1)

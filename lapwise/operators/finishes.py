@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.domain import ELAPSED_TIME
+from lapwise.domain import LAP_METRES
 from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.functions.numbers import whole_number
 from lapwise.functions.times import elapsed_seconds, finish_seconds
 from lapwise.operators import laps
 from lapwise.operators.athletes import individual_races
+from lapwise.operators.merging import latest_scrapes
+from lapwise.operators.quantiles import exact_quantiles, value_counts
 from lapwise.operators.relational import with_columns_once
+from lapwise.sources.workspace import materialize
 
 # The photo finish and the lap timer are separate systems, and may differ by this many seconds.
 FINISH_TOLERANCE = 0.1
 
+# A finish time is believable between these multiples of its event's median. Records lie about an eighth below
+# it, and a fall rarely doubles it.
+FASTEST_SHARE, SLOWEST_SHARE = 0.75, 3
+
+# The laps of a whole race, by the distance that the event's title starts with; null if it names none.
+_FULL_LAPS = f"ceil(try_cast(regexp_extract(event, '^([0-9]+)m', 1) AS INT) / {LAP_METRES})"
+
 
 def _timed_finishes(results: DataFrame) -> DataFrame:
     """The results with a numbered place and a positive ``finish_time`` in seconds."""
@@ -24,13 +34,24 @@ def _timed_finishes(results: DataFrame) -> DataFrame:
 def season_bests(results: DataFrame) -> DataFrame:
     """Per athlete, individual event and season: the ``season_best`` and the ``personal_best`` up to then.
 
-    ``improvement`` is by how much the season lowered the personal best; it is null in the first one.
+    Only the latest scrape of each race counts, and a doubled line once. ``timed_races`` counts the believable
+    times and ``implausible_times`` those set aside; a season with only the latter has no best. ``improvement``
+    is by how much the season lowered the personal best; it is null until there is one to lower.
     """
+    finishes = _timed_finishes(individual_races(latest_scrapes(results)))
+    times = materialize(finishes.select("name", "event", "season", ticks(F.col("finish_time")).alias("value")), "times")
+    medians = exact_quantiles(value_counts(times, ["event"]), ["event"], {"median": 0.5})
     by_season = "PARTITION BY name, event ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # There is one median for each of the three individual events.
     return (
-        _timed_finishes(individual_races(results))
+        times.join(F.broadcast(medians), "event")
+        .withColumn("believable", F.expr(f"value BETWEEN {FASTEST_SHARE} * median AND {SLOWEST_SHARE} * median"))
         .groupBy("name", "event", "season")
-        .agg(F.expr("count(*) AS timed_races"), F.min(ticks(F.col("finish_time"))).alias("best"))
+        .agg(
+            F.expr("count_if(believable) AS timed_races"),
+            F.expr("count_if(NOT believable) AS implausible_times"),
+            F.expr("min(if(believable, value, NULL)) AS best"),
+        )
         .withColumn("earlier", F.expr(f"min(best) OVER ({by_season})"))
         .selectExpr(
             "* EXCEPT (best, earlier)",
@@ -42,16 +63,20 @@ def season_bests(results: DataFrame) -> DataFrame:
 
 
 def contradicted_finishes(results: DataFrame, splits: DataFrame) -> DataFrame:
-    """The individual results whose finish time is not their lane's elapsed time after the last lap.
+    """The results of any event whose finish time is not their lane's elapsed time on the race's ``last_lap``.
 
-    The lane is all that ties a result to its laps. A ``gap`` therefore means that the result has been
-    given someone else's laps, through a wrong lane or two races filed under one key.
+    The ``finding`` is 'splits_cut_short' if the splits end before the event's distance and before the finish.
+    Otherwise it is 'contradiction': a time is wrong, or the result has been given someone else's laps through a
+    wrong lane or two races filed under one key.
     """
-    last_elapsed = elapsed_seconds(F.expr("element_at(elapsed_time_series, -1)"))
-    finishes = _timed_finishes(laps.lap_series(results, splits, [ELAPSED_TIME]))
+    finishes = laps.last_laps(_timed_finishes(results), splits)
     gap = ticks(F.col("finish_time")) - ticks(F.col("last_elapsed"))
     return (
-        with_columns_once(finishes, last_elapsed=last_elapsed)
+        with_columns_once(finishes, last_elapsed=elapsed_seconds(F.col("elapsed_text")))
         .where(F.abs(gap) > ticks(F.lit(FINISH_TOLERANCE)))
-        .select("result_id", "name", "start_pos", "finish_time", "last_elapsed", (gap / TICKS_PER_UNIT).alias("gap"))
+        .withColumn("gap", gap / TICKS_PER_UNIT)
+        .selectExpr(
+            *("result_id", "name", "event", "start_pos", "finish_time", "last_lap", "last_elapsed", "gap"),
+            f"if(last_lap < {_FULL_LAPS} AND gap > 0, 'splits_cut_short', 'contradiction') AS finding",
+        )
     )

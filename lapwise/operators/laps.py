@@ -224,9 +224,14 @@ def skated_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     return typed.drop("lap_text", "start_text", "end_text").selectExpr("*", _POSITION_CHANGE)
 
 
+def is_plausible() -> Column:
+    """Whether one of ``skated_laps`` is a full lap with a believable time."""
+    return is_full_lap() & (F.col("laptime") > IMPLAUSIBLE_LAPTIME)
+
+
 def plausible(laps: DataFrame) -> DataFrame:
     """The full laps with a believable time among ``skated_laps``."""
-    return laps.where(is_full_lap() & (F.col("laptime") > IMPLAUSIBLE_LAPTIME))
+    return laps.where(is_plausible())
 
 
 def laptimes(results: DataFrame, splits: DataFrame) -> DataFrame:
@@ -263,6 +268,23 @@ def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("lap_position", "lap_end_position")
 
 
+def last_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """The results of races with usable splits, with the highest standing lap and their ``elapsed_text`` on it."""
+    races = (
+        splits.where(HAS_RACE_KEY)
+        .selectExpr(RACE_HASH, *RACE_KEY, "lap", "split_id", f"{_line([ELAPSED_TIME])} AS line")
+        .groupBy(*HASHED_RACE_KEY)
+        .agg(
+            F.expr("min(lap) AS first_lap"),
+            F.expr("max(lap) AS last_lap"),
+            F.expr("max_by(line, struct(lap, ~split_id)) AS line"),
+        )
+        .where("first_lap < last_lap")
+    )
+    joined = lookup(results.selectExpr("*", _LANE_INDEX), races.drop("race_hash").hint("merge"), RACE_KEY)
+    return joined.selectExpr(*results.columns, "last_lap", "line.elapsed_time[lane_index] AS elapsed_text")
+
+
 def lap_series(results: DataFrame, splits: DataFrame, cells: Sequence[str] = (POSITION,)) -> DataFrame:
     """The results of individual races with usable splits, with an array ``<cell>_series`` per cell.
 

@@ -21,7 +21,7 @@ def split_consistency_audit(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def finish_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results that seem to have been joined to someone else's laps, going by their finish time."""
+    """The results of every event whose finish time the splits contradict, or don't reach."""
     inputs = Inputs(spark, data_dir)
     return finishes.contradicted_finishes(inputs.results, inputs.splits)
 

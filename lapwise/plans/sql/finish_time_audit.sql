@@ -1,7 +1,19 @@
-SELECT result_id, name, start_pos, finish_time, elapsed::DOUBLE AS last_elapsed, finish_time - elapsed AS gap
+WITH races AS (
+    SELECT season, competition, event, instance_of_event_in_competition, gender, round, race, max(lap) AS lap
+    FROM $standing_splits
+    GROUP BY ALL
+    HAVING count(*) >= 2
+)
+SELECT
+    result_id, name, event, start_pos, finish_time, lap AS last_lap, elapsed::DOUBLE AS last_elapsed,
+    finish_time - elapsed AS gap,
+    CASE
+        WHEN gap > 0 AND lap * 111.12 < try_cast(regexp_extract(event, '^([0-9]+)m', 1) AS INTEGER)
+            THEN 'splits_cut_short'
+        ELSE 'contradiction'
+    END AS finding
 FROM $timed_finishes
-JOIN $standing_lap_counts USING (season, competition, event, instance_of_event_in_competition, gender, round, race)
-JOIN $clocked_cells USING (season, competition, event, instance_of_event_in_competition, gender, round, race, start_pos)
-WHERE laps >= 2
-    AND lap = CASE event WHEN '500m' THEN 5 WHEN '1000m' THEN 9 WHEN '1500m' THEN 14 END
-    AND abs(finish_time::DECIMAL(20, 9) - elapsed) > 0.1
+JOIN races USING (season, competition, event, instance_of_event_in_competition, gender, round, race)
+JOIN $clocked_cells
+    USING (season, competition, event, instance_of_event_in_competition, gender, round, race, start_pos, lap)
+WHERE abs(finish_time::DECIMAL(20, 9) - elapsed) > 0.1
