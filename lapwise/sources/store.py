@@ -7,19 +7,26 @@ A table is a folder of numbered commits, each written by one ordinary Spark job:
 A commit counts once Spark has put its ``_SUCCESS`` marker there, so a job that stops halfway leaves
 the table as it was. Nothing is overwritten or removed, so earlier versions stay readable. A table
 takes one writer at a time.
+
+A table that takes many small writes names columns to ``bucket_by``. Every few writes, the buckets that they
+touched are then rewritten into a ``compact`` commit with a subfolder per bucket. A reader of some keys opens
+the latest folder of their buckets and the few writes since, however long the history is.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lapwise.operators.relational import lookup, no_rows, union_all
 from lapwise.sources.files import matching_paths
 
+BUCKETS = 256
+WRITES_PER_COMPACTION = 8
+
 
 class FileFormat(NamedTuple):
     """A Spark data source with the options to write and to read it."""
@@ -70,6 +77,7 @@ class Store:
     schema: StructType
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -84,18 +92,22 @@ class Store:
         """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The current rows; none, with the same columns, if the table doesn't exist yet."""
-        return self._rows(_live(self.commits()))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; none, with the same columns, if the table doesn't exist yet.
+
+        With ``near``, buckets that none of those rows would fall into may be left out.
+        """
+        return self._rows(_live(self.commits()), near)
 
-    def previous(self) -> DataFrame:
-        """The rows as they were before the last write."""
-        return self._rows(_live(self.commits()[:-1]))
+    def previous(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they were before the last write. Compactions change no rows and don't count as writes."""
+        return self._rows(_live(_before_last_write(self.commits())), near)
 
     def expired(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for housekeeping."""
-        earlier = self.commits()[:-1]
-        return [commit.path for commit in earlier[: len(earlier) - len(_live(earlier))]]
+        earlier = _before_last_write(self.commits())
+        needed = self._folders(_live(earlier))
+        return [commit.path for commit in earlier if not any(folder.startswith(commit.path) for folder in needed)]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the new version of the table, and return them as stored."""
@@ -106,40 +118,78 @@ class Store:
         return self._rows([self._commit(rows, "append", tag)])
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, to speed up reading after many small writes."""
-        self.replace(self.read())
+        """Merge many small writes, to speed up reading: the buckets that they touched, or else the whole table."""
+        if not self.bucket_by:
+            self.replace(self.read())
+            return
+        live = _live(self.commits())
+        touched = self._buckets_of(self._load([commit.path for commit in _uncompacted(live)]))
+        rows = self._standing(live, self._load(self._folders(live, touched)))
+        self._commit(rows.where(self._bucket().isin(touched)), "compact")
 
     def _commit(self, rows: DataFrame, action: str, tag: str = "") -> Commit:
-        if tag and (done := [commit for commit in self.commits() if commit.tag == tag]):
+        commits = self.commits()
+        if tag and (done := [commit for commit in commits if commit.tag == tag]):
             return done[0]
+        is_due = len(_uncompacted(_live(commits))) >= WRITES_PER_COMPACTION
+        if self.bucket_by and is_due and action in ("append", "upsert"):
+            self.compact()
         # Unfinished folders keep their numbers, so a retry never has to clear one.
         started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
         number = Commit.at(started[-1]).number + 1 if started else 1
         folder = f"{self.path}/{number:08d}-{action}" + (f"-{tag}" if tag else "")
+        rows, subfolders = self._on_disk(rows, number), list(self.partition_by)
+        if action == "compact":
+            rows, subfolders = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket"), ["_bucket", *subfolders]
         (
-            self._on_disk(rows, number)
-            .write.format(self.file_format.source)
+            rows.write.format(self.file_format.source)
             .options(**self.file_format.write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(folder, partitionBy=list(self.partition_by) or None)
+            .save(folder, partitionBy=subfolders or None)
         )
         return Commit.at(folder)
 
+    @property
+    def _disk_schema(self) -> StructType:
+        return self.schema
+
     def _on_disk(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.schema)
 
-    def _rows(self, commits: list[Commit]) -> DataFrame:
-        return self._load(commits, self.schema)
+    def _standing(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
+        """Of the rows that some commits hold, those that no later one has replaced."""
+        return rows
+
+    def _rows(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+        return self._stored(commits, near)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
-    def _load(self, commits: list[Commit], schema: StructType) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format.source).schema(schema)
+    def _folders(self, commits: list[Commit], buckets: set[int] | None = None) -> list[str]:
+        """The latest compacted folder of each bucket, or of the given ones, and the writes since."""
+        compactions, latest = {commit.path for commit in commits if commit.action == "compact"}, {}
+        for folder in matching_paths(self.spark, f"{self.path}/*-compact/_bucket=*") if compactions else ():
+            compaction, bucket = folder.split("/_bucket=")
+            if compaction in compactions and (buckets is None or int(bucket) in buckets):
+                latest[bucket] = folder
+        return [*latest.values(), *(commit.path for commit in _uncompacted(commits))]
+
+    def _stored(self, commits: list[Commit], near: DataFrame | None) -> DataFrame:
+        can_skip = near is not None and _uncompacted(commits) != commits
+        return self._load(self._folders(commits, self._buckets_of(near) if can_skip else None))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._disk_schema)
+        reader = self.spark.read.format(self.file_format.source).schema(self._disk_schema)
         reader = reader.options(**self.file_format.read_options)
-        paths = [commit.path for commit in commits]
         if self.partition_by:
-            return union_all(reader.load(path) for path in paths).to(schema)
-        return reader.load(paths)
+            return union_all(reader.load(folder) for folder in folders).to(self._disk_schema)
+        return reader.load(folders)
 
 
 @dataclass
@@ -147,6 +197,7 @@ class KeyedStore(Store):
     """A table in which a write replaces all rows of the keys it mentions; null keys are equal.
 
     An update writes only the changed keys. Readers keep each key's rows from its latest commit.
+    ``bucket_by`` may name only columns of the key.
     """
 
     key: Sequence[str] = field(kw_only=True)
@@ -159,7 +210,8 @@ class KeyedStore(Store):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys only."""
-        return self._rows(_live(self.commits()), keys)
+        live, wanted = _live(self.commits()), keys.select(*self.key).distinct()
+        return self._visible(live, lookup(self._stored(live, keys), wanted, self.key, "left_semi", nulls_match=True))
 
     @property
     def _disk_schema(self) -> StructType:
@@ -169,16 +221,27 @@ class KeyedStore(Store):
     def _on_disk(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn("_commit", F.lit(number)).to(self._disk_schema)
 
-    def _rows(self, commits: list[Commit], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._load(commits, self._disk_schema)
-        if keys is not None:
-            rows = lookup(rows, keys.select(*self.key).distinct(), self.key, "left_semi", nulls_match=True)
-        if len(commits) > 1:
-            updates = rows.where(f"_commit > {commits[0].number}")
-            latest = updates.groupBy(*self.key).agg(F.expr("max(_commit) AS _latest"))
-            rows = lookup(rows, latest, self.key, "left", nulls_match=True)
-            rows = rows.where("_latest IS NULL OR _commit = _latest")
-        return rows.where("_cleared IS NULL").to(self.schema)
+    def _standing(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
+        updates = _uncompacted(commits[1:])
+        if not updates:
+            return rows
+        latest = rows.where(f"_commit >= {updates[0].number}").groupBy(*self.key).agg(F.expr("max(_commit) AS _latest"))
+        return lookup(rows, latest, self.key, "left", nulls_match=True).where("_latest IS NULL OR _commit = _latest")
+
+    def _visible(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
+        return self._standing(commits, rows).where("_cleared IS NULL").to(self.schema)
+
+    def _rows(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
+        return self._visible(commits, self._stored(commits, near))
+
+
+def _before_last_write(commits: list[Commit]) -> list[Commit]:
+    return commits[: max((index for index, commit in enumerate(commits) if commit.action != "compact"), default=0)]
+
+
+def _uncompacted(commits: list[Commit]) -> list[Commit]:
+    """The commits after the last compaction."""
+    return commits[max((index + 1 for index, commit in enumerate(commits) if commit.action == "compact"), default=0) :]
 
 
 def _live(commits: list[Commit]) -> list[Commit]:

@@ -25,6 +25,14 @@ class Warehouse:
         """A table that is updated by ``key``."""
         return KeyedStore(self.spark, f"{self.path}/{name}", schema, key=key)
 
+    def live_log(self, name: str, schema: StructType, bucket_by: str) -> Store:
+        """A table that a stream appends to. It compacts itself, in buckets of one column."""
+        return Store(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by])
+
+    def live_table(self, name: str, schema: StructType, *key: str, bucket_by: str | None = None) -> KeyedStore:
+        """A table that a stream updates by ``key``. It compacts itself, in buckets of a key column: the first by default."""
+        return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by or key[0]], key=key)
+
     @property
     def results(self) -> Store:
         """The results store, which pages and exports are appended to."""

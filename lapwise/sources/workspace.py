@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 
 # The folder behind each table that ``materialize`` has handed out. Nothing else is ever removed.
 _WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_STEP: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     file_system.deleteOnExit(just_written)
     table = spark.read.schema(rows.schema).parquet(folder)
     _WORKING_TABLES[table] = folder
+    _MADE_IN_STEP.get([]).append(table)
     return table
 
 
@@ -73,6 +76,18 @@ def supersede(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
     return successor
 
 
+@contextmanager
+def releasing_working_tables() -> Iterator[None]:
+    """Release the working tables of the enclosed step when it ends. Its results must be stored elsewhere."""
+    made: list[DataFrame] = []
+    outer = _MADE_IN_STEP.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_STEP.reset(outer)
+        release(*made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them; lost blocks are recomputed."""
@@ -85,5 +100,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one doesn't idle the cluster."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

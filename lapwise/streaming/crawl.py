@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.domain import RESULT_FIELDS, ROUND_KEY
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import lookup, union_all
 from lapwise.schemas import schema_of
 from lapwise.sources import markup, pages
 from lapwise.sources.tables import Inputs
@@ -21,10 +21,10 @@ def _running_totals(
 ) -> DataFrame:
     """Keep a table of the stream's sums, minima or maxima per ``key``, and return it.
 
-    Each batch is merged into the stored rows of its own keys. Without a watermark a streaming aggregate
-    would have to hold every key in executor state for ever.
+    Each batch is merged into the stored rows of its own keys, found by their first column. Without a watermark
+    a streaming aggregate would have to hold every key in executor state for ever.
     """
-    table = warehouse.keyed_table(f"live/{name}", stream.schema.toNullable(), *key)
+    table = warehouse.live_table(name, stream.schema.toNullable(), *key)
     merged = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
 
     def take(batch: DataFrame, tag: str) -> None:
@@ -64,7 +64,8 @@ def stream_new_rounds(
         "race AS last_race",
     )
     totals = {"first_scraped_at": F.min, "last_scraped_at": F.max, "result_rows": F.sum, "last_race": F.max}
-    return _running_totals(sightings, Warehouse(spark, out_dir), "round_register", ROUND_KEY, **totals)
+    competition_first = sorted(ROUND_KEY, key=lambda column: column != "competition")
+    return _running_totals(sightings, Warehouse(spark, out_dir), "round_register", competition_first, **totals)
 
 
 def stream_round_pages(
@@ -76,11 +77,13 @@ def stream_round_pages(
     to be older.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.keyed_table("live/round_pages", PAGE_LINES, "url")
+    table = warehouse.live_table("round_pages", PAGE_LINES, "url")
 
     def take(batch: DataFrame, tag: str) -> None:
         held = table.read_keys(batch).groupBy("url").agg(F.expr("max(struct(fetched_at, page_id)) AS held"))
-        newer = lookup(pages.current_pages(batch, markup.race_tables, ["round"]), held, ["url"], "left").where(
+        is_round = F.col("kind") == "round"
+        fetches = [pages.read_fetches(batch.where(is_round), markup.race_tables), pages.unread_fetches(batch.where(~is_round))]
+        newer = lookup(pages.latest_fetches(union_all(fetches)), held, ["url"], "left").where(
             "held IS NULL OR struct(fetched_at, page_id) > held"
         )
         lines = pages.athlete_lines(newer.select("url", "fetched_at", "page_id", "content"), keep_empty=True)

@@ -45,9 +45,9 @@ def stream_export_files(
     First means the lowest ``file_id``. If that one comes late, its lines replace those of the copy.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    report = warehouse.keyed_table("live/load_report", LOAD_REPORT, "file_name")
-    loaded = warehouse.keyed_table("live/exported_results", LOADED_LINES, "file_name")
-    quarantine = warehouse.keyed_table("live/quarantine", BAD_LINES, "file_name")
+    report = warehouse.live_table("load_report", LOAD_REPORT, "file_name")
+    loaded = warehouse.live_table("exported_results", LOADED_LINES, "file_name")
+    quarantine = warehouse.live_table("quarantine", BAD_LINES, "file_name")
 
     def take(batch: DataFrame, tag: str) -> None:
         if report.has(tag):

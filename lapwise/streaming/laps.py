@@ -33,9 +33,9 @@ def stream_laptimes(
 ) -> DataFrame:
     """The lap data set, kept current from a stream of results and a stream of splits."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    results = warehouse.table("live/laptimes_results", SEEN_RESULTS)
-    splits = warehouse.table("live/laptimes_splits", SEEN_SPLITS)
-    table = warehouse.keyed_table("live/laptimes", LIVE_LAPS, *RACE_KEY)
+    results = warehouse.live_log("laptimes_results", SEEN_RESULTS, "competition")
+    splits = warehouse.live_log("laptimes_splits", SEEN_SPLITS, "competition")
+    table = warehouse.live_table("laptimes", LIVE_LAPS, *RACE_KEY, bucket_by="competition")
 
     def take(batch: DataFrame, tag: str) -> None:
         arrivals = [
@@ -43,7 +43,7 @@ def stream_laptimes(
             lambda: splits.append(spread(batch.where("split_id IS NOT NULL"), *RACE_KEY), tag),
         ]
         touched = RaceSet(*concurrently(spark, arrivals))
-        recomputed = laps.laptimes(touched.within(results.read()), touched.within(splits.read()))
+        recomputed = laps.laptimes(*(touched.within(seen.read(touched.keys)) for seen in (results, splits)))
         table.upsert(recomputed, cleared=touched.keys, tag=tag)
 
     streams = [
@@ -73,6 +73,13 @@ def _merged_top_speeds(held: DataFrame, new_laps: DataFrame) -> DataFrame:
     return counts.join(fastest, ["name", "role"])
 
 
+def _uncounted_lines(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All lines, those whose laps are already counted without their cells: they still keep later copies out."""
+    usable = earlier.groupBy(*RACE_KEY).agg(F.expr("min(lap) < max(lap) AS counted"))
+    cells = {column: F.when(~F.col("counted"), F.col(column)) for column in _TIMING_COLUMNS}
+    return lookup(earlier, usable, RACE_KEY).withColumns(cells).drop("counted").unionByName(arrived)
+
+
 def stream_fastest_laps(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -82,14 +89,14 @@ def stream_fastest_laps(
     to keep a count and 25 times per athlete and role.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    splits = warehouse.table("live/top_speeds_splits", SEEN_SPLITS)
-    table = warehouse.keyed_table("live/top_speeds", TOP_SPEEDS, "name", "role")
+    splits = warehouse.live_log("top_speeds_splits", SEEN_SPLITS, "competition")
+    table = warehouse.live_table("top_speeds", TOP_SPEEDS, "name", "role")
 
     def take(batch: DataFrame, tag: str) -> None:
-        touched = RaceSet(splits.append(spread(batch, *RACE_KEY), tag))
-        results = touched.within(athletes.named(inputs.results))
-        now, before = (laps.laptimes(results, touched.within(seen)) for seen in (splits.read(), splits.previous()))
-        new_laps = now.join(before, ["result_id", "lap"], "left_anti")
+        arrived = splits.append(spread(batch, *RACE_KEY), tag)
+        touched = RaceSet(arrived)
+        lines = _uncounted_lines(touched.within(splits.previous(touched.keys)), arrived)
+        new_laps = laps.laptimes(touched.within(athletes.named(inputs.results)), lines)
         new_laps = materialize(new_laps.selectExpr("name", f"{athletes.ROLE} AS role", "laptime"), "new-laps")
         table.upsert(_merged_top_speeds(table.read_keys(new_laps), new_laps), tag=tag)
 

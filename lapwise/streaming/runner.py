@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lapwise.sources.warehouse import Warehouse
+from lapwise.sources.workspace import releasing_working_tables
 
 
 def catch_up(stream: DataFrame, take: Callable[[DataFrame, str], None], warehouse: Warehouse, name: str) -> None:
@@ -13,8 +14,13 @@ def catch_up(stream: DataFrame, take: Callable[[DataFrame, str], None], warehous
     After a stop Spark delivers the unfinished batch again with the same tag. ``take`` passes the tag
     to its writes, so those that had finished are not repeated.
     """
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        with releasing_working_tables():
+            take(batch, f"batch{batch_id}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: take(batch, f"batch{batch_id}"))
+        stream.writeStream.foreachBatch(take_batch)
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

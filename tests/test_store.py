@@ -69,6 +69,35 @@ def test_upserts_replace_whole_keys(spark, out_dir, rows):
     assert values(store.read()) == expected
 
 
+def test_a_bucketed_table_compacts_itself_and_reads_few_files(spark, out_dir, rows, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 3)
+    store, expected = KeyedStore(spark, out_dir, SCHEMA, bucket_by=["name"], key=["name"]), {}
+    store.upsert(rows(("gone", 0), (None, 0)))
+    for batch in range(10):
+        before = dict(expected)
+        expected |= {None: 0, "often": batch, f"once{batch}": batch}
+        cleared = rows(("gone", 0)) if batch == 4 else None
+        store.upsert(rows(("often", batch), (f"once{batch}", batch)), cleared, tag=f"batch{batch}")
+    store.upsert(rows(("often", -1)), tag="batch1")
+
+    often = store.read_keys(rows(("often", 0)))
+    assert values(often) == [("often", 9)] and len(often.inputFiles()) == 3
+    store.compact()
+    assert (dict(values(store.read())), dict(values(store.previous()))) == (expected, before)
+    needed = store.read().inputFiles() + store.previous().inputFiles()
+    assert len(store.expired()) == 9 and not any(Path(path).name in file for path in store.expired() for file in needed)
+
+
+def test_working_tables_are_released_and_nothing_else_is(spark, out_dir):
+    spark.range(1).write.parquet(out_dir)
+    with workspace.releasing_working_tables():
+        (table,) = workspace.concurrently(spark, [lambda: workspace.materialize(spark.range(3), "numbers")])
+        file = Path(table.inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+        workspace.release(spark.read.parquet(out_dir))
+    assert not file.parent.exists() and Path(out_dir).exists()
+
+
 def test_working_tables_go_to_the_checkpoint_folder(spark):
     table = workspace.materialize(spark.range(3), "numbers")
     assert values(table) == [(0,), (1,), (2,)]

@@ -1,17 +1,19 @@
 """Streams give the batch answer however their rows are cut into files, and wherever they are stopped."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from lapwise.schemas import INPUT_TABLES
+from lapwise.sources.store import WRITES_PER_COMPACTION, KeyedStore
 from lapwise.sources.warehouse import Warehouse
 from lapwise.streaming import crawl, exports, laps
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import PlainExports
-from tests.support.tables import JULY, export, page, read_rows
+from tests.support.tables import JULY, export, page, read_rows, result
 
 
 def shuffled_parts(rows: list[dict], parts: int = 3) -> list[list[dict]]:
@@ -20,8 +22,12 @@ def shuffled_parts(rows: list[dict], parts: int = 3) -> list[list[dict]]:
 
 
 @pytest.fixture
-def deliver(spark, rough_dir, tables, out_dir):
-    """Run a job on the first file of each stream, then land the rest, stop it once at a table and resume it."""
+def deliver(spark, rough_dir, tables, out_dir, monkeypatch):
+    """Run a job on the first file of each stream, then land the rest, stop it once at a table and resume it.
+
+    The third batch finds its tables due for compaction.
+    """
+    monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 2)
 
     def run(job, stop, **streams: list[list[dict]]):
         fixed = {table: read_rows(rough_dir, table) for table in INPUT_TABLES if table not in streams}
@@ -49,6 +55,30 @@ def test_round_register(deliver, rough_dir):
     assert_same_rows(found, run_sql("stream_new_rounds", rough_dir))
 
 
+def test_a_batch_reads_few_folders_however_long_the_history(spark, tables, out_dir, monkeypatch):
+    def land(batches: range) -> str:
+        for batch in batches:
+            data_dir = tables(race_results=[result(batch, competition=f"Cup {batch // 2}", race=batch)])
+        return data_dir
+
+    def counting(store, keys):
+        rows = read_keys(store, keys)
+        folders_read.append(len({Path(file).parent for file in rows.inputFiles()}))
+        return rows
+
+    folders_read, read_keys = [], KeyedStore.read_keys
+    monkeypatch.setattr(KeyedStore, "read_keys", counting)
+    crawl.stream_new_rounds(spark, land(range(WRITES_PER_COMPACTION)), out_dir, files_per_batch=1)
+    data_dir = land(range(WRITES_PER_COMPACTION, 20))
+    with stopping_at("round_register", after_write=True):
+        crawl.stream_new_rounds(spark, data_dir, out_dir, files_per_batch=1)
+    assert max(Path(out_dir, "live", "round_register").iterdir()).name.endswith("compact")
+
+    found = crawl.stream_new_rounds(spark, data_dir, out_dir, files_per_batch=1)
+    assert_same_rows(found, run_sql("stream_new_rounds", data_dir))
+    assert len(folders_read) == 21 and max(folders_read) <= WRITES_PER_COMPACTION + 1
+
+
 def test_round_pages(deliver, rough_dir):
     pages = shuffled_parts(read_rows(rough_dir, "site_pages"))
     html = PlainSite(rough_dir).pages("round")[0]["html"]
