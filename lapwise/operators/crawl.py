@@ -14,7 +14,7 @@ from lapwise.functions.events import is_treatable
 from lapwise.functions.numbers import whole_number
 from lapwise.functions.text import bind, remove_white_space
 from lapwise.functions.urls import host, origin, resolve_url, url_parameter
-from lapwise.operators.relational import lookup, union_all, with_columns_once
+from lapwise.operators.relational import broadcast_if_small, lookup, union_all, with_columns_once
 from lapwise.operators.titles import with_standard_event
 from lapwise.sources import markup
 from lapwise.sources.pages import GOOD_FETCH, current_pages
@@ -40,12 +40,29 @@ _KEY_PARTS = {
 }
 _CHILD_KIND = "CASE kind " + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in zip(PAGE_KINDS, _KEY_PARTS)) + " END"
 
+LINKING_KINDS = tuple(_CHILD_LINKS)
+_TABLES = {"round": "race_tables", "split": "lap_grid"}
 
-def linked_pages(pages: DataFrame, kinds: Sequence[str] | None = tuple(_CHILD_LINKS)) -> DataFrame:
-    """The current pages, those of ``kinds`` with their links as ``content``."""
+
+def linked_pages(pages: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """The current pages, or those of ``kinds``, with their links as ``content``."""
     return current_pages(pages, markup.links, kinds)
 
 
+def site_pages(pages: DataFrame, kinds: Sequence[str] | None = None, tables_of: Sequence[str] = ()) -> DataFrame:
+    """``linked_pages`` for walking the site, each parsed at most once.
+
+    Round pages have their ``race_tables`` too, and split pages their ``lap_grid``, if ``tables_of`` names them.
+    """
+    kind = F.col("kind")
+    wanted = {"links": kind.isin(*LINKING_KINDS), **{_TABLES[each]: kind == each for each in tables_of}}
+
+    def read(html: Column) -> Column:
+        return markup.contents(F.when(kind.isin(*LINKING_KINDS, *tables_of), html).otherwise(""), **wanted)
+
+    return current_pages(pages, read, kinds).selectExpr("* EXCEPT (content)", "content.*").withColumnRenamed("links", "content")
+
+
 def _links_where(linked: DataFrame, test: str) -> DataFrame:
     """The links that pass ``test``, numbered per page, each with the ``url`` that it leads to."""
     links = (
@@ -159,7 +176,7 @@ def archive_entries(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """The HTML of reached round and split pages under a readable ``file_name``.
 
     Of ``pages`` that get the same name, the last to arrive is kept. Names are settled before any
-    HTML is touched.
+    HTML is touched, and go to where it is scanned if they are few enough.
     """
     names = (
         reached.where("kind IN ('round', 'split')")
@@ -167,4 +184,4 @@ def archive_entries(pages: DataFrame, reached: DataFrame) -> DataFrame:
         .agg(F.expr("max(page_id) AS page_id"), F.expr("count(*) AS pages"))
     )
     bodies = pages.where(f"kind IN ('round', 'split') AND {GOOD_FETCH}").select("page_id", "html")
-    return bodies.join(materialize(names, "archive-names"), "page_id")
+    return bodies.join(broadcast_if_small(materialize(names, "archive-names"), F.octet_length("file_name") + 64), "page_id")

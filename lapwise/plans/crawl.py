@@ -1,8 +1,11 @@
 """Jobs that read fetched pages: their links, their tables and their place in the site."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.operators import crawl, graphs, merging
+from lapwise.domain import PAGE_KINDS
+from lapwise.operators import crawl, graphs, merging, revisions
 from lapwise.operators.titles import with_standard_event
 from lapwise.sources import markup, pages
 from lapwise.sources.tables import Inputs
@@ -10,9 +13,11 @@ from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import materialize
 
 
-def walk_site(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The current pages with their links, read once, and the pages that a crawl reaches through them."""
-    linked = materialize(crawl.linked_pages(inputs.pages), "linked-pages")
+def walk_site(
+    inputs: Inputs, kinds: Sequence[str] | None = None, tables_of: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The ``crawl.site_pages``, read once, and the pages that a crawl reaches through their links."""
+    linked = materialize(crawl.site_pages(inputs.pages, kinds, tables_of), "linked-pages")
     return linked, crawl.reached_pages(linked, inputs.aliases)
 
 
@@ -63,6 +68,12 @@ def parse_round_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.athlete_lines(current.select("page_id", "content"))
 
 
+def extra_result_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that result tables hold under unknown headers, so that a column the site adds is not lost."""
+    current = pages.current_pages(Inputs(spark, data_dir).pages, markup.race_tables, ["round"])
+    return pages.extra_fields(current.select("page_id", "content"))
+
+
 def parse_split_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per lap and starter on the current split pages."""
     current = pages.current_pages(Inputs(spark, data_dir).pages, markup.lap_grid, ["split"])
@@ -78,7 +89,16 @@ def result_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rounds_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next crawl has to fetch: rounds that event pages list and the results lack."""
     inputs = Inputs(spark, data_dir)
-    return merging.not_yet_stored(crawl.offered_rounds(*walk_site(inputs)), inputs.results)
+    above_rounds = PAGE_KINDS[: PAGE_KINDS.index("round")]
+    return merging.not_yet_stored(crawl.offered_rounds(*walk_site(inputs, above_rounds)), inputs.results)
+
+
+def skipped_round_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawl misses by skipping stored rounds: athletes added or withdrawn, and results corrected."""
+    inputs = Inputs(spark, data_dir)
+    parsed, reached = walk_site(inputs, crawl.LINKING_KINDS, ["round"])
+    tables = parsed.selectExpr("page_id", "fetched_at", "race_tables AS content")
+    return revisions.round_changes(reached.where("kind = 'round'"), tables, inputs.results)
 
 
 def broken_crawl_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +109,7 @@ def broken_crawl_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each current page lies from a home page; null if nothing leads to it."""
-    linked = materialize(crawl.linked_pages(Inputs(spark, data_dir).pages, kinds=None), "linked-pages")
+    linked = materialize(crawl.linked_pages(Inputs(spark, data_dir).pages), "linked-pages")
     targets = linked.selectExpr("url", "page_id AS target")
     steps = crawl.all_links(linked).selectExpr("page_id AS source", "url").join(targets, "url")
     depths = graphs.depths(steps, linked.where("kind = 'home'").selectExpr("page_id AS node"))

@@ -6,8 +6,10 @@ Python on Arrow batches. It only hands back raw texts; all that they mean is wor
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,7 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKEN = re.compile(
     r"""<(?:
-        (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)       # holds no elements
+        (script|style|textarea|title|iframe|noembed|noframes|xmp)(?=[\s/>])
+            .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)                                            # holds no elements
       | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+) >?       # tag and attributes
       | !-- (?:-?>|.*?(?:--!?>|\Z))                                                     # comment
       | [!?/][^>]*+>?                                                                   # declaration
@@ -31,18 +34,22 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # In an address, '&copy=1' is a parameter and not a copyright sign.
 _ATTRIBUTE_ENTITY = re.compile(r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[0-9a-zA-Z]+;")
 
+# The classes of the divs in which the results sites keep their menus.
+_MENU_CLASSES = frozenset({"navilevel1", "navilevel3", "tabletitle"})
+_CONTEXT = ("p", "select", "optgroup")
+
 _CELLS = {"td", "th"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _TABLE_WALLS = {"table", "caption", *_CELLS}
 _BLOCKS = set(
-    "address article aside blockquote center dd div dl dt fieldset figure footer form "
-    "h1 h2 h3 h4 h5 h6 header li main nav ol p pre section ul".split()
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary ul".split()
 )
 
 # What each tag ends: the nearest open element of the first set, unless one of the second comes before.
 # Tags that aren't listed, such as <b> or <br>, have no bearing on what is read here.
 _ENDS = {
-    **{tag: [({"p"}, _TABLE_WALLS)] for tag in _BLOCKS},
+    **{tag: [({"p"}, _TABLE_WALLS)] for tag in ("hr", *_BLOCKS)},
     **{tag: [(_CELLS, {"tr", "table"})] for tag in _CELLS},
     **{tag: [({"tr", "caption"}, {"table"})] for tag in ("tr", "caption", *_ROW_GROUPS)},
     "table": [({"table"}, {"caption", *_CELLS}), ({"p"}, _TABLE_WALLS)],
@@ -57,29 +64,35 @@ _ENDS = {
 }
 
 
+def _whole_entity(found: re.Match) -> str:
+    return unescape(found[0]) if found[0][1] == "#" else html5.get(found[0][1:], found[0])
+
+
 class _Element:
-    """An element; its text is the page's text pieces from ``start`` up to ``end``."""
+    """An element; its text is the page's text pieces from ``start`` up to ``end``.
+
+    ``menus`` has the classes of the divs that it is or lies in, and ``context`` the nearest element of some other
+    tags around it, so that nothing ever has to walk up the tree.
+    """
 
     def __init__(self, tag: str, markup: str, parent: "_Element | None", start: int):
-        self.tag, self.markup, self.parent, self.start = tag, markup, parent, start
+        self.tag, self.markup, self.start = tag, markup, start
         self.end: int | None = None
         self.children: list[_Element] = []
+        self.context: dict[str, _Element] = {}
+        self.menus: frozenset[str] = parent.menus if parent else frozenset()
+        if tag == "div" and markup and not self.menus.issuperset(own := _MENU_CLASSES.intersection(self.classes())):
+            self.menus |= own
 
     def get(self, attribute: str) -> str | None:
         for name, *value in _ATTRIBUTE.findall(self.markup):
             if name.lower() == attribute:
-                return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
+                return _ATTRIBUTE_ENTITY.sub(_whole_entity, "".join(value))
         return None
 
     def classes(self) -> list[str]:
         return (self.get("class") or "").split()
 
-    def ancestors(self, tag: str) -> Iterator["_Element"]:
-        element = self
-        while element := element.parent:
-            if element.tag == tag:
-                yield element
-
     def outermost(self, tag: str) -> list["_Element"]:
         found, waiting = [], self.children[::-1]
         while waiting:
@@ -101,20 +114,50 @@ class _Page:
         parts = _TOKEN.split(html.replace("\r\n", "\n").replace("\r", "\n"))
         self.pieces = [unescape(piece) if "&" in piece else piece for piece in parts[0::4]]
         self.elements: list[_Element] = []
-        current = _Element("", "", None, 0)
+        self._open = [_Element("", "", None, 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        # A link that was ended by something other than its end tag; it starts again with the next text.
+        self._interrupted: _Element | None = None
         for index, (tag, markup) in enumerate(zip(parts[2::4], parts[3::4]), 1):
-            if tag is None or (tag := tag.lower()) not in _ENDS:
-                continue
-            for ended, walls in _ENDS[tag]:
-                nearest = current
-                while nearest.tag not in ended and nearest.tag not in walls and nearest.parent:
-                    nearest = nearest.parent
-                while nearest.tag in ended and nearest.end is None:
-                    current.end, current = index, current.parent
-            if tag[0] != "/":
-                current = _Element(tag, markup, current, index)
-                current.parent.children.append(current)
-                self.elements.append(current)
+            if tag and (tag := tag.lower()) in _ENDS:
+                for ended, walls in _ENDS[tag]:
+                    self._end(ended, walls, index)
+                if tag in ("a", "/a"):
+                    self._interrupted = None
+                if tag[0] != "/" and tag != "hr":
+                    self._start(tag, markup, index)
+            if self._interrupted and self.pieces[index].strip():
+                self._start("a", self._interrupted.markup, index)
+                self._interrupted = None
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
+
+    def _end(self, ended: set[str], walls: set[str], index: int) -> None:
+        """End the nearest open element of ``ended`` and all inside it, unless one of ``walls`` is nearer."""
+        if self._open[-1].tag in ended:
+            depth = len(self._open) - 1
+        elif self._open[-1].tag in walls or not (depth := self._innermost(ended)) or depth < self._innermost(walls):
+            return
+        while len(self._open) > depth:
+            element = self._open.pop()
+            element.end = index
+            self._depths[element.tag].pop()
+            if element.tag == "a":
+                self._interrupted = element
+            elif element.tag in _TABLE_WALLS:
+                self._interrupted = None
+
+    def _start(self, tag: str, markup: str, index: int) -> None:
+        element = _Element(tag, markup, self._open[-1], index)
+        if tag in ("a", "option"):
+            element.context = {name: self._open[depths[-1]] for name in _CONTEXT if (depths := self._depths.get(name))}
+        elif tag in _TABLE_WALLS:
+            self._interrupted = None
+        self._open[-1].children.append(element)
+        self._depths[tag].append(len(self._open))
+        self._open.append(element)
+        self.elements.append(element)
 
     def all(self, tag: str) -> list[_Element]:
         return [element for element in self.elements if element.tag == tag]
@@ -141,12 +184,11 @@ def _body_rows(rows: list[_Element]) -> list[_Element]:
 def _links(page: _Page) -> list[tuple]:
     found = []
     for link in page.all("a"):
-        paragraph = next(link.ancestors("p"), None)
-        menus = [name for div in paragraph.ancestors("div") for name in div.classes()] if paragraph else []
+        menus = sorted(link.context["p"].menus) if "p" in link.context else []
         found.append(("a", link.get("href"), page.text(link), menus, False))
     for option in page.all("option"):
-        menus = [select.get("name") for select in option.ancestors("select")]
-        found.append(("option", option.get("value"), page.text(option), menus, any(option.ancestors("optgroup"))))
+        menus = [option.context["select"].get("name")] if "select" in option.context else []
+        found.append(("option", option.get("value"), page.text(option), menus, "optgroup" in option.context))
     return [link for link in found if link[1] is not None]
 
 
@@ -188,24 +230,44 @@ def _grid_type(*cell_fields: str) -> pa.DataType:
     return pa.list_(pa.list_(pa.struct(dict.fromkeys(cell_fields, pa.string()))))
 
 
+_TEXTS = pa.list_(pa.string())
+_LINK = pa.struct({**dict.fromkeys(("tag", "target", "text"), pa.string()), "menus": _TEXTS, "grouped": pa.bool_()})
+_READERS = {
+    "links": (_links, pa.list_(_LINK)),
+    "race_tables": (_race_tables, pa.list_(pa.struct({"headers": _TEXTS, "lines": _grid_type("text", "link_text", "href")}))),
+    "lap_grid": (_lap_grid, pa.struct({"columns": pa.int32(), "lines": _grid_type("span_text", "other_text")})),
+}
+
+
 def links(html: Column) -> Column:
     """A page's links and options that have a ``target`` (href or value), with their ``tag`` and ``text``.
 
-    ``menus`` holds the classes of the divs around a link's paragraph, or the name of an option's
+    ``menus`` holds the menu classes of the divs around a link's paragraph, or the name of an option's
     select; ``grouped`` says whether an option lies in an optgroup.
     """
-    texts = dict.fromkeys(("tag", "target", "text"), pa.string())
-    link = pa.struct({**texts, "menus": pa.list_(pa.string()), "grouped": pa.bool_()})
-    return _read_column(html, _links, pa.list_(link))
+    return _read_column(html, *_READERS["links"])
 
 
 def race_tables(html: Column) -> Column:
     """A page's race tables: their ``headers``, and ``lines`` of cells with text and first link."""
-    table = pa.struct({"headers": pa.list_(pa.string()), "lines": _grid_type("text", "link_text", "href")})
-    return _read_column(html, _race_tables, pa.list_(table))
+    return _read_column(html, *_READERS["race_tables"])
 
 
 def lap_grid(html: Column) -> Column:
     """A page's number of header ``columns``, and ``lines`` of cells with first span and other text."""
-    grid = pa.struct({"columns": pa.int32(), "lines": _grid_type("span_text", "other_text")})
-    return _read_column(html, _lap_grid, grid)
+    return _read_column(html, *_READERS["lap_grid"])
+
+
+def contents(html: Column, **wanted: Column) -> Column:
+    """Any of ``links``, ``race_tables`` and ``lap_grid`` from one parse; each is null unless its condition holds."""
+    readers = [_READERS[name][0] for name in wanted]
+    result_type = pa.struct({name: _READERS[name][1] for name in wanted})
+
+    def read(text: str, conditions: list[bool]) -> tuple:
+        page = _Page(text)
+        return tuple(reader(page) if holds else None for reader, holds in zip(readers, conditions))
+
+    def read_markup(pages: pa.Array, conditions: pa.Array) -> pa.Array:
+        return pa.array((read(page.as_py(), holds) for page, holds in zip(pages, conditions.to_pylist())), result_type)
+
+    return F.arrow_udf(read_markup, from_arrow_type(result_type))(html, F.array(*wanted.values()))

@@ -10,33 +10,64 @@ from lapwise.functions.numbers import whole_number
 from lapwise.functions.text import bind, empty_to_null, quoted, remove_white_space, strip_characters
 from lapwise.functions.times import tidy_time
 from lapwise.functions.urls import url_parameter
-from lapwise.operators.relational import with_columns_once
+from lapwise.operators.relational import union_all, with_columns_once
 from lapwise.sources.tables import spread
 
 GOOD_FETCH = "http_status <=> 200 AND html IS NOT NULL"
 
+_FETCH_COLUMNS = ("page_id", "url", "parent_url", "kind", "fetched_at")
+# Up to this many addresses are named in a scan filter, so that Parquet can skip all others.
+_MAX_PUSHED_ADDRESSES = 1000
+
 # The athlete's id has no column on a page; it is a parameter of the link on the name.
 PAGE_HEADERS = {field: header for field, header in RESULT_HEADERS.items() if field != "athlete_id"}
 
 
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """Per address, the last of some fetches."""
+    newest_first = "row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS age"
+    return fetches.selectExpr("*", newest_first).where("age = 1").drop("age")
+
+
+def read_fetches(pages: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    """The good fetches with ``content``, what ``read`` finds in them, in place of their HTML."""
+    fetches = spread(pages.where(GOOD_FETCH).select(*_FETCH_COLUMNS, "html"), "page_id")
+    return fetches.select(*_FETCH_COLUMNS, read(F.col("html")).alias("content"))
+
+
+def unread_fetches(pages: DataFrame) -> DataFrame:
+    """The good fetches without their HTML."""
+    return pages.where(GOOD_FETCH).select(*_FETCH_COLUMNS)
+
+
+def _rivals(pages: DataFrame, is_wanted: Column) -> DataFrame:
+    """The unwanted fetches of addresses that have wanted ones too. They are rare, and found without reading HTML."""
+    contested = (
+        pages.where("http_status = 200")
+        .groupBy("url")
+        .agg((F.bool_or(is_wanted) & ~F.bool_and(is_wanted)).alias("mixed"))
+        .where("mixed")
+    )
+    few = [row.url for row in contested.take(_MAX_PUSHED_ADDRESSES + 1)]
+    if len(few) <= _MAX_PUSHED_ADDRESSES:
+        return pages.where(~is_wanted & F.col("url").isin(few))
+    return pages.where(~is_wanted).withColumn("html", F.expr("left(html, 0)")).join(contested, "url", "left_semi")
+
+
 def current_pages(
     pages: DataFrame, read: Callable[[Column], Column], kinds: Sequence[str] | None = None
 ) -> DataFrame:
-    """Per address its latest good fetch, with ``content``: what ``read`` finds in pages of ``kinds``.
+    """The latest good fetch of each address, if it is of one of ``kinds``, with what ``read`` finds as ``content``.
 
-    Pages are read where they are scanned, so the shuffle that picks the fetch carries no HTML. Pages
-    of other kinds take part in it with null content, because they too can supersede a fetch.
+    Only those kinds are scanned, and pages are read where they are scanned, so the shuffle that picks the fetch
+    carries no HTML. A fetch of another kind can supersede them all the same; a small job looks for such
+    addresses when this is called.
     """
-    html = F.when(F.col("kind").isin(*kinds), F.col("html")) if kinds else F.col("html")
-    fetches = pages.where(GOOD_FETCH).select("page_id", "url", "parent_url", "kind", "fetched_at", html.alias("html"))
-    newest_first = "row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS age"
-    return (
-        spread(fetches, "page_id")
-        .withColumn("content", read(F.col("html")))
-        .selectExpr("* EXCEPT (html)", newest_first)
-        .where("age = 1")
-        .drop("age")
-    )
+    if kinds is None:
+        return latest_fetches(read_fetches(pages, read))
+    is_wanted = F.col("kind").isin(*kinds)
+    fetches = [read_fetches(pages.where(is_wanted), read), unread_fetches(_rivals(pages, is_wanted))]
+    return latest_fetches(union_all(fetches)).where(is_wanted)
 
 
 def _result_field(field: str) -> Column:
@@ -49,13 +80,8 @@ def _result_field(field: str) -> Column:
     return bind(text, whole_number if field == "start_pos" else empty_to_null)
 
 
-def athlete_lines(round_pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per athlete line of pages whose ``content`` is ``markup.race_tables``.
-
-    The page's other columns are kept, and ``race``, ``line_no`` and the result fields added. Cells are
-    found by header, so columns may move or be absent. With ``keep_empty``, a page or table without
-    lines leaves a row with a null ``line_no``.
-    """
+def _paired_lines(round_pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per athlete line, with equally long lists of ``headers`` and ``cells``."""
     kept = [column for column in round_pages.columns if column != "content"]
     lines = round_pages.selectExpr(*kept, "posexplode_outer(content) AS (table_index, race_table)").selectExpr(
         *kept, "table_index", "race_table.headers", "posexplode_outer(race_table.lines) AS (line_index, cells)"
@@ -63,14 +89,36 @@ def athlete_lines(round_pages: DataFrame, keep_empty: bool = False) -> DataFrame
     if not keep_empty:
         lines = lines.where("line_index IS NOT NULL")
     # Surplus headers or cells are cut off. Both lists are reversed: of repeated headers the last counts.
-    paired = lines.selectExpr(
+    return lines.selectExpr(
         *kept,
         "table_index + 1 AS race",
         "line_index + 1 AS line_no",
         "reverse(slice(headers, 1, array_size(cells))) AS headers",
         "reverse(slice(cells, 1, array_size(headers))) AS cells",
     )
-    return paired.select(*kept, "race", "line_no", *(_result_field(field).alias(field) for field in RESULT_HEADERS))
+
+
+def athlete_lines(round_pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per athlete line of pages whose ``content`` is ``markup.race_tables``.
+
+    The page's other columns are kept, and ``race``, ``line_no`` and the result fields added. Cells are
+    found by header, so columns may move or be absent. With ``keep_empty``, a page or table without
+    lines leaves a row with a null ``line_no``.
+    """
+    fields = (_result_field(field).alias(field) for field in RESULT_HEADERS)
+    return _paired_lines(round_pages, keep_empty).select("*", *fields).drop("headers", "cells")
+
+
+def extra_fields(round_pages: DataFrame) -> DataFrame:
+    """One row per athlete line and unknown ``header``, with the ``value`` that ``athlete_lines`` leaves out."""
+    return (
+        _paired_lines(round_pages)
+        .selectExpr("*", "posexplode(headers) AS (slot, header)")
+        .where(f"header NOT IN ({quoted(PAGE_HEADERS.values())}) AND array_position(headers, header) = slot + 1")
+        .where(remove_white_space(F.col("header")) != "")
+        .withColumn("value", empty_to_null(remove_white_space(F.expr("cells[slot].text"))))
+        .drop("headers", "cells", "slot")
+    )
 
 
 def table_layouts(round_pages: DataFrame) -> DataFrame:

@@ -69,10 +69,12 @@ def test_refresh_resumes_after_a_stop_and_can_be_repeated(spark, data_dir, new_r
     with stopping_at("splits"):
         datasets.refresh_all_datasets(spark, data_dir, out_dir)
     assert warehouse.results.read().count() == len(results)
-    for _ in range(2):
+    versioned = (warehouse.laptimes, warehouse.laptimes_snapshot("full"))
+    for table in versioned:
+        table.replace(spark.range(3).selectExpr("id AS result_id"))
+    for before in (3, len(laptimes)):
         assert values(datasets.refresh_all_datasets(spark, data_dir, out_dir)) == sorted(expected)
-    for table in (warehouse.laptimes, warehouse.laptimes_snapshot("full")):
-        assert table.previous().count() == len(laptimes)
+        assert [table.previous().count() for table in versioned] == [before, before]
 
 
 def test_the_first_crawl_creates_the_store_and_the_next_skips_its_rounds(spark, data_dir, tmp_path, out_dir):

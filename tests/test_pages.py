@@ -1,5 +1,6 @@
 """Page jobs against a page-by-page crawl in plain Python, and on deliberately awkward, made-up markup."""
 
+import time
 from collections import defaultdict
 from datetime import timedelta
 
@@ -7,12 +8,13 @@ import pytest
 
 from lapwise.domain import PAGE_KINDS, RACE_KEY, ROUND_KEY
 from lapwise.plans import crawl
+from lapwise.sources import markup
 from lapwise.sources.pages import PAGE_HEADERS
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, pick, values
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import squeeze
-from tests.support.tables import JULY, page, round_key, stored_rounds
+from tests.support.tables import JULY, page, read_rows, result, round_key, stored_rounds
 
 SITE = "https://rink.example"
 
@@ -167,7 +169,9 @@ def test_split_cells_of_every_shape(spark, tables):
     ]
 
 
-def test_the_latest_good_fetch_counts_whatever_its_kind(spark, tables):
+@pytest.mark.parametrize("most_pushed", [1000, 0])
+def test_the_latest_good_fetch_counts_whatever_its_kind(spark, tables, monkeypatch, most_pushed):
+    monkeypatch.setattr("lapwise.sources.pages._MAX_PUSHED_ADDRESSES", most_pushed)
     html, later = race_table("<td>1"), JULY + timedelta(hours=1)
     fetches = [
         page(1, "round", "a", html, fetched_at=later),
@@ -178,5 +182,70 @@ def test_the_latest_good_fetch_counts_whatever_its_kind(spark, tables):
         page(6, "round", "b", html),
         page(7, "round", "c", html),
         page(8, "event", "c", html),
+        page(9, "event", "b", None),
     ]
     assert values(crawl.parse_round_pages(spark, tables(site_pages=fetches)), "page_id") == [(1,), (6,)]
+
+
+def test_rare_markup_around_links(spark, tables):
+    menus = [
+        "<p>x<hr><a href=ended>rule ends the paragraph</a>",
+        "<p><a href='?a=1&notes;x&amp;b'>entity</a>",
+        "<p><iframe><a href=framed>inside a frame</a></iframe>",
+        "<p><a href=open>one<p>two</a> three",
+        "<p><table><tr><td><p><a href=cell>four<td><p>five</table><p>six",
+    ]
+    html = "".join(f"<div class=navilevel3>{menu}</div>" for menu in menus)
+    links = crawl.round_links(spark, tables(site_pages=[page(1, "event", f"{SITE}/", html)]))
+    assert [(url.removeprefix(f"{SITE}/"), text) for _, url, text in values(links, "link_no", "url", "round")] == [
+        ("?a=1&notes;x&b", "entity"),
+        ("open", "one"),
+        ("open", "two"),
+        ("cell", "four"),
+    ]
+
+
+def test_deeply_nested_pages_are_read_in_linear_time():
+    started = time.process_time()
+    links = markup._links(markup._Page("<div class=navilevel1>" + "<div>" * 50_000 + "<p><a href=x>y</a>" * 2000))
+    assert [link[3] for link in links] == [["navilevel1"]] * 2000
+    assert time.process_time() - started < 3
+
+
+def test_values_under_unknown_headers_are_kept(spark, tables):
+    headers = "<th>Place<th>Points<th>&nbsp;<th> Name<th>Points<th>a&amp;b"
+    html = race_table("<td>1<td>3<td>x<td>A da<td>3 4<td> <td>surplus", "<td>2<td>5", "<td>3", headers=headers)
+    found = crawl.extra_result_fields(spark, tables(site_pages=[page(1, "round", SITE, html)]))
+    assert found.columns == ["page_id", "race", "line_no", "header", "value"]
+    assert values(found, "line_no", "header", "value") == [
+        (1, " Name", "Ada"),
+        (1, "Points", "34"),
+        (1, "a&b", None),
+        (2, "Points", "5"),
+    ]
+
+
+def test_stored_rounds_are_compared_with_their_freshest_page(spark, rough_dir, site, tables):
+    crawled = next(each for each in site.reached("round") if each["gender"])
+    lines = ["1|Ada|91.2|Q", "2|Bea|1:32.0|", "9|Bea|1:50.0|", "PEN|Cy||", "4|Dee|95|", "5|Gil|1:39.5|q"]
+    cells = ("<td>{}<td><a>{}</a><td>{}<td>{}".format(*line.split("|")) for line in lines)
+    html = race_table(*cells, headers="<th>Place<th>Name<th>Results<th>Qual.")
+    fresh = page(10**6, "round", crawled["url"], html, crawled["parent_url"], fetched_at=JULY.replace(year=2022))
+    key = pick(crawled, *ROUND_KEY)
+    stored = [
+        result(1, "Old", **key),
+        result(2, "Ada", place="1", results="0 days, 0:01:31.200", qual="Q", scraped_at=JULY, **key),
+        result(3, "Bea", place="2", results="92.000", qual="Q", scraped_at=JULY, **key),
+        result(4, "Cy", place="3", results="93", scraped_at=JULY, **key),
+        result(5, "Eve", scraped_at=JULY, **key),
+        result(6, "Gil", place="5", results="99.4", scraped_at=JULY, **key),
+    ]
+    inputs = {table: read_rows(rough_dir, table) for table in ("site_pages", "event_aliases")}
+    inputs["site_pages"].append(fresh)
+    changes = crawl.skipped_round_changes(spark, tables(**inputs, race_results=stored))
+    assert values(changes, "name", "change_type", "changed_fields", "page_id", "line_no", "result_id") == [
+        ("Cy", "changed", ["place"], 10**6, 4, 4),
+        ("Dee", "only_on_page", [], 10**6, 5, None),
+        ("Eve", "only_stored", [], 10**6, None, 5),
+        ("Gil", "changed", ["results", "qual"], 10**6, 6, 6),
+    ]

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import cycle
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapwise.domain import RACE_KEY
@@ -56,6 +57,27 @@ def test_pages_are_parsed_once(spark, small_dir, plan, job):
     assert plan(JOBS[job](spark, small_dir)).count("read_markup(") == 1
 
 
+def test_only_pages_of_the_wanted_kind_are_scanned(spark, small_dir, plan):
+    scans = re.findall("PushedFilters: .*", plan(JOBS["season_links"](spark, small_dir)))
+    assert len(scans) == 1 and "EqualTo(kind,home)" in scans[0]
+
+
+@pytest.mark.parametrize("job", ["crawl_ingest_results", "crawl_ingest_splits", "archive_raw_pages"])
+def test_ingest_parses_pages_once_and_shuffles_no_html(spark, small_dir, plan, monkeypatch, job):
+    written, frame_type = [], type(spark.range(0))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: written.append(rows) or DataFrameWriter(rows)))
+    monkeypatch.setattr("lapwise.sources.pages.spread", lambda scan, *by: scan)
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        JOBS[job](spark, small_dir)
+        with_html = [text for text in map(plan, written) if "html:string" in text]
+    parsing, *others = with_html
+    assert parsing.count("read_markup(") == 1 and "Exchange" not in parsing.split("read_markup(")[1].split("FileScan")[0]
+    if job == "archive_raw_pages":
+        assert len(others) == 1 and "BroadcastHashJoin" in others[0] and "Exchange hash" not in others[0]
+    else:
+        assert not others and re.search(r"PushedFilters: .*In\(kind", parsing)
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan):
     rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS athlete")
     counts = rows.groupBy("athlete").agg(F.count("*").alias("races"))
