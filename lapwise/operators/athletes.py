@@ -1,7 +1,8 @@
 """Figures per athlete, for all athletes at once. Athletes are told apart by their exact ``name``.
 
 ``laptimes`` arguments are rows of ``laps.laptimes``; ``first_laps`` are lap 1 of each result, half
-lap or not. For a single athlete, filter the results first: the filter reaches the scan.
+lap or not. Either may stand for several equal laps and say so in ``n``. For a single athlete, filter the
+results first: the filter reaches the scan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,13 @@ from lapwise.domain import RACE_KEY
 from lapwise.functions.events import is_individual
 from lapwise.functions.exact import TICKS_PER_UNIT, exact_mean, ticks
 from lapwise.operators.quantiles import value_counts, whole_group, with_quartiles, with_ranks
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import lookup, weighted
+from lapwise.operators.tallies import EARLY_LAPS, LapTallies
 from lapwise.sources.workspace import materialize
 
 TOP_LAPS = 25
 ROLE = "if(lap_end_position = 1, 'leading', 'following')"
 
-# The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
-EARLY_LAPS = "lap BETWEEN 2 AND 4"
-
 TIME_FIGURES = ("half_lap_mean", "fastest_leading", "fastest_following", "leading_pace")
 PROFILE_FIGURES = (*TIME_FIGURES, "pace_instigation")
 
@@ -65,18 +64,20 @@ def fastest_laps(laptimes: DataFrame, keep: int = TOP_LAPS) -> DataFrame:
 def top_speeds(laptimes: DataFrame) -> DataFrame:
     """The mean of each athlete's fastest laps when leading and when following."""
     roles = ("leading", "following")
+    so_far = "sum(n) OVER (PARTITION BY name, role ORDER BY laptime, result_id, lap ROWS UNBOUNDED PRECEDING)"
+    counted = f"greatest(0, least(n, {TOP_LAPS} - {so_far} + n)) AS n"
     return (
-        fastest_laps(laptimes)
-        .selectExpr("name", *(f"if(role = '{role}', laptime, NULL) AS {role}_time" for role in roles))
+        fastest_laps(weighted(laptimes))
+        .selectExpr("name", counted, *(f"if(role = '{role}', laptime, NULL) AS {role}_time" for role in roles))
         .groupBy("name")
-        .agg(*(exact_mean(f"{role}_time", 3).alias(f"fastest_{role}") for role in roles))
+        .agg(*(exact_mean(f"{role}_time", 3, weight="n").alias(f"fastest_{role}") for role in roles))
     )
 
 
 def start_speeds(first_laps: DataFrame) -> DataFrame:
     """Each athlete's mean time for the opening half lap of the 500m."""
-    starts = named(first_laps).where("event = '500m'")
-    return starts.groupBy("name").agg(exact_mean("laptime", 3).alias("half_lap_mean"))
+    starts = weighted(named(first_laps)).where("event = '500m'")
+    return starts.groupBy("name").agg(exact_mean("laptime", 3, weight="n").alias("half_lap_mean"))
 
 
 def early_pace(laptimes: DataFrame) -> DataFrame:
@@ -96,10 +97,10 @@ def early_pace(laptimes: DataFrame) -> DataFrame:
     ), NULL) AS early_lap"""
     # With repeats counted, an athlete's race is down to a row per lane and lap before the window.
     laps = (
-        named(laptimes)
+        weighted(named(laptimes))
         .where("event = '1500m'")
         .groupBy("name", F.expr(early_lap))
-        .agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
+        .agg(F.expr("sum(n) AS n"), F.expr("min(result_id) AS result_id"))
         .select("name", "early_lap.*", "n", "result_id")
     )
     previous = F.expr(
@@ -119,10 +120,10 @@ def early_pace(laptimes: DataFrame) -> DataFrame:
     )
 
 
-def profiles(results: DataFrame, first_laps: DataFrame, laptimes: DataFrame) -> DataFrame:
+def profiles(results: DataFrame, tallies: LapTallies) -> DataFrame:
     """One row per athlete of the individual events with their ``races`` and the ``PROFILE_FIGURES``."""
     figures = race_counts(results)
-    for part in (start_speeds(first_laps), top_speeds(laptimes), early_pace(laptimes)):
+    for part in (start_speeds(tallies.starts), top_speeds(tallies.speeds), early_pace(tallies.early)):
         figures = figures.join(part, "name", "left")
     return figures.selectExpr("name", "races", *TIME_FIGURES, "coalesce(speed_up, 0D) AS pace_instigation")
 

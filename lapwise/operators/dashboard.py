@@ -8,6 +8,8 @@ from lapwise.operators import charts
 from lapwise.operators.athletes import PROFILE_FIGURES, individual_races, profiles
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.tallies import LapTallies
+from lapwise.sources.workspace import materialize
 
 DEFAULT_DATASET = "full"
 
@@ -107,38 +109,43 @@ def resolve(requests: DataFrame, athlete_options: DataFrame, featured: DataFrame
     )
 
 
-def panels(results: DataFrame, first_laps: DataFrame, laptimes: DataFrame) -> DataFrame:
-    """Everything the dashboard can show of the given athletes: a row per figure and per chart bin."""
+def _panels(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataFrame:
+    """A row per figure of the given athletes, and per bin of the ``wanted`` charts. No other chart is binned."""
+
+    def requested(values: dict[str, DataFrame]) -> DataFrame:
+        return lookup(charts.stacked(values), wanted.select(*charts.CHART_KEY), charts.CHART_KEY, "left_semi")
+
     figures = (
-        profiles(results, first_laps, laptimes)
+        profiles(results, tallies)
         .unpivot("name", PROFILE_FIGURES, "metric", "value")
         .selectExpr("*", "'figures' AS chart", f"'{ALL_EVENTS}' AS event", "0 AS subgroup", "0 AS bin")
     )
     counted = {
-        "half_lap_500m_hist": charts.half_lap_times(first_laps),
-        "start_performance_500m": charts.positions_by_lane(first_laps),
-        "likely_lap_to_pass": charts.with_all_events(charts.passing_laps(laptimes)),
+        "half_lap_500m_hist": charts.half_lap_times(tallies.starts),
+        "start_performance_500m": charts.positions_by_lane(tallies.starts),
+        "likely_lap_to_pass": charts.with_all_events(charts.passing_laps(tallies.moves)),
         "advancing_place_hist": charts.with_all_events(charts.advancing_places(results)),
     }
-    shared = {"first_lap_position_hist": charts.with_all_events(charts.first_lap_positions(first_laps))}
+    shared = {"first_lap_position_hist": charts.with_all_events(charts.first_lap_positions(tallies.starts))}
     bins = [*charts.CHART_KEY, "chart AS metric", "bin", "bin_start", "bin_end"]
-    counts = histogram(charts.stacked(counted), charts.CHART_KEY).selectExpr(*bins, "double(n) AS value")
-    shares = discrete_histogram(charts.stacked(shared), charts.CHART_KEY).selectExpr(*bins, "probability AS value")
+    counts = histogram(requested(counted), charts.CHART_KEY).selectExpr(*bins, "double(n) AS value")
+    shares = discrete_histogram(requested(shared), charts.CHART_KEY).selectExpr(*bins, "probability AS value")
     return union_all([figures, counts, shares])
 
 
-def answer(resolved: DataFrame, athlete_panels: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, results: DataFrame, tallies: LapTallies, featured: DataFrame) -> DataFrame:
     """The ten metrics of each distinct selection, with the number of ``requests`` that made it."""
     shown = ", ".join(f"'{chart}', {event}, {subgroup}" for chart, (event, subgroup) in _PANELS.items())
     wanted = (
-        resolved.where("found")
+        resolve(requests, options(results, tallies.moves), featured)
+        .where("found")
         .groupBy(*SELECTION)
         .agg(F.expr("count(*) AS requests"))
-        .selectExpr("*", f"stack({len(_PANELS)}, {shown}) AS (chart, chart_event, subgroup)")
+        .selectExpr("struct(*) AS selection", "name", f"stack({len(_PANELS)}, {shown}) AS (chart, event, subgroup)")
     )
-    available = athlete_panels.withColumnRenamed("event", "chart_event")
-    return lookup(available, wanted, ["name", "chart", "chart_event", "subgroup"]).select(
-        *SELECTION, "requests", "metric", "bin", "bin_start", "bin_end", "value"
+    wanted = materialize(wanted, "wanted-panels")
+    return lookup(_panels(results, tallies, wanted), wanted, charts.CHART_KEY).select(
+        "selection.*", "metric", "bin", "bin_start", "bin_end", "value"
     )
 
 

@@ -3,22 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.domain import LAP_MEASURES, RACE_KEY
 from lapwise.operators import athletes, charts, finishes, laps
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.merging import RaceSet
+from lapwise.operators.tallies import tally_laps
 from lapwise.sources.tables import Inputs
-from lapwise.sources.workspace import materialize
-
-
-def profile_laps(results: DataFrame, splits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first laps and the laptimes of named results, for jobs that read both several times.
-
-    Results and splits are joined once, into a working table.
-    """
-    skated = laps.skated_laps(athletes.named(results), splits)
-    skated = materialize(skated.select("result_id", "name", *RACE_KEY, "start_pos", "lap", *LAP_MEASURES), "laps")
-    return skated.where("lap = 1"), laps.plausible(skated)
 
 
 def _stores(spark: SparkSession, data_dir: str, name: str | None) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +22,7 @@ def _stores(spark: SparkSession, data_dir: str, name: str | None) -> tuple[DataF
 def athlete_profile(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's start speed, top speed leading and following, early pace and pace instigation."""
     results, splits = _stores(spark, data_dir, name)
-    return athletes.profiles(results, *profile_laps(results, splits))
+    return athletes.profiles(results, tally_laps(results, splits, ["starts", "speeds", "early"]))
 
 
 def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +34,8 @@ def athlete_trend_report(spark: SparkSession, data_dir: str, name: str | None =
     """Ten-bin histograms of each athlete's starts, passing laps and advancing places, per event."""
     results, splits = _stores(spark, data_dir, name)
     races = athletes.individual_races(results)
-    return charts.trend_report(races, *profile_laps(races, splits))
+    tallies = tally_laps(races, splits, ["starts", "moves"])
+    return charts.trend_report(races, tallies.starts, tallies.moves)
 
 
 def races_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:

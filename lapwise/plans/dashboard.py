@@ -1,10 +1,24 @@
-"""The athlete dashboard as batch jobs over a table of requests."""
+"""The athlete dashboard as batch jobs: over a table of requests, or for one selection from published data."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.operators import athletes, dashboard, laps
-from lapwise.plans.athletes import profile_laps
+from lapwise.operators.dashboard import DEFAULT_CHOICES, DEFAULT_DATASET
+from lapwise.operators.relational import union_all
+from lapwise.operators.tallies import tally_laps, tally_published
+from lapwise.plans.datasets import load_dataset, publish_datasets
 from lapwise.sources.tables import Inputs
+from lapwise.sources.warehouse import Warehouse
+from lapwise.sources.workspace import concurrently, materialize
+
+# What a profile needs of the combined table.
+_PROFILE_COLUMNS = ("result_id", "name", "event", "start_pos", "place", "qual", "lap_1_laptime", "lap_1_position")
+
+# The selections that are answered for all athletes after publishing.
+STANDARD_SELECTIONS = ({"dataset": "full", "event": "1500m", "start_pos": 2, "position_change": 2}, {"dataset": "light"})
 
 
 def athlete_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +40,7 @@ def answer_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five figures and five charts for every selection that was requested."""
     inputs = Inputs(spark, data_dir)
     results = dashboard.of_athletes(inputs.results, inputs.requests)
-    first_laps, laptimes = profile_laps(results, inputs.splits)
-    resolved = dashboard.resolve(inputs.requests, dashboard.options(results, laptimes), inputs.featured)
-    return dashboard.answer(resolved, dashboard.panels(results, first_laps, laptimes))
+    return dashboard.answer(inputs.requests, results, tally_laps(results, inputs.splits), inputs.featured)
 
 
 def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +49,36 @@ def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     races = dashboard.of_athletes(athletes.individual_races(inputs.results), inputs.requests)
     resolved = dashboard.resolve(inputs.requests, dashboard.options(inputs.results), inputs.featured)
     return dashboard.selected_races(resolved, inputs.results, laps.laptimes(races, inputs.splits))
+
+
+def published_profiles(
+    spark: SparkSession,
+    folder: str,
+    dataset: str = DEFAULT_DATASET,
+    name: str | None = None,
+    event: str = DEFAULT_CHOICES["event"],
+    start_pos: int = DEFAULT_CHOICES["start_pos"],
+    position_change: int = DEFAULT_CHOICES["position_change"],
+) -> DataFrame:
+    """The ten metrics of one selection, from a published data set alone.
+
+    ``folder`` is the output folder of the job that published it. Without a ``name``, every athlete is answered.
+    A choice that an athlete doesn't offer falls back to its default.
+    """
+    published = load_dataset(Warehouse(spark, folder), dataset)
+    chosen = F.col("name").isNotNull() if name is None else F.col("name") == name
+    races = athletes.individual_races(published.combined.where(chosen))
+    races = materialize(races.select(*_PROFILE_COLUMNS), "published-races")
+    choices = {"event": F.lit(event), "start_pos": F.lit(start_pos), "position_change": F.lit(position_change)}
+    requests = races.selectExpr("0 AS request_id", "string(NULL) AS dataset", "name").distinct().withColumns(choices)
+    tallies = tally_published(races, published.laptimes.where(chosen))
+    answers = dashboard.answer(requests, races, tallies, featured=races.limit(0))
+    return answers.select(F.lit(dataset).alias("dataset"), "*").drop("requests")
+
+
+def serve_published_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the full and the light data set, then answer the standard selections from those files."""
+    warehouse = Warehouse(spark, out_dir)
+    publish_datasets(Inputs(spark, data_dir), warehouse)
+    calls = [partial(published_profiles, spark, warehouse.path, **selection) for selection in STANDARD_SELECTIONS]
+    return union_all(concurrently(spark, calls))

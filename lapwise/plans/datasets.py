@@ -153,10 +153,15 @@ def _counted_rows(name: str, dataset: Dataset) -> DataFrame:
     return union_all(parts).withColumns({"dataset": F.lit(name), "source": source})
 
 
+def publish_datasets(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Publish all that ``load_dataset`` reads of the full and of the light data set."""
+    _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, "combined", "snapshot")
+
+
 def load_dashboard_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the full and the light data set, load both as the dashboard does, and report their sizes."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, "combined", "snapshot")
+    warehouse = Warehouse(spark, out_dir)
+    publish_datasets(Inputs(spark, data_dir), warehouse)
     return (
         union_all(_counted_rows(dataset, load_dataset(warehouse, dataset)) for dataset in DATASETS)
         .groupBy("dataset", "table_name", "source")

@@ -4,12 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lapwise.cli import main
 from lapwise.jobs import JOBS
 from lapwise.operators import athletes
 from lapwise.plans import dashboard
 from lapwise.schemas import LAPTIMES
 from tests.support.compare import assert_same_rows, records, run_sql, values
-from tests.support.tables import JULY, result, split
+from tests.support.tables import JULY, read_rows, result, split
 
 
 def lap(result_id, number, laptime, start, end, name="Ada", **columns):
@@ -82,3 +83,22 @@ def test_one_athlete_gets_the_same_rows_as_among_all(spark, rough_dir, job):
     everyone = records(run_sql(job, rough_dir))
     name = min(row["name"] for row in everyone)
     assert_same_rows(JOBS[job](spark, rough_dir, name=name), [row for row in everyone if row["name"] == name])
+
+
+def test_published_data_sets_give_the_answers_of_the_raw_stores(spark, rough_dir, tables, out_dir, tmp_path):
+    stores = {table: read_rows(rough_dir, table) for table in ("race_results", "race_splits", "featured_athletes")}
+    names = {row["name"] for row in stores["race_results"]}
+    asked = [{"name": name, **selection} for name in names for selection in dashboard.STANDARD_SELECTIONS]
+    data_dir = tables(**stores, profile_requests=[{"request_id": n, **request} for n, request in enumerate(asked)])
+    expected = [
+        {"dataset": dataset, **row}
+        for dataset in ("full", "light")
+        for row in records(
+            run_sql("answer_profile_requests", data_dir, {"profile_requests": f"dataset = '{dataset}'"}).drop(["requests"])
+        )
+    ]
+    assert_same_rows(dashboard.serve_published_profiles(spark, data_dir, out_dir), expected)
+
+    name, saved = expected[-1]["name"], str(tmp_path / "one")
+    main(["published_profiles", out_dir, "--dataset", "light", "--name", name, "--start-pos", "99", "--save", saved])
+    assert_same_rows(spark.read.parquet(saved), [row for row in expected if (row["dataset"], row["name"]) == ("light", name)])
