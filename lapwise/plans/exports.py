@@ -1,14 +1,13 @@
 """Jobs that validate and clean older data: exported CSV files, event titles and times."""
 
-from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapwise.domain import LAP_COLUMNS
 from lapwise.functions.times import duration_seconds, tidy_time
-from lapwise.operators import crawl, laps
+from lapwise.operators import crawl, laps, profiling
 from lapwise.operators.titles import unknown_titles
 from lapwise.schemas import schema_of
 from lapwise.sources import exports
@@ -19,31 +18,42 @@ from lapwise.sources.workspace import cached, concurrently
 
 COMBINED_EXPORTS = schema_of(*exports.CLEANED_RESULTS.names, "laps_of_split_data", *LAP_COLUMNS)
 
-
-def _clean(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    kind: str,
-    columns: Mapping[str, str],
-    clean: Callable[[DataFrame, DataFrame], DataFrame],
-    schema: StructType,
-) -> DataFrame:
-    files = inputs.exports(kind).select("file_id", "csv_text")
-    with cached(exports.read_lines(files, columns)) as lines:
+# Per kind of file: the columns to read, how to clean its lines, and the cleaned table's schema.
+_KINDS = {
+    "results": (exports.RESULT_COLUMNS, exports.clean_results, exports.CLEANED_RESULTS),
+    "splits": (exports.SPLIT_COLUMNS, exports.clean_splits, exports.CLEANED_SPLITS),
+}
+
+
+def _clean(inputs: Inputs, warehouse: Warehouse, kind: str, folder: str | None = None) -> DataFrame:
+    """Clean the files of one kind: those in ``folder`` if one is given, else those of the export table."""
+    columns, clean, schema = _KINDS[kind]
+    if folder:
+        all_lines = exports.read_folder(inputs.spark, f"{folder}/{kind}", columns)
+    else:
+        all_lines = exports.read_lines(inputs.exports(kind).select("file_id", "csv_text"), columns)
+    with cached(all_lines) as lines:
         warehouse.quarantine(kind).replace(exports.rejected(lines))
         return warehouse.table(f"cleaned/{kind}", schema, CSV).replace(clean(lines, inputs.aliases))
 
 
+def _clean_and_combine(inputs: Inputs, warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    results, splits = concurrently(inputs.spark, [partial(_clean, inputs, warehouse, kind, folder) for kind in _KINDS])
+    combined = laps.combine(
+        results.selectExpr("*", "xxhash64(file_id, line_no) AS result_id"),
+        splits.selectExpr("*", "file_id AS split_id"),
+    )
+    return warehouse.table("cleaned/combined", COMBINED_EXPORTS, CSV).replace(combined)
+
+
 def clean_exported_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all results files into one CSV table, and put the lines that can't be read in quarantine."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    return _clean(inputs, warehouse, "results", exports.RESULT_COLUMNS, exports.clean_results, exports.CLEANED_RESULTS)
+    return _clean(Inputs(spark, data_dir), Warehouse(spark, out_dir), "results")
 
 
 def clean_exported_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all splits files into one CSV table with numbered laps; bad lines go to quarantine."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    return _clean(inputs, warehouse, "splits", exports.SPLIT_COLUMNS, exports.clean_splits, exports.CLEANED_SPLITS)
+    return _clean(Inputs(spark, data_dir), Warehouse(spark, out_dir), "splits")
 
 
 def combine_exported_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,19 +61,16 @@ def combine_exported_results(spark: SparkSession, data_dir: str, out_dir: str |
 
     Where several files hold a race's lap, the earliest file's line stands.
     """
-    warehouse = Warehouse(spark, out_dir)
-    results, splits = concurrently(
-        spark,
-        [
-            lambda: clean_exported_results(spark, data_dir, warehouse.path),
-            lambda: clean_exported_splits(spark, data_dir, warehouse.path),
-        ],
-    )
-    combined = laps.combine(
-        results.selectExpr("*", "xxhash64(file_id, line_no) AS result_id"),
-        splits.selectExpr("*", "file_id AS split_id"),
-    )
-    return warehouse.table("cleaned/combined", COMBINED_EXPORTS, CSV).replace(combined)
+    return _clean_and_combine(Inputs(spark, data_dir), Warehouse(spark, out_dir))
+
+
+def clean_folder(spark: SparkSession, folder: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and combine loose CSV files into three CSV tables, and return the profile of the combined one.
+
+    The files lie in the subfolders ``results`` and ``splits``; ``data_dir`` needs to hold only the event aliases.
+    """
+    combined = _clean_and_combine(Inputs(spark, data_dir), Warehouse(spark, out_dir), folder)
+    return profiling.summary(combined.drop("file_id", "line_no"))
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

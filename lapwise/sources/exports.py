@@ -1,11 +1,13 @@
-"""Read whole CSV files with differing headers into one schema, keeping line order as data.
+"""Read CSV files with differing headers into one schema, keeping line order as data.
 
 Spark's CSV source applies one header to all files and has no line numbers, and these files need
 both: columns move between files, and a split's lap is given by nothing but the order of its line.
 """
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ from lapwise.domain import (
 from lapwise.functions.numbers import whole_number
 from lapwise.functions.text import quoted
 from lapwise.functions.times import tidy_time
-from lapwise.operators.relational import with_columns_once
+from lapwise.operators.relational import broadcast_if_small, no_rows, union_all, with_columns_once
 from lapwise.operators.titles import with_standard_event
 from lapwise.schemas import schema_of
+from lapwise.sources.files import matching_paths
 from lapwise.sources.workspace import materialize
 
 # Whole fields that stand for a missing value.
@@ -60,20 +63,6 @@ _REASON = """CASE
 END"""
 
 
-def files_in_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Loose CSV files of one ``kind`` as rows of the export table, numbered in the order they were written."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path, recursiveFileLookup=True)
-    numbered = files.select("path", "modificationTime").orderBy("modificationTime", "path")
-    numbered = materialize(numbered.select("path", F.monotonically_increasing_id().alias("file_id")), "file-ids")
-    return files.join(numbered, "path").select(
-        "file_id",
-        F.expr("path AS file_name"),
-        F.lit(kind).alias("kind"),
-        F.expr("cast(modificationTime AS TIMESTAMP_NTZ) AS written_at"),
-        F.expr("string(content) AS csv_text"),
-    )
-
-
 def _fields(line: Column) -> Column:
     """A line cut at the commas outside quotes, with quoted fields unwrapped."""
 
@@ -85,22 +74,16 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(pieces, unwrapped)).otherwise(F.split(line, ","))
 
 
-def _numbered_lines(files: DataFrame, headers: Iterable[str]) -> DataFrame:
-    """Each non-empty ``line`` below a ``header``, or one null line for a file without text.
+def _with_layout(rows: DataFrame, columns: Mapping[str, str] | None) -> DataFrame:
+    """Add the ``width`` of each row's ``header`` line and the ``slots`` of the key columns and ``columns``.
 
-    ``slots`` says where in the line each of ``headers`` stands: the last place if it is repeated, and
-    beyond the header's ``width`` if it is absent. That is worked out once per file.
+    A slot is the column's place in a line: the last if its header is repeated, and beyond the width if it is
+    absent. That is worked out once per file.
     """
-    text = r"regexp_replace(nullif(csv_text, ''), r'\A\x{FEFF}', '')"
-    slots = f"transform(array({quoted(headers)}), header -> size(names) - int(array_position(reverse(names), header)))"
-    files = with_columns_once(files, lines=F.split(F.expr(text), r"\r?\n")).drop("csv_text")
-    files = with_columns_once(files, names=_fields(F.get("lines", 0)))
-    return (
-        with_columns_once(files, slots=F.expr(slots))
-        .selectExpr("* EXCEPT (names)", "get(lines, 0) AS header", "size(names) AS width")
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line)")
-        .where("line IS NULL OR (line_index > 0 AND line != '')")
-    )
+    headers = quoted({**KEY_COLUMNS, **(columns or {})}.values())
+    slots = f"transform(array({headers}), name -> size(names) - int(array_position(reverse(names), name)))"
+    rows = with_columns_once(rows, names=_fields(F.col("header")))
+    return with_columns_once(rows, slots=F.expr(slots)).selectExpr("* EXCEPT (names)", "size(names) AS width")
 
 
 def read_lines(files: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -109,16 +92,66 @@ def read_lines(files: DataFrame, columns: Mapping[str, str] | None = None) -> Da
     ``reason`` is null for a line that can be loaded and otherwise says why it can't; only then is the
     text kept in ``line``. A file without any text gives one such row with ``line_no`` 0.
     """
+    text = r"regexp_replace(nullif(csv_text, ''), r'\A\x{FEFF}', '')"
+    split = with_columns_once(files, lines=F.split(F.expr(text), r"\r?\n")).drop("csv_text")
+    laid_out = _with_layout(split.withColumn("header", F.get("lines", 0)), columns)
+    lines = laid_out.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line)")
+    return _parsed(lines, [column for column in files.columns if column != "csv_text"], columns)
+
+
+def _file_ids(paths: list[str]) -> dict[str, int]:
+    """Files named by different numbers have those as ids. Otherwise they are numbered in the order of their paths."""
+    stems = {path: path.rsplit("/", 1)[-1].removesuffix(".csv") for path in paths}
+    numbers = {path: int(stem) for path, stem in stems.items() if re.fullmatch("[0-9]{1,18}", stem)}
+    return numbers if len(set(numbers.values())) == len(paths) else {path: n for n, path in enumerate(sorted(paths), 1)}
+
+
+def read_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """``read_lines`` for the CSV files in a folder and below it; a missing folder has none.
+
+    A file of any size is read in blocks by many tasks. A line's number is its place in its block plus the number
+    of lines in the file's earlier blocks.
+    """
+    if not matching_paths(spark, folder):
+        return read_lines(no_rows(spark, schema_of("file_id", "csv_text")), columns)
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    ids = _file_ids(scan.inputFiles())
+    listing = pa.table({"path": pa.array(list(ids), pa.string()), "file_id": pa.array(list(ids.values()), pa.int64())})
+    files = spark.createDataFrame(listing).select(_plain_path("path").alias("path"), "file_id")
+    texts = scan.select(
+        _plain_path("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    texts = materialize(texts.join(broadcast_if_small(files, F.length("path") + 32), "path").drop("path"), "csv-lines")
+
+    before = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first AS shift"
+    blocks = texts.groupBy("file_id", "block").agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first"))
+    blocks = materialize(blocks.selectExpr("file_id", "block", before), "csv-blocks")
+    numbered = texts.join(blocks, ["file_id", "block"]).selectExpr("file_id", "int(serial + shift) AS line_index", "line")
+    headers = numbered.where("line_index = 0").selectExpr("file_id", "line AS header")
+    layouts = materialize(_with_layout(files.select("file_id").join(headers, "file_id", "left"), columns), "csv-layouts")
+    lines = union_all([numbered.join(layouts, "file_id"), layouts.where("header IS NULL")])
+    return _parsed(lines, ["file_id"], columns)
+
+
+def _plain_path(column: str) -> Column:
+    return F.regexp_replace(column, "^([^:/]+):/+", "$1:/")
+
+
+def _parsed(lines: DataFrame, carried: Sequence[str], columns: Mapping[str, str] | None) -> DataFrame:
     wanted = {**KEY_COLUMNS, **(columns or {})}
     value = f"if(get(fields, slot) IN ({quoted(MISSING_TOKENS)}), NULL, get(fields, slot))"
-    lines = with_columns_once(_numbered_lines(files, wanted.values()), fields=_fields(F.col("line")))
+    lines = lines.where("line IS NULL OR (line_index > 0 AND line != '')")
+    lines = with_columns_once(lines, fields=_fields(F.col("line")))
     lines = (
         with_columns_once(lines, picked=F.expr(f"transform(slots, slot -> {value})"))
         .selectExpr("*", *(f"picked[{index}] AS {column}" for index, column in enumerate(wanted)))
         .withColumn("race", whole_number(F.col("race")))
     )
     return with_columns_once(lines, reason=F.expr(_REASON)).selectExpr(
-        *(column for column in files.columns if column != "csv_text"),
+        *carried,
         "coalesce(line_index + 1, 0) AS line_no",
         "reason",
         "if(reason IS NULL, NULL, line) AS line",

@@ -7,12 +7,12 @@ import pytest
 from lapwise.domain import LAP_COLUMNS
 from lapwise.plans import exports, ingest
 from lapwise.schemas import INPUT_TABLES
-from lapwise.sources.exports import RESULT_COLUMNS, files_in_folder, read_lines
+from lapwise.sources.exports import RESULT_COLUMNS, read_folder, read_lines
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import BYTE_ORDER_MARK, PlainExports
-from tests.support.tables import export, read_rows, round_key, stored_rounds, write_tables
+from tests.support.tables import export, frame, read_rows, round_key, stored_rounds, write_tables
 
 HEADER = 'season,competition,event,gender,round,race,Name,Extra,"Results",Name,Start Pos.'
 AWKWARD_LINES = [
@@ -110,11 +110,24 @@ def test_backfill_inserts_missing_rounds_once(spark, data_dir, plain, out_dir):
     assert store.select("result_id").distinct().count() == len(stored) + len(expected)
 
 
-def test_loose_files_are_read_like_the_table(spark, tmp_path):
+def test_loose_files_are_read_like_the_table_even_in_small_blocks(spark, tmp_path):
+    texts = {"old/7": BYTE_ORDER_MARK + "\r\n".join(AWKWARD_LINES), "12": f"{HEADER}\n\n{HEADER}\n", "9": ""}
     (tmp_path / "old").mkdir()
-    (tmp_path / "old" / "a.csv").write_text(BYTE_ORDER_MARK + "\n".join(AWKWARD_LINES[:2]), "utf-8")
-    (tmp_path / "z.csv").write_text("\n".join([HEADER, HEADER]), "utf-8")
     (tmp_path / "readme.txt").write_text("not an export", "utf-8")
-    lines = read_lines(files_in_folder(spark, str(tmp_path), "results"), RESULT_COLUMNS)
-    assert values(lines, "reason", "name") == [(None, " Ada "), ("repeated_header", "Name")]
-    assert lines.select("file_id").distinct().count() == 2
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    table = frame(spark, "export_files", [export(int(name.split("/")[-1]), text) for name, text in texts.items()])
+
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    expected = read_lines(table.select("file_id", "csv_text"), RESULT_COLUMNS)
+    assert_same_rows(read_folder(in_blocks, str(tmp_path), RESULT_COLUMNS), expected)
+
+
+def test_a_folder_is_cleaned_combined_and_profiled(spark, small_dir, tmp_path, out_dir):
+    (tmp_path / "csv files" / "results").mkdir(parents=True)
+    for name in ("a b", "é"):
+        (tmp_path / "csv files" / "results" / f"{name}.csv").write_text("\n".join(AWKWARD_LINES[:2]), "utf-8")
+    profile = exports.clean_folder(spark, str(tmp_path / "csv files"), small_dir, out_dir)
+    figures = {row[0]: row[1:] for row in values(profile, "column_name", "row_count", "missing", "distinct_values")}
+    assert (len(figures), figures["name"], figures["lap_1_laptime"]) == (152, (2, 0, 1), (2, 2, 0))
