@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.domain import EVENT_LAPS, INDIVIDUAL_EVENTS, LAP_TIME, POSITION, RACE_KEY, lap_column
-from lapwise.models import features, forests, mining, tactics, win_chance
+from lapwise.models import features, forecast, forests, mining, tactics, win_chance
 from lapwise.operators import field, laps
 from lapwise.operators.relational import union_all
 from lapwise.sources.tables import Inputs
@@ -122,6 +122,11 @@ def midrace_win_probability(spark: SparkSession, data_dir: str, event: str = "10
     return win_chance.win_probabilities(materialize(win_chance.race_states(series), "race-states"))
 
 
+def prerace_win_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each starter's chance of winning before the race, learned on earlier seasons and tested on later ones."""
+    return forecast.win_forecast(Inputs(spark, data_dir).results)
+
+
 def winner_tactic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fully tracked win assigned to one of four typical ways of winning its event."""
     inputs = Inputs(spark, data_dir)

@@ -1,10 +1,16 @@
 """Jobs that relate athletes to each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.operators import rivals
+from lapwise.operators.athletes import TIME_FIGURES
+from lapwise.operators.neighbours import nearest_neighbours
+from lapwise.plans.athletes import athlete_vs_field
 from lapwise.sources.tables import Inputs
 
+SIMILAR_ATHLETES = 5
+
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every two athletes who have met in individual races."""
@@ -19,3 +25,11 @@ def athlete_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def athlete_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that belong to one athlete, whose history profiles by name would split."""
     return rivals.identity_groups(Inputs(spark, data_dir).results)
+
+
+def similar_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each athlete the five of the same gender who rank closest in start time, top speeds and early pace."""
+    shares = F.sort_array(F.collect_list(F.struct("metric", "share_faster")))["share_faster"]
+    points = athlete_vs_field(spark, data_dir).groupBy("name", "gender").agg(shares.alias("point"))
+    complete = points.where(F.size("point") == len(TIME_FIGURES))
+    return nearest_neighbours(complete, "gender", len(TIME_FIGURES), SIMILAR_ATHLETES)

@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lapwise.operators import alerts, profiling
 from lapwise.operators.correlation import correlations
 from lapwise.operators.histograms import discrete_histogram, histogram
+from lapwise.operators.neighbours import nearest_neighbours
 from lapwise.operators.quantiles import USUAL_QUANTILES, exact_quantiles, value_counts
-from lapwise.plans import field, profile
+from lapwise.plans import field, profile, rivals
 from tests.support.compare import records, run_sql, values
 from tests.support.tables import read_rows
 
@@ -138,6 +140,60 @@ def test_alerts_find_what_was_planted(spark):
     }
 
 
+def test_associations_survive_many_categories_and_small_pairs_raise_no_alert(spark):
+    table = spark.range(6000).selectExpr(
+        "concat('cup', id % 500) AS cup",
+        "concat('year', id % 10) AS year",
+        "if(id < 20, concat('mark', id % 2), NULL) AS mark",
+        "concat('1:0', id % 9, '.5') AS clock",
+    )
+    pairs = alerts.alerts(table).where("measure = 'cramers_v' AND other_column = 'year'")
+    assert values(pairs, "column_name", "n", "alert") == [("cup", 6000, "strongly_associated"), ("mark", 20, None)]
+
+
+def test_profile_alerts_describe_the_combined_table(spark, small_dir):
+    found = profile.profile_alerts(spark, small_dir).toPandas()
+    types = dict(zip(found.column_name, found.inferred_type))
+    assert [types[column] for column in ("event", "lap_2_laptime", "lap_9_elapsedtime")] == ["categorical", "numeric", "time"]
+    assert len(types) == 153 and "event" in set(found[found.measure == "cramers_v"].column_name)
+
+
+def test_ten_million_bins_are_shared_among_tasks(spark):
+    bins = discrete_histogram(grouped(spark, {"a": [1, 10_000_000]}), ["group"])
+    tasks = bins.groupBy(F.spark_partition_id()).agg(F.count("*").alias("bins"), F.sum("bin").alias("sum")).toPandas()
+    assert (tasks.bins.sum(), tasks["sum"].sum()) == (10_000_000, 5_000_000 * 10_000_001)
+    assert tasks.bins.max() < 3_000_000
+
+
+def test_an_impossible_number_of_bins_names_its_group(spark):
+    with pytest.raises(Exception, match="Too many bins.*Ada"):
+        histogram(grouped(spark, {"Ada": [-1e9, 7.0, 7.01, 7.02, 7.03, 7.04]}), ["group"]).collect()
+
+
+def test_neighbours_are_nearly_always_the_true_ones(spark):
+    chance = np.random.default_rng(5)
+    points = np.vstack([chance.random((2000, 4)), np.zeros((9, 4)), np.ones((4, 4))])
+    groups = ["w"] * 2009 + [None] * 3 + ["m"]
+    table = spark.createDataFrame(pa.table({"name": np.arange(len(points)), "gender": groups, "point": points.tolist()}))
+    found = nearest_neighbours(table, "gender", 4, 5).toPandas().sort_values(["name", "neighbour_rank"])
+    assert found.groupby("name").neighbour_rank.apply(list).tolist() == [[1, 2, 3, 4, 5]] * 2009 + [[1, 2]] * 3
+    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(points[found.name] - points[found.neighbour], axis=1))
+    fifth = np.array([np.sort(np.linalg.norm(points[:2009] - point, axis=1))[5] for point in points])
+    assert (found.distance <= fifth[found.name] + 1e-9).mean() > 0.98
+
+
+def test_similar_athletes_are_close_in_their_shares(spark, small_dir):
+    shares = run_sql("athlete_vs_field", small_dir).to_pandas().pivot(index=["gender", "name"], columns="metric", values="share_faster")
+    expected = [
+        (name, rank, pytest.approx(distance))
+        for _, field_shares in shares.dropna().groupby("gender", dropna=False)
+        for (_, name), own in field_shares.iterrows()
+        for rank, distance in enumerate(np.sort(np.linalg.norm(field_shares - own, axis=1))[1:6], 1)
+    ]
+    found = values(rivals.similar_athletes(spark, small_dir), "name", "neighbour_rank", "distance")
+    assert found and found == sorted(expected, key=lambda row: row[:2])
+
+
 def test_cramers_v_matches_the_textbook_formula(spark):
     chance = np.random.default_rng(4)
     first = chance.integers(0, 4, 600)
