@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from lapwise.jobs import JOBS
+from lapwise.plans.dashboard import published_profiles
+from lapwise.plans.exports import clean_folder
+from lapwise.plans.models import Cohort
 from lapwise.session import build_session
+from lapwise.sources.warehouse import DATASETS
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -16,21 +20,38 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _cohort(text: str) -> Cohort:
+    return Cohort(*text.split(","))
+
+
+# Beside the jobs over input tables, those that start from a folder of another kind.
+COMMANDS = {**JOBS, "clean_folder": clean_folder, "published_profiles": published_profiles}
+
+# The command-line form of each parameter that a job may have.
+_ARGUMENTS = {
+    "folder": {"help": "the folder to read"},
+    "data_dir": {"help": "the folder of the input tables"},
+    "--out-dir": {"required": True, "help": "the folder of the tables that the job keeps"},
+    "--name": {"help": "only this athlete, written as in the results"},
+    "--dataset": {"choices": DATASETS},
+    "--event": {"help": "the event's standard title"},
+    "--start-pos": {"type": int, "help": "the start lane"},
+    "--position-change": {"type": int, "help": "positions gained in one lap"},
+    "--cohort": {"type": _cohort, "metavar": "SEASON,EVENT,GENDER", "help": "the races to learn from"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "when the new rows begin"},
+    "--files-per-batch": {"type": int, "help": "how many new files make one batch"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapwise", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        if "name" in parameters:
-            command.add_argument("--name", help="only this athlete, written as in the results")
-        if "out_dir" in parameters:
-            command.add_argument("--out-dir", required=True, help="the folder of the tables that the job keeps")
-        if "since" in parameters:
-            command.add_argument("--since", type=datetime.fromisoformat, required=True, help="when the new rows begin")
-        if "files_per_batch" in parameters:
-            command.add_argument("--files-per-batch", type=int, help="how many new files make one batch")
+        for argument, details in _ARGUMENTS.items():
+            if argument.lstrip("-").replace("-", "_") in parameters:
+                command.add_argument(argument, default=argparse.SUPPRESS, **details)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print if it isn't saved")
         command.add_argument("--master", help="the Spark master, if not run with spark-submit")
@@ -41,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = _parser().parse_args(argv)
-    job = JOBS[arguments.job]
+    job = COMMANDS[arguments.job]
     passed = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
     result = job(build_session(arguments.master, dict(arguments.conf)), **passed)
     if arguments.save:

@@ -3,6 +3,7 @@ import pytest
 from lapwise.cli import main
 from lapwise.jobs import JOBS
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.tables import result, split
 
 
 def test_help_lists_every_job(capsys):
@@ -16,6 +17,13 @@ def test_a_result_can_be_saved(spark, small_dir, out_dir):
     assert_same_rows(spark.read.parquet(out_dir), run_sql("races_per_athlete", small_dir))
 
 
+def test_a_model_cohort_can_be_chosen(spark, tables, out_dir):
+    race = {"season": "2001-2002", "event": "500m", "gender": "m"}
+    data_dir = tables(race_results=[result(1, place="1", **race)], race_splits=[split(n, n, **race) for n in (1, 2)])
+    main(["model_features", data_dir, "--cohort", "2001-2002,500m,m", "--save", out_dir])
+    assert spark.read.parquet(out_dir).count() == 1
+
+
 def test_jobs_that_keep_tables_need_a_folder_for_them(spark, small_dir, out_dir, capsys):
     with pytest.raises(SystemExit):
         main(["stream_new_rounds", small_dir])
