@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.columns import boxed, unboxed
-from lapwise.llm.joins import broadcast_if_small
 from lapwise.llm.tasks import as_bytes, per_row
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import broadcast_if_small, lookup
 from lapwise.sources.workspace import materialize
 
 # A random number per byte. Sums have 16 bits, so a byte has left the hash 16 shifts later.

@@ -1,16 +1,9 @@
 """Column expressions and projections that the operators share. None of them runs Python on the executors."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body or a lambda in it uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

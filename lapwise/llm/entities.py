@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapwise.llm.columns import let
+from lapwise.functions.text import bind
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -65,7 +65,7 @@ class Dice:
                 .when(char.rlike(r"\p{IsGreek}"), _SPOKEN[8])
                 .when(char.rlike(r"[\p{L}\p{N}]"), _SPOKEN[3])
             )
-            return let(
+            return bind(
                 F.coalesce(own, nearest, char),
                 lambda alphabet: alphabet.substr(self.roll(place, F.length(alphabet)) + 1, F.lit(1)),
             )
@@ -101,7 +101,7 @@ def _draw_phone(value: Column, dice: Dice) -> Column:
 def _draw_card(value: Column, dice: Dice) -> Column:
     """The network's digit, new digits, and the one last digit that passes the Luhn check."""
     body = F.concat(F.left(value, F.lit(1)), dice.redraw(F.substr(value, F.lit(3)), _HEX))
-    endings = let(body, lambda digits: F.transform(F.lit(list(_DIGITS)), lambda last: F.concat(digits, last)))
+    endings = bind(body, lambda digits: F.transform(F.lit(list(_DIGITS)), lambda last: F.concat(digits, last)))
     return F.filter(endings, _is_card)[0]
 
 
@@ -124,7 +124,7 @@ def _draw_iban(value: Column, dice: Dice) -> Column:
         check = 98 - _iban_remainder(F.concat(country, F.lit("00"), account))
         return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
-    return let(dice.redraw(F.substr(value, F.lit(5)), _ASCII), completed)
+    return bind(dice.redraw(F.substr(value, F.lit(5)), _ASCII), completed)
 
 
 def _draw_ipv4(value: Column, dice: Dice) -> Column:

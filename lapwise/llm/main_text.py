@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.columns import text_or_empty, unboxed
-from lapwise.llm.joins import broadcast_if_small
 from lapwise.llm.page_tokens import ARTICLE, FURNITURE, HEADINGS, NAMED_FURNITURE, Tokenizer
 from lapwise.llm.tasks import Memo, as_unicode, flat_map
 from lapwise.llm.wrappers import GROUP, SLOT, Term, build, dump, generalise, page_expression, parse, trim
+from lapwise.operators.relational import broadcast_if_small
 from lapwise.sources.workspace import materialize
 
 _PROSE_TAGS = {SLOT[0], "blockquote", "dl", "figure", "ol", "p", "pre", "ul", *HEADINGS}

@@ -27,11 +27,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.columns import boxed, let, unboxed
-from lapwise.llm.joins import broadcast_if_small
+from lapwise.functions.text import bind
+from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.tasks import as_bytes, per_row
 from lapwise.operators.graphs import components
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import broadcast_if_small, lookup
 from lapwise.sources.workspace import materialize, release
 
 _HASHES = pa.list_(pa.int64())
@@ -148,7 +148,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         .distinct()
         .join(side("other", "sketch"), "other")
         .join(side("node", "sketch", "text"), "node")
-        .where(let(union_sketch, promising))
+        .where(bind(union_sketch, promising))
         .join(side("other", "text"), "other")
         .select("node", "other", per_row(similarity.links, pa.bool_())("node_text", "other_text").alias("linked"))
         .selectExpr("node AS source", "explode(if(linked, array(other), array())) AS target")

@@ -11,7 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.columns import boxed, let, text_or_empty, unboxed
+from lapwise.functions.text import bind
+from lapwise.llm.columns import boxed, text_or_empty, unboxed
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -86,7 +87,7 @@ def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Col
             | (key(item) == key(F.get(ordered, place + 1))),
         )
 
-    return let(F.sort_array(items), among)
+    return bind(F.sort_array(items), among)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -130,7 +131,7 @@ def _counts(text: Column, stop_words: Iterable[str]) -> Column:
 
     all_words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
     lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return let(all_words, lambda words: let(lines_with_words, lambda lines: of(words, lines)))
+    return bind(all_words, lambda words: bind(lines_with_words, lambda lines: of(words, lines)))
 
 
 def assessment(
@@ -142,7 +143,7 @@ def assessment(
         failed = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules)).cast("array<string>")
         return F.struct(counts.alias("counts"), F.array_compact(failed).alias("failed_rules"))
 
-    return let(_counts(text_or_empty(text), stop_words), judged)
+    return bind(_counts(text_or_empty(text), stop_words), judged)
 
 
 def assess(

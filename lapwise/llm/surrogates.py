@@ -10,13 +10,14 @@ Everything is built-in column functions and joins. Only documents with a finding
 
 import hmac
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.columns import boxed, let, text_or_empty, unboxed
+from lapwise.functions.text import bind
+from lapwise.llm.columns import boxed, text_or_empty, unboxed
 from lapwise.llm.entities import GIVEN_NAMES, KINDS, NAME, PATTERNED_KINDS, TITLES, Dice, Kind, characters
+from lapwise.operators.relational import union_all
 from lapwise.sources.workspace import materialize, release, supersede
 
 _ATTEMPTS_PER_PASS = 3
@@ -44,7 +45,7 @@ def _name_words(text: Column) -> Column:
     """The words of a text's full names, as alternatives of a pattern; null if there are none."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(_START + _PERSON + _END), 0), " ")
     words = F.array_except(F.regexp_extract_all(people, F.lit(NAME.pattern), 0), F.lit(TITLES))
-    return let(words, lambda found: F.when(F.size(found) > 0, F.array_join(found, "|")))
+    return bind(words, lambda found: F.when(F.size(found) > 0, F.array_join(found, "|")))
 
 
 def _mention_pattern(name_words: Column) -> Column:
@@ -62,7 +63,7 @@ def _parsed(mention: Column) -> Column:
             fits = (surface != "") & (kind.is_valid(value) if kind.is_valid else F.lit(True))
             return F.when(fits, F.struct(F.lit(kind.name).alias("kind"), surface.alias("surface"), value.alias("value")))
 
-        return let(F.regexp_extract(mention, f"^(?:{kind.lead})({kind.pattern})$", 1), described)
+        return bind(F.regexp_extract(mention, f"^(?:{kind.lead})({kind.pattern})$", 1), described)
 
     return F.coalesce(*map(as_kind, KINDS))
 
@@ -174,4 +175,4 @@ def replace_with_surrogates(docs: DataFrame, secret: str, *, id_column: str = "d
         boxed(docs.where(~has_finding), text=F.col(text_column), entities=F.expr(_NO_ENTITIES)),
     ]
     outputs = {text_column: F.col("text"), "entities": F.col("entities"), "n_entities": F.size("entities").cast("long")}
-    return unboxed(reduce(DataFrame.unionByName, parts), outputs)
+    return unboxed(union_all(parts), outputs)

@@ -61,7 +61,7 @@ def test_lines_copies_and_odd_rows(spark):
 
 
 def test_job_removes_what_one_pass_over_a_set_of_chunks_would(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr("lapwise.llm.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("lapwise.operators.relational.BROADCAST_BYTES", -1)
     seen, found = set(), values(jobs.deduplicated_texts(spark, medium_dir), "doc_id", "text", "removed")
     texts = values(spark.read.parquet(f"{medium_dir}/documents.parquet"), "doc_id", "text")
     for (_, text), (_, left, removed) in zip(texts, found, strict=True):

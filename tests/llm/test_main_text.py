@@ -77,7 +77,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
 
 
 def test_wrappers_extract_held_out_pages_and_ignore_partitioning(spark, monkeypatch):
-    monkeypatch.setattr("lapwise.llm.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("lapwise.operators.relational.BROADCAST_BYTES", -1)
     made = [(number, f"https://{layout}.example/{number}", *site_page(layout, number)) for layout in LAYOUTS for number in range(60)]
     pages = pages_table(spark, [page[:3] for page in made])
     learnt = main_text.infer_wrappers(pages.where("page_id >= 30"))

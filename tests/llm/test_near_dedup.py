@@ -71,5 +71,5 @@ def test_no_rows_and_impossible_settings(spark):
 
 
 def test_job_matches_sql(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr("lapwise.llm.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("lapwise.operators.relational.BROADCAST_BYTES", -1)
     assert_same_rows(jobs.near_duplicates(spark, medium_dir), run_sql("near_duplicates", medium_dir))
