@@ -27,6 +27,9 @@ from lapwise.sources.workspace import materialize
 _PROSE_TAGS = {SLOT[0], "blockquote", "dl", "figure", "ol", "p", "pre", "ul", *HEADINGS}
 # How much more text counts if its markup calls it the article, and how much less if it sounds like furniture.
 _MARKUP_WEIGHT = 10
+# A box is the article, and not just part of it, if it has this many times the prose that stands beside it.
+_BOX_ADVANTAGE = 4
+_LINK_SHARE = 0.8
 
 _PARTS_PER_HOST = 1024
 _LAYOUTS_IN_MEMORY = 512
@@ -72,20 +75,28 @@ def _weigh(term: Term, weights: dict[Term, float]) -> None:
 
 
 def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
-    """Follow the heaviest box inwards until its neighbours are prose too; a headline passed on the way belongs to it."""
+    """Follow the heaviest box inwards until its neighbours are prose too. A headline on the way belongs to it."""
+
+    def headlines(terms: list[Term]) -> list[Term]:
+        return [inner for term in terms for inner in term.walk() if inner.label[0] == "h1" and inner in weights]
+
     term, headline = page, []
     while term.label[0] != "article":
         parts = [part for part in _parts(term) if part in weights]
         boxes = [part for part in parts if not _is_prose(part, term)]
         heaviest = max(boxes, key=weights.get, default=None)
-        if heaviest is None or sum(box.label == heaviest.label and box.label[1] != "" for box in boxes) > 1:
+        if heaviest is None or (heaviest.label[2] != ARTICLE and _is_one_of_several(heaviest, boxes, term)):
             break
-        prose = sum(weights[part] * part.seen / term.seen for part in parts if _is_prose(part, term) and part.label[0] != "h1")
-        if weights[heaviest] <= 4 * prose or (heaviest.seen > term.seen and heaviest.label[2] != ARTICLE):
+        prose = [part for part in parts if _is_prose(part, term) and part.label[0] != "h1"]
+        if weights[heaviest] <= _BOX_ADVANTAGE * sum(weights[part] * part.seen / term.seen for part in prose):
             break
-        before = parts[: parts.index(heaviest)]
-        term, headline = heaviest, [part for part in before if part.label[0] == "h1" and weights[part]] or headline
-    return [term] if any(inner.label[0] == "h1" and inner in weights for inner in term.walk()) else [*headline, term]
+        passed = [found for found in headlines(parts[: parts.index(heaviest)]) if weights[found]]
+        term, headline = heaviest, passed[-1:] or headline
+    return [term] if headlines([term]) else [*headline, term]
+
+
+def _is_one_of_several(box: Term, boxes: list[Term], parent: Term) -> bool:
+    return box.seen > parent.seen or (box.label[1] != "" and sum(other.label == box.label for other in boxes) > 1)
 
 
 def _content(term: Term, weights: dict[Term, float]) -> Iterator[int]:
@@ -101,7 +112,7 @@ def _content(term: Term, weights: dict[Term, float]) -> Iterator[int]:
 
 
 def _mostly_links(term: Term) -> bool:
-    return sum(5 * slot.link_chars - 4 * slot.chars for slot in term.walk()) > 0
+    return sum(slot.link_chars - _LINK_SHARE * slot.chars for slot in term.walk()) > 0
 
 
 def _main_text(page: Term, blocks: list[str]) -> str:

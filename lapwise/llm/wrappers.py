@@ -16,7 +16,7 @@ import xxhash
 from lapwise.llm.page_tokens import CLOSE, OPEN, PLAIN
 
 SLOT, GROUP, PAGE = (("#text", "", PLAIN), ("#group", "", PLAIN), ("#page", "", PLAIN))
-_LAYOUT_TAGS = {"center", "div", "section", "table", "td", "tr"}
+_LAYOUT_TAGS = {GROUP[0], "center", "div", "section", "table", "td", "tr"}
 _LONGEST_GROUP = 4
 _LOOKAHEAD = 8
 
@@ -61,15 +61,26 @@ class Term:
         return f"({inner}){mark}" if mark else inner
 
 
+def _is_nameless(term: Term) -> bool:
+    return not term.label[1] and term.label[0] in _LAYOUT_TAGS
+
+
+def _contents(term: Term) -> dict[tuple, bool]:
+    """The labels inside a term, seen through nameless ones, and whether each is required."""
+    found: dict[tuple, bool] = {}
+    for part in term.body:
+        for label, required in (_contents(part) if _is_nameless(part) else {part.label: True}).items():
+            found[label] = found.get(label, False) or (required and not part.optional)
+    return found
+
+
 def _alike(term: Term, other: Term) -> bool:
-    """Whether two terms are the same part of a template. Nameless layout elements are told apart by their contents."""
-    if term.label != other.label:
-        return False
-    if term.label != GROUP and (term.label[1] or term.label[0] not in _LAYOUT_TAGS):
-        return True
-    own, theirs = ({part.label for part in each.body} for each in (term, other))
-    required = {part.label for each in (term, other) for part in each.body if not part.optional}
-    return len(own & theirs) >= max(1, len(required - (own & theirs)))
+    """Whether two terms are the same part of a template. Nameless ones are told apart by their contents."""
+    if term.label != other.label or not _is_nameless(term):
+        return term.label == other.label
+    own, theirs = _contents(term), _contents(other)
+    lacking = sum(required for label, required in (own | theirs).items() if (label in own) != (label in theirs))
+    return len(own.keys() & theirs.keys()) >= max(1, lacking)
 
 
 def _all_alike(terms: list[Term], others: list[Term]) -> bool:
