@@ -51,7 +51,8 @@ def _with_features(starters: DataFrame) -> DataFrame:
         .selectExpr("name", "season", *(f"coalesce(sum({name}) {earlier}, 0) AS {name}" for name in totals))
     )
     traits = (f"{trait} AS {name}" for name, trait in _TRAITS.items())
-    known = materialize(lookup(starters, records, ["name", "season"]).selectExpr(*starters.columns, *traits), "starters")
+    known = lookup(starters, records, ["name", "season"]).selectExpr(*starters.columns, *traits)
+    known = materialize(known, "starter-traits")
     fields = known.groupBy(*RACE_KEY).agg(
         F.expr("count(*) AS field_size"), *(F.expr(f"avg({name}) AS field_{name}") for name in _TRAITS)
     )

@@ -60,7 +60,8 @@ def site_pages(pages: DataFrame, kinds: Sequence[str] | None = None, tables_of:
     def read(html: Column) -> Column:
         return markup.contents(F.when(kind.isin(*LINKING_KINDS, *tables_of), html).otherwise(""), **wanted)
 
-    return current_pages(pages, read, kinds).selectExpr("* EXCEPT (content)", "content.*").withColumnRenamed("links", "content")
+    parsed = current_pages(pages, read, kinds).selectExpr("* EXCEPT (content)", "content.*")
+    return parsed.withColumnRenamed("links", "content")
 
 
 def _links_where(linked: DataFrame, test: str) -> DataFrame:
@@ -184,4 +185,5 @@ def archive_entries(pages: DataFrame, reached: DataFrame) -> DataFrame:
         .agg(F.expr("max(page_id) AS page_id"), F.expr("count(*) AS pages"))
     )
     bodies = pages.where(f"kind IN ('round', 'split') AND {GOOD_FETCH}").select("page_id", "html")
-    return bodies.join(broadcast_if_small(materialize(names, "archive-names"), F.octet_length("file_name") + 64), "page_id")
+    names = broadcast_if_small(materialize(names, "archive-names"), F.octet_length("file_name") + 64)
+    return bodies.join(names, "page_id")

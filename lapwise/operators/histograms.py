@@ -38,7 +38,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], bins: int | None = None) ->
     if bins is None:
         counts = with_quartiles(counts, keys)
     margin = f"if(smallest = largest, {TICKS_PER_UNIT / 2}D, 0D)"
-    too_many = f"raise_error(concat('Too many bins for ', to_json(struct({', '.join(keys)})), ': a value lies far out'))"
+    group = f"to_json(struct({', '.join(keys)}))"
+    too_many = f"raise_error(concat('Too many bins for ', {group}, ': a value lies far out'))"
     filled = (
         counts.selectExpr(
             "*", f"min(value) {whole_group(keys)} AS smallest", f"max(value) {whole_group(keys)} AS largest"
@@ -88,6 +89,7 @@ def _with_empty_bins(filled: DataFrame, keys: Sequence[str], first: str, last: s
         )
         .selectExpr("*", f"explode(sequence(bigint(from_bin), to_bin, {_BINS_PER_BLOCK})) AS block")
         .repartition(shuffle_partitions(filled.sparkSession), *keys, F.expr(f"block DIV {_BINS_PER_BLOCK}"))
-        .selectExpr("*", f"explode(sequence(int(block), int(least(block + {_BINS_PER_BLOCK - 1}, to_bin)))) AS each_bin")
+        .selectExpr("*", f"int(least(block + {_BINS_PER_BLOCK - 1}, to_bin)) AS block_end")
+        .selectExpr("*", "explode(sequence(int(block), block_end)) AS each_bin")
         .withColumns({"n": F.expr("if(each_bin = bin, n, 0)"), "bin": F.col("each_bin")})
     )

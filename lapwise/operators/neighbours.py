@@ -43,9 +43,11 @@ def nearest_neighbours(points: DataFrame, group: str, dimensions: int, k: int) -
     band = F.shiftright("z", max(0, dimensions * _BITS - _BAND_BITS))
     placed = materialize(_on_curves(points, dimensions).withColumn("band", band), "curves")
     bands = with_ranks(placed.groupBy(*curve, "band").agg(F.expr("count(*) AS n")), curve, "band")
-    stretches = bands.selectExpr(*curve, "band", f"least(below, greatest(total - {_STRETCH}, 0)) DIV {_STRETCH} AS stretch")
+    stretch = f"least(below, greatest(total - {_STRETCH}, 0)) DIV {_STRETCH} AS stretch"
+    stretches = bands.selectExpr(*curve, "band", stretch)
 
-    around = f"PARTITION BY {group}, curve, stretch ORDER BY z, name ROWS BETWEEN {REACH} PRECEDING AND {REACH} FOLLOWING"
+    frame = f"ROWS BETWEEN {REACH} PRECEDING AND {REACH} FOLLOWING"
+    around = f"PARTITION BY {group}, curve, stretch ORDER BY z, name {frame}"
     squares = " + ".join(f"pow(point[{axis}] - other.point[{axis}], 2)" for axis in range(dimensions))
     others = "filter(nearby, other -> other.name != name)"
     measured = f"transform({others}, other -> struct(sqrt({squares}) AS distance, other.name AS neighbour))"

@@ -44,7 +44,7 @@ class LapTallies(NamedTuple):
 
 def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
     def kept(column: str) -> str:
-        cases = (f"WHEN '{name}' THEN {columns[column]}" for name, (_, columns) in _TALLIES.items() if column in columns)
+        cases = (f"WHEN '{name}' THEN {keeps[column]}" for name, (_, keeps) in _TALLIES.items() if column in keeps)
         return f"CASE tally {' '.join(cases)} END AS {column}"
 
     belongs_to = ", ".join(f"if({_TALLIES[name][0]}, '{name}', NULL)" for name in wanted)

@@ -18,7 +18,10 @@ from lapwise.sources.workspace import concurrently, materialize
 _PROFILE_COLUMNS = ("result_id", "name", "event", "start_pos", "place", "qual", "lap_1_laptime", "lap_1_position")
 
 # The selections that are answered for all athletes after publishing.
-STANDARD_SELECTIONS = ({"dataset": "full", "event": "1500m", "start_pos": 2, "position_change": 2}, {"dataset": "light"})
+STANDARD_SELECTIONS = (
+    {"dataset": "full", "event": "1500m", "start_pos": 2, "position_change": 2},
+    {"dataset": "light"},
+)
 
 
 def athlete_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,9 +129,9 @@ def read_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] | N
     before = "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n - first AS shift"
     blocks = texts.groupBy("file_id", "block").agg(F.expr("count(*) AS n"), F.expr("min(serial) AS first"))
     blocks = materialize(blocks.selectExpr("file_id", "block", before), "csv-blocks")
-    numbered = texts.join(blocks, ["file_id", "block"]).selectExpr("file_id", "int(serial + shift) AS line_index", "line")
+    numbered = texts.join(blocks, ["file_id", "block"]).withColumn("line_index", F.expr("int(serial + shift)"))
     headers = numbered.where("line_index = 0").selectExpr("file_id", "line AS header")
-    layouts = materialize(_with_layout(files.select("file_id").join(headers, "file_id", "left"), columns), "csv-layouts")
+    layouts = materialize(_with_layout(files.drop("path").join(headers, "file_id", "left"), columns), "csv-layouts")
     lines = union_all([numbered.join(layouts, "file_id"), layouts.where("header IS NULL")])
     return _parsed(lines, ["file_id"], columns)
 

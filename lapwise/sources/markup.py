@@ -71,8 +71,8 @@ def _whole_entity(found: re.Match) -> str:
 class _Element:
     """An element; its text is the page's text pieces from ``start`` up to ``end``.
 
-    ``menus`` has the classes of the divs that it is or lies in, and ``context`` the nearest element of some other
-    tags around it, so that nothing ever has to walk up the tree.
+    ``menus`` has the menu classes of the divs that it is or lies in, and ``context`` the nearest element of some
+    other tags around it, so that nothing ever has to walk up the tree.
     """
 
     def __init__(self, tag: str, markup: str, parent: "_Element | None", start: int):
@@ -81,8 +81,8 @@ class _Element:
         self.children: list[_Element] = []
         self.context: dict[str, _Element] = {}
         self.menus: frozenset[str] = parent.menus if parent else frozenset()
-        if tag == "div" and markup and not self.menus.issuperset(own := _MENU_CLASSES.intersection(self.classes())):
-            self.menus |= own
+        if tag == "div" and markup:
+            self.menus |= _MENU_CLASSES.intersection(self.classes())
 
     def get(self, attribute: str) -> str | None:
         for name, *value in _ATTRIBUTE.findall(self.markup):
@@ -232,9 +232,10 @@ def _grid_type(*cell_fields: str) -> pa.DataType:
 
 _TEXTS = pa.list_(pa.string())
 _LINK = pa.struct({**dict.fromkeys(("tag", "target", "text"), pa.string()), "menus": _TEXTS, "grouped": pa.bool_()})
+_RACE_TABLE = pa.struct({"headers": _TEXTS, "lines": _grid_type("text", "link_text", "href")})
 _READERS = {
     "links": (_links, pa.list_(_LINK)),
-    "race_tables": (_race_tables, pa.list_(pa.struct({"headers": _TEXTS, "lines": _grid_type("text", "link_text", "href")}))),
+    "race_tables": (_race_tables, pa.list_(_RACE_TABLE)),
     "lap_grid": (_lap_grid, pa.struct({"columns": pa.int32(), "lines": _grid_type("span_text", "other_text")})),
 }
 

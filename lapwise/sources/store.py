@@ -140,7 +140,8 @@ class Store:
         folder = f"{self.path}/{number:08d}-{action}" + (f"-{tag}" if tag else "")
         rows, subfolders = self._on_disk(rows, number), list(self.partition_by)
         if action == "compact":
-            rows, subfolders = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket"), ["_bucket", *subfolders]
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            subfolders.insert(0, "_bucket")
         (
             rows.write.format(self.file_format.source)
             .options(**self.file_format.write_options)

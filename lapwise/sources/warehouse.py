@@ -30,7 +30,7 @@ class Warehouse:
         return Store(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by])
 
     def live_table(self, name: str, schema: StructType, *key: str, bucket_by: str | None = None) -> KeyedStore:
-        """A table that a stream updates by ``key``. It compacts itself, in buckets of a key column: the first by default."""
+        """A stream's table, updated by ``key``. It compacts itself, by default in buckets of its first column."""
         return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by or key[0]], key=key)
 
     @property

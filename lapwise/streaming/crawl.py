@@ -81,9 +81,9 @@ def stream_round_pages(
 
     def take(batch: DataFrame, tag: str) -> None:
         held = table.read_keys(batch).groupBy("url").agg(F.expr("max(struct(fetched_at, page_id)) AS held"))
-        is_round = F.col("kind") == "round"
-        fetches = [pages.read_fetches(batch.where(is_round), markup.race_tables), pages.unread_fetches(batch.where(~is_round))]
-        newer = lookup(pages.latest_fetches(union_all(fetches)), held, ["url"], "left").where(
+        rounds = pages.read_fetches(batch.where("kind = 'round'"), markup.race_tables)
+        others = pages.unread_fetches(batch.where("kind != 'round'"))
+        newer = lookup(pages.latest_fetches(union_all([rounds, others])), held, ["url"], "left").where(
             "held IS NULL OR struct(fetched_at, page_id) > held"
         )
         lines = pages.athlete_lines(newer.select("url", "fetched_at", "page_id", "content"), keep_empty=True)

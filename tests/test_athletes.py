@@ -90,15 +90,13 @@ def test_published_data_sets_give_the_answers_of_the_raw_stores(spark, rough_dir
     names = {row["name"] for row in stores["race_results"]}
     asked = [{"name": name, **selection} for name in names for selection in dashboard.STANDARD_SELECTIONS]
     data_dir = tables(**stores, profile_requests=[{"request_id": n, **request} for n, request in enumerate(asked)])
-    expected = [
-        {"dataset": dataset, **row}
-        for dataset in ("full", "light")
-        for row in records(
-            run_sql("answer_profile_requests", data_dir, {"profile_requests": f"dataset = '{dataset}'"}).drop(["requests"])
-        )
-    ]
+    expected = []
+    for dataset in ("full", "light"):
+        answers = run_sql("answer_profile_requests", data_dir, {"profile_requests": f"dataset = '{dataset}'"})
+        expected += [{"dataset": dataset, **row} for row in records(answers.drop(["requests"]))]
     assert_same_rows(dashboard.serve_published_profiles(spark, data_dir, out_dir), expected)
 
     name, saved = expected[-1]["name"], str(tmp_path / "one")
     main(["published_profiles", out_dir, "--dataset", "light", "--name", name, "--start-pos", "99", "--save", saved])
-    assert_same_rows(spark.read.parquet(saved), [row for row in expected if (row["dataset"], row["name"]) == ("light", name)])
+    own = [row for row in expected if (row["dataset"], row["name"]) == ("light", name)]
+    assert_same_rows(spark.read.parquet(saved), own)

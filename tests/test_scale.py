@@ -71,7 +71,8 @@ def test_ingest_parses_pages_once_and_shuffles_no_html(spark, small_dir, plan, m
         JOBS[job](spark, small_dir)
         with_html = [text for text in map(plan, written) if "html:string" in text]
     parsing, *others = with_html
-    assert parsing.count("read_markup(") == 1 and "Exchange" not in parsing.split("read_markup(")[1].split("FileScan")[0]
+    assert parsing.count("read_markup(") == 1
+    assert "Exchange" not in parsing.split("read_markup(")[1].split("FileScan")[0]
     if job == "archive_raw_pages":
         assert len(others) == 1 and "BroadcastHashJoin" in others[0] and "Exchange hash" not in others[0]
     else:

@@ -154,7 +154,7 @@ def test_associations_survive_many_categories_and_small_pairs_raise_no_alert(spa
 def test_profile_alerts_describe_the_combined_table(spark, small_dir):
     found = profile.profile_alerts(spark, small_dir).toPandas()
     types = dict(zip(found.column_name, found.inferred_type))
-    assert [types[column] for column in ("event", "lap_2_laptime", "lap_9_elapsedtime")] == ["categorical", "numeric", "time"]
+    assert (types["event"], types["lap_2_laptime"], types["lap_9_elapsedtime"]) == ("categorical", "numeric", "time")
     assert len(types) == 153 and "event" in set(found[found.measure == "cramers_v"].column_name)
 
 
@@ -174,16 +174,17 @@ def test_neighbours_are_nearly_always_the_true_ones(spark):
     chance = np.random.default_rng(5)
     points = np.vstack([chance.random((2000, 4)), np.zeros((9, 4)), np.ones((4, 4))])
     groups = ["w"] * 2009 + [None] * 3 + ["m"]
-    table = spark.createDataFrame(pa.table({"name": np.arange(len(points)), "gender": groups, "point": points.tolist()}))
+    table = spark.createDataFrame(pa.table({"name": range(len(points)), "gender": groups, "point": points.tolist()}))
     found = nearest_neighbours(table, "gender", 4, 5).toPandas().sort_values(["name", "neighbour_rank"])
     assert found.groupby("name").neighbour_rank.apply(list).tolist() == [[1, 2, 3, 4, 5]] * 2009 + [[1, 2]] * 3
-    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(points[found.name] - points[found.neighbour], axis=1))
+    assert np.allclose(found.distance, np.linalg.norm(points[found.name] - points[found.neighbour], axis=1))
     fifth = np.array([np.sort(np.linalg.norm(points[:2009] - point, axis=1))[5] for point in points])
     assert (found.distance <= fifth[found.name] + 1e-9).mean() > 0.98
 
 
 def test_similar_athletes_are_close_in_their_shares(spark, small_dir):
-    shares = run_sql("athlete_vs_field", small_dir).to_pandas().pivot(index=["gender", "name"], columns="metric", values="share_faster")
+    shares = run_sql("athlete_vs_field", small_dir).to_pandas()
+    shares = shares.pivot(index=["gender", "name"], columns="metric", values="share_faster")
     expected = [
         (name, rank, pytest.approx(distance))
         for _, field_shares in shares.dropna().groupby("gender", dropna=False)

@@ -137,7 +137,8 @@ def test_top_values_break_ties_by_text(spark, data_dir):
 
 def test_deviation_and_limit_judge_laps_differently(spark, tables):
     results = [result(n, start_pos=1) for n in range(20)] + [result(20, start_pos=2)]
-    data_dir = tables(race_results=results, race_splits=[split(1, 1, ("1", "9.0"), ("2", "30.0")), split(2, 2, (), ("1", "7.8"))])
+    lines = [split(1, 1, ("1", "9.0"), ("2", "30.0")), split(2, 2, (), ("1", "7.8"))]
+    data_dir = tables(race_results=results, race_splits=lines)
     found = JOBS["laptime_deviation_filter"](spark, data_dir).where("result_id >= 19")
     centre, spread = (approx(statistic([9.0] * 20 + [30.0])) for statistic in (mean, stdev))
     assert values(found) == [
