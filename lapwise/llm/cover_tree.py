@@ -26,6 +26,7 @@ _DATA_LEAF_SIZE = 32
 # Bounds are doubles; this share of the largest possible score is added to make up for their rounding.
 _ROUNDING = 1e-6
 _NO_SCORE = np.iinfo(np.int64).min
+_WINNERS = "query_id long, id long, score long"
 
 
 class CoverTree:
@@ -61,7 +62,8 @@ class CoverTree:
         reach, uncovered, balls = squares.max() / _BASE**2, np.ones(len(offsets), bool), []
         for centre in range(len(offsets)):
             if uncovered[centre]:
-                ball = np.flatnonzero(uncovered & (squares - 2 * (offsets @ offsets[centre]) <= reach - squares[centre]))
+                from_centre = squares - 2 * (offsets @ offsets[centre]) + squares[centre]
+                ball = np.flatnonzero(uncovered & (from_centre <= reach))
                 uncovered[ball] = False
                 balls.append(ball)
         return balls
@@ -186,8 +188,8 @@ def top_inner_products(
         raise ValueError(f"k must be at least 1, not {k}")
 
     def usable(rows: DataFrame) -> DataFrame:
-        typed = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"))
-        complete = typed.where("id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
+        typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
+        complete = typed.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         return materialize(complete.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -200,7 +202,8 @@ def top_inner_products(
         dealt(asking, "query_block", "data_block")
         .groupBy(*n_blocks)
         .cogroup(dealt(offered, "data_block", "query_block").groupBy(*n_blocks))
-        .applyInArrow(lambda left, right: _search_block(left, right, k, skip_own_id), "query_id long, id long, score long")
+        .applyInArrow(lambda left, right: _search_block(left, right, k, skip_own_id), _WINNERS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return winners.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)
+    ranked = winners.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
+    return ranked.where(F.col("rank") <= k)

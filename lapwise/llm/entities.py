@@ -56,7 +56,7 @@ class Dice:
         return F.pmod(F.xxhash64(self.noise, F.lit(place)), F.lit(sides)).cast("int")
 
     def redraw(self, text: Column, alphabets: Sequence[str] = _SPOKEN) -> Column:
-        """Each character replaced within its alphabet. Other letters get a consonant of their script, or a Latin one."""
+        """Each character replaced within its alphabet. Other letters get a consonant, if possible of their script."""
 
         def replaced(char: Column, place: Column) -> Column:
             own = F.get(F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(char)), 0)
@@ -163,6 +163,7 @@ _SECRET_LEADS = (
     r"""["'](?=\p{XDigit}{32})""",
 )
 _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_ANY_PHONE = r"\(?\d(?:[ .()-]{0,2}\d){6,11}"
 _PHONE_LEADS = (rf"(?:\+?1[ .-]?)?(?={_NATIONAL_PHONE})", r"\+(?:[17]|[2-9]\d)[ .-]?")
 
 NAME = Kind("name", r"\p{Lu}\p{L}+", _keeping("", f"(?<=..)(?:{GENDERED_ENDING})|"))
@@ -188,7 +189,7 @@ PATTERNED_KINDS = (
         is_valid=_is_card,
     ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", _keeping(r"\d", ""), separators="-"),
-    Kind("phone", rf"{_NATIONAL_PHONE}|\(?\d(?:[ .()-]{{0,2}}\d){{6,11}}", _draw_phone, "|".join(_PHONE_LEADS), " .()-"),
+    Kind("phone", f"{_NATIONAL_PHONE}|{_ANY_PHONE}", _draw_phone, "|".join(_PHONE_LEADS), separators=" .()-"),
     Kind("ipv4", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _draw_ipv4),
     Kind(
         "ipv6",

@@ -46,7 +46,8 @@ _FINDINGS = pa.schema({"n_words": pa.int64(), "mentions": pa.list_(_MENTION), "s
 def default_templates() -> list[tuple[str, str]]:
     """The labels and texts that come with the library: a file per label, its wordings parted by a line ``---``."""
     found = sorted(files("lapwise.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
-    return [(file.name.removesuffix(".txt"), text) for file in found for text in file.read_text("utf-8").split("\n---\n")]
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in found}
+    return [(label, wording) for label, text in texts.items() for wording in text.split("\n---\n")]
 
 
 def _words(text: bytes) -> list[bytes]:

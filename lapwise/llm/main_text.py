@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.columns import text_or_empty, unboxed
+from lapwise.llm.columns import unboxed
 from lapwise.llm.page_tokens import ARTICLE, FURNITURE, HEADINGS, NAMED_FURNITURE, Tokenizer
 from lapwise.llm.tasks import Memo, as_unicode, flat_map
 from lapwise.llm.wrappers import GROUP, SLOT, Term, build, dump, generalise, page_expression, parse, trim
@@ -67,7 +67,8 @@ def _weigh(term: Term, weights: dict[Term, float]) -> None:
         _weigh(part, weights)
         if part in weights:
             turns = part.seen / term.seen
-            present.append(weights[part] * (turns if _is_prose(part, term) or part.label[0] == "section" else min(turns, 1)))
+            is_record = not _is_prose(part, term) and part.label[0] != "section"
+            present.append(weights[part] * (min(turns, 1) if is_record else turns))
     if present and role != NAMED_FURNITURE:
         weights[term] = sum(present) * (_MARKUP_WEIGHT if role == ARTICLE else 1)
     elif any(inner in weights and inner.label[0] in ("main", "h1") for inner in term.walk()):
@@ -154,7 +155,8 @@ def _layouts(pages: Iterator[list], max_terms: int) -> Iterator[tuple]:
 def _folded(rows: Iterator[list], max_terms: int) -> Iterator[tuple]:
     """One wrapper per host and part, from rows sorted by these and by layout."""
     for (host, part), of_part in groupby(rows, itemgetter(0, 1)):
-        layouts = (reduce(generalise, (build(parse(row[3])) for row in same)) for _, same in groupby(of_part, itemgetter(2)))
+        by_layout = groupby(of_part, itemgetter(2))
+        layouts = (reduce(generalise, (build(parse(stored)) for *_, stored in same)) for _, same in by_layout)
         yield host, part, dump(reduce(lambda wrapper, other: trim(generalise(wrapper, other), max_terms), layouts))
 
 
@@ -216,5 +218,6 @@ def extract_main_text(
     carried = F.struct("*").dropFields(f"`{html_column}`")
     rows = pages.select(carried.alias("row"), _host(url_column).alias("host"), as_unicode(html_column).alias("html"))
     side = broadcast_if_small(wrappers, F.length("wrapper") + F.octet_length("host") + 32)
-    texts = flat_map(rows.join(side, "host", "left").select("row", "html", "wrapper"), start_task, pa.schema({"text": pa.string()}))
-    return unboxed(texts, {"text": text_or_empty("text"), "n_chars": F.length("text").cast("long")})
+    with_wrappers = rows.join(side, "host", "left").select("row", "html", "wrapper")
+    texts = flat_map(with_wrappers, start_task, pa.schema({"text": pa.string()}))
+    return unboxed(texts, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})

@@ -61,8 +61,9 @@ def _describe(start_tag: tuple[str, str, bool]) -> tuple[str, str, str]:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     topical = ("category-", "tag-")
     words = {word.lower() for name in names if not name.startswith(topical) for word in _NAME_WORD.findall(name)}
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", ""))
-    if hidden or tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or (tag == "header" and not in_article):
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(markup)
+    surrounds = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
+    if hidden or surrounds or (tag == "header" and not in_article):
         role = FURNITURE
     elif tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not in_article):
         role = NAMED_FURNITURE

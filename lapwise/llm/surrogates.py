@@ -61,7 +61,8 @@ def _parsed(mention: Column) -> Column:
         def described(surface: Column) -> Column:
             value = F.translate(surface if kind.case_sensitive else F.lower(surface), kind.separators, "")
             fits = (surface != "") & (kind.is_valid(value) if kind.is_valid else F.lit(True))
-            return F.when(fits, F.struct(F.lit(kind.name).alias("kind"), surface.alias("surface"), value.alias("value")))
+            fields = F.lit(kind.name).alias("kind"), surface.alias("surface"), value.alias("value")
+            return F.when(fits, F.struct(*fields))
 
         return bind(F.regexp_extract(mention, f"^(?:{kind.lead})({kind.pattern})$", 1), described)
 
@@ -78,7 +79,8 @@ def _written_like(surface: Column, surrogate: Column, separators: Column) -> Col
         new = surrogate.substr(filled(F.left(surface, place + 1)), F.lit(1))
         return F.when(separators.contains(char), char).when(char != F.lower(char), F.upper(new)).otherwise(new)
 
-    return F.concat(F.array_join(F.transform(characters(surface), poured), ""), F.substr(surrogate, filled(surface) + 1))
+    overhang = F.substr(surrogate, filled(surface) + 1)
+    return F.concat(F.array_join(F.transform(characters(surface), poured), ""), overhang)
 
 
 def _keyed(secret: str, text: str) -> str:
@@ -118,7 +120,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         if pending.isEmpty():
             return table
         # Real values and surrogates already given out claim themselves, ahead of every attempt.
-        taken = table.selectExpr(*_ENTITY, "-1 AS attempt", "explode(array_compact(array(value, surrogate))) AS surrogate")
+        in_use = "explode(array_compact(array(value, surrogate))) AS surrogate"
+        taken = table.selectExpr(*_ENTITY, "-1 AS attempt", in_use)
         won = (
             _claims(pending, secret, pass_number)
             .unionByName(taken)
@@ -134,7 +137,29 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise RuntimeError("Some kind has more distinct values than there are unused surrogates")
 
 
-def replace_with_surrogates(docs: DataFrame, secret: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _edits(flagged: DataFrame, secret: str) -> DataFrame:
+    """Per ``key``, for each of its ``mentions`` in order: the ``text`` that replaces it, and the ``entity`` put in."""
+    mentions = flagged.select("key", F.posexplode("mentions").alias("place", "mention")).distinct()
+    mentions = mentions.withColumn("parsed", _parsed(F.col("mention"))).select("key", "place", "mention", "parsed.*")
+    mentions = materialize(mentions, "mentions")
+    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
+
+    surface, surrogate = F.col("surface"), F.col("surrogate")
+    separators = _by_kind(F.col("kind"), lambda kind: F.lit(kind.separators))
+    written = F.when(surface == F.col("value"), surrogate).otherwise(_written_like(surface, surrogate, separators))
+    replacement = "coalesce(concat(left(mention, length(mention) - length(surface)), surrogate), mention)"
+    edit = F.expr(f"struct(place, {replacement} AS text, struct(kind, surrogate) AS entity)")
+    return (
+        mentions.join(surrogates, _ENTITY, "left")
+        .withColumn("surrogate", written)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    )
+
+
+def replace_with_surrogates(
+    docs: DataFrame, secret: str, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Every row with its text rewritten, the ``entities`` put in (kind and surrogate, in order), and ``n_entities``.
 
     Found are e-mail and IP addresses, phone, card, IBAN and social security numbers, secrets, and names that follow
@@ -153,25 +178,11 @@ def replace_with_surrogates(docs: DataFrame, secret: str, *, id_column: str = "d
     pattern = _mention_pattern(F.col("names"))
     flagged = materialize(flagged.withColumn("mentions", F.regexp_extract_all(text, pattern, 0)), "flagged")
 
-    mentions = flagged.select("key", F.posexplode("mentions").alias("place", "mention")).distinct()
-    mentions = mentions.withColumn("parsed", _parsed(F.col("mention"))).select("key", "place", "mention", "parsed.*")
-    mentions = materialize(mentions, "mentions")
-    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
-
-    surface, surrogate = F.col("surface"), F.col("surrogate")
-    separators = _by_kind(F.col("kind"), lambda kind: F.lit(kind.separators))
-    written = F.when(surface == F.col("value"), surrogate).otherwise(_written_like(surface, surrogate, separators))
-    replacement = F.expr("coalesce(concat(left(mention, length(mention) - length(surface)), surrogate), mention) AS text")
-    edits = (
-        mentions.join(surrogates, _ENTITY, "left")
-        .withColumn("surrogate", written)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", replacement, F.struct("kind", "surrogate").alias("entity")))).alias("edits"))
-    )
     pieces = F.zip_with(F.split(text, pattern), "edits.text", lambda gap, edit: F.concat_ws("", gap, edit))
     entities = F.filter("edits.entity", lambda entity: entity["kind"].isNotNull())
+    edited = flagged.join(_edits(flagged, secret), "key", "left")
     parts = [
-        flagged.join(edits, "key", "left").select("row", F.array_join(pieces, "").alias("text"), entities.alias("entities")),
+        edited.select("row", F.array_join(pieces, "").alias("text"), entities.alias("entities")),
         boxed(docs.where(~has_finding), text=F.col(text_column), entities=F.expr(_NO_ENTITIES)),
     ]
     outputs = {text_column: F.col("text"), "entities": F.col("entities"), "n_entities": F.size("entities").cast("long")}

@@ -55,8 +55,11 @@ class Term:
     def __str__(self) -> str:
         tag, name, role = self.label
         inner = " ".join(map(str, self.body))
-        if self.label not in (GROUP, PAGE):
-            inner = tag if self.label == SLOT else f"<{tag}{name and '.'}{name}{f':{role}' * (role != PLAIN)}>{inner}</{tag}>"
+        if self.label == SLOT:
+            inner = tag
+        elif self.label not in (GROUP, PAGE):
+            details = (f".{name}" if name else "") + ("" if role == PLAIN else f":{role}")
+            inner = f"<{tag}{details}>{inner}</{tag}>"
         mark = ("*" if self.optional else "+") if self.repeated else "?" * self.optional
         return f"({inner}){mark}" if mark else inner
 
@@ -161,7 +164,8 @@ def _fold_squares(siblings: list[Term]) -> list[Term]:
         for width in range(2, min(_LONGEST_GROUP + 1, len(terms))):
             turn, before = terms[-width:], terms[-width - 1]
             earlier = [before] if before.label == GROUP else terms[-2 * width : -width]
-            if all(part.label != GROUP for part in turn) and _all_alike(before.body if before.label == GROUP else earlier, turn):
+            last_turn = before.body if before.label == GROUP else earlier
+            if all(part.label != GROUP for part in turn) and _all_alike(last_turn, turn):
                 terms[-width - len(earlier) :] = [generalise(_as_one(earlier), _as_one(turn))]
                 terms[-1].repeated = True
                 break

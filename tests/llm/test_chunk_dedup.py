@@ -28,7 +28,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_passages_of_over_fifty_words_go_wherever_they_stand(spark):
     passages = [prose(51, f"passage {n}") for n in range(150)]
     rows = [(n, f"{prose(n % 40 + 1, n)} {n} {passages[n % 150]} {n} {prose(30, -n - 1)}") for n in range(450)]
-    for (doc_id, text), (_, left) in zip(rows, values(chunk_dedup.remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")):
+    found = values(chunk_dedup.remove_repeated_chunks(documents(spark, rows)), "doc_id", "text")
+    for (doc_id, text), (_, left) in zip(rows, found, strict=True):
         if doc_id < 150:
             assert left == text
         else:

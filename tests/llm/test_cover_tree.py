@@ -12,14 +12,15 @@ from tests.support.compare import assert_same_rows, values
 
 
 def clustered(count: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return np.random.default_rng(0).integers(-500, 500, (40, 16))[rng.integers(0, 40, count)] + rng.integers(-9, 9, (count, 16))
+    rng, centres = np.random.default_rng(seed), np.random.default_rng(0).integers(-500, 500, (40, 16))
+    return centres[rng.integers(0, 40, count)] + rng.integers(-9, 9, (count, 16))
 
 
 def brute_force(vectors: np.ndarray, asking: np.ndarray, k: int) -> list[tuple]:
     best = []
     for query in asking.tolist():
-        scored = sorted((-score, other) for other, score in enumerate((vectors @ vectors[query]).tolist()) if other != query)
+        scores = (vectors @ vectors[query]).tolist()
+        scored = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         best += [(query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
     return best
 

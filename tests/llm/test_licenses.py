@@ -1,4 +1,5 @@
 import re
+from textwrap import indent
 
 import pytest
 from hypothesis import given, settings
@@ -24,8 +25,9 @@ def test_matching_statistics_are_the_longest_known_suffixes(templates, text):
 
 
 def test_each_template_is_found_as_itself_and_not_as_its_relatives(spark):
-    texts = [f"{prose(20, 1)}\n# {text.replace(chr(10), chr(10) + '# ')}\n{prose(20, 2)}" for text in FULL_TEXTS.values()]
-    found = values(licenses.scan_licenses(documents(spark, list(enumerate(texts)))), "doc_id", "n_words", "spans", "score")
+    texts = [f"{prose(20, 1)}\n{indent(text, '# ')}\n{prose(20, 2)}" for text in FULL_TEXTS.values()]
+    docs = documents(spark, list(enumerate(texts)))
+    found = values(licenses.scan_licenses(docs), "doc_id", "n_words", "spans", "score")
     for label, (_, n_words, spans, score) in zip(FULL_TEXTS, found, strict=True):
         assert spans == [{"label": label, "first_word": 20, "last_word": n_words - 21, "coverage": 1.0}]
         assert score == 1.0
@@ -51,7 +53,8 @@ def test_matches_are_chained_across_edits_but_only_in_order_and_nearby(spark):
 
 def test_ties_no_rows_and_short_templates(spark):
     twins = [("b", "one two three four"), ("a", "one two three four")]
-    assert values(licenses.scan_licenses(documents(spark, [(1, "One, two, three, four!")]), twins), "labels") == [(["a"],)]
+    docs = documents(spark, [(1, "One, two, three, four!")])
+    assert values(licenses.scan_licenses(docs, twins), "labels") == [(["a"],)]
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="min_match"):
         licenses.scan_licenses(documents(spark, []), [("a", "one two")])
@@ -76,5 +79,6 @@ def test_job_counts_every_base_phrase(spark, small_dir, tmp_path):
         expected.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels))
     found = values(jobs.license_findings(spark, str(tmp_path)))
     assert sorted(map(repr, (row[:6] for row in found))) == sorted(map(repr, expected))
-    assert all(set(base.split(",")) - {""} <= set(labels.split(",")) and 0 <= score <= 1 for *_, base, labels, score in found)
+    for *_, base, labels, score in found:
+        assert set(base.split(",")) - {""} <= set(labels.split(",")) and 0 <= score <= 1
     assert {row[6] for row in found if row[0] == -4} == {"gpl,lgpl"}

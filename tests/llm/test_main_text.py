@@ -18,8 +18,8 @@ LAYOUTS = {
         <section id="comments">{comments}</section></main><aside><p>{aside}</aside>
         <form><label>Mail</label><button>Send</button></form><footer>{aside}</footer>""",
     "classes": """<div class=a1>{links}</div><div class=b>We use cookies to count our visitors.</div>
-        <div class=c><div class=d><h1>{title}</h1><div class=e>{body}<div class=f>Tell a friend about us</div></div></div>
-        <div class=g>{comments}</div></div><div class=h>{aside}</div>""",
+        <div class=c><div class=d><h1>{title}</h1><div class=e>{body}
+        <div class=f>Tell a friend about us</div></div></div><div class=g>{comments}</div></div><div class=h>{aside}</div>""",
     "nameless": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>Copyright and imprint</div>""",
     "table": """<form><table><tr><td>Welcome to our site<tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td>{aside}
@@ -30,13 +30,18 @@ LAYOUTS = {
 def site_page(layout: str, number: int) -> tuple[str, str]:
     """A page and its main text."""
     rng = random.Random(number)
-    blocks = [("h2" if place and rng.random() < 0.2 else "p", prose(rng.randint(20, 60), rng.random())) for place in range(rng.randint(2, 9))]
+    blocks = [
+        ("h2" if place and rng.random() < 0.2 else "p", prose(rng.randint(20, 60), rng.random()))
+        for place in range(rng.randint(2, 9))
+    ]
     blocks = [("p", "Short.")] if number == 0 else blocks
     parts = {
         "title": prose(5, number),
         "body": "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks),
         "links": "".join(f"<li><a href='/{n}'>{prose(2, rng.random())}</a>" for n in range(rng.randint(3, 7))),
-        "comments": "".join(f"<div><h4>reader {n}</h4><p>{prose(30, rng.random())}</div>" for n in range(rng.randint(0, 15))),
+        "comments": "".join(
+            f"<div><h4>reader {n}</h4><p>{prose(30, rng.random())}</div>" for n in range(rng.randint(0, 15))
+        ),
         "aside": prose(20, rng.random()),
     }
     return LAYOUTS[layout].format(**parts), "\n".join([parts["title"], *(text for _, text in blocks)])
@@ -59,7 +64,7 @@ def expression(*pages: str) -> wrappers.Term:
     [
         (["<ul><li>a</ul>", "<ul><li>a<li>b</ul>"], "<ul>(<li>#text</li>)+</ul>"),
         (["<h1>a</h1><p>b", "<h1>c</h1><pre>d</pre><p>e"], "<h1>#text</h1> (<pre>#text</pre>)? <p>#text</p>"),
-        (["<dl><dt>a<dd>b</dl>", "<dl><dt>a<dd>b<dt>c<dd>d<dt>e<dd>f</dl>"], "<dl>(<dt>#text</dt> <dd>#text</dd>)+</dl>"),
+        (["<dl><dt>a<dd>b</dl>", "<dl>" + "<dt>c<dd>d" * 3], "<dl>(<dt>#text</dt> <dd>#text</dd>)+</dl>"),
         (["<h1>a</h1><p>b<p>c", "<h1>a</h1>"], "<h1>#text</h1> (<p>#text</p>)*"),
     ],
 )
@@ -69,16 +74,16 @@ def test_mismatches_become_optional_and_repeated_groups(pages, expected):
 
 
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from():
-    rng = random.Random(1)
+    rng, blocks = random.Random(1), [f"<{tag}>x</{tag}>" for tag in ("p", "h2", "pre")]
     for _ in range(300):
-        pages = ["".join(f"<{tag}>x</{tag}>" for tag in rng.choices(["p", "h2", "pre"], k=rng.randint(0, 9))) for _ in range(3)]
+        pages = ["".join(rng.choices(blocks, k=rng.randint(0, 9))) for _ in range(3)]
         pattern = str(expression(*pages)).replace(" ", "").replace("#text", "x")
         assert all(re.fullmatch(pattern, page) for page in pages), (pattern, pages)
 
 
 def test_wrappers_extract_held_out_pages_and_ignore_partitioning(spark, monkeypatch):
     monkeypatch.setattr("lapwise.operators.relational.BROADCAST_BYTES", -1)
-    made = [(number, f"https://{layout}.example/{number}", *site_page(layout, number)) for layout in LAYOUTS for number in range(60)]
+    made = [(n, f"https://{layout}.example/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(60)]
     pages = pages_table(spark, [page[:3] for page in made])
     learnt = main_text.infer_wrappers(pages.where("page_id >= 30"))
     assert values(learnt) == values(main_text.infer_wrappers(pages.where("page_id >= 30").repartition(3)))
@@ -119,7 +124,8 @@ def test_deep_and_irregular_pages_take_linear_time_and_bounded_room():
 def test_job_returns_the_articles(spark, medium_dir):
     expected = []
     for page_id, url, page in values(spark.read.parquet(f"{medium_dir}/pages.parquet")):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert values(jobs.page_texts(spark, medium_dir)) == expected

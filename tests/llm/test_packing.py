@@ -40,13 +40,13 @@ def library() -> Tokenizer:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.dictionaries(st.integers(1, n), st.integers(1, 25)))))
-def test_runs_place_pieces_as_the_sequential_algorithm_does(case):
-    capacity, counts = case
+@given(st.integers(1, 40), st.data())
+def test_runs_place_pieces_as_the_sequential_algorithm_does(capacity, data):
+    counts = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 25)))
     rows = [
-        {"length": run.length, "sequence_id": run.first_sequence + n // run.each, "offset": run.first_offset + n % run.each * run.length}
-        for run in packing.plan_runs(counts, capacity)
-        for n in range(run.n_pieces)
+        {"length": length, "sequence_id": first_sequence + n // each, "offset": first_offset + n % each * length}
+        for length, _, n_pieces, first_sequence, each, first_offset in packing.plan_runs(counts, capacity)
+        for n in range(n_pieces)
     ]
     assert Counter(row["length"] for row in rows) == counts
     assert loads_of(rows) == best_fit_decreasing(list(Counter(counts).elements()), capacity)
@@ -58,8 +58,8 @@ def test_the_plan_for_billions_of_pieces_is_small():
 
 
 def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, library):
-    rows = [(1, None), (2, ""), (3, "a" + " a" * 14), (4, "a" + " a" * 15), (5, prose(3000, 1)), (6, "x  <|endoftext|>\r\n y")]
-    rows += [(None, "no id"), (7, "twice"), (7, "twice")]
+    rows = [(1, None), (2, ""), (3, "a" + " a" * 14), (4, "a" + " a" * 15), (5, prose(3000, 1))]
+    rows += [(6, "x  <|endoftext|>\r\n y"), (None, "no id"), (7, "twice"), (7, "twice")]
     docs = with_clashing_columns(documents(spark, rows), "piece", "length").coalesce(2)
     pieces = packing.cut_pieces(docs, tokenizer_file(jobs.PACKING_TOKENIZER), 16)
     packed = packing.pack(with_clashing_columns(pieces, "offset", "first"), 16)

@@ -58,7 +58,8 @@ def test_each_rule_catches_its_junk_and_clean_text_stays(spark):
 
 def test_a_ratio_right_at_its_limit_passes(spark):
     docs = documents(spark, [(1, "### a b c d e f g h i"), (2, "#### a b c d e f g h i"), (3, None)])
-    assert values(quality.keep_passing(docs, [Rule("few", "n_symbols", "n_words", at_most=0.3)]), "doc_id") == [(1,), (3,)]
+    rules = [Rule("few", "n_symbols", "n_words", at_most=0.3)]
+    assert values(quality.keep_passing(docs, rules), "doc_id") == [(1,), (3,)]
     assert quality.keep_passing(docs, []).count() == 3
 
 
