@@ -19,7 +19,8 @@ LAYOUTS = {
         <form><label>Mail</label><button>Send</button></form><footer>{aside}</footer>""",
     "classes": """<div class=a1>{links}</div><div class=b>We use cookies to count our visitors.</div>
         <div class=c><div class=d><h1>{title}</h1><div class=e>{body}
-        <div class=f>Tell a friend about us</div></div></div><div class=g>{comments}</div></div><div class=h>{aside}</div>""",
+        <div class=f>Tell a friend about us</div></div></div>
+        <div class=g>{comments}</div></div><div class=h>{aside}</div>""",
     "nameless": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>Copyright and imprint</div>""",
     "table": """<form><table><tr><td>Welcome to our site<tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td>{aside}
