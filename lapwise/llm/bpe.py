@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapwise.llm.segments import ID_BYTES, ID_TYPE, by_segments, cuts_at_words
+from lapwise.llm.segments import ID_TYPE, by_segments, cuts_at_words, packed, word_splitter
 from lapwise.llm.tasks import Memo, as_unicode, flat_map
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -103,13 +103,15 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         steps = Tokenizer.from_str(vocabulary.text_steps)
-        self.normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self.words = steps.pre_tokenizer.pre_tokenize_str
+        self.split = word_splitter(steps)
         self.join = steps.decoder.decode if steps.decoder else " ".join
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self.added = re.compile("({})".format("|".join(map(re.escape, longest_first)) or "(?!)"))
         self.compatible = Memo(vocabulary.compatible, _REMEMBERED_PAIRS)
-        self.packed_ids = by_segments(self._encode_text) if vocabulary.cuts_at_words else self._encode_text
+        if vocabulary.cuts_at_words:
+            self.packed_ids = by_segments(steps, self._encode_text, self._encode_word)
+        else:
+            self.packed_ids = lambda text: packed(self._encode_text(text))
 
     def _encode_word(self, word: str) -> list[int]:
         last_tokens, compatible = [], self.compatible
@@ -125,15 +127,15 @@ class Codec:
             end -= length
         return ids[::-1]
 
-    def _encode_text(self, text: str) -> bytes:
+    def _encode_text(self, text: str) -> list[int]:
         ids = []
         for place, part in enumerate(self.added.split(text)):
             if place % 2:
                 ids.append(self.vocabulary.added[part])
             else:
-                for word, _ in self.words(self.normalize(part)):
+                for word in self.split(part):
                     ids += self._encode_word(word)
-        return b"".join([token.to_bytes(ID_BYTES, "little") for token in ids])
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without special tokens around it, truncation or padding."""
@@ -160,7 +162,9 @@ def _with_codec(
     return flat_map(rows.select(key, source.alias("source")), start_task, pa.schema(result))
 
 
-def encode(docs: DataFrame, tokenizer: str | Path, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str | Path, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Each row's id and the token ``ids`` of its whole text, as the ``tokenizers`` library gives them.
 
     A null or empty text has no ids. The spelling of a special token in a text is that token. Every row gives one

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.numbering import bucket_starts, content_hash, hash_bucket, with_ranks
-from lapwise.llm.segments import ID_BYTES, ID_TYPE, by_segments, cuts_at_words
+from lapwise.llm.segments import ID_BYTES, by_segments, cuts_at_words, packed
 from lapwise.llm.tasks import as_unicode, flat_map
 from lapwise.sources.workspace import materialize
 
@@ -54,14 +54,18 @@ def cut_pieces(
         library = Tokenizer.from_str(definition.value)
         library.no_truncation()
         library.no_padding()
+        model = library.model
 
-        def packed_ids(text: str) -> bytes:
-            return np.array(library.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        def encode_text(text: str) -> list[int]:
+            return library.encode(text, add_special_tokens=False).ids
 
-        encode = by_segments(packed_ids) if wordwise else packed_ids
+        def encode_word(word: str) -> list[int]:
+            return [token.id for token in model.tokenize(word)]
+
+        encode = by_segments(library, encode_text, encode_word) if wordwise else lambda text: packed(encode_text(text))
 
         def pieces(text: str) -> Iterator[tuple]:
-            ids = encode(text) + end_id.to_bytes(ID_BYTES, "little")
+            ids = encode(text) + packed([end_id])
             for piece, end in enumerate(reversed(range(len(ids) // ID_BYTES, 0, -capacity))):
                 start = max(0, end - capacity)
                 yield piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
@@ -170,9 +174,9 @@ def pack(
     return unboxed(placed, {"sequence_id": sequence, "offset": offset})
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``offsets`` of its pieces for masking attention."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    gathered = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))

@@ -2,20 +2,30 @@
 
 import os
 import re
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from tokenizers import Tokenizer
+
 from lapwise.llm.tasks import Memo
 
 # Token ids are passed around as bytes: unsigned, 32 bits, little-endian.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+Encoder = Callable[[str], list[int]]
+
 _REMEMBERED_SEGMENTS = 1 << 19
 _REMEMBERED_CHARACTERS = 1 << 25
 
-# White space and what follows it, up to a blank or line feed that comes after something other than white space.
-_SEGMENT = re.compile(r"\s*+[^ \n]*+(?:(?<=\s)\s++[^ \n]*+)*+")
+# A segment ends before a blank or line feed that follows anything but white space, and before a full stop or
+# comma that follows a letter.
+_SEGMENT = re.compile(r".(?:[^ \n.,]++|(?<=\s)\s|(?<![A-Za-z])[.,])*+", re.DOTALL)
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+
+# Split patterns of public tokenizers under which no token runs from one segment into the next.
+_WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -26,15 +36,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def by_segments(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """``encode`` for whole texts, remembering the ids of the word-sized segments that they consist of.
+def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """A tokenizer's normalizer and pre-tokenizer: from a text to the words that its model encodes."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    cut = tokenizer.pre_tokenizer.pre_tokenize_str
+    return lambda text: [word for word, _ in cut(normalize(text))]
+
 
-    This is exact for tokenizers that always start a new token at the white space after a word and add nothing
-    at the start of a text; ``cuts_at_words`` tells. The memory is bounded in entries and in the text it stems from.
+def packed(ids: Sequence[int]) -> bytes:
+    """Token ids as bytes."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def by_segments(tokenizer: Tokenizer, encode_text: Encoder, encode_word: Encoder) -> Callable[[str], bytes]:
+    """The ``packed`` ids of whole texts, remembering those of the word-sized segments that they consist of.
+
+    This is exact for a tokenizer that ``cuts_at_words``. Such a one treats Latin letters one by one, so a plain
+    word is spelt for ``encode_word`` from a table, and only other segments need all of ``encode_text``. The memory
+    is bounded in entries and in the text that it stems from.
     """
-    known, characters = Memo(encode, _REMEMBERED_SEGMENTS), 0
+    split = word_splitter(tokenizer)
+    letters = "".join(letter for letter in _LATIN_LETTERS if len(split(f"a{letter}a")) == 1)
+    blank = split(" a")[0].removesuffix("a")
+    spelling = str.maketrans({" ": blank, **{letter: split(letter)[0] for letter in letters}})
+    is_plain = re.compile(f" ?[{letters}]+").fullmatch
+
+    def encode_segment(segment: str) -> bytes:
+        return packed(encode_word(segment.translate(spelling)) if is_plain(segment) else encode_text(segment))
 
-    def encode_text(text: str) -> bytes:
+    known, characters = Memo(encode_segment, _REMEMBERED_SEGMENTS), 0
+
+    def encode(text: str) -> bytes:
         nonlocal characters
         characters += len(text)
         if characters > _REMEMBERED_CHARACTERS:
@@ -42,42 +74,37 @@ def by_segments(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
             characters = len(text)
         return b"".join(map(known.__getitem__, _SEGMENT.findall(text)))
 
-    return encode_text
+    return encode
 
 
-def steps(stage: dict | None) -> list[dict]:
+def _steps(stage: dict | None) -> list[dict]:
     """The steps of a tokenizer file's normalizer or pre-tokenizer, with sequences taken apart."""
     if stage is None:
         return []
     nested = stage.get("normalizers", stage.get("pretokenizers"))
-    return [stage] if nested is None else [step for part in nested for step in steps(part)]
+    return [stage] if nested is None else [step for part in nested for step in _steps(part)]
 
 
-# Split patterns of public tokenizers under which no token runs from a word into the white space after it.
-_WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
+def _is_local(step: dict) -> bool:
+    return (
+        step["type"] in ("NFC", "NFD", "Lowercase")
+        or step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+        or (step["type"] == "ByteLevel" and not step.get("add_prefix_space", True))
+    )
 
 
-def cuts_at_words(definition: dict) -> bool:
-    """Whether a tokenizer file is made only of steps for which ``by_segments`` is known to be exact."""
+def _splits_words(step: dict) -> bool:
+    if step["type"] == "Split":
+        return step["pattern"].get("Regex") in _WORD_PATTERNS and step["invert"] and step["behavior"] == "Removed"
+    return _is_local(step) and step.get("use_regex", False)
 
-    def splits(step: dict) -> bool:
-        by_pattern = step["type"] == "Split" and step["pattern"].get("Regex") in _WORD_PATTERNS and step["invert"]
-        return by_pattern or step["type"] in ("Whitespace", "WhitespaceSplit") or (local(step) and step.get("use_regex"))
 
-    def local(step: dict) -> bool:
-        return (
-            step["type"] in ("NFC", "NFD", "Lowercase")
-            or step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-            or (step["type"] == "ByteLevel" and not step.get("add_prefix_space", True))
-        )
-
-    cutting = steps(definition["pre_tokenizer"])
-    plain_added_tokens = not any(
-        token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in definition["added_tokens"]
-    )
-    return bool(
-        plain_added_tokens
-        and all(map(local, steps(definition["normalizer"]) + cutting[1:]))
-        and cutting
-        and splits(cutting[0])
+def cuts_at_words(definition: dict) -> bool:
+    """Whether a tokenizer file is made only of steps for which ``by_segments`` is known to be exact."""
+    first, *others = _steps(definition["pre_tokenizer"]) or [{"type": None}]
+    return (
+        _splits_words(first)
+        and all(map(_is_local, _steps(definition["normalizer"]) + others))
+        and all(re.fullmatch(r"<[^\s.,]+>", token["content"]) for token in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
     )
