@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import supersede
 
 # Steps between two extrapolations; ``r0`` is the residual and ``r1``, ``r2``, ... what the steps make of it.
 _STEPS = 8
@@ -28,10 +28,11 @@ def pagerank(nodes: DataFrame, pass_on: PassOn, damping: float = 0.85, tolerance
     income. A node that passes nothing on is taken to share its rating among all.
     """
     state, best = nodes.selectExpr("node", "0D AS x", "1D AS r0"), np.inf
+    steps = state
     while True:
-        state = materialize(_take_steps(state, pass_on, damping), "ratings")
-        weights, best = _step_weights(_gram_matrix(state), best, damping)
-        state = state.selectExpr("node", f"x + {_mix(weights)} AS x", f"{_mix(_left_over(weights))} AS r0")
+        steps = supersede(steps, _take_steps(state, pass_on, damping), "ratings")
+        weights, best = _step_weights(_gram_matrix(steps), best, damping)
+        state = steps.selectExpr("node", f"x + {_mix(weights)} AS x", f"{_mix(_left_over(weights))} AS r0")
         residual, total = state.agg(F.expr("coalesce(max(abs(r0)), 0D)"), F.sum("x")).first()
         if residual <= tolerance:
             return state.select("node", (F.col("x") / total).alias("rating"))

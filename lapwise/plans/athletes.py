@@ -57,7 +57,8 @@ def fastest_laps_top25(spark: SparkSession, data_dir: str, name: str | None = No
 
 def pace_instigation_1500m(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """By how much each athlete lifts the pace when taking the lead early in a 1500m race."""
-    pace = athletes.early_pace(laps.laptimes(*_stores(spark, data_dir, name)))
+    results, splits = (rows.where("event = '1500m'") for rows in _stores(spark, data_dir, name))
+    pace = athletes.early_pace(laps.laptimes(results, splits))
     return pace.select("name", "passes", "matched", "speed_up")
 
 
