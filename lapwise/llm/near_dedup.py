@@ -10,19 +10,23 @@ Lists can be very long, for boilerplate and for large families of copies, so the
    and the others need to be listed only under their rarest values.
 2. Each member of a list is compared with the list's most typical member. This connects the families.
 3. Where a list still spans several classes, the shingles that each member shares with other classes are counted
-   exactly. That bounds every overlap from above, and only pairs that the bound allows are compared.
+   exactly. That bounds its overlaps from above. The members that it doesn't rule out are compared in tiles of
+   bounded size, each of which returns only enough links to connect its classes.
 
-Steps 2 and 3 lose nothing. The estimate wrongly rejects a similar pair with probability ``miss_rate`` at most.
+Steps 2 and 3 lose nothing. Step 3 takes quadratic time for a family whose members lie right around the threshold
+from each other, shared among all tasks. The estimate wrongly rejects a similar pair with probability
+``miss_rate`` at most.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +36,20 @@ from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.tasks import as_bytes, per_row
 from lapwise.operators.graphs import components
 from lapwise.operators.relational import broadcast_if_small, lookup
-from lapwise.sources.workspace import materialize, release
+from lapwise.sources.workspace import materialize, release, supersede
 
 _HASHES = pa.list_(pa.int64())
 _SKETCH = pa.struct({"size": pa.int64(), "digest": pa.binary(), "sketch": _HASHES})
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_KEY = ["id", "variant"]
 _KEY_BYTES = 32
+# A tile compares two blocks of about this size at most, a slab of their common shingles at a time.
+_BLOCK_SETS, _BLOCK_SHINGLES, _SLAB = 1 << 10, 1 << 19, 1 << 12
+
+# When a set takes a role, whether it asks or is offered, and in the part of the work where who asks.
+_ROLES = ("can_ask, true, if(outsider, 'outsiders', 'family')", "true, false, 'outsiders'", "outsider, false, 'family'")
+
+Numbers = Column | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,12 +69,12 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.least_shared < 1:
             raise ValueError(f"{self} needs a threshold in (0, 1], a word per shingle, and a sketch large enough")
 
-    @cached_property
+    @property
     def ratio(self) -> tuple[int, int]:
         """The threshold as numerator and denominator."""
         return Fraction(str(self.threshold)).as_integer_ratio()
 
-    @cached_property
+    @property
     def least_shared(self) -> int:
         """How many values of their union's sketch two similar sets share, except with probability ``miss_rate``."""
         k, hit = self.sketch_size, self.threshold
@@ -102,7 +113,7 @@ class Similarity:
         common = len(own & theirs)
         return self.ratio[1] * common >= self.ratio[0] * (len(own) + len(theirs) - common)
 
-    def allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def allows(self, overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         """Whether sets of these sizes are linked if they have ``overlap`` shingles in common."""
         return sum(self.ratio) * overlap >= self.ratio[0] * (size + other_size)
 
@@ -136,7 +147,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     """The links, as ``source`` and ``target``, among some pairs of ``node`` and ``other``."""
 
     def side(name: str, *columns: str) -> DataFrame:
-        return suspects.select(F.col("node").alias(name), *(F.col(column).alias(f"{name}_{column}") for column in columns))
+        return suspects.selectExpr(f"node AS {name}", *(f"{column} AS {name}_{column}" for column in columns))
 
     def promising(union: Column) -> Column:
         in_both = F.array_intersect(F.array_intersect("node_sketch", "other_sketch"), union)
@@ -155,32 +166,72 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     )
 
 
-def _pairs_across_classes(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of ``members`` that share a list, lie in different classes, and can overlap enough for a link."""
-    open_sets = members.select("node", "class").distinct().join(suspects.select("node", "text"), "node")
-    hashes = per_row(similarity.hashes, _HASHES)("text").alias("hashes")
-    hashed = materialize(open_sets.select(F.col("node.serial").alias("serial"), "class", hashes), "shingles")
+def _overlaps(asking: pa.Table, offered: pa.Table) -> np.ndarray:
+    """How many ``hashes`` each asking set shares with each offered one, by products of incidence matrices."""
+    columns = [side["hashes"].combine_chunks() for side in (asking, offered)]
+    common = np.intersect1d(*(column.flatten().to_numpy() for column in columns))
+
+    def incidences(column: pa.ListArray) -> Iterator[np.ndarray]:
+        values, owners = column.flatten().to_numpy(), column.value_parent_indices().to_numpy()
+        shared = np.isin(values, common)
+        slabs, places = np.divmod(common.searchsorted(values[shared]), _SLAB)
+        for slab in range(math.ceil(len(common) / _SLAB)):
+            matrix = np.zeros((len(column), min(_SLAB, len(common))), np.float32)
+            matrix[owners[shared][slabs == slab], places[slabs == slab]] = 1
+            yield matrix
+
+    products = ((left @ right.T).astype(np.int64) for left, right in zip(*map(incidences, columns)))
+    return sum(products, np.zeros((len(asking), len(offered)), np.int64))
+
+
+def _spanning_pairs(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Just enough of the links between a tile's asking and offered sets to connect all classes that they connect."""
+    sides = asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+    linked = similarity.allows(_overlaps(*sides), asking["size"].to_numpy()[:, None], offered["size"].to_numpy())
+    classes = own, theirs = [side["class"].to_numpy().copy() for side in sides]
+    rows, columns = [], []
+    for row in np.flatnonzero(linked.any(axis=1)):
+        partners = np.flatnonzero(linked[row] & (theirs != own[row]))
+        absorbed, first = np.unique(theirs[partners], return_index=True)
+        rows += [row] * len(first)
+        columns += list(partners[first])
+        for labels in classes:
+            labels[np.isin(labels, absorbed)] = own[row]
+    ends = [side["node"].take(np.array(chosen, int)) for side, chosen in zip(sides, (rows, columns))]
+    return pa.table(ends, names=["node", "other"])
+
+
+def _pairs_across_classes(members: DataFrame, hashed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs that connect whatever links there are between ``members`` of different classes under one ``head``."""
     shingles = hashed.select("serial", "class", F.explode("hashes").alias("hash"))
     crossing = shingles.groupBy("hash").agg(F.expr("min(class) != max(class) AS crosses")).where("crosses")
     reach = lookup(shingles, crossing, ["hash"]).groupBy("serial").agg(F.count("*").alias("reach"))
 
+    # The smaller set of a link could also be linked to one of its own size, so only such sets ask. The head's
+    # class, mostly the bulk, is offered only to outsiders and never meets itself.
     numerator, denominator = similarity.ratio
-    able = members.withColumn("serial", F.col("node.serial")).join(reach, "serial")
-    able = materialize(able.where(denominator * F.col("reach") >= numerator * F.col("size")), "members")
-    release(hashed)
-
-    # The smaller set of a link could also be linked to one of its own size. Members of the head's class, mostly
-    # the bulk of a list, are offered only to the outsiders and never meet each other.
-    smaller = able.where(similarity.allows(F.col("reach"), F.col("size"), F.col("size")))
-    larger = able.selectExpr(
-        "value",
-        "explode(if(outsider, array(true, false), array(true))) AS outsider",
-        "node AS other",
-        *(f"{column} AS other_{column}" for column in ("class", "size", "reach")),
+    roles = (
+        members.join(reach, "serial")
+        .where(denominator * F.col("reach") >= numerator * F.col("size"))
+        .withColumn("can_ask", similarity.allows(F.col("reach"), F.col("size"), F.col("size")))
+        .selectExpr("*", f"stack({len(_ROLES)}, {', '.join(_ROLES)}) AS (due, asks, part)")
+        .where("due")
+        .select("head", "part", "asks", "serial", "node", "size")
+    )
+    roles = materialize(roles, "roles")
+    blocks = f"ceil(sum(greatest(size, {_BLOCK_SHINGLES // _BLOCK_SETS})) FILTER (WHERE {{}}) / {_BLOCK_SHINGLES})"
+    grids = roles.groupBy("head", "part").agg(
+        F.expr(blocks.format("asks")).alias("rows"), F.expr(blocks.format("NOT asks")).alias("columns")
     )
-    return smaller.join(larger, ["value", "outsider"]).where(
-        F.expr("class != other_class AND (size < other_size OR size = other_size AND node < other)")
-        & similarity.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
+    node_type = members.schema["node"].dataType.simpleString()
+    return (
+        lookup(roles, grids.dropna(), ["head", "part"])
+        .join(hashed, "serial")
+        .withColumn("own", F.expr("pmod(xxhash64(serial), if(asks, rows, columns))"))
+        .withColumn("opposite", F.expr("explode(sequence(0L, if(asks, columns, rows) - 1))"))
+        .withColumns({"row": F.expr("if(asks, own, opposite)"), "column": F.expr("if(asks, opposite, own)")})
+        .groupBy("head", "part", "row", "column")
+        .applyInArrow(lambda tile: _spanning_pairs(tile, similarity), f"node {node_type}, other {node_type}")
     )
 
 
@@ -200,36 +251,44 @@ def _roots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     followers = with_class(with_class(led.where("length > 2"), "other", "head_class"), "node", "class")
     mixed = followers.groupBy("value").agg(F.expr("min(class) != max(class) AS mixed")).where("mixed")
-    unsettled = lookup(followers, mixed, ["value"])
-    unsettled = materialize(unsettled.selectExpr("value", "node", "size", "class", "class != head_class AS outsider"), "open")
-    release(led)
+    unsettled = lookup(followers, mixed, ["value"]).selectExpr(
+        "other.serial AS head", "node.serial", "node", "size", "class", "class != head_class AS outsider"
+    )
+    unsettled = supersede(led, unsettled.distinct(), "unsettled")
     if unsettled.isEmpty():
         return families
-    bridges = materialize(_verified(_pairs_across_classes(unsettled, suspects, similarity), suspects, similarity), "links")
-    release(unsettled)
+
+    texts = unsettled.select("node", "serial", "class").distinct().join(suspects, "node")
+    hashes = per_row(similarity.hashes, _HASHES)("text").alias("hashes")
+    hashed = materialize(texts.select("serial", "class", hashes), "shingles")
+    pairs = _pairs_across_classes(unsettled, hashed, similarity)
+    bridges = materialize(_verified(pairs, suspects, similarity), "links")
+    release(unsettled, hashed)
     return families if bridges.isEmpty() else components(bridges.union(families))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """Per row: its ``id``, the hash of its text as ``variant``, its set's ``size`` and its ``component``."""
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("variant"), as_bytes(text_column).alias("text"))
+    texts = docs.select(id_column, F.xxhash64(text_column), as_bytes(text_column)).toDF(*_TEXT_KEY, "text")
     sketched = texts.select(*_TEXT_KEY, per_row(similarity.sketch, _SKETCH)("text").alias("found"))
     sketched = materialize(sketched.select(*_TEXT_KEY, "found.*"), "sketches")
 
     linkable = F.expr("size > 0 AND id IS NOT NULL")
-    first_copies = sketched.where(linkable).groupBy("digest").agg(F.min(F.struct(*_TEXT_KEY, "size", "sketch")).alias("first"))
-    sets = materialize(first_copies.select("digest", "first.*", F.monotonically_increasing_id().alias("serial")), "sets")
+    first_copy = F.min(F.struct(*_TEXT_KEY, "size", "sketch")).alias("first")
+    sets = sketched.where(linkable).groupBy("digest").agg(first_copy).select("digest", "first.*")
+    sets = materialize(sets.withColumn("serial", F.monotonically_increasing_id()), "sets")
 
     listed = materialize(_suspects(sets, similarity), "suspects")
     wanted = broadcast_if_small(listed.select(*_TEXT_KEY), _KEY_BYTES)
     fetched = texts.join(wanted, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
     suspects = materialize(listed.join(fetched, _TEXT_KEY).drop(*_TEXT_KEY), "suspects")
     roots = _roots(suspects, similarity).selectExpr("node.serial", "root.id AS component")
-    joined = materialize(sets.join(roots, "serial", "left").selectExpr("digest", "coalesce(component, id) AS component"), "classes")
+    by_digest = sets.join(roots, "serial", "left").selectExpr("digest", "coalesce(component, id) AS component")
+    by_digest = materialize(by_digest, "classes")
     release(sets, listed, suspects)
 
     component = F.when(linkable, F.col("component")).otherwise(F.col("id"))
-    return sketched.join(joined, "digest", "left").select(*_TEXT_KEY, "size", component.alias("component"))
+    return sketched.join(by_digest, "digest", "left").select(*_TEXT_KEY, "size", component.alias("component"))
 
 
 def near_duplicate_classes(

@@ -30,7 +30,9 @@ def edited(base: list[str], count: int, rng: random.Random) -> list[str]:
     return copy
 
 
-def test_classes_match_all_pairs_on_chains_templates_and_odd_rows(spark):
+def test_classes_match_all_pairs_on_chains_templates_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_SETS", 16)
+    monkeypatch.setattr(near_dedup, "_SLAB", 50)
     rng, stream, long = random.Random(1), words(400, "chain"), words(60_000, "long")
     texts = [" ".join(stream[start : start + 104]) for start in range(0, 280, 14)]
     texts += [" ".join(edited(words(150, "family"), rng.randint(0, 7), rng)) for _ in range(80)]
@@ -38,7 +40,8 @@ def test_classes_match_all_pairs_on_chains_templates_and_odd_rows(spark):
     texts += [" ".join(prose(9, f"line {line}") for line in rng.sample(range(5), 4)) for _ in range(60)]
     # Exactly at the threshold, and one shingle short of it.
     texts += [prose(79, "tie"), prose(104, "tie"), prose(79, "miss"), prose(105, "miss")]
-    texts += [None, None, "", " \n", "One two", "one\tTWO", "two one", "É", "é", " ".join(long), " ".join(edited(long, 99, rng))]
+    texts += [None, None, "", " \n", "One two", "one\tTWO", "two one", "É", "é"]
+    texts += [" ".join(long), " ".join(edited(long, 99, rng))]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[0], (None, texts[0]), (rows[1][0], prose(50, "same id"))]
 
