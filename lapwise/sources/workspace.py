@@ -88,6 +88,13 @@ def releasing_working_tables() -> Iterator[None]:
         release(*made)
 
 
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``step`` returns, and release the working tables that it made on the way."""
+    outside = copy_context()
+    with releasing_working_tables():
+        return outside.run(materialize, step(), purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them; lost blocks are recomputed."""
