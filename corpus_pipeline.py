@@ -1,19 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the corpus folder. All but the last
-return the columns that they were given, with ``n_chars`` following the text. Null, empty and short texts go in
-the first stage, and of repeated rows one stays in the second; on its own, every stage treats such rows, other
-columns and empty tables as its operator describes.
+return the columns that they were given, with ``n_chars`` following the text. Texts of any length are read whole.
+Other columns may be null or have any name, and no documents give no rows.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm import chunk_dedup, jobs, near_dedup, quality, surrogates
 from lapwise.llm.columns import unboxed
-from lapwise.sources.workspace import supersede
+from lapwise.sources.workspace import materialize_step, release
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,28 +27,37 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> D
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules. Null and empty texts go; repeated rows stay or go together."""
     return quality.keep_passing(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id."""
+    """Of each class of near duplicates, the document with the smallest id.
+
+    Of repeated rows one stays. A row without words or without an id is in no class, and stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that came before. One that loses all its words goes."""
+    """The documents without passages that came before. One that loses all its words goes.
+
+    Null and empty texts stay as they are, repeated rows are cut alike, and a null id comes first.
+    """
     has_something_left = (F.col("n_removed_bytes") == 0) | F.col("text").rlike(r"\S")
     return _rewritten(docs, lambda rows: chunk_dedup.remove_repeated_chunks(rows).where(has_something_left))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with surrogates in place of personal data."""
+    """The documents with surrogates in place of personal data. Every row stays, null, empty or repeated."""
     return _rewritten(docs, lambda rows: surrogates.replace_with_surrogates(rows, jobs.surrogate_secret(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its place in a sequence of 2048 tokens."""
+    """Each piece of each document, with its place in a sequence of 2048 tokens.
+
+    A null or empty text is a piece of one token. Repeated rows, and rows without an id, are all packed.
+    """
     return jobs.packing_layout(docs)
 
 
@@ -65,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir), name)
+        release(earlier)
     return docs
