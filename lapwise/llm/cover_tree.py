@@ -1,7 +1,7 @@
 """Exact search for the highest inner products, by dual-tree traversal of cover trees.
 
-Queries and data are dealt into blocks of bounded size, and a task gets one block of each. It builds a cover tree
-(Beygelzimer et al., 2006) over either and descends both together. For centres ``q`` and ``r`` with covering radii
+Queries and data are dealt into blocks of bounded size, and a task gets one block of each. It builds cover trees
+(Beygelzimer et al., 2006) over both and descends them together. For centres ``q`` and ``r`` with covering radii
 ``a`` and ``b``, no pair of points below them scores more than ``<q, r> + a|r| + b|q| + ab`` (Curtin and Ram, 2014).
 A pair of nodes is dropped if that is less than the worst k-th score among the node's queries. Spark then merges
 the blocks' winners.
@@ -11,16 +11,21 @@ evenly over many dimensions, where the search comes down to matrix products.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapwise.operators.relational import shuffle_partitions
 from lapwise.sources.workspace import materialize
 
 # Each level covers its parent's points with balls this much smaller.
 _BASE = 1.3
+# Building a tree takes quadratic time at worst, so a block is indexed by several of this many rows.
+_QUERY_TREE_ROWS, _DATA_TREE_ROWS = 1024, 4096
 # Data nodes this small are scored as a whole. The query tree goes down to single points.
 _DATA_LEAF_SIZE = 32
 # Bounds are doubles; this share of the largest possible score is added to make up for their rounding.
@@ -80,19 +85,27 @@ class CoverTree:
 
 
 class DualSearch:
-    """The ``k`` best data rows for each query: ``scores`` and ``found`` ids, best first, ties to the smaller id."""
+    """The ``k`` best data rows so far for each query: ``scores`` and ``found`` ids, ties to the smaller id."""
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool):
-        self.queries, self.data, self.k, self.skip_own_id = queries, data, k, skip_own_id
-        self.largest = queries.norms.max() * data.norms.max()
-        if self.largest >= 2.0**63 * (1 - _ROUNDING):
-            raise OverflowError("Vectors this long can have inner products beyond 64 bits")
+    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool):
+        self.queries, self.k, self.skip_own_id = queries, k, skip_own_id
         self.scores = np.full((len(queries.ids), k), _NO_SCORE)
         self.found = np.zeros_like(self.scores)
         self.n_scored = 0
+
+    def search(self, data: CoverTree) -> None:
+        """Take in one more tree of data. The scores from earlier ones prune it from the start."""
+        self.data, self.largest = data, self.queries.norms.max() * data.norms.max()
+        if self.largest >= 2.0**63 * (1 - _ROUNDING):
+            raise OverflowError("Vectors this long can have inner products beyond 64 bits")
         root = np.zeros(1, int)
         self._visit(root, root)
 
+    def winners(self) -> np.ndarray:
+        """Three rows: query ids, data ids and scores, each query's best first."""
+        filled = self.scores != _NO_SCORE
+        return np.array([np.repeat(self.queries.ids, filled.sum(axis=1)), self.found[filled], self.scores[filled]])
+
     def _worst(self, groups: np.ndarray) -> np.ndarray:
         borders = np.column_stack([self.queries.start[groups], self.queries.stop[groups]]).ravel()
         return np.minimum.reduceat(np.append(self.scores[:, -1], 0), borders)[::2]
@@ -148,20 +161,22 @@ class DualSearch:
         self.scores[changed], self.found[changed] = all_scores[best], all_ids[best]
 
 
-def _search_block(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    def tree(block: pa.Table, width: int, leaf_size: int) -> CoverTree:
-        vectors = block["vector"].combine_chunks()
+def _trees(block: pa.Table, width: int, rows: int, leaf_size: int) -> Iterator[CoverTree]:
+    for start in range(0, len(block), rows):
+        ids, vectors = (block[column].slice(start, rows).combine_chunks() for column in ("id", "vector"))
         matrix = np.zeros((len(vectors), width), np.int64)
         matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        return CoverTree(block["id"].to_numpy(), matrix, leaf_size)
+        yield CoverTree(ids.to_numpy(), matrix, leaf_size)
 
-    columns = [np.zeros(0, np.int64)] * 3
-    if len(queries) and len(data):
-        width = max(block["vector"].combine_chunks().value_lengths().to_numpy().max() for block in (queries, data))
-        search = DualSearch(tree(queries, width, 1), tree(data, width, _DATA_LEAF_SIZE), k, skip_own_id)
-        filled = search.scores != _NO_SCORE
-        columns = [np.repeat(search.queries.ids, filled.sum(axis=1)), search.found[filled], search.scores[filled]]
-    return pa.table(columns, names=["query_id", "id", "score"])
+
+def _search_block(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    width = max(pc.max(pc.list_value_length(block["vector"])).as_py() or 0 for block in (queries, data))
+    searches = [DualSearch(tree, k, skip_own_id) for tree in _trees(queries, width, _QUERY_TREE_ROWS, 1)]
+    for tree in _trees(data, width, _DATA_TREE_ROWS, _DATA_LEAF_SIZE):
+        for search in searches:
+            search.search(tree)
+    winners = np.hstack([np.zeros((3, 0), np.int64), *(search.winners() for search in searches)])
+    return pa.table(list(winners), names=["query_id", "id", "score"])
 
 
 def top_inner_products(
@@ -172,13 +187,12 @@ def top_inner_products(
     skip_own_id: bool = True,
     id_column: str = "vec_id",
     vector_column: str = "vector",
-    query_block: int = 1024,
-    data_block: int = 4096,
+    block_components: int = 1 << 22,
 ) -> DataFrame:
     """For each query its ``k`` best data rows, or all if fewer: ``query_id``, ``rank`` from 1, the id and ``score``.
 
-    Ids and components are integers, so scores are exact; ties go to the smaller id. The block sizes are mean rows
-    per task, and a task's memory is bounded by their product.
+    Ids and components are integers, so scores are exact; ties go to the smaller id. A block holds about
+    ``block_components`` numbers, which bounds a task's memory; larger blocks are shuffled less often.
 
     Rows with a null id, vector or component take no part. An id names one vector: of rows that share it, the
     greatest vector stands. A shorter vector counts as filled up with zeros. Vectors whose products could exceed
@@ -194,10 +208,15 @@ def top_inner_products(
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         everywhere = f"explode(sequence(0L, {n_blocks[other] - 1})) AS {other}"
-        return rows.selectExpr("*", f"pmod(xxhash64(id), {n_blocks[own]}) AS {own}", everywhere)
+        blocks = rows.selectExpr("*", f"pmod(xxhash64(id), {n_blocks[own]}) AS {own}", everywhere)
+        return blocks.repartition(tasks, *n_blocks)
+
+    def blocks_for(rows: DataFrame, tasks: int) -> int:
+        count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        return max(count * width // block_components + 1, min(tasks, count // _DATA_TREE_ROWS))
 
-    asking, offered = usable(queries), usable(data)
-    n_blocks = {"query_block": asking.count() // query_block + 1, "data_block": offered.count() // data_block + 1}
+    asking, offered, tasks = usable(queries), usable(data), shuffle_partitions(data.sparkSession)
+    n_blocks = {"query_block": blocks_for(asking, 1), "data_block": blocks_for(offered, tasks)}
     winners = (
         dealt(asking, "query_block", "data_block")
         .groupBy(*n_blocks)

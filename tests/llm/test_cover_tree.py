@@ -50,7 +50,8 @@ def test_trees_are_nested_covering_and_separated():
 )
 def test_search_is_exact_and_prunes_where_there_is_structure(vectors, most_scored):
     asking = np.arange(0, len(vectors), 5)
-    search = DualSearch(CoverTree(asking, vectors[asking]), CoverTree(np.arange(len(vectors)), vectors, 32), 5, True)
+    search = DualSearch(CoverTree(asking, vectors[asking]), 5, True)
+    search.search(CoverTree(np.arange(len(vectors)), vectors, 32))
     found = [
         (query, rank + 1, search.found[row, rank], search.scores[row, rank])
         for row, query in enumerate(search.queries.ids)
@@ -60,10 +61,12 @@ def test_search_is_exact_and_prunes_where_there_is_structure(vectors, most_score
     assert search.n_scored <= most_scored * len(asking) * len(vectors)
 
 
-def test_blocks_merge_to_the_exact_result(spark):
+def test_blocks_and_trees_merge_to_the_exact_result(spark, monkeypatch):
+    monkeypatch.setattr("lapwise.llm.cover_tree._QUERY_TREE_ROWS", 20)
+    monkeypatch.setattr("lapwise.llm.cover_tree._DATA_TREE_ROWS", 40)
     vectors = clustered(600, 7) // 100
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(600), "vector": vectors.tolist()}))
-    found = top_inner_products(rows.where("vec_id % 6 = 0"), rows, 3, query_block=40, data_block=100)
+    found = top_inner_products(rows.where("vec_id % 6 = 0"), rows, 3, block_components=800)
     assert values(found) == brute_force(vectors, np.arange(0, 600, 6), 3)
 
 
@@ -73,8 +76,9 @@ def test_odd_rows(spark):
     rows = with_clashing_columns(spark.createDataFrame(table), "score", "query_id")
     assert values(top_inner_products(rows.where("vec_id < 3"), rows, 5)) == [(0, 1, 5, 4), (0, 2, 3, 3), (0, 3, 4, 0)]
     assert top_inner_products(rows, rows.limit(0), 5).collect() == []
+    huge = CoverTree(np.arange(1), np.array([[2**40]]))
     with pytest.raises(OverflowError):
-        DualSearch(*[CoverTree(np.arange(1), np.array([[2**40]]))] * 2, 1, False)
+        DualSearch(huge, 1, False).search(huge)
 
 
 def test_job_matches_sql_and_leaves_out_broken_vectors(spark, medium_dir, tmp_path):
