@@ -71,7 +71,7 @@ def _weigh(term: Term, weights: dict[Term, float]) -> None:
             present.append(weights[part] * (min(turns, 1) if is_record else turns))
     if present and role != NAMED_FURNITURE:
         weights[term] = sum(present) * (_MARKUP_WEIGHT if role == ARTICLE else 1)
-    elif any(inner in weights and inner.label[0] in ("main", "h1") for inner in term.walk()):
+    elif any(inner in weights and inner.label[0] in ("main", "article", "h1") for inner in term.walk()):
         weights[term] = sum(present) / _MARKUP_WEIGHT
 
 
@@ -79,7 +79,8 @@ def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
     """Follow the heaviest box inwards until its neighbours are prose too. A headline on the way belongs to it."""
 
     def headlines(terms: list[Term]) -> list[Term]:
-        return [inner for term in terms for inner in term.walk() if inner.label[0] == "h1" and inner in weights]
+        usable = [term for term in terms if term in weights and term.label[2] != NAMED_FURNITURE]
+        return [found for term in usable for found in ([term] if term.label[0] == "h1" else headlines([*_parts(term)]))]
 
     term, headline = page, []
     while term.label[0] != "article":
@@ -93,7 +94,7 @@ def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
             break
         passed = [found for found in headlines(parts[: parts.index(heaviest)]) if weights[found]]
         term, headline = heaviest, passed[-1:] or headline
-    return [term] if headlines([term]) else [*headline, term]
+    return [term] if headlines([*_parts(term)]) else [*headline, term]
 
 
 def _is_one_of_several(box: Term, boxes: list[Term], parent: Term) -> bool:

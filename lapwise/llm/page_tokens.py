@@ -47,6 +47,8 @@ _FURNITURE_WORDS = set(
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# A class name made of these words, and perhaps "header", outweighs the others, as in "content has-sidebar".
+_CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Deeper elements only part their texts, much as in browsers. This bounds the recursion over a page.
@@ -59,8 +61,9 @@ def _describe(start_tag: tuple[str, str, bool]) -> tuple[str, str, str]:
     tag, markup, in_article = start_tag
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    topical = ("category-", "tag-")
-    words = {word.lower() for name in names if not name.startswith(topical) for word in _NAME_WORD.findall(name)}
+    by_name = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    is_content = any(own & _CONTENT_WORDS and own <= {"header", *_CONTENT_WORDS} for own in by_name)
+    words = set() if is_content else set().union(*by_name)
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(markup)
     surrounds = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
     if hidden or surrounds or (tag == "header" and not in_article):

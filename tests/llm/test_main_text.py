@@ -100,6 +100,10 @@ def test_odd_pages(spark):
         ("http://a.example", "<nav>Home</nav><footer>Imprint</footer>", ""),
         (None, "just\n text &amp; <i>more</i>", "just text & more"),
         ("no address", "<P>a&nbsp; b<BR>c<script>'<p>no'</script><!-- <p>no --><p title='>'>1 < 2", "a b\nc\n1 < 2"),
+        (None, "<div id=header><h1>Site</h1></div><div class='content has-sidebar'><h2>a</h2><p>b</div>", "a\nb"),
+        (None, "<div class=post-header><h1>a</h1></div><div class=x><p>bb<ul><li>c</ul><table><td>d", "a\nbb\nc\nd"),
+        (None, "<div class=with-ads><article><p>a</article><div class=ad>a longer advert</div></div>", "a"),
+        (None, "<div class=a><p>one</div><div class=b><p>two</div>", "one"),
         ("http://b.example", f"<article><p hidden>no<p>{long}", long),
         *[("http://copies.example", "<div class=x><h1>Same</h1><p>The same text.</div>", "Same\nThe same text.")] * 3,
     ]
