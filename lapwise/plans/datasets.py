@@ -118,7 +118,7 @@ def publish_light_dataset(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 class Dataset(NamedTuple):
-    """A published data set as loaded; ``laptimes_source`` is 'csv' or 'snapshot'."""
+    """A published data set as loaded; ``laptimes_source`` is 'csv', 'snapshot' or 'combined'."""
 
     combined: DataFrame
     laptimes: DataFrame
@@ -128,7 +128,8 @@ class Dataset(NamedTuple):
 def load_dataset(warehouse: Warehouse, dataset: str | None = None) -> Dataset:
     """Load the 'full' or 'light' data set, by default the one that ``spark.lapwise.dataset`` names.
 
-    Laptimes come from CSV if they were published as such, and otherwise from the snapshot.
+    Laptimes come from CSV if they were published as such, otherwise from the snapshot, and failing that from
+    the combined table.
     """
     dataset = dataset or warehouse.spark.conf.get(DATASET_SETTING, DEFAULT_DATASET)
     combined, text = warehouse.combined_csv(dataset), warehouse.laptimes_csv(dataset)
@@ -136,7 +137,9 @@ def load_dataset(warehouse: Warehouse, dataset: str | None = None) -> Dataset:
         raise FileNotFoundError(f"The {dataset} data set has not been published in {warehouse.path}.")
     if text.exists():
         return Dataset(combined.read(), text.read(), "csv")
-    return Dataset(combined.read(), warehouse.laptimes_snapshot(dataset).read(), "snapshot")
+    if (snapshot := warehouse.laptimes_snapshot(dataset)).exists():
+        return Dataset(combined.read(), snapshot.read(), "snapshot")
+    return Dataset(combined.read(), laps.laptimes_from_combined(combined.read()), "combined")
 
 
 def _counted_rows(name: str, dataset: Dataset) -> DataFrame:

@@ -164,3 +164,7 @@ def test_the_setting_chooses_the_data_set(spark, tables, out_dir):
     assert (light.combined.count(), light.laptimes.count(), light.laptimes_source) == (1, 2, "csv")
     with pytest.raises(ValueError):
         datasets.load_dataset(warehouse, "Light")
+
+    only_combined = Warehouse(spark)
+    only_combined.combined_csv("full").replace(full.combined)
+    assert_same_rows(datasets.load_dataset(only_combined).laptimes, full.laptimes)
