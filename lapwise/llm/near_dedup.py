@@ -46,7 +46,7 @@ _KEY_BYTES = 32
 # A tile compares two blocks of about this size at most, a slab of their common shingles at a time.
 _BLOCK_SETS, _BLOCK_SHINGLES, _SLAB = 1 << 10, 1 << 19, 1 << 12
 
-# When a set takes a role, whether it asks or is offered, and in the part of the work where who asks.
+# SQL for each role in a tile: whether a set takes it, whether it asks or is offered, and who does the asking.
 _ROLES = ("can_ask, true, if(outsider, 'outsiders', 'family')", "true, false, 'outsiders'", "outsider, false, 'family'")
 
 Numbers = Column | np.ndarray
