@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapwise.llm.segments import ID_TYPE, by_segments, cuts_at_words, packed, word_splitter
+from lapwise.llm.segments import ID_TYPE, by_segments, cuts_at_words, whole_texts, word_splitter
 from lapwise.llm.tasks import Memo, as_unicode, flat_map
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -111,7 +111,7 @@ class Codec:
         if vocabulary.cuts_at_words:
             self.packed_ids = by_segments(steps, self._encode_text, self._encode_word)
         else:
-            self.packed_ids = lambda text: packed(self._encode_text(text))
+            self.packed_ids = whole_texts(self._encode_text)
 
     def _encode_word(self, word: str) -> list[int]:
         last_tokens, compatible = [], self.compatible
@@ -137,9 +137,9 @@ class Codec:
                     ids += self._encode_word(word)
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without special tokens around it, truncation or padding."""
-        return np.frombuffer(self.packed_ids(text), ID_TYPE).astype(np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without special tokens around it, truncation or padding."""
+        return [np.frombuffer(ids, ID_TYPE).astype(np.int32) for ids in self.packed_ids(texts)]
 
     def decode(self, ids: list[int | None]) -> str:
         """The text of some ids, special tokens included. Unknown and null ids are skipped."""
@@ -157,7 +157,7 @@ def _with_codec(
 
     def start_task() -> Callable:
         codec = Codec(vocabulary)
-        return lambda value: [convert(codec, value)]
+        return lambda values: ([row] for row in convert(codec, values))
 
     return flat_map(rows.select(key, source.alias("source")), start_task, pa.schema(result))
 
@@ -171,13 +171,13 @@ def encode(
     row, also if it is repeated or its id is null. Other columns are ignored. No rows give no rows.
     """
     texts = as_unicode(text_column)
-    return _with_codec(docs, id_column, texts, tokenizer, lambda codec, text: (codec.encode(text),), [_IDS])
+    return _with_codec(docs, id_column, texts, tokenizer, lambda codec, batch: zip(codec.encode(batch)), [_IDS])
 
 
 def decode(rows: DataFrame, tokenizer: str | Path, *, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
     """Each row's id and its token ids ``decoded``. Null or no ids give the empty text; otherwise as ``encode``."""
     ids = F.coalesce(ids_column, F.array())
-    return _with_codec(rows, id_column, ids, tokenizer, lambda codec, found: (codec.decode(found),), [_DECODED])
+    return _with_codec(rows, id_column, ids, tokenizer, lambda codec, batch: zip(map(codec.decode, batch)), [_DECODED])
 
 
 def round_trip(
@@ -185,8 +185,7 @@ def round_trip(
 ) -> DataFrame:
     """``encode`` and ``decode`` in one pass: the ``ids``, and what a model gets to see of the text as ``decoded``."""
 
-    def there_and_back(codec: Codec, text: str) -> tuple:
-        ids = codec.encode(text)
-        return ids, codec.decode(ids.tolist())
+    def there_and_back(codec: Codec, texts: list[str]) -> list[tuple]:
+        return [(ids, codec.decode(ids.tolist())) for ids in codec.encode(texts)]
 
     return _with_codec(docs, id_column, as_unicode(text_column), tokenizer, there_and_back, [_IDS, _DECODED])

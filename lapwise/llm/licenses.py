@@ -11,6 +11,7 @@ its size is that of the templates.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -245,6 +246,7 @@ def scan_licenses(
     """
     templates = default_templates() if templates is None else templates
     scanner = _Scanner(templates, phrases, min_match, max_gap, min_coverage)
-    findings = flat_map(docs.select(id_column, as_bytes(text_column).alias("source")), lambda: scanner.scan, _FINDINGS)
+    texts = docs.select(id_column, as_bytes(text_column).alias("source"))
+    findings = flat_map(texts, lambda: partial(map, scanner.scan), _FINDINGS)
     labels = F.sort_array(F.array_union("mentions.label", "spans.label"))
     return findings.withColumns({"labels": labels, "score": F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))})

@@ -214,7 +214,7 @@ def extract_main_text(
             page, blocks = page_expression(tokenizer.tokens(html))
             return [(_main_text(generalise(build(known[wrapper]), page) if wrapper else page, blocks),)]
 
-        return read
+        return partial(map, read)
 
     carried = F.struct("*").dropFields(f"`{html_column}`")
     rows = pages.select(carried.alias("row"), _host(url_column).alias("host"), as_unicode(html_column).alias("html"))

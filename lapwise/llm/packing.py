@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.numbering import bucket_starts, content_hash, hash_bucket, with_ranks
-from lapwise.llm.segments import ID_BYTES, by_segments, cuts_at_words, packed
+from lapwise.llm.segments import ID_BYTES, by_segments, cuts_at_words, packed, whole_texts
 from lapwise.llm.tasks import as_unicode, flat_map
 from lapwise.sources.workspace import materialize
 
@@ -62,15 +62,14 @@ def cut_pieces(
         def encode_word(word: str) -> list[int]:
             return [token.id for token in model.tokenize(word)]
 
-        encode = by_segments(library, encode_text, encode_word) if wordwise else lambda text: packed(encode_text(text))
+        encode = by_segments(library, encode_text, encode_word) if wordwise else whole_texts(encode_text)
 
-        def pieces(text: str) -> Iterator[tuple]:
-            ids = encode(text) + packed([end_id])
+        def pieces(ids: bytes) -> Iterator[tuple]:
             for piece, end in enumerate(reversed(range(len(ids) // ID_BYTES, 0, -capacity))):
                 start = max(0, end - capacity)
                 yield piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
 
-        return pieces
+        return lambda texts: (pieces(ids + packed([end_id])) for ids in encode(texts))
 
     return flat_map(docs.select(id_column, as_unicode(text_column).alias("source")), start_task, _PIECES)
 

@@ -4,8 +4,11 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lapwise.llm.tasks import Memo
@@ -15,13 +18,11 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 Encoder = Callable[[str], list[int]]
+BatchEncoder = Callable[[list[str]], list[bytes]]
 
 _REMEMBERED_SEGMENTS = 1 << 19
-_REMEMBERED_CHARACTERS = 1 << 25
+_REMEMBERED_BYTES = 1 << 25
 
-# A segment ends before a blank or line feed that follows anything but white space, and before a full stop or
-# comma that follows a letter.
-_SEGMENT = re.compile(r".(?:[^ \n.,]++|(?<=\s)\s|(?<![A-Za-z])[.,])*+", re.DOTALL)
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 # Split patterns of public tokenizers under which no token runs from one segment into the next.
@@ -48,8 +49,37 @@ def packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def by_segments(tokenizer: Tokenizer, encode_text: Encoder, encode_word: Encoder) -> Callable[[str], bytes]:
-    """The ``packed`` ids of whole texts, remembering those of the word-sized segments that they consist of.
+def _between(values: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (values >= low) & (values <= high)
+
+
+def _segment_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where segments begin in UTF-8 texts that stand one after the other; the last of ``text_starts`` is their end.
+
+    A blank or line feed begins one after a character that is surely no white space, and a full stop or comma after
+    one that is surely a letter.
+    """
+    marks = np.flatnonzero(data <= ord("."))
+    mark, last, second_last, third_last = (data.take(marks - back, mode="clip") for back in range(4))
+    folded = last | 0x20
+    # Characters that start with 0xC3 are letters, except for the signs of multiplication and division.
+    after_letter = _between(folded, ord("a"), ord("z")) | ((second_last == 0xC3) & (folded != 0xB7))
+    # White space beyond ASCII starts with 0xC2 or with 0xE1 to 0xE3.
+    after_visible = _between(last, 0x21, 0x7E) | _between(second_last, 0xC3, 0xDF)
+    after_visible |= (third_last == 0xE0) | _between(third_last, 0xE4, 0xEF)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[marks] = (np.isin(mark, list(b" \n")) & after_visible) | (np.isin(mark, list(b".,")) & after_letter)
+    begins[text_starts] = True
+    return np.flatnonzero(begins)
+
+
+def whole_texts(encode_text: Encoder) -> BatchEncoder:
+    """The ``packed`` ids of texts, each encoded in one go."""
+    return lambda texts: [packed(encode_text(text)) for text in texts]
+
+
+def by_segments(tokenizer: Tokenizer, encode_text: Encoder, encode_word: Encoder) -> BatchEncoder:
+    """The ``packed`` ids of texts, remembering those of the word-sized segments that they consist of.
 
     This is exact for a tokenizer that ``cuts_at_words``. Such a one treats Latin letters one by one, so a plain
     word is spelt for ``encode_word`` from a table, and only other segments need all of ``encode_text``. The memory
@@ -64,15 +94,24 @@ def by_segments(tokenizer: Tokenizer, encode_text: Encoder, encode_word: Encoder
     def encode_segment(segment: str) -> bytes:
         return packed(encode_word(segment.translate(spelling)) if is_plain(segment) else encode_text(segment))
 
-    known, characters = Memo(encode_segment, _REMEMBERED_SEGMENTS), 0
+    known, looked_up = Memo(encode_segment, _REMEMBERED_SEGMENTS), 0
 
-    def encode(text: str) -> bytes:
-        nonlocal characters
-        characters += len(text)
-        if characters > _REMEMBERED_CHARACTERS:
+    def encode(texts: list[str]) -> list[bytes]:
+        nonlocal looked_up
+        if looked_up > _REMEMBERED_BYTES:
             known.clear()
-            characters = len(text)
-        return b"".join(map(known.__getitem__, _SEGMENT.findall(text)))
+            looked_up = 0
+        encoded = [text.encode() for text in texts]
+        data, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        starts = _segment_starts(np.frombuffer(data, np.uint8), text_starts)
+        segments = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        segments = segments.dictionary_encode()
+        looked_up += segments.dictionary.nbytes
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary()).take(segments.indices)
+        _, offsets, content = ids.buffers()
+        borders = np.frombuffer(offsets, np.int64)[starts.searchsorted(text_starts)]
+        return [content[start:end].to_pybytes() for start, end in pairwise(borders)]
 
     return encode
 

@@ -52,10 +52,11 @@ def per_row(function: Callable, result: pa.DataType) -> Callable[..., Column]:
     return F.arrow_udf(over_batch, from_arrow_type(result))
 
 
-def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable[tuple]]], result: pa.Schema) -> DataFrame:
+def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable]], result: pa.Schema) -> DataFrame:
     """Turn each row into any number of ``result`` rows, each led by the row's first column.
 
-    ``start_task`` runs once per task that has rows. It returns the function that gets a row's other values.
+    ``start_task`` runs once per task that has rows. It returns a function that gets the other columns of a few
+    rows as lists, and returns the result rows of each.
     """
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable[tu
         for part in (part for batch in batches for part in _slices(batch)):
             function = function or start_task()
             key, *inputs = part.columns
-            made = [list(function(*values)) for values in zip(*(column.to_pylist() for column in inputs))]
+            made = list(map(list, function(*(column.to_pylist() for column in inputs))))
             origins = np.repeat(np.arange(len(made)), [len(outputs) for outputs in made])
             fields = pa.array([output for outputs in made for output in outputs], pa.struct(result)).flatten()
             yield pa.record_batch([key.take(origins), *fields], names=[part.schema.names[0], *result.names])
