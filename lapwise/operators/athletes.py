@@ -88,8 +88,9 @@ def early_pace(laptimes: DataFrame) -> DataFrame:
     the race more than once, the first listing with that lap tells. ``speed_up`` is by how much those
     passes were faster than their previous lap on average, and 0 without any.
     """
+    race_key = "race_key" if "race_key" in laptimes.columns else f"struct({', '.join(RACE_KEY)})"
     early_lap = f"""if({EARLY_LAPS}, struct(
-        struct({", ".join(RACE_KEY)}) AS race_key,
+        {race_key} AS race_key,
         lap,
         laptime,
         lap_start_position > 1 AND lap_end_position = 1 AS is_pass,

@@ -9,7 +9,7 @@ from lapwise.operators.athletes import PROFILE_FIGURES, individual_races, profil
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.relational import lookup, union_all
 from lapwise.operators.tallies import LapTallies
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import concurrently, materialize
 
 DEFAULT_DATASET = "full"
 
@@ -109,17 +109,21 @@ def resolve(requests: DataFrame, athlete_options: DataFrame, featured: DataFrame
     )
 
 
-def _panels(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataFrame:
-    """A row per figure of the given athletes, and per bin of the ``wanted`` charts. No other chart is binned."""
-
-    def requested(values: dict[str, DataFrame]) -> DataFrame:
-        return lookup(charts.stacked(values), wanted.select(*charts.CHART_KEY), charts.CHART_KEY, "left_semi")
-
-    figures = (
+def _figures(results: DataFrame, tallies: LapTallies) -> DataFrame:
+    """A row per athlete and figure, in the shape of a chart's bins."""
+    return (
         profiles(results, tallies)
         .unpivot("name", PROFILE_FIGURES, "metric", "value")
         .selectExpr("*", "'figures' AS chart", f"'{ALL_EVENTS}' AS event", "0 AS subgroup", "0 AS bin")
     )
+
+
+def _chart_bins(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataFrame:
+    """A row per bin of the ``wanted`` charts. No other chart is binned."""
+
+    def requested(values: dict[str, DataFrame]) -> DataFrame:
+        return charts.stacked(values).join(wanted, list(charts.CHART_KEY), "left_semi")
+
     counted = {
         "half_lap_500m_hist": charts.half_lap_times(tallies.starts),
         "start_performance_500m": charts.positions_by_lane(tallies.starts),
@@ -130,23 +134,31 @@ def _panels(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataF
     bins = [*charts.CHART_KEY, "chart AS metric", "bin", "bin_start", "bin_end"]
     counts = histogram(requested(counted), charts.CHART_KEY).selectExpr(*bins, "double(n) AS value")
     shares = discrete_histogram(requested(shared), charts.CHART_KEY).selectExpr(*bins, "probability AS value")
-    return union_all([figures, counts, shares])
+    return counts.unionByName(shares)
 
 
-def answer(requests: DataFrame, results: DataFrame, tallies: LapTallies, featured: DataFrame) -> DataFrame:
-    """The ten metrics of each distinct selection, with the number of ``requests`` that made it."""
+def _wanted_panels(resolved: DataFrame) -> DataFrame:
+    """Each distinct ``selection`` once for every panel that shows it."""
     shown = ", ".join(f"'{chart}', {event}, {subgroup}" for chart, (event, subgroup) in _PANELS.items())
-    wanted = (
-        resolve(requests, options(results, tallies.moves), featured)
-        .where("found")
+    return (
+        resolved.where("found")
         .groupBy(*SELECTION)
         .agg(F.expr("count(*) AS requests"))
         .selectExpr("struct(*) AS selection", "name", f"stack({len(_PANELS)}, {shown}) AS (chart, event, subgroup)")
     )
-    wanted = materialize(wanted, "wanted-panels")
-    return lookup(_panels(results, tallies, wanted), wanted, charts.CHART_KEY).select(
-        "selection.*", "metric", "bin", "bin_start", "bin_end", "value"
-    )
+
+
+def answer(requests: DataFrame, results: DataFrame, tallies: LapTallies, featured: DataFrame) -> DataFrame:
+    """The ten metrics of each distinct selection, with the number of ``requests`` that made it."""
+
+    def requested_charts() -> tuple[DataFrame, DataFrame]:
+        panels = materialize(_wanted_panels(resolve(requests, options(results, tallies.moves), featured)), "panels")
+        return panels, materialize(_chart_bins(results, tallies, panels), "chart-bins")
+
+    steps = [requested_charts, lambda: materialize(_figures(results, tallies), "figures")]
+    (wanted, bins), figures = concurrently(requests.sparkSession, steps)
+    answers = union_all([figures, bins]).join(wanted, list(charts.CHART_KEY))
+    return answers.select("selection.*", "metric", "bin", "bin_start", "bin_end", "value")
 
 
 def selected_races(resolved: DataFrame, results: DataFrame, laptimes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from lapwise.sources.workspace import materialize
 # The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
 EARLY_LAPS = "lap BETWEEN 2 AND 4"
 
-_COLUMNS = (*RACE_KEY, "start_pos", "lap", *LAP_MEASURES)
+_RACE = f"to_json(struct({', '.join(RACE_KEY)}))"
+_COLUMNS = ("event", "race_key", "start_pos", "lap", *LAP_MEASURES)
 
 
 def _unchanged(*columns: str) -> dict[str, str]:
@@ -29,7 +30,10 @@ _TALLIES = {
     ),
     "speeds": ("is_timed", {"laptime": "laptime", "lap_end_position": "if(lap_end_position = 1, 1, NULL)"}),
     "moves": ("is_timed", _unchanged("event", "lap", "position_change")),
-    "early": (f"is_timed AND event = '1500m' AND {EARLY_LAPS}", _unchanged(*RACE_KEY, "lap", *LAP_MEASURES)),
+    "early": (
+        f"is_timed AND event = '1500m' AND {EARLY_LAPS}",
+        _unchanged("event", "lap", *LAP_MEASURES) | {"race_key": _RACE},
+    ),
 }
 
 
@@ -43,11 +47,13 @@ class LapTallies(NamedTuple):
 
 
 def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
+    numbered = list(enumerate(_TALLIES.items()))
+
     def kept(column: str) -> str:
-        cases = (f"WHEN '{name}' THEN {keeps[column]}" for name, (_, keeps) in _TALLIES.items() if column in keeps)
+        cases = (f"WHEN {number} THEN {keeps[column]}" for number, (_, (_, keeps)) in numbered if column in keeps)
         return f"CASE tally {' '.join(cases)} END AS {column}"
 
-    belongs_to = ", ".join(f"if({_TALLIES[name][0]}, '{name}', NULL)" for name in wanted)
+    belongs_to = ", ".join(f"if({test}, {number}, NULL)" for number, (name, (test, _)) in numbered if name in wanted)
     counts = (
         marked.where("name IS NOT NULL")
         .selectExpr("*", f"explode(array({belongs_to})) AS tally")
@@ -57,7 +63,7 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
         .agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
     )
     counts = materialize(counts, "lap-tallies")
-    return LapTallies(*(counts.where(F.col("tally") == name) for name in LapTallies._fields))
+    return LapTallies(**{name: counts.where(F.col("tally") == number) for number, (name, _) in numbered})
 
 
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
