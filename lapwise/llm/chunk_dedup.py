@@ -105,7 +105,8 @@ def _repeats(rows: DataFrame, min_words: int, window: int) -> DataFrame:
     """Per ``id`` and ``variant`` that has any: its chunks that are not the first of their digest, as bits."""
     digests = per_row(partial(_digests, min_words=min_words, window=window), pa.list_(pa.int64()))
     # After a text's chunks comes one entry per block under a digest of its own, which therefore always stays.
-    # It has the bits of all chunks of the block, and each chunk that stays cancels its own.
+    # Its ``chunk`` is the block's end, negated. It has the bits of all the block's chunks, and each chunk that
+    # stays cancels its own.
     tallies = f"""transform(
         sequence(0, size(digests) - 1, {_BLOCK}),
         start -> xxhash64(id, variant, start)
@@ -146,9 +147,9 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row with its text rid of chunks that came before, the ``removed`` byte ranges and ``n_removed_bytes``.
 
-    Earlier means a smaller id, or an earlier place in the same text. Whatever is removed repeats, byte for byte,
-    ``min_words`` words or more. A repeated passage is found wherever it stands if it has ``min_words + 2 * window
-    - 2`` words after its first 16 bytes, which with the defaults are passages of about 50 words. A few words
+    Earlier means a smaller id, or an earlier place in the same text. Barring a collision of 64-bit digests,
+    whatever is removed repeats ``min_words`` words or more. A repeated passage is found wherever it stands if it
+    has ``min_words + 2 * window - 2`` words after its first 16 bytes: about 50 words with the defaults. A few words
     stay behind at either end, unless it is the start or end of a line.
 
     Null, empty and short texts stay as they are, and a wholly repeated one becomes empty. Rows with the same id
