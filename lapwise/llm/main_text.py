@@ -67,7 +67,8 @@ def _weigh(term: Term, weights: dict[Term, float]) -> None:
         _weigh(part, weights)
         if part in weights:
             turns = part.seen / term.seen
-            is_record = not _is_prose(part, term) and part.label[0] != "section"
+            is_uniform = any(not inner.optional for inner in part.body)
+            is_record = is_uniform and not _is_prose(part, term) and part.label[0] != "section"
             present.append(weights[part] * (min(turns, 1) if is_record else turns))
     if present and role != NAMED_FURNITURE:
         weights[term] = sum(present) * (_MARKUP_WEIGHT if role == ARTICLE else 1)
@@ -76,13 +77,16 @@ def _weigh(term: Term, weights: dict[Term, float]) -> None:
 
 
 def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
-    """Follow the heaviest box inwards until its neighbours are prose too. A headline on the way belongs to it."""
+    """Follow the heaviest box inwards until its neighbours are prose too.
+
+    If it has no ``h1``, the last one on the way belongs to it, or else the headings right before it.
+    """
 
     def headlines(terms: list[Term]) -> list[Term]:
         usable = [term for term in terms if term in weights and term.label[2] != NAMED_FURNITURE]
         return [found for term in usable for found in ([term] if term.label[0] == "h1" else headlines([*_parts(term)]))]
 
-    term, headline = page, []
+    term, headline, heading = page, [], []
     while term.label[0] != "article":
         parts = [part for part in _parts(term) if part in weights]
         boxes = [part for part in parts if not _is_prose(part, term)]
@@ -92,13 +96,16 @@ def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
         prose = [part for part in parts if _is_prose(part, term) and part.label[0] != "h1"]
         if weights[heaviest] <= _BOX_ADVANTAGE * sum(weights[part] * part.seen / term.seen for part in prose):
             break
-        passed = [found for found in headlines(parts[: parts.index(heaviest)]) if weights[found]]
-        term, headline = heaviest, passed[-1:] or headline
-    return [term] if headlines([*_parts(term)]) else [*headline, term]
+        before = [part for part in parts[: parts.index(heaviest)] if weights[part]]
+        heading = [part for part in before if part.label[0] in HEADINGS]
+        term, headline = heaviest, [found for found in headlines(before) if weights[found]][-1:] or headline
+    return [term] if headlines([*_parts(term)]) else [*(headline or heading), term]
 
 
 def _is_one_of_several(box: Term, boxes: list[Term], parent: Term) -> bool:
-    return box.seen > parent.seen or (box.label[1] != "" and sum(other.label == box.label for other in boxes) > 1)
+    """Whether a box is a section among its like. The rows of a grid, with nothing in common inside, are not."""
+    repeats = box.seen > parent.seen and any(not part.optional or _is_prose(part, box) for part in box.body)
+    return repeats or (box.label[1] != "" and sum(other.label == box.label for other in boxes) > 1)
 
 
 def _content(term: Term, weights: dict[Term, float]) -> Iterator[int]:

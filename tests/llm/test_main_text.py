@@ -23,6 +23,9 @@ LAYOUTS = {
         <div class=g>{comments}</div></div><div class=h>{aside}</div>""",
     "nameless": """<div><ul>{links}</ul></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div>Copyright and imprint</div>""",
+    "grid": """<div class=row><div class=a>{aside}</div></div>
+        <div class=row><div class=b><h2>{title}</h2><div class=c>{body}</div></div><div class=d>{links}</div></div>
+        <div class=row><div class=e>{comments}</div></div><div class=row><div class=f>{aside}</div></div>""",
     "table": """<form><table><tr><td>Welcome to our site<tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<td>{aside}
         </table></form>""",
 }
