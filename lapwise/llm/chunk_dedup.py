@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.tasks import as_bytes, per_row
-from lapwise.operators.relational import broadcast_if_small, lookup
+from lapwise.operators.relational import broadcast_if_small, lookup, with_columns_once
 from lapwise.sources.workspace import materialize
 
 # A random number per byte. Sums have 16 bits, so a byte has left the hash 16 shifts later.
@@ -166,11 +166,9 @@ def remove_repeated_chunks(
 
     cut_out = per_row(partial(_cut_out, min_words=min_words, window=window), _EDITED)
     affected = F.when(F.col("repeats").isNotNull(), as_bytes(text))
-    edited = lookup(rows, side, ["id", "variant"], "left", nulls_match=True).select(
-        "row", cut_out(affected, "repeats").alias("edited")
-    )
+    marked = lookup(rows, side, ["id", "variant"], "left", nulls_match=True)
     return unboxed(
-        edited,
+        with_columns_once(marked, edited=cut_out(affected, "repeats")),
         {
             text_column: F.coalesce(F.col("edited.text").cast("string"), text),
             "removed": F.col("edited.removed"),

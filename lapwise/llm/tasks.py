@@ -1,5 +1,6 @@
 """Running Python over documents in Arrow batches while keeping a worker's memory bounded."""
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from lapwise.llm.columns import text_or_empty
 
@@ -38,6 +40,12 @@ def as_unicode(text: Column | str) -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
+def _return_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold its peak through later jobs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
     step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
     return (batch.slice(start, step) for start in range(0, len(batch), step))
@@ -47,7 +55,9 @@ def per_row(function: Callable, result: pa.DataType) -> Callable[..., Column]:
     """A column function that calls ``function`` with the values of each row."""
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], result)
+        results = pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], result)
+        _return_memory()
+        return results
 
     return F.arrow_udf(over_batch, from_arrow_type(result))
 
@@ -59,7 +69,7 @@ def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable]],
     rows as lists, and returns the result rows of each.
     """
 
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = None
         for part in (part for batch in batches for part in _slices(batch)):
             function = function or start_task()
@@ -69,5 +79,9 @@ def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable]],
             fields = pa.array([output for outputs in made for output in outputs], pa.struct(result)).flatten()
             yield pa.record_batch([key.take(origins), *fields], names=[part.schema.names[0], *result.names])
 
-    schema = from_arrow_schema(result)
-    return rows.mapInArrow(over_partition, type(schema)([rows.schema[0], *schema]))
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from converted(batches)
+        gc.collect()
+        _return_memory()
+
+    return rows.mapInArrow(over_partition, StructType([rows.schema[0], *from_arrow_schema(result)]))
