@@ -1,8 +1,9 @@
 """The operators applied, with their production settings, to the tables of a corpus folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. Token ids are reported as digests, which is
-enough to compare two runs; the operators return the ids themselves.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages`` (page_id,
+url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as
+``<table>.parquet``. Token ids and other long lists are reported as digests, which is enough to compare two runs; the
+operators return the lists themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,15 @@ from lapwise.llm import (
     main_text,
     near_dedup,
     packing,
+    periodic_runs,
+    prefix_trie,
     quality,
+    quality_model,
     sharding,
     surrogates,
 )
 from lapwise.llm.columns import text_or_empty
+from lapwise.llm.digests import id_list_digests
 from lapwise.llm.segments import tokenizer_file
 from lapwise.sources.files import stored_bytes
 from lapwise.sources.workspace import materialize
@@ -32,6 +37,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 VECTOR_SCALE = 256
 QUERY_STRIDE = 50
 NEIGHBOURS = 5
+HELD_OUT_ONE_IN = 5
+GOOD_SCORE = 0.3
 SECRET_SETTING = "spark.lapwise.surrogate.secret"
 
 # Spark cuts files into no smaller parts than this, so a table below it per core leaves cores idle.
@@ -146,3 +153,51 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", f"transform({scaled}, x -> if(abs(x) < power(2, 63), floor(x), NULL)) AS vector"
     )
     return cover_tree.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score and verdict. A fifth of them is ``held_out``: their labels go unseen."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    model = quality_model.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest, and digests of all runs and of the words that are left."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period))) AS longest"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    words = F.btrim(F.regexp_replace("collapsed", r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    return found.select("doc_id", "runs", F.expr(longest), words.alias("words")).selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "longest.start",
+        "-longest.shortness AS length",
+        "longest.period",
+        "-1000 * longest.shortness DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(words, 256) AS collapsed_sha256",
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``run_report`` of all documents."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the prefix trie, with a byte for a token and a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return nodes.join(id_list_digests(ends, "node", "conv_id"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_bytes AS saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trie_report`` of all conversations."""
+    return trie_report(read_table(spark, data_dir, "conversations"))

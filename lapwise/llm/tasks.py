@@ -62,6 +62,17 @@ def per_row(function: Callable, result: pa.DataType) -> Callable[..., Column]:
     return F.arrow_udf(over_batch, from_arrow_type(result))
 
 
+def per_slice(function: Callable[[list], pa.Array], result: pa.DataType) -> Callable[[Column], Column]:
+    """A column function that calls ``function`` with the values of a few rows at a time, for vectorised work."""
+
+    def over_batch(column: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([pa.array([], result), *(function(part.to_pylist()) for part in _slices(column))])
+        _return_memory()
+        return results
+
+    return F.arrow_udf(over_batch, from_arrow_type(result))
+
+
 def flat_map(rows: DataFrame, start_task: Callable[[], Callable[..., Iterable]], result: pa.Schema) -> DataFrame:
     """Turn each row into any number of ``result`` rows, each led by the row's first column.
 
