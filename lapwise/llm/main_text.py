@@ -17,120 +17,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.llm.article import article_blocks
 from lapwise.llm.columns import unboxed
-from lapwise.llm.page_tokens import ARTICLE, FURNITURE, HEADINGS, NAMED_FURNITURE, Tokenizer
+from lapwise.llm.page_tokens import Tokenizer
 from lapwise.llm.tasks import Memo, as_unicode, flat_map
-from lapwise.llm.wrappers import GROUP, SLOT, Term, build, dump, generalise, page_expression, parse, trim
+from lapwise.llm.wrappers import Term, dump, generalise, load, page_expression, template
 from lapwise.operators.relational import broadcast_if_small
 from lapwise.sources.workspace import materialize
 
-_PROSE_TAGS = {SLOT[0], "blockquote", "dl", "figure", "ol", "p", "pre", "ul", *HEADINGS}
-# How much more text counts if its markup calls it the article, and how much less if it sounds like furniture.
-_MARKUP_WEIGHT = 10
-# A box is the article, and not just part of it, if it has this many times the prose that stands beside it.
-_BOX_ADVANTAGE = 4
-_LINK_SHARE = 0.8
+# A part that fewer of a host's pages have is no part of its template.
+MIN_SHARE = 0.01
 
 _PARTS_PER_HOST = 1024
-_LAYOUTS_IN_MEMORY = 512
+_TERMS_IN_MEMORY = 50_000
 _WRAPPERS_IN_MEMORY = 128
 _ROWS_PER_BATCH = 256
 _PARTIAL = pa.schema({"host": pa.string(), "layout": pa.int64(), "wrapper": pa.binary()})
 _PARTIAL_DDL = "host string, layout long, wrapper binary"
 
 
-def _parts(term: Term) -> Iterator[Term]:
-    """The terms directly inside an element, with groups taken apart."""
-    for part in term.body:
-        yield from _parts(part) if part.label == GROUP else (part,)
-
-
-def _is_prose(term: Term, parent: Term) -> bool:
-    """Paragraphs and the like, and runs of boxes that each hold only text."""
-    return term.label[0] in _PROSE_TAGS or (term.seen > parent.seen and all(part.label == SLOT for part in term.body))
-
-
-def _weigh(term: Term, weights: dict[Term, float]) -> None:
-    """Record, for each term that holds text of this page, how much varying, unlinked text it usually has.
-
-    A list of records, such as reader comments, weighs only as much as one of them.
-    """
-    role = term.label[2]
-    if term.label == SLOT:
-        if term.blocks:
-            weights[term] = 0 if term.is_constant else (term.chars - term.link_chars) / term.seen
-        return
-    if role == FURNITURE:
-        return
-    present = []
-    for part in _parts(term):
-        _weigh(part, weights)
-        if part in weights:
-            turns = part.seen / term.seen
-            is_uniform = any(not inner.optional for inner in part.body)
-            is_record = is_uniform and not _is_prose(part, term) and part.label[0] != "section"
-            present.append(weights[part] * (min(turns, 1) if is_record else turns))
-    if present and role != NAMED_FURNITURE:
-        weights[term] = sum(present) * (_MARKUP_WEIGHT if role == ARTICLE else 1)
-    elif any(inner in weights and inner.label[0] in ("main", "article", "h1") for inner in term.walk()):
-        weights[term] = sum(present) / _MARKUP_WEIGHT
-
-
-def _article(page: Term, weights: dict[Term, float]) -> list[Term]:
-    """Follow the heaviest box inwards until its neighbours are prose too.
-
-    If it has no ``h1``, the last one on the way belongs to it, or else the headings right before it.
-    """
-
-    def headlines(terms: list[Term]) -> list[Term]:
-        usable = [term for term in terms if term in weights and term.label[2] != NAMED_FURNITURE]
-        return [found for term in usable for found in ([term] if term.label[0] == "h1" else headlines([*_parts(term)]))]
-
-    term, headline, heading = page, [], []
-    while term.label[0] != "article":
-        parts = [part for part in _parts(term) if part in weights]
-        boxes = [part for part in parts if not _is_prose(part, term)]
-        heaviest = max(boxes, key=weights.get, default=None)
-        if heaviest is None or (heaviest.label[2] != ARTICLE and _is_one_of_several(heaviest, boxes, term)):
-            break
-        prose = [part for part in parts if _is_prose(part, term) and part.label[0] != "h1"]
-        if weights[heaviest] <= _BOX_ADVANTAGE * sum(weights[part] * part.seen / term.seen for part in prose):
-            break
-        before = [part for part in parts[: parts.index(heaviest)] if weights[part]]
-        heading = [part for part in before if part.label[0] in HEADINGS]
-        term, headline = heaviest, [found for found in headlines(before) if weights[found]][-1:] or headline
-    return [term] if headlines([*_parts(term)]) else [*(headline or heading), term]
-
-
-def _is_one_of_several(box: Term, boxes: list[Term], parent: Term) -> bool:
-    """Whether a box is a section among its like. The rows of a grid, with nothing in common inside, are not."""
-    repeats = box.seen > parent.seen and any(not part.optional or _is_prose(part, box) for part in box.body)
-    return repeats or (box.label[1] != "" and sum(other.label == box.label for other in boxes) > 1)
-
-
-def _content(term: Term, weights: dict[Term, float]) -> Iterator[int]:
-    """The blocks inside a term, without furniture, constants of the template, and boxes that are mostly links."""
-    for part in _parts(term):
-        if part not in weights or part.label[2] == NAMED_FURNITURE:
-            continue
-        if part.label == SLOT:
-            if not part.is_constant or term.label[0] in HEADINGS:
-                yield from part.blocks
-        elif part.label[0] == "p" or part.label[0] in HEADINGS or not _mostly_links(part):
-            yield from _content(part, weights)
-
-
-def _mostly_links(term: Term) -> bool:
-    return sum(slot.link_chars - _LINK_SHARE * slot.chars for slot in term.walk()) > 0
-
-
-def _main_text(page: Term, blocks: list[str]) -> str:
-    weights: dict[Term, float] = {}
-    _weigh(page, weights)
-    chosen = sorted(block for term in _article(page, weights) for block in _content(term, weights))
-    return "\n".join([blocks[block] for block in chosen])
-
-
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
 
@@ -140,9 +45,9 @@ def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*some))), _PARTIAL)
 
 
-def _layouts(pages: Iterator[list], max_terms: int) -> Iterator[tuple]:
+def _layouts(pages: Iterator[list]) -> Iterator[tuple]:
     """The pages' expressions, with those of one host and layout already summed up."""
-    tokenizer, found = Tokenizer(), {}
+    tokenizer, found, held = Tokenizer(), {}, 0
 
     def flush() -> Iterator[tuple]:
         while found:
@@ -150,22 +55,30 @@ def _layouts(pages: Iterator[list], max_terms: int) -> Iterator[tuple]:
             yield *key, dump(wrapper)
 
     for host, html in pages:
-        page = trim(page_expression(tokenizer.tokens(html))[0], max_terms)
-        for term in page.walk():
-            term.blocks.clear()
+        page = page_expression(tokenizer.tokens(html))[0]
+        for term in (terms := page.walk()):
+            term.blocks = None
         key = host, xxhash.xxh3_64_intdigest(str(page).encode()) >> 1
+        held += 0 if key in found else len(terms)
         found[key] = generalise(found[key], page) if key in found else page
-        if len(found) >= _LAYOUTS_IN_MEMORY:
+        if held >= _TERMS_IN_MEMORY:
             yield from flush()
+            held = 0
     yield from flush()
 
 
-def _folded(rows: Iterator[list], max_terms: int) -> Iterator[tuple]:
+def _folded(rows: Iterator[list], min_share: float) -> Iterator[tuple]:
     """One wrapper per host and part, from rows sorted by these and by layout."""
     for (host, part), of_part in groupby(rows, itemgetter(0, 1)):
         by_layout = groupby(of_part, itemgetter(2))
-        layouts = (reduce(generalise, (build(parse(stored)) for *_, stored in same)) for _, same in by_layout)
-        yield host, part, dump(reduce(lambda wrapper, other: trim(generalise(wrapper, other), max_terms), layouts))
+        layouts = (reduce(generalise, (load(stored) for *_, stored in same)) for _, same in by_layout)
+        yield host, part, dump(template(layouts, min_share))
+
+
+def page_text(html: str, wrapper: Term | None, tokenizer: Tokenizer) -> str:
+    """The main text of one page, a line per block."""
+    page, blocks = page_expression(tokenizer.tokens(html))
+    return "\n".join([blocks[number] for number in article_blocks(generalise(wrapper, page) if wrapper else page)])
 
 
 def _through(rows: DataFrame, function: Callable[[Iterator[list]], Iterator[tuple]]) -> DataFrame:
@@ -177,25 +90,26 @@ def _host(url: str) -> Column:
 
 
 def infer_wrappers(
-    pages: DataFrame, *, max_terms: int = 1000, url_column: str = "url", html_column: str = "html"
+    pages: DataFrame, *, min_share: float = MIN_SHARE, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
     """One ``wrapper`` per ``host``, inferred from all its pages. Pages without a host are left out.
 
-    Layouts are aligned in a fixed order, so the result doesn't depend on how the pages are partitioned. A wrapper
-    keeps its ``max_terms`` commonest terms; a page's other parts are still read, and judged by their own text.
+    Layouts are aligned in a fixed order, so the result doesn't depend on how the pages are partitioned. A wrapper has
+    as many terms as its template needs. Parts that less than ``min_share`` of the pages have are not remembered; they
+    are still read with their pages, and judged by their own text. With 0 the wrapper remembers everything.
     """
     hosted = pages.select(_host(url_column).alias("host"), as_unicode(html_column).alias("html")).where("host != ''")
-    wrappers = _through(hosted, partial(_layouts, max_terms=max_terms))
+    wrappers = _through(hosted, _layouts)
     for parts in (_PARTS_PER_HOST, 1):
         salted = wrappers.select("host", (F.col("layout") % parts).alias("part"), "layout", "wrapper")
         in_order = salted.repartition("host", "part").sortWithinPartitions("host", "part", "layout")
-        wrappers = _through(in_order, partial(_folded, max_terms=max_terms))
+        wrappers = _through(in_order, partial(_folded, min_share=min_share))
     return wrappers.select("host", "wrapper")
 
 
 def describe(wrapper: bytes) -> str:
     """A stored wrapper, written as a regular expression over tags and ``#text``."""
-    return str(build(parse(wrapper)))
+    return str(load(wrapper))
 
 
 def extract_main_text(
@@ -207,19 +121,19 @@ def extract_main_text(
     from ``infer_wrappers``, for instance of an earlier crawl; by default it is inferred from these pages.
 
     Null or empty HTML, and a page with nothing but furniture, give the empty text. A page whose host is unknown or
-    whose address is null is judged on its own. Of equally heavy parts the first is the article. Repeated rows get
-    the same text, and copies don't turn their article into a constant. Other columns are only carried along;
-    ``text`` and ``n_chars`` are replaced. No rows give no rows.
+    whose address is null is judged on its own. Pages of any length, depth and width are read whole. Of equally
+    heavy boxes the first is the article's core. Repeated rows get the same text, and neither copies nor revisions turn
+    their article into a constant. Other columns are only carried along; ``text`` and ``n_chars`` are replaced. No rows
+    give no rows.
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_column=url_column, html_column=html_column), "wrappers")
 
     def start_task() -> Callable:
-        tokenizer, known = Tokenizer(), Memo(parse, _WRAPPERS_IN_MEMORY)
+        tokenizer, known = Tokenizer(), Memo(load, _WRAPPERS_IN_MEMORY)
 
         def read(html: str, wrapper: bytes | None) -> list[tuple]:
-            page, blocks = page_expression(tokenizer.tokens(html))
-            return [(_main_text(generalise(build(known[wrapper]), page) if wrapper else page, blocks),)]
+            return [(page_text(html, known[wrapper] if wrapper else None, tokenizer),)]
 
         return partial(map, read)
 

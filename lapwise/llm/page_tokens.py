@@ -8,8 +8,9 @@ from html import unescape
 from lapwise.llm.tasks import Memo
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
-# What an element's markup says about it. One that is only named like furniture may still enclose the article.
-PLAIN, ARTICLE, FURNITURE, NAMED_FURNITURE = "plain", "article", "furniture", "named"
+# What an element's markup says about it. One that is only named like furniture may still enclose the article, and one
+# whose name merely mentions furniture is doubtful.
+PLAIN, ARTICLE, FURNITURE, NAMED_FURNITURE, DOUBTFUL = "plain", "article", "furniture", "named", "doubtful"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _MARKUP = re.compile(
@@ -47,34 +48,47 @@ _FURNITURE_WORDS = set(
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class name made of these words, and perhaps "header", outweighs the others, as in "content has-sidebar".
+# A class name made of these words, and perhaps "header", outweighs the others, as in "content sidebar-left".
 _CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
+# Words that don't say what a name stands for: a "share-bar" is for sharing.
+_FILLER_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form inner item items left link links "
+    "list outer panel posts right section slot stories text top unit wrap wrapper".split()
+)
+# A name that starts with one of these tells about the element's state or subject, as in "category-social".
+_QUALIFIERS = {"category", "has", "is", "no", "tag", "topic", "with", "without"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements only part their texts, much as in browsers. This bounds the recursion over a page.
-_MAX_DEPTH = 60
 _REMEMBERED_TAGS = 1 << 14
 
 
+def _role_by_names(names: list[str], in_article: bool) -> str:
+    """A name stands for what its last telling word says: "related-posts" are furniture, "related-work" may not be."""
+    spelled = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    if any(_CONTENT_WORDS.intersection(words) and {"header", *_CONTENT_WORDS}.issuperset(words) for words in spelled):
+        return PLAIN
+    furniture = _FURNITURE_WORDS if in_article else {"header", *_FURNITURE_WORDS}
+    telling = [[word for word in words if word not in _FILLER_WORDS] for words in spelled]
+    telling = [words for words in telling if words and words[0] not in _QUALIFIERS]
+    if any(words[-1] in furniture for words in telling):
+        return NAMED_FURNITURE
+    return DOUBTFUL if any(furniture.intersection(words) for words in telling) else PLAIN
+
+
 def _describe(start_tag: tuple[str, str, bool]) -> tuple[str, str, str]:
-    """An element's tag, its first class or its id without digits, and its role."""
+    """An element's tag, its first class or its id without digits, and its role. A heading's id only spells its text."""
     tag, markup, in_article = start_tag
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    by_name = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
-    is_content = any(own & _CONTENT_WORDS and own <= {"header", *_CONTENT_WORDS} for own in by_name)
-    words = set() if is_content else set().union(*by_name)
+    names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(markup)
     surrounds = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
+    is_main = tag in ("article", "main") or attributes.get("role") == "main"
+    role = NAMED_FURNITURE if tag == "form" else _role_by_names(names, in_article)
     if hidden or surrounds or (tag == "header" and not in_article):
         role = FURNITURE
-    elif tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not in_article):
-        role = NAMED_FURNITURE
-    elif tag in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
+    elif role != NAMED_FURNITURE and (is_main or attributes.get("itemprop") == "articleBody"):
         role = ARTICLE
-    else:
-        role = PLAIN
-    return tag, re.sub(r"\d+", "", names[0])[:40] if names else "", role
+    return tag, re.sub(r"\d+", "", names[0]) if names else "", role
 
 
 class Tokenizer:
@@ -87,10 +101,11 @@ class Tokenizer:
         """``(OPEN, description)``, ``(CLOSE, None)`` and ``(TEXT, (block, characters in links))``.
 
         Omitted end tags are supplied, except at the very end. Inline markup, comments, scripts, styles and form
-        controls are left out. A block has its references decoded and its white space turned into single blanks.
+        controls are left out, and so is all that the markup declares to be furniture or hidden. A block has its
+        references decoded and its white space turned into single blanks.
         """
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
-        stack, depths = [], defaultdict(list)
+        stack, depths, muted = [], defaultdict(list), 0
         pieces, linked, in_link = [unescape(parts[0])], 0, False
 
         def innermost(tags: tuple | set) -> int:
@@ -102,7 +117,7 @@ class Tokenizer:
             if name == "a":
                 in_link = tag == "a" and "href" in markup.lower()
             elif name in _BLOCKS or tag in _BREAKS:
-                if pieces and (block := " ".join("".join(pieces).split())):
+                if pieces and not muted and (block := " ".join("".join(pieces).split())):
                     yield TEXT, (block, min(linked, len(block)))
                 pieces, linked = [], 0
 
@@ -115,11 +130,16 @@ class Tokenizer:
                     ended = len(stack) - 1 if depths["p"] and tag != "br" else -1
                 while 0 <= ended < len(stack):
                     depths[stack.pop()].pop()
-                    if len(stack) < _MAX_DEPTH:
+                    if muted:
+                        muted -= 1
+                    else:
                         yield CLOSE, None
                 if tag in _BLOCKS:
-                    if len(stack) < _MAX_DEPTH:
-                        yield OPEN, self.described[tag, markup, bool(depths["article"] or depths["main"])]
+                    description = self.described[tag, markup, bool(depths["article"] or depths["main"])]
+                    if muted or description[2] == FURNITURE:
+                        muted += 1
+                    else:
+                        yield OPEN, description
                     depths[tag].append(len(stack))
                     stack.append(tag)
             if text:

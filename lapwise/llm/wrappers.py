@@ -4,29 +4,34 @@ An expression is a sequence of terms: text slots, elements with an expression in
 optional or repeated; there are no alternatives. A page is itself an expression, and aligning two gives one that
 matches both. Where their texts differ, a slot stops being a constant. Where their tags differ, a stretch that
 repeats the one before it becomes a repeated group, and any other becomes optional.
+
+Stretches may be of any length and elements nested to any depth: nothing here recurses.
 """
 
 import json
 import zlib
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import islice
 
 import xxhash
 
-from lapwise.llm.page_tokens import CLOSE, OPEN, PLAIN
+from lapwise.llm.page_tokens import CLOSE, HEADINGS, OPEN, PLAIN
 
 SLOT, GROUP, PAGE = (("#text", "", PLAIN), ("#group", "", PLAIN), ("#page", "", PLAIN))
 _LAYOUT_TAGS = {GROUP[0], "center", "div", "section", "table", "td", "tr"}
-_LONGEST_GROUP = 4
-_LOOKAHEAD = 8
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Term:
     """A term, with a summary of all that it has matched.
 
-    ``text`` is the hash of a slot's text and ``origin`` that of the page's longest block; each is None once two
-    differ. ``blocks`` numbers the texts that a slot holds in the page being read, and is never stored.
+    ``text`` is the hash of a slot's text, ``origin`` that of the page's longest block, and ``topic`` that of its
+    headings; each is None once two differ. ``blocks`` is None unless the term occurs in the page being read. For a
+    slot it is then the number of its text there, or nested pairs of several. It is never stored.
     """
 
     label: tuple[str, str, str]
@@ -38,30 +43,44 @@ class Term:
     link_chars: int = 0
     text: int | None = None
     origin: int | None = None
-    blocks: list[int] = field(default_factory=list)
+    topic: int | None = None
+    blocks: int | tuple | None = None
+    known_contents: dict[tuple, bool] | None = None
 
     @property
     def is_constant(self) -> bool:
-        """Whether this slot had the same text on pages that are not copies of each other."""
-        return self.text is not None and self.origin is None
+        """Whether this slot had the same text on pages that are neither copies nor revisions of each other."""
+        return self.text is not None and self.origin is None and self.topic is None
 
-    def walk(self) -> Iterator["Term"]:
-        """This term and all inside it, in no particular order."""
+    def walk(self) -> list["Term"]:
+        """This term and all inside it, level by level."""
         terms = [self]
         for term in terms:
             terms += term.body
-        return iter(terms)
+        return terms
+
+    def block_numbers(self) -> list[int]:
+        """The numbers of the texts that a slot holds in the page being read."""
+        nested = [self.blocks]
+        for entry in nested:
+            nested += entry if isinstance(entry, tuple) else ()
+        return [entry for entry in nested if isinstance(entry, int)]
 
     def __str__(self) -> str:
-        tag, name, role = self.label
-        inner = " ".join(map(str, self.body))
-        if self.label == SLOT:
-            inner = tag
-        elif self.label not in (GROUP, PAGE):
-            details = (f".{name}" if name else "") + ("" if role == PLAIN else f":{role}")
-            inner = f"<{tag}{details}>{inner}</{tag}>"
-        mark = ("*" if self.optional else "+") if self.repeated else "?" * self.optional
-        return f"({inner}){mark}" if mark else inner
+        written, pending = [], [self]
+        while pending:
+            if isinstance(term := pending.pop(), str):
+                written.append(term)
+                continue
+            tag, name, role = term.label
+            opening, closing = tag * (term.label == SLOT), ""
+            if term.label not in (SLOT, GROUP, PAGE):
+                details = (f".{name}" if name else "") + ("" if role == PLAIN else f":{role}")
+                opening, closing = f"<{tag}{details}>", f"</{tag}>"
+            if mark := ("*" if term.optional else "+") if term.repeated else "?" * term.optional:
+                opening, closing = f"({opening}", f"{closing}){mark}"
+            pending += [closing, *[piece for part in reversed(term.body) for piece in (part, " ")][:-1], opening]
+        return "".join(written)
 
 
 def _is_nameless(term: Term) -> bool:
@@ -70,11 +89,15 @@ def _is_nameless(term: Term) -> bool:
 
 def _contents(term: Term) -> dict[tuple, bool]:
     """The labels inside a term, seen through nameless ones, and whether each is required."""
-    found: dict[tuple, bool] = {}
-    for part in term.body:
-        for label, required in (_contents(part) if _is_nameless(part) else {part.label: True}).items():
-            found[label] = found.get(label, False) or (required and not part.optional)
-    return found
+    unknown = [term] * (term.known_contents is None)
+    for outer in unknown:
+        unknown += [part for part in outer.body if part.known_contents is None and _is_nameless(part)]
+    for outer in reversed(unknown):
+        found = outer.known_contents = {}
+        for part in outer.body:
+            for label, required in (part.known_contents if _is_nameless(part) else {part.label: True}).items():
+                found[label] = found.get(label, False) or (required and not part.optional)
+    return term.known_contents
 
 
 def _alike(term: Term, other: Term) -> bool:
@@ -86,95 +109,138 @@ def _alike(term: Term, other: Term) -> bool:
     return len(own.keys() & theirs.keys()) >= max(1, lacking)
 
 
-def _all_alike(terms: list[Term], others: list[Term]) -> bool:
-    return len(terms) == len(others) and all(map(_alike, terms, others))
+def _begins_with(terms: list[Term], start: int, turn: list[Term]) -> bool:
+    return len(turn) <= len(terms) - start and all(_alike(terms[start + n], part) for n, part in enumerate(turn))
 
 
-def generalise(term: Term, other: Term) -> Term:
-    """Make ``term`` match what ``other`` matches as well. ``other`` is used up."""
-    term.optional |= other.optional
-    term.repeated |= other.repeated
-    term.seen += other.seen
-    if term.label == SLOT:
-        term.chars += other.chars
-        term.link_chars += other.link_chars
-        term.text = term.text if term.text == other.text else None
-        term.origin = term.origin if term.origin == other.origin else None
-        term.blocks += other.blocks
-    else:
-        term.body = _align(term.body, other.body)
-    return term
-
-
-def _align(left: list[Term], right: list[Term]) -> list[Term]:
-    aligned, i, j = [], 0, 0
-    while i < len(left) or j < len(right):
-        (skip_left, skip_right), (take_left, take_right) = _next_agreement(left, i, right, j)
-        for term in left[i : i + skip_left] + right[j : j + skip_right]:
-            term.optional = True
-            aligned.append(term)
-        i, j = i + skip_left, j + skip_right
-        if take_left:
-            aligned.append(generalise(_as_one(left[i : i + take_left]), _as_one(right[j : j + take_right])))
-        i, j = i + take_left, j + take_right
-    return aligned
-
-
-def _next_agreement(left: list[Term], i: int, right: list[Term], j: int) -> tuple[tuple[int, int], tuple[int, int]]:
-    """How many terms to skip on either side, and how many then agree. One turn of a group agrees with the group."""
-    best, distance = None, len(left) + _LOOKAHEAD
-    for ahead, other in enumerate(right[j : j + _LOOKAHEAD]):
-        for place in range(i, min(len(left), i + distance - ahead)):
-            term = left[place]
-            if _alike(term, other):
-                taken = 1, 1
-            elif term.label == GROUP and _all_alike(term.body, right[j + ahead : j + ahead + len(term.body)]):
-                taken = 1, len(term.body)
-            elif other.label == GROUP and _all_alike(left[place : place + len(other.body)], other.body):
-                taken = len(other.body), 1
-            else:
-                continue
-            best, distance = ((place - i, ahead), taken), place - i + ahead
-            break
-        if distance <= ahead + 1:
+def _keys(term: Term) -> list[tuple]:
+    """Terms can only agree if they have one of these in common."""
+    own = [(term.label, inner) for inner in _contents(term)] if _is_nameless(term) else [term.label]
+    return own + _keys(term.body[0]) if term.label == GROUP else own
+
+
+def _group(turn: list[Term]) -> Term:
+    on_page = any(term.blocks is not None for term in turn)
+    return Term(GROUP, turn, seen=min(term.seen for term in turn), blocks=() if on_page else None)
+
+
+def _agreement(left: list[Term], i: int, right: list[Term], j: int) -> tuple[Term, Term, int, int] | None:
+    """The two terms that agree at these places, if any, and where each side goes on. A turn agrees with its group."""
+    term, other = left[i], right[j]
+    if _alike(term, other):
+        return term, other, i + 1, j + 1
+    if term.label == GROUP and _begins_with(right, j, term.body):
+        return term, _group(right[j : j + len(term.body)]), i + 1, j + len(term.body)
+    if other.label == GROUP and _begins_with(left, i, other.body):
+        return _group(left[i : i + len(other.body)]), other, i + len(other.body), j + 1
+    return None
+
+
+def _next_agreement(left: list[Term], i: int, right: list[Term], j: int, places: dict) -> tuple[int, int]:
+    """Where the sides agree again after skipping the fewest terms, or their ends. ``places`` indexes ``left``."""
+    best = len(left), len(right)
+    for there in range(j, len(right)):
+        if i + there >= sum(best):
             break
-    if best:
-        return best
-    last = i == len(left) or len(right) - j <= _LOOKAHEAD
-    return ((len(left) - i, len(right) - j) if last else (0, _LOOKAHEAD)), (0, 0)
+        for listed in (places.get(key, ()) for key in _keys(right[there])):
+            for here in (listed[n] for n in range(bisect_left(listed, i), bisect_left(listed, sum(best) - there))):
+                if _agreement(left, here, right, there):
+                    best = here, there
+                    break
+    return best
+
+
+def _align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term, Term | None]]:
+    """The terms of both sides in one order, each with its partner if it has one."""
+    i, j, places = 0, 0, defaultdict(list)
+    while i < len(left) and j < len(right):
+        if agreeing := _agreement(left, i, right, j):
+            term, other, i, j = agreeing
+            yield term, other
+            continue
+        for place, term in enumerate([] if places else left):
+            for key in _keys(term):
+                places[key].append(place)
+        next_i, next_j = _next_agreement(left, i, right, j, places)
+        yield from ((term, None) for term in left[i:next_i] + right[j:next_j])
+        i, j = next_i, next_j
+    yield from ((term, None) for term in left[i:] + right[j:])
+
+
+def _summed(term: Term, other: Term) -> Term:
+    """A term with the summary of two, and no body yet."""
+    return Term(
+        term.label,
+        [],
+        term.optional or other.optional,
+        term.repeated or other.repeated,
+        term.seen + other.seen,
+        term.chars + other.chars,
+        term.link_chars + other.link_chars,
+        term.text if term.text == other.text else None,
+        term.origin if term.origin == other.origin else None,
+        term.topic if term.topic == other.topic else None,
+        other.blocks if term.blocks is None else (term.blocks, other.blocks),
+    )
+
 
+def generalise(term: Term, other: Term) -> Term:
+    """A term that matches what either matches. Neither is changed; parts that only one has are shared with it."""
+    pending = [(_summed(term, other), term, other)]
+    for general, left, right in pending:
+        for part, partner in _align(left.body, right.body):
+            general.body.append(_summed(part, partner) if partner else part if part.optional else _optional(part))
+            if partner and part.label != SLOT:
+                pending.append((general.body[-1], part, partner))
+    return pending[0][0]
 
-def _as_one(terms: list[Term]) -> Term:
-    return terms[0] if len(terms) == 1 else Term(GROUP, terms, seen=min(term.seen for term in terms))
+
+def _optional(term: Term) -> Term:
+    return replace(term, optional=True)
+
+
+def _repeated(term: Term, other: Term) -> Term:
+    general = generalise(term, other)
+    general.repeated = True
+    return general
 
 
 def _append(terms: list[Term], term: Term) -> None:
     """Add the next sibling, folding it into the one before if they are alike."""
-    if terms and _alike(terms[-1], term):
-        generalise(terms[-1], term).repeated = True
-    else:
-        terms.append(term)
+    terms.append(_repeated(terms.pop(), term) if terms and _alike(terms[-1], term) else term)
+
+
+def _square_width(terms: list[Term], earlier: list[int]) -> int:
+    """The shortest stretch that ``terms`` end with twice, or 0. Its first turn must end at an ``earlier`` place."""
+    for middle in reversed(earlier):
+        width = len(terms) - 1 - middle
+        if width > middle + 1:
+            break
+        if width > 1 and all(_alike(terms[middle - back], terms[-1 - back]) for back in range(width)):
+            return width
+    return 0
 
 
 def _fold_squares(siblings: list[Term]) -> list[Term]:
-    """Turn stretches of a few terms that follow themselves into repeated groups."""
-    terms: list[Term] = []
+    """Turn stretches of several terms that follow themselves into repeated groups."""
+    folded, loose, places = [], [], defaultdict(list)
     for term in siblings:
-        terms.append(term)
-        for width in range(2, min(_LONGEST_GROUP + 1, len(terms))):
-            turn, before = terms[-width:], terms[-width - 1]
-            earlier = [before] if before.label == GROUP else terms[-2 * width : -width]
-            last_turn = before.body if before.label == GROUP else earlier
-            if all(part.label != GROUP for part in turn) and _all_alike(last_turn, turn):
-                terms[-width - len(earlier) :] = [generalise(_as_one(earlier), _as_one(turn))]
-                terms[-1].repeated = True
-                break
-    return terms
+        loose.append(term)
+        if folded and len(folded[-1].body) == len(loose) and _begins_with(loose, 0, folded[-1].body):
+            folded[-1] = _repeated(folded[-1], _group(loose))
+        elif width := min(filter(None, (_square_width(loose, places[key]) for key in _keys(term))), default=0):
+            folded += [*loose[: -2 * width], _repeated(_group(loose[-2 * width : -width]), _group(loose[-width:]))]
+        else:
+            for key in _keys(term):
+                places[key].append(len(loose) - 1)
+            continue
+        loose, places = [], defaultdict(list)
+    return folded + loose
 
 
 def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
     """The expression of a single page, without the elements that hold no text, and the page's blocks."""
-    stack, blocks = [Term(PAGE)], []
+    stack, blocks, headings = [Term(PAGE, blocks=())], [], []
 
     def close() -> Term:
         element = stack.pop()
@@ -186,51 +252,67 @@ def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
 
     for kind, value in tokens:
         if kind == OPEN:
-            stack.append(Term(value))
+            stack.append(Term(value, blocks=()))
         elif kind == CLOSE:
             close()
         else:
             block, linked = value
             digest = xxhash.xxh32_intdigest(block.encode())
-            _append(stack[-1].body, Term(SLOT, chars=len(block), link_chars=linked, text=digest, blocks=[len(blocks)]))
+            _append(stack[-1].body, Term(SLOT, chars=len(block), link_chars=linked, text=digest, blocks=len(blocks)))
             blocks.append(block)
+            headings += [block] * (stack[-1].label[0] in HEADINGS)
     while stack:
         page = close()
     origin = xxhash.xxh32_intdigest(max(blocks, key=len, default="").encode())
+    topic = xxhash.xxh32_intdigest("\n".join(headings).encode()) if headings else origin
     for term in page.walk():
-        term.origin = origin if term.label == SLOT else None
+        if term.label == SLOT:
+            term.origin, term.topic = origin, topic
     return page, blocks
 
 
-def trim(wrapper: Term, max_terms: int) -> Term:
-    """Keep a wrapper within ``max_terms`` by forgetting the terms seen least often, the deepest first."""
-    ranked = [(wrapper, wrapper.seen)]
-    for term, support in ranked:
-        ranked += [(part, min(support, part.seen)) for part in term.body]
-    if len(ranked) > max_terms:
-        kept = {term for term, _ in sorted(ranked, key=lambda entry: -entry[1])[:max_terms]}
-        whole = {term for term in kept if term.label != GROUP or kept.issuperset(term.body)}
-        for term in whole:
-            term.body = [part for part in term.body if part in whole]
+def _without_rare_terms(wrapper: Term, min_share: float) -> Term:
+    if (least := min_share * wrapper.seen) > 1:
+        for term in reversed(wrapper.walk()):
+            term.body = [part for part in term.body if part.seen >= least and (part.body or part.label == SLOT)]
+            term.known_contents = None
     return wrapper
 
 
-def dump(wrapper: Term) -> bytes:
-    """A wrapper as compressed JSON."""
+def template(wrappers: Iterable[Term], min_share: float) -> Term:
+    """One wrapper for some, which are used up. It lacks the terms seen in less than ``min_share`` of the pages.
+
+    Those belong to single pages, not to the template. Without them a wrapper is at most ``1 / min_share`` times as
+    large as an average page, however many there are. Wrappers of about equally many pages are joined first, so that a
+    term is never judged rare by a handful of pages against very many.
+    """
 
-    def plain(term: Term) -> list:
-        summary = term.optional, term.repeated, term.seen, term.chars, term.link_chars, term.text, term.origin
-        return [term.label, list(map(plain, term.body)), *summary]
+    def joined(earlier: Term, later: Term) -> Term:
+        return _without_rare_terms(generalise(earlier, later), min_share)
 
-    return zlib.compress(json.dumps(plain(wrapper)).encode())
+    waiting: list[Term] = []
+    for wrapper in wrappers:
+        while waiting and waiting[-1].seen < 2 * wrapper.seen:
+            wrapper = joined(waiting.pop(), wrapper)
+        waiting.append(wrapper)
+    return reduce(lambda later, earlier: joined(earlier, later), reversed(waiting))
+
+
+def dump(wrapper: Term) -> bytes:
+    """A wrapper as compressed JSON: a flat list of its terms, level by level."""
 
+    def plain(term: Term) -> tuple:
+        counts, hashes = (term.seen, term.chars, term.link_chars), (term.text, term.origin, term.topic)
+        return term.label, len(term.body), term.optional, term.repeated, *counts, *hashes
 
-def parse(stored: bytes) -> list:
-    """What ``dump`` wrote, as nested lists from which ``build`` makes any number of copies."""
-    return json.loads(zlib.decompress(stored))
+    return zlib.compress(json.dumps(list(map(plain, wrapper.walk()))).encode())
 
 
-def build(plain: list) -> Term:
-    """A fresh wrapper from its nested lists."""
-    label, body, *summary = plain
-    return Term(tuple(label), list(map(build, body)), *summary)
+def load(stored: bytes) -> Term:
+    """What ``dump`` wrote."""
+    rows = json.loads(zlib.decompress(stored))
+    terms = [Term(tuple(label), [], *summary) for label, _, *summary in rows]
+    inner = iter(terms[1:])
+    for term, (_, size, *_) in zip(terms, rows):
+        term.body = list(islice(inner, size))
+    return terms[0]

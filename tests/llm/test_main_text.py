@@ -2,12 +2,14 @@ import html
 import random
 import re
 import time
+from functools import reduce
 
 import pyarrow as pa
 import pytest
 
 from lapwise.llm import jobs, main_text, wrappers
 from lapwise.llm.page_tokens import Tokenizer
+from tests.llm import plain_wrappers
 from tests.llm.corpus import assert_carried, prose, with_clashing_columns
 from tests.support.compare import records, values
 
@@ -57,10 +59,18 @@ def pages_table(spark, rows: list[tuple]):
 
 
 def expression(*pages: str) -> wrappers.Term:
-    first, *others = (wrappers.page_expression(Tokenizer().tokens(page))[0] for page in pages)
-    for other in others:
-        wrappers.generalise(first, other)
-    return first
+    return reduce(wrappers.generalise, (wrappers.page_expression(Tokenizer().tokens(page))[0] for page in pages))
+
+
+def site_texts(*pages: str) -> list[str]:
+    """The texts of a host's pages under the wrapper that they give, as it would be stored."""
+    wrapper = wrappers.load(wrappers.dump(wrappers.template(map(expression, pages), main_text.MIN_SHARE)))
+    return [main_text.page_text(page, wrapper, Tokenizer()) for page in pages]
+
+
+def spelled(number: int) -> str:
+    """A class name of its own; digits would not count."""
+    return "".join(chr(ord("a") + int(digit)) for digit in f"9{number}")
 
 
 @pytest.mark.parametrize(
@@ -106,7 +116,8 @@ def test_odd_pages(spark):
         (None, "<div id=header><h1>Site</h1></div><div class='content has-sidebar'><h2>a</h2><p>b</div>", "a\nb"),
         (None, "<div class=post-header><h1>a</h1></div><div class=x><p>bb<ul><li>c</ul><table><td>d", "a\nbb\nc\nd"),
         (None, "<div class=with-ads><article><p>a</article><div class=ad>a longer advert</div></div>", "a"),
-        (None, "<div class=a><p>one</div><div class=b><p>two</div>", "one"),
+        (None, "<div class=a><p>one</div><div class=b><p>two</div>", "one\ntwo"),
+        ("http://deep.example", "<div>" * 5000 + "<nav>Home</nav><article>a</article><footer>b</footer>", "a"),
         ("http://b.example", f"<article><p hidden>no<p>{long}", long),
         *[("http://copies.example", "<div class=x><h1>Same</h1><p>The same text.</div>", "Same\nThe same text.")] * 3,
     ]
@@ -119,15 +130,84 @@ def test_odd_pages(spark):
     assert main_text.extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_expressions_are_those_of_trying_every_alignment():
+    rng = random.Random(2)
+
+    def markup(depth: int) -> str:
+        tags = rng.choices(["p", "h2", "pre", "div", "div class=x"][: 5 if depth else 3], k=rng.randint(1, 7))
+        parts = [f"<{tag}>{markup(depth - 1) if 'div' in tag else 'text'}</{tag.split()[0]}>" for tag in tags]
+        return "".join(parts + parts[rng.randrange(len(parts)) :] * rng.randrange(3))
+
+    for _ in range(150):
+        pages = [markup(2) for _ in range(3)]
+        assert str(expression(*pages)) == plain_wrappers.infer(pages)
+
+
+def test_repeats_and_gaps_of_any_length_and_names_of_any_length():
+    boxes = [f"<div class={'long' * 20}{spelled(n)}>x</div>" for n in range(40)]
+    turn = "".join(boxes)
+    assert str(expression(turn * 3)) == f"({expression(turn)})+"
+    aligned = expression("<h1>a</h1><pre>b</pre><p>c", f"<h1>a</h1>{turn}<p>c").body
+    assert [term.label[0] for term in aligned if not term.optional] == ["h1", "p"] and len(aligned) == 43
+
+
+STORY = prose(40, "story")
+
+
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        (f"<article class=category-social><h2>T</h2><p>{STORY}</article><div>Imprint</div>", ["T", STORY]),
+        (f"<div class='page has-sidebar'><h2>T</h2><p>{STORY}<div class=sidebar><p>no</div></div>", ["T", STORY]),
+        (f"<div class=sidebar-layout><h2>T</h2><p>{STORY}</div>", ["T", STORY]),
+        (f"<form><div><a href=/>Home</a></div><div><h2>T</h2><p>{STORY}</div></form>", ["T", STORY]),
+        (
+            f"""<article><p>{STORY}<h2 id=social-impact>A</h2><p>a<section id=related-work><h2>B</h2><p>b</section>
+            <div class=related-posts><p>no</div><div class=ad-leaderboard>no</div><div><a href=/>no</a></div>""",
+            [STORY, "A", "a", "B", "b"],
+        ),
+        (f"<article><p>{STORY}<ul><li><a href=/a>A</a><li><a href=/b>B</a></ul></article>", [STORY, "A", "B"]),
+        (f"<ul><li><a href=/>no</a></ul><p>{STORY}<ol><li><a href=/a>A</a></ol><p>end", [STORY, "A", "end"]),
+        (f"<main><div class=lead>L</div><div class=body><p>{STORY}</div></main><div>Imprint</div>", ["L", STORY]),
+        (
+            f"""<div class=x><h1>T</h1><div class=lead>L</div><div class=body><p>{STORY}</div>
+            <section id=more><h2>M</h2><p>m</section>
+            <div class=y>{"<div><h4>reader</h4><p>no</div>" * 2}</div></div>""",
+            ["T", "L", STORY, "M", "m"],
+        ),
+        (f"<div class=cookie-notice><p>{STORY}</div>", []),
+    ],
+)
+def test_class_words_are_only_evidence_and_the_article_spans_its_boxes(page, lines):
+    assert site_texts(page) == [main_text.page_text(page, None, Tokenizer())] == ["\n".join(lines)]
+
+
+@pytest.mark.parametrize("titles", [("Soup", "Soup"), ("Soup", "Stew")], ids=["revisions", "recipes"])
+def test_quotes_code_and_table_headers_stay_although_pages_share_them(titles):
+    shared = "<blockquote>quote</blockquote><div class=code><pre>code</pre></div><table><tr><th>What<th>How much"
+    pages = [f"<div><h1>{title}</h1><p>{prose(30, n)}{shared}<tr><td>salt<td>{n}" for n, title in enumerate(titles)]
+    expected = [f"{title}\n{prose(30, n)}\nquote\ncode\nWhat\nHow much\nsalt\n{n}" for n, title in enumerate(titles)]
+    assert site_texts(*pages) == expected
+
+
+@pytest.mark.parametrize("layout", ["semantic", "classes"])
+def test_very_deep_and_very_wide_pages_give_the_text_of_small_ones(layout):
+    pages, texts = zip(*(site_page(layout, number) for number in range(1, 5)))
+    menu = "".join(f"<div class={spelled(n)}><a href=/{n}>{n}</a></div>" for n in range(5000))
+    assert site_texts(*("<div>" * 5000 + page for page in pages)) == list(texts)
+    assert site_texts(*(f"<div class=m>{menu}</div>{page}" for page in pages)) == list(texts)
+
+
 def test_deep_and_irregular_pages_take_linear_time_and_bounded_room():
     started = time.process_time()
-    deep, blocks = wrappers.page_expression(Tokenizer().tokens("<div>x" * 40_000))
-    names = [re.sub(r"\d", lambda digit: chr(97 + int(digit[0])), str(n)) for n in range(5000)]
-    wide = expression("".join(f"<div class={name}>x</div>" for name in names))
-    assert len(blocks) == 40_000 and len(list(deep.walk())) < 200
-    assert len(list(wrappers.trim(wide, 100).walk())) == 100
+    assert site_texts("<div>x" * 20_000) == ["\n".join("x" * 20_000)]
+    unrelated = ["".join(f"<div class={spelled(n)}>x</div>" for n in range(start, start + 5000)) for start in (0, 5000)]
+    assert len(expression(*unrelated).body) == 10_000
     assert time.process_time() - started < 10
 
+    pages = (expression(f"<h1>{n}</h1><div class={spelled(n)}>x</div>") for n in range(1000))
+    assert str(wrappers.template(pages, main_text.MIN_SHARE)) == "<h1>#text</h1>"
+
 
 def test_job_returns_the_articles(spark, medium_dir):
     expected = []
