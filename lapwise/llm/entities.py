@@ -3,29 +3,17 @@
 Patterns are Java regular expressions without capturing groups. Everything here is a column expression.
 """
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import bind
-
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Camille Carmen Claire Claudia Elizabeth Emily Emma Isabel Jane Jennifer "
-    "Jessica Julia Linda Lucía Maria Marie Mary Monika Olivia Patricia Sarah Sophie Susan",
-    ("latin", "male"): "Andrew Antonio Carlos Daniel David Jacques James Javier John José Juan Klaus Michael Miguel "
-    "Paul Peter Philippe Pierre Richard Robert Stefan Thomas William Wolfgang",
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
-    ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
-}
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra г-н г-жа".split()
-# Endings of names that tell the bearer's gender; a surrogate keeps them.
-GENDERED_ENDING = "ская|ский|[оеё]ва?|ина?|[ая]|ος|ου|ης|ας|[ηα]|ov[aá]|sk[ai]|[ao]"
+from lapwise.llm import names
 
 # A character is replaced by one of the same alphabet.
 _DIGITS = "0123456789"
@@ -44,31 +32,56 @@ _SPOKEN = (
 )
 
 
+@cache
+def _letter_runs() -> list[str]:
+    """For Unicode's runs of letters of one script and case: their starts, and their alphabets' starts and sizes.
+
+    A run of eight letters or more is its own alphabet. A shorter one takes the first such run of its script, if any.
+    """
+
+    def script(code: int) -> tuple[str, str] | None:
+        category = unicodedata.category(chr(code))
+        return (unicodedata.name(chr(code), "").partition(" ")[0], category) if category[0] in "LN" else None
+
+    runs = [(own, list(codes)) for own, codes in groupby(range(0x40000), script) if own]
+    usual = {own: codes for own, codes in reversed(runs) if len(codes) >= 8}
+    alphabets = [codes if len(codes) >= 8 else usual.get(own, codes) for own, codes in runs]
+    columns = [codes[0] for _, codes in runs], [codes[0] for codes in alphabets], map(len, alphabets)
+    return [",".join(map(str, column)) for column in columns]
+
+
 @dataclass(frozen=True)
 class Dice:
-    """The keyed randomness of one attempt. ``growth`` is how far it may exceed a format that is used up."""
+    """The keyed randomness of one attempt, and the ``gender`` that a name should have, if that is known.
+
+    ``is_early`` attempts may take from lists, which run out. ``growth`` is how far an attempt may exceed a format that
+    is used up.
+    """
 
     noise: Column
     growth: Column
+    is_early: Column
+    gender: Column
 
     def roll(self, place: Column | int, sides: Column | int) -> Column:
         """A number from 0 up to, but not including, ``sides``."""
         return F.pmod(F.xxhash64(self.noise, F.lit(place)), F.lit(sides)).cast("int")
 
+    def _of_same_script(self, char: Column, place: Column) -> Column:
+        starts, firsts, sizes = (F.split(F.lit(numbers), ",").cast("array<int>") for numbers in _letter_runs())
+        run = F.size(F.filter(starts, lambda start: start <= F.ascii(char))) - 1
+        code = bind(run, lambda own: F.get(firsts, own) + self.roll(place, F.get(sizes, own)))
+        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
     def redraw(self, text: Column, alphabets: Sequence[str] = _SPOKEN) -> Column:
-        """Each character replaced within its alphabet. Other letters get a consonant, if possible of their script."""
+        """Each character replaced within its alphabet. In spoken text any other letter gets one of its own script."""
 
         def replaced(char: Column, place: Column) -> Column:
             own = F.get(F.filter(F.lit(list(alphabets)), lambda alphabet: alphabet.contains(char)), 0)
-            nearest = (
-                F.when(char.rlike(r"\p{IsCyrillic}"), _SPOKEN[5])
-                .when(char.rlike(r"\p{IsGreek}"), _SPOKEN[8])
-                .when(char.rlike(r"[\p{L}\p{N}]"), _SPOKEN[3])
-            )
-            return bind(
-                F.coalesce(own, nearest, char),
-                lambda alphabet: alphabet.substr(self.roll(place, F.length(alphabet)) + 1, F.lit(1)),
-            )
+            drawn = bind(own, lambda alphabet: alphabet.substr(self.roll(place, F.length(alphabet)) + 1, F.lit(1)))
+            if alphabets is _SPOKEN:
+                drawn = F.coalesce(drawn, F.when(char.rlike(r"[\p{L}\p{N}]"), self._of_same_script(char, place)))
+            return F.coalesce(drawn, char)
 
         grown = F.concat(F.repeat(F.left(text, F.lit(1)), self.growth), text)
         return F.array_join(F.transform(characters(grown), replaced), "")
@@ -89,6 +102,17 @@ def _keeping(start: str, end: str) -> Callable[[Column, Dice], Column]:
     return draw
 
 
+def _draw_name(value: Column, dice: Dice) -> Column:
+    """With a known gender, a spare given name of that gender and script or, once those are taken, one's ending."""
+
+    def gendered(spare: Column) -> Column:
+        name = F.get(spare, dice.roll(-1, F.size(spare)))
+        return F.when(dice.is_early, name).otherwise(F.concat(dice.redraw(value), F.right(name, F.lit(3))))
+
+    keeping_the_ending = _keeping("", f"(?<=..)(?:{names.GENDERED_ENDING})|")
+    return F.coalesce(bind(names.spare_names(value, dice.gender), gendered), keeping_the_ending(value, dice))
+
+
 def _draw_secret(value: Column, dice: Dice) -> Column:
     return F.when(value.rlike(r"^\p{XDigit}+$"), dice.redraw(value, _HEX)).otherwise(dice.redraw(value, _ASCII))
 
@@ -155,9 +179,11 @@ class Kind:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}"
+_SECRET_NAME = r"(?i:(?:access|api|auth|client)?(?:token|secret)|passw(?:or)?d|(?:access|api|secret)[_-]?key)"
+# What is assigned or quoted is a secret unless it is a call. After a bare colon it must have a digit or be a password.
+_SECRET_SIGN = r"""(?:=[ \t]*+["']?|:[ \t]*+["'])(?![A-Za-z_.]*+[(\[])|[:=][ \t]*+["']?(?=[^\s"'\d]*+\d)"""
 _SECRET_LEADS = (
-    r"""(?i:(?:access|api|auth|client)?(?:token|secret)|passw(?:or)?d|(?:access|api|secret)[_-]?key)"""
-    r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?(?=[^\s"']{0,256}\d)""",
+    rf"""{_SECRET_NAME}(?:["']?[ \t]*+(?:{_SECRET_SIGN})|(?<=[Dd]):[ \t]*+)""",
     r"(?:Bearer |gh[oprsu]_|sk-|[rs]k_(?:live|test)_|xox[abprs]-|AIza)(?=[\w.-]{20})",
     r"A[KS]IA(?=[0-9A-Z]{16}\b)",
     r"""["'](?=\p{XDigit}{32})""",
@@ -166,7 +192,7 @@ _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _ANY_PHONE = r"\(?\d(?:[ .()-]{0,2}\d){6,11}"
 _PHONE_LEADS = (rf"(?:\+?1[ .-]?)?(?={_NATIONAL_PHONE})", r"\+(?:[17]|[2-9]\d)[ .-]?")
 
-NAME = Kind("name", r"\p{Lu}\p{L}+", _keeping("", f"(?<=..)(?:{GENDERED_ENDING})|"))
+NAME = Kind("name", names.WORD, _draw_name)
 PATTERNED_KINDS = (
     Kind("secret", r"""[^\s"']{7,}[A-Za-z0-9]""", _draw_secret, "|".join(_SECRET_LEADS), case_sensitive=True),
     Kind(

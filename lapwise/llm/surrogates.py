@@ -10,13 +10,15 @@ Everything is built-in column functions and joins. Only documents with a finding
 
 import hmac
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import bind
+from lapwise.llm import names
 from lapwise.llm.columns import boxed, text_or_empty, unboxed
-from lapwise.llm.entities import GIVEN_NAMES, KINDS, NAME, PATTERNED_KINDS, TITLES, Dice, Kind, characters
+from lapwise.llm.entities import KINDS, NAME, PATTERNED_KINDS, Dice, Kind, characters
 from lapwise.operators.relational import union_all
 from lapwise.sources.workspace import materialize, supersede
 
@@ -27,10 +29,6 @@ _ENTITY = ["kind", "value"]
 _NO_ENTITIES = "CAST(array() AS ARRAY<STRUCT<kind: STRING, surrogate: STRING>>)"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_NAME_WORD = r"(?:O')?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_FULL_NAME = rf"(?:(?:{'|'.join(TITLES)})\.?|(?:{'|'.join(_GIVEN)})(?: \p{{Lu}}\.)?)(?: {_NAME_WORD}){{1,2}}"
-_PERSON = rf"(?=[\p{{Lu}}г][\p{{L}}-]*+\.? \p{{Lu}}){_FULL_NAME}"
 # An ordinary word before another starts none of the patterns; one test for that saves trying them all.
 _RUNNING_TEXT = r"\p{L}\p{Ll}*+[.,]?\s\p{L}(?<!Bearer .)"
 _ANY_KIND = "|".join(f"(?:{kind.lead})(?:{kind.pattern})" for kind in PATTERNED_KINDS)
@@ -41,17 +39,14 @@ def _by_kind(kind: Column, expression: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(kind == each.name, expression(each)) for each in KINDS))
 
 
-def _name_words(text: Column) -> Column:
-    """The words of a text's full names, as alternatives of a pattern; null if there are none."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_START + _PERSON + _END), 0), " ")
-    words = F.array_except(F.regexp_extract_all(people, F.lit(NAME.pattern), 0), F.lit(TITLES))
-    return bind(words, lambda found: F.when(F.size(found) > 0, F.array_join(found, "|")))
+def _mention_pattern(people: Column) -> Column:
+    """Words of a full name are mentions wherever the text has them capitalised, also on their own."""
 
+    def alternatives(words: Column) -> Column:
+        return F.when(words != "", F.concat(F.lit(r"|(?!\p{Ll})(?iu:"), words, F.lit(")")))
 
-def _mention_pattern(name_words: Column) -> Column:
-    """Parts of a full name are mentions wherever the text has them capitalised, also on their own."""
-    names = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), name_words, F.lit(")"))
-    return F.concat_ws("", F.lit(f"{_START}(?:{_PATTERNED}"), names, F.lit(f"){_END}"))
+    words = bind(F.array_join(names.words_of(people), "|"), alternatives)
+    return F.concat_ws("", F.lit(f"{_START}(?:{_PATTERNED}"), words, F.lit(f"){_END}"))
 
 
 def _parsed(mention: Column) -> Column:
@@ -89,8 +84,8 @@ def _keyed(secret: str, text: str) -> str:
 
 def _exchanged_given_names(secret: str) -> Column:
     """A map from each listed given name to the next of its script and gender, in an order that the secret sets."""
-    circles = [sorted(names.lower().split(), key=lambda name: _keyed(secret, name)) for names in GIVEN_NAMES.values()]
-    pairs = (f"{name}:{other}" for names in circles for name, other in zip(names, names[1:] + names[:1]))
+    circles = [sorted(listed.lower().split(), key=partial(_keyed, secret)) for listed in names.GIVEN_NAMES.values()]
+    pairs = (f"{name}:{other}" for circle in circles for name, other in zip(circle, circle[1:] + circle[:1]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
@@ -98,12 +93,12 @@ def _claims(pending: DataFrame, secret: str, pass_number: int) -> DataFrame:
     """A few candidates, as ``surrogate``, for each pending entity."""
     first = pass_number * _ATTEMPTS_PER_PASS
     inner = F.sha2(F.concat_ws("\0", F.lit(_keyed(secret, "inner")), *_ENTITY, "attempt"), 256)
-    dice = Dice(F.col("noise"), F.lit(pass_number // _PASSES_PER_FORMAT))
+    dice = Dice(F.col("noise"), F.lit(pass_number // _PASSES_PER_FORMAT), F.lit(pass_number == 0), F.col("gender"))
     return (
-        pending.select(*_ENTITY, F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))).alias("attempt"))
+        pending.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
         .withColumn("noise", F.sha2(F.concat(F.lit(_keyed(secret, "outer")), inner), 256))
         .withColumn("surrogate", _by_kind(F.col("kind"), lambda kind: kind.draw(F.col("value"), dice)))
-        .drop("noise")
+        .drop("noise", "gender")
     )
 
 
@@ -111,10 +106,13 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, distinct within the kind.
 
     A candidate that several entities draw goes to the earliest attempt, then the smallest value. An entity that
-    keeps losing, because nearly all values of its format are taken, gets a slightly longer surrogate.
+    keeps losing, because nearly all values of its format are taken, gets a slightly longer surrogate. Rows may
+    give a name's ``gender``, which counts if all that do agree.
     """
+    gender = "if(min(gender) = max(gender), min(gender), NULL)" if "gender" in entities.columns else "min(string(NULL))"
+    distinct = entities.groupBy(*_ENTITY).agg(F.expr(f"{gender} AS gender"))
     listed = F.when(F.col("kind") == NAME.name, F.try_element_at(_exchanged_given_names(secret), "value"))
-    table = materialize(entities.select(*_ENTITY).distinct().withColumn("surrogate", listed), "surrogates")
+    table = materialize(distinct.withColumn("surrogate", listed), "surrogates")
     for pass_number in range(_MAX_PASSES):
         pending = table.where("surrogate IS NULL")
         if pending.isEmpty():
@@ -128,12 +126,12 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
             .groupBy("kind", "surrogate")
             .agg(F.min(F.struct("attempt", "value", F.col("surrogate").alias("drawn"))).alias("winner"))
             .select("kind", "winner.*")
-            .where((F.col("attempt") >= 0) & ~F.col("drawn").isin([name.lower() for name in _GIVEN]))
+            .where((F.col("attempt") >= 0) & ~F.col("drawn").rlike(f"^(?:{names.GIVEN.lower()})$"))
             .groupBy(*_ENTITY)
             .agg(F.min_by("drawn", "attempt").alias("drawn"))
         )
-        updated = table.join(won, _ENTITY, "left").selectExpr(*_ENTITY, "coalesce(surrogate, drawn) AS surrogate")
-        table = supersede(table, updated, "surrogates")
+        updated = table.join(won, _ENTITY, "left").withColumn("surrogate", F.coalesce("surrogate", "drawn"))
+        table = supersede(table, updated.drop("drawn"), "surrogates")
     raise RuntimeError("Some kind has more distinct values than there are unused surrogates")
 
 
@@ -142,7 +140,8 @@ def _edits(flagged: DataFrame, secret: str) -> DataFrame:
     mentions = flagged.select("key", F.posexplode("mentions").alias("place", "mention")).distinct()
     mentions = mentions.withColumn("parsed", _parsed(F.col("mention"))).select("key", "place", "mention", "parsed.*")
     mentions = materialize(mentions, "mentions")
-    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
+    addressed = flagged.select(F.lit(NAME.name).alias("kind"), F.inline(names.genders_of(F.col("people"))))
+    surrogates = assign_surrogates(union_all([mentions.where("kind IS NOT NULL"), addressed]), secret)
 
     surface, surrogate = F.col("surface"), F.col("surrogate")
     separators = _by_kind(F.col("kind"), lambda kind: F.lit(kind.separators))
@@ -162,20 +161,21 @@ def replace_with_surrogates(
 ) -> DataFrame:
     """Every row with its text rewritten, the ``entities`` put in (kind and surrogate, in order), and ``n_entities``.
 
-    Found are e-mail and IP addresses, phone, card, IBAN and social security numbers, secrets, and names that follow
-    a title or a listed given name. Numbers that fail their checksum stay. Anyone who knows ``secret`` can test
+    Found are e-mail and IP addresses, phone, card, IBAN and social security numbers, secrets, and the people that
+    ``names`` describes. Numbers that fail their checksum stay. Anyone who knows ``secret`` can test
     guesses against the surrogates, and the working tables hold the real values until the application ends, so
     guard both, and the query plans, like the corpus itself.
 
-    Null, empty and clean texts stay as they are. Ids only spread the work: they may be null or repeated, and equal
-    texts get equal results. Other columns are only carried along; those named like a result are replaced. No rows
-    give no rows.
+    Null, empty and clean texts stay as they are. Texts, names and secrets of any length are read whole. Ids only spread
+    the work: they may be null or repeated, and equal texts get equal results. Other columns are only carried along;
+    those named like a result are replaced. No rows give no rows.
     """
     text = F.col("row")[text_column]
-    has_finding = text_or_empty(text_column).rlike(f"{_START}(?:{_PATTERNED}|{_PERSON}){_END}")
+    has_finding = text_or_empty(text_column).rlike(f"{_START}(?:{_PATTERNED}|{names.PERSON}){_END}")
     key = F.struct(F.xxhash64(id_column).alias("id"), F.unhex(F.sha2(text_column, 256)).alias("text"))
-    flagged = boxed(docs.where(has_finding), key=key, names=_name_words(F.col(text_column)))
-    pattern = _mention_pattern(F.col("names"))
+    people = F.array_join(F.regexp_extract_all(text_column, F.lit(_START + names.PERSON + _END), 0), "\n")
+    flagged = boxed(docs.where(has_finding), key=key, people=people)
+    pattern = _mention_pattern(F.col("people"))
     flagged = materialize(flagged.withColumn("mentions", F.regexp_extract_all(text, pattern, 0)), "flagged")
 
     pieces = F.zip_with(F.split(text, pattern), "edits.text", lambda gap, edit: F.concat_ws("", gap, edit))
