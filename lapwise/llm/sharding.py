@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.columns import boxed, unboxed
 from lapwise.llm.numbering import bucket_bits, bucket_starts, content_hash, hash_bucket, with_ranks
+from lapwise.operators.relational import shuffle_partitions
 
 _PHASES = 1 << 32
 
@@ -23,6 +24,12 @@ def _at_fractions(ranks: DataFrame) -> DataFrame:
     return ranks.withColumns({"fraction": fraction, "bucket": bucket}).drop("rank", "total")
 
 
+def _all_ranks(starts: DataFrame) -> DataFrame:
+    """Every rank of every source. A source's buckets come from one window, so they are dealt out before they grow."""
+    dealt = starts.repartition(shuffle_partitions(starts.sparkSession), "source", "bucket")
+    return dealt.selectExpr("source", "total", "explode(sequence(first, first + count - 1)) AS rank")
+
+
 def assign_shards(
     rows: DataFrame,
     n_shards: int,
@@ -49,8 +56,8 @@ def assign_shards(
     spread_out = _at_fractions(with_ranks(shuffled, starts, ["source"], ["draw", content_hash(F.col("row"))]))
 
     # How many rows fall into each stretch of fractions follows from the counts alone, without a second ranking.
-    all_ranks = starts.selectExpr("source", "total", "explode(sequence(first, first + count - 1)) AS rank")
-    interleaved = with_ranks(spread_out, bucket_starts(_at_fractions(all_ranks), []), [], ["fraction", "source"])
+    stretches = bucket_starts(_at_fractions(_all_ranks(starts)), [])
+    interleaved = with_ranks(spread_out, stretches, [], ["fraction", "source"])
 
     cut = interleaved.withColumn("shard", F.expr(f"CAST(rank * {n_shards} DIV total AS INT)"))
     slot = F.expr(f"rank - (shard * total + {n_shards - 1}) DIV {n_shards}")
@@ -58,6 +65,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files, taken by name, hold its rows in slot order."""
+    """Write a new folder with one subfolder per shard, whose files, taken by name, hold its rows in slot order.
+
+    All columns are written as they are, whether null, empty, long or repeated. A shard without rows has no subfolder,
+    and no rows give a folder with nothing but its success marker. An existing folder is an error.
+    """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.llm import jobs, sharding
+from lapwise.llm.numbering import bucket_starts, hash_bucket
 from tests.llm.corpus import assert_carried, assert_no_python, documents, with_clashing_columns
 from tests.support.compare import records, values
 
@@ -55,6 +56,13 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert sharding.assign_shards(docs.limit(0), 8).collect() == []
 
 
+def test_a_source_with_nearly_all_rows_is_shared_among_all_tasks(spark):
+    rows = spark.range(100_000).select(F.expr("if(id % 10 = 0, id % 70, -1) AS source"), F.xxhash64("id").alias("draw"))
+    starts = bucket_starts(rows.withColumn("bucket", hash_bucket(spark, F.col("draw"))), ["source"])
+    made = [count for _, count in values(sharding._all_ranks(starts).groupBy(F.spark_partition_id()).count())]
+    assert sum(made) == 100_000 and max(made) < 2 * 100_000 / 8
+
+
 def test_written_shards_are_in_slot_order(mixed, out_dir):
     sharding.write_shards(sharding.assign_shards(mixed, 2), out_dir)
     files = sorted(Path(out_dir, "shard=1").glob("*.parquet"))
