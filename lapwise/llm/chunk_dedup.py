@@ -66,8 +66,9 @@ def chunk_bounds(text: bytes, min_words: int, window: int) -> list[tuple[int, in
 
 
 def _digests(text: bytes, min_words: int, window: int) -> np.ndarray:
-    digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in chunk_bounds(text, min_words, window)]
-    return np.array(digests, np.uint64).view(np.int64)
+    """The 128-bit digests of a text's chunks, as two numbers each."""
+    digests = [xxhash.xxh3_128_digest(text[start:end]) for start, end in chunk_bounds(text, min_words, window)]
+    return np.frombuffer(b"".join(digests), "<i8")
 
 
 def _merged(text: bytes, ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -107,26 +108,19 @@ def _repeats(rows: DataFrame, min_words: int, window: int) -> DataFrame:
     # After a text's chunks comes one entry per block under a digest of its own, which therefore always stays.
     # Its ``chunk`` is the block's end, negated. It has the bits of all the block's chunks, and each chunk that
     # stays cancels its own.
-    tallies = f"""transform(
-        sequence(0, size(digests) - 1, {_BLOCK}),
-        start -> xxhash64(id, variant, start)
-    )"""
+    tallies = f"transform(sequence(0, n_chunks - 1, {_BLOCK}), start -> -least(start + {_BLOCK}, n_chunks))"
     entries = (
         rows.select("id", "variant", digests("bytes").alias("digests"))
+        .selectExpr("*", "int(size(digests) DIV 2) AS n_chunks")
+        .selectExpr("*", f"explode(if(n_chunks > 0, concat(sequence(0, n_chunks - 1), {tallies}), NULL)) AS chunk")
         .selectExpr(
-            "id",
-            "variant",
-            "size(digests) AS n_chunks",
-            f"posexplode(if(size(digests) > 0, concat(digests, {tallies}), digests)) AS (place, digest)",
-        )
-        .selectExpr(
-            "digest",
-            "id",
-            "variant",
-            f"if(place < n_chunks, place, -least((place - n_chunks + 1) * {_BLOCK}, n_chunks)) AS chunk",
+            *("id", "variant", "chunk"),
+            "if(chunk >= 0, digests[2 * chunk], xxhash64(id, variant, chunk)) AS high",
+            "if(chunk >= 0, digests[2 * chunk + 1], xxhash64(chunk, variant, id)) AS low",
         )
     )
-    staying = entries.groupBy("digest").agg(F.min(F.struct("id", "variant", "chunk")).alias("first")).select("first.*")
+    first = F.min(F.struct("id", "variant", "chunk")).alias("first")
+    staying = entries.groupBy("high", "low").agg(first).select("first.*")
     return (
         staying.selectExpr(
             "id",
@@ -147,20 +141,20 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row with its text rid of chunks that came before, the ``removed`` byte ranges and ``n_removed_bytes``.
 
-    Earlier means a smaller id, or an earlier place in the same text. Barring a collision of 64-bit digests,
+    Earlier means a smaller id, or an earlier place in the same text. Barring a collision of 128-bit digests,
     whatever is removed repeats ``min_words`` words or more. A repeated passage is found wherever it stands if it
     has ``min_words + 2 * window - 2`` words after its first 16 bytes: about 50 words with the defaults. A few words
     stay behind at either end, unless it is the start or end of a line.
 
-    Null, empty and short texts stay as they are, and a wholly repeated one becomes empty. Rows with the same id
-    and text are one document and get the same result. Different texts under one id are ordered by a hash, and
-    null is the smallest id. Other columns are only carried along; those named like a result are replaced. No rows
-    give no rows.
+    Null, empty and short texts stay as they are, and a wholly repeated one becomes empty. Texts of any length are
+    chunked whole, in time and memory that grow in proportion. Rows with the same id and text are one document and get
+    the same result. Different texts under one id are ordered by a hash, and null is the smallest id. Other columns are
+    only carried along; those named like a result are replaced. No rows give no rows.
     """
     if min_words < 1 or window < 1:
         raise ValueError("min_words and window must be at least 1")
     text = F.col("row")[text_column]
-    rows = boxed(docs, id=F.col(id_column), variant=F.hash(text_column))
+    rows = boxed(docs, id=F.col(id_column), variant=F.xxhash64(text_column))
     repeats = materialize(_repeats(rows.withColumn("bytes", as_bytes(text)), min_words, window), "repeats")
     side = broadcast_if_small(repeats, 48 + 32 * F.size("repeats"))
 

@@ -11,6 +11,24 @@ def chunks(text: str) -> list[bytes]:
     return [text.encode()[start:end] for start, end in chunk_dedup.chunk_bounds(text.encode(), 25, 12)]
 
 
+def plain_chunks(data: bytes, min_words: int = 25, window: int = 12) -> list[tuple[int, int]]:
+    """The chunks of a text, found by rolling the hash over it byte by byte."""
+    gear, rolling, words, line_ends = chunk_dedup.GEAR.tolist(), 0, [], set()
+    for place, byte in enumerate(data):
+        rolling = (2 * rolling + gear[byte]) % 2**16
+        if byte == ord("\n"):
+            line_ends.add(len(words))
+        elif byte not in b" \t\r\v\f":
+            start = words.pop()[0] if words and words[-1][1] == place else place
+            words.append((start, place + 1, rolling))
+    line_ends.add(len(words))
+    windows = (range(first, first + window) for first in range(len(words) - window + 1))
+    cuts = {0, *line_ends, *(min(gaps, key=lambda gap: words[gap][2]) + 1 for gaps in windows)}
+    spans = {(cut, min(c for c in cuts if c >= cut + min_words)) for cut in cuts if cut + min_words <= len(words)}
+    spans |= {(max(c for c in cuts if c <= end - min_words), end) for end in line_ends if end >= min_words}
+    return sorted((words[first][0], words[end - 1][1]) for first, end in spans)
+
+
 def test_gear_hash_is_the_rolling_one():
     data, rolling, expected = random.Random(1).randbytes(300), 0, []
     for byte in data:
@@ -68,7 +86,7 @@ def test_job_removes_what_one_pass_over_a_set_of_chunks_would(spark, medium_dir,
     for (_, text), (_, left, removed) in zip(texts, found, strict=True):
         data = text.encode()
         blanked = bytearray(data)
-        for start, end in chunk_dedup.chunk_bounds(data, 25, 12):
+        for start, end in plain_chunks(data):
             if data[start:end] in seen:
                 blanked[start:end] = b" " * (end - start)
             seen.add(data[start:end])
