@@ -1,37 +1,28 @@
 """Exact search for the highest inner products, by dual-tree traversal of cover trees.
 
-Queries and data are dealt into blocks of bounded size, and a task gets one block of each. It builds cover trees
-(Beygelzimer et al., 2006) over both and descends them together. For centres ``q`` and ``r`` with covering radii
-``a`` and ``b``, no pair of points below them scores more than ``<q, r> + a|r| + b|q| + ab`` (Curtin and Ram, 2014).
-A pair of nodes is dropped if that is less than the worst k-th score among the node's queries. Spark then merges
-the blocks' winners.
-
-How much is pruned depends on the data: most of the work for clustered vectors, next to none for vectors spread
-evenly over many dimensions, where the search comes down to matrix products.
+Cover trees (Beygelzimer et al., 2006) are built over a block of queries and a block of data, and descended together.
+For centres ``q`` and ``r`` with covering radii ``a`` and ``b``, no pair of points below them scores more than
+``<q, r> + a|r| + b|q| + ab`` (Curtin and Ram, 2014). A pair of nodes is dropped if that is less than the worst k-th
+score among the node's queries. ``vector_search`` decides which blocks meet.
 """
 
-import math
-from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from lapwise.operators.relational import shuffle_partitions
-from lapwise.sources.workspace import materialize
 
 # Each level covers its parent's points with balls this much smaller.
 _BASE = 1.3
-# Building a tree takes quadratic time at worst, so a block is indexed by several of this many rows.
-_QUERY_TREE_ROWS, _DATA_TREE_ROWS = 1024, 4096
-# Data nodes this small are scored as a whole. The query tree goes down to single points.
-_DATA_LEAF_SIZE = 32
-# Bounds are doubles; this share of the largest possible score is added to make up for their rounding.
-_ROUNDING = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min
-_WINNERS = "query_id long, id long, score long"
+# Bounds are not exact; this share of the largest possible score is added to make up for their rounding.
+ROUNDING = 1e-6
+# Scores beyond a long are held at this limit, or at its negative.
+SCORE_LIMIT = 2**63 - 1
+NO_SCORE = -(2**63)
+
+
+def as_points(vectors: np.ndarray) -> np.ndarray:
+    """Vectors as floating-point numbers with room for their squares."""
+    points = vectors.astype(np.float64)
+    return points if np.abs(points).max(initial=0) < 1e100 else points.astype(np.longdouble)
 
 
 class CoverTree:
@@ -42,13 +33,13 @@ class CoverTree:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 1):
-        points = vectors.astype(np.float64)
+        points = as_points(vectors)
         order = np.arange(len(points))
         ranges, radii, children = [(0, len(points))], [], []
         for start, stop in ranges:
             offsets = points[order[start:stop]] - points[order[start]]
             squares = np.einsum("ij,ij->i", offsets, offsets)
-            radii.append(math.sqrt(squares.max()))
+            radii.append(np.sqrt(squares.max()))
             balls = self._cover(offsets, squares) if stop - start > leaf_size and radii[-1] else []
             children.append(range(len(ranges), len(ranges) + len(balls)))
             if balls:
@@ -73,6 +64,11 @@ class CoverTree:
                 balls.append(ball)
         return balls
 
+    @cached_property
+    def integers(self) -> np.ndarray:
+        """The vectors as Python integers, whose products never overflow."""
+        return np.frompyfunc(int, 1, 1)(self.vectors)
+
     def rows(self, nodes: np.ndarray) -> np.ndarray:
         """The rows of some nodes, one node after the other."""
         sizes = self.stop[nodes] - self.start[nodes]
@@ -85,25 +81,27 @@ class CoverTree:
 
 
 class DualSearch:
-    """The ``k`` best data rows so far for each query: ``scores`` and ``found`` ids, ties to the smaller id."""
+    """The ``k`` best data rows so far for each query: ``scores`` and ``found`` ids, ties to the smaller id.
+
+    Only scores above a query's bar are looked for; ``bars`` follow the order of the tree's rows.
+    """
 
-    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool):
+    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool, bars: np.ndarray | int = NO_SCORE):
         self.queries, self.k, self.skip_own_id = queries, k, skip_own_id
-        self.scores = np.full((len(queries.ids), k), _NO_SCORE)
+        self.bars = np.full(len(queries.ids), bars)[:, None]
+        self.scores = self.bars.repeat(k, axis=1)
         self.found = np.zeros_like(self.scores)
         self.n_scored = 0
 
     def search(self, data: CoverTree) -> None:
         """Take in one more tree of data. The scores from earlier ones prune it from the start."""
         self.data, self.largest = data, self.queries.norms.max() * data.norms.max()
-        if self.largest >= 2.0**63 * (1 - _ROUNDING):
-            raise OverflowError("Vectors this long can have inner products beyond 64 bits")
         root = np.zeros(1, int)
         self._visit(root, root)
 
     def winners(self) -> np.ndarray:
         """Three rows: query ids, data ids and scores, each query's best first."""
-        filled = self.scores != _NO_SCORE
+        filled = self.scores > self.bars
         return np.array([np.repeat(self.queries.ids, filled.sum(axis=1)), self.found[filled], self.scores[filled]])
 
     def _worst(self, groups: np.ndarray) -> np.ndarray:
@@ -116,7 +114,8 @@ class DualSearch:
         q, r = queries.start[groups], data.start[nodes]
         a, b = queries.radius[groups, None], data.radius[nodes]
         central = queries.points[q] @ data.points[r].T
-        bounds = central + a * data.norms[r] + (queries.norms[q, None] + a) * b + _ROUNDING * self.largest
+        bounds = central + a * data.norms[r] + (queries.norms[q, None] + a) * b + ROUNDING * self.largest
+        bounds = np.maximum(bounds, NO_SCORE)
         leaves, inner = np.flatnonzero(data.is_leaf[nodes]), np.flatnonzero(~data.is_leaf[nodes])
 
         def follow(column: int, among: np.ndarray) -> None:
@@ -125,7 +124,7 @@ class DualSearch:
                 self._visit(queries.descend(groups[going], b[column] / _BASE), data.descend(nodes[[column]]))
 
         # Groups that have no k-th score yet go to their most promising node first, to prune the others with.
-        favourite = np.where(self._worst(groups) == _NO_SCORE, central.argmax(axis=1), -1)
+        favourite = np.where(self._worst(groups) == NO_SCORE, central.argmax(axis=1), -1)
         for column in np.intersect1d(favourite, inner):
             follow(column, favourite == column)
         for column in inner[np.argsort(-central[:, inner].max(axis=0))]:
@@ -138,16 +137,25 @@ class DualSearch:
         elif len(askers):
             self._score(queries.rows(askers), data.rows(answers))
 
-    def _score(self, asking: np.ndarray, offered: np.ndarray) -> None:
-        """The base case. Doubles give exact sums, and quickly, while they stay below 2**53."""
+    def _products(self, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        """Doubles give exact sums, and quickly, while they stay below 2**53. Larger ones are redone in integers."""
+        products = self.queries.points[asking] @ self.data.points[offered].T
         if self.largest < 2.0**52:
-            scores = (self.queries.points[asking] @ self.data.points[offered].T).astype(np.int64)
-        else:
-            scores = self.queries.vectors[asking] @ self.data.vectors[offered].T
+            return products.astype(np.int64)
+        is_large = np.outer(self.queries.norms[asking], self.data.norms[offered]) >= 2.0**52
+        scores = np.where(is_large, 0, products).astype(np.int64)
+        for row in np.flatnonzero(is_large.any(axis=1)):
+            exact = self.data.integers[offered[is_large[row]]] @ self.queries.integers[asking[row]]
+            scores[row, is_large[row]] = exact.clip(-SCORE_LIMIT, SCORE_LIMIT)
+        return scores
+
+    def _score(self, asking: np.ndarray, offered: np.ndarray) -> None:
+        """The base case."""
+        scores = self._products(asking, offered)
         self.n_scored += scores.size
         ids, bar = self.data.ids[offered], self.scores[asking, -1]
         if self.skip_own_id:
-            scores[self.queries.ids[asking, None] == ids] = _NO_SCORE
+            scores[self.queries.ids[asking, None] == ids] = NO_SCORE
         if len(offered) > self.k and np.count_nonzero(scores >= bar[:, None]) > self.k * len(asking):
             bar = np.maximum(bar, np.partition(scores, -self.k, axis=1)[:, -self.k])
         rows, columns = np.nonzero(scores >= bar[:, None])
@@ -159,70 +167,3 @@ class DualSearch:
         order = np.lexsort((all_ids, ~all_scores, owners))
         best = order[owners[order].searchsorted(changed)[:, None] + np.arange(self.k)]
         self.scores[changed], self.found[changed] = all_scores[best], all_ids[best]
-
-
-def _trees(block: pa.Table, width: int, rows: int, leaf_size: int) -> Iterator[CoverTree]:
-    for start in range(0, len(block), rows):
-        ids, vectors = (block[column].slice(start, rows).combine_chunks() for column in ("id", "vector"))
-        matrix = np.zeros((len(vectors), width), np.int64)
-        matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        yield CoverTree(ids.to_numpy(), matrix, leaf_size)
-
-
-def _search_block(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    width = max(pc.max(pc.list_value_length(block["vector"])).as_py() or 0 for block in (queries, data))
-    searches = [DualSearch(tree, k, skip_own_id) for tree in _trees(queries, width, _QUERY_TREE_ROWS, 1)]
-    for tree in _trees(data, width, _DATA_TREE_ROWS, _DATA_LEAF_SIZE):
-        for search in searches:
-            search.search(tree)
-    winners = np.hstack([np.zeros((3, 0), np.int64), *(search.winners() for search in searches)])
-    return pa.table(list(winners), names=["query_id", "id", "score"])
-
-
-def top_inner_products(
-    queries: DataFrame,
-    data: DataFrame,
-    k: int,
-    *,
-    skip_own_id: bool = True,
-    id_column: str = "vec_id",
-    vector_column: str = "vector",
-    block_components: int = 1 << 22,
-) -> DataFrame:
-    """For each query its ``k`` best data rows, or all if fewer: ``query_id``, ``rank`` from 1, the id and ``score``.
-
-    Ids and components are integers, so scores are exact; ties go to the smaller id. A block holds about
-    ``block_components`` numbers, which bounds a task's memory; larger blocks are shuffled less often.
-
-    Rows with a null id, vector or component take no part. An id names one vector: of rows that share it, the
-    greatest vector stands. A shorter vector counts as filled up with zeros. Vectors whose products could exceed
-    64 bits are an error. Other columns are ignored. No queries or no data give no rows.
-    """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-
-    def usable(rows: DataFrame) -> DataFrame:
-        typed = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
-        complete = typed.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-        return materialize(complete.groupBy("id").agg(F.max("vector").alias("vector")), "vectors")
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        everywhere = f"explode(sequence(0L, {n_blocks[other] - 1})) AS {other}"
-        blocks = rows.selectExpr("*", f"pmod(xxhash64(id), {n_blocks[own]}) AS {own}", everywhere)
-        return blocks.repartition(tasks, *n_blocks)
-
-    def blocks_for(rows: DataFrame, tasks: int) -> int:
-        count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-        return max(count * width // block_components + 1, min(tasks, count // _DATA_TREE_ROWS))
-
-    asking, offered, tasks = usable(queries), usable(data), shuffle_partitions(data.sparkSession)
-    n_blocks = {"query_block": blocks_for(asking, 1), "data_block": blocks_for(offered, tasks)}
-    winners = (
-        dealt(asking, "query_block", "data_block")
-        .groupBy(*n_blocks)
-        .cogroup(dealt(offered, "data_block", "query_block").groupBy(*n_blocks))
-        .applyInArrow(lambda left, right: _search_block(left, right, k, skip_own_id), _WINNERS)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = winners.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
-    return ranked.where(F.col("rank") <= k)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lapwise.llm import (
     bpe,
     chunk_dedup,
-    cover_tree,
     licenses,
     main_text,
     near_dedup,
@@ -23,6 +22,7 @@ from lapwise.llm import (
     quality_model,
     sharding,
     surrogates,
+    vector_search,
 )
 from lapwise.llm.columns import text_or_empty
 from lapwise.llm.digests import id_list_digests
@@ -132,6 +132,19 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def write_training_shards(
+    docs: DataFrame, path: str, n_shards: int = N_SHARDS, tokenizer_dir: str | None = None
+) -> None:
+    """Write the documents' token ids to a new folder, packed into sequences that are shuffled into even shards.
+
+    Each row has the columns of ``packing.assemble_sequences``; ``ids`` are little-endian unsigned 32-bit numbers.
+    """
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    sequences = materialize(packing.assemble_sequences(packing.pack(pieces, SEQUENCE_TOKENS)), "sequences")
+    sharded = sharding.assign_shards(sequences.withColumn("source", F.lit(0)), n_shards, key_columns=["sequence_id"])
+    sharding.write_shards(sharded.drop("source"), path)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and SHA-256 digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
@@ -146,13 +159,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256.
 
-    A component that is not finite, or too large for a 64-bit integer, takes its vector out of the search.
+    A component that is null or not finite takes its vector out of the search.
     """
-    scaled = f"transform(embedding, x -> CAST(x AS DOUBLE) * {VECTOR_SCALE})"
-    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
-        "vec_id", f"transform({scaled}, x -> if(abs(x) < power(2, 63), floor(x), NULL)) AS vector"
-    )
-    return cover_tree.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+    scaled = f"transform(embedding, x -> CAST(x AS DOUBLE) * {VECTOR_SCALE}) AS vector"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", scaled)
+    return vector_search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

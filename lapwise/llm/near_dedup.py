@@ -297,8 +297,8 @@ def near_duplicate_classes(
     """Per row: its id, ``n_shingles``, the smallest id that it reaches as ``component_id``, and ``kept`` if its own.
 
     A null or wordless text is linked with nothing, and so is a row without an id; both are kept. Every row gives
-    one row, also if it is repeated, and rows that share an id are each judged by their own text. Other columns are
-    ignored. No rows give no rows.
+    one row, also if it is repeated, and rows that share an id are each judged by their own text. Texts of any length
+    are shingled and compared whole. Other columns are ignored. No rows give no rows.
     """
     return _classes(docs, similarity, id_column, text_column).select(
         F.col("id").alias(id_column),

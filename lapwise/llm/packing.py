@@ -173,9 +173,13 @@ def pack(
     return unboxed(placed, {"sequence_id": sequence, "offset": offset})
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``offsets`` of its pieces for masking attention."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+def assemble_sequences(placed: DataFrame, key_columns: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+    """One row per ``sequence_id``: its ``ids``, its pieces' ``offsets`` for masking attention, and their ``keys``.
+
+    A sequence never has more pieces than tokens, however long the texts were. Repeated pieces and null keys are kept
+    like any others. Other columns are not read. No rows give no rows.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", F.struct(*key_columns).alias("key"))))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    gathered = placed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return gathered.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+    gathered = placed.groupBy("sequence_id").agg(parts.alias("parts")).withColumn("ids", ids)
+    return gathered.selectExpr("sequence_id", "ids", "parts.offset AS offsets", "parts.key AS keys")

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lapwise.llm import jobs
-from lapwise.llm.cover_tree import CoverTree, DualSearch, top_inner_products
+from lapwise.llm import jobs, vector_search
+from lapwise.llm.cover_tree import CoverTree, DualSearch
+from lapwise.llm.vector_search import top_inner_products
 from tests.llm.corpus import run_sql, with_clashing_columns
 from tests.support.compare import assert_same_rows, values
 
@@ -62,23 +63,44 @@ def test_search_is_exact_and_prunes_where_there_is_structure(vectors, most_score
 
 
 def test_blocks_and_trees_merge_to_the_exact_result(spark, monkeypatch):
-    monkeypatch.setattr("lapwise.llm.cover_tree._QUERY_TREE_ROWS", 20)
-    monkeypatch.setattr("lapwise.llm.cover_tree._DATA_TREE_ROWS", 40)
+    monkeypatch.setattr(vector_search, "_QUERY_TREE_ROWS", 20)
+    monkeypatch.setattr(vector_search, "_DATA_TREE_ROWS", 40)
     vectors = clustered(600, 7) // 100
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(600), "vector": vectors.tolist()}))
-    found = top_inner_products(rows.where("vec_id % 6 = 0"), rows, 3, block_components=800)
+    found = top_inner_products(rows.where("vec_id % 6 = 0"), rows, 3, cell_rows=150, block_components=800)
     assert values(found) == brute_force(vectors, np.arange(0, 600, 6), 3)
 
 
+def test_clustered_queries_are_sent_to_few_cells(spark, monkeypatch):
+    def counting(queries, data, *arguments):
+        sent.append(queries.count())
+        return in_tiles(queries, data, *arguments)
+
+    sent, in_tiles, vectors = [], vector_search.in_tiles, clustered(4000, 8)
+    monkeypatch.setattr(vector_search, "in_tiles", counting)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(4000), "vector": vectors.tolist()}))
+    found = top_inner_products(rows.where("vec_id % 20 = 0"), rows, 5, cell_rows=80)
+    assert values(found) == brute_force(vectors, np.arange(0, 4000, 20), 5)
+    assert 200 < sum(sent) < 200 * 50 / 20
+
+
 def test_odd_rows(spark):
     vectors = [[1, 1], [1, 1], None, [1, None], [3], [], [0, 0], [2, 2, 9], [9, 9]]
     table = pa.table({"vec_id": [0, 0, 1, 2, 3, 4, 5, 5, None], "vector": vectors})
     rows = with_clashing_columns(spark.createDataFrame(table), "score", "query_id")
     assert values(top_inner_products(rows.where("vec_id < 3"), rows, 5)) == [(0, 1, 5, 4), (0, 2, 3, 3), (0, 3, 4, 0)]
     assert top_inner_products(rows, rows.limit(0), 5).collect() == []
-    huge = CoverTree(np.arange(1), np.array([[2**40]]))
-    with pytest.raises(OverflowError):
-        DualSearch(huge, 1, False).search(huge)
+
+
+@pytest.mark.parametrize("cell_rows", [2, 100])
+def test_finite_vectors_of_any_size_take_part(spark, cell_rows):
+    vectors = [[2e7 * 256, 0, 0], [128.5, 3, 3], [-1, 1, 1], [7, 1e200, -1e200], [-(2.0**70), 0, 0]]
+    rows = spark.createDataFrame(pa.table({"vec_id": range(5), "vector": vectors}))
+    found = top_inner_products(rows.where("vec_id < 2"), rows, 2, cell_rows=cell_rows)
+    long = 512 * 10**7
+    assert values(found) == [(0, 1, 1, 128 * long), (0, 2, 3, 7 * long), (1, 1, 0, 128 * long), (1, 2, 3, 128 * 7)]
+    with pytest.raises(Exception, match="query 0 and vector 4 doesn't fit"):
+        top_inner_products(rows.where("vec_id = 0"), rows, 4, cell_rows=cell_rows).collect()
 
 
 def test_job_matches_sql_and_leaves_out_broken_vectors(spark, medium_dir, tmp_path):
