@@ -70,10 +70,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir), name)
         release(earlier)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again for the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, path: str, n_shards: int = jobs.N_SHARDS) -> None:
+    """Clean the folder's documents as ``run`` does, and write the packed sequences themselves, as shards."""
+    jobs.write_training_shards(_apply(STAGES[:-1], spark, sf_dir), path, n_shards)
