@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapwise.sources.workspace import materialize
+
 BROADCAST_BYTES = 32 << 20
 
+TILE = ("left_part", "right_part")
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -29,6 +33,32 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def in_tiles(left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int) -> list[DataFrame]:
+    """Both sides of a many-to-many join on ``key``, partitioned by that and by the ``TILE`` columns.
+
+    A key's rows are cut into parts of about the given sizes, and each part meets each part of the other side in a tile
+    of its own. Adaptive execution goes by the size of the input, which says nothing about the pairs that it makes. Rows
+    whose key the other side lacks are left out. Both sides are read twice.
+    """
+    sides = dict(zip(TILE, (left, right)))
+    counts = [
+        rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {size}) AS {part}s"))
+        for (part, rows), size in zip(sides.items(), (left_rows, right_rows))
+    ]
+    parts = broadcast_if_small(materialize(counts[0].join(counts[1], key), "tiles"), 48)
+    return [
+        sides[own]
+        .join(parts, key)
+        .select(
+            *sides[own].columns,
+            F.pmod(F.xxhash64(*sides[own].columns), f"{own}s").alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
+        )
+        .repartition(shuffle_partitions(left.sparkSession), key, *TILE)
+        for own, other in (TILE, TILE[::-1])
+    ]
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

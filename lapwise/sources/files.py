@@ -1,7 +1,8 @@
 """The few file system calls that DataFrames lack, through Hadoop so that they work on any storage."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -10,12 +11,25 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if the folder doesn't exist."""
     file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind a scan, empty ones too, taken from Spark's own listing inside the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles())
+    return spark.range(1, numPartitions=1).select(F.explode(Column(paths)).alias("path"))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = locate(spark, path)
