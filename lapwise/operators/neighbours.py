@@ -1,8 +1,9 @@
-"""Nearest neighbours in the unit cube, along shifted Z-order curves (Chan, 1998; Zhang et al., 2012).
+"""Nearest neighbours in the unit cube, without measuring all pairs.
 
-Points that are close in space are close on at least one of a few curves that are shifted against each other. So
-each point is measured only against a fixed number of points before and after it on each curve, and the work is a
-few sorts instead of all pairs. A true neighbour is missed rarely; distances are always exact.
+Points that are close in space are close on at least one of a few shifted Z-order curves (Chan, 1998; Zhang et al.,
+2012). Measuring each point against those just before and after it on each curve takes a few sorts, and finds nearly
+all true neighbours. It also proves how far the true ones can be at most. The exact search then looks at the cells of
+a grid that lie within that distance. The grid is as fine as suits each point, so crowded regions cost no more.
 """
 
 import random
@@ -10,22 +11,23 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.operators.quantiles import with_ranks
-from lapwise.operators.relational import lookup
+from lapwise.operators.ordering import numbered
+from lapwise.operators.relational import TILE, in_tiles
 from lapwise.sources.workspace import materialize
 
 CURVES = 6
 REACH = 20
+STRETCH = 20_000
 
 _BITS = 12
-# A curve is cut, between bands of its leading bits, into stretches of about this many points.
-_BAND_BITS, _STRETCH = 20, 20_000
+_FINEST_GRID = 40
+_TILE_POINTS = 1_000
 
 
-def _on_curves(points: DataFrame, dimensions: int) -> DataFrame:
+def _on_curves(points: DataFrame, dimensions: int, curves: int) -> DataFrame:
     """Each point once per ``curve``, with its place ``z``: the interleaved bits of its shifted coordinates."""
     chance = random.Random(0)
-    shifts = F.lit([[chance.random() for _ in range(dimensions)] for _ in range(CURVES)])
+    shifts = F.lit([[chance.random() for _ in range(dimensions)] for _ in range(curves)])
     cells = [f"floor((point[{axis}] + shift[{axis}]) * {2 ** (_BITS - 1)}) AS cell{axis}" for axis in range(dimensions)]
     bits = (f"shiftleft(bigint(bit_get(cell{axis}, bit)), bit * {dimensions} + {axis})" for axis in range(dimensions))
     z = f"aggregate(sequence(0, {_BITS - 1}), 0L, (z, bit) -> z + {' + '.join(bits)}) AS z"
@@ -33,31 +35,87 @@ def _on_curves(points: DataFrame, dimensions: int) -> DataFrame:
     return shifted.selectExpr("*", *cells).selectExpr(*points.columns, "curve", z)
 
 
-def nearest_neighbours(points: DataFrame, group: str, dimensions: int, k: int) -> DataFrame:
+def _distance(other: str, dimensions: int) -> str:
+    return f"sqrt({' + '.join(f'pow(point[{axis}] - {other}[{axis}], 2)' for axis in range(dimensions))})"
+
+
+def _closest(candidates: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY name ORDER BY distance, neighbour) AS neighbour_rank"
+    return candidates.selectExpr("*", rank).where(f"neighbour_rank <= {k}")
+
+
+def _along_curves(points: DataFrame, dimensions: int, k: int, curves: int, reach: int, stretch: int) -> DataFrame:
+    """The closest among each point's ``reach`` predecessors and successors on all curves.
+
+    The curves are cut into stretches for the tasks. A stretch borrows the points within reach beyond its ends, so the
+    result doesn't depend on the cuts.
+    """
+    placed = numbered(_on_curves(points, dimensions, curves), ["group", "curve", "z", "point", "name"])
+    seen_in = f"explode(sequence(greatest(row_no - {reach}, 0) DIV {stretch}, (row_no + {reach}) DIV {stretch}))"
+    around = f"PARTITION BY stretch, group, curve ORDER BY row_no ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    measured = f"""transform(
+        filter(nearby, other -> other.name != name),
+        other -> struct({_distance("other.point", dimensions)} AS distance, other.name AS neighbour)
+    )"""
+    candidates = (
+        placed.selectExpr("*", f"{seen_in} AS stretch")
+        .selectExpr("*", f"collect_list(struct(name, point)) OVER ({around}) AS nearby")
+        .where(f"stretch = row_no DIV {stretch}")
+        .selectExpr("name", "group", "point", f"inline(slice(sort_array({measured}), 1, {k}))")
+    )
+    return _closest(candidates.repartition("name").distinct(), k)
+
+
+def _within_radius(points: DataFrame, found: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """The closest among all points that are no further away than the furthest one ``found`` so far."""
+    radii = found.groupBy("name", "group", "point").agg(F.expr("max(distance) * (1 + 1e-9) + 1e-15 AS radius"))
+    grid = f"shiftleft(1L, int(greatest(0, least({_FINEST_GRID}, floor(-log2(radius)))))) AS grid"
+    asking = materialize(radii.selectExpr("*", grid), "search-radii")
+    grids = [cells for (cells,) in asking.select("grid").distinct().collect()]
+
+    axes = range(dimensions)
+    for axis in axes:
+        first, last = (f"floor((point[{axis}] {sign} radius) * grid)" for sign in "-+")
+        asking = asking.selectExpr("*", f"explode(sequence({first}, {last})) AS cell{axis}")
+    asking = asking.withColumn("cell", F.xxhash64("group", "grid", *(f"cell{axis}" for axis in axes)))
+
+    # Of many names at one and the same point, only the first few can be anyone's neighbours.
+    place = "row_number() OVER (PARTITION BY group, point ORDER BY name) AS place"
+    cell = f"xxhash64(group, grid, {', '.join(f'floor(point[{axis}] * grid)' for axis in axes)}) AS cell"
+    offered = (
+        points.selectExpr("*", place)
+        .where(f"place <= {k + 1}")
+        .withColumn("grid", F.explode(F.lit(grids).cast("array<long>")))
+        .selectExpr(cell, "name AS neighbour", "group AS their_group", "point AS their_point")
+    )
+    asking, offered = in_tiles(asking.select(*radii.columns, "cell"), offered, "cell", _TILE_POINTS, _TILE_POINTS)
+    candidates = (
+        asking.join(offered.hint("merge"), ["cell", *TILE])
+        .withColumn("distance", F.expr(_distance("their_point", dimensions)))
+        .where("name != neighbour AND distance <= if(group <=> their_group, radius, -1)")
+    )
+    return _closest(candidates.select("name", "group", "neighbour", "distance"), k)
+
+
+def nearest_neighbours(
+    points: DataFrame,
+    group: str,
+    dimensions: int,
+    k: int,
+    *,
+    exact: bool = True,
+    curves: int = CURVES,
+    reach: int = REACH,
+    stretch: int = STRETCH,
+) -> DataFrame:
     """For each ``name`` the ``k`` closest others of its group, as ``neighbour_rank``, ``neighbour`` and ``distance``.
 
     ``point`` is an array of up to five coordinates from 0 to 1. Null is a group like any other, and ties go to the
-    first name among those seen.
+    first name. Unless the search is ``exact`` it ends after the curves; more ``curves`` and a longer ``reach`` along
+    them then miss fewer neighbours. Otherwise those two, like ``stretch``, only change the cost.
     """
-    curve = [group, "curve"]
-    band = F.shiftright("z", max(0, dimensions * _BITS - _BAND_BITS))
-    placed = materialize(_on_curves(points, dimensions).withColumn("band", band), "curves")
-    bands = with_ranks(placed.groupBy(*curve, "band").agg(F.expr("count(*) AS n")), curve, "band")
-    stretch = f"least(below, greatest(total - {_STRETCH}, 0)) DIV {_STRETCH} AS stretch"
-    stretches = bands.selectExpr(*curve, "band", stretch)
-
-    frame = f"ROWS BETWEEN {REACH} PRECEDING AND {REACH} FOLLOWING"
-    around = f"PARTITION BY {group}, curve, stretch ORDER BY z, name {frame}"
-    squares = " + ".join(f"pow(point[{axis}] - other.point[{axis}], 2)" for axis in range(dimensions))
-    others = "filter(nearby, other -> other.name != name)"
-    measured = f"transform({others}, other -> struct(sqrt({squares}) AS distance, other.name AS neighbour))"
-    rank = "row_number() OVER (PARTITION BY name ORDER BY distance, neighbour) AS neighbour_rank"
-    return (
-        lookup(placed, stretches, [*curve, "band"], nulls_match=True)
-        .selectExpr("name", group, "point", f"collect_list(struct(name, point)) OVER ({around}) AS nearby")
-        .selectExpr("name", group, f"inline(slice(sort_array({measured}), 1, {k}))")
-        .repartition("name")
-        .distinct()
-        .selectExpr("name", group, rank, "neighbour", "distance")
-        .where(f"neighbour_rank <= {k}")
-    )
+    points = materialize(points.select("name", F.col(group).alias("group"), "point"), "points")
+    found = _along_curves(points, dimensions, k, curves, max(reach, k), stretch)
+    if exact:
+        found = _within_radius(points, found, dimensions, k)
+    return found.select("name", F.col("group").alias(group), "neighbour_rank", "neighbour", "distance")

@@ -27,9 +27,9 @@ def athlete_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivals.identity_groups(Inputs(spark, data_dir).results)
 
 
-def similar_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_athletes(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """For each athlete the five of the same gender who rank closest in start time, top speeds and early pace."""
     shares = F.sort_array(F.collect_list(F.struct("metric", "share_faster")))["share_faster"]
     points = athlete_vs_field(spark, data_dir).groupBy("name", "gender").agg(shares.alias("point"))
     complete = points.where(F.size("point") == len(TIME_FIGURES))
-    return nearest_neighbours(complete, "gender", len(TIME_FIGURES), SIMILAR_ATHLETES)
+    return nearest_neighbours(complete, "gender", len(TIME_FIGURES), SIMILAR_ATHLETES, exact=exact)

@@ -175,13 +175,27 @@ def test_neighbours_are_nearly_always_the_true_ones(spark):
     points = np.vstack([chance.random((2000, 4)), np.zeros((9, 4)), np.ones((4, 4))])
     groups = ["w"] * 2009 + [None] * 3 + ["m"]
     table = spark.createDataFrame(pa.table({"name": range(len(points)), "gender": groups, "point": points.tolist()}))
-    found = nearest_neighbours(table, "gender", 4, 5).toPandas().sort_values(["name", "neighbour_rank"])
+    found = nearest_neighbours(table, "gender", 4, 5, exact=False, stretch=50).toPandas()
+    found = found.sort_values(["name", "neighbour_rank"])
     assert found.groupby("name").neighbour_rank.apply(list).tolist() == [[1, 2, 3, 4, 5]] * 2009 + [[1, 2]] * 3
     assert np.allclose(found.distance, np.linalg.norm(points[found.name] - points[found.neighbour], axis=1))
     fifth = np.array([np.sort(np.linalg.norm(points[:2009] - point, axis=1))[5] for point in points])
     assert (found.distance <= fifth[found.name] + 1e-9).mean() > 0.98
 
 
+def test_the_exact_search_equals_measuring_all_pairs(spark):
+    chance = np.random.default_rng(6)
+    crowd, lattice = 0.5 + chance.random((300, 4)) * 1e-6, chance.integers(0, 3, (300, 4)) / 2
+    points = np.vstack([chance.random((400, 4)), crowd, lattice, np.zeros((500, 4)), np.ones((3, 4))])
+    groups = ["w"] * 1500 + [None] * 2 + ["m"]
+    table = spark.createDataFrame(pa.table({"name": range(len(points)), "gender": groups, "point": points.tolist()}))
+    distances = np.linalg.norm(points[:1500, None] - points[:1500], axis=2) + np.diag([np.inf] * 1500)
+    closest = distances.argsort(axis=1, kind="stable")[:, :5]
+    expected = [(name, rank + 1, other) for (name, rank), other in np.ndenumerate(closest)]
+    found = nearest_neighbours(table, "gender", 4, 5, curves=1, reach=5)
+    assert values(found, "name", "neighbour_rank", "neighbour") == [*expected, (1500, 1, 1501), (1501, 1, 1500)]
+
+
 def test_similar_athletes_are_close_in_their_shares(spark, small_dir):
     shares = run_sql("athlete_vs_field", small_dir).to_pandas()
     shares = shares.pivot(index=["gender", "name"], columns="metric", values="share_faster")
