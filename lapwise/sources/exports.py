@@ -4,10 +4,8 @@ Spark's CSV source applies one header to all files and has no line numbers, and
 both: columns move between files, and a split's lap is given by nothing but the order of its line.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,11 @@ from lapwise.domain import (
 from lapwise.functions.numbers import whole_number
 from lapwise.functions.text import quoted
 from lapwise.functions.times import tidy_time
+from lapwise.operators import ordering
 from lapwise.operators.relational import broadcast_if_small, no_rows, union_all, with_columns_once
 from lapwise.operators.titles import with_standard_event
 from lapwise.schemas import schema_of
-from lapwise.sources.files import matching_paths
+from lapwise.sources.files import input_files, matching_paths
 from lapwise.sources.workspace import materialize
 
 # Whole fields that stand for a missing value.
@@ -99,11 +98,12 @@ def read_lines(files: DataFrame, columns: Mapping[str, str] | None = None) -> Da
     return _parsed(lines, [column for column in files.columns if column != "csv_text"], columns)
 
 
-def _file_ids(paths: list[str]) -> dict[str, int]:
+def _with_file_ids(paths: DataFrame) -> DataFrame:
     """Files named by different numbers have those as ids. Otherwise they are numbered in the order of their paths."""
-    stems = {path: path.rsplit("/", 1)[-1].removesuffix(".csv") for path in paths}
-    numbers = {path: int(stem) for path, stem in stems.items() if re.fullmatch("[0-9]{1,18}", stem)}
-    return numbers if len(set(numbers.values())) == len(paths) else {path: n for n, path in enumerate(sorted(paths), 1)}
+    named = paths.withColumn("file_id", F.regexp_extract("path", r"/([0-9]{1,18})\.csv$", 1).try_cast("long"))
+    if named.selectExpr("count(DISTINCT file_id) = count(*)").first()[0]:
+        return named
+    return ordering.numbered(paths, ["path"]).selectExpr("path", "row_no + 1 AS file_id")
 
 
 def read_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -115,9 +115,7 @@ def read_folder(spark: SparkSession, folder: str, columns: Mapping[str, str] | N
     if not matching_paths(spark, folder):
         return read_lines(no_rows(spark, schema_of("file_id", "csv_text")), columns)
     scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    ids = _file_ids(scan.inputFiles())
-    listing = pa.table({"path": pa.array(list(ids), pa.string()), "file_id": pa.array(list(ids.values()), pa.int64())})
-    files = spark.createDataFrame(listing).select(_plain_path("path").alias("path"), "file_id")
+    files = _with_file_ids(materialize(input_files(scan).select(_plain_path("path").alias("path")), "csv-files"))
     texts = scan.select(
         _plain_path("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
