@@ -8,7 +8,8 @@ A race is folded into a single row of at most 45 laps before it meets its result
 rows, the largest table of all, are never shuffled here. Normally that takes one shuffle of each
 input, by race. If a count of the keys shows a crowded race, its repeats are removed on the map side
 first and its results are dealt out over many tasks, at the price of two more shuffles. That count
-is a small job that runs when an operator is called; the rest stays lazy.
+is a small job that runs when an operator is called; the rest stays lazy. Tables that are stored in
+buckets by race (``sources.buckets``) need neither the count nor any shuffle.
 """
 
 from collections.abc import Sequence
@@ -66,9 +67,23 @@ def _races_above(rows: int, *tables: DataFrame) -> DataFrame:
     return sizes.where(f"count > {rows}")
 
 
+def crowded_races(*tables: DataFrame) -> DataFrame:
+    """The ``race_hash`` of each race with too many rows in these tables for one task. Reads only the keys."""
+    return _races_above(MAX_RACE_ROWS, *tables).select("race_hash")
+
+
 def has_crowded_race(*tables: DataFrame) -> bool:
-    """Whether any race has too many rows in these tables to be handed to one task. Reads only the keys."""
-    return not _races_above(MAX_RACE_ROWS, *tables).isEmpty()
+    """Whether these tables have any ``crowded_races``."""
+    return not _in_buckets(*tables) and not crowded_races(*tables).isEmpty()
+
+
+def marked_as_bucketed(table: DataFrame) -> DataFrame:
+    """Note that a table is partitioned by race and has no crowded race. The note survives filters and projections."""
+    return table.withMetadata("race", {"bucketed": True})
+
+
+def _in_buckets(*tables: DataFrame) -> bool:
+    return all(table.schema["race"].metadata.get("bucketed") for table in tables)
 
 
 def standing_lines(
@@ -82,7 +97,7 @@ def standing_lines(
     line = _line(cells) if last_lap is None else f"if(lap BETWEEN 1 AND {last_lap}, {_line(cells)}, NULL)"
     stray_id = f"if({HAS_RACE_KEY}, NULL, split_id) AS stray_id"
     lines = splits.selectExpr(RACE_HASH, *RACE_KEY, stray_id, "lap", "split_id", f"{line} AS line")
-    if not crowded:
+    if not crowded and not _in_buckets(splits):
         lines = lines.repartition(*HASHED_RACE_KEY)
     return lines.groupBy("race_hash", "lap", "stray_id", *RACE_KEY).agg(F.expr("min_by(line, split_id) AS line"))
 
@@ -117,6 +132,8 @@ def _join_races(results: DataFrame, splits: DataFrame, cells: Sequence[str], las
             F.expr("map_from_entries(collect_list(if(line IS NULL, NULL, struct(lap, line)))) AS lines"),
         )
     )
+    if _in_buckets(results, splits):
+        return results.join(races.hint("merge"), list(RACE_KEY), how)
     results, keys = results.selectExpr("*", RACE_HASH), HASHED_RACE_KEY
     if crowded:
         (results, races), keys = _salted(results, races), [*keys, "salt"]
@@ -175,6 +192,12 @@ def combine(results: DataFrame, splits: DataFrame) -> DataFrame:
     return widen(with_laps(results, splits))
 
 
+def seconds_skated() -> Column:
+    """The sum of the lap times in a row of the combined table; null if it has none."""
+    times = ", ".join(lap_column(lap, LAP_TIME) for lap in range(1, MAX_LAPS + 1))
+    return F.expr(f"reduce(array({times}), double(NULL), (total, lap) -> coalesce(total + lap, total, lap))")
+
+
 def _result_lines(results: DataFrame, splits: DataFrame, cells: Sequence[str]) -> DataFrame:
     joined = _with_race_lines(results.where(HAS_LANE), splits, cells, MAX_LAPS)
     return joined.selectExpr("*", "explode(lines) AS (lap, line)")

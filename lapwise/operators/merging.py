@@ -1,18 +1,22 @@
 """Decide what new data adds to, or changes in, the stored tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.domain import LAP_MEASURES, RACE_KEY, ROUND_KEY
 from lapwise.operators.relational import lookup, union_all
+from lapwise.sources.clustering import among
 from lapwise.sources.workspace import materialize
 
 LAP_KEY = ("result_id", "lap")
 
-# Up to this many competitions are named in a scan filter, so that Parquet can skip all others.
-MAX_PUSHED_COMPETITIONS = 100
+
+def scraped_since(moment: datetime) -> Column:
+    """Whether a row was scraped at that local time or later."""
+    return F.expr(f"scraped_at >= TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def round_keys(results: DataFrame) -> DataFrame:
@@ -42,15 +46,15 @@ def first_file_per_round(lines: DataFrame) -> DataFrame:
     return lookup(lines, first, [*ROUND_KEY, "file_id"], "left_semi", nulls_match=True)
 
 
-def latest_scrapes(results: DataFrame) -> DataFrame:
-    """Of each race only its latest scrape, and of rows repeated within that the first."""
-    content = [column for column in results.columns if column != "result_id"]
-    latest = results.groupBy(*RACE_KEY).agg(F.expr("max(scraped_at) AS scraped_at"))
+def latest_scrapes(rows: DataFrame, id_column: str = "result_id") -> DataFrame:
+    """Of each race's results or splits only the latest scrape, and of rows repeated within that the first."""
+    content = [column for column in rows.columns if column != id_column]
+    latest = rows.groupBy(*RACE_KEY).agg(F.expr("max(scraped_at) AS scraped_at"))
     return (
-        lookup(results, latest, [*RACE_KEY, "scraped_at"], "left_semi", nulls_match=True)
+        lookup(rows, latest, [*RACE_KEY, "scraped_at"], "left_semi", nulls_match=True)
         .groupBy(*content)
-        .agg(F.expr("min(result_id) AS result_id"))
-        .select(*results.columns)
+        .agg(F.min(id_column).alias(id_column))
+        .select(*rows.columns)
     )
 
 
@@ -60,14 +64,11 @@ class RaceSet:
     def __init__(self, *members: DataFrame):
         keys = union_all(rows.select(*RACE_KEY) for rows in members).dropna().distinct()
         self.keys = materialize(keys, "race-set")
-        few = self.keys.select("competition").distinct().take(MAX_PUSHED_COMPETITIONS + 1)
-        self._competitions = [row.competition for row in few]
+        self._in_competitions = among("competition", self.keys)
 
     def within(self, rows: DataFrame) -> DataFrame:
-        """The rows of these races."""
-        if len(self._competitions) <= MAX_PUSHED_COMPETITIONS:
-            rows = rows.where(F.col("competition").isin(self._competitions))
-        return lookup(rows, self.keys, RACE_KEY, "left_semi")
+        """The rows of these races. Parquet can skip those of other competitions."""
+        return lookup(rows.where(self._in_competitions), self.keys, RACE_KEY, "left_semi")
 
 
 def lap_changes(before: DataFrame, after: DataFrame) -> DataFrame:

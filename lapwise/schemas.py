@@ -24,7 +24,7 @@ from lapwise.domain import (
 
 _LAPS = range(1, MAX_LAPS + 1)
 _IDS = ["result_id", "split_id", "page_id", "file_id", "request_id"]
-_COUNTS = ["pages", "laps", "occurrences", "deliveries", "loaded_lines", "bad_lines"]
+_COUNTS = ["pages", "laps", "occurrences", "deliveries", "loaded_lines", "bad_lines", "n"]
 
 _COLUMNS_BY_TYPE = {
     LongType(): [*_IDS, *_COUNTS],
@@ -41,7 +41,7 @@ _COLUMNS_BY_TYPE = {
         "http_status",
         *(lap_column(lap, POSITION) for lap in _LAPS),
     ],
-    DoubleType(): ["laptime", *(lap_column(lap, LAP_TIME) for lap in _LAPS)],
+    DoubleType(): ["laptime", "gain", "led_time", *(lap_column(lap, LAP_TIME) for lap in _LAPS)],
     TimestampNTZType(): ["scraped_at", "fetched_at", "written_at", "requested_at"],
 }
 _TYPES = {column: data_type for data_type, columns in _COLUMNS_BY_TYPE.items() for column in columns}
@@ -72,6 +72,7 @@ RESULTS_STORE = schema_of(*RESULTS.names, "page_id", "file_id", "line_no")
 SPLITS_STORE = schema_of(*SPLITS.names, "page_id")
 
 COMBINED = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, "laps_of_split_data", *LAP_COLUMNS)
+RACES = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, lap_column(1, POSITION), lap_column(1, LAP_TIME))
 LAPTIMES = schema_of("result_id", *RACE_KEY, *RESULT_FIELDS, "lap", *LAP_MEASURES)
 QUARANTINE = schema_of("file_id", "line_no", "reason", "line")
 ARCHIVE = schema_of("kind", "file_name", "page_id", "html", "pages")

@@ -8,23 +8,24 @@ A commit counts once Spark has put its ``_SUCCESS`` marker there, so a job that
 the table as it was. Nothing is overwritten or removed, so earlier versions stay readable. A table
 takes one writer at a time.
 
-A table that takes many small writes names columns to ``bucket_by``. Every few writes, the buckets that they
-touched are then rewritten into a ``compact`` commit with a subfolder per bucket. A reader of some keys opens
-the latest folder of their buckets and the few writes since, however long the history is.
+A table that takes many small writes compacts itself: every few writes are merged into a commit of level 1, every few
+of those into one of level 2, and so on. A write therefore never costs the whole history. Each row is rewritten once
+per level, and a reader opens a few commits per level.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lapwise.operators.relational import lookup, no_rows, union_all
+from lapwise.sources.clustering import among, clustered, skipping_options
 from lapwise.sources.files import matching_paths
 
-BUCKETS = 256
 WRITES_PER_COMPACTION = 8
 
 
@@ -64,12 +65,19 @@ class Commit(NamedTuple):
         number, action, *tag = path.rsplit("/", 1)[1].split("-", 2)
         return cls(int(number), action, "".join(tag), path)
 
+    @property
+    def level(self) -> int:
+        """0 for a write; a compaction stands for all earlier commits of a lower level."""
+        return int(self.action.partition("compact")[2] or 0)
+
 
 @dataclass
 class Store:
     """A stored table. Rows are matched to ``schema`` by column name, and absent columns are null.
 
-    A write with a ``tag`` happens at most once, which makes it safe to repeat after a stop.
+    A write with a ``tag`` happens at most once, which makes it safe to repeat after a stop. Filters on the
+    column ``cluster_by`` read little more than their rows. ``merge`` folds the rows of several appends into those that
+    they amount to, such as sums per key. A table with either of the two compacts itself.
     """
 
     spark: SparkSession
@@ -77,7 +85,8 @@ class Store:
     schema: StructType
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
+    cluster_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
@@ -92,61 +101,67 @@ class Store:
         """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self.commits())
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; none, with the same columns, if the table doesn't exist yet.
+    def live(self) -> list[Commit]:
+        """The commits that make up the current version."""
+        return _live(self.commits())
 
-        With ``near``, buckets that none of those rows would fall into may be left out.
-        """
-        return self._rows(_live(self.commits()), near)
+    def rows_of(self, commits: list[Commit]) -> DataFrame:
+        """The rows that some commits amount to."""
+        return self._standing(commits, self._load(commits))
 
-    def previous(self, near: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows; none, with the same columns, if the table doesn't exist yet."""
+        return self.rows_of(self.live())
+
+    def previous(self) -> DataFrame:
         """The rows as they were before the last write. Compactions change no rows and don't count as writes."""
-        return self._rows(_live(_before_last_write(self.commits())), near)
+        return self.rows_of(_live(_before_last_write(self.commits())))
+
+    def as_of(self, tag: str) -> DataFrame:
+        """The rows as they were after a tagged write, as long as no expired folder has been removed since."""
+        commits = self.commits()
+        return self.rows_of(_live(commits[: [commit.tag for commit in commits].index(tag) + 1]))
 
     def expired(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for housekeeping."""
         earlier = _before_last_write(self.commits())
-        needed = self._folders(_live(earlier))
-        return [commit.path for commit in earlier if not any(folder.startswith(commit.path) for folder in needed)]
+        return sorted(commit.path for commit in set(earlier) - set(_live(earlier)))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the new version of the table, and return them as stored."""
-        return self._rows([self._commit(rows, "replace")])
+        return self.rows_of([self._commit(rows, "replace", tag)])
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows``, creating the table if need be, and return the added rows as stored."""
-        return self._rows([self._commit(rows, "append", tag)])
-
-    def compact(self) -> None:
-        """Merge many small writes, to speed up reading: the buckets that they touched, or else the whole table."""
-        if not self.bucket_by:
-            self.replace(self.read())
-            return
-        live = _live(self.commits())
-        touched = self._buckets_of(self._load([commit.path for commit in _uncompacted(live)]))
-        rows = self._standing(live, self._load(self._folders(live, touched)))
-        self._commit(rows.where(self._bucket().isin(touched)), "compact")
+        return self.rows_of([self._commit(self.merge(rows) if self.merge else rows, "append", tag)])
+
+    def compact(self, level: int | None = None) -> None:
+        """Merge the commits up to a level, by default all of them, into one, to speed up reading."""
+        if merged := [commit for commit in self.live() if level is None or commit.level <= level]:
+            self._commit(self._standing(merged, self._load(merged)), f"compact{merged[0].level + 1}")
 
     def _commit(self, rows: DataFrame, action: str, tag: str = "") -> Commit:
+        if not re.fullmatch(r"[\w.-]*", tag, re.ASCII):
+            raise ValueError(f"{tag!r} can't name a write; use letters, digits, dots and dashes.")
         commits = self.commits()
         if tag and (done := [commit for commit in commits if commit.tag == tag]):
             return done[0]
-        is_due = len(_uncompacted(_live(commits))) >= WRITES_PER_COMPACTION
-        if self.bucket_by and is_due and action in ("append", "upsert"):
-            self.compact()
+        levels = [commit.level for commit in _live(commits)]
+        full = [level for level in levels if levels.count(level) >= WRITES_PER_COMPACTION]
+        if full and (self.cluster_by or self.merge) and action in ("append", "upsert"):
+            self.compact(max(full))
         # Unfinished folders keep their numbers, so a retry never has to clear one.
         started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
         number = Commit.at(started[-1]).number + 1 if started else 1
         folder = f"{self.path}/{number:08d}-{action}" + (f"-{tag}" if tag else "")
-        rows, subfolders = self._on_disk(rows, number), list(self.partition_by)
-        if action == "compact":
-            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-            subfolders.insert(0, "_bucket")
+        rows, options = self._on_disk(rows, number), dict(self.file_format.write_options)
+        if self.cluster_by:
+            rows, options = clustered(rows, self.cluster_by), options | skipping_options(self.cluster_by)
         (
             rows.write.format(self.file_format.source)
-            .options(**self.file_format.write_options)
+            .options(**options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(folder, partitionBy=subfolders or None)
+            .save(folder, partitionBy=list(self.partition_by) or None)
         )
         return Commit.at(folder)
 
@@ -159,31 +174,10 @@ class Store:
 
     def _standing(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
         """Of the rows that some commits hold, those that no later one has replaced."""
-        return rows
-
-    def _rows(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
-        return self._stored(commits, near)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS))
+        return self.merge(rows).to(self.schema) if self.merge and len(commits) > 1 else rows
 
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-
-    def _folders(self, commits: list[Commit], buckets: set[int] | None = None) -> list[str]:
-        """The latest compacted folder of each bucket, or of the given ones, and the writes since."""
-        compactions, latest = {commit.path for commit in commits if commit.action == "compact"}, {}
-        for folder in matching_paths(self.spark, f"{self.path}/*-compact/_bucket=*") if compactions else ():
-            compaction, bucket = folder.split("/_bucket=")
-            if compaction in compactions and (buckets is None or int(bucket) in buckets):
-                latest[bucket] = folder
-        return [*latest.values(), *(commit.path for commit in _uncompacted(commits))]
-
-    def _stored(self, commits: list[Commit], near: DataFrame | None) -> DataFrame:
-        can_skip = near is not None and _uncompacted(commits) != commits
-        return self._load(self._folders(commits, self._buckets_of(near) if can_skip else None))
-
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _load(self, commits: list[Commit]) -> DataFrame:
+        folders = [commit.path for commit in commits]
         if not folders:
             return no_rows(self.spark, self._disk_schema)
         reader = self.spark.read.format(self.file_format.source).schema(self._disk_schema)
@@ -198,7 +192,7 @@ class KeyedStore(Store):
     """A table in which a write replaces all rows of the keys it mentions; null keys are equal.
 
     An update writes only the changed keys. Readers keep each key's rows from its latest commit.
-    ``bucket_by`` may name only columns of the key.
+    ``cluster_by`` may name only a column of the key.
     """
 
     key: Sequence[str] = field(kw_only=True)
@@ -211,8 +205,12 @@ class KeyedStore(Store):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys only."""
-        live, wanted = _live(self.commits()), keys.select(*self.key).distinct()
-        return self._visible(live, lookup(self._stored(live, keys), wanted, self.key, "left_semi", nulls_match=True))
+        live, wanted = self.live(), keys.select(*self.key).distinct()
+        rows = self._load(live).where(among(self.cluster_by, keys) if self.cluster_by and live else F.lit(True))
+        return self._visible(live, lookup(rows, wanted, self.key, "left_semi", nulls_match=True))
+
+    def rows_of(self, commits: list[Commit]) -> DataFrame:
+        return self._visible(commits, self._load(commits))
 
     @property
     def _disk_schema(self) -> StructType:
@@ -223,29 +221,22 @@ class KeyedStore(Store):
         return rows.withColumn("_commit", F.lit(number)).to(self._disk_schema)
 
     def _standing(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
-        updates = _uncompacted(commits[1:])
-        if not updates:
+        if len(commits) < 2:
             return rows
-        latest = rows.where(f"_commit >= {updates[0].number}").groupBy(*self.key).agg(F.expr("max(_commit) AS _latest"))
+        latest = rows.where(f"_commit >= {commits[1].number}").groupBy(*self.key).agg(F.expr("max(_commit) AS _latest"))
         return lookup(rows, latest, self.key, "left", nulls_match=True).where("_latest IS NULL OR _commit = _latest")
 
     def _visible(self, commits: list[Commit], rows: DataFrame) -> DataFrame:
         return self._standing(commits, rows).where("_cleared IS NULL").to(self.schema)
 
-    def _rows(self, commits: list[Commit], near: DataFrame | None = None) -> DataFrame:
-        return self._visible(commits, self._stored(commits, near))
-
 
 def _before_last_write(commits: list[Commit]) -> list[Commit]:
-    return commits[: max((index for index, commit in enumerate(commits) if commit.action != "compact"), default=0)]
-
-
-def _uncompacted(commits: list[Commit]) -> list[Commit]:
-    """The commits after the last compaction."""
-    return commits[max((index + 1 for index, commit in enumerate(commits) if commit.action == "compact"), default=0) :]
+    return commits[: max((index for index, commit in enumerate(commits) if commit.level == 0), default=0)]
 
 
 def _live(commits: list[Commit]) -> list[Commit]:
-    """The commits from the last replacement on."""
-    first = max((index for index, commit in enumerate(commits) if commit.action == "replace"), default=0)
-    return commits[first:]
+    """The commits from the last replacement on, without those that a compaction stands for."""
+    live: list[Commit] = []
+    for commit in commits:
+        live = [earlier for earlier in live if earlier.level >= commit.level and commit.action != "replace"] + [commit]
+    return live

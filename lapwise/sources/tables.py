@@ -1,9 +1,13 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in one folder."""
+"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, in one folder.
+
+In place of the results and the splits, the folder may hold their ``RaceBuckets``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.operators.relational import no_rows
 from lapwise.schemas import INPUT_TABLES
+from lapwise.sources.buckets import RACE_TABLES, RaceBuckets
 from lapwise.sources.files import matching_paths
 
 
@@ -20,13 +24,19 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """A whole table, with its fixed schema."""
+        if self._is_in_buckets(table):
+            return RaceBuckets(self.spark, self.data_dir).read(table)
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
     def read_if_present(self, table: str) -> DataFrame:
         """A whole table, or no rows with its schema if it doesn't exist yet."""
-        present = matching_paths(self.spark, self.path(table))
+        present = matching_paths(self.spark, self.path(table)) or self._is_in_buckets(table)
         return self.read(table) if present else no_rows(self.spark, INPUT_TABLES[table])
 
+    def _is_in_buckets(self, table: str) -> bool:
+        is_absent = table in RACE_TABLES and not matching_paths(self.spark, self.path(table))
+        return is_absent and RaceBuckets(self.spark, self.data_dir).exists()
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as the stream of its files, oldest first."""
         reader = self.spark.readStream.schema(INPUT_TABLES[table])
@@ -71,6 +81,19 @@ class Inputs:
         return self.read("featured_athletes")
 
 
+def read_any(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """A 'parquet' or 'csv' table with the columns and types that its files have; by default their names tell which.
+
+    CSV files need a header and one record per line, which lets many tasks share a large file.
+    """
+    if file_format is None:
+        is_text = ".csv" in path.rstrip("/").rsplit("/", 1)[-1].lower() or matching_paths(spark, f"{path}/*.csv*")
+        file_format = "csv" if is_text else "parquet"
+    if file_format == "csv":
+        return spread(spark.read.csv(path, header=True, inferSchema=True, escape='"'))
+    return spread(spark.read.parquet(path))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan out to all cores, by the given columns, if it has too few partitions to occupy them.
 

@@ -1,14 +1,23 @@
 """Where the jobs keep their tables inside an output folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapwise import schemas
+from lapwise.sources.buckets import RaceBuckets
+from lapwise.sources.clustering import skipping_options
+from lapwise.sources.files import matching_paths
+from lapwise.sources.round_index import RoundIndex
+from lapwise.sources.seasons import SeasonTables
 from lapwise.sources.store import COMPRESSED, CSV, PARQUET, FileFormat, KeyedStore, Store
 from lapwise.sources.workspace import new_folder
 
 DATASETS = ("full", "light")
 
+_BY_NAME = COMPRESSED._replace(write_options={**COMPRESSED.write_options, **skipping_options("name")})
+
 
 class Warehouse:
     """The stored tables under ``out_dir``, or under a new shared folder if none is given."""
@@ -25,13 +34,44 @@ class Warehouse:
         """A table that is updated by ``key``."""
         return KeyedStore(self.spark, f"{self.path}/{name}", schema, key=key)
 
-    def live_log(self, name: str, schema: StructType, bucket_by: str) -> Store:
-        """A table that a stream appends to. It compacts itself, in buckets of one column."""
-        return Store(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by])
+    def live_log(self, name: str, schema: StructType, cluster_by: str) -> Store:
+        """A table that batches append to, and search by one column."""
+        return Store(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by)
+
+    def live_table(self, name: str, schema: StructType, *key: str, cluster_by: str | None = None) -> KeyedStore:
+        """A table that batches update by ``key``, and search by one column of it: by default the first."""
+        return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by or key[0], key=key)
 
-    def live_table(self, name: str, schema: StructType, *key: str, bucket_by: str | None = None) -> KeyedStore:
-        """A stream's table, updated by ``key``. It compacts itself, by default in buckets of its first column."""
-        return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, bucket_by=[bucket_by or key[0]], key=key)
+    def live_totals(
+        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], cluster_by: str | None = None
+    ) -> Store:
+        """A table that each batch adds its own part to, without reading it. ``merge`` folds the parts."""
+        return Store(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by, merge=merge)
+
+    def expired(self) -> list[str]:
+        """The folders, of all tables, that neither the current nor the previous version of its table needs."""
+        patterns = (f"{self.path}/{'*/' * depth}[0-9]*-*/_SUCCESS" for depth in (1, 2))
+        paths = {marker.rsplit("/", 2)[0] for pattern in patterns for marker in matching_paths(self.spark, pattern)}
+        # Old versions of the season tables' list are tiny, and remember which deliveries have been applied.
+        stores = [Store(self.spark, path, StructType()) for path in paths if not path.endswith("/seasons/versions")]
+        return sorted(folder for table in (*stores, self.seasons, self.race_buckets) for folder in table.expired())
+
+    @property
+    def seasons(self) -> SeasonTables:
+        """The delivered rows and the two data sets made from them, season by season."""
+        tables = {"results": schemas.RESULTS, "splits": schemas.SPLITS}
+        tables |= {"combined": schemas.COMBINED, "laptimes": schemas.LAPTIMES}
+        return SeasonTables(self.spark, f"{self.path}/seasons", tables)
+
+    @property
+    def race_buckets(self) -> RaceBuckets:
+        """Results and splits laid out for their join."""
+        return RaceBuckets(self.spark, self.path)
+
+    @property
+    def round_index(self) -> RoundIndex:
+        """Which rounds and pages the results store holds."""
+        return RoundIndex(self.results, f"{self.path}/round_index")
 
     @property
     def results(self) -> Store:
@@ -67,8 +107,12 @@ class Warehouse:
         return self._published(dataset, "laptimes", schemas.LAPTIMES, CSV)
 
     def laptimes_snapshot(self, dataset: str) -> Store:
-        """The published laptimes of a data set in compressed form."""
-        return self._published(dataset, "laptimes_snapshot", schemas.LAPTIMES, COMPRESSED)
+        """The published laptimes of a data set in compressed form. Its rows should come clustered by name."""
+        return self._published(dataset, "laptimes_snapshot", schemas.LAPTIMES, _BY_NAME)
+
+    def races_snapshot(self, dataset: str) -> Store:
+        """Likewise the published combined table, up to its first lap, which is all that profiles need of it."""
+        return self._published(dataset, "races_snapshot", schemas.RACES, _BY_NAME)
 
     def _published(self, dataset: str, name: str, schema: StructType, file_format: FileFormat) -> Store:
         if dataset not in DATASETS:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -20,11 +20,29 @@ MAX_CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 
-# The folder behind each table that ``materialize`` has handed out. Nothing else is ever removed.
+# The folder behind each table that ``materialize`` has handed out.
 _WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _MADE_IN_STEP: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
 
 
+class OwnFolders:
+    """Folders that this application has just made under new names. Only these and working tables are ever removed."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def add(self, paths: Iterable[str]) -> None:
+        """Remember folders right after writing them."""
+        self._paths.update(paths)
+
+    def remove(self, spark: SparkSession, unneeded: Iterable[str]) -> None:
+        """Remove those of the remembered folders that are ``unneeded``. Any other path is left alone."""
+        for path in self._paths.intersection(unneeded):
+            file_system, own_folder = locate(spark, path)
+            file_system.delete(own_folder, True)
+            self._paths.discard(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext

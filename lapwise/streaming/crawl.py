@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.domain import RESULT_FIELDS, ROUND_KEY
-from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.relational import union_all
 from lapwise.schemas import schema_of
 from lapwise.sources import markup, pages
 from lapwise.sources.tables import Inputs
@@ -21,16 +21,12 @@ def _running_totals(
 ) -> DataFrame:
     """Keep a table of the stream's sums, minima or maxima per ``key``, and return it.
 
-    Each batch is merged into the stored rows of its own keys, found by their first column. Without a watermark
-    a streaming aggregate would have to hold every key in executor state for ever.
+    A batch stores the totals of its own rows and reads nothing; they meet those of the same key when the table is
+    compacted or read. Rows count however late they are, so no watermark could ever free a key from executor state.
     """
-    table = warehouse.live_table(name, stream.schema.toNullable(), *key)
-    merged = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
-
-    def take(batch: DataFrame, tag: str) -> None:
-        table.upsert(table.read_keys(batch).unionByName(batch).groupBy(*key).agg(*merged), tag=tag)
-
-    catch_up(stream, take, warehouse, name)
+    totals = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
+    table = warehouse.live_totals(name, stream.schema.toNullable(), lambda rows: rows.groupBy(*key).agg(*totals))
+    catch_up(stream, table.append, warehouse, name)
     return table.read()
 
 
@@ -64,8 +60,12 @@ def stream_new_rounds(
         "race AS last_race",
     )
     totals = {"first_scraped_at": F.min, "last_scraped_at": F.max, "result_rows": F.sum, "last_race": F.max}
-    competition_first = sorted(ROUND_KEY, key=lambda column: column != "competition")
-    return _running_totals(sightings, Warehouse(spark, out_dir), "round_register", competition_first, **totals)
+    return _running_totals(sightings, Warehouse(spark, out_dir), "round_register", ROUND_KEY, **totals)
+
+
+def _of_latest_fetches(lines: DataFrame) -> DataFrame:
+    age = "rank() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS age"
+    return lines.selectExpr("*", age).where("age = 1")
 
 
 def stream_round_pages(
@@ -77,17 +77,13 @@ def stream_round_pages(
     to be older.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.live_table("round_pages", PAGE_LINES, "url")
+    table = warehouse.live_totals("round_pages", PAGE_LINES, _of_latest_fetches)
 
     def take(batch: DataFrame, tag: str) -> None:
-        held = table.read_keys(batch).groupBy("url").agg(F.expr("max(struct(fetched_at, page_id)) AS held"))
         rounds = pages.read_fetches(batch.where("kind = 'round'"), markup.race_tables)
         others = pages.unread_fetches(batch.where("kind != 'round'"))
-        newer = lookup(pages.latest_fetches(union_all([rounds, others])), held, ["url"], "left").where(
-            "held IS NULL OR struct(fetched_at, page_id) > held"
-        )
-        lines = pages.athlete_lines(newer.select("url", "fetched_at", "page_id", "content"), keep_empty=True)
-        table.upsert(lines, tag=tag)
+        fetches = union_all([rounds, others]).select("url", "fetched_at", "page_id", "content")
+        table.append(pages.athlete_lines(fetches, keep_empty=True), tag)
 
     catch_up(Inputs(spark, data_dir).stream("site_pages", files_per_batch), take, warehouse, "round_pages")
     return table.read().where("line_no IS NOT NULL").drop("fetched_at")

@@ -1,8 +1,8 @@
 """Keep laps and top speeds current while results and splits arrive.
 
 A lap needs its result, its own split line and the line before, which can be weeks apart. What has
-arrived therefore waits in stored tables and not in executor state, and each batch recomputes only the
-races that it touches, with the same operators as the batch jobs.
+arrived therefore waits in stored tables, clustered by competition, and not in executor state. Each batch
+reads and recomputes only the races that it touches, with the same operators as the batch jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def stream_laptimes(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     results = warehouse.live_log("laptimes_results", SEEN_RESULTS, "competition")
     splits = warehouse.live_log("laptimes_splits", SEEN_SPLITS, "competition")
-    table = warehouse.live_table("laptimes", LIVE_LAPS, *RACE_KEY, bucket_by="competition")
+    table = warehouse.live_table("laptimes", LIVE_LAPS, *RACE_KEY, cluster_by="competition")
 
     def take(batch: DataFrame, tag: str) -> None:
         arrivals = [
@@ -43,7 +43,7 @@ def stream_laptimes(
             lambda: splits.append(spread(batch.where("split_id IS NOT NULL"), *RACE_KEY), tag),
         ]
         touched = RaceSet(*concurrently(spark, arrivals))
-        recomputed = laps.laptimes(*(touched.within(seen.read(touched.keys)) for seen in (results, splits)))
+        recomputed = laps.laptimes(*(touched.within(seen.read()) for seen in (results, splits)))
         table.upsert(recomputed, cleared=touched.keys, tag=tag)
 
     streams = [
@@ -54,17 +54,11 @@ def stream_laptimes(
     return table.read().select("result_id", "name", "event", "lap", *LAP_MEASURES)
 
 
-def _merged_top_speeds(held: DataFrame, new_laps: DataFrame) -> DataFrame:
-    """Each athlete's number of laps and fastest times per role once ``new_laps`` are counted in."""
-    counts = (
-        held.select("name", "role", "laps")
-        .unionByName(new_laps.selectExpr("name", "role", "1L AS laps"))
-        .groupBy("name", "role")
-        .agg(F.expr("sum(laps) AS laps"))
-    )
+def _merged_top_speeds(parts: DataFrame) -> DataFrame:
+    """Each athlete's number of laps and fastest times per role, from those of several batches."""
+    counts = parts.groupBy("name", "role").agg(F.expr("sum(laps) AS laps"))
     fastest = (
-        held.selectExpr("name", "role", "explode(fastest) AS laptime")
-        .unionByName(new_laps)
+        parts.selectExpr("name", "role", "explode(fastest) AS laptime")
         .selectExpr("*", "row_number() OVER (PARTITION BY name, role ORDER BY laptime) AS lap_rank")
         .where(f"lap_rank <= {athletes.TOP_LAPS}")
         .groupBy("name", "role")
@@ -90,15 +84,15 @@ def stream_fastest_laps(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     splits = warehouse.live_log("top_speeds_splits", SEEN_SPLITS, "competition")
-    table = warehouse.live_table("top_speeds", TOP_SPEEDS, "name", "role")
+    table = warehouse.live_totals("top_speeds", TOP_SPEEDS, _merged_top_speeds)
 
     def take(batch: DataFrame, tag: str) -> None:
         arrived = splits.append(spread(batch, *RACE_KEY), tag)
         touched = RaceSet(arrived)
-        lines = _uncounted_lines(touched.within(splits.previous(touched.keys)), arrived)
+        lines = _uncounted_lines(touched.within(splits.previous()), arrived)
         new_laps = laps.laptimes(touched.within(athletes.named(inputs.results)), lines)
-        new_laps = materialize(new_laps.selectExpr("name", f"{athletes.ROLE} AS role", "laptime"), "new-laps")
-        table.upsert(_merged_top_speeds(table.read_keys(new_laps), new_laps), tag=tag)
+        singly = new_laps.selectExpr("name", f"{athletes.ROLE} AS role", "1L AS laps", "array(laptime) AS fastest")
+        table.append(materialize(singly, "new-laps"), tag)
 
     stream = inputs.stream("race_splits", files_per_batch).select(*SEEN_SPLITS.names)
     catch_up(stream, take, warehouse, "top_speeds")

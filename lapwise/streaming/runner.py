@@ -8,7 +8,7 @@ from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import releasing_working_tables
 
 
-def catch_up(stream: DataFrame, take: Callable[[DataFrame, str], None], warehouse: Warehouse, name: str) -> None:
+def catch_up(stream: DataFrame, take: Callable[[DataFrame, str], object], warehouse: Warehouse, name: str) -> None:
     """Hand every new batch of ``stream`` to ``take``.
 
     After a stop Spark delivers the unfinished batch again with the same tag. ``take`` passes the tag

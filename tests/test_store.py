@@ -69,9 +69,9 @@ def test_upserts_replace_whole_keys(spark, out_dir, rows):
     assert values(store.read()) == expected
 
 
-def test_a_bucketed_table_compacts_itself_and_reads_few_files(spark, out_dir, rows, monkeypatch):
+def test_a_clustered_table_compacts_itself_and_reads_few_files(spark, out_dir, rows, monkeypatch):
     monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 3)
-    store, expected = KeyedStore(spark, out_dir, SCHEMA, bucket_by=["name"], key=["name"]), {}
+    store, expected = KeyedStore(spark, out_dir, SCHEMA, cluster_by="name", key=["name"]), {}
     store.upsert(rows(("gone", 0), (None, 0)))
     for batch in range(10):
         before = dict(expected)
@@ -81,11 +81,33 @@ def test_a_bucketed_table_compacts_itself_and_reads_few_files(spark, out_dir, ro
     store.upsert(rows(("often", -1)), tag="batch1")
 
     often = store.read_keys(rows(("often", 0)))
-    assert values(often) == [("often", 9)] and len(often.inputFiles()) == 3
+    assert values(often) == [("often", 9)] and len(often.inputFiles()) <= 3
+    assert values(store.read_keys(rows((None, 0), ("gone", 0)))) == [(None, 0)]
     store.compact()
     assert (dict(values(store.read())), dict(values(store.previous()))) == (expected, before)
     needed = store.read().inputFiles() + store.previous().inputFiles()
-    assert len(store.expired()) == 9 and not any(Path(path).name in file for path in store.expired() for file in needed)
+    assert len(store.expired()) == 13
+    assert not any(Path(path).name in file for path in store.expired() for file in needed)
+
+
+def test_appends_are_merged_and_each_row_is_rewritten_once_per_level(spark, out_dir, rows, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 3)
+    store = Store(spark, out_dir, SCHEMA, merge=lambda parts: parts.groupBy("name").max("lap").toDF(*SCHEMA.names))
+    for batch in range(12):
+        store.append(rows(("often", batch), ("often", -1), (f"once{batch}", 0)), f"batch{batch}")
+    assert dict(values(store.read())) == {"often": 11} | {f"once{batch}": 0 for batch in range(12)}
+    assert values(store.as_of("batch1")) == [("often", 1), ("once0", 0), ("once1", 0)]
+    assert [commit.level for commit in store.live()] == [2, 0, 0]
+    assert spark.read.parquet(f"{out_dir}/*").where("name = 'once0'").count() == 3
+    with pytest.raises(ValueError, match="can't name a write"):
+        store.append(rows(), "../elsewhere")
+
+
+def test_more_keys_than_a_scan_filter_takes_are_still_all_found(spark, out_dir, rows, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.clustering.MAX_PUSHED_VALUES", 2)
+    store = KeyedStore(spark, out_dir, SCHEMA, cluster_by="name", key=["name"])
+    store.upsert(rows(*((name, 1) for name in "abcde")))
+    assert values(store.read_keys(rows(*((name, 0) for name in "abcez"))), "name") == [(name,) for name in "abce"]
 
 
 def test_working_tables_are_released_and_nothing_else_is(spark, out_dir):

@@ -4,12 +4,14 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwise.schemas import INPUT_TABLES
-from lapwise.sources.store import WRITES_PER_COMPACTION, KeyedStore
+from lapwise.sources.store import WRITES_PER_COMPACTION
 from lapwise.sources.warehouse import Warehouse
 from lapwise.streaming import crawl, exports, laps
 from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.costs import file_traffic
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
 from tests.support.plain_text import PlainExports
@@ -55,28 +57,62 @@ def test_round_register(deliver, rough_dir):
     assert_same_rows(found, run_sql("stream_new_rounds", rough_dir))
 
 
-def test_a_batch_reads_few_folders_however_long_the_history(spark, tables, out_dir, monkeypatch):
+def test_a_stream_resumes_across_a_compaction_and_leaves_few_folders(spark, tables, out_dir):
     def land(batches: range) -> str:
         for batch in batches:
             data_dir = tables(race_results=[result(batch, competition=f"Cup {batch // 2}", race=batch)])
         return data_dir
 
-    def counting(store, keys):
-        rows = read_keys(store, keys)
-        folders_read.append(len({Path(file).parent for file in rows.inputFiles()}))
-        return rows
-
-    folders_read, read_keys = [], KeyedStore.read_keys
-    monkeypatch.setattr(KeyedStore, "read_keys", counting)
     crawl.stream_new_rounds(spark, land(range(WRITES_PER_COMPACTION)), out_dir, files_per_batch=1)
     data_dir = land(range(WRITES_PER_COMPACTION, 20))
     with stopping_at("round_register", after_write=True):
         crawl.stream_new_rounds(spark, data_dir, out_dir, files_per_batch=1)
-    assert max(Path(out_dir, "live", "round_register").iterdir()).name.endswith("compact")
+    assert max(Path(out_dir, "live", "round_register").iterdir()).name.endswith("compact1")
 
     found = crawl.stream_new_rounds(spark, data_dir, out_dir, files_per_batch=1)
     assert_same_rows(found, run_sql("stream_new_rounds", data_dir))
-    assert len(folders_read) == 21 and max(folders_read) <= WRITES_PER_COMPACTION + 1
+    assert len({Path(file).parent for file in found.inputFiles()}) <= WRITES_PER_COMPACTION
+
+
+def made_up_races(spark, table: str, first: int, count: int):
+    """Rows for that many races of two laps, a hundred to a competition, each with an athlete and a page of its own."""
+    races = spark.range(first, first + count, numPartitions=1).selectExpr(
+        *(f"id AS {column}" for column in ("result_id", "page_id", "file_id")),
+        *(f"md5(string(id)) AS {column}" for column in ("round", "name", "url", "file_name")),
+        "concat('Cup ', id DIV 100) AS competition",
+        "string(8 + pmod(hash(id), 100000) / 10000) AS start_pos_1_lap_time",
+        f"explode(sequence(1, {2 if table == 'race_splits' else 1})) AS lap",
+    )
+    fixed = result(0) | page(0, "results" if table == "export_files" else "round", "", "")
+    fixed = {column: F.lit(value) for column, value in fixed.items() if column not in races.columns}
+    return races.withColumns(fixed | {"split_id": F.expr("2 * result_id + lap")}).to(INPUT_TABLES[table])
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [
+        (crawl.stream_new_rounds, ["race_results"]),
+        (crawl.stream_round_pages, ["site_pages"]),
+        (exports.stream_export_files, ["export_files"]),
+        (laps.stream_laptimes, ["race_results", "race_splits"]),
+        (laps.stream_fastest_laps, ["race_results", "race_splits"]),
+    ],
+)
+def test_a_batch_of_a_thousand_keys_costs_little_more_when_the_history_grows_tenfold(
+    spark, tables, out_dir, job, streamed
+):
+    data_dir, first, costs = tables(), 0, []
+    for count in (10_000, 1_000, 100_000, 1_000):
+        for table in streamed:
+            made_up_races(spark, table, first, count).write.parquet(f"{data_dir}/{table}.parquet", "append")
+        with file_traffic(spark) as traffic:
+            job(spark, data_dir, out_dir)
+        first += count
+        costs.append(traffic)
+    _, early, growth, late = costs
+    assert late.written < 1.2 * early.written
+    # All that grows is the footers and Bloom filters that are consulted.
+    assert late.read - early.read < 0.1 * growth.written
 
 
 def test_round_pages(deliver, rough_dir):
