@@ -161,6 +161,13 @@ def answer(requests: DataFrame, results: DataFrame, tallies: LapTallies, feature
     return answers.select("selection.*", "metric", "bin", "bin_start", "bin_end", "value")
 
 
+def answer_everyone(races: DataFrame, tallies: LapTallies, **choices: str | int) -> DataFrame:
+    """The ten metrics of every athlete of ``races`` for the same ``choices``, which default as in ``resolve``."""
+    chosen = {choice: F.lit(value) for choice, value in (DEFAULT_CHOICES | choices).items()}
+    requests = races.selectExpr("0 AS request_id", "string(NULL) AS dataset", "name").distinct().withColumns(chosen)
+    return answer(requests, races, tallies, featured=races.limit(0)).drop("requests")
+
+
 def selected_races(resolved: DataFrame, results: DataFrame, laptimes: DataFrame) -> DataFrame:
     """The results behind each requested athlete and event, with their ``laps`` and ``laptimes``."""
     selections = resolved.where("found").selectExpr("name", "event AS selected_event").distinct()

@@ -54,6 +54,12 @@ def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selected_races(resolved, inputs.results, laps.laptimes(races, inputs.splits))
 
 
+def _published_rows(spark: SparkSession, folder: str, dataset: str, name: str | None) -> tuple[DataFrame, DataFrame]:
+    published = load_dataset(Warehouse(spark, folder), dataset)
+    chosen = F.col("name").isNotNull() if name is None else F.col("name") == name
+    return published.races.where(chosen), published.laptimes.where(chosen)
+
+
 def published_profiles(
     spark: SparkSession,
     folder: str,
@@ -66,17 +72,28 @@ def published_profiles(
     """The ten metrics of one selection, from a published data set alone.
 
     ``folder`` is the output folder of the job that published it. Without a ``name``, every athlete is answered.
-    A choice that an athlete doesn't offer falls back to its default.
+    A choice that an athlete doesn't offer falls back to its default. The full data set's snapshots are clustered by
+    name, so one athlete costs a few pages of each, however large they are.
     """
-    published = load_dataset(Warehouse(spark, folder), dataset)
-    chosen = F.col("name").isNotNull() if name is None else F.col("name") == name
-    races = athletes.individual_races(published.combined.where(chosen))
-    races = materialize(races.select(*_PROFILE_COLUMNS), "published-races")
-    choices = {"event": F.lit(event), "start_pos": F.lit(start_pos), "position_change": F.lit(position_change)}
-    requests = races.selectExpr("0 AS request_id", "string(NULL) AS dataset", "name").distinct().withColumns(choices)
-    tallies = tally_published(races, published.laptimes.where(chosen))
-    answers = dashboard.answer(requests, races, tallies, featured=races.limit(0))
-    return answers.select(F.lit(dataset).alias("dataset"), "*").drop("requests")
+    races, laptimes = _published_rows(spark, folder, dataset, name)
+    races = materialize(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")
+    choices = {"event": event, "start_pos": start_pos, "position_change": position_change}
+    answers = dashboard.answer_everyone(races, tally_published(races, laptimes), **choices)
+    return answers.select(F.lit(dataset).alias("dataset"), "*")
+
+
+def published_races(
+    spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, name: str | None = None
+) -> DataFrame:
+    """One athlete's results in a published data set, or everyone's, each with its first lap."""
+    return _published_rows(spark, folder, dataset, name)[0]
+
+
+def published_laps(
+    spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, name: str | None = None
+) -> DataFrame:
+    """One athlete's laps in a published data set, or everyone's."""
+    return _published_rows(spark, folder, dataset, name)[1]
 
 
 def serve_published_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

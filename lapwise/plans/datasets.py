@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise import schemas
-from lapwise.domain import LAP_MEASURES, LAP_TIME, MAX_LAPS, RACE_KEY, RESULT_FIELDS, lap_column
+from lapwise.domain import LAP_MEASURES, RACE_KEY, RESULT_FIELDS
 from lapwise.functions.events import is_individual
 from lapwise.operators import laps, merging, splits
 from lapwise.operators.dashboard import DEFAULT_DATASET
 from lapwise.operators.relational import union_all
-from lapwise.plans.ingest import ingest_pages
+from lapwise.plans.ingest import LATER_CRAWL, ingest_pages
+from lapwise.sources.clustering import clustered
 from lapwise.sources.store import KeyedStore, Store
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import DATASETS, Warehouse
@@ -21,11 +22,10 @@ from lapwise.sources.workspace import concurrently, materialize
 
 DATASET_SETTING = "spark.lapwise.dataset"
 
-# When the second crawl began; rows scraped from then on count as new unless a job is told otherwise.
-LATER_CRAWL = datetime(2021, 6, 1)
-
 _RESULT_COLUMNS = ("result_id", *RACE_KEY, *RESULT_FIELDS)
 _LIGHT_TABLES = ("light_combined", "light_laptimes")
+_FULL_TABLES = ("combined", "snapshot", "races")
+_FIRST_LAP = "map(1, laps[1])"
 
 
 def lap_splits_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def incremental_laptimes(
     If there is no laptimes table yet, it is first built from the rows scraped before.
     """
     inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).laptimes
-    is_new = F.expr(f"scraped_at >= TIMESTAMP_NTZ '{since.isoformat()}'")
+    is_new = merging.scraped_since(since)
     if not table.exists():
         table.replace(laps.laptimes(inputs.results.where(~is_new), inputs.splits.where(~is_new)))
     touched = merging.RaceSet(inputs.results.where(is_new), inputs.splits.where(is_new))
@@ -86,17 +86,19 @@ def _publish(
     """Replace the named tables, all from one stored join, and return them as written."""
     full = materialize(laps.with_laps(results.select(*_RESULT_COLUMNS), race_splits), "results-with-laps")
     light = full.join(featured, "name", "left_semi")
+    # Results are clustered before they turn into laps, which are ten times as many and keep their order.
     targets = {
         "combined": (warehouse.combined_csv("full"), full),
         "laptimes": (warehouse.laptimes, full),
-        "snapshot": (warehouse.laptimes_snapshot("full"), full),
+        "snapshot": (warehouse.laptimes_snapshot("full"), clustered(full, "name")),
+        "races": (warehouse.races_snapshot("full"), clustered(full.withColumn("laps", F.expr(_FIRST_LAP)), "name")),
         "light_combined": (warehouse.combined_csv("light"), light),
         "light_laptimes": (warehouse.laptimes_csv("light"), light),
     }
 
     def write(store: Store, rows: DataFrame) -> DataFrame:
-        is_wide = store.schema == schemas.COMBINED
-        return store.replace(laps.widen(rows) if is_wide else laps.plausible(laps.lengthen(rows)))
+        is_long = store.schema == schemas.LAPTIMES
+        return store.replace(laps.plausible(laps.lengthen(rows)) if is_long else laps.widen(rows))
 
     return dict(zip(tables, concurrently(warehouse.spark, [partial(write, *targets[table]) for table in tables])))
 
@@ -118,9 +120,13 @@ def publish_light_dataset(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 class Dataset(NamedTuple):
-    """A published data set as loaded; ``laptimes_source`` is 'csv', 'snapshot' or 'combined'."""
+    """A published data set as loaded; ``laptimes_source`` is 'csv', 'snapshot' or 'combined'.
+
+    ``races`` is the combined table up to its first lap, from its snapshot if it has one.
+    """
 
     combined: DataFrame
+    races: DataFrame
     laptimes: DataFrame
     laptimes_source: str
 
@@ -135,20 +141,21 @@ def load_dataset(warehouse: Warehouse, dataset: str | None = None) -> Dataset:
     combined, text = warehouse.combined_csv(dataset), warehouse.laptimes_csv(dataset)
     if not combined.exists():
         raise FileNotFoundError(f"The {dataset} data set has not been published in {warehouse.path}.")
+    wide, narrow = combined.read(), warehouse.races_snapshot(dataset)
+    races = narrow.read() if narrow.exists() else wide.to(schemas.RACES)
     if text.exists():
-        return Dataset(combined.read(), text.read(), "csv")
+        return Dataset(wide, races, text.read(), "csv")
     if (snapshot := warehouse.laptimes_snapshot(dataset)).exists():
-        return Dataset(combined.read(), snapshot.read(), "snapshot")
-    return Dataset(combined.read(), laps.laptimes_from_combined(combined.read()), "combined")
+        return Dataset(wide, races, snapshot.read(), "snapshot")
+    return Dataset(wide, races, laps.laptimes_from_combined(wide), "combined")
 
 
 def _counted_rows(name: str, dataset: Dataset) -> DataFrame:
     """The rows of a data set's tables by ``table_name``, and a blank row for each so that none goes unlisted."""
-    times = ", ".join(lap_column(lap, LAP_TIME) for lap in range(1, MAX_LAPS + 1))
-    seconds = f"reduce(array({times}), double(NULL), (total, lap) -> coalesce(total + lap, total, lap)) AS seconds"
+    seconds, once = laps.seconds_skated().alias("seconds"), F.lit(1).alias("n")
     listed_in = F.explode(F.array_compact(F.array(F.lit("combined"), F.when(is_individual(), "individual"))))
     parts = [
-        dataset.combined.selectExpr("competition", "event", seconds, "1 AS n").withColumn("table_name", listed_in),
+        dataset.combined.select("competition", "event", seconds, once).withColumn("table_name", listed_in),
         dataset.laptimes.selectExpr("competition", "laptime AS seconds", "1 AS n", "'laptimes' AS table_name"),
         dataset.combined.sparkSession.sql("SELECT explode(array('combined', 'individual', 'laptimes')) AS table_name"),
     ]
@@ -158,7 +165,7 @@ def _counted_rows(name: str, dataset: Dataset) -> DataFrame:
 
 def publish_datasets(inputs: Inputs, warehouse: Warehouse) -> None:
     """Publish all that ``load_dataset`` reads of the full and of the light data set."""
-    _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, "combined", "snapshot")
+    _publish(warehouse, inputs.results, inputs.splits, inputs.featured, *_LIGHT_TABLES, *_FULL_TABLES)
 
 
 def load_dashboard_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,10 +192,8 @@ def refresh_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     ingest_pages(inputs, warehouse)
     all_results, all_splits = warehouse.results.read(), warehouse.splits.read()
-    written = _publish(
-        warehouse, all_results, all_splits, inputs.featured, *_LIGHT_TABLES, "combined", "laptimes", "snapshot"
-    )
-    del written["snapshot"]
+    written = _publish(warehouse, all_results, all_splits, inputs.featured, *_LIGHT_TABLES, *_FULL_TABLES, "laptimes")
+    del written["snapshot"], written["races"]
     written.update(results=all_results, splits=all_splits.withColumn("name", F.expr("string(NULL)")))
     return (
         union_all(rows.select(F.lit(dataset).alias("dataset"), "season", "name") for dataset, rows in written.items())

@@ -2,7 +2,7 @@
 
 The statements favour being obviously right over being fast, and the tests compare the jobs with them.
 Each file is named for what it computes and may use another file's result as ``$name``. Those of the
-streaming jobs lie in ``streaming/sql``.
+streaming jobs lie in ``streaming/sql``. ``$local_name`` is that result over tables that the using file redefines.
 """
 
 from functools import cache
@@ -29,10 +29,13 @@ def statement(name: str) -> str:
     templates, parts = _templates(), {}
 
     def include(part: str) -> None:
-        needed = templates[part].get_identifiers()
+        needed = {other: other for other in templates[part].get_identifiers()}
         for other in needed:
-            include(other)
-        parts.setdefault(part, templates[part].substitute({other: other for other in needed}))
+            if other.startswith("local_"):
+                needed[other] = f"({statement(other.removeprefix('local_'))})"
+            else:
+                include(other)
+        parts.setdefault(part, templates[part].substitute(needed))
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
