@@ -8,12 +8,11 @@ results first: the filter reaches the scan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.domain import RACE_KEY
 from lapwise.functions.events import is_individual
 from lapwise.functions.exact import TICKS_PER_UNIT, exact_mean, ticks
 from lapwise.operators.quantiles import value_counts, whole_group, with_quartiles, with_ranks
 from lapwise.operators.relational import lookup, weighted
-from lapwise.operators.tallies import EARLY_LAPS, LapTallies
+from lapwise.operators.tallies import LapTallies, paced_laps
 from lapwise.sources.workspace import materialize
 
 TOP_LAPS = 25
@@ -88,43 +87,22 @@ def early_pace(laptimes: DataFrame) -> DataFrame:
     the race more than once, the first listing with that lap tells. ``speed_up`` is by how much those
     passes were faster than their previous lap on average, and 0 without any.
     """
-    race_key = "race_key" if "race_key" in laptimes.columns else f"struct({', '.join(RACE_KEY)})"
-    early_lap = f"""if({EARLY_LAPS}, struct(
-        {race_key} AS race_key,
-        lap,
-        laptime,
-        lap_start_position > 1 AND lap_end_position = 1 AS is_pass,
-        lap_start_position = 1 AND lap_end_position = 1 AS is_led
-    ), NULL) AS early_lap"""
-    # With repeats counted, an athlete's race is down to a row per lane and lap before the window.
-    laps = (
-        weighted(named(laptimes))
-        .where("event = '1500m'")
-        .groupBy("name", F.expr(early_lap))
-        .agg(F.expr("sum(n) AS n"), F.expr("min(result_id) AS result_id"))
-        .select("name", "early_lap.*", "n", "result_id")
-    )
-    previous = F.expr(
-        "min_by(laptime, result_id) "
-        "OVER (PARTITION BY name, race_key ORDER BY lap RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    )
-    gain = F.when(F.col("is_pass"), (ticks(previous) - ticks(F.col("laptime"))) / TICKS_PER_UNIT)
-    return (
-        laps.withColumns({"gain": gain, "led_time": F.expr("if(is_led, laptime, NULL)")})
-        .groupBy("name")
-        .agg(
-            F.expr("sum(if(is_pass, n, 0)) AS passes"),
-            F.expr("sum(if(gain IS NULL, 0, n)) AS matched"),
-            F.coalesce(exact_mean("gain", 3, weight="n"), F.lit(0.0)).alias("speed_up"),
-            exact_mean("led_time", 2, weight="n").alias("leading_pace"),
-        )
+    return _pace_figures(paced_laps(laptimes))
+
+
+def _pace_figures(paced: DataFrame) -> DataFrame:
+    return paced.groupBy("name").agg(
+        F.expr("sum(if(is_pass, n, 0)) AS passes"),
+        F.expr("sum(if(gain IS NULL, 0, n)) AS matched"),
+        F.coalesce(exact_mean("gain", 3, weight="n"), F.lit(0.0)).alias("speed_up"),
+        exact_mean("led_time", 2, weight="n").alias("leading_pace"),
     )
 
 
 def profiles(results: DataFrame, tallies: LapTallies) -> DataFrame:
     """One row per athlete of the individual events with their ``races`` and the ``PROFILE_FIGURES``."""
     figures = race_counts(results)
-    for part in (start_speeds(tallies.starts), top_speeds(tallies.speeds), early_pace(tallies.early)):
+    for part in (start_speeds(tallies.starts), top_speeds(tallies.speeds), _pace_figures(tallies.early)):
         figures = figures.join(part, "name", "left")
     return figures.selectExpr("name", "races", *TIME_FIGURES, "coalesce(speed_up, 0D) AS pace_instigation")
 

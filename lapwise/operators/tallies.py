@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.domain import LAP_MEASURES, RACE_KEY
+from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.operators import laps
+from lapwise.operators.relational import weighted
 from lapwise.sources.workspace import materialize
 
 # The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
@@ -38,7 +40,10 @@ _TALLIES = {
 
 
 class LapTallies(NamedTuple):
-    """Laps by ``name`` and a few columns, with their number ``n`` and their lowest ``result_id``."""
+    """Laps by ``name`` and a few columns, with their number ``n`` and their lowest ``result_id``.
+
+    ``early`` holds ``paced_laps``.
+    """
 
     starts: DataFrame
     speeds: DataFrame
@@ -46,6 +51,36 @@ class LapTallies(NamedTuple):
     early: DataFrame
 
 
+def paced_laps(laptimes: DataFrame) -> DataFrame:
+    """The named 1500m laps, counted in ``n``, with what the early ones say about the pace.
+
+    That is the ``led_time`` of a lap led throughout, whether it ``is_pass`` to the front, and the ``gain`` of such a
+    pass over the lap before.
+    """
+    race_key = "race_key" if "race_key" in laptimes.columns else f"struct({', '.join(RACE_KEY)})"
+    early_lap = f"""if({EARLY_LAPS}, struct(
+        {race_key} AS race_key,
+        lap,
+        laptime,
+        lap_start_position > 1 AND lap_end_position = 1 AS is_pass,
+        lap_start_position = 1 AND lap_end_position = 1 AS is_led
+    ), NULL) AS early_lap"""
+    # With repeats counted, an athlete's race is down to a row per lane and lap before the window.
+    counted = (
+        weighted(laptimes)
+        .where("name IS NOT NULL AND event = '1500m'")
+        .groupBy("name", F.expr(early_lap))
+        .agg(F.expr("sum(n) AS n"), F.expr("min(result_id) AS result_id"))
+        .select("name", "early_lap.*", "n", "result_id")
+    )
+    previous = F.expr(
+        "min_by(laptime, result_id) "
+        "OVER (PARTITION BY name, race_key ORDER BY lap RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    )
+    gain = F.when(F.col("is_pass"), (ticks(previous) - ticks(F.col("laptime"))) / TICKS_PER_UNIT)
+    return counted.withColumns({"gain": gain, "led_time": F.expr("if(is_led, laptime, NULL)")})
+
+
 def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
     numbered = list(enumerate(_TALLIES.items()))
 
@@ -63,7 +98,8 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
         .agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
     )
     counts = materialize(counts, "lap-tallies")
-    return LapTallies(**{name: counts.where(F.col("tally") == number) for number, (name, _) in numbered})
+    tallies = LapTallies(**{name: counts.where(F.col("tally") == number) for number, (name, _) in numbered})
+    return tallies._replace(early=paced_laps(tallies.early))
 
 
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
