@@ -119,6 +119,15 @@ def test_a_crowded_race_is_shared_among_all_tasks(spark, crowded_dir):
     assert tasks.task.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_crowded_race_stays_out_of_the_buckets_and_is_shared_too(spark, crowded_dir, out_dir):
+    with settings(spark, adaptive_coalescePartitions_enabled=False):
+        found = JOBS["bucketed_laptimes"](spark, crowded_dir, out_dir)
+        found = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert found["task"].to_pandas().value_counts(normalize=True).max() < 0.25
+    assert_same_rows(found.drop_columns("task"), run_sql("extract_laptimes", crowded_dir))
+    assert laps.has_crowded_race(Inputs(spark, out_dir).splits)
+
+
 @pytest.mark.parametrize("job", ["extract_laptimes", "combine_results_with_splits", "split_consistency_audit"])
 def test_a_crowded_race_gives_whole_results(spark, crowded_dir, job):
     assert_same_rows(JOBS[job](spark, crowded_dir), run_sql(job, crowded_dir))
