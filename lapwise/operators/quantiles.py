@@ -14,7 +14,7 @@ from lapwise.operators.relational import lookup, weighted
 USUAL_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Bands of values about a thousandth wide, on a scale that keeps their order.
-_BAND = "signum(value) * floor(log1p(abs(value)) * 1000)"
+_BAND = "signum({0}) * floor(log1p(abs({0})) * 1000)"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,13 +53,16 @@ def with_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], scaled: str = "value"
+) -> DataFrame:
     """One row per group with its ``total`` and a linearly interpolated quantile per named fraction.
 
     This is for groups of any size. Running totals are taken over narrow bands of values, and only the
-    few bands that hold a wanted rank are opened. ``counts`` is read twice; materialize it if it is costly.
+    few bands that hold a wanted rank are opened. ``counts`` is read twice; materialize it if it is costly. Values
+    that lie close together far from zero, like timestamps, fill more bands if ``scaled`` by SQL that keeps their order.
     """
-    banded = counts.withColumn("band", F.expr(_BAND))
+    banded = counts.withColumn("band", F.expr(_BAND.format(scaled)))
     band_keys = [*keys, "band"]
     wanted = " OR ".join(
         f"(below <= ceil({fraction}D * (total - 1)) AND below + n > floor({fraction}D * (total - 1)))"
