@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapwise.domain import LAP_COLUMNS
 from lapwise.functions.times import duration_seconds, tidy_time
-from lapwise.operators import crawl, laps, profiling
+from lapwise.operators import athletes, crawl, laps, profiling
+from lapwise.operators.spelling import MAX_DISTANCE, nearest_spellings
 from lapwise.operators.titles import unknown_titles
 from lapwise.schemas import schema_of
 from lapwise.sources import exports
@@ -90,6 +91,17 @@ def unknown_event_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_titles(sources, inputs.aliases)
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The nearest known spelling of each unknown event title, and of each requested name that is no athlete's."""
+    inputs = Inputs(spark, data_dir)
+    names = athletes.individual_races(inputs.results).selectExpr("'athlete' AS kind", "name AS text")
+    requested = inputs.requests.selectExpr("'athlete' AS kind", "name AS text")
+    strangers = requested.distinct().join(names.distinct(), "text", "left_anti")
+    titles = unknown_event_titles(spark, data_dir).selectExpr("'event' AS kind", "title AS text")
+    aliases = inputs.aliases.selectExpr("'event' AS kind", "raw_title AS text")
+    return nearest_spellings(titles.unionByName(strangers), aliases.unionByName(names), max_distance)
+
+
 def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finish time beside its seconds and tidied text, for those that are written as durations."""
     finish = F.col("results")
