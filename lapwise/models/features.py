@@ -20,10 +20,15 @@ INTERVAL_STATISTICS = {"mean": series.mean, "stddev": series.stddev, "slope": se
 Interval = tuple[int, int]
 
 
-def labelled_series(lap_series: DataFrame) -> DataFrame:
-    """The rows of ``laps.lap_series`` that have a place, with ``series``: the lane, then every position."""
+def with_series(lap_series: DataFrame) -> DataFrame:
+    """The rows of ``laps.lap_series`` with ``series``, the models' input: the lane, then every position."""
     filled = f"transform(concat(array(start_pos), position_series), held -> coalesce(held, {MISSING_POSITION}))"
-    return lap_series.where("place IS NOT NULL").withColumn("series", F.expr(filled))
+    return lap_series.withColumn("series", F.expr(filled))
+
+
+def labelled_series(lap_series: DataFrame) -> DataFrame:
+    """Those ``with_series`` that have a place."""
+    return with_series(lap_series.where("place IS NOT NULL"))
 
 
 def with_holdout(rows: DataFrame, unit: Sequence[str], seed: int = SEED) -> DataFrame:

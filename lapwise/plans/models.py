@@ -32,6 +32,11 @@ class Cohort(NamedTuple):
         """The length of its series: the start and every lap."""
         return EVENT_LAPS[self.event] + 1
 
+    @property
+    def features(self) -> list[str]:
+        """The column of the combined table behind each step."""
+        return ["start_pos", *(lap_column(lap, POSITION) for lap in range(1, self.steps))]
+
     def within(self, rows: DataFrame) -> DataFrame:
         """The results or splits of these races."""
         return rows.where((rows.season == self.season) & (rows.event == self.event) & (rows.gender == self.gender))
@@ -69,12 +74,19 @@ def place_forest_importances(spark: SparkSession, data_dir: str, cohort: Cohort
     forest = forests.fit_forest(_marked_cohort(spark, data_dir, cohort), F.col("series"))
     importances = {
         "step": pa.array(range(cohort.steps), pa.int32()),
-        "feature": ["start_pos", *(lap_column(lap, POSITION) for lap in range(1, cohort.steps))],
+        "feature": cohort.features,
         "importance": forest.importances(cohort.steps),
     }
     return spark.createDataFrame(pa.table(importances))
 
 
+def place_permutation_importances(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
+    """Which laps the random forest really needs: the accuracy it loses on held-out rows when one is shuffled."""
+    rows = _marked_cohort(spark, data_dir, cohort)
+    losses = forests.permutation_importances(forests.fit_forest(rows, F.col("series")), rows, cohort.steps)
+    return losses.select("step", F.get(F.lit(cohort.features), "step").alias("feature"), *losses.columns[1:])
+
+
 def _series_forest(rows: DataFrame, cohort: Cohort) -> tuple[forests.PlaceForest, list[features.Interval]]:
     intervals = features.random_intervals(cohort.steps, POOLED_INTERVALS)
     return forests.fit_forest(rows, features.interval_vector(intervals), "entropy"), intervals
@@ -95,14 +107,18 @@ def series_forest_importances(spark: SparkSession, data_dir: str, cohort: Cohort
     return table.selectExpr("statistic", "posexplode(curve) AS (step, importance)")
 
 
+def marked_history(inputs: Inputs) -> DataFrame:
+    """The labelled series of all individual races, a fifth of the races marked ``is_test``."""
+    rows = features.with_holdout(features.labelled_series(laps.lap_series(inputs.results, inputs.splits)), RACE_KEY)
+    return materialize(rows.select("result_id", "event", "place", "is_test", "series"), "history")
+
+
 def place_forests_all_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the places of the whole history with a forest per event, holding out whole races.
 
     The test accuracy of each event's forest is written to ``models/place_accuracy``.
     """
-    inputs = Inputs(spark, data_dir)
-    rows = features.with_holdout(features.labelled_series(laps.lap_series(inputs.results, inputs.splits)), RACE_KEY)
-    rows = materialize(rows.select("result_id", "event", "place", "is_test", "series"), "history")
+    rows = marked_history(Inputs(spark, data_dir))
 
     def predicted(event: str) -> DataFrame:
         races = rows.where(F.col("event") == event)
