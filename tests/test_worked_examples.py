@@ -43,6 +43,19 @@ REQUESTS = [
 
 EXPECTED = {
     "races_per_athlete": ("name races race_rank", [("Ada", 2, 1), ("Bea", 2, 1), ("Cy", 1, 3)]),
+    "publish_light_dataset": (
+        "result_id name laps_of_split_data timed_laps total_laptime",
+        [(1, "Bea", 5, 3, approx(27.6)), (5, "Bea", 2, 1, 8.6), (6, "Cy", None, 0, None)],
+    ),
+    "athlete_lap_cells": (
+        "result_id lap split_id lap_position laptime",
+        [
+            *[(1, 1, 1, 1, 7.0), (1, 2, 2, 1, 9.0), (1, 3, 3, 2, 9.4), (1, 4, 4, 2, 9.2), (1, 5, 5, 2, 7.8)],
+            *[(2, 1, 1, 2, 7.1), (2, 2, 2, 2, 9.0), (2, 3, 3, 1, 8.8), (2, 4, 4, 1, 9.0), (2, 5, 5, 1, 9.2)],
+            *[(3, 1, 1, 2, 7.1), (3, 2, 2, 2, 9.0), (3, 3, 3, 1, 8.8), (3, 4, 4, 1, 9.0), (3, 5, 5, 1, 9.2)],
+            *[(4, 1, 7, 1, 6.9), (4, 2, 8, None, 9.6), (5, 1, 7, 2, 7.2), (5, 2, 8, 1, 8.6)],
+        ],
+    ),
     "athlete_vs_field": (
         "metric name value field_size field_mean share_faster",
         [
@@ -112,7 +125,8 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("worked")
-    return write_tables(folder, race_results=RESULTS, race_splits=SPLITS, profile_requests=REQUESTS)
+    lists = {"profile_requests": REQUESTS, "featured_athletes": [{"name": name} for name in ("Bea", "Cy", "ada")]}
+    return write_tables(folder, race_results=RESULTS, race_splits=SPLITS, **lists)
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +143,27 @@ def test_job_gives_the_rows_worked_out_by_hand(running, name):
     assert running[name].result() == EXPECTED[name][1]
 
 
+def test_trend_charts_have_ten_bins_and_count_repeated_results(spark, data_dir):
+    bins = values(JOBS["athlete_trend_report"](spark, data_dir), "name", "chart", "subgroup", "bin", "bin_start", "n")
+    assert [row[1:] for row in bins if row[0] == "Ada" and row[-1]] == [
+        ("advancing", 0, 6, 1.0, 2),
+        ("first_lap", 0, 6, 2.0, 2),
+        *[("pass_lap", 0, 1, 2.0, 2), ("pass_lap", 0, 7, 3.8, 2), ("pass_lap", 0, 10, 4.7, 2)],
+        ("pass_lap", 1, 6, 3.0, 2),
+        ("start_lane", 2, 6, 2.0, 2),
+        ("start_time", 0, 6, 7.1, 2),
+    ]
+    assert sum(row[0] == "Ada" for row in bins) == 6 * 10 and not any(row[0] == "Cy" for row in bins)
+
+
+def test_interval_features_count_a_missing_position_as_minus_one(spark, tables):
+    lines = [split(lap, lap, (position,)) for lap, position in enumerate(["3", "2", None, "2", "2"], 1)]
+    found = values(JOBS["interval_features"](spark, tables(race_results=[result(1, place="2")], race_splits=lines)))
+    by_interval = {(first, last): figures for _, first, last, *figures in found}
+    assert len(by_interval) == 45 and by_interval[4, 5] == [2, 0, 0] and by_interval[2, 3] == [0.5, 1.5, -3]
+    assert by_interval[0, 2] == approx([2, (2 / 3) ** 0.5, 0.5])
+
+
 def test_top_values_break_ties_by_text(spark, data_dir):
     found = JOBS["profile_top_values"](spark, data_dir).where("column_name IN ('place', 'warn')")
     expected = [(1, "1", 2, 2 / 6), (2, "2", 2, 2 / 6), (3, "1.0", 1, 1 / 6), (4, "PEN", 1, 1 / 6)]
