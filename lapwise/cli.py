@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from lapwise.jobs import JOBS
-from lapwise.plans.dashboard import published_profiles
-from lapwise.plans.exports import clean_folder
+from lapwise.plans import corrections, dashboard, exports, layout, profile, scoring, seasons
 from lapwise.plans.models import Cohort
 from lapwise.session import build_session
 from lapwise.sources.warehouse import DATASETS
@@ -25,11 +24,25 @@ def _cohort(text: str) -> Cohort:
 
 
 # Beside the jobs over input tables, those that start from a folder of another kind.
-COMMANDS = {**JOBS, "clean_folder": clean_folder, "published_profiles": published_profiles}
+_FOLDER_JOBS = (
+    exports.clean_folder,
+    dashboard.published_profiles,
+    dashboard.published_races,
+    dashboard.published_laps,
+    seasons.deliver_seasons,
+    corrections.apply_corrections,
+    corrections.corrected_profiles,
+    layout.expired_folders,
+    profile.profile_table,
+    scoring.save_place_forests,
+    scoring.score_ingested_races,
+)
+COMMANDS = JOBS | {job.__name__: job for job in _FOLDER_JOBS}
 
 # The command-line form of each parameter that a job may have.
 _ARGUMENTS = {
     "folder": {"help": "the folder to read"},
+    "path": {"help": "the file or folder of the table"},
     "data_dir": {"help": "the folder of the input tables"},
     "--out-dir": {"required": True, "help": "the folder of the tables that the job keeps"},
     "--name": {"help": "only this athlete, written as in the results"},
@@ -39,6 +52,11 @@ _ARGUMENTS = {
     "--position-change": {"type": int, "help": "positions gained in one lap"},
     "--cohort": {"type": _cohort, "metavar": "SEASON,EVENT,GENDER", "help": "the races to learn from"},
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "when the new rows begin"},
+    "--delivery": {"required": True, "help": "a name for these rows; a known name is not applied again"},
+    "--buckets": {"type": int, "help": "how many buckets, and so tasks, the tables are cut into"},
+    "--file-format": {"choices": ("parquet", "csv"), "help": "if the file names don't tell"},
+    "--tables": {"nargs": "+", "metavar": "TABLE", "help": "the tables of the folder to profile"},
+    "--max-distance": {"type": int, "help": "the most edits between a text and its suggestion"},
     "--files-per-batch": {"type": int, "help": "how many new files make one batch"},
 }
 

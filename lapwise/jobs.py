@@ -6,12 +6,31 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from lapwise.plans import athletes, crawl, dashboard, datasets, exports, field, ingest, models, profile, quality, rivals
+from lapwise.plans import (
+    athletes,
+    corrections,
+    crawl,
+    dashboard,
+    datasets,
+    exports,
+    field,
+    ingest,
+    layout,
+    models,
+    profile,
+    quality,
+    rivals,
+    scoring,
+    seasons,
+)
 from lapwise.streaming import crawl as live_crawl
 from lapwise.streaming import exports as live_exports
 from lapwise.streaming import laps as live_laps
 
-_BATCH_MODULES = (crawl, ingest, exports, datasets, quality, athletes, dashboard, field, rivals, profile, models)
+_BATCH_MODULES = (
+    *(crawl, ingest, exports, datasets, seasons, layout, quality),
+    *(athletes, dashboard, corrections, field, rivals, profile, models, scoring),
+)
 _STREAMING_MODULES = (live_crawl, live_exports, live_laps)
 
 
