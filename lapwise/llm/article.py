@@ -29,17 +29,17 @@ class _Part:
     """A term that occurs on this page, with what the wrapper knows of it.
 
     ``weight`` is the varying, unlinked text that it usually has. A list of records, such as reader comments, weighs
-    only as much as one of them, and ``listed`` is the share of the weight that lies in such lists.
+    only as much as one of them, and ``listed`` is the share of the weight that lies in such lists. It ``leads_away``
+    if one of its blocks is nothing but a link, like the title of a teaser.
     """
 
-    __slots__ = ("term", "tag", "role", "turns", "parts", "tags", "weight", "listed", "link_excess", "varies")
-
     def __init__(self, term: Term, outer: Term):
         self.term, (self.tag, _, self.role), self.turns = term, term.label, term.seen / outer.seen
         self.parts: list[_Part] = []
         self.tags, self.varies, self.listed = {self.tag}, term.label == SLOT and not term.is_constant, 0.0
         self.weight = self.varies * (term.chars - term.link_chars) / term.seen
         self.link_excess = term.link_chars - _LINK_SHARE * term.chars
+        self.leads_away = self.link_excess > 0
 
     @property
     def is_prose(self) -> bool:
@@ -49,8 +49,10 @@ class _Part:
         return self.turns > 1 and all(term.label == SLOT for term in self.term.body)
 
     @property
-    def is_record(self) -> bool:
-        return self.tag != "section" and not self.is_prose and any(not term.optional for term in self.term.body)
+    def is_list(self) -> bool:
+        """Whether it is a record that is usually there several times."""
+        is_box = self.turns > 1 and self.tag != "section" and not self.is_prose
+        return is_box and any(not term.optional for term in self.term.body)
 
     @property
     def is_furniture(self) -> bool:
@@ -77,11 +79,11 @@ class _Part:
         """Take in the figures of the ``parts``, leaving out furniture."""
         self.parts = [part for part in self.parts if not part.is_furniture]
         for part in self.parts:
-            is_list = part.turns > 1 and part.is_record
-            share = part.weight * (1 if is_list else part.turns)
+            share = part.weight * (1 if part.is_list else part.turns)
             self.weight += share
-            self.listed += share * (1 if is_list else part.listed)
+            self.listed += share * (1 if part.is_list else part.listed)
             self.link_excess += part.link_excess
+            self.leads_away |= part.leads_away
             self.varies |= part.varies
             self.tags |= part.tags
         self.listed = self.listed / self.weight if self.weight and not (self.tag == "table" and self.is_prose) else 0
@@ -170,7 +172,8 @@ def _beside(path: list[_Part], core: list[_Block], marked_depth: int | None) ->
     """The blocks outside the core that belong to the article: its headline, its lead and its further boxes.
 
     They are looked for inside the element that markup calls the article; else inside the one that holds both headline
-    and core; else right beside the core, where only running text of a like weight counts.
+    and core; else right beside the core, where only running text of a like weight counts. A list of records may be
+    steps of the article as well as comments or teasers, so it counts only if markup vouches for it and it has no links.
     """
     is_marked = marked_depth is not None
     neighbours = [
@@ -190,10 +193,12 @@ def _beside(path: list[_Part], core: list[_Block], marked_depth: int | None) ->
     is_enclosed = headline is not None and scope > 0
 
     for depth, part, blocks in neighbours:
-        if depth < (marked_depth if is_marked else scope) or part.listed > 0.5 or (part.turns > 1 and part.is_record):
+        is_inside = depth >= (marked_depth if is_marked else scope)
+        is_foreign_list = (part.is_list or part.listed > 0.5) and (part.leads_away or not is_marked)
+        if is_foreign_list or not (is_inside or headline in blocks):
             continue
         is_comparable = is_enclosed or _BOX_ADVANTAGE * part.weight * max(part.turns, 1) >= path[-1].weight
-        continues = is_marked or (is_comparable and part.tags & (_RUNNING_TEXT | HEADINGS))
+        continues = is_inside and (is_marked or (is_comparable and part.tags & (_RUNNING_TEXT | HEADINGS)))
         end = float("inf") if continues else first.number if headline else -1
         yield from (block for block in blocks if start < block.number < end)
 

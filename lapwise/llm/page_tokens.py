@@ -13,10 +13,10 @@ OPEN, CLOSE, TEXT = "open", "close", "text"
 PLAIN, ARTICLE, FURNITURE, NAMED_FURNITURE, DOUBTFUL = "plain", "article", "furniture", "named", "doubtful"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_WITHOUT_PAGE_TEXT = "script|style|title|textarea|noscript|template|iframe|select|button|svg|audio|video|canvas|object"
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style|title|textarea|noscript|template|iframe|select|button|svg)(?=[\s/>])   # holds no page text
-            {_ATTRIBUTES} (?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>|\Z))
+        ({_WITHOUT_PAGE_TEXT})(?=[\s/>]) {_ATTRIBUTES} (?:(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*+>|\Z))
       | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
       | !-- (?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?
@@ -32,6 +32,8 @@ _BLOCKS = HEADINGS | set(
     "form header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _BREAKS = {"br", "hr", "body", "/body", "/p"}
+# Tags that never hide the text after them: those without an end tag, and the root, which a script will reveal.
+_NEVER_SILENT = set("area base col embed html img input link meta param source track wbr".split())
 # Start tags that end an open element, unless one of the second kind has been opened inside it.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -43,11 +45,15 @@ _IMPLIED_ENDS = {
 # Tags, ARIA roles and words of class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "navigation", "search"}
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "share sharing sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = {"ad", "ads", "adsbygoogle", "advert", "advertisement", "advertising"}
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
+# Names and headings that reader comments have, but parts of an article may have too.
+_DOUBTFUL_WORDS = {"discussion", "reactions", "responses", "thread"}
+COMMENTS_HEADING = re.compile(r"[\d\W]*+(?:readers?\W++)?(?:comments?|replies|responses)[\d\W]*+", re.IGNORECASE)
 # A class name made of these words, and perhaps "header", outweighs the others, as in "content sidebar-left".
 _CONTENT_WORDS = {"article", "content", "entry", "post", "story"}
 # Words that don't say what a name stands for: a "share-bar" is for sharing.
@@ -62,29 +68,48 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _REMEMBERED_TAGS = 1 << 14
 
 
-def _role_by_names(names: list[str], in_article: bool) -> str:
+def _role_by_names(names: list[str], furniture: set[str]) -> str:
     """A name stands for what its last telling word says: "related-posts" are furniture, "related-work" may not be."""
     spelled = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     if any(_CONTENT_WORDS.intersection(words) and {"header", *_CONTENT_WORDS}.issuperset(words) for words in spelled):
         return PLAIN
-    furniture = _FURNITURE_WORDS if in_article else {"header", *_FURNITURE_WORDS}
     telling = [[word for word in words if word not in _FILLER_WORDS] for words in spelled]
     telling = [words for words in telling if words and words[0] not in _QUALIFIERS]
     if any(words[-1] in furniture for words in telling):
         return NAMED_FURNITURE
-    return DOUBTFUL if any(furniture.intersection(words) for words in telling) else PLAIN
+    is_doubtful = any(word in furniture or word in _DOUBTFUL_WORDS for words in telling for word in words)
+    return DOUBTFUL if is_doubtful else PLAIN
+
+
+def _attributes(markup: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_unseen = bool(_HIDDEN.search(attributes.get("style", "")))
+    return is_unseen or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _is_silent(start_tag: tuple[str, str]) -> bool:
+    """Whether an inline element is hidden or an advert. No other name counts here: a "comment" may be one in code."""
+    tag, markup = start_tag
+    if tag in _NEVER_SILENT or markup.endswith("/"):
+        return False
+    attributes = _attributes(markup)
+    names = [tag, *attributes.get("class", "").split()]
+    return _is_hidden(attributes) or _role_by_names(names, _ADVERT_WORDS) == NAMED_FURNITURE
 
 
 def _describe(start_tag: tuple[str, str, bool]) -> tuple[str, str, str]:
     """An element's tag, its first class or its id without digits, and its role. A heading's id only spells its text."""
     tag, markup, in_article = start_tag
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+    attributes = _attributes(markup)
     names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(markup)
     surrounds = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
     is_main = tag in ("article", "main") or attributes.get("role") == "main"
-    role = NAMED_FURNITURE if tag == "form" else _role_by_names(names, in_article)
-    if hidden or surrounds or (tag == "header" and not in_article):
+    furniture = _FURNITURE_WORDS if in_article else {"header", *_FURNITURE_WORDS}
+    role = NAMED_FURNITURE if tag == "form" else _role_by_names(names, furniture)
+    if _is_hidden(attributes) or surrounds or (tag == "header" and not in_article):
         role = FURNITURE
     elif role != NAMED_FURNITURE and (is_main or attributes.get("itemprop") == "articleBody"):
         role = ARTICLE
@@ -95,7 +120,7 @@ class Tokenizer:
     """Reads pages in linear time, and remembers the start tags that it has seen."""
 
     def __init__(self):
-        self.described = Memo(_describe, _REMEMBERED_TAGS)
+        self.described, self.is_silent = Memo(_describe, _REMEMBERED_TAGS), Memo(_is_silent, _REMEMBERED_TAGS)
 
     def tokens(self, html: str) -> Iterator[tuple]:
         """``(OPEN, description)``, ``(CLOSE, None)`` and ``(TEXT, (block, characters in links))``.
@@ -111,13 +136,28 @@ class Tokenizer:
         def innermost(tags: tuple | set) -> int:
             return max([depths[tag][-1] for tag in tags if depths[tag]], default=-1)
 
+        def close_from(depth: int) -> list[tuple]:
+            """End the element at this depth, if there is one, and all inside it."""
+            nonlocal muted
+            ended = len(stack) - depth if depth >= 0 else 0
+            for _ in range(ended):
+                depths[stack.pop()].pop()
+            closings, muted = [(CLOSE, None)] * (ended - muted), max(muted - ended, 0)
+            return closings
+
+        def push(tag: str, is_muted: bool) -> None:
+            nonlocal muted
+            depths[tag].append(len(stack))
+            stack.append(tag)
+            muted += is_muted or muted > 0
+
         for tag, markup, text in [*zip(parts[2::4], parts[3::4], parts[4::4]), ("br", "", "")]:
             tag = tag.lower() if tag else ""
             name = tag.removeprefix("/")
             if name == "a":
                 in_link = tag == "a" and "href" in markup.lower()
             elif name in _BLOCKS or tag in _BREAKS:
-                if pieces and not muted and (block := " ".join("".join(pieces).split())):
+                if pieces and (block := " ".join("".join(pieces).split())):
                     yield TEXT, (block, min(linked, len(block)))
                 pieces, linked = [], 0
 
@@ -127,21 +167,18 @@ class Tokenizer:
                 elif tag in _IMPLIED_ENDS and innermost(_IMPLIED_ENDS[tag][0]) > innermost(_IMPLIED_ENDS[tag][1]):
                     ended = innermost(_IMPLIED_ENDS[tag][0])
                 else:
-                    ended = len(stack) - 1 if depths["p"] and tag != "br" else -1
-                while 0 <= ended < len(stack):
-                    depths[stack.pop()].pop()
-                    if muted:
-                        muted -= 1
-                    else:
-                        yield CLOSE, None
+                    ended = depths["p"][-1] if depths["p"] and tag != "br" else -1
+                yield from close_from(ended)
                 if tag in _BLOCKS:
                     description = self.described[tag, markup, bool(depths["article"] or depths["main"])]
-                    if muted or description[2] == FURNITURE:
-                        muted += 1
-                    else:
+                    push(tag, description[2] == FURNITURE)
+                    if not muted:
                         yield OPEN, description
-                    depths[tag].append(len(stack))
-                    stack.append(tag)
-            if text:
+            elif tag != name:
+                yield from close_from(innermost((name,)) if muted else -1)
+            elif tag and (depths[tag] or self.is_silent[tag, markup]):
+                # Inline elements are followed only from a silent one on, to find its own end tag.
+                push(tag, is_muted=True)
+            if text and not muted:
                 pieces.append(unescape(text))
                 linked += len(text) * in_link

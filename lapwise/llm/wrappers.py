@@ -19,7 +19,7 @@ from itertools import islice
 
 import xxhash
 
-from lapwise.llm.page_tokens import CLOSE, HEADINGS, OPEN, PLAIN
+from lapwise.llm.page_tokens import CLOSE, COMMENTS_HEADING, DOUBTFUL, HEADINGS, OPEN, PLAIN
 
 SLOT, GROUP, PAGE = (("#text", "", PLAIN), ("#group", "", PLAIN), ("#page", "", PLAIN))
 _LAYOUT_TAGS = {GROUP[0], "center", "div", "section", "table", "td", "tr"}
@@ -238,6 +238,12 @@ def _fold_squares(siblings: list[Term]) -> list[Term]:
     return folded + loose
 
 
+def _take_heading(box: Term, heading: str) -> None:
+    """A box that opens with a heading like "12 comments" is as doubtful as if it were named so."""
+    if not box.body and box.label != PAGE and box.label[2] == PLAIN and COMMENTS_HEADING.fullmatch(heading):
+        box.label = (*box.label[:2], DOUBTFUL)
+
+
 def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
     """The expression of a single page, without the elements that hold no text, and the page's blocks."""
     stack, blocks, headings = [Term(PAGE, blocks=())], [], []
@@ -260,7 +266,9 @@ def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
             digest = xxhash.xxh32_intdigest(block.encode())
             _append(stack[-1].body, Term(SLOT, chars=len(block), link_chars=linked, text=digest, blocks=len(blocks)))
             blocks.append(block)
-            headings += [block] * (stack[-1].label[0] in HEADINGS)
+            if stack[-1].label[0] in HEADINGS:
+                headings.append(block)
+                _take_heading(stack[-2], block)
     while stack:
         page = close()
     origin = xxhash.xxh32_intdigest(max(blocks, key=len, default="").encode())

@@ -182,6 +182,44 @@ def test_class_words_are_only_evidence_and_the_article_spans_its_boxes(page, lin
     assert site_texts(page) == [main_text.page_text(page, None, Tokenizer())] == ["\n".join(lines)]
 
 
+def records_of(markup: str, count: int = 3) -> str:
+    return "".join(markup.format(number) for number in range(count))
+
+
+@pytest.mark.parametrize(
+    ("beside", "lines"),
+    [
+        (f"<div class=steps>{records_of('<div class=step><h3>S{0}</h3><p>s{0}</div>', 2)}</div>", "S0 s0 S1 s1"),
+        (f"<div class=more>{records_of('<div class=card><h3><a href=/>no {0}</a></h3><p>no</div>')}</div>", ""),
+        (f"<section><h2>3 Comments</h2>{records_of('<article><h4>reader {0}</h4><p>no</article>')}</section>", ""),
+        (f"<div class=discussion>{records_of('<div class=c><b>reader {0}</b><p>no</div>')}</div>", ""),
+        ("<section><h2>Comments</h2><p>a<p>b</section><div id=discussion><p>c</div>", "Comments a b c"),
+    ],
+)
+def test_steps_of_an_article_stay_and_lists_of_teasers_and_comments_go(beside, lines):
+    page = f"<main><h1>T</h1><div class=intro><p>{STORY}</div>{beside}</main>"
+    assert site_texts(page) == ["\n".join(["T", STORY, *lines.split()])]
+
+
+def test_the_lead_under_a_headline_stays_although_it_is_outside_the_article():
+    page = f"<div class=hero><h1>T</h1><p class=standfirst>L</div><div>no</div><div><article><p>{STORY}</article></div>"
+    assert site_texts(page) == [f"T\nL\n{STORY}"]
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("a <span hidden>no <span>no</span> no</span>b", "a b"),
+        ("a <i style='display: none'>never closed<p>b", "a\nb"),
+        ("a</p><ins class=adsbygoogle><div>no</div></ins><amp-ad>no</amp-ad><p>b", "a\nb"),
+        ("a <video>no</video><img hidden><input type=hidden><x-ad/></span>b", "a b"),
+        ("<code>a <span class=comment># b</span></code>", "a # b"),
+    ],
+)
+def test_hidden_spans_adverts_and_fallbacks_go_without_the_text_around_them(markup, text):
+    assert site_texts(f"<html hidden><article><p>{markup}</article>") == [text]
+
+
 @pytest.mark.parametrize("titles", [("Soup", "Soup"), ("Soup", "Stew")], ids=["revisions", "recipes"])
 def test_quotes_code_and_table_headers_stay_although_pages_share_them(titles):
     shared = "<blockquote>quote</blockquote><div class=code><pre>code</pre></div><table><tr><th>What<th>How much"
