@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwise.domain import LAP_MEASURES, RACE_KEY, ROUND_KEY
 from lapwise.operators.relational import lookup, union_all
-from lapwise.sources.clustering import among
+from lapwise.sources.clustering import BY_ROUND, among
 from lapwise.sources.workspace import materialize
 
 LAP_KEY = ("result_id", "lap")
@@ -64,11 +64,11 @@ class RaceSet:
     def __init__(self, *members: DataFrame):
         keys = union_all(rows.select(*RACE_KEY) for rows in members).dropna().distinct()
         self.keys = materialize(keys, "race-set")
-        self._in_competitions = among("competition", self.keys)
+        self._in_rounds = among(BY_ROUND, self.keys)
 
     def within(self, rows: DataFrame) -> DataFrame:
-        """The rows of these races. Parquet can skip those of other competitions."""
-        return lookup(rows.where(self._in_competitions), self.keys, RACE_KEY, "left_semi")
+        """The rows of these races. Parquet can skip those of other rounds."""
+        return lookup(rows.where(self._in_rounds), self.keys, RACE_KEY, "left_semi")
 
 
 def lap_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from lapwise.domain import RACE_KEY
 from lapwise.operators import dashboard, laps, ledger, merging
 from lapwise.operators.dashboard import DEFAULT_CHOICES
 from lapwise.operators.relational import union_all
+from lapwise.sources.clustering import BY_ROUND
 from lapwise.sources.store import KeyedStore, Store
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ BATCH_STARTS = (datetime(2021, 5, 1), datetime(2021, 6, 1))
 
 def athlete_ledger(warehouse: Warehouse) -> Store:
     """The stored tallies of all athletes."""
-    return warehouse.live_totals("athlete_ledger", ledger.LEDGER, ledger.balance, cluster_by="name")
+    return warehouse.live_totals("athlete_ledger", ledger.LEDGER, ledger.balance, cluster_by=["name"])
 
 
 def _before_and_after(table: KeyedStore, arrived: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +49,7 @@ def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, b
         raise ValueError("A batch needs a name.")
     figures = athlete_ledger(warehouse)
     valid = [
-        warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by="competition")
+        warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by=BY_ROUND)
         for name, schema in (("results", schemas.RESULTS), ("splits", schemas.SPLITS))
     ]
     if valid[-1].has(batch):

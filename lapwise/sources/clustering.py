@@ -2,12 +2,20 @@
 
 Writing brings each value's rows together, sorted, in small row groups and pages. Parquet's own indexes then answer
 an equality filter: minima and maxima leave one row group of each file, its Bloom filter rules that out in all files
-but the right one, and the page index finds the rows within it.
+but the right one, and the page index finds the rows within it. Further columns sort the rows of one value, so that a
+part of a very frequent one, such as one round of a league, can be read on its own too.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How tables are clustered that are searched for rounds or races.
+BY_ROUND = ("competition", "round")
+
 ROW_GROUP_ROWS = 50_000
 PAGE_ROWS = 1_000
 
@@ -16,7 +24,7 @@ MAX_PUSHED_VALUES = 2_000
 
 
 def skipping_options(column: str) -> dict[str, str | int | float | bool]:
-    """Parquet write options for rows that are ``clustered`` by ``column``."""
+    """Parquet write options for rows that are ``clustered`` first by ``column``."""
     return {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
         "parquet.page.row.count.limit": PAGE_ROWS,
@@ -31,15 +39,22 @@ def skipping_options(column: str) -> dict[str, str | int | float | bool]:
     }
 
 
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in partitions of an even size, sorted by ``column``. Only a very frequent value spans several."""
-    return rows.hint("rebalance", column).sortWithinPartitions(column)
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in sorted partitions of an even size. Only a very frequent value of the first column spans several."""
+    return rows.hint("rebalance", columns[0]).sortWithinPartitions(*columns)
+
+
+def among(columns: Sequence[str], rows: DataFrame) -> Column:
+    """A scan filter that passes at least the values that some text ``columns`` have in ``rows``, null included.
+
+    It tests as many of the columns, from the first on, as ``MAX_PUSHED_VALUES`` allows.
+    """
+    cells = rows.select(F.posexplode(F.array(*columns))).distinct().orderBy("pos").take(MAX_PUSHED_VALUES + 1)
+    complete = len(columns) if len(cells) <= MAX_PUSHED_VALUES else cells[-1].pos
 
+    def is_listed(number: int) -> Column:
+        column, values = F.col(columns[number]), [value for place, value in cells if place == number]
+        listed = column.isin([value for value in values if value is not None])
+        return listed | column.isNull() if None in values else listed
 
-def among(column: str, rows: DataFrame) -> Column:
-    """A scan filter that passes at least the values that ``column`` has in ``rows``, null included."""
-    values = [value for (value,) in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
-    if len(values) > MAX_PUSHED_VALUES:
-        return F.lit(True)
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+    return reduce(and_, map(is_listed, range(complete)), F.lit(True))

@@ -1,8 +1,8 @@
 """An index of the rounds in the results store, so that an ingest can skip them without reading the store.
 
-It has an entry per round and source page, clustered by competition, and a Bloom filter of the round keys. The filter,
-a few bytes a round, lets new rounds through unread. The others are confirmed against the entries of their own
-competitions, so a false match of the filter costs a look and never a round.
+It has an entry per round and source page, clustered by round, and a Bloom filter of the round keys. The filter, a few
+bytes a round, lets new rounds through unread. The others are confirmed against the few pages of entries that can hold
+them, so a false match of the filter costs a look and never a round.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from lapwise.domain import ROUND_KEY
 from lapwise.operators import bloom
 from lapwise.operators.relational import lookup
 from lapwise.schemas import schema_of
-from lapwise.sources.clustering import among
+from lapwise.sources.clustering import BY_ROUND, among
 from lapwise.sources.store import Store
 from lapwise.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ class RoundIndex:
 
     def __init__(self, store: Store, path: str):
         self.store = store
-        self._entries = Store(store.spark, f"{path}/entries", _ENTRIES, cluster_by="competition")
+        self._entries = Store(store.spark, f"{path}/entries", _ENTRIES, cluster_by=BY_ROUND)
         self._filter = Store(store.spark, f"{path}/filter", _FILTER, merge=bloom.united)
 
     def catch_up(self) -> None:
@@ -55,7 +55,7 @@ class RoundIndex:
         entries, (_, words) = self.entries(), self._filter_state()
         suspects = bloom.possibly_in(rounds.dropna(subset=ROUND_KEY), self._filter.read(), ROUND_KEY, words)
         suspects = materialize(suspects.distinct(), "suspected-rounds")
-        return lookup(entries.where(among("competition", suspects)), suspects, ROUND_KEY, "left_semi")
+        return lookup(entries.where(among(BY_ROUND, suspects)), suspects, ROUND_KEY, "left_semi")
 
     def _store_states(self) -> list[str]:
         """A name for the store's contents after each commit of its current version."""

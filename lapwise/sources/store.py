@@ -76,7 +76,7 @@ class Store:
     """A stored table. Rows are matched to ``schema`` by column name, and absent columns are null.
 
     A write with a ``tag`` happens at most once, which makes it safe to repeat after a stop. Filters on the
-    column ``cluster_by`` read little more than their rows. ``merge`` folds the rows of several appends into those that
+    columns ``cluster_by`` read little more than their rows. ``merge`` folds the rows of several appends into those that
     they amount to, such as sums per key. A table with either of the two compacts itself.
     """
 
@@ -85,7 +85,7 @@ class Store:
     schema: StructType
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
-    cluster_by: str | None = None
+    cluster_by: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
 
     def commits(self) -> list[Commit]:
@@ -156,7 +156,7 @@ class Store:
         folder = f"{self.path}/{number:08d}-{action}" + (f"-{tag}" if tag else "")
         rows, options = self._on_disk(rows, number), dict(self.file_format.write_options)
         if self.cluster_by:
-            rows, options = clustered(rows, self.cluster_by), options | skipping_options(self.cluster_by)
+            rows, options = clustered(rows, self.cluster_by), options | skipping_options(self.cluster_by[0])
         (
             rows.write.format(self.file_format.source)
             .options(**options)
@@ -192,7 +192,7 @@ class KeyedStore(Store):
     """A table in which a write replaces all rows of the keys it mentions; null keys are equal.
 
     An update writes only the changed keys. Readers keep each key's rows from its latest commit.
-    ``cluster_by`` may name only a column of the key.
+    ``cluster_by`` may name only columns of the key.
     """
 
     key: Sequence[str] = field(kw_only=True)

@@ -1,6 +1,6 @@
 """Where the jobs keep their tables inside an output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,16 +34,16 @@ class Warehouse:
         """A table that is updated by ``key``."""
         return KeyedStore(self.spark, f"{self.path}/{name}", schema, key=key)
 
-    def live_log(self, name: str, schema: StructType, cluster_by: str) -> Store:
-        """A table that batches append to, and search by one column."""
+    def live_log(self, name: str, schema: StructType, cluster_by: Sequence[str]) -> Store:
+        """A table that batches append to, and search by some columns."""
         return Store(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by)
 
-    def live_table(self, name: str, schema: StructType, *key: str, cluster_by: str | None = None) -> KeyedStore:
-        """A table that batches update by ``key``, and search by one column of it: by default the first."""
-        return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by or key[0], key=key)
+    def live_table(self, name: str, schema: StructType, *key: str, cluster_by: Sequence[str] = ()) -> KeyedStore:
+        """A table that batches update by ``key``, and search by some columns of it: by default the first."""
+        return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by or key[:1], key=key)
 
     def live_totals(
-        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], cluster_by: str | None = None
+        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], cluster_by: Sequence[str] = ()
     ) -> Store:
         """A table that each batch adds its own part to, without reading it. ``merge`` folds the parts."""
         return Store(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by, merge=merge)

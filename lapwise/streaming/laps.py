@@ -1,7 +1,7 @@
 """Keep laps and top speeds current while results and splits arrive.
 
 A lap needs its result, its own split line and the line before, which can be weeks apart. What has
-arrived therefore waits in stored tables, clustered by competition, and not in executor state. Each batch
+arrived therefore waits in stored tables, clustered by round, and not in executor state. Each batch
 reads and recomputes only the races that it touches, with the same operators as the batch jobs.
 """
 
@@ -15,6 +15,7 @@ from lapwise.operators import athletes, laps
 from lapwise.operators.merging import RaceSet
 from lapwise.operators.relational import lookup, union_all
 from lapwise.schemas import schema_of
+from lapwise.sources.clustering import BY_ROUND
 from lapwise.sources.tables import Inputs, spread
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize
@@ -33,9 +34,9 @@ def stream_laptimes(
 ) -> DataFrame:
     """The lap data set, kept current from a stream of results and a stream of splits."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    results = warehouse.live_log("laptimes_results", SEEN_RESULTS, "competition")
-    splits = warehouse.live_log("laptimes_splits", SEEN_SPLITS, "competition")
-    table = warehouse.live_table("laptimes", LIVE_LAPS, *RACE_KEY, cluster_by="competition")
+    results = warehouse.live_log("laptimes_results", SEEN_RESULTS, BY_ROUND)
+    splits = warehouse.live_log("laptimes_splits", SEEN_SPLITS, BY_ROUND)
+    table = warehouse.live_table("laptimes", LIVE_LAPS, *RACE_KEY, cluster_by=BY_ROUND)
 
     def take(batch: DataFrame, tag: str) -> None:
         arrivals = [
@@ -83,7 +84,7 @@ def stream_fastest_laps(
     to keep a count and 25 times per athlete and role.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    splits = warehouse.live_log("top_speeds_splits", SEEN_SPLITS, "competition")
+    splits = warehouse.live_log("top_speeds_splits", SEEN_SPLITS, BY_ROUND)
     table = warehouse.live_totals("top_speeds", TOP_SPEEDS, _merged_top_speeds)
 
     def take(batch: DataFrame, tag: str) -> None:

@@ -10,6 +10,7 @@ from lapwise.domain import ROUND_KEY
 from lapwise.operators import bloom, laps
 from lapwise.plans import athletes, dashboard, datasets, ingest, layout
 from lapwise.schemas import INPUT_TABLES
+from lapwise.sources.clustering import BY_ROUND, PAGE_ROWS, among
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, run_sql, values
@@ -54,6 +55,20 @@ def test_one_athlete_gets_the_same_profile_from_the_snapshots_alone(spark, mediu
     assert_same_rows(dashboard.published_profiles(spark, published, name=name, **selection), expected)
 
 
+def test_one_round_of_a_huge_league_is_read_without_the_others(spark, out_dir, monkeypatch):
+    league = spark.range(60_000).selectExpr(
+        "id AS result_id", "if(id % 3 = 0, string(id), 'League') AS competition", "concat('Leg', id % 500) AS round"
+    )
+    stored = Warehouse(spark, out_dir).live_log("league", league.schema.toNullable(), BY_ROUND).append(league)
+    one_round = stored.where(among(BY_ROUND, league.where("result_id = 1")))
+    assert one_round.count() == 80 and scanned_rows(one_round) <= 2 * PAGE_ROWS
+
+    # With too many rounds to name them, the filter still knows the competitions.
+    monkeypatch.setattr("lapwise.sources.clustering.MAX_PUSHED_VALUES", 3)
+    assert stored.where(among(BY_ROUND, league.where("result_id IN (1, 2, 4)"))).count() == 40_000
+    assert stored.where(among(BY_ROUND, league.limit(0))).count() == 0
+
+
 def test_bucketed_tables_are_joined_without_a_shuffle_in_any_session(spark, rough_dir, out_dir):
     assert "Exchange" not in physical_plan(layout.bucketed_laptimes(spark, rough_dir, out_dir, buckets=3))
     assert spark.catalog.listTables() == []

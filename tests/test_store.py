@@ -71,7 +71,7 @@ def test_upserts_replace_whole_keys(spark, out_dir, rows):
 
 def test_a_clustered_table_compacts_itself_and_reads_few_files(spark, out_dir, rows, monkeypatch):
     monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 3)
-    store, expected = KeyedStore(spark, out_dir, SCHEMA, cluster_by="name", key=["name"]), {}
+    store, expected = KeyedStore(spark, out_dir, SCHEMA, cluster_by=["name"], key=["name"]), {}
     store.upsert(rows(("gone", 0), (None, 0)))
     for batch in range(10):
         before = dict(expected)
@@ -105,7 +105,7 @@ def test_appends_are_merged_and_each_row_is_rewritten_once_per_level(spark, out_
 
 def test_more_keys_than_a_scan_filter_takes_are_still_all_found(spark, out_dir, rows, monkeypatch):
     monkeypatch.setattr("lapwise.sources.clustering.MAX_PUSHED_VALUES", 2)
-    store = KeyedStore(spark, out_dir, SCHEMA, cluster_by="name", key=["name"])
+    store = KeyedStore(spark, out_dir, SCHEMA, cluster_by=["name"], key=["name"])
     store.upsert(rows(*((name, 1) for name in "abcde")))
     assert values(store.read_keys(rows(*((name, 0) for name in "abcez"))), "name") == [(name,) for name in "abce"]
 
