@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from lapwise.jobs import JOBS
-from lapwise.plans import corrections, dashboard, exports, layout, profile, scoring, seasons
+from lapwise.plans import corrections, dashboard, datasets, exports, layout, profile, scoring, seasons
 from lapwise.plans.models import Cohort
 from lapwise.session import build_session
 from lapwise.sources.warehouse import DATASETS
@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder of the input tables"},
     "--out-dir": {"required": True, "help": "the folder of the tables that the job keeps"},
     "--name": {"help": "only this athlete, written as in the results"},
-    "--dataset": {"choices": DATASETS},
+    "--dataset": {"choices": (*DATASETS, datasets.BY_SEASON)},
     "--event": {"help": "the event's standard title"},
     "--start-pos": {"type": int, "help": "the start lane"},
     "--position-change": {"type": int, "help": "positions gained in one lap"},

@@ -2,7 +2,7 @@
 
 Three tables are kept: the valid results and the valid splits, which are those of each race's latest scrape, and the
 ledger of every athlete's tallies. A batch reads the stored rows of its own races and nothing else. A selection reads
-the ledger and nothing else, and of that only the pages of its athlete.
+the ledger and nothing else, and of that only a few pages in the folders of its athlete.
 """
 
 from datetime import datetime
@@ -17,7 +17,8 @@ from lapwise.operators import dashboard, laps, ledger, merging
 from lapwise.operators.dashboard import DEFAULT_CHOICES
 from lapwise.operators.relational import union_all
 from lapwise.sources.clustering import BY_ROUND
-from lapwise.sources.store import KeyedStore, Store
+from lapwise.sources.name_buckets import NameStore
+from lapwise.sources.store import KeyedStore
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize, releasing_working_tables
@@ -26,9 +27,9 @@ from lapwise.sources.workspace import concurrently, materialize, releasing_worki
 BATCH_STARTS = (datetime(2021, 5, 1), datetime(2021, 6, 1))
 
 
-def athlete_ledger(warehouse: Warehouse) -> Store:
+def athlete_ledger(warehouse: Warehouse) -> NameStore:
     """The stored tallies of all athletes."""
-    return warehouse.live_totals("athlete_ledger", ledger.LEDGER, ledger.balance, cluster_by=["name"])
+    return warehouse.athlete_totals("athlete_ledger", ledger.LEDGER, ledger.balance)
 
 
 def _before_and_after(table: KeyedStore, arrived: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,10 +89,8 @@ def corrected_profiles(
     position_change: int = DEFAULT_CHOICES["position_change"],
 ) -> DataFrame:
     """The ten metrics of one selection from the stored figures in ``folder`` alone; without a ``name``, everyone's."""
-    figures = athlete_ledger(Warehouse(spark, folder)).read()
-    races, tallies = ledger.races_and_tallies(
-        materialize(figures if name is None else figures.where(F.col("name") == name), "balance")
-    )
+    figures = materialize(athlete_ledger(Warehouse(spark, folder)).read(name), "balance")
+    races, tallies = ledger.races_and_tallies(figures)
     return dashboard.answer_everyone(races, tallies, event=event, start_pos=start_pos, position_change=position_change)
 
 

@@ -55,9 +55,8 @@ def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_rows(spark: SparkSession, folder: str, dataset: str, name: str | None) -> tuple[DataFrame, DataFrame]:
-    published = load_dataset(Warehouse(spark, folder), dataset)
-    chosen = F.col("name").isNotNull() if name is None else F.col("name") == name
-    return published.races.where(chosen), published.laptimes.where(chosen)
+    published = load_dataset(Warehouse(spark, folder), dataset, name)
+    return athletes.named(published.races), athletes.named(published.laptimes)
 
 
 def published_profiles(
@@ -72,8 +71,8 @@ def published_profiles(
     """The ten metrics of one selection, from a published data set alone.
 
     ``folder`` is the output folder of the job that published it. Without a ``name``, every athlete is answered.
-    A choice that an athlete doesn't offer falls back to its default. The full data set's snapshots are clustered by
-    name, so one athlete costs a few pages of each, however large they are.
+    A choice that an athlete doesn't offer falls back to its default. The 'full' and 'seasons' data sets are stored
+    by name, so one athlete costs a few pages of each table, however large it is.
     """
     races, laptimes = _published_rows(spark, folder, dataset, name)
     races = materialize(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")

@@ -14,13 +14,15 @@ from lapwise.operators import laps, merging, splits
 from lapwise.operators.dashboard import DEFAULT_DATASET
 from lapwise.operators.relational import union_all
 from lapwise.plans.ingest import LATER_CRAWL, ingest_pages
-from lapwise.sources.clustering import clustered
+from lapwise.sources.name_buckets import gathered_by_name, of_name
 from lapwise.sources.store import KeyedStore, Store
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import DATASETS, Warehouse
 from lapwise.sources.workspace import concurrently, materialize
 
 DATASET_SETTING = "spark.lapwise.dataset"
+# The full data set as the jobs in ``seasons`` keep it.
+BY_SEASON = "seasons"
 
 _RESULT_COLUMNS = ("result_id", *RACE_KEY, *RESULT_FIELDS)
 _LIGHT_TABLES = ("light_combined", "light_laptimes")
@@ -86,12 +88,11 @@ def _publish(
     """Replace the named tables, all from one stored join, and return them as written."""
     full = materialize(laps.with_laps(results.select(*_RESULT_COLUMNS), race_splits), "results-with-laps")
     light = full.join(featured, "name", "left_semi")
-    # Results are clustered before they turn into laps, which are ten times as many and keep their order.
     targets = {
         "combined": (warehouse.combined_csv("full"), full),
         "laptimes": (warehouse.laptimes, full),
-        "snapshot": (warehouse.laptimes_snapshot("full"), clustered(full, "name")),
-        "races": (warehouse.races_snapshot("full"), clustered(full.withColumn("laps", F.expr(_FIRST_LAP)), "name")),
+        "snapshot": (warehouse.laptimes_snapshot("full"), gathered_by_name(full)),
+        "races": (warehouse.races_snapshot("full"), gathered_by_name(full.withColumn("laps", F.expr(_FIRST_LAP)))),
         "light_combined": (warehouse.combined_csv("light"), light),
         "light_laptimes": (warehouse.laptimes_csv("light"), light),
     }
@@ -120,7 +121,7 @@ def publish_light_dataset(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 class Dataset(NamedTuple):
-    """A published data set as loaded; ``laptimes_source`` is 'csv', 'snapshot' or 'combined'.
+    """A published data set as loaded; ``laptimes_source`` is 'csv', 'snapshot', 'combined' or 'seasons'.
 
     ``races`` is the combined table up to its first lap, from its snapshot if it has one.
     """
@@ -131,22 +132,31 @@ class Dataset(NamedTuple):
     laptimes_source: str
 
 
-def load_dataset(warehouse: Warehouse, dataset: str | None = None) -> Dataset:
-    """Load the 'full' or 'light' data set, by default the one that ``spark.lapwise.dataset`` names.
+def _load_seasons(warehouse: Warehouse, name: str | None) -> Dataset:
+    if not (versions := warehouse.seasons.versions()):
+        raise FileNotFoundError(f"No season has been delivered to {warehouse.path}.")
+    wide, laptimes = (warehouse.seasons.read(table, versions[-1], name=name) for table in ("combined", "laptimes"))
+    return Dataset(wide.to(schemas.COMBINED), wide.to(schemas.RACES), laptimes.to(schemas.LAPTIMES), BY_SEASON)
+
+
+def load_dataset(warehouse: Warehouse, dataset: str | None = None, name: str | None = None) -> Dataset:
+    """Load the 'full', 'light' or 'seasons' data set, by default the one that ``spark.lapwise.dataset`` names.
 
     Laptimes come from CSV if they were published as such, otherwise from the snapshot, and failing that from
-    the combined table.
+    the combined table. With a ``name`` only that athlete's rows are loaded, and of Parquet only their own folders.
     """
     dataset = dataset or warehouse.spark.conf.get(DATASET_SETTING, DEFAULT_DATASET)
+    if dataset == BY_SEASON:
+        return _load_seasons(warehouse, name)
     combined, text = warehouse.combined_csv(dataset), warehouse.laptimes_csv(dataset)
     if not combined.exists():
         raise FileNotFoundError(f"The {dataset} data set has not been published in {warehouse.path}.")
-    wide, narrow = combined.read(), warehouse.races_snapshot(dataset)
-    races = narrow.read() if narrow.exists() else wide.to(schemas.RACES)
+    wide, narrow = of_name(combined.read(), name), warehouse.races_snapshot(dataset)
+    races = narrow.read(name) if narrow.exists() else wide.to(schemas.RACES)
     if text.exists():
-        return Dataset(wide, races, text.read(), "csv")
+        return Dataset(wide, races, of_name(text.read(), name), "csv")
     if (snapshot := warehouse.laptimes_snapshot(dataset)).exists():
-        return Dataset(wide, races, snapshot.read(), "snapshot")
+        return Dataset(wide, races, snapshot.read(name), "snapshot")
     return Dataset(wide, races, laps.laptimes_from_combined(wide), "combined")
 
 

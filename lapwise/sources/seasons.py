@@ -2,7 +2,7 @@
 
 Each write is an ordinary partitioned Parquet write into a new folder::
 
-    combined/written_by=2/attempt=5f0c.../season_key=2018-2019_a41b.../part-....parquet
+    combined/written_by=2/attempt=5f0c.../season_key=2018-2019_a41b.../name_bucket=1/part-....parquet
 
 A version of all the tables is the list of the season folders that make it up. Publishing that list is the last step
 of a refresh, so readers see a whole version or the one before, and versions share the folders of unchanged seasons.
@@ -19,11 +19,13 @@ from pyspark.sql.types import StructType
 from lapwise.operators.relational import no_rows
 from lapwise.schemas import schema_of
 from lapwise.sources.files import matching_paths
+from lapwise.sources.name_buckets import BY_NAME, NAME_BUCKET, folders_of_name, of_name, with_bucket_column
 from lapwise.sources.store import Store
 from lapwise.sources.workspace import OwnFolders
 
 KEPT_VERSIONS = 2
 
+_KEY = "season_key"
 _WRITTEN_IN_THIS_RUN = OwnFolders()
 
 
@@ -45,7 +47,7 @@ class Part(NamedTuple):
 
     @property
     def season_key(self) -> str:
-        return self.partition.removeprefix("season_key=")
+        return self.partition.removeprefix(f"{_KEY}=")
 
 
 def season_key(season: Column) -> Column:
@@ -65,9 +67,9 @@ class SeasonTables:
         """The versions that can be read: the previous one and the current one, as far as they exist."""
         return list(range(1, len(self._lists.commits()) + 1)[-KEPT_VERSIONS:])
 
-    def has(self, delivery: str) -> bool:
-        """Whether a delivery of this name has been published."""
-        return self._lists.has(delivery)
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that have been published, oldest first."""
+        return [commit.tag for commit in self._lists.commits()]
 
     def parts(self, version: int | None = None) -> list[Part]:
         """The folders of a version, by default of the current one."""
@@ -77,11 +79,16 @@ class SeasonTables:
         listed = self._lists.rows_of(self._lists.commits()[:version][-1:])
         return [Part.at(folder) for (folder,) in listed.collect()]
 
-    def read(self, table: str, version: int | None = None, seasons: Collection[str] | None = None) -> DataFrame:
-        """A table, or only the folders of some ``seasons``, with the version that each row was ``written_by``."""
-        rows = self._scan(table, self.parts(version))
+    def read(
+        self, table: str, version: int | None = None, seasons: Collection[str] | None = None, name: str | None = None
+    ) -> DataFrame:
+        """A table with the version that each row was ``written_by``.
+
+        Given some ``seasons`` or, if the table was written with name buckets, a ``name``, only their folders are read.
+        """
+        rows = of_name(self._scan(table, self.parts(version), name), name)
         if seasons is not None:
-            rows = rows.where(F.col("season_key").isin([season_key(F.lit(season)) for season in seasons]))
+            rows = rows.where(F.col(_KEY).isin([season_key(F.lit(season)) for season in seasons]))
         return rows.select(*self.schemas[table].names, "written_by")
 
     def load(self, table: str, parts: Collection[Part]) -> DataFrame:
@@ -89,11 +96,19 @@ class SeasonTables:
         return self._scan(table, parts).select(*self.schemas[table].names)
 
     def write(self, table: str, rows: DataFrame) -> list[Part]:
-        """Write rows for the next version, a folder per season. Nobody sees them until they are published."""
+        """Write rows for the next version, a folder per season and, if they have a ``name_bucket``, one inside for that.
+
+        Nobody sees them until they are published.
+        """
         folder = f"{self.path}/{table}/written_by={max(self.versions(), default=0) + 1}/attempt={uuid4().hex}"
-        keyed = rows.to(self.schemas[table]).withColumn("season_key", season_key(F.col("season")))
-        keyed.write.partitionBy("season_key").parquet(folder)
-        written = matching_paths(self.spark, f"{folder}/season_key=*")
+        schema, key = self.schemas[table], season_key(F.col("season"))
+        if NAME_BUCKET in rows.columns:
+            keyed, folders = rows.to(with_bucket_column(schema)).withColumn(_KEY, key), [_KEY, NAME_BUCKET]
+            writer = keyed.sortWithinPartitions(*folders, "name").write.options(**BY_NAME.write_options)
+        else:
+            writer, folders = rows.to(schema).withColumn(_KEY, key).write, [_KEY]
+        writer.partitionBy(*folders).parquet(folder)
+        written = matching_paths(self.spark, f"{folder}/{_KEY}=*")
         _WRITTEN_IN_THIS_RUN.add(written)
         return list(map(Part.at, written))
 
@@ -111,13 +126,15 @@ class SeasonTables:
         kept = self.versions()
         needed = {part for version in kept for part in self.parts(version)}
         pending = f"written_by={max(kept, default=0) + 1}"
-        stored = matching_paths(self.spark, f"{self.path}/*/written_by=*/attempt=*/season_key=*")
+        stored = matching_paths(self.spark, f"{self.path}/*/written_by=*/attempt=*/{_KEY}=*")
         return [path for path in stored if Part.at(path) not in needed and Part.at(path).written_by != pending]
 
-    def _scan(self, table: str, parts: Collection[Part]) -> DataFrame:
+    def _scan(self, table: str, parts: Collection[Part], name: str | None = None) -> DataFrame:
         schema = StructType(list(self.schemas[table])).add("written_by", "integer")
-        schema = schema.add("attempt", "string").add("season_key", "string")
+        schema = schema.add("attempt", "string").add(_KEY, "string")
         folders = [f"{self.path}/{part.folder}" for part in parts if part.table == table]
+        if name is not None:
+            folders = [own for folder in folders for own in folders_of_name(self.spark, folder, name)]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*folders)

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from lapwise import schemas
 from lapwise.sources.buckets import RaceBuckets
-from lapwise.sources.clustering import skipping_options
 from lapwise.sources.files import matching_paths
+from lapwise.sources.name_buckets import NameStore
 from lapwise.sources.round_index import RoundIndex
 from lapwise.sources.seasons import SeasonTables
 from lapwise.sources.store import COMPRESSED, CSV, PARQUET, FileFormat, KeyedStore, Store
@@ -16,8 +16,6 @@ from lapwise.sources.workspace import new_folder
 
 DATASETS = ("full", "light")
 
-_BY_NAME = COMPRESSED._replace(write_options={**COMPRESSED.write_options, **skipping_options("name")})
-
 
 class Warehouse:
     """The stored tables under ``out_dir``, or under a new shared folder if none is given."""
@@ -42,11 +40,13 @@ class Warehouse:
         """A table that batches update by ``key``, and search by some columns of it: by default the first."""
         return KeyedStore(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by or key[:1], key=key)
 
-    def live_totals(
-        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], cluster_by: Sequence[str] = ()
-    ) -> Store:
+    def live_totals(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> Store:
         """A table that each batch adds its own part to, without reading it. ``merge`` folds the parts."""
-        return Store(self.spark, f"{self.path}/live/{name}", schema, cluster_by=cluster_by, merge=merge)
+        return Store(self.spark, f"{self.path}/live/{name}", schema, merge=merge)
+
+    def athlete_totals(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> NameStore:
+        """Such ``live_totals`` that can be read athlete by athlete."""
+        return NameStore(self.spark, f"{self.path}/live/{name}", schema, merge=merge)
 
     def expired(self) -> list[str]:
         """The folders, of all tables, that neither the current nor the previous version of its table needs."""
@@ -100,21 +100,21 @@ class Warehouse:
 
     def combined_csv(self, dataset: str) -> Store:
         """The published combined table of the full or the light data set."""
-        return self._published(dataset, "combined", schemas.COMBINED, CSV)
+        return Store(self.spark, self._published(dataset, "combined"), schemas.COMBINED, CSV)
 
     def laptimes_csv(self, dataset: str) -> Store:
         """The published laptimes of a data set as text."""
-        return self._published(dataset, "laptimes", schemas.LAPTIMES, CSV)
+        return Store(self.spark, self._published(dataset, "laptimes"), schemas.LAPTIMES, CSV)
 
-    def laptimes_snapshot(self, dataset: str) -> Store:
-        """The published laptimes of a data set in compressed form. Its rows should come clustered by name."""
-        return self._published(dataset, "laptimes_snapshot", schemas.LAPTIMES, _BY_NAME)
+    def laptimes_snapshot(self, dataset: str) -> NameStore:
+        """The published laptimes of a data set in compressed form, which can be read athlete by athlete."""
+        return NameStore(self.spark, self._published(dataset, "laptimes_snapshot"), schemas.LAPTIMES)
 
-    def races_snapshot(self, dataset: str) -> Store:
+    def races_snapshot(self, dataset: str) -> NameStore:
         """Likewise the published combined table, up to its first lap, which is all that profiles need of it."""
-        return self._published(dataset, "races_snapshot", schemas.RACES, _BY_NAME)
+        return NameStore(self.spark, self._published(dataset, "races_snapshot"), schemas.RACES)
 
-    def _published(self, dataset: str, name: str, schema: StructType, file_format: FileFormat) -> Store:
+    def _published(self, dataset: str, name: str) -> str:
         if dataset not in DATASETS:
             raise ValueError(f"Unknown data set {dataset!r}; choose from {DATASETS}.")
-        return self.table(f"{dataset}/{name}", schema, file_format)
+        return f"{self.path}/{dataset}/{name}"

@@ -14,6 +14,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def listed_folders(rows: DataFrame) -> set[str]:
+    """The folders whose files Spark has listed for these rows."""
+    return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+
 def scanned_rows(filtered_scan: DataFrame) -> int:
     """How many rows Parquet hands to the filter above it."""
     filtered_scan.collect()

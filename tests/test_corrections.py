@@ -10,7 +10,7 @@ from lapwise.plans.corrections import apply_scrapes, athlete_ledger, corrected_p
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, values
-from tests.support.costs import scanned_rows
+from tests.support.costs import listed_folders, scanned_rows
 from tests.support.faults import stopping_at
 from tests.support.tables import JULY, frame, result, split, write_tables
 
@@ -63,9 +63,11 @@ def test_batches_cut_anywhere_and_stopped_give_the_tallies_of_a_full_run(spark,
     assert_same_rows(athlete_ledger(warehouse).read(), ledger.balance(ledger.entries(*valid)))
 
 
-def test_one_athlete_is_answered_from_a_small_share_of_the_ledger(spark, medium_dir, warehouse, out_dir):
+def test_one_athlete_is_answered_from_a_small_share_of_the_ledger(spark, medium_dir, warehouse, out_dir, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.name_buckets.BUCKET_ROWS", 20_000)
     inputs, figures = Inputs(spark, medium_dir), athlete_ledger(warehouse)
     stored = figures.append(ledger.entries(inputs.results, inputs.splits))
     name = values(stored.where("tally = 'early'").groupBy("name").count(), "count", "name")[0][1]
-    assert scanned_rows(stored.where(stored.name == name)) < stored.count() / 20
+    assert len(listed_folders(figures.read(name))) == 1 < len(listed_folders(stored))
+    assert scanned_rows(figures.read(name)) < stored.count() / 20
     assert values(corrected_profiles(spark, out_dir, name).select("name").distinct()) == [(name,)]

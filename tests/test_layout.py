@@ -1,6 +1,7 @@
 """How tables are laid out decides what a question costs, and never its answer."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lapwise.sources.clustering import BY_ROUND, PAGE_ROWS, among
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, run_sql, values
-from tests.support.costs import physical_plan, scanned_rows
+from tests.support.costs import listed_folders, physical_plan, scanned_rows
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
 from tests.support.tables import frame, read_rows, result
@@ -22,10 +23,11 @@ from tests.support.tables import frame, read_rows, result
 
 @pytest.fixture(scope="module")
 def published(spark, medium_dir, tmp_path_factory) -> str:
-    """The medium tables, published in as many files as a larger data set would have."""
+    """The medium tables, published in as many folders and files as a larger data set would have."""
     session, folder = spark.newSession(), str(tmp_path_factory.mktemp("published"))
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    datasets.publish_datasets(Inputs(session, medium_dir), Warehouse(session, folder))
+    with patch("lapwise.sources.name_buckets.BUCKET_ROWS", len(read_rows(medium_dir, "race_results")) // 3):
+        datasets.publish_datasets(Inputs(session, medium_dir), Warehouse(session, folder))
     return folder
 
 
@@ -34,9 +36,10 @@ def test_one_athlete_reads_a_small_share_of_the_published_rows(spark, published,
     everyone = job(spark, published)
     counts = values(everyone.groupBy("name").count(), "count", "name")
     total = sum(count for count, _ in counts)
-    assert len(everyone.inputFiles()) == 8
+    assert len(listed_folders(everyone)) == 4 and len(everyone.inputFiles()) >= 16
     for count, name in counts[len(counts) // 4 :: len(counts) // 3]:
         own = job(spark, published, name=name)
+        assert len(listed_folders(own)) == 1
         assert count <= scanned_rows(own) <= min(count + 2000, total / 5)
         assert len(own.collect()) == count
         # This name lies between the smallest and the largest of every file, so only Bloom filters can rule it out.
@@ -55,6 +58,25 @@ def test_one_athlete_gets_the_same_profile_from_the_snapshots_alone(spark, mediu
     assert_same_rows(dashboard.published_profiles(spark, published, name=name, **selection), expected)
 
 
+def test_odd_names_are_found_in_commits_of_different_sizes(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("lapwise.sources.name_buckets.BUCKET_ROWS", 2)
+    names = ["", "a/b=c{*}", "Žör\N{ICE SKATE}" * 2000, "Ada", "ada"]
+    store = Warehouse(spark, out_dir).races_snapshot("full")
+    assert store.read("Ada").collect() == []
+    for rows in ([], [result(9, "Ada")], [result(n, name) for n, name in enumerate([*names, None])]):
+        store.append(frame(spark, "race_results", rows))
+    assert [values(store.read(name), "result_id") for name in names] == [[(0,)], [(1,)], [(2,)], [(3,), (9,)], [(4,)]]
+    assert store.read().count() == 7 and store.read("Nobody").schema == store.read().schema == store.schema
+
+
+def test_a_name_with_most_of_the_rows_is_written_by_many_tasks(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
+    rows = session.range(60_000, numPartitions=8).selectExpr("id AS result_id", "if(id % 9 = 0, string(id), 'Ada') name")
+    stored = Warehouse(session, out_dir).races_snapshot("full").replace(rows)
+    assert max(values(stored.groupBy(F.input_file_name()).count(), "count"))[0] < 15_000
+
+
 def test_one_round_of_a_huge_league_is_read_without_the_others(spark, out_dir, monkeypatch):
     league = spark.range(60_000).selectExpr(
         "id AS result_id", "if(id % 3 = 0, string(id), 'League') AS competition", "concat('Leg', id % 500) AS round"
