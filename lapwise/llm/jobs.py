@@ -180,7 +180,8 @@ def run_report(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, the longest, and digests of all runs and of the words that are left."""
     longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period))) AS longest"
     lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
-    words = F.btrim(F.regexp_replace("collapsed", r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
+    more_than_a_blank = r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+"
+    words = F.btrim(F.regexp_replace(text_or_empty("collapsed"), more_than_a_blank, " "))
     found = periodic_runs.find_runs(docs.select("doc_id", "text"))
     return found.select("doc_id", "runs", F.expr(longest), words.alias("words")).selectExpr(
         "doc_id",

@@ -103,6 +103,11 @@ def test_neighbouring_texts_do_not_continue_each_other(spark):
     assert "Exchange" not in plan(report) and plan(report).count("ArrowEvalPython") == 1
 
 
+def test_null_and_empty_texts_are_reported_with_the_digests_of_nothing(spark):
+    report = jobs.run_report(documents(spark, [(1, None), (2, ""), (3, " \n")]))
+    assert_same_rows(report, [plain_report(doc_id, []) for doc_id in (1, 2, 3)])
+
+
 def test_job_reports_what_trying_every_period_finds(spark, small_dir):
     texts = values(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text")
     expected = [plain_report(doc_id, text.encode().split()) for doc_id, text in texts]
