@@ -15,7 +15,7 @@ WITH delivered AS (
     WITH race_results AS (
         SELECT * EXCLUDE (split_id, lap) FROM versioned WHERE split_id IS NULL
     ), race_splits AS (
-        SELECT COLUMNS('^(split_id|season|competition|event|instance_.*|gender|round|race|lap|start_pos_.*)$$')
+        SELECT COLUMNS('^(split_id|season|competition|event|instance_|gender|round|race|lap|start_pos_)')
         FROM versioned
         WHERE split_id IS NOT NULL
     )
