@@ -179,22 +179,29 @@ class Kind:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}"
-_SECRET_NAME = r"(?i:(?:access|api|auth|client)?(?:token|secret)|passw(?:or)?d|(?:access|api|secret)[_-]?key)"
-# What is assigned or quoted is a secret unless it is a call. After a bare colon it must have a digit or be a password.
-_SECRET_SIGN = r"""(?:=[ \t]*+["']?|:[ \t]*+["'])(?![A-Za-z_.]*+[(\[])|[:=][ \t]*+["']?(?=[^\s"'\d]*+\d)"""
+_KEY_NAME = r"(?i:(?:access|api|auth|client)?(?:token|secret)|(?:access|api|secret)[_-]?key)"
+_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)|pwd)"
+# What is assigned or quoted is a secret unless it is a call or stands for nothing. After a bare colon it needs a digit.
+_NO_SECRET = r"[A-Za-z_.]*+[(\[]|(?:None|null)\b"
+_ASSIGNED = rf"""["']?[ \t]*+(?:(?:=[ \t]*+["']?|:[ \t]*+["'])(?!{_NO_SECRET})|[:=][ \t]*+["']?(?=[^\s"'\d]*+\d))"""
+_LONG = r"""(?=[^\s"']{7,}[A-Za-z0-9])"""
 _SECRET_LEADS = (
-    rf"""{_SECRET_NAME}(?:["']?[ \t]*+(?:{_SECRET_SIGN})|(?<=[Dd]):[ \t]*+)""",
+    f"{_KEY_NAME}{_ASSIGNED}{_LONG}",
+    rf"{_PASSWORD_NAME}(?:{_ASSIGNED}|:[ \t]*+{_LONG})",
+    r"BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\r?\n",
     r"(?:Bearer |gh[oprsu]_|sk-|[rs]k_(?:live|test)_|xox[abprs]-|AIza)(?=[\w.-]{20})",
     r"A[KS]IA(?=[0-9A-Z]{16}\b)",
     r"""["'](?=\p{XDigit}{32})""",
 )
+# A secret reaches to its closing quote, over the lines of a key, or else to the end of its word.
+_SECRET = r"""(?<=["'])(?=[^"'\n]*?[A-Za-z0-9])[^"'\n]++(?=["']|$)|(?:(?<=\n)[A-Za-z0-9+/\r\n]*|[^\s"']*)[A-Za-z0-9]"""
 _NATIONAL_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 _ANY_PHONE = r"\(?\d(?:[ .()-]{0,2}\d){6,11}"
 _PHONE_LEADS = (rf"(?:\+?1[ .-]?)?(?={_NATIONAL_PHONE})", r"\+(?:[17]|[2-9]\d)[ .-]?")
 
 NAME = Kind("name", names.WORD, _draw_name)
 PATTERNED_KINDS = (
-    Kind("secret", r"""[^\s"']{7,}[A-Za-z0-9]""", _draw_secret, "|".join(_SECRET_LEADS), case_sensitive=True),
+    Kind("secret", _SECRET, _draw_secret, "|".join(_SECRET_LEADS), case_sensitive=True),
     Kind(
         "email",
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",

@@ -40,14 +40,14 @@ SPARE_NAMES = {
 }
 # Forms of address, by the gender that they tell.
 TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra г-жа".split(),
-    "male": "Mr Herr Herrn Monsieur Señor г-н".split(),
+    "female": "Mrs Ms Miss Lady Frau Madame Mme Mlle Señora Sra Srta Signora г-жа".split(),
+    "male": "Mr Sir Herr Herrn Monsieur Señor Sr Signor г-н".split(),
     None: "Dr Prof".split(),
 }
 # Endings of names that tell the bearer's gender; a surrogate keeps them.
 GENDERED_ENDING = "ская|ский|[оеё]ва?|ина?|[ая]|ος|ου|ης|ας|[ηα]|ov[aá]|sk[ai]|[ao]"
 # Small words inside names. They tell nobody apart, and stay.
-PARTICLES = "al bin da de del della den der di dos du el ibn la le ter van von".split()
+PARTICLES = "al ben bin bint da de del della den der di dos du el ibn la le ten ter van von y zu".split()
 # Words that tend to stand right before or after a person, and capitalised words that open a sentence but no name.
 CUES_BEFORE = ["asked", "contact", "dear", "interviewed", "met", "name:", "name is", "regards,", "sincerely,", "told"]
 CUES_AFTER = ["asked", "died", "married", "met", "replied", "said", "says", "told", "was born", "writes", "wrote"]
@@ -62,24 +62,28 @@ GIVEN = "|".join(name for listed in GIVEN_NAMES.values() for name in listed.spli
 WORD = r"(?:\p{Lu}[\p{L}\p{M}]|\p{Lo})[\p{L}\p{M}]*+"
 
 _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
-_BETWEEN = rf"(?:{_any(PARTICLES)}[ -]|\p{{Lu}}\. )*+"
+_GAP = r"\p{Zs}++"
+_BETWEEN = rf"(?:{_any(PARTICLES)}(?:{_GAP}|-)|(?:\p{{Lu}}|med|jur|phil)\.{_GAP})*+"
 _PART = r"(?:\p{L}['’])?\p{Lu}[\p{L}\p{M}]++"
 _CAPITALISED = rf"{_PART}(?:-{_PART})*+(?!\p{{N}})"
-_FURTHER = f"(?: {_BETWEEN}{_CAPITALISED})"
+_FURTHER = f"(?:{_GAP}{_BETWEEN}{_CAPITALISED})"
 _CASELESS = r"\p{Lo}[\p{Lo}\p{M}]*+"
 
-_TITLED = rf"(?:{_any(_ALL_TITLES)}\.? )++{_BETWEEN}(?:{_CAPITALISED}{_FURTHER}*+|{_CASELESS}(?: {_CASELESS})*+)"
+_TITLE = rf"(?:{_any(_ALL_TITLES)}\.?{_GAP})"
+_TITLED = f"{_TITLE}++{_BETWEEN}(?:{_CAPITALISED}{_FURTHER}*+|{_CASELESS}(?:{_GAP}{_CASELESS})*+)"
+# The listed name may be any part of a hyphenated one.
+_LISTED = rf"(?=[\p{{L}}-]*?(?<!\p{{L}})(?:{GIVEN})(?!\p{{L}})){_CAPITALISED}{_FURTHER}++"
 _UNLISTED = f"(?!{_any(_OPENERS)} ){_CAPITALISED}{_FURTHER}++"
 # A cue after a run is looked for only from the run's start, so that a very long run is read once.
 _RUN_START = rf"(?<![Tt]he )(?:(?<!\p{{Lu}}\p{{L}}{{0,20}} )|(?<={_any(_OPENERS)} ))"
 _SIGNS = (
     _TITLED,
-    f"(?:{GIVEN}){_FURTHER}++",
+    _LISTED,
     rf"{_RUN_START}{_UNLISTED}(?=(?:(?:, and|,| and) {_UNLISTED})*+ {_any(CUES_AFTER)}\b)",
     rf"(?<=\b(?i:{'|'.join(CUES_BEFORE)})\s){_UNLISTED}",
 )
 # Nearly all words fail the first test, which saves trying the signs.
-PERSON = rf"(?=[\p{{Lu}}г][\p{{L}}\p{{M}}'’-]*+\.? {_BETWEEN}(?:[\p{{Lu}}\p{{Lo}}]|\p{{L}}['’])){_any(_SIGNS)}"
+PERSON = rf"(?=[\p{{Lu}}г][\p{{L}}\p{{M}}'’-]*+\.?{_GAP}{_BETWEEN}(?:[\p{{Lu}}\p{{Lo}}]|\p{{L}}['’])){_any(_SIGNS)}"
 
 
 def words_of(people: Column) -> Column:
@@ -92,10 +96,10 @@ def genders_of(people: Column) -> Column:
 
     Outside the Latin script a name of one word is left out: it is a family name, whose own ending tells.
     """
-    first_word = rf"(?=\p{{IsLatin}}|{WORD} )({WORD})"
+    first_word = rf"(?=\p{{IsLatin}}|{WORD}{_GAP})({WORD})"
 
     def addressed_as(gender: str) -> Column:
-        pattern = rf"(?<!\p{{L}}){_any(TITLES[gender])}\.? (?:{_any(_ALL_TITLES)}\.? )*+{first_word}"
+        pattern = rf"(?<!\p{{L}}){_any(TITLES[gender])}\.?{_GAP}{_TITLE}*+{first_word}"
         found = F.regexp_extract_all(people, F.lit(pattern), 1)
         return F.transform(found, lambda word: F.struct(F.lower(word).alias("value"), F.lit(gender).alias("gender")))
 
