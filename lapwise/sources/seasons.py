@@ -96,7 +96,7 @@ class SeasonTables:
         return self._scan(table, parts).select(*self.schemas[table].names)
 
     def write(self, table: str, rows: DataFrame) -> list[Part]:
-        """Write rows for the next version, a folder per season and, if they have a ``name_bucket``, one inside for that.
+        """Write rows for the next version, a folder per season and, if they have a ``name_bucket``, one per bucket.
 
         Nobody sees them until they are published.
         """

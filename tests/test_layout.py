@@ -72,7 +72,8 @@ def test_odd_names_are_found_in_commits_of_different_sizes(spark, out_dir, monke
 def test_a_name_with_most_of_the_rows_is_written_by_many_tasks(spark, out_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
-    rows = session.range(60_000, numPartitions=8).selectExpr("id AS result_id", "if(id % 9 = 0, string(id), 'Ada') name")
+    name = "if(id % 9 = 0, string(id), 'Ada') AS name"
+    rows = session.range(60_000, numPartitions=8).selectExpr("id AS result_id", name)
     stored = Warehouse(session, out_dir).races_snapshot("full").replace(rows)
     assert max(values(stored.groupBy(F.input_file_name()).count(), "count"))[0] < 15_000
 
