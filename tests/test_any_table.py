@@ -89,3 +89,12 @@ def test_job_matches_the_statement_on_every_table(spark, small_dir):
             summary = records(pa.table(database.sql(sql.statement("column_summary"))))
             expected += [{"table_name": table, **row} for row in summary]
     assert_same_rows(profile.profile_any_table(spark, small_dir), expected)
+
+
+def test_nan_and_null_are_both_missing_but_make_different_rows(spark):
+    table = spark.createDataFrame([(nan, "NaN"), (nan, "NaN"), (None, "NaN")], "number double, text string")
+    found = TableProfile(table).columns()
+    assert values(found, "column_name", "duplicate_rows", "missing", "distinct_values") == [
+        ("number", 1, 3, 0),
+        ("text", 1, 0, 1),
+    ]
