@@ -9,7 +9,7 @@ from lapwise.operators.athletes import PROFILE_FIGURES, individual_races, profil
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.relational import lookup, union_all
 from lapwise.operators.tallies import LapTallies
-from lapwise.sources.workspace import concurrently, materialize
+from lapwise.sources.workspace import concurrently, materialize, materialize_compactly
 
 DEFAULT_DATASET = "full"
 
@@ -152,7 +152,8 @@ def answer(requests: DataFrame, results: DataFrame, tallies: LapTallies, feature
     """The ten metrics of each distinct selection, with the number of ``requests`` that made it."""
 
     def requested_charts() -> tuple[DataFrame, DataFrame]:
-        panels = materialize(_wanted_panels(resolve(requests, options(results, tallies.moves), featured)), "panels")
+        resolved = resolve(requests, options(results, tallies.moves), featured)
+        panels = materialize_compactly(_wanted_panels(resolved), "panels")
         return panels, materialize(_chart_bins(results, tallies, panels), "chart-bins")
 
     steps = [requested_charts, lambda: materialize(_figures(results, tallies), "figures")]

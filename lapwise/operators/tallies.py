@@ -10,7 +10,7 @@ from lapwise.domain import LAP_MEASURES, RACE_KEY
 from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.operators import laps
 from lapwise.operators.relational import weighted
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import materialize_compactly
 
 # The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
 EARLY_LAPS = "lap BETWEEN 2 AND 4"
@@ -97,7 +97,7 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
         .groupBy("tally", "name", *_COLUMNS)
         .agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
     )
-    counts = materialize(counts, "lap-tallies")
+    counts = materialize_compactly(counts, "lap-tallies")
     tallies = LapTallies(**{name: counts.where(F.col("tally") == number) for number, (name, _) in numbered})
     return tallies._replace(early=paced_laps(tallies.early))
 

@@ -21,7 +21,7 @@ from lapwise.sources.name_buckets import NameStore
 from lapwise.sources.store import KeyedStore
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
-from lapwise.sources.workspace import concurrently, materialize, releasing_working_tables
+from lapwise.sources.workspace import concurrently, materialize, materialize_compactly, releasing_working_tables
 
 # When the second and the third batch of the scraping history begin.
 BATCH_STARTS = (datetime(2021, 5, 1), datetime(2021, 6, 1))
@@ -89,7 +89,7 @@ def corrected_profiles(
     position_change: int = DEFAULT_CHOICES["position_change"],
 ) -> DataFrame:
     """The ten metrics of one selection from the stored figures in ``folder`` alone; without a ``name``, everyone's."""
-    figures = materialize(athlete_ledger(Warehouse(spark, folder)).read(name), "balance")
+    figures = materialize_compactly(athlete_ledger(Warehouse(spark, folder)).read(name), "balance")
     races, tallies = ledger.races_and_tallies(figures)
     return dashboard.answer_everyone(races, tallies, event=event, start_pos=start_pos, position_change=position_change)
 

@@ -12,7 +12,7 @@ from lapwise.operators.tallies import tally_laps, tally_published
 from lapwise.plans.datasets import load_dataset, publish_datasets
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
-from lapwise.sources.workspace import concurrently, materialize
+from lapwise.sources.workspace import concurrently, materialize_compactly
 
 # What a profile needs of the combined table.
 _PROFILE_COLUMNS = ("result_id", "name", "event", "start_pos", "place", "qual", "lap_1_laptime", "lap_1_position")
@@ -75,7 +75,7 @@ def published_profiles(
     by name, so one athlete costs a few pages of each table, however large it is.
     """
     races, laptimes = _published_rows(spark, folder, dataset, name)
-    races = materialize(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")
+    races = materialize_compactly(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")
     choices = {"event": event, "start_pos": start_pos, "position_change": position_change}
     answers = dashboard.answer_everyone(races, tally_published(races, laptimes), **choices)
     return answers.select(F.lit(dataset).alias("dataset"), "*")

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One profile takes more than the 100 compiled classes that Spark keeps, so every selection would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

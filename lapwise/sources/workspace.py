@@ -13,10 +13,12 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.sources.files import locate
+from lapwise.sources.files import locate, stored_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# One task gets through a working table of this size sooner than a shuffle of it is set up.
+SINGLE_TASK_BYTES = 1 << 17
 
 Result = TypeVar("Result")
 
@@ -78,6 +80,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def materialize_compactly(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize rows that may be very few, such as one athlete's. Those are one partition, which needs no shuffle."""
+    table = materialize(rows, purpose)
+    return table.coalesce(1) if stored_bytes(rows.sparkSession, _WORKING_TABLES[table]) <= SINGLE_TASK_BYTES else table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove working tables that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
