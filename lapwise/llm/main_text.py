@@ -25,7 +25,7 @@ from lapwise.llm.wrappers import Term, dump, generalise, load, page_expression,
 from lapwise.operators.relational import broadcast_if_small
 from lapwise.sources.workspace import materialize
 
-# A part that fewer of a host's pages have is no part of its template.
+# A wrapper may be as large as a hundred average pages. Only then does it forget the parts that are rarer than this.
 MIN_SHARE = 0.01
 
 _PARTS_PER_HOST = 1024
@@ -95,8 +95,9 @@ def infer_wrappers(
     """One ``wrapper`` per ``host``, inferred from all its pages. Pages without a host are left out.
 
     Layouts are aligned in a fixed order, so the result doesn't depend on how the pages are partitioned. A wrapper has
-    as many terms as its template needs. Parts that less than ``min_share`` of the pages have are not remembered; they
-    are still read with their pages, and judged by their own text. With 0 the wrapper remembers everything.
+    as many terms as its templates need, rare ones too, until it is ``1 / min_share`` times as large as an average page.
+    It then forgets its rare parts; they are still read with their pages, and judged by their own text and markup. With
+    0 the wrapper remembers everything.
     """
     hosted = pages.select(_host(url_column).alias("host"), as_unicode(html_column).alias("html")).where("host != ''")
     wrappers = _through(hosted, _layouts)

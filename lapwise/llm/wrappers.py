@@ -279,24 +279,25 @@ def page_expression(tokens: Iterable[tuple]) -> tuple[Term, list[str]]:
     return page, blocks
 
 
-def _without_rare_terms(wrapper: Term, min_share: float) -> Term:
-    if (least := min_share * wrapper.seen) > 1:
-        for term in reversed(wrapper.walk()):
+def _within_bounds(wrapper: Term, min_share: float) -> Term:
+    terms, least = wrapper.walk(), min_share * wrapper.seen
+    if sum(term.seen for term in terms) < least * len(terms):
+        for term in reversed(terms):
             term.body = [part for part in term.body if part.seen >= least and (part.body or part.label == SLOT)]
             term.known_contents = None
     return wrapper
 
 
 def template(wrappers: Iterable[Term], min_share: float) -> Term:
-    """One wrapper for some, which are used up. It lacks the terms seen in less than ``min_share`` of the pages.
+    """One wrapper for some, which are used up. It is at most ``1 / min_share`` times as large as an average page.
 
-    Those belong to single pages, not to the template. Without them a wrapper is at most ``1 / min_share`` times as
-    large as an average page, however many there are. Wrappers of about equally many pages are joined first, so that a
-    term is never judged rare by a handful of pages against very many.
+    Only pages that have next to no structure in common make it outgrow that. It then forgets the terms seen in less
+    than ``min_share`` of them, which belong to single pages and not to a template. Wrappers of about equally many pages
+    are joined first, so that a term is never judged rare by a handful of pages against very many.
     """
 
     def joined(earlier: Term, later: Term) -> Term:
-        return _without_rare_terms(generalise(earlier, later), min_share)
+        return _within_bounds(generalise(earlier, later), min_share)
 
     waiting: list[Term] = []
     for wrapper in wrappers:

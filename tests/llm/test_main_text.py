@@ -236,6 +236,11 @@ def test_very_deep_and_very_wide_pages_give_the_text_of_small_ones(layout):
     assert site_texts(*(f"<div class=m>{menu}</div>{page}" for page in pages)) == list(texts)
 
 
+def test_a_template_that_only_a_few_of_a_hosts_pages_have_is_still_learnt():
+    pages, texts = zip(*(site_page("nameless" if number % 150 else "classes", number) for number in range(1, 460)))
+    assert site_texts(*pages) == list(texts)
+
+
 def test_deep_and_irregular_pages_take_linear_time_and_bounded_room():
     started = time.process_time()
     assert site_texts("<div>x" * 20_000) == ["\n".join("x" * 20_000)]
@@ -243,8 +248,9 @@ def test_deep_and_irregular_pages_take_linear_time_and_bounded_room():
     assert len(expression(*unrelated).body) == 10_000
     assert time.process_time() - started < 10
 
-    pages = (expression(f"<h1>{n}</h1><div class={spelled(n)}>x</div>") for n in range(1000))
-    assert str(wrappers.template(pages, main_text.MIN_SHARE)) == "<h1>#text</h1>"
+    pages = [expression(f"<h1>{n}</h1><div class={spelled(n)}>x</div>") for n in range(3000)]
+    room, learnt = len(pages[0].walk()) / main_text.MIN_SHARE, wrappers.template(pages, main_text.MIN_SHARE)
+    assert len(learnt.walk()) <= room and [str(term) for term in learnt.body if not term.optional] == ["<h1>#text</h1>"]
 
 
 def test_job_returns_the_articles(spark, medium_dir):
