@@ -8,6 +8,7 @@ from lapwise.schemas import schema_of
 from lapwise.sources import workspace
 from lapwise.sources.store import CSV, KeyedStore, Store
 from tests.support.compare import values
+from tests.support.costs import physical_plan
 
 SCHEMA = schema_of("name", "lap")
 
@@ -120,6 +121,11 @@ def test_working_tables_are_released_and_nothing_else_is(spark, out_dir):
     assert not file.parent.exists() and Path(out_dir).exists()
 
 
+def test_only_a_tiny_working_table_is_gathered_into_one_task(spark):
+    tables = (workspace.materialize_compactly(spark.range(size), "numbers") for size in (100, 100_000))
+    assert ["Exchange" in physical_plan(table.groupBy("id").count()) for table in tables] == [False, True]
+
+
 def test_working_tables_go_to_the_checkpoint_folder(spark):
     table = workspace.materialize(spark.range(3), "numbers")
     assert values(table) == [(0,), (1,), (2,)]
