@@ -23,13 +23,13 @@ PAGE_ROWS = 1_000
 MAX_PUSHED_VALUES = 2_000
 
 
-def skipping_options(column: str) -> dict[str, str | int | float | bool]:
-    """Parquet write options for rows that are ``clustered`` first by ``column``."""
+def skipping_options(column: str, *further: str) -> dict[str, str | int | float | bool]:
+    """Parquet write options for rows that are ``clustered`` by these columns."""
     return {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
         "parquet.page.row.count.limit": PAGE_ROWS,
-        # Parquet leaves the filter out for a column that has a dictionary.
-        f"parquet.enable.dictionary#{column}": False,
+        # Parquet leaves the filter out for a column that has a dictionary, and reads dictionaries before any filter.
+        **{f"parquet.enable.dictionary#{each}": False for each in (column, *further)},
         f"parquet.bloom.filter.enabled#{column}": True,
         f"parquet.bloom.filter.fpp#{column}": 0.02 / MAX_PUSHED_VALUES,
         # Each row group gets the smallest of these sizes, each half the one before, that holds its values.

@@ -156,7 +156,7 @@ class Store:
         folder = f"{self.path}/{number:08d}-{action}" + (f"-{tag}" if tag else "")
         rows, options = self._on_disk(rows, number), dict(self.file_format.write_options)
         if self.cluster_by:
-            rows, options = clustered(rows, self.cluster_by), options | skipping_options(self.cluster_by[0])
+            rows, options = clustered(rows, self.cluster_by), options | skipping_options(*self.cluster_by)
         (
             rows.write.format(self.file_format.source)
             .options(**options)
