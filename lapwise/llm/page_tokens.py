@@ -116,6 +116,44 @@ def _describe(start_tag: tuple[str, str, bool]) -> tuple[str, str, str]:
     return tag, re.sub(r"\d+", "", names[0]) if names else "", role
 
 
+class _OpenElements:
+    """The elements that are open at some point of a page. The innermost ``muted`` of them hold no page text."""
+
+    def __init__(self):
+        self.stack, self.depths, self.muted = [], defaultdict(list), 0
+
+    def __contains__(self, tag: str) -> bool:
+        return bool(self.depths[tag])
+
+    def innermost(self, *tags: str) -> int:
+        """The depth of the innermost element with one of these tags, or -1."""
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=-1)
+
+    def ended_by(self, tag: str) -> int:
+        """The depth of the element that a block's start or end tag ends, or -1."""
+        if tag.startswith("/"):
+            return self.innermost(*HEADINGS) if tag[1:] in HEADINGS else self.innermost(tag[1:])
+        if tag in _IMPLIED_ENDS:
+            ended, barrier = (self.innermost(*tags) for tags in _IMPLIED_ENDS[tag])
+            if ended > barrier:
+                return ended
+        return -1 if tag == "br" else self.innermost("p")
+
+    def push(self, tag: str, is_muted: bool) -> None:
+        """Open an element. All inside a muted one are muted."""
+        self.depths[tag].append(len(self.stack))
+        self.stack.append(tag)
+        self.muted += is_muted or self.muted > 0
+
+    def close_from(self, depth: int) -> list[tuple]:
+        """End the element at this depth, if there is one, and all inside it; return the tokens that say so."""
+        ended = len(self.stack) - depth if depth >= 0 else 0
+        for _ in range(ended):
+            self.depths[self.stack.pop()].pop()
+        closings, self.muted = [(CLOSE, None)] * (ended - self.muted), max(self.muted - ended, 0)
+        return closings
+
+
 class Tokenizer:
     """Reads pages in linear time, and remembers the start tags that it has seen."""
 
@@ -129,28 +167,8 @@ class Tokenizer:
         controls are left out, and so is all that the markup declares to be furniture or hidden. A block has its
         references decoded and its white space turned into single blanks.
         """
-        parts = _MARKUP.split(html.removeprefix("\ufeff"))
-        stack, depths, muted = [], defaultdict(list), 0
+        parts, elements = _MARKUP.split(html.removeprefix("﻿")), _OpenElements()
         pieces, linked, in_link = [unescape(parts[0])], 0, False
-
-        def innermost(tags: tuple | set) -> int:
-            return max([depths[tag][-1] for tag in tags if depths[tag]], default=-1)
-
-        def close_from(depth: int) -> list[tuple]:
-            """End the element at this depth, if there is one, and all inside it."""
-            nonlocal muted
-            ended = len(stack) - depth if depth >= 0 else 0
-            for _ in range(ended):
-                depths[stack.pop()].pop()
-            closings, muted = [(CLOSE, None)] * (ended - muted), max(muted - ended, 0)
-            return closings
-
-        def push(tag: str, is_muted: bool) -> None:
-            nonlocal muted
-            depths[tag].append(len(stack))
-            stack.append(tag)
-            muted += is_muted or muted > 0
-
         for tag, markup, text in [*zip(parts[2::4], parts[3::4], parts[4::4]), ("br", "", "")]:
             tag = tag.lower() if tag else ""
             name = tag.removeprefix("/")
@@ -159,26 +177,18 @@ class Tokenizer:
             elif name in _BLOCKS or tag in _BREAKS:
                 if pieces and (block := " ".join("".join(pieces).split())):
                     yield TEXT, (block, min(linked, len(block)))
-                pieces, linked = [], 0
-
-                if tag != name:
-                    ended = innermost(HEADINGS if name in HEADINGS else (name,))
-                    in_link = False
-                elif tag in _IMPLIED_ENDS and innermost(_IMPLIED_ENDS[tag][0]) > innermost(_IMPLIED_ENDS[tag][1]):
-                    ended = innermost(_IMPLIED_ENDS[tag][0])
-                else:
-                    ended = depths["p"][-1] if depths["p"] and tag != "br" else -1
-                yield from close_from(ended)
+                pieces, linked, in_link = [], 0, in_link and tag == name
+                yield from elements.close_from(elements.ended_by(tag))
                 if tag in _BLOCKS:
-                    description = self.described[tag, markup, bool(depths["article"] or depths["main"])]
-                    push(tag, description[2] == FURNITURE)
-                    if not muted:
+                    description = self.described[tag, markup, "article" in elements or "main" in elements]
+                    elements.push(tag, description[2] == FURNITURE)
+                    if not elements.muted:
                         yield OPEN, description
             elif tag != name:
-                yield from close_from(innermost((name,)) if muted else -1)
-            elif tag and (depths[tag] or self.is_silent[tag, markup]):
+                yield from elements.close_from(elements.innermost(name)) if elements.muted else ()
+            elif tag and (tag in elements or self.is_silent[tag, markup]):
                 # Inline elements are followed only from a silent one on, to find its own end tag.
-                push(tag, is_muted=True)
-            if text and not muted:
+                elements.push(tag, is_muted=True)
+            if text and not elements.muted:
                 pieces.append(unescape(text))
                 linked += len(text) * in_link
