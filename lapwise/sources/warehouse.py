@@ -54,7 +54,15 @@ class Warehouse:
         paths = {marker.rsplit("/", 2)[0] for pattern in patterns for marker in matching_paths(self.spark, pattern)}
         # Old versions of the season tables' list are tiny, and remember which deliveries have been applied.
         stores = [Store(self.spark, path, StructType()) for path in paths if not path.endswith("/seasons/versions")]
-        return sorted(folder for table in (*stores, self.seasons, self.race_buckets) for folder in table.expired())
+        folders = [folder for table in (*stores, self.seasons, self.race_buckets) for folder in table.expired()]
+        for (forests,) in self.saved_forests.rows_of(self.saved_forests.commits()[:-2]).collect():
+            folders += matching_paths(self.spark, f"{self.path}/{forests}")
+        return sorted(folders)
+
+    @property
+    def saved_forests(self) -> Store:
+        """Which ``folder`` holds the current place forests. It is written once all of them are there."""
+        return self.table("models/place_forests", schemas.schema_of("folder"))
 
     @property
     def seasons(self) -> SeasonTables:

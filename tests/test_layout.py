@@ -182,3 +182,12 @@ def test_the_command_line_lists_what_no_version_needs(spark, out_dir, tmp_path):
         "/laptimes/00000001-replace",
     ]
     assert all(Path(path.removeprefix("file:")).exists() for path, _ in listed)
+
+
+def test_saved_forests_expire_after_one_more_version(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    for version in "abc":
+        Path(out_dir, f"models/forests-{version}").mkdir(parents=True)
+        warehouse.saved_forests.replace(spark.sql(f"SELECT 'models/forests-{version}' AS folder"))
+    expired = [path.split("/models/")[1] for path in warehouse.expired()]
+    assert expired == ["forests-a", "place_forests/00000001-replace"]
