@@ -167,7 +167,7 @@ class Tokenizer:
         controls are left out, and so is all that the markup declares to be furniture or hidden. A block has its
         references decoded and its white space turned into single blanks.
         """
-        parts, elements = _MARKUP.split(html.removeprefix("﻿")), _OpenElements()
+        parts, elements = _MARKUP.split(html.removeprefix("\ufeff")), _OpenElements()
         pieces, linked, in_link = [unescape(parts[0])], 0, False
         for tag, markup, text in [*zip(parts[2::4], parts[3::4], parts[4::4]), ("br", "", "")]:
             tag = tag.lower() if tag else ""
