@@ -9,36 +9,36 @@ are sorted, as paths of turn digests, which puts every subtree into one stretch,
 block by block. Only a prefix of a stretch's first or last path can have members elsewhere. Those nodes stay open, as
 two paths with partial totals, and the two paths of every task are peeled once more in the same way. However many
 conversations share an opening, they are cut into even stretches; and no text is ever shuffled.
+
+A very long conversation comes as a path per band of depths. The deeper bands are peeled first, all at once, and what
+they find is handed up to the ends of the paths above them. Whatever the depth, that takes one more peeling.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from hashlib import sha256
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lapwise.llm.columns import text_or_empty
+from lapwise.llm.conversation_paths import PATH_KEY, TURN_BYTES, conversation_paths, keys_and_sizes
 from lapwise.operators.relational import broadcast_if_small, lookup, union_all
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import materialize, materialize_step
 
 # A task holds the nodes of about this many turns at a time.
 BLOCK_TURNS = 50_000
-
-# A turn in a path: the digest of its role and text, then the size of its text.
-_DIGEST_BYTES, _SIZE_BYTES = 16, 4
-_TURN_BYTES = _DIGEST_BYTES + _SIZE_BYTES
+# A row holds at most this many turns of a conversation.
+BAND_TURNS = 1024
 
 _TOTALS = dict.fromkeys(["conv_id", "n_convs", "n_ends", "n_children", "n_leaves", "saved_bytes"], pa.int64())
 _NODE = {"node": pa.binary(), "parent": pa.binary(), "depth": pa.int64(), "turn_bytes": pa.int64(), **_TOTALS}
 _LINKS = {"parent_conv_id": pa.int64(), "parent_is_open": pa.bool_(), "was_open": pa.bool_()}
-_PATH = {"path": pa.binary(), "counted": pa.list_(pa.struct({"depth": pa.int64(), **_TOTALS}))}
+_COUNTED = pa.list_(pa.struct({"depth": pa.int64(), **_TOTALS}))
+_PATH = {"top": pa.binary(), "top_depth": pa.int64(), "path": pa.binary(), "counted": _COUNTED}
 # A task returns finished nodes and open paths in one table.
 _PEELED = pa.schema(_NODE | _LINKS | _PATH)
 
@@ -72,13 +72,14 @@ class _Totals:
 
 
 class _Path:
-    """A sequence of turns, with the key of each prefix and what has been ``counted`` at some of its depths."""
+    """Turns below a ``top``, with the key of each prefix and what has been ``counted`` at some depths from there."""
+
+    def __init__(self, top: bytes, top_depth: int, path: bytes, counted: list[dict]):
+        self.top, self.top_depth, self.path, self.counted = top, top_depth, path, counted
+        self.keys, self.sizes = keys_and_sizes(top, path)
 
-    def __init__(self, path: bytes, counted: list[dict]):
-        turns = [path[start : start + _TURN_BYTES] for start in range(0, len(path), _TURN_BYTES)]
-        self.path, self.counted = path, counted
-        self.keys = list(accumulate(turns, lambda key, turn: sha256(key + turn).digest()[:_DIGEST_BYTES], initial=b""))
-        self.sizes = [0, *(int.from_bytes(turn[_DIGEST_BYTES:]) for turn in turns)]
+    def row(self) -> dict:
+        return {name: getattr(self, name) for name in _PATH}
 
     def passes(self, key: bytes, depth: int) -> bool:
         return depth < len(self.keys) and self.keys[depth] == key
@@ -98,7 +99,8 @@ class _Node:
         totals.saved_bytes += (totals.n_convs - 1) * size
         for child in self.children:
             child.update(parent_conv_id=totals.conv_id, parent_is_open=False)
-        place = {"node": self.path.keys[depth], "parent": self.path.keys[depth - 1] if depth else None, "depth": depth}
+        keys, top_depth = self.path.keys, self.path.top_depth
+        place = {"node": keys[depth], "parent": keys[depth - 1] if depth else None, "depth": top_depth + depth}
         return {**place, **vars(totals), "turn_bytes": size, "parent_is_open": depth > 0, "was_open": self.was_open}
 
 
@@ -148,44 +150,62 @@ def _peel_stretch(batches: Iterable[pa.RecordBatch], block_turns: int, is_whole:
         paths = edges + block
         edges = paths[:1] + paths[1:][-1:]
         yield pa.RecordBatch.from_pylist(_peel(paths, edges), _PEELED)
-    rest = _peel(edges, []) if is_whole else [{"path": edge.path, "counted": edge.counted} for edge in edges]
+    rest = _peel(edges, []) if is_whole else [edge.row() for edge in edges]
     yield pa.RecordBatch.from_pylist(rest, _PEELED)
 
 
-def _digest(data: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(data, 256)), 1, _DIGEST_BYTES)
-
-
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with its ``path``, and the ``node`` that this leads to."""
-    role, text = text_or_empty("role"), text_or_empty("text")
-    size = F.unhex(F.lpad(F.hex(F.octet_length(text)), 2 * _SIZE_BYTES, "0"))
-    step = F.concat(_digest(F.concat_ws(":", F.octet_length(role), role, text)), size)
-    conv_id = F.col("conv_id").cast("long")
-    parts = [turns.select(conv_id, F.struct("turn", step.alias("step")).alias("turn"))]
-    if conversations is not None:
-        parts.append(conversations.select(conv_id))
-    return (
-        union_all(parts)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("turn"))["step"].alias("steps"))
-        .select(
-            "conv_id",
-            F.unhex(F.array_join(F.transform("steps", lambda turn: F.hex(turn)), "")).alias("path"),
-            F.aggregate("steps", F.lit(b""), lambda key, turn: _digest(F.concat(key, turn))).alias("node"),
-        )
+def _nodes(paths: DataFrame, block_turns: int) -> DataFrame:
+    """Peel paths that come with the totals at their ends. Every top is a node without a parent."""
+    ended = f"""array(struct(
+        length(path) DIV {TURN_BYTES} AS depth, min(conv_id) AS conv_id, count(*) AS n_convs, sum(n_ends) AS n_ends,
+        sum(n_children) AS n_children, sum(n_leaves) AS n_leaves, sum(saved_bytes) AS saved_bytes
+    )) AS counted"""
+
+    def peeled(stretches: DataFrame, is_whole: bool) -> DataFrame:
+        peel = partial(_peel_stretch, block_turns=block_turns, is_whole=is_whole)
+        in_order = stretches.sortWithinPartitions("top_depth", "top", "path")
+        return materialize(in_order.mapInArrow(peel, from_arrow_schema(_PEELED)), "trie")
+
+    distinct = paths.groupBy("path", "top", "top_depth").agg(F.expr(ended))
+    inner = peeled(distinct.repartitionByRange("top_depth", "top", "path"), is_whole=False)
+    # Two paths are left of each partition, however many conversations it had.
+    outer = peeled(inner.where("path IS NOT NULL").select(*_PATH).repartition(1), is_whole=True)
+    return inner.where("path IS NULL").unionByName(outer)
+
+
+def _totals_below(deep_nodes: DataFrame, full_paths: DataFrame, band_turns: int) -> DataFrame:
+    """Each full path's share of the totals of the node that it ends at, from the nodes of the deeper bands.
+
+    A node is credited to its smallest member, which passes through all its ancestors. The shares of the paths that end
+    at one node thus count everything below it exactly once.
+    """
+    credited = deep_nodes.selectExpr(
+        "conv_id",
+        f"(if(parent IS NULL, depth, depth - 1) DIV {band_turns} - 1) * {band_turns} AS top_depth",
+        "if(parent IS NULL, n_ends, 0) AS n_ends",
+        "if(parent IS NULL, n_children, 0) AS n_children",
+        "bigint(n_children = 0 AND n_ends > 0) AS n_leaves",
+        "(n_convs - 1) * turn_bytes AS saved_bytes",
     )
+    sums = (F.sum(name).alias(name) for name in credited.columns if name not in PATH_KEY)
+    next_band = union_all([credited, full_paths.select(*credited.columns)]).groupBy(*PATH_KEY).agg(*sums)
+    deeper = "OVER (PARTITION BY conv_id ORDER BY top_depth DESC ROWS UNBOUNDED PRECEDING)"
+    return next_band.withColumns({name: F.expr(f"sum({name}) {deeper}") for name in ("n_leaves", "saved_bytes")})
 
 
 def _with_parent_ids(nodes: DataFrame) -> DataFrame:
     """Look up ``parent_conv_id`` for the nodes that were finished before their parent was. Such parents are few."""
-    late = nodes.where("was_open").selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    late = nodes.where("was_open").selectExpr("node AS parent", "conv_id AS parent_conv_id").distinct()
     adopted = lookup(nodes.where("parent_is_open").drop("parent_conv_id"), broadcast_if_small(late, 64), ["parent"])
     return nodes.where("NOT parent_is_open").unionByName(adopted).select(*_NODE, "parent_conv_id")
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, *, block_turns: int = BLOCK_TURNS
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    *,
+    block_turns: int = BLOCK_TURNS,
+    band_turns: int = BAND_TURNS,
 ) -> PrefixTrie:
     """The trie of ``turns`` (an integer conv_id, turn, role, text): a node for each distinct sequence of first turns.
 
@@ -197,20 +217,18 @@ def prefix_trie(
 
     ``conversations`` may list further ids; those without turns end at the root. A null role or text is empty, and a
     null turn number comes first. Rows with equal numbers are all turns, repeated rows too, in the order of their
-    digests. The rows without an id are one conversation, whose id is never the smaller. Texts may be of any length; a
-    conversation is held as 20 bytes a turn. Other columns are not read. Without conversations there is no root.
+    digests. The rows without an id are one conversation, whose id is never the smaller. Texts and conversations may be
+    of any length; ``band_turns`` changes the keys of deep nodes and nothing else. Other columns are not read. Without
+    conversations there is no root.
     """
-    paths = materialize(_paths(turns, conversations), "conversation-paths")
-    ended = f"""array(struct(
-        length(path) DIV {_TURN_BYTES} AS depth, min(conv_id) AS conv_id, count(*) AS n_convs, count(*) AS n_ends,
-        0L AS n_children, 0L AS n_leaves, 0L AS saved_bytes
-    )) AS counted"""
-
-    def peeled(stretches: DataFrame, is_whole: bool) -> DataFrame:
-        peel = partial(_peel_stretch, block_turns=block_turns, is_whole=is_whole)
-        return materialize(stretches.sortWithinPartitions("path").mapInArrow(peel, from_arrow_schema(_PEELED)), "trie")
-
-    inner = peeled(paths.groupBy("path").agg(F.expr(ended)).repartitionByRange("path"), is_whole=False)
-    # Two paths are left of each partition, however many conversations it had.
-    outer = peeled(inner.where("path IS NOT NULL").select(*_PATH).repartition(1), is_whole=True)
-    return PrefixTrie(_with_parent_ids(inner.unionByName(outer)), paths.select("conv_id", "node"))
+    paths = materialize_step(partial(conversation_paths, turns, conversations, band_turns), "conversation-paths")
+    is_last = F.length("path") < band_turns * TURN_BYTES
+    nothing_below = dict.fromkeys(["n_children", "n_leaves", "saved_bytes"], F.expr("0L"))
+    paths = paths.withColumns({"n_ends": is_last.cast("long"), **nothing_below})
+    last, full, deep = paths.where(is_last), paths.where(~is_last), paths.where("top_depth > 0")
+    if not deep.isEmpty():
+        below = _totals_below(_nodes(deep, block_turns), full, band_turns)
+        paths = last.unionByName(lookup(full.drop("n_ends", *nothing_below), below, PATH_KEY, nulls_match=True))
+    # The top of a deeper band is already there as a node of the band above.
+    nodes = _with_parent_ids(_nodes(paths, block_turns)).where("parent IS NOT NULL OR depth = 0")
+    return PrefixTrie(nodes, last.select("conv_id", "node"))

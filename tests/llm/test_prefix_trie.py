@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.llm import jobs
+from lapwise.llm.conversation_paths import TURN_BYTES, conversation_paths, short_and_long
 from lapwise.llm.digests import id_list_digests
 from lapwise.llm.prefix_trie import prefix_trie
 from tests.llm.corpus import with_clashing_columns
@@ -68,7 +69,32 @@ def test_nodes_do_not_depend_on_where_stretches_and_blocks_are_cut(spark, many_p
     assert_same_rows(report, plain_trie(conversations))
 
 
-def test_odd_turns(spark):
+@pytest.mark.parametrize("band_turns", [1, 4])
+def test_nodes_do_not_depend_on_where_conversations_are_cut(spark, many_partitions, monkeypatch, band_turns):
+    chance, conversations = random.Random(band_turns), {0: []}
+    for conv_id in chance.sample(range(1, 1000), 150):
+        opening = chance.choice(list(conversations.values()))[: chance.randrange(30)]
+        conversations[conv_id] = opening + chance.choices([("user", "hi"), ("bot", "héllo")], k=chance.randrange(7))
+    monkeypatch.setitem(prefix_trie.__kwdefaults__, "band_turns", band_turns)
+    monkeypatch.setitem(prefix_trie.__kwdefaults__, "block_turns", 20)
+    listed = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
+    report = jobs.trie_report(spark.createDataFrame(turn_rows(conversations), TURNS), listed)
+    assert_same_rows(report, plain_trie(conversations))
+
+
+def test_a_conversation_with_a_third_of_the_turns_is_shared_among_rows_and_tasks(spark, many_partitions):
+    turns = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, NULL, id DIV 9) AS conv_id", "id * id AS turn", "'user' AS role", "string(id % 7) AS text"
+    )
+    short, long = short_and_long(turns, 100, ["turn"])
+    assert short.count() == 60_000 and long.where("turn = 9 * place * place").count() == 30_000
+    assert max(values(long.groupBy(F.spark_partition_id()).count(), "count"))[0] < 10_000
+    turns_per_row = conversation_paths(turns, None, 100).selectExpr(f"length(path) DIV {TURN_BYTES} AS n")
+    assert tuple(turns_per_row.selectExpr("max(n)", "sum(n)").first()) == (100, 90_000)
+
+
+@pytest.mark.parametrize("band_turns", [2, 1024])
+def test_odd_turns(spark, band_turns):
     long = "x" * 3_000_000
     rows = [
         *[(1, None, None, "a"), (1, 7, "user", None), (1, 7, "user", None)],
@@ -77,7 +103,7 @@ def test_odd_turns(spark):
         *[(4, 0, "user", long), (5, 0, "user", long)],
     ]
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS), "path", "node", "depth", "steps")
-    nodes, ends = prefix_trie(turns, spark.range(5, 7).selectExpr("int(id) AS conv_id"))
+    nodes, ends = prefix_trie(turns, spark.range(5, 7).selectExpr("int(id) AS conv_id"), band_turns=band_turns)
     assert values(nodes, "depth", "conv_id", "parent_conv_id", "n_convs", "n_ends", "n_leaves", "saved_bytes") == [
         (0, 1, None, 7, 1, 3, 3_000_001),
         (1, 1, 1, 2, 0, 1, 1),
