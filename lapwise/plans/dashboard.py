@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapwise.operators import athletes, dashboard, laps
 from lapwise.operators.dashboard import DEFAULT_CHOICES, DEFAULT_DATASET
 from lapwise.operators.relational import union_all
-from lapwise.operators.tallies import tally_laps, tally_published
+from lapwise.operators.tallies import LapTallies, tally_laps, tally_published
 from lapwise.plans.datasets import load_dataset, publish_datasets
+from lapwise.sources.name_buckets import Names
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize_compactly
@@ -54,11 +55,16 @@ def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selected_races(resolved, inputs.results, laps.laptimes(races, inputs.splits))
 
 
-def _published_rows(spark: SparkSession, folder: str, dataset: str, name: str | None) -> tuple[DataFrame, DataFrame]:
+def _published_rows(spark: SparkSession, folder: str, dataset: str, name: Names | None) -> tuple[DataFrame, DataFrame]:
     published = load_dataset(Warehouse(spark, folder), dataset, name)
     return athletes.named(published.races), athletes.named(published.laptimes)
 
 
+def _tallied(races: DataFrame, laptimes: DataFrame) -> tuple[DataFrame, LapTallies]:
+    races = materialize_compactly(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")
+    return races, tally_published(races, laptimes)
+
+
 def published_profiles(
     spark: SparkSession,
     folder: str,
@@ -71,16 +77,22 @@ def published_profiles(
     """The ten metrics of one selection, from a published data set alone.
 
     ``folder`` is the output folder of the job that published it. Without a ``name``, every athlete is answered.
-    A choice that an athlete doesn't offer falls back to its default. The 'full' and 'seasons' data sets are stored
-    by name, so one athlete costs a few pages of each table, however large it is.
+    A choice that an athlete doesn't offer falls back to its default. All data sets are stored by name, so one athlete
+    costs a few pages of each table, however large it is.
     """
-    races, laptimes = _published_rows(spark, folder, dataset, name)
-    races = materialize_compactly(athletes.individual_races(races).select(*_PROFILE_COLUMNS), "published-races")
     choices = {"event": event, "start_pos": start_pos, "position_change": position_change}
-    answers = dashboard.answer_everyone(races, tally_published(races, laptimes), **choices)
+    answers = dashboard.answer_everyone(*_tallied(*_published_rows(spark, folder, dataset, name)), **choices)
     return answers.select(F.lit(dataset).alias("dataset"), "*")
 
 
+def compare_athletes(spark: SparkSession, folder: str, names: Names, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """The profiles of some athletes side by side, such as the starters of a heat, from a published data set.
+
+    Only their own folders are read, in one scan per table. A name without an individual race gives no row.
+    """
+    return athletes.profiles(*_tallied(*_published_rows(spark, folder, dataset, names)))
+
+
 def published_races(
     spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASET, name: str | None = None
 ) -> DataFrame:

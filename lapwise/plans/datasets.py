@@ -14,7 +14,7 @@ from lapwise.operators import laps, merging, splits
 from lapwise.operators.dashboard import DEFAULT_DATASET
 from lapwise.operators.relational import union_all
 from lapwise.plans.ingest import LATER_CRAWL, ingest_pages
-from lapwise.sources.name_buckets import gathered_by_name, of_name
+from lapwise.sources.name_buckets import Names, gathered_by_name, of_name
 from lapwise.sources.store import KeyedStore, Store
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import DATASETS, Warehouse
@@ -25,7 +25,7 @@ DATASET_SETTING = "spark.lapwise.dataset"
 BY_SEASON = "seasons"
 
 _RESULT_COLUMNS = ("result_id", *RACE_KEY, *RESULT_FIELDS)
-_LIGHT_TABLES = ("light_combined", "light_laptimes")
+_LIGHT_TABLES = ("light_combined", "light_laptimes", "light_snapshot", "light_races")
 _FULL_TABLES = ("combined", "snapshot", "races")
 _FIRST_LAP = "map(1, laps[1])"
 
@@ -88,11 +88,14 @@ def _publish(
     """Replace the named tables, all from one stored join, and return them as written."""
     full = materialize(laps.with_laps(results.select(*_RESULT_COLUMNS), race_splits), "results-with-laps")
     light = full.join(featured, "name", "left_semi")
+    light_by_name = gathered_by_name(light)
     targets = {
         "combined": (warehouse.combined_csv("full"), full),
         "laptimes": (warehouse.laptimes, full),
         "snapshot": (warehouse.laptimes_snapshot("full"), gathered_by_name(full)),
         "races": (warehouse.races_snapshot("full"), gathered_by_name(full.withColumn("laps", F.expr(_FIRST_LAP)))),
+        "light_snapshot": (warehouse.laptimes_snapshot("light"), light_by_name),
+        "light_races": (warehouse.races_snapshot("light"), light_by_name),
         "light_combined": (warehouse.combined_csv("light"), light),
         "light_laptimes": (warehouse.laptimes_csv("light"), light),
     }
@@ -132,18 +135,19 @@ class Dataset(NamedTuple):
     laptimes_source: str
 
 
-def _load_seasons(warehouse: Warehouse, name: str | None) -> Dataset:
+def _load_seasons(warehouse: Warehouse, name: Names | None) -> Dataset:
     if not (versions := warehouse.seasons.versions()):
         raise FileNotFoundError(f"No season has been delivered to {warehouse.path}.")
     wide, laptimes = (warehouse.seasons.read(table, versions[-1], name=name) for table in ("combined", "laptimes"))
     return Dataset(wide.to(schemas.COMBINED), wide.to(schemas.RACES), laptimes.to(schemas.LAPTIMES), BY_SEASON)
 
 
-def load_dataset(warehouse: Warehouse, dataset: str | None = None, name: str | None = None) -> Dataset:
+def load_dataset(warehouse: Warehouse, dataset: str | None = None, name: Names | None = None) -> Dataset:
     """Load the 'full', 'light' or 'seasons' data set, by default the one that ``spark.lapwise.dataset`` names.
 
     Laptimes come from CSV if they were published as such, otherwise from the snapshot, and failing that from
-    the combined table. With a ``name`` only that athlete's rows are loaded, and of Parquet only their own folders.
+    the combined table. With a ``name``, or several, only those athletes' rows are loaded. The snapshot then comes
+    first, because only their own folders of it have to be read.
     """
     dataset = dataset or warehouse.spark.conf.get(DATASET_SETTING, DEFAULT_DATASET)
     if dataset == BY_SEASON:
@@ -153,9 +157,10 @@ def load_dataset(warehouse: Warehouse, dataset: str | None = None, name: str | N
         raise FileNotFoundError(f"The {dataset} data set has not been published in {warehouse.path}.")
     wide, narrow = of_name(combined.read(), name), warehouse.races_snapshot(dataset)
     races = narrow.read(name) if narrow.exists() else wide.to(schemas.RACES)
-    if text.exists():
+    snapshot = warehouse.laptimes_snapshot(dataset)
+    if text.exists() and (name is None or not snapshot.exists()):
         return Dataset(wide, races, of_name(text.read(), name), "csv")
-    if (snapshot := warehouse.laptimes_snapshot(dataset)).exists():
+    if snapshot.exists():
         return Dataset(wide, races, snapshot.read(name), "snapshot")
     return Dataset(wide, races, laps.laptimes_from_combined(wide), "combined")
 
@@ -203,7 +208,7 @@ def refresh_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     ingest_pages(inputs, warehouse)
     all_results, all_splits = warehouse.results.read(), warehouse.splits.read()
     written = _publish(warehouse, all_results, all_splits, inputs.featured, *_LIGHT_TABLES, *_FULL_TABLES, "laptimes")
-    del written["snapshot"], written["races"]
+    del written["snapshot"], written["races"], written["light_snapshot"], written["light_races"]
     written.update(results=all_results, splits=all_splits.withColumn("name", F.expr("string(NULL)")))
     return (
         union_all(rows.select(F.lit(dataset).alias("dataset"), "season", "name") for dataset, rows in written.items())

@@ -10,7 +10,7 @@ readers need not know which one a writer chose. Inside the folder Parquet's inde
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +30,23 @@ BUCKET_ROWS = 10_000_000
 _TASKS_PER_BUCKET = 16
 _POSSIBLE_COUNTS = [1 << bits for bits in range(32)]
 
+# One athlete, or a few, such as the starters of a heat.
+Names = str | Collection[str]
 
-def with_name_buckets(rows: DataFrame) -> DataFrame:
-    """Count the rows, and add each one's ``name_bucket`` in a table of that size."""
-    buckets = 1 << (rows.count() // BUCKET_ROWS).bit_length()
+
+def _buckets_for(rows: int) -> int:
+    return 1 << (rows // BUCKET_ROWS).bit_length()
+
+
+def with_name_buckets(rows: DataFrame, per: str | None = None) -> DataFrame:
+    """Count the rows, and add each one's ``name_bucket`` in a table of that size.
+
+    If the table has a folder ``per`` value of a column, each of those gets the buckets that its own size needs.
+    """
+    buckets = F.lit(1 if per else _buckets_for(rows.count()))
+    if per:
+        for value, count in rows.groupBy(per).count().where(f"count >= {BUCKET_ROWS}").collect():
+            buckets = F.when(F.col(per).eqNullSafe(value), _buckets_for(count)).otherwise(buckets)
     return rows.withColumn(NAME_BUCKET, buckets + F.crc32(F.coalesce("name", F.lit(""))) % buckets)
 
 
@@ -48,16 +61,20 @@ def with_bucket_column(schema: StructType) -> StructType:
     return StructType(list(schema)).add(NAME_BUCKET, "long")
 
 
-def folders_of_name(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The one subfolder that can hold a name's rows, if it is there."""
-    code = zlib.crc32(name.encode())
-    buckets = ",".join(str(count + code % count) for count in _POSSIBLE_COUNTS)
-    return matching_paths(spark, f"{folder}/{NAME_BUCKET}={{{buckets}}}")
+def _listed(name: Names) -> list[str]:
+    return [name] if isinstance(name, str) else list(name)
+
+
+def folders_of_name(spark: SparkSession, folder: str, name: Names) -> list[str]:
+    """The one subfolder that can hold a name's rows, if it is there; for several names, each such folder once."""
+    codes = [zlib.crc32(each.encode()) for each in _listed(name)]
+    buckets = ",".join({str(count + code % count) for code in codes for count in _POSSIBLE_COUNTS})
+    return matching_paths(spark, f"{folder}/{NAME_BUCKET}={{{buckets}}}") if codes else []
 
 
-def of_name(rows: DataFrame, name: str | None) -> DataFrame:
-    """The rows of one athlete; without a name, all rows."""
-    return rows if name is None else rows.where(F.col("name") == name)
+def of_name(rows: DataFrame, name: Names | None) -> DataFrame:
+    """The rows of the named athletes; without a name, all rows."""
+    return rows if name is None else rows.where(F.col("name").isin(_listed(name)))
 
 
 @dataclass
@@ -71,8 +88,8 @@ class NameStore(Store):
     file_format: FileFormat = BY_NAME
     partition_by: Sequence[str] = (NAME_BUCKET,)
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """The current rows, or those of one athlete."""
+    def read(self, name: Names | None = None) -> DataFrame:
+        """The current rows, or those of the named athletes."""
         commits = self.live()
         if name is not None:
             own = ((commit, path) for commit in commits for path in folders_of_name(self.spark, commit.path, name))

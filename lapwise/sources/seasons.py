@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from lapwise.operators.relational import no_rows
 from lapwise.schemas import schema_of
 from lapwise.sources.files import matching_paths
-from lapwise.sources.name_buckets import BY_NAME, NAME_BUCKET, folders_of_name, of_name, with_bucket_column
+from lapwise.sources.name_buckets import BY_NAME, NAME_BUCKET, Names, folders_of_name, of_name, with_bucket_column
 from lapwise.sources.store import Store
 from lapwise.sources.workspace import OwnFolders
 
@@ -80,7 +80,7 @@ class SeasonTables:
         return [Part.at(folder) for (folder,) in listed.collect()]
 
     def read(
-        self, table: str, version: int | None = None, seasons: Collection[str] | None = None, name: str | None = None
+        self, table: str, version: int | None = None, seasons: Collection[str] | None = None, name: Names | None = None
     ) -> DataFrame:
         """A table with the version that each row was ``written_by``.
 
@@ -129,7 +129,7 @@ class SeasonTables:
         stored = matching_paths(self.spark, f"{self.path}/*/written_by=*/attempt=*/{_KEY}=*")
         return [path for path in stored if Part.at(path) not in needed and Part.at(path).written_by != pending]
 
-    def _scan(self, table: str, parts: Collection[Part], name: str | None = None) -> DataFrame:
+    def _scan(self, table: str, parts: Collection[Part], name: Names | None = None) -> DataFrame:
         schema = StructType(list(self.schemas[table])).add("written_by", "integer")
         schema = schema.add("attempt", "string").add(_KEY, "string")
         folders = [f"{self.path}/{part.folder}" for part in parts if part.table == table]
