@@ -46,16 +46,22 @@ def first_file_per_round(lines: DataFrame) -> DataFrame:
     return lookup(lines, first, [*ROUND_KEY, "file_id"], "left_semi", nulls_match=True)
 
 
+def without_older_scrapes(rows: DataFrame) -> DataFrame:
+    """Of each race's results or splits all rows of the latest scrape. Nulls in the race key count as equal."""
+    latest = rows.groupBy(*RACE_KEY).agg(F.expr("max(scraped_at) AS scraped_at"))
+    return lookup(rows, latest, [*RACE_KEY, "scraped_at"], "left_semi", nulls_match=True)
+
+
+def rescraped_races(rows: DataFrame) -> DataFrame:
+    """The keys of the races that have rows of more than one scrape."""
+    races = rows.groupBy(*RACE_KEY).agg(F.expr("min(scraped_at) < max(scraped_at) AS rescraped"))
+    return races.where("rescraped").drop("rescraped")
+
+
 def latest_scrapes(rows: DataFrame, id_column: str = "result_id") -> DataFrame:
     """Of each race's results or splits only the latest scrape, and of rows repeated within that the first."""
     content = [column for column in rows.columns if column != id_column]
-    latest = rows.groupBy(*RACE_KEY).agg(F.expr("max(scraped_at) AS scraped_at"))
-    return (
-        lookup(rows, latest, [*RACE_KEY, "scraped_at"], "left_semi", nulls_match=True)
-        .groupBy(*content)
-        .agg(F.min(id_column).alias(id_column))
-        .select(*rows.columns)
-    )
+    return without_older_scrapes(rows).groupBy(*content).agg(F.min(id_column).alias(id_column)).select(*rows.columns)
 
 
 class RaceSet:
