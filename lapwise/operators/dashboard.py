@@ -109,13 +109,15 @@ def resolve(requests: DataFrame, athlete_options: DataFrame, featured: DataFrame
     )
 
 
+def figures_long(results: DataFrame, tallies: LapTallies) -> DataFrame:
+    """A row per athlete and figure, as ``metric`` and ``value``."""
+    return profiles(results, tallies).unpivot("name", PROFILE_FIGURES, "metric", "value")
+
+
 def _figures(results: DataFrame, tallies: LapTallies) -> DataFrame:
-    """A row per athlete and figure, in the shape of a chart's bins."""
-    return (
-        profiles(results, tallies)
-        .unpivot("name", PROFILE_FIGURES, "metric", "value")
-        .selectExpr("*", "'figures' AS chart", f"'{ALL_EVENTS}' AS event", "0 AS subgroup", "0 AS bin")
-    )
+    """The ``figures_long`` in the shape of a chart's bins."""
+    place = ("'figures' AS chart", f"'{ALL_EVENTS}' AS event", "0 AS subgroup", "0 AS bin")
+    return figures_long(results, tallies).selectExpr("*", *place)
 
 
 def _chart_bins(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataFrame:

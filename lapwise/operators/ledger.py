@@ -43,6 +43,11 @@ def balance(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*_KEY).agg(F.expr("sum(n) AS n")).where("n != 0")
 
 
+def difference(ledger: DataFrame, taken_out: DataFrame) -> DataFrame:
+    """The ``balance`` of some entries less that of others."""
+    return balance(union_all([ledger, taken_out.withColumn("n", -F.col("n"))]))
+
+
 def races_and_tallies(balanced: DataFrame) -> tuple[DataFrame, LapTallies]:
     """A ``balance`` in the shape that the dashboard's operators take. Ids only order ties there, and none is kept."""
     rows = balanced.selectExpr("*", "0L AS result_id", "gain IS NOT NULL AS is_pass")

@@ -15,8 +15,8 @@ from lapwise import schemas
 from lapwise.domain import RACE_KEY
 from lapwise.operators import dashboard, laps, ledger, merging
 from lapwise.operators.dashboard import DEFAULT_CHOICES
-from lapwise.operators.relational import union_all
-from lapwise.sources.clustering import BY_ROUND
+from lapwise.operators.relational import lookup, union_all
+from lapwise.sources.clustering import BY_ROUND, MAX_PUSHED_VALUES
 from lapwise.sources.name_buckets import NameStore
 from lapwise.sources.store import KeyedStore
 from lapwise.sources.tables import Inputs
@@ -32,6 +32,20 @@ def athlete_ledger(warehouse: Warehouse) -> NameStore:
     return warehouse.athlete_totals("athlete_ledger", ledger.LEDGER, ledger.balance)
 
 
+def _valid_tables(warehouse: Warehouse) -> list[KeyedStore]:
+    return [
+        warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by=BY_ROUND)
+        for name, schema in (("results", schemas.RESULTS), ("splits", schemas.SPLITS))
+    ]
+
+
+def _require_finished(warehouse: Warehouse, except_for: str | None = None) -> None:
+    """Refuse to go on while the ledger has a batch that the valid tables don't."""
+    begun = [commit.tag for commit in athlete_ledger(warehouse).commits() if commit.tag]
+    if begun and begun[-1] != except_for and not _valid_tables(warehouse)[-1].has(begun[-1]):
+        raise RuntimeError(f"Batch {begun[-1]} was stopped halfway; apply it again first.")
+
+
 def _before_and_after(table: KeyedStore, arrived: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = table.read_keys(races)
     before = materialize(before, "valid-before") if table.exists() else before
@@ -48,16 +62,10 @@ def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, b
     """
     if not batch:
         raise ValueError("A batch needs a name.")
-    figures = athlete_ledger(warehouse)
-    valid = [
-        warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by=BY_ROUND)
-        for name, schema in (("results", schemas.RESULTS), ("splits", schemas.SPLITS))
-    ]
+    figures, valid = athlete_ledger(warehouse), _valid_tables(warehouse)
     if valid[-1].has(batch):
         return
-    begun = [commit.tag for commit in figures.commits() if commit.tag]
-    if begun and begun[-1] != batch and not valid[-1].has(begun[-1]):
-        raise RuntimeError(f"Batch {begun[-1]} was stopped halfway; apply it again before {batch}.")
+    _require_finished(warehouse, except_for=batch)
 
     with releasing_working_tables():
         arrivals = [results, splits.where(laps.HAS_RACE_KEY)]
@@ -71,6 +79,45 @@ def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, b
             table.upsert(rows, tag=batch)
 
 
+def _ledger_of(figures: NameStore, athletes: DataFrame) -> DataFrame:
+    """The balance of some athletes: from their own folders if they are few enough to name, else by a join."""
+    names = [name for (name,) in athletes.take(MAX_PUSHED_VALUES + 1)]
+    if len(names) <= MAX_PUSHED_VALUES:
+        return figures.read(names)
+    return lookup(figures.read(), athletes, ["name"], "left_semi")
+
+
+def changed_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dashboard figure that the last write to the ledger changed, with its ``old_value`` and ``new_value``.
+
+    The old tallies are the current ones less that write, so no earlier version is read, and only for the athletes that
+    it mentions. An athlete who has come or gone has nulls on the other side.
+    """
+    figures = athlete_ledger(Warehouse(spark, folder))
+    last_write = figures.rows_of([commit for commit in figures.commits() if commit.level == 0][-1:])
+    touched = last_write.select("name").dropna().distinct()
+    now = materialize_compactly(_ledger_of(figures, touched), "balance")
+    before = materialize_compactly(ledger.difference(now, last_write), "balance")
+    old, new = (
+        dashboard.figures_long(*ledger.races_and_tallies(balance)).withColumnRenamed("value", column)
+        for balance, column in ((before, "old_value"), (now, "new_value"))
+    )
+    return old.join(new, ["name", "metric"], "full").where("old_value IS DISTINCT FROM new_value")
+
+
+def reconcile_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the valid tables in full, book whatever the ledger is off by, and return those entries.
+
+    There are none unless files were lost or a rule has changed, such as the limit of a plausible lap. Run it after such
+    a change and before the next batch, which would otherwise take back counts that were never added.
+    """
+    warehouse = Warehouse(spark, folder)
+    _require_finished(warehouse)
+    figures, valid = athlete_ledger(warehouse), [table.read() for table in _valid_tables(warehouse)]
+    drift = materialize(ledger.difference(ledger.entries(*valid), figures.read()), "ledger-drift")
+    return drift if drift.isEmpty() else figures.append(drift)
+
+
 def apply_corrections(spark: SparkSession, folder: str, out_dir: str, delivery: str) -> DataFrame:
     """Apply the results and splits in a folder as one named batch; return how many counts it changed per athlete."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, out_dir)
@@ -109,3 +156,17 @@ def maintain_corrected_profiles(spark: SparkSession, data_dir: str, out_dir: str
         return answers.select(F.lit(number).alias("after_batch"), "*").drop(*DEFAULT_CHOICES)
 
     return union_all(concurrently(spark, [partial(answers_after, number) for number in numbers[1:]]))
+
+
+def corrected_figure_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = BATCH_STARTS[-1]
+) -> DataFrame:
+    """Apply the rows scraped from ``since`` on as one batch, and list the athletes' figures that they changed.
+
+    If there is no ledger yet, it is first built from the rows scraped before.
+    """
+    inputs, warehouse, is_new = Inputs(spark, data_dir), Warehouse(spark, out_dir), merging.scraped_since(since)
+    if not _valid_tables(warehouse)[-1].exists():
+        apply_scrapes(warehouse, inputs.results.where(~is_new), inputs.splits.where(~is_new), "history")
+    apply_scrapes(warehouse, inputs.results.where(is_new), inputs.splits.where(is_new), f"since-{since:%Y%m%dT%H%M%S}")
+    return changed_figures(spark, warehouse.path)

@@ -6,7 +6,13 @@ import pytest
 
 from lapwise.cli import main
 from lapwise.operators import ledger, merging
-from lapwise.plans.corrections import apply_scrapes, athlete_ledger, corrected_profiles
+from lapwise.plans.corrections import (
+    apply_scrapes,
+    athlete_ledger,
+    changed_figures,
+    corrected_profiles,
+    reconcile_ledger,
+)
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, values
@@ -20,7 +26,7 @@ def warehouse(spark, out_dir):
     return Warehouse(spark, out_dir)
 
 
-def test_a_jury_correction_takes_back_laps_places_and_athletes(spark, warehouse, out_dir, tmp_path):
+def test_a_jury_correction_takes_back_laps_places_and_athletes(spark, warehouse, out_dir, tmp_path, monkeypatch):
     # Ada leads 26 laps: the first in 8 seconds, the last in 14 and all others in 9.
     times = ["8.0", *["9.0"] * 24, "14.0"]
     lines = [split(lap, lap, ("1", time), ("2", "10.0")) for lap, time in enumerate(times, 1)]
@@ -42,6 +48,14 @@ def test_a_jury_correction_takes_back_laps_places_and_athletes(spark, warehouse,
     ]
     assert values(athlete_ledger(warehouse).read().select("name").distinct()) == [("Ada",)]
 
+    # The athletes are read by name, and then as if they were too many for that.
+    for most_names in (2, 1):
+        monkeypatch.setattr("lapwise.plans.corrections.MAX_PUSHED_VALUES", most_names)
+        assert values(changed_figures(spark, out_dir).where("metric LIKE 'fastest%'")) == [
+            ("Ada", "fastest_leading", 8.96, 9.2),
+            ("Bea", "fastest_following", 10.0, None),
+        ]
+
 
 def test_batches_cut_anywhere_and_stopped_give_the_tallies_of_a_full_run(spark, rough_dir, warehouse, monkeypatch):
     monkeypatch.setattr("lapwise.sources.store.WRITES_PER_COMPACTION", 2)
@@ -56,6 +70,8 @@ def test_batches_cut_anywhere_and_stopped_give_the_tallies_of_a_full_run(spark,
         apply(1)
     with pytest.raises(RuntimeError, match="third-1 was stopped"):
         apply(2)
+    with pytest.raises(RuntimeError, match="third-1 was stopped"):
+        reconcile_ledger(spark, warehouse.path)
     for number in (1, 2, 0):
         apply(number)
 
@@ -71,3 +87,12 @@ def test_one_athlete_is_answered_from_a_small_share_of_the_ledger(spark, medium_
     assert len(listed_folders(figures.read(name))) == 1 < len(listed_folders(stored))
     assert scanned_rows(figures.read(name)) < stored.count() / 20
     assert values(corrected_profiles(spark, out_dir, name).select("name").distinct()) == [(name,)]
+
+
+def test_reconciling_books_what_a_changed_rule_makes_of_the_stored_laps(spark, warehouse, out_dir, monkeypatch):
+    lines = [split(lap, lap, ("1", time)) for lap, time in enumerate(["7.9", "9.0"], 1)]
+    apply_scrapes(warehouse, frame(spark, "race_results", [result(1)]), frame(spark, "race_splits", lines), "april")
+    monkeypatch.setattr("lapwise.operators.laps.IMPLAUSIBLE_LAPTIME", 8.0)
+    booked = reconcile_ledger(spark, out_dir)
+    assert values(booked, "tally", "laptime", "n") == [("moves", None, -1), ("speeds", 7.9, -1)]
+    assert reconcile_ledger(spark, out_dir).collect() == [] and len(athlete_ledger(warehouse).commits()) == 2
