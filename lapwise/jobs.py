@@ -26,12 +26,13 @@ from lapwise.plans import (
 from lapwise.streaming import crawl as live_crawl
 from lapwise.streaming import exports as live_exports
 from lapwise.streaming import laps as live_laps
+from lapwise.streaming import profiles as live_profiles
 
 _BATCH_MODULES = (
     *(crawl, ingest, exports, datasets, seasons, layout, quality),
     *(athletes, dashboard, corrections, field, rivals, profile, models, scoring),
 )
-_STREAMING_MODULES = (live_crawl, live_exports, live_laps)
+_STREAMING_MODULES = (live_crawl, live_exports, live_laps, live_profiles)
 
 
 def _jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapwise.schemas import INPUT_TABLES
 from lapwise.sources.store import WRITES_PER_COMPACTION
 from lapwise.sources.warehouse import Warehouse
-from lapwise.streaming import crawl, exports, laps
+from lapwise.streaming import crawl, exports, laps, profiles
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.costs import file_traffic
 from tests.support.faults import stopping_at
@@ -51,6 +51,12 @@ def test_crawl_progress(deliver, rough_dir):
     assert_same_rows(found, run_sql("stream_crawl_progress", rough_dir))
 
 
+def test_corrected_profiles(deliver, rough_dir):
+    streams = {table: shuffled_parts(read_rows(rough_dir, table), 2) for table in ("race_results", "race_splits")}
+    found, _ = deliver(profiles.stream_corrected_profiles, stopping_at("valid_splits"), **streams)
+    assert_same_rows(found, run_sql("stream_corrected_profiles", rough_dir))
+
+
 def test_round_register(deliver, rough_dir):
     results = shuffled_parts(read_rows(rough_dir, "race_results"))
     found, _ = deliver(crawl.stream_new_rounds, stopping_at("round_register"), race_results=results)
