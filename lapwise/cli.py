@@ -29,9 +29,15 @@ _FOLDER_JOBS = (
     dashboard.published_profiles,
     dashboard.published_races,
     dashboard.published_laps,
+    dashboard.compare_athletes,
     seasons.deliver_seasons,
+    seasons.replace_seasons,
+    seasons.undo_last_delivery,
+    seasons.changed_season_laps,
     corrections.apply_corrections,
     corrections.corrected_profiles,
+    corrections.changed_figures,
+    corrections.reconcile_ledger,
     layout.expired_folders,
     profile.profile_table,
     scoring.save_place_forests,
@@ -46,6 +52,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder of the input tables"},
     "--out-dir": {"required": True, "help": "the folder of the tables that the job keeps"},
     "--name": {"help": "only this athlete, written as in the results"},
+    "--names": {"nargs": "+", "required": True, "metavar": "NAME", "help": "the athletes to compare"},
     "--dataset": {"choices": (*DATASETS, datasets.BY_SEASON)},
     "--event": {"help": "the event's standard title"},
     "--start-pos": {"type": int, "help": "the start lane"},

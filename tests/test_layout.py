@@ -58,6 +58,25 @@ def test_one_athlete_gets_the_same_profile_from_the_snapshots_alone(spark, mediu
     assert_same_rows(dashboard.published_profiles(spark, published, name=name, **selection), expected)
 
 
+def test_several_athletes_read_their_own_pages_and_get_their_own_profiles(spark, medium_dir, published, tmp_path):
+    everyone = sorted(run_sql("athlete_profile", medium_dir).to_pylist(), key=lambda row: row["name"])
+    starters = everyone[:: len(everyone) // 2][:2]
+    names = [row["name"] for row in starters] * 2 + ["Nobody"]
+    own, total = (datasets.load_dataset(Warehouse(spark, published), "full", who).laptimes for who in (names, None))
+    assert len(listed_folders(own)) <= 3 and own.count() <= scanned_rows(own) < total.count() / 5
+    main(["compare_athletes", published, "--names", *names, "--save", str(tmp_path / "heat")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "heat")), starters)
+    assert datasets.load_dataset(Warehouse(spark, published), "full", []).laptimes.collect() == []
+
+
+def test_a_featured_athlete_is_read_without_the_light_text_files(spark, medium_dir, published):
+    name = read_rows(medium_dir, "featured_athletes")[0]["name"]
+    for job in (dashboard.published_races, dashboard.published_laps):
+        light = job(spark, published, "light", name)
+        assert {Path(file).suffix for file in light.inputFiles()} == {".parquet"} and not light.isEmpty()
+        assert_same_rows(light, job(spark, published, "full", name))
+
+
 def test_odd_names_are_found_in_commits_of_different_sizes(spark, out_dir, monkeypatch):
     monkeypatch.setattr("lapwise.sources.name_buckets.BUCKET_ROWS", 2)
     names = ["", "a/b=c{*}", "Žör\N{ICE SKATE}" * 2000, "Ada", "ada"]
