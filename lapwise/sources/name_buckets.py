@@ -29,6 +29,8 @@ BUCKET_ROWS = 10_000_000
 
 _TASKS_PER_BUCKET = 16
 _POSSIBLE_COUNTS = [1 << bits for bits in range(32)]
+# A pattern for more names than this costs more than sifting the list of all folders.
+_MAX_NAMES_IN_PATTERN = 16
 
 # One athlete, or a few, such as the starters of a heat.
 Names = str | Collection[str]
@@ -68,8 +70,10 @@ def _listed(name: Names) -> list[str]:
 def folders_of_name(spark: SparkSession, folder: str, name: Names) -> list[str]:
     """The one subfolder that can hold a name's rows, if it is there; for several names, each such folder once."""
     codes = [zlib.crc32(each.encode()) for each in _listed(name)]
-    buckets = ",".join({str(count + code % count) for code in codes for count in _POSSIBLE_COUNTS})
-    return matching_paths(spark, f"{folder}/{NAME_BUCKET}={{{buckets}}}") if codes else []
+    buckets = {str(count + code % count) for code in codes for count in _POSSIBLE_COUNTS}
+    pattern = f"{{{','.join(buckets)}}}" if 0 < len(codes) <= _MAX_NAMES_IN_PATTERN else "*"
+    found = matching_paths(spark, f"{folder}/{NAME_BUCKET}={pattern}")
+    return [path for path in found if path.rpartition("=")[2] in buckets]
 
 
 def of_name(rows: DataFrame, name: Names | None) -> DataFrame:
