@@ -38,6 +38,7 @@ _FOLDER_JOBS = (
     corrections.corrected_profiles,
     corrections.changed_figures,
     corrections.reconcile_ledger,
+    layout.add_to_buckets,
     layout.expired_folders,
     profile.profile_table,
     scoring.save_place_forests,

@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise import schemas
-from lapwise.operators import laps
+from lapwise.operators import laps, merging
+from lapwise.sources.buckets import RACE_TABLES
 from lapwise.sources.files import stored_bytes
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
@@ -22,6 +23,15 @@ def bucketed_laptimes(
     return tables.joined(laps.laptimes).select(*schemas.LAPTIMES.names)
 
 
+def add_to_buckets(spark: SparkSession, folder: str, out_dir: str, delivery: str) -> DataFrame:
+    """Add the results and splits in a folder to the bucketed tables, and return the laps of the races they touch."""
+    inputs, tables = Inputs(spark, folder), Warehouse(spark, out_dir).race_buckets
+    arrivals = [inputs.read_if_present(table) for table in RACE_TABLES]
+    tables.append(*arrivals, delivery)
+    touched = merging.RaceSet(*arrivals)
+    return tables.joined(lambda *sides: laps.laptimes(*map(touched.within, sides))).select(*schemas.LAPTIMES.names)
+
+
 def expired_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The folders under an output folder that neither the current version of their table nor its one backup needs.
 

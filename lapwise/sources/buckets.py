@@ -4,6 +4,9 @@ Both are bucketed and sorted by the race key, with the same number of buckets: a
 whole races. Crowded races would make one bucket, and one task, far larger than the others. They are set aside in
 plain tables, and their join is salted as usual.
 
+A later delivery is written as a further segment with the same buckets, and one scan reads a bucket's file from each
+segment. The history is thus not rewritten, and the join still needs no shuffle.
+
 A bucketed table needs an entry in the catalog. Each entry is for an external table and lasts only until Spark has
 resolved it, so the folder is all there is to keep and any session can read it.
 """
@@ -19,8 +22,9 @@ from lapwise.domain import RACE_KEY
 from lapwise.operators import laps
 from lapwise.operators.relational import broadcast_if_small, shuffle_partitions, union_all
 from lapwise.schemas import INPUT_TABLES, schema_of
+from lapwise.sources.clustering import BY_ROUND, among
 from lapwise.sources.files import matching_paths, qualified
-from lapwise.sources.store import Store
+from lapwise.sources.store import Commit, Store
 from lapwise.sources.workspace import concurrently, materialize
 
 RACE_TABLES = ("race_results", "race_splits")
@@ -37,6 +41,14 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _of_races(rows: DataFrame, races: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.selectExpr("*", laps.RACE_HASH).join(races, "race_hash", how).drop("race_hash")
+
+
+def _crowded(*tables: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(laps.crowded_races(*tables), "crowded-races"), 16)
+
+
 class RaceBuckets:
     """The bucketed results and splits inside a folder."""
 
@@ -48,59 +60,82 @@ class RaceBuckets:
         """Whether both tables have been written."""
         return self._layouts.exists()
 
-    def replace(self, results: DataFrame, splits: DataFrame, buckets: int | None = None) -> None:
+    def replace(self, results: DataFrame, splits: DataFrame, buckets: int | None = None, delivery: str = "") -> None:
         """Write a new version of both tables, a file per bucket; by default as many as a shuffle has partitions."""
-        buckets, folder = buckets or shuffle_partitions(self.spark), f"tables-{uuid4().hex}"
-        crowded = materialize(laps.crowded_races(results, splits), "crowded-races")
-        has_crowded, crowded = not crowded.isEmpty(), broadcast_if_small(crowded, 16)
-
-        def write(table: str, rows: DataFrame) -> None:
-            def those(how: str) -> DataFrame:
-                return rows.selectExpr("*", laps.RACE_HASH).join(crowded, "race_hash", how).to(INPUT_TABLES[table])
-
-            if has_crowded:
-                those("left_semi").write.parquet(f"{self.path}/{folder}/crowded_{table}")
-            writer = those("left_anti").repartition(buckets, *RACE_KEY).write.bucketBy(buckets, *RACE_KEY)
-            with _catalog_entry(self.spark) as name:
-                writer.sortBy(*RACE_KEY).saveAsTable(name, "parquet", path=self._location(folder, table))
-
-        concurrently(self.spark, [partial(write, *table) for table in zip(RACE_TABLES, (results, splits))])
-        layout = f"SELECT '{folder}' AS folder, {buckets} AS buckets, {has_crowded} AS has_crowded"
-        self._layouts.replace(self.spark.sql(layout))
+        segment = self._write(results, splits, buckets or shuffle_partitions(self.spark), _crowded(results, splits))
+        self._layouts.replace(segment, delivery)
+
+    def append(self, results: DataFrame, splits: DataFrame, delivery: str) -> None:
+        """Add a named delivery to both tables, once. Of the stored rows only the race keys are read.
+
+        A race has to lie wholly inside the buckets or wholly outside, so a delivery that makes a bucketed race crowded
+        has both tables written anew. After a stop the tables are as they were.
+        """
+        if not delivery:
+            raise ValueError("A delivery needs a name.")
+        if self._layouts.has(delivery):
+            return
+        segments, arrivals = self._segments(), (results, splits)
+        stored = [self._parts(segments, table) for table in RACE_TABLES]
+        whole = [union_all([*parts, rows]) for parts, rows in zip(stored, arrivals)]
+        in_rounds = among(BY_ROUND, union_all(rows.select(*BY_ROUND) for rows in arrivals))
+        crowded = _crowded(*(rows.where(in_rounds) for rows in whole))
+        if _of_races(union_all(parts[0] for parts in stored).where(in_rounds), crowded).isEmpty():
+            self._layouts.append(self._write(results, splits, segments[0].buckets, crowded), delivery)
+        else:
+            self.replace(*whole, segments[0].buckets, delivery)
 
     def joined(self, operator: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Apply an operator that works race by race, such as ``laps.laptimes``. Only crowded races are shuffled."""
-        layout = self._layout()
-        return union_all(map(operator, *(self._parts(layout, table) for table in RACE_TABLES)))
+        segments = self._segments()
+        return union_all(map(operator, *(self._parts(segments, table) for table in RACE_TABLES)))
 
     def read(self, table: str) -> DataFrame:
         """A whole table. Its joins keep the benefit of the buckets if no race is crowded; else see ``joined``."""
-        bucketed, *crowded = self._parts(self._layout(), table)
+        bucketed, *crowded = self._parts(self._segments(), table)
         return union_all([bucketed, *crowded]).withMetadata("race", {}) if crowded else bucketed
 
     def expired(self) -> list[str]:
-        """The folders of the versions before the previous one."""
-        old = self._layouts.rows_of(self._layouts.commits()[:-2]).collect()
-        return [path for layout in old for path in matching_paths(self.spark, f"{self.path}/{layout.folder}")]
+        """The folders of the segments that neither the current nor the previous version has."""
+        old = self._layouts.rows_of([Commit.at(path) for path in self._layouts.expired()]).collect()
+        return [path for segment in old for path in matching_paths(self.spark, f"{self.path}/{segment.folder}")]
+
+    def _write(self, results: DataFrame, splits: DataFrame, buckets: int, crowded: DataFrame) -> DataFrame:
+        """Write a segment with the ``crowded`` races set aside, and return its row for the layout."""
+        folder, has_crowded = f"tables-{uuid4().hex}", not crowded.isEmpty()
+
+        def write(table: str, rows: DataFrame) -> None:
+            rows = rows.to(INPUT_TABLES[table])
+            if has_crowded:
+                _of_races(rows, crowded).write.parquet(f"{self.path}/{folder}/crowded_{table}")
+            ordinary = _of_races(rows, crowded, "left_anti").repartition(buckets, *RACE_KEY)
+            writer = ordinary.write.bucketBy(buckets, *RACE_KEY).sortBy(*RACE_KEY)
+            with _catalog_entry(self.spark) as name:
+                writer.saveAsTable(name, "parquet", path=self._location(folder, table))
+
+        concurrently(self.spark, [partial(write, *table) for table in zip(RACE_TABLES, (results, splits))])
+        return self.spark.sql(f"SELECT '{folder}' AS folder, {buckets} AS buckets, {has_crowded} AS has_crowded")
 
-    def _layout(self) -> Row:
-        if layout := self._layouts.read().first():
-            return layout
+    def _segments(self) -> list[Row]:
+        if segments := self._layouts.read().collect():
+            return segments
         raise FileNotFoundError(f"No bucketed tables have been written to {self.path}.")
 
     def _location(self, folder: str, table: str) -> str:
         """The catalog would resolve a relative path against its own warehouse."""
         return qualified(self.spark, f"{self.path}/{folder}/{table}")
 
-    def _parts(self, layout: Row, table: str) -> list[DataFrame]:
+    def _parts(self, segments: list[Row], table: str) -> list[DataFrame]:
+        """A table's bucketed rows and, if there are crowded races, theirs."""
         key, schema = ", ".join(RACE_KEY), INPUT_TABLES[table]
-        location = self._location(layout.folder, table).replace("\\", "\\\\").replace("'", "\\'")
+        folders = ",".join(segment.folder for segment in segments)
+        location = self._location(f"{{{folders}}}", table).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {segments[0].buckets} BUCKETS LOCATION '{location}'"
             )
             parts = [laps.marked_as_bucketed(self.spark.table(name))]
-        if layout.has_crowded:
-            parts.append(self.spark.read.schema(schema).parquet(self._location(layout.folder, f"crowded_{table}")))
+        if aside := [self._location(each.folder, f"crowded_{table}") for each in segments if each.has_crowded]:
+            parts.append(self.spark.read.schema(schema).parquet(*aside))
         return parts

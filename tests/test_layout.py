@@ -18,7 +18,7 @@ from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.costs import listed_folders, physical_plan, scanned_rows
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
-from tests.support.tables import frame, read_rows, result
+from tests.support.tables import frame, read_rows, result, split
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +122,45 @@ def test_bucketed_tables_are_joined_without_a_shuffle_in_any_session(spark, roug
     assert_same_rows(athletes.athlete_profile(later, out_dir), run_sql("athlete_profile", rough_dir))
 
 
+def test_a_delivery_joins_the_buckets_without_a_rewrite_or_a_shuffle(spark, rough_dir, tables, out_dir):
+    # Nearly every race has rows in both segments.
+    inputs, buckets = Inputs(spark, rough_dir), Warehouse(spark, out_dir).race_buckets
+    buckets.replace(inputs.results.where("result_id % 2 = 0"), inputs.splits.where("split_id % 2 = 0"), buckets=3)
+    history = set(buckets.joined(laps.laptimes).inputFiles())
+    later = tables(
+        race_results=[row for row in read_rows(rough_dir, "race_results") if row["result_id"] % 2],
+        race_splits=[row for row in read_rows(rough_dir, "race_splits") if row["split_id"] % 2],
+    )
+    with stopping_at("layout"):
+        layout.add_to_buckets(spark, later, out_dir, "later")
+    for _ in range(2):
+        touched = layout.add_to_buckets(spark, later, out_dir, "later")
+
+    stored = Inputs(spark, out_dir)
+    joined = laps.laptimes(stored.results, stored.splits).drop("scraped_at")
+    assert "Exchange" not in physical_plan(joined) and history < set(joined.inputFiles())
+    assert_same_rows(joined, run_sql("extract_laptimes", rough_dir))
+    assert_same_rows(*(rows.where("result_id % 2 = 1") for rows in (touched, joined)))
+    assert_same_rows(athletes.athlete_profile(spark, out_dir), run_sql("athlete_profile", rough_dir))
+
+
+def test_a_race_that_deliveries_make_crowded_leaves_the_buckets_whole(spark, out_dir, monkeypatch):
+    def rows(result_ids: range, lap: int) -> list:
+        results = [result(n, race=1 if n else 2) for n in result_ids]
+        return [frame(spark, "race_results", results), frame(spark, "race_splits", [split(lap, lap, ("1", "9.0"))])]
+
+    monkeypatch.setattr(laps, "MAX_RACE_ROWS", 5)
+    buckets = Warehouse(spark, out_dir).race_buckets
+    buckets.replace(*rows(range(3), lap=1), buckets=2)
+    buckets.append(*rows(range(3, 8), lap=2), "crowding")
+    assert buckets.expired() == []
+    buckets.append(*rows(range(8, 9), lap=3), "further")
+    assert len(buckets.expired()) == 1
+    assert values(buckets.read("race_results").where(~F.input_file_name().contains("/crowded_")), "result_id") == [(0,)]
+    found = values(buckets.joined(laps.laptimes), "result_id", "lap")
+    assert found == [(result_id, lap) for result_id in range(1, 9) for lap in (1, 2, 3)]
+
+
 def test_empty_tables_can_be_bucketed_and_old_versions_expire(spark, tables, out_dir):
     inputs, buckets = Inputs(spark, tables()), Warehouse(spark, out_dir).race_buckets
     with pytest.raises(FileNotFoundError):
