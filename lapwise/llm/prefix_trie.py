@@ -11,7 +11,7 @@ two paths with partial totals, and the two paths of every task are peeled once m
 conversations share an opening, they are cut into even stretches; and no text is ever shuffled.
 
 A very long conversation comes as a path per band of depths. The deeper bands are peeled first, all at once, and what
-they find is handed up to the ends of the paths above them. Whatever the depth, that takes one more peeling.
+they find is handed up to the ends of the paths above them. However deep they go, bands are peeled just twice.
 """
 
 from collections import defaultdict
@@ -225,10 +225,14 @@ def prefix_trie(
     is_last = F.length("path") < band_turns * TURN_BYTES
     nothing_below = dict.fromkeys(["n_children", "n_leaves", "saved_bytes"], F.expr("0L"))
     paths = paths.withColumns({"n_ends": is_last.cast("long"), **nothing_below})
-    last, full, deep = paths.where(is_last), paths.where(~is_last), paths.where("top_depth > 0")
-    if not deep.isEmpty():
-        below = _totals_below(_nodes(deep, block_turns), full, band_turns)
-        paths = last.unionByName(lookup(full.drop("n_ends", *nothing_below), below, PATH_KEY, nulls_match=True))
+    last, full, is_deep = paths.where(is_last), paths.where(~is_last), F.col("top_depth") > 0
+    layers = [paths]
+    if not paths.where(is_deep).isEmpty():
+        below = _totals_below(_nodes(paths.where(is_deep), block_turns), full, band_turns)
+        full = lookup(full.drop("n_ends", *nothing_below), below, PATH_KEY, nulls_match=True)
+        paths = last.unionByName(materialize(full, "full-paths"))
+        # Stretches are cut by the number of paths, and a deep path has far more turns than most of the first band.
+        layers = [paths.where(~is_deep), paths.where(is_deep)]
+    nodes = _with_parent_ids(union_all(_nodes(layer, block_turns) for layer in layers))
     # The top of a deeper band is already there as a node of the band above.
-    nodes = _with_parent_ids(_nodes(paths, block_turns)).where("parent IS NOT NULL OR depth = 0")
-    return PrefixTrie(nodes, last.select("conv_id", "node"))
+    return PrefixTrie(nodes.where("parent IS NOT NULL OR depth = 0"), last.select("conv_id", "node"))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,8 @@ def test_a_conversation_with_a_third_of_the_turns_is_shared_among_rows_and_tasks
     assert max(values(long.groupBy(F.spark_partition_id()).count(), "count"))[0] < 10_000
     turns_per_row = conversation_paths(turns, None, 100).selectExpr(f"length(path) DIV {TURN_BYTES} AS n")
     assert tuple(turns_per_row.selectExpr("max(n)", "sum(n)").first()) == (100, 90_000)
+    nodes_per_task = [pq.read_metadata(file).num_rows for file in prefix_trie(turns, band_turns=100).nodes.inputFiles()]
+    assert sum(nodes_per_task) > 30_000 and max(nodes_per_task) < 10_000
 
 
 @pytest.mark.parametrize("band_turns", [2, 1024])
