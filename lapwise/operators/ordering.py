@@ -1,10 +1,11 @@
-"""Row numbers and random permutations of tables of any size. A window would put all rows into one task."""
+"""Row numbers, running totals and permutations of tables of any size. A window would put all rows into one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapwise.operators.relational import lookup
 from lapwise.sources.workspace import materialize
 
 # Spark's increasing ids hold the partition above this many bits, and the row's place in it below.
@@ -25,6 +26,28 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
+def with_totals_before(rows: DataFrame, keys: Sequence[str], order: str, **weights: Column) -> DataFrame:
+    """Add the sum of each named weight over the rows of equal ``keys`` that come earlier; ``order`` must have no ties.
+
+    The rows are cut into even ranges, so a large group is summed by many tasks. Only a range's first group can have
+    begun in an earlier one, which leaves at most one row per shuffle partition to carry over.
+    """
+
+    def before(weight: Column | str, within: Sequence[str], along: str) -> Column:
+        return F.sum(weight).over(Window.partitionBy(*within).orderBy(along).rowsBetween(Window.unboundedPreceding, -1))
+
+    piece, carries = ["_range", *keys], {f"_carried_{name}": weight for name, weight in weights.items()}
+    ranged = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.withColumns({name: before(weight, piece, order) for name, weight in weights.items()})
+    ranged = materialize(ranged, "running-totals")
+
+    sizes = ranged.groupBy(*piece).agg(*(F.sum(weight).alias(carry) for carry, weight in carries.items()))
+    carried = sizes.withColumns({carry: before(carry, keys, "_range") for carry in carries})
+    joined = lookup(ranged, F.broadcast(carried.dropna("all", subset=list(carries))), piece, "left", nulls_match=True)
+    totals = ((F.zeroifnull(name) + F.zeroifnull(carry)).alias(name) for name, carry in zip(weights, carries))
+    return joined.select(*rows.columns, *totals)
+
+
 def with_shuffled(rows: DataFrame, id_column: str, values: Column, seed: int = 0) -> DataFrame:
     """Add the array ``shuffled``: each element of ``values``, dealt out again among all rows on its own.
 

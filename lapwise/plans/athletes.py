@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.operators import athletes, charts, finishes, laps
+from lapwise.operators import athletes, charts, finishes, laps, trends
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.merging import RaceSet
 from lapwise.operators.tallies import tally_laps
@@ -30,6 +30,12 @@ def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.against_field(Inputs(spark, data_dir).results, athlete_profile(spark, data_dir))
 
 
+def athlete_form_trends(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Whether each athlete has become faster or slower over the seasons in each event, by a test on ranks."""
+    results, splits = _stores(spark, data_dir, name)
+    return trends.form_trends(laps.laptimes(athletes.individual_races(results), splits))
+
+
 def athlete_trend_report(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Ten-bin histograms of each athlete's starts, passing laps and advancing places, per event."""
     results, splits = _stores(spark, data_dir, name)

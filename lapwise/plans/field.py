@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.operators import field, laps
+from lapwise.functions.events import is_individual
+from lapwise.operators import field, laps, trends
 from lapwise.sources.tables import Inputs
 
 
@@ -24,6 +25,12 @@ def winner_position_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return field.winning_patterns(laps.lap_series(inputs.results, inputs.splits))
 
 
+def lap_order_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early races are decided: the rank correlation of each lap's positions with the finishing places."""
+    inputs = Inputs(spark, data_dir)
+    return trends.order_agreement(laps.lap_cells(inputs.results.where(is_individual()), inputs.splits))
+
+
 def season_pace_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap speed and passing per event, gender and season, beside the season before."""
     inputs = Inputs(spark, data_dir)
