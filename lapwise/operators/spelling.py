@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import remove_white_space
-from lapwise.operators.relational import TILE, in_tiles, union_all
+from lapwise.operators.relational import TILE, in_tiles, lookup, union_all
 from lapwise.sources.workspace import materialize
 
 MAX_DISTANCE = 3
@@ -63,13 +63,25 @@ def _grams(unknown: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _nearest(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
-    """Per unknown form with a known one within reach: the least ``distance``, and the texts that have it."""
+def _by_form(texts: DataFrame) -> DataFrame:
+    """Per kind and form, its first text as the ``suggestion`` and the number of its ``spellings``."""
+    return texts.groupBy("kind", "form").agg(F.expr("min(text) AS suggestion"), F.expr("count(*) AS spellings"))
+
+
+def _within(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """Each unknown form with each known one within reach and their ``distance``, once per chunk that they share."""
     grams, chunks = in_tiles(_grams(unknown, edits), _chunks(known, edits), "signature", _TILE_TEXTS, _TILE_TEXTS)
     return (
         grams.join(chunks.hint("merge"), ["signature", *TILE])
         .withColumn("distance", F.levenshtein("form", "known_form", edits))
         .where("if(kind = known_kind, distance, -1) >= 0")
+    )
+
+
+def _nearest(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """Per unknown form with a known one within reach: the least ``distance``, and the texts that have it."""
+    return (
+        _within(unknown, known, edits)
         .select("kind", "form", "distance", "suggestion", "spellings")
         .distinct()
         .groupBy("kind", "form", "distance")
@@ -91,8 +103,7 @@ def nearest_spellings(unknown: DataFrame, known: DataFrame, max_distance: int =
         return texts.select("kind", "text").dropna().distinct().withColumn("form", comparable(F.col("text")))
 
     key, asked = ["kind", "form"], materialize(with_forms(unknown), "unknown-texts")
-    offered = with_forms(known).groupBy(*key).agg(F.expr("min(text) AS suggestion"), F.expr("count(*) AS spellings"))
-    offered = materialize(offered, "known-texts")
+    offered = materialize(_by_form(with_forms(known)), "known-texts")
 
     pending, found = asked.select(*key).distinct(), []
     for edits in range(min(1, max_distance), max_distance + 1):
@@ -105,3 +116,19 @@ def nearest_spellings(unknown: DataFrame, known: DataFrame, max_distance: int =
         "nearest.distance",
         "coalesce(nearest.candidates, 0) AS candidates",
     )
+
+
+def spelling_links(texts: DataFrame, max_distance: int, letters_per_edit: int) -> DataFrame:
+    """Links from ``source`` to ``target`` that connect each ``text`` with those of its ``kind`` whose ``form`` is near.
+
+    Forms are near within ``max_distance`` edits, but at most one for every ``letters_per_edit`` of the shorter: two
+    edits turn one short name into another. Texts of one form are linked to the first of them, and only that one is
+    linked to other forms. A text may have several kinds. Rows with a null are left out.
+    """
+    texts = materialize(texts.select("kind", "text", "form").dropna().distinct(), "spelt-texts")
+    forms = materialize(_by_form(texts), "forms")
+    near = _within(forms.select("kind", "form"), forms, max_distance).where(
+        f"form < known_form AND distance * {letters_per_edit} <= least(length(form), length(known_form))"
+    )
+    sources = texts.unionByName(near.selectExpr("kind", "form", "suggestion AS text"))
+    return lookup(sources, forms, ["kind", "form"]).selectExpr("text AS source", "suggestion AS target")

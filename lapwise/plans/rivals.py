@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.operators import rivals
+from lapwise.operators import name_variants, rivals
 from lapwise.operators.athletes import TIME_FIGURES
 from lapwise.operators.neighbours import nearest_neighbours
 from lapwise.plans.athletes import athlete_vs_field
@@ -27,6 +27,13 @@ def athlete_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivals.identity_groups(Inputs(spark, data_dir).results)
 
 
+def athlete_spelling_groups(
+    spark: SparkSession, data_dir: str, max_distance: int = name_variants.MAX_EDITS
+) -> DataFrame:
+    """The names that differ only by word order, case or a slip of the pen, each with its usual spelling."""
+    return name_variants.spelling_groups(Inputs(spark, data_dir).results, max_distance)
+
+
 def similar_athletes(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """For each athlete the five of the same gender who rank closest in start time, top speeds and early pace."""
     shares = F.sort_array(F.collect_list(F.struct("metric", "share_faster")))["share_faster"]
