@@ -45,6 +45,12 @@ def all_intervals(steps: int) -> list[Interval]:
     return list(combinations(range(steps), 2))
 
 
+def race_phases(laps: int) -> dict[str, Interval]:
+    """The steps of the start lane and of each third of a race of three laps or more; later thirds are never shorter."""
+    thirds = enumerate(("opening", "middle", "closing"))
+    return {"lane": (0, 0)} | {phase: (third * laps // 3 + 1, (third + 1) * laps // 3) for third, phase in thirds}
+
+
 def random_intervals(steps: int, count: int, seed: int = SEED) -> list[Interval]:
     """A repeatable draw of ``count`` different intervals, or all of them if there are fewer."""
     intervals = all_intervals(steps)

@@ -130,6 +130,24 @@ def place_forests_all_seasons(spark: SparkSession, data_dir: str, out_dir: str |
     return predictions
 
 
+def race_phase_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which part of a race decides each event: the accuracy lost on held-out races when that whole part is shuffled.
+
+    Shuffling one lap understates it, because the laps beside it tell nearly the same. The forests are those of
+    ``place_forests_all_seasons``.
+    """
+    rows = marked_history(Inputs(spark, data_dir))
+
+    def losses(event: str) -> DataFrame:
+        races, phases = rows.where(F.col("event") == event), features.race_phases(EVENT_LAPS[event])
+        found = forests.stretch_importances(forests.fit_forest(races, F.col("series")), races, list(phases.values()))
+        listed = zip(("phase", "first_step", "last_step"), (phases, *zip(*phases.values())))
+        about = (F.get(F.lit(list(entries)), "stretch").alias(column) for column, entries in listed)
+        return materialize(found.select(F.lit(event).alias("event"), *about, *found.columns[1:]), "phase-losses")
+
+    return union_all(concurrently(spark, [partial(losses, event) for event in INDIVIDUAL_EVENTS]))
+
+
 def midrace_win_probability(spark: SparkSession, data_dir: str, event: str = "1000m") -> DataFrame:
     """Each athlete's chance of winning after every lap but the last, given the positions so far."""
     inputs = Inputs(spark, data_dir)
