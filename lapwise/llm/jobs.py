@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapwise.llm import (
     bpe,
     chunk_dedup,
+    conversation_overlap,
     licenses,
     main_text,
     near_dedup,
@@ -19,6 +20,7 @@ from lapwise.llm import (
     periodic_runs,
     prefix_trie,
     quality,
+    quality_assessment,
     quality_model,
     sharding,
     surrogates,
@@ -176,6 +178,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ``quality_scores`` agree with the labels that the model has not seen."""
+    scored = materialize(quality_scores(spark, data_dir).where("held_out"), "held-out-scores")
+    curve = quality_assessment.threshold_curve(scored, read_table(spark, data_dir, "labels"))
+    return quality_assessment.assessment(curve, GOOD_SCORE)
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, the longest, and digests of all runs and of the words that are left."""
     longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period))) AS longest"
@@ -213,3 +222,9 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``trie_report`` of all conversations."""
     return trie_report(read_table(spark, data_dir, "conversations"))
+
+
+def conversation_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every conversation, whether another contains it and how many of its turns are new."""
+    trie = prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"))
+    return conversation_overlap.conversation_overlaps(trie)
