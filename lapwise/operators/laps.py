@@ -272,6 +272,14 @@ def laptimes_from_combined(combined: DataFrame) -> DataFrame:
     return plausible(lengthen(with_columns_once(combined, laps=laps).drop(*LAP_COLUMNS)))
 
 
+def _with_race_row(results: DataFrame, races: DataFrame, how: str) -> DataFrame:
+    """Results with their ``lane_index`` and their race's row of an aggregate over the splits."""
+    results, races = results.selectExpr("*", _LANE_INDEX), races.drop("race_hash").hint("merge")
+    if _in_buckets(results, races):
+        return results.join(races, list(RACE_KEY), how)
+    return lookup(results, races, RACE_KEY, how)
+
+
 def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
     """Every result with the ``laptime`` and ``lap_end_position`` of its lap 1, null if unknown.
 
@@ -283,8 +291,7 @@ def first_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
         .groupBy(*HASHED_RACE_KEY)
         .agg(F.expr("if(min(lap) < max(lap), min_by(line, line.split_id), NULL) AS line"))
     )
-    joined = lookup(results.selectExpr("*", _LANE_INDEX), races.drop("race_hash").hint("merge"), RACE_KEY, "left")
-    texts = joined.selectExpr(
+    texts = _with_race_row(results, races, "left").selectExpr(
         *results.columns, "line.position[lane_index] AS position_text", "line.lap_time[lane_index] AS lap_text"
     )
     typed = with_typed_cells(texts).drop("position_text", "lap_text")
@@ -304,7 +311,7 @@ def last_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
         )
         .where("first_lap < last_lap")
     )
-    joined = lookup(results.selectExpr("*", _LANE_INDEX), races.drop("race_hash").hint("merge"), RACE_KEY)
+    joined = _with_race_row(results, races, "inner")
     return joined.selectExpr(*results.columns, "last_lap", "line.elapsed_time[lane_index] AS elapsed_text")
 
 

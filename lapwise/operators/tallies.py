@@ -104,7 +104,11 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
 
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The tallies from one join of results and splits. Those not ``wanted`` are empty."""
-    skated = laps.skated_laps(results, splits)
+    return tally_skated(laps.skated_laps(results, splits), wanted)
+
+
+def tally_skated(skated: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
+    """The same from the rows of ``laps.skated_laps``."""
     return _tally(skated.withColumns({"is_start": F.col("lap") == 1, "is_timed": laps.is_plausible()}), wanted)
 
 

@@ -1,28 +1,38 @@
 """Figures and charts for every athlete, or with ``name`` for just one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwise.functions.events import is_individual
 from lapwise.operators import athletes, charts, finishes, laps, trends
 from lapwise.operators.histograms import discrete_histogram, histogram
 from lapwise.operators.merging import RaceSet
-from lapwise.operators.tallies import tally_laps
+from lapwise.operators.tallies import tally_skated
+from lapwise.sources.buckets import RaceOperator
+from lapwise.sources.name_buckets import of_name
 from lapwise.sources.tables import Inputs
 
 
-def _stores(spark: SparkSession, data_dir: str, name: str | None) -> tuple[DataFrame, DataFrame]:
-    """The results and the splits: all of them, or only one athlete's results and the splits of their races."""
-    inputs = Inputs(spark, data_dir)
-    if name is None:
-        return inputs.results, inputs.splits
-    results = inputs.results.where(F.col("name") == name)
-    return results, RaceSet(results).within(inputs.splits)
+def _results(spark: SparkSession, data_dir: str, name: str | None) -> DataFrame:
+    return of_name(Inputs(spark, data_dir).results, name)
+
+
+def _joined(
+    operator: RaceOperator, spark: SparkSession, data_dir: str, name: str | None, only: Column | None = None
+) -> DataFrame:
+    """``Inputs.by_race`` for everyone, or for only one athlete's results and the splits of their races."""
+
+    def for_one(results: DataFrame, splits: DataFrame) -> DataFrame:
+        own = of_name(results, name)
+        return operator(own, RaceSet(own).within(splits))
+
+    return Inputs(spark, data_dir).by_race(operator if name is None else for_one, only)
 
 
 def athlete_profile(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's start speed, top speed leading and following, early pace and pace instigation."""
-    results, splits = _stores(spark, data_dir, name)
-    return athletes.profiles(results, tally_laps(results, splits, ["starts", "speeds", "early"]))
+    skated = _joined(laps.skated_laps, spark, data_dir, name)
+    return athletes.profiles(_results(spark, data_dir, name), tally_skated(skated, ["starts", "speeds", "early"]))
 
 
 def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +42,13 @@ def athlete_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_form_trends(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Whether each athlete has become faster or slower over the seasons in each event, by a test on ranks."""
-    results, splits = _stores(spark, data_dir, name)
-    return trends.form_trends(laps.laptimes(athletes.individual_races(results), splits))
+    return trends.form_trends(athletes.named(_joined(laps.laptimes, spark, data_dir, name, is_individual())))
 
 
 def athlete_trend_report(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Ten-bin histograms of each athlete's starts, passing laps and advancing places, per event."""
-    results, splits = _stores(spark, data_dir, name)
-    races = athletes.individual_races(results)
-    tallies = tally_laps(races, splits, ["starts", "moves"])
+    races = athletes.individual_races(_results(spark, data_dir, name))
+    tallies = tally_skated(_joined(laps.skated_laps, spark, data_dir, name, is_individual()), ["starts", "moves"])
     return charts.trend_report(races, tallies.starts, tallies.moves)
 
 
@@ -51,52 +59,55 @@ def races_per_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_season_bests(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's best finish time per event and season, and how their personal best came down."""
-    results, _ = _stores(spark, data_dir, name)
+    results = _results(spark, data_dir, name)
     return finishes.season_bests(results)
 
 
 def fastest_laps_top25(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's 25 fastest laps in the lead and 25 fastest in the pack, and where they were skated."""
-    fastest = athletes.fastest_laps(laps.laptimes(*_stores(spark, data_dir, name)))
+    fastest = athletes.fastest_laps(_joined(laps.laptimes, spark, data_dir, name))
     return fastest.select("name", "role", "lap_rank", "laptime", "result_id", "lap", "season", "competition", "event")
 
 
 def pace_instigation_1500m(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """By how much each athlete lifts the pace when taking the lead early in a 1500m race."""
-    results, splits = (rows.where("event = '1500m'") for rows in _stores(spark, data_dir, name))
-    pace = athletes.early_pace(laps.laptimes(results, splits))
+
+    def laps_of_1500m(*tables: DataFrame) -> DataFrame:
+        return laps.laptimes(*(rows.where("event = '1500m'") for rows in tables))
+
+    pace = athletes.early_pace(_joined(laps_of_1500m, spark, data_dir, name))
     return pace.select("name", "passes", "matched", "speed_up")
 
 
 def robust_start_times(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Each athlete's mean 500m start time once falls and timing faults are set aside."""
-    return athletes.robust_start_speeds(laps.first_laps(*_stores(spark, data_dir, name)))
+    return athletes.robust_start_speeds(_joined(laps.first_laps, spark, data_dir, name))
 
 
 def first_lap_position_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """How likely each athlete is to hold each position after lap 1, per event and overall."""
-    values = charts.first_lap_positions(laps.first_laps(*_stores(spark, data_dir, name)))
+    values = charts.first_lap_positions(_joined(laps.first_laps, spark, data_dir, name))
     return discrete_histogram(charts.with_all_events(values), ["name", "event"])
 
 
 def half_lap_500m_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The distribution of each athlete's 500m start times."""
-    return histogram(charts.half_lap_times(laps.first_laps(*_stores(spark, data_dir, name))), ["name"])
+    return histogram(charts.half_lap_times(_joined(laps.first_laps, spark, data_dir, name)), ["name"])
 
 
 def start_performance_500m(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The distribution of each athlete's position after the 500m start, per start lane."""
-    values = charts.positions_by_lane(laps.first_laps(*_stores(spark, data_dir, name)))
+    values = charts.positions_by_lane(_joined(laps.first_laps, spark, data_dir, name))
     return histogram(values, ["name", "subgroup"]).withColumnRenamed("subgroup", "start_pos")
 
 
 def likely_lap_to_pass(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """On which laps each athlete gains or loses so many positions. 'All' covers relays and long races too."""
-    values = charts.with_all_events(charts.passing_laps(laps.laptimes(*_stores(spark, data_dir, name))))
+    values = charts.with_all_events(charts.passing_laps(_joined(laps.laptimes, spark, data_dir, name)))
     return histogram(values, ["name", "event", "subgroup"]).withColumnRenamed("subgroup", "position_change")
 
 
 def advancing_place_hist(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Whether each athlete races for first place or settles for going through, per event and overall."""
-    results, _ = _stores(spark, data_dir, name)
+    results = _results(spark, data_dir, name)
     return histogram(charts.with_all_events(charts.advancing_places(results)), ["name", "event"])

@@ -2,14 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwise.functions.events import is_individual
 from lapwise.operators import athletes, dashboard, laps
 from lapwise.operators.dashboard import DEFAULT_CHOICES, DEFAULT_DATASET
 from lapwise.operators.relational import union_all
-from lapwise.operators.tallies import LapTallies, tally_laps, tally_published
+from lapwise.operators.tallies import LapTallies, tally_published, tally_skated
 from lapwise.plans.datasets import load_dataset, publish_datasets
+from lapwise.sources.buckets import RaceOperator
 from lapwise.sources.name_buckets import Names
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
@@ -25,18 +27,23 @@ STANDARD_SELECTIONS = (
 )
 
 
+def _of_requested(inputs: Inputs, operator: RaceOperator, only: Column | None = None) -> DataFrame:
+    """``Inputs.by_race`` for the athletes whom some request names."""
+    return inputs.by_race(lambda rows, splits: operator(dashboard.of_athletes(rows, inputs.requests), splits), only)
+
+
 def athlete_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, start lanes and position changes that can be chosen for each athlete."""
     inputs = Inputs(spark, data_dir)
     results = athletes.named(inputs.results)
-    return dashboard.choice_lists(dashboard.options(results, laps.laptimes(results, inputs.splits)))
+    return dashboard.choice_lists(dashboard.options(results, inputs.by_race(laps.laptimes, F.isnotnull("name"))))
 
 
 def resolve_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with defaults in place of the choices that its athlete doesn't offer."""
     inputs = Inputs(spark, data_dir)
     results = dashboard.of_athletes(inputs.results, inputs.requests)
-    options = dashboard.options(results, laps.laptimes(results, inputs.splits))
+    options = dashboard.options(results, _of_requested(inputs, laps.laptimes))
     return dashboard.resolve(inputs.requests, options, inputs.featured)
 
 
@@ -44,15 +51,15 @@ def answer_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five figures and five charts for every selection that was requested."""
     inputs = Inputs(spark, data_dir)
     results = dashboard.of_athletes(inputs.results, inputs.requests)
-    return dashboard.answer(inputs.requests, results, tally_laps(results, inputs.splits), inputs.featured)
+    tallies = tally_skated(_of_requested(inputs, laps.skated_laps))
+    return dashboard.answer(inputs.requests, results, tallies, inputs.featured)
 
 
 def requested_athlete_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races and lap times behind every requested athlete and event."""
     inputs = Inputs(spark, data_dir)
-    races = dashboard.of_athletes(athletes.individual_races(inputs.results), inputs.requests)
     resolved = dashboard.resolve(inputs.requests, dashboard.options(inputs.results), inputs.featured)
-    return dashboard.selected_races(resolved, inputs.results, laps.laptimes(races, inputs.splits))
+    return dashboard.selected_races(resolved, inputs.results, _of_requested(inputs, laps.laptimes, is_individual()))
 
 
 def _published_rows(spark: SparkSession, folder: str, dataset: str, name: Names | None) -> tuple[DataFrame, DataFrame]:

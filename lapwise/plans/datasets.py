@@ -37,8 +37,7 @@ def lap_splits_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_lap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's own position and times, lap by lap, before any lap is judged."""
-    inputs = Inputs(spark, data_dir)
-    return laps.lap_cells(inputs.results, inputs.splits).select(
+    return Inputs(spark, data_dir).by_race(laps.lap_cells).select(
         "result_id", "lap", "split_id", "name", "event", "gender", "lap_position", "laptime", "elapsed_text"
     )
 
@@ -46,13 +45,12 @@ def athlete_lap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_results_with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main data set: one wide row per result with its position and times on each of 45 laps."""
     inputs = Inputs(spark, data_dir)
-    return laps.combine(inputs.results.select(*_RESULT_COLUMNS), inputs.splits)
+    return inputs.by_race(lambda results, lines: laps.combine(results.select(*_RESULT_COLUMNS), lines))
 
 
 def extract_laptimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a new version of the lap data set; the one before stays readable."""
-    inputs = Inputs(spark, data_dir)
-    return Warehouse(spark, out_dir).laptimes.replace(laps.laptimes(inputs.results, inputs.splits))
+    return Warehouse(spark, out_dir).laptimes.replace(Inputs(spark, data_dir).by_race(laps.laptimes))
 
 
 def update_laptimes(

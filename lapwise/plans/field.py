@@ -9,41 +9,34 @@ from lapwise.sources.tables import Inputs
 
 def start_lane_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each start lane is worth after the first lap and at the finish."""
-    inputs = Inputs(spark, data_dir)
-    return field.lane_advantage(laps.first_laps(inputs.results, inputs.splits))
+    return field.lane_advantage(Inputs(spark, data_dir).by_race(laps.first_laps))
 
 
 def winner_pass_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap on which winners take the lead for the last time, per event."""
-    inputs = Inputs(spark, data_dir)
-    return field.deciding_laps(laps.laptimes(inputs.results.where(field.is_win()), inputs.splits))
+    return field.deciding_laps(Inputs(spark, data_dir).by_race(laps.laptimes, field.is_win()))
 
 
 def winner_position_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths through the pack that lead to wins, with their success rates."""
-    inputs = Inputs(spark, data_dir)
-    return field.winning_patterns(laps.lap_series(inputs.results, inputs.splits))
+    return field.winning_patterns(Inputs(spark, data_dir).by_race(laps.lap_series))
 
 
 def lap_order_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early races are decided: the rank correlation of each lap's positions with the finishing places."""
-    inputs = Inputs(spark, data_dir)
-    return trends.order_agreement(laps.lap_cells(inputs.results.where(is_individual()), inputs.splits))
+    return trends.order_agreement(Inputs(spark, data_dir).by_race(laps.lap_cells, is_individual()))
 
 
 def season_pace_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap speed and passing per event, gender and season, beside the season before."""
-    inputs = Inputs(spark, data_dir)
-    return field.season_trends(laps.laptimes(inputs.results, inputs.splits))
+    return field.season_trends(Inputs(spark, data_dir).by_race(laps.laptimes))
 
 
 def approx_laptime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap time bands per event, gender and lap, for calling any lap fast or slow."""
-    inputs = Inputs(spark, data_dir)
-    return field.laptime_bands(laps.laptimes(inputs.results, inputs.splits))
+    return field.laptime_bands(Inputs(spark, data_dir).by_race(laps.laptimes))
 
 
 def laptime_deviation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed lap judged by three standard deviations and by the fixed limit, side by side."""
-    inputs = Inputs(spark, data_dir)
-    return field.deviation_verdicts(laps.skated_laps(inputs.results, inputs.splits))
+    return field.deviation_verdicts(Inputs(spark, data_dir).by_race(laps.skated_laps))

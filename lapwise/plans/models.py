@@ -45,7 +45,7 @@ class Cohort(NamedTuple):
 def model_features(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
     """The training table: each result's lane and positions as one series, and its place as the label."""
     inputs = Inputs(spark, data_dir)
-    series = laps.lap_series(cohort.within(inputs.results), cohort.within(inputs.splits))
+    series = inputs.by_race(lambda *tables: laps.lap_series(*map(cohort.within, tables)))
     return features.labelled_series(series).select("result_id", "series", "place")
 
 
@@ -109,7 +109,7 @@ def series_forest_importances(spark: SparkSession, data_dir: str, cohort: Cohort
 
 def marked_history(inputs: Inputs) -> DataFrame:
     """The labelled series of all individual races, a fifth of the races marked ``is_test``."""
-    rows = features.with_holdout(features.labelled_series(laps.lap_series(inputs.results, inputs.splits)), RACE_KEY)
+    rows = features.with_holdout(features.labelled_series(inputs.by_race(laps.lap_series)), RACE_KEY)
     return materialize(rows.select("result_id", "event", "place", "is_test", "series"), "history")
 
 
@@ -150,9 +150,8 @@ def race_phase_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def midrace_win_probability(spark: SparkSession, data_dir: str, event: str = "1000m") -> DataFrame:
     """Each athlete's chance of winning after every lap but the last, given the positions so far."""
-    inputs = Inputs(spark, data_dir)
-    results = inputs.results.where((F.col("event") == event) & F.col("place").isNotNull())
-    series = features.with_holdout(laps.lap_series(results, inputs.splits), RACE_KEY)
+    is_placed = (F.col("event") == event) & F.col("place").isNotNull()
+    series = features.with_holdout(Inputs(spark, data_dir).by_race(laps.lap_series, is_placed), RACE_KEY)
     return win_chance.win_probabilities(materialize(win_chance.race_states(series), "race-states"))
 
 
@@ -164,7 +163,7 @@ def prerace_win_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def winner_tactic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fully tracked win assigned to one of four typical ways of winning its event."""
     inputs = Inputs(spark, data_dir)
-    winners = field.with_every_position(laps.lap_series(inputs.results.where(field.is_win()), inputs.splits))
+    winners = field.with_every_position(inputs.by_race(laps.lap_series, field.is_win()))
     winners = materialize(winners.selectExpr("result_id", "event", "position_series AS series"), "winners")
     return tactics.tactic_clusters(winners)
 
@@ -175,7 +174,7 @@ def mined_series_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     The kept features of every result are written to ``models/mined_features``, ready for training.
     """
     inputs = Inputs(spark, data_dir)
-    series = features.with_holdout(laps.lap_series(inputs.results, inputs.splits, (POSITION, LAP_TIME)), RACE_KEY)
+    series = features.with_holdout(inputs.by_race(partial(laps.lap_series, cells=(POSITION, LAP_TIME))), RACE_KEY)
     mined = materialize(mining.mine_features(series), "mined")
     ranking = materialize(mining.relevance(mined), "relevance")
     kept = mining.kept_features(mined, ranking)

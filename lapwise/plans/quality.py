@@ -22,8 +22,7 @@ def split_consistency_audit(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def finish_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of every event whose finish time the splits contradict, or don't reach."""
-    inputs = Inputs(spark, data_dir)
-    return finishes.contradicted_finishes(inputs.results, inputs.splits)
+    return Inputs(spark, data_dir).by_race(finishes.contradicted_finishes)
 
 
 def recover_laptimes(spark: SparkSession, data_dir: str) -> DataFrame:

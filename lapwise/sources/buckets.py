@@ -29,6 +29,9 @@ from lapwise.sources.workspace import concurrently, materialize
 
 RACE_TABLES = ("race_results", "race_splits")
 
+# Takes results and splits, and gives rows that each depend on one race only, as ``laps.laptimes`` does.
+RaceOperator = Callable[[DataFrame, DataFrame], DataFrame]
+
 _LAYOUT = schema_of("folder").add("buckets", "integer").add("has_crowded", "boolean")
 
 
@@ -85,7 +88,7 @@ class RaceBuckets:
         else:
             self.replace(*whole, segments[0].buckets, delivery)
 
-    def joined(self, operator: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def joined(self, operator: RaceOperator) -> DataFrame:
         """Apply an operator that works race by race, such as ``laps.laptimes``. Only crowded races are shuffled."""
         segments = self._segments()
         return union_all(map(operator, *(self._parts(segments, table) for table in RACE_TABLES)))

@@ -3,11 +3,11 @@
 In place of the results and the splits, the folder may hold their ``RaceBuckets``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapwise.operators.relational import no_rows
 from lapwise.schemas import INPUT_TABLES
-from lapwise.sources.buckets import RACE_TABLES, RaceBuckets
+from lapwise.sources.buckets import RACE_TABLES, RaceBuckets, RaceOperator
 from lapwise.sources.files import matching_paths
 
 
@@ -33,6 +33,16 @@ class Inputs:
         present = matching_paths(self.spark, self.path(table)) or self._is_in_buckets(table)
         return self.read(table) if present else no_rows(self.spark, INPUT_TABLES[table])
 
+    def by_race(self, operator: RaceOperator, only: Column | None = None) -> DataFrame:
+        """Join the results, or ``only`` some, to their splits. Of bucketed tables just crowded races are shuffled."""
+
+        def applied(results: DataFrame, splits: DataFrame) -> DataFrame:
+            return operator(results if only is None else results.where(only), splits)
+
+        if all(map(self._is_in_buckets, RACE_TABLES)):
+            return RaceBuckets(self.spark, self.data_dir).joined(applied)
+        return applied(self.results, self.splits)
+
     def _is_in_buckets(self, table: str) -> bool:
         is_absent = table in RACE_TABLES and not matching_paths(self.spark, self.path(table))
         return is_absent and RaceBuckets(self.spark, self.data_dir).exists()

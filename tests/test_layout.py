@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lapwise.cli import main
 from lapwise.domain import ROUND_KEY
+from lapwise.jobs import JOBS
 from lapwise.operators import bloom, laps
 from lapwise.plans import athletes, dashboard, datasets, ingest, layout
 from lapwise.schemas import INPUT_TABLES
@@ -119,9 +120,26 @@ def test_bucketed_tables_are_joined_without_a_shuffle_in_any_session(spark, roug
     combined = datasets.combine_results_with_splits(later, out_dir)
     assert "Exchange" not in physical_plan(combined) and len(combined.inputFiles()) == 6
     assert_same_rows(combined, run_sql("combine_results_with_splits", rough_dir))
+    for operator in (laps.first_laps, laps.last_laps, laps.lap_series, laps.lap_cells):
+        assert "Exchange" not in physical_plan(joined := Inputs(later, out_dir).by_race(operator))
+        assert_same_rows(joined, Inputs(later, rough_dir).by_race(operator))
     assert_same_rows(athletes.athlete_profile(later, out_dir), run_sql("athlete_profile", rough_dir))
 
 
+def test_crowded_races_cost_the_others_no_shuffle_and_change_no_answer(spark, rough_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(laps, "MAX_RACE_ROWS", 22)
+    layout.bucketed_laptimes(spark, rough_dir, out_dir, buckets=3)
+    union = datasets.combine_results_with_splits(spark, out_dir)._jdf.queryExecution().executedPlan().initialPlan()
+    ordinary, crowded = (union.children().apply(side).toString() for side in (0, 1))
+    assert "Bucketed: true" in ordinary and "Exchange" not in ordinary and "Exchange" in crowded
+    for job in ("combine_results_with_splits", "athlete_profile", "start_lane_advantage", "finish_time_audit"):
+        assert_same_rows(JOBS[job](spark, out_dir), run_sql(job, rough_dir))
+
+    name = read_rows(rough_dir, "featured_athletes")[0]["name"]
+    own = [row for row in run_sql("fastest_laps_top25", rough_dir).to_pylist() if row["name"] == name]
+    assert_same_rows(athletes.fastest_laps_top25(spark, out_dir, name), own)
+
+
 def test_a_delivery_joins_the_buckets_without_a_rewrite_or_a_shuffle(spark, rough_dir, tables, out_dir):
     # Nearly every race has rows in both segments.
     inputs, buckets = Inputs(spark, rough_dir), Warehouse(spark, out_dir).race_buckets
