@@ -6,5 +6,9 @@ WITH observations AS (
 )
 SELECT
     name, event, n AS races, distinct_x AS seasons, spearman, kendall, z_score,
-    CASE WHEN abs(z_score) <= 1.96 THEN 'steady' WHEN z_score < 0 THEN 'faster' WHEN z_score > 0 THEN 'slower' END AS trend
+    CASE
+        WHEN abs(z_score) <= 1.96 THEN 'steady'
+        WHEN z_score < 0 THEN 'faster'
+        WHEN z_score > 0 THEN 'slower'
+    END AS trend
 FROM $local_grouped_rank_correlations
