@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.operators.ordering import with_totals_before
-from lapwise.operators.relational import lookup
+from lapwise.operators.relational import lookup, shuffle_partitions
 from lapwise.sources.workspace import materialize, materialize_step
 
 
@@ -48,12 +48,20 @@ def _sums(cells: DataFrame) -> DataFrame:
     return cells.groupBy("subject").agg(*(F.expr(total).alias(name) for name, total in sums.items()))
 
 
+def _with_distinct_x(cells: DataFrame, sums: DataFrame) -> DataFrame:
+    """The cells of subjects larger than a shuffle partition stay in place. There are fewer of those than partitions."""
+    even_share = sums.select(F.sum("n")).scalar() / shuffle_partitions(cells.sparkSession)
+    large = F.broadcast(sums.where(F.col("n") > even_share).select("subject", "distinct_x"))
+    others = lookup(cells.join(large, "subject", "left_anti"), sums.select(*large.columns), ["subject"])
+    return cells.join(large, "subject").unionByName(others)
+
+
 def _agreements(cells: DataFrame, sums: DataFrame) -> DataFrame:
     """Per subject whose x varies, its concordant less its discordant pairs of rows."""
-    widths = sums.where("distinct_x > 1").selectExpr("subject", "length(bin(distinct_x - 1)) AS bits")
     sides = (
-        lookup(cells, widths, ["subject"])
-        .selectExpr("*", "explode(sequence(0, bits - 1)) AS bit")
+        _with_distinct_x(cells, sums)
+        .where("distinct_x > 1")
+        .selectExpr("*", "explode(sequence(0, length(bin(distinct_x - 1)) - 1)) AS bit")
         .groupBy("subject", "bit", F.expr("shiftright(code_x, bit + 1) AS block"), "y")
         .agg(F.expr("sum(n * (1 - getbit(code_x, bit))) AS low"), F.expr("sum(n * getbit(code_x, bit)) AS high"))
     )
