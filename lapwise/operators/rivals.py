@@ -9,11 +9,14 @@ from lapwise.operators import graphs
 from lapwise.operators.athletes import individual_races, named
 from lapwise.operators.laps import HAS_RACE_KEY, MAX_RACE_ROWS
 from lapwise.operators.pagerank import pagerank
-from lapwise.operators.relational import lookup, shuffle_partitions
+from lapwise.operators.relational import lookup, union_all
 from lapwise.sources.workspace import cached, materialize
 
 TILE_SIZE = 128
 
+# Up to this size a field is rated through its pairs, of which it has fewer than 16 per finisher.
+PAIRED_FIELD = 32
+
 # The ratings of this many athletes take about 20 MB.
 MAX_BROADCAST_ATHLETES = 100_000
 _ENTRIES_PER_TASK = 20_000
@@ -76,35 +79,61 @@ def _with_totals(finishers: DataFrame, amount: str, crowded: bool, **orders: str
     return lookup(finishers, places.selectExpr("race_id", "place", *totals), ["race_id", "place"])
 
 
+def _defeats(entries: DataFrame) -> DataFrame:
+    """For each ``loser`` and ``winner``, the ``share`` of the loser's losses that went to the winner."""
+    ahead = "PARTITION BY race_id ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        entries.selectExpr("node AS loser", "losses", f"collect_list(node) OVER ({ahead}) AS winners")
+        .selectExpr("loser", "losses", "explode(winners) AS winner")
+        .groupBy("loser", "winner")
+        .agg(F.expr("count(*) / max(losses) AS share"))
+    )
+
+
 def strength_ratings(results: DataFrame, max_field: int = MAX_RACE_ROWS) -> DataFrame:
     """Each athlete's wins, losses and PageRank, where every loss passes rating on to whoever won.
 
-    What an athlete gains in a race is a running total over those who finished behind, so no pairs are
-    ever formed and the work grows with the results alone.
+    The defeats in ordinary fields are laid out by loser once and stay there. A step brings the ratings to them and
+    takes back at most one sum per athlete and task, however many races there are. In a large field, what an athlete
+    gains is a running total over those who finished behind, so the work grows with the results alone.
     """
-    finishers = materialize(_finishers(results).withColumnRenamed("name", "node"), "fields")
-    crowded = not finishers.where(f"field_size > {max_field}").isEmpty()
+    finishers = materialize(_finishers(results), "fields")
+    largest = finishers.agg(F.expr("coalesce(max(field_size), 0)")).first()[0]
+    crowded, paired_field = largest > max_field, min(PAIRED_FIELD, max_field)
     records = (
         _with_totals(finishers, "1", crowded, wins="DESC", losses="ASC")
-        .groupBy("node")
+        .groupBy("name")
         .agg(F.expr("count(*) AS races"), F.expr("sum(wins) AS wins"), F.expr("sum(losses) AS losses"))
     )
-    records = materialize(records, "records")
+    records = materialize(records.withColumn("node", F.monotonically_increasing_id()), "records")
     athletes, starts = records.agg(F.expr("count(*)"), F.expr("coalesce(sum(races), 0)")).first()
 
-    # Laid out by race once, the entries need no further shuffle as long as the ratings can be broadcast.
-    tasks = min(starts // _ENTRIES_PER_TASK + 1, shuffle_partitions(results.sparkSession))
-    entries = lookup(finishers, records, ["node"]).selectExpr("race_id", "place", "node", "losses")
-    if not crowded:
-        entries = entries.repartition(tasks, "race_id").sortWithinPartitions("race_id", F.desc("place"))
+    entries = lookup(finishers, records, ["name"]).select("race_id", "field_size", "place", "node", "losses")
+    is_paired = F.col("field_size") <= paired_field
+    large_fields = materialize(entries.where(~is_paired), "large-fields") if largest > paired_field else None
 
-    def pass_on(state: DataFrame, column: str) -> DataFrame:
-        rated = lookup(entries, F.broadcast(state) if athletes <= MAX_BROADCAST_ATHLETES else state, ["node"])
-        return _with_totals(rated, f"try_divide({column}, losses)", crowded, received="DESC")
+    # An edge without weight from each athlete to themselves carries their own row through a step.
+    edges = union_all([_defeats(entries.where(is_paired)), records.selectExpr("node AS loser", "node AS winner")])
+    tasks = min(starts // _ENTRIES_PER_TASK + 1, results.sparkSession.sparkContext.defaultParallelism)
+    edges = materialize(edges, "defeats").repartition(tasks, "loser")
 
-    with cached(entries):
+    def pass_on(state: DataFrame, column: str) -> DataFrame:
+        state = state if large_fields is None else materialize(state, "rating-step")
+        own = (f"if(loser = winner, {kept}, NULL) AS {kept}" for kept in state.columns if kept != "node")
+        passed = edges.join(state.repartition(tasks, "node").hint("shuffle_hash"), F.expr("loser = node"))
+        passed = passed.selectExpr("winner AS node", *own, f"{column} * share AS received")
+        if large_fields is None:
+            return passed
+        offers = state.select("node", column)
+        rated = lookup(large_fields, F.broadcast(offers) if athletes <= MAX_BROADCAST_ATHLETES else offers, ["node"])
+        totals = _with_totals(rated, f"try_divide({column}, losses)", crowded, received="DESC")
+        return union_all([passed, totals.select("node", "received")])
+
+    with cached(edges):
+        # The planner knows how a cached table is partitioned only once it has been filled.
+        edges.count()
         ratings = pagerank(records, pass_on)
-    return records.join(ratings, "node").selectExpr("node AS name", "wins", "losses", "rating")
+    return records.join(ratings, "node").select("name", "wins", "losses", "rating")
 
 
 def identity_groups(results: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from types import SimpleNamespace
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Reads of several ranges at once go past Hadoop's counters.
 _VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
@@ -26,6 +27,38 @@ def scanned_rows(filtered_scan: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """How many rows computing these takes through shuffles, or with 'dataSize' how many bytes."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own, children = node.metrics().apply(metric).value() if name == "Exchange" else 0, node.children()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffled_by_writes(spark: SparkSession, metric: str = "shuffleRecordsWritten") -> Iterator[list[int]]:
+    """What is ``shuffled`` for each table that the enclosed jobs write."""
+    amounts = []
+    write = property(lambda rows: amounts.append(shuffled(rows, metric)) or DataFrameWriter(rows))
+    with patch.object(type(spark.range(0)), "write", write):
+        yield amounts
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans as for large tables: only what is marked for it is broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @contextmanager
 def file_traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
     """The bytes ``read`` from and ``written`` to tables by the enclosed jobs of a local session."""
