@@ -6,13 +6,25 @@ its races as they are now minus their counts as they were, and adding up all cha
 Every distinct lap time is kept, not only the fastest, so that the next one moves up when a fast lap is withdrawn.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.operators.athletes import individual_races
-from lapwise.operators.relational import union_all
-from lapwise.operators.tallies import LapTallies, tally_laps
+from lapwise.operators.relational import task_count, union_all
+from lapwise.operators.tallies import (
+    EARLY_LAPS,
+    AthleteGroups,
+    LapTallies,
+    marked_laps,
+    paced_laps,
+    result_laps,
+    tally_rows,
+)
 from lapwise.schemas import schema_of
+from lapwise.sources.name_buckets import NAME_BUCKET, name_bucket
+from lapwise.sources.workspace import concurrently, materialize
 
 # What each tally counts an athlete's rows by. Its other columns are null.
 _COUNTED_BY = {
@@ -26,21 +38,74 @@ _KEY = ("name", "tally", *dict.fromkeys(column for columns in _COUNTED_BY.values
 
 LEDGER = schema_of(*_KEY, "n")
 
+_ENTRIES_PER_TASK = 500_000
+
+
+def _signed_results(results: DataFrame, splits: DataFrame, sign: int) -> DataFrame:
+    return materialize(result_laps(results, splits).selectExpr("*", f"{sign}L AS n"), "result-laps")
+
+
+def _added_up(rows: DataFrame, *also_by: str) -> DataFrame:
+    key = [column for column in _KEY if column in rows.columns]
+    return rows.groupBy(*also_by, *key).agg(F.expr("sum(n) AS n")).where("n != 0").drop(*also_by)
+
+
+def _lap_entries(results: DataFrame) -> DataFrame:
+    counts = _added_up(tally_rows(marked_laps(results), ("starts", "speeds", "moves"), "share", "n"), "share")
+    return counts.withColumn("tally", F.get(F.lit(list(LapTallies._fields)), "tally"))
+
+
+def _early_entries(results: DataFrame) -> DataFrame:
+    paced = paced_laps(marked_laps(results).where(f"is_timed AND {EARLY_LAPS}"))
+    telling = paced.where("gain IS NOT NULL OR led_time IS NOT NULL")
+    return telling.selectExpr("name", "'early' AS tally", *_COUNTED_BY["early"], "n")
 
-def entries(results: DataFrame, splits: DataFrame, sign: int = 1) -> DataFrame:
-    """What some whole races add to the ledger or, with a ``sign`` of -1, take out of it."""
-    tallies = tally_laps(results, splits)._asdict()
-    tallies["early"] = tallies["early"].where("gain IS NOT NULL OR led_time IS NOT NULL")
-    tallies["races"] = individual_races(results).selectExpr("*", "1L AS n")
-    return union_all(
-        tallies[tally].selectExpr("name", f"'{tally}' AS tally", *columns, f"{sign} * n AS n")
-        for tally, columns in _COUNTED_BY.items()
-    )
+
+def entries(
+    results: DataFrame, splits: DataFrame, sign: int = 1, replacing: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """What some whole races add to the ledger or, with a ``sign`` of -1, take out of it.
+
+    The results and splits that they are ``replacing`` count the other way. The entries come added up and gathered by
+    name, with their name bucket, so storing them takes no shuffle. Only results are shuffled here, never laps.
+    """
+    sides = [partial(_signed_results, results, splits, sign)]
+    if replacing:
+        sides.append(partial(_signed_results, *replacing, -sign))
+    sides = concurrently(results.sparkSession, sides)
+    rows = union_all(sides)
+    groups = AthleteGroups(rows)
+
+    races = individual_races(rows).selectExpr("name", "'races' AS tally", *_COUNTED_BY["races"], "n")
+    per_race = union_all([races, *(groups.counted(side, _early_entries) for side in sides)])
+    # Shares are cut like name buckets, so a task writes to few folders.
+    share = F.crc32("name") % (4 << groups.tasks.bit_length())
+    counts = ((rows, _lap_entries), (per_race, lambda own: _added_up(own, "share")))
+    added = union_all(groups.counted(part.withColumn("share", share), count, "share") for part, count in counts)
+
+    # A lap adds about one entry: its time.
+    expected = rows.agg(F.expr("count(*) + coalesce(sum(array_size(laps.lap)), 0)")).first()[0]
+    return added.select(*LEDGER.names, name_bucket(expected).alias(NAME_BUCKET))
+
+
+def _by_name(ledger: DataFrame) -> DataFrame:
+    """Entries with each athlete's in one task. They are counts already, so even a very frequent name has few."""
+    return ledger.repartition(task_count(ledger.sparkSession, ledger.count(), _ENTRIES_PER_TASK), "name")
 
 
 def balance(ledger: DataFrame) -> DataFrame:
-    """The entries added up. Those that cancel out leave no row."""
-    return ledger.groupBy(*_KEY).agg(F.expr("sum(n) AS n")).where("n != 0")
+    """The entries added up. Those that cancel out leave no row.
+
+    An athlete's rows stay together, so that later steps can boil them down before they shuffle them.
+    """
+    return _added_up(_by_name(ledger))
+
+
+def balances_around(ledger: DataFrame, last_write: DataFrame) -> DataFrame:
+    """The sum ``n`` of the entries and what it was without the last write, ``n_before``. Either may be 0."""
+    undone = last_write.selectExpr(*_KEY, "0L AS n", "-n AS n_before")
+    both = union_all([ledger.selectExpr("*", "n AS n_before"), undone])
+    return _by_name(both).groupBy(*_KEY).agg(F.expr("sum(n) AS n"), F.expr("sum(n_before) AS n_before"))
 
 
 def difference(ledger: DataFrame, taken_out: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What profiles and charts need to know of the laps, counted per athlete in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from lapwise.domain import LAP_MEASURES, RACE_KEY
 from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.operators import laps
-from lapwise.operators.relational import weighted
+from lapwise.operators.relational import task_count, weighted
 from lapwise.sources.workspace import materialize_compactly
 
 # The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
 EARLY_LAPS = "lap BETWEEN 2 AND 4"
 
+# A task counts the laps of about this many results. A name with more than that is counted by many tasks.
+RESULTS_PER_TASK = 50_000
+_MAX_SHARED_NAMES = 2_000
+
 _RACE = f"to_json(struct({', '.join(RACE_KEY)}))"
 _COLUMNS = ("event", "race_key", "start_pos", "lap", *LAP_MEASURES)
 
@@ -81,7 +85,43 @@ def paced_laps(laptimes: DataFrame) -> DataFrame:
     return counted.withColumns({"gain": gain, "led_time": F.expr("if(is_led, laptime, NULL)")})
 
 
-def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
+def result_laps(results: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each named result with its ``laps.packed``. Only the 1500m, for its early pace, keeps the whole race key."""
+    joined = laps.packed(laps.with_laps(results.where("name IS NOT NULL"), splits, laps.TIMING_CELLS))
+    race = (f"if(event = '1500m', {column}, NULL) AS {column}" for column in RACE_KEY if column != "event")
+    return joined.selectExpr("result_id", "name", "event", *race, "start_pos", "place", "qual", "laps")
+
+
+class AthleteGroups:
+    """Brings each athlete's results together before they turn into laps, which then are counted without a shuffle."""
+
+    def __init__(self, results: DataFrame):
+        total = results.count()
+        self.tasks = task_count(results.sparkSession, total, RESULTS_PER_TASK)
+        large = results.groupBy("name").count().where(f"count > {RESULTS_PER_TASK}").orderBy(F.desc("count"))
+        self._frequent = [row.name for row in large.take(_MAX_SHARED_NAMES)] if total > RESULTS_PER_TASK else []
+
+    def counted(self, rows: DataFrame, count: Callable[[DataFrame], DataFrame], key: str = "name") -> DataFrame:
+        """``count(rows)``, for an aggregate of named rows that groups by the name and ``key``, a function of the name.
+
+        The most frequent names are not gathered. They are counted where they lie, and their counts are shuffled.
+        """
+        is_frequent = F.col("name").isin(self._frequent)
+        gathered = count(rows.where(~is_frequent).repartition(self.tasks, key))
+        return gathered.unionByName(count(rows.where(is_frequent))) if self._frequent else gathered
+
+
+def _marked(skated: DataFrame) -> DataFrame:
+    return skated.withColumns({"is_start": F.col("lap") == 1, "is_timed": laps.is_plausible()})
+
+
+def marked_laps(rows: DataFrame) -> DataFrame:
+    """The skated laps of some ``result_laps``, with whether each ``is_start`` and ``is_timed``."""
+    return _marked(laps.lengthen(laps.unpacked(rows)))
+
+
+def tally_rows(marked: DataFrame, wanted: Sequence[str], *carried: str) -> DataFrame:
+    """Each marked lap once for every wanted ``tally`` that counts it, numbered as the fields of ``LapTallies``."""
     numbered = list(enumerate(_TALLIES.items()))
 
     def kept(column: str) -> str:
@@ -89,19 +129,29 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
         return f"CASE tally {' '.join(cases)} END AS {column}"
 
     belongs_to = ", ".join(f"if({test}, {number}, NULL)" for number, (name, (test, _)) in numbered if name in wanted)
-    counts = (
+    return (
         marked.where("name IS NOT NULL")
         .selectExpr("*", f"explode(array({belongs_to})) AS tally")
         .where("tally IS NOT NULL")
-        .selectExpr("tally", "name", "result_id", *map(kept, _COLUMNS))
-        .groupBy("tally", "name", *_COLUMNS)
-        .agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
+        .selectExpr("tally", "name", *carried, *map(kept, _COLUMNS))
     )
+
+
+def _counts(marked: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    groups = tally_rows(marked, wanted, "result_id").groupBy("tally", "name", *_COLUMNS)
+    return groups.agg(F.expr("count(*) AS n"), F.expr("min(result_id) AS result_id"))
+
+
+def _as_tallies(counts: DataFrame) -> LapTallies:
     counts = materialize_compactly(counts, "lap-tallies")
-    tallies = LapTallies(**{name: counts.where(F.col("tally") == number) for number, (name, _) in numbered})
+    tallies = LapTallies(**{name: counts.where(F.col("tally") == number) for number, name in enumerate(_TALLIES)})
     return tallies._replace(early=paced_laps(tallies.early))
 
 
+def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
+    return _as_tallies(_counts(marked, wanted))
+
+
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The tallies from one join of results and splits. Those not ``wanted`` are empty."""
     return tally_skated(laps.skated_laps(results, splits), wanted)
@@ -109,7 +159,7 @@ def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = La
 
 def tally_skated(skated: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The same from the rows of ``laps.skated_laps``."""
-    return _tally(skated.withColumns({"is_start": F.col("lap") == 1, "is_timed": laps.is_plausible()}), wanted)
+    return _tally(_marked(skated), wanted)
 
 
 def tally_published(combined: DataFrame, laptimes: DataFrame) -> LapTallies:

@@ -5,6 +5,7 @@ ledger of every athlete's tallies. A batch reads the stored rows of its own race
 the ledger and nothing else, and of that only a few pages in the folders of its athlete.
 """
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -15,10 +16,10 @@ from lapwise import schemas
 from lapwise.domain import RACE_KEY
 from lapwise.operators import dashboard, laps, ledger, merging
 from lapwise.operators.dashboard import DEFAULT_CHOICES
-from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.relational import hash_sieve, key_hash, sifted, union_all
 from lapwise.sources.clustering import BY_ROUND, MAX_PUSHED_VALUES
 from lapwise.sources.name_buckets import NameStore
-from lapwise.sources.store import KeyedStore
+from lapwise.sources.store import COMPRESSED, KeyedStore
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize, materialize_compactly, releasing_working_tables
@@ -34,7 +35,7 @@ def athlete_ledger(warehouse: Warehouse) -> NameStore:
 
 def _valid_tables(warehouse: Warehouse) -> list[KeyedStore]:
     return [
-        warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by=BY_ROUND)
+        replace(warehouse.live_table(f"valid_{name}", schema, *RACE_KEY, cluster_by=BY_ROUND), file_format=COMPRESSED)
         for name, schema in (("results", schemas.RESULTS), ("splits", schemas.SPLITS))
     ]
 
@@ -47,10 +48,11 @@ def _require_finished(warehouse: Warehouse, except_for: str | None = None) -> No
 
 
 def _before_and_after(table: KeyedStore, arrived: DataFrame, races: DataFrame) -> tuple[DataFrame, DataFrame]:
-    before = table.read_keys(races)
+    before = table.read_keys(races, mostly_new=True)
     before = materialize(before, "valid-before") if table.exists() else before
-    after = merging.latest_scrapes(before.unionByName(arrived.to(table.schema)), id_column=table.schema.names[0])
-    return before, materialize(after, "valid-after")
+    latest = partial(merging.latest_scrapes, id_column=table.schema.names[0])
+    numbered_by = "lap" if "lap" in table.schema.names else "start_pos"
+    return before, merging.tidied(before.unionByName(arrived.to(table.schema)), latest, numbered_by)
 
 
 def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, batch: str) -> None:
@@ -73,18 +75,18 @@ def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, b
         steps = [partial(_before_and_after, table, rows, races) for table, rows in zip(valid, arrivals)]
         before, after = zip(*concurrently(warehouse.spark, steps))
         if not figures.has(batch):
-            sides = [partial(ledger.entries, *after), partial(ledger.entries, *before, sign=-1)]
-            figures.append(union_all(concurrently(warehouse.spark, sides)), batch)
+            figures.append(ledger.entries(*after, replacing=before if valid[0].exists() else None), batch, merged=True)
         for table, rows in zip(valid, after):
             table.upsert(rows, tag=batch)
 
 
 def _ledger_of(figures: NameStore, athletes: DataFrame) -> DataFrame:
-    """The balance of some athletes: from their own folders if they are few enough to name, else by a join."""
+    """The entries of at least some athletes: from their own folders if they are few enough to name, else sifted."""
     names = [name for (name,) in athletes.take(MAX_PUSHED_VALUES + 1)]
     if len(names) <= MAX_PUSHED_VALUES:
         return figures.read(names)
-    return lookup(figures.read(), athletes, ["name"], "left_semi")
+    stored = union_all(figures.rows_of([commit]) for commit in figures.live())
+    return sifted(stored, hash_sieve(athletes.select(key_hash(["name"]))), ["name"])
 
 
 def changed_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +98,10 @@ def changed_figures(spark: SparkSession, folder: str) -> DataFrame:
     figures = athlete_ledger(Warehouse(spark, folder))
     last_write = figures.rows_of([commit for commit in figures.commits() if commit.level == 0][-1:])
     touched = last_write.select("name").dropna().distinct()
-    now = materialize_compactly(_ledger_of(figures, touched), "balance")
-    before = materialize_compactly(ledger.difference(now, last_write), "balance")
+    # Position changes feed a chart, but none of the figures.
+    needed = (rows.where("tally != 'moves'") for rows in (_ledger_of(figures, touched), last_write))
+    both = materialize_compactly(ledger.balances_around(*needed), "balance")
+    before, now = (both.withColumn("n", F.col(count)).where("n != 0") for count in ("n_before", "n"))
     old, new = (
         dashboard.figures_long(*ledger.races_and_tallies(balance)).withColumnRenamed("value", column)
         for balance, column in ((before, "old_value"), (now, "new_value"))
@@ -114,7 +118,8 @@ def reconcile_ledger(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     _require_finished(warehouse)
     figures, valid = athlete_ledger(warehouse), [table.read() for table in _valid_tables(warehouse)]
-    drift = materialize(ledger.difference(ledger.entries(*valid), figures.read()), "ledger-drift")
+    recount = materialize(ledger.entries(*valid), "ledger-recount")
+    drift = materialize(ledger.difference(recount, figures.read()), "ledger-drift")
     return drift if drift.isEmpty() else figures.append(drift)
 
 

@@ -44,6 +44,19 @@ def split(split_id: int, lap: int, *lanes: Sequence[str | None], **columns) -> d
     return {"split_id": split_id, **RACE, "lap": lap, **cells, "scraped_at": APRIL, **columns}
 
 
+def heats(count: int, laps: int = 9, elapsed: str | None = None) -> dict[str, list[dict]]:
+    """The results and splits of races among the same six skaters, in which no two laps take equally long."""
+    results, splits = [], []
+    for race in range(count):
+        places = [str((lane + race) % 6 + 1) for lane in range(6)]
+        for lane, place in enumerate(places):
+            results.append(result(len(results), f"Skater{lane}", lane + 1, place=place, race=race))
+        for lap in range(1, laps + 1):
+            lanes = ((place, f"9.{len(splits):04}", elapsed) for place in places)
+            splits.append(split(len(splits), lap, *lanes, race=race))
+    return {"race_results": results, "race_splits": splits}
+
+
 def page(page_id: int, kind: str, url: str, html: str | None, parent_url: str | None = None, **columns) -> dict:
     fetch = {"page_id": page_id, "kind": kind, "url": url, "html": html, "parent_url": parent_url}
     return {**fetch, "fetched_at": JULY, "http_status": 200, **columns}

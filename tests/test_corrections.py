@@ -1,6 +1,7 @@
 """Corrections leave no trace of what they replace, however the scrapes are cut into batches."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -16,9 +17,9 @@ from lapwise.plans.corrections import (
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, values
-from tests.support.costs import listed_folders, scanned_rows
+from tests.support.costs import listed_folders, scanned_rows, shuffled, shuffled_by_writes, without_broadcasts
 from tests.support.faults import stopping_at
-from tests.support.tables import JULY, frame, result, split, write_tables
+from tests.support.tables import JULY, frame, heats, result, split, write_tables
 
 
 @pytest.fixture
@@ -96,3 +97,27 @@ def test_reconciling_books_what_a_changed_rule_makes_of_the_stored_laps(spark, w
     booked = reconcile_ledger(spark, out_dir)
     assert values(booked, "tally", "laptime", "n") == [("moves", None, -1), ("speeds", 7.9, -1)]
     assert reconcile_ledger(spark, out_dir).collect() == [] and len(athlete_ledger(warehouse).commits()) == 2
+
+
+def test_a_batch_shuffles_fewer_rows_than_it_has_laps(spark, tables, out_dir):
+    session = without_broadcasts(spark)
+    inputs = Inputs(session, tables(**heats(10, laps=20)))
+    with shuffled_by_writes(session) as moved:
+        apply_scrapes(Warehouse(session, out_dir), inputs.results, inputs.splits, "april")
+    assert sum(moved) < 10 * 20 * 6
+
+
+def test_tidying_only_the_doubtful_races_misses_no_repeat_and_no_older_scrape(spark, rough_dir):
+    inputs = Inputs(without_broadcasts(spark), rough_dir)
+    for rows, number in ((inputs.results, "start_pos"), (inputs.splits, "lap")):
+        latest = partial(merging.latest_scrapes, id_column=rows.columns[0])
+        tidy = merging.tidied(rows, latest, number)
+        assert shuffled(tidy) == 0
+        assert_same_rows(tidy, latest(rows))
+
+
+def test_a_name_too_frequent_for_one_task_gets_the_same_entries(spark, rough_dir, monkeypatch):
+    inputs = Inputs(spark, rough_dir)
+    gathered = ledger.entries(inputs.results, inputs.splits).toArrow()
+    monkeypatch.setattr("lapwise.operators.tallies.RESULTS_PER_TASK", 100)
+    assert_same_rows(ledger.entries(inputs.results, inputs.splits), gathered)
