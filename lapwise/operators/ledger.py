@@ -101,11 +101,15 @@ def balance(ledger: DataFrame) -> DataFrame:
     return _added_up(_by_name(ledger))
 
 
+def balances(ledger: DataFrame, *counts: str) -> DataFrame:
+    """Several balances in one pass: the entries added up in each of the columns ``counts``. A sum may be 0."""
+    return _by_name(ledger).groupBy(*_KEY).agg(*(F.sum(count).alias(count) for count in counts))
+
+
 def balances_around(ledger: DataFrame, last_write: DataFrame) -> DataFrame:
     """The sum ``n`` of the entries and what it was without the last write, ``n_before``. Either may be 0."""
     undone = last_write.selectExpr(*_KEY, "0L AS n", "-n AS n_before")
-    both = union_all([ledger.selectExpr("*", "n AS n_before"), undone])
-    return _by_name(both).groupBy(*_KEY).agg(F.expr("sum(n) AS n"), F.expr("sum(n_before) AS n_before"))
+    return balances(union_all([ledger.selectExpr("*", "n AS n_before"), undone]), "n", "n_before")
 
 
 def difference(ledger: DataFrame, taken_out: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from lapwise.operators.dashboard import DEFAULT_CHOICES
 from lapwise.operators.relational import hash_sieve, key_hash, sifted, union_all
 from lapwise.sources.clustering import BY_ROUND, MAX_PUSHED_VALUES
 from lapwise.sources.name_buckets import NameStore
-from lapwise.sources.store import COMPRESSED, KeyedStore
+from lapwise.sources.store import COMPRESSED, Commit, KeyedStore
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from lapwise.sources.workspace import concurrently, materialize, materialize_compactly, releasing_working_tables
@@ -146,6 +146,19 @@ def corrected_profiles(
     return dashboard.answer_everyone(races, tallies, event=event, start_pos=start_pos, position_change=position_change)
 
 
+def _balances_after(figures: NameStore, batches: list[str]) -> dict[str, DataFrame]:
+    """The balance after each of some batches. A commit that several of them share is read and shuffled once."""
+    versions = {f"n_{number}": figures.live_after(batch) for number, batch in enumerate(batches)}
+
+    def counted(commit: Commit) -> DataFrame:
+        counts = {count: F.col("n") * int(commit in live) for count, live in versions.items()}
+        return figures.rows_of([commit]).withColumns(counts)
+
+    stored = union_all(map(counted, sorted(set().union(*versions.values()))))
+    sums = materialize(ledger.balances(stored, *versions), "balance")
+    return {batch: sums.withColumn("n", F.col(count)).where("n != 0") for batch, count in zip(batches, versions)}
+
+
 def maintain_corrected_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the scrapes in three batches, and return everyone's default profile after the second and the third."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
@@ -154,10 +167,10 @@ def maintain_corrected_profiles(spark: SparkSession, data_dir: str, out_dir: str
     for number in numbers:
         arrivals = (rows.where(batch_no == number) for rows in (inputs.results, inputs.splits))
         apply_scrapes(warehouse, *arrivals, f"batch{number}")
+    balances = _balances_after(athlete_ledger(warehouse), [f"batch{number}" for number in numbers[1:]])
 
     def answers_after(number: int) -> DataFrame:
-        figures = materialize(athlete_ledger(warehouse).as_of(f"batch{number}"), "balance")
-        answers = dashboard.answer_everyone(*ledger.races_and_tallies(figures))
+        answers = dashboard.answer_everyone(*ledger.races_and_tallies(balances[f"batch{number}"]))
         return answers.select(F.lit(number).alias("after_batch"), "*").drop(*DEFAULT_CHOICES)
 
     return union_all(concurrently(spark, [partial(answers_after, number) for number in numbers[1:]]))

@@ -8,6 +8,7 @@ import pytest
 from lapwise.cli import main
 from lapwise.operators import ledger, merging
 from lapwise.plans.corrections import (
+    _balances_after,
     apply_scrapes,
     athlete_ledger,
     changed_figures,
@@ -121,3 +122,15 @@ def test_a_name_too_frequent_for_one_task_gets_the_same_entries(spark, rough_dir
     gathered = ledger.entries(inputs.results, inputs.splits).toArrow()
     monkeypatch.setattr("lapwise.operators.tallies.RESULTS_PER_TASK", 100)
     assert_same_rows(ledger.entries(inputs.results, inputs.splits), gathered)
+
+
+def test_the_balances_after_several_batches_shuffle_each_entry_once(spark, warehouse):
+    figures, batches = athlete_ledger(warehouse), {"april": (100, 1), "may": (10, -1), "june": (20, 1)}
+    for batch, (laps, n) in batches.items():
+        entry = ("'Ada' AS name", "'speeds' AS tally", "9D + id AS laptime", f"{n}L AS n")
+        figures.append(spark.range(laps).selectExpr(*entry), batch)
+    with shuffled_by_writes(spark) as moved:
+        balances = _balances_after(figures, ["may", "june"])
+    assert moved == [130]
+    for batch, balance in balances.items():
+        assert_same_rows(balance.to(ledger.LEDGER), figures.as_of(batch))
