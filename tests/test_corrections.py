@@ -17,6 +17,7 @@ from lapwise.plans.corrections import (
 )
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
+from lapwise.streaming.profiles import stream_corrected_profiles
 from tests.support.compare import assert_same_rows, values
 from tests.support.costs import listed_folders, scanned_rows, shuffled, shuffled_by_writes, without_broadcasts
 from tests.support.faults import stopping_at
@@ -134,3 +135,11 @@ def test_the_balances_after_several_batches_shuffle_each_entry_once(spark, wareh
     assert moved == [130]
     for batch, balance in balances.items():
         assert_same_rows(balance.to(ledger.LEDGER), figures.as_of(batch))
+
+
+def test_a_stream_books_its_batch_without_shuffling_laps(spark, tables, out_dir, monkeypatch):
+    monkeypatch.setattr("lapwise.streaming.profiles.corrected_profiles", lambda session, folder: session.range(0))
+    with shuffled_by_writes(spark) as moved:
+        stream_corrected_profiles(spark, tables(**heats(10, laps=20)), out_dir)
+    booked = athlete_ledger(Warehouse(spark, out_dir)).read().where("tally = 'speeds'")
+    assert sum(moved) < booked.count() == 10 * 20 * 6
