@@ -25,3 +25,7 @@ def peak_bytes(monkeypatch, reader, pages: int) -> int:
 
 def test_more_round_pages_take_no_more_python_memory(monkeypatch):
     assert peak_bytes(monkeypatch, markup.race_tables, 1000) < 2 * peak_bytes(monkeypatch, markup.race_tables, 100)
+
+
+def test_more_split_pages_take_no_more_python_memory(monkeypatch):
+    assert peak_bytes(monkeypatch, markup.lap_grid, 1000) < 2 * peak_bytes(monkeypatch, markup.lap_grid, 100)
