@@ -16,10 +16,10 @@ from lapwise.sources.clustering import BY_ROUND, PAGE_ROWS, among
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, run_sql, values
-from tests.support.costs import listed_folders, physical_plan, scanned_rows
+from tests.support.costs import listed_folders, physical_plan, scanned_rows, shuffled_by_writes
 from tests.support.faults import stopping_at
 from tests.support.plain_site import PlainSite
-from tests.support.tables import frame, read_rows, result, split
+from tests.support.tables import frame, heats, read_rows, result, split
 
 
 @pytest.fixture(scope="module")
@@ -267,3 +267,10 @@ def test_saved_forests_expire_after_one_more_version(spark, out_dir):
         warehouse.saved_forests.replace(spark.sql(f"SELECT 'models/forests-{version}' AS folder"))
     expired = [path.split("/models/")[1] for path in warehouse.expired()]
     assert expired == ["forests-a", "place_forests/00000001-replace"]
+
+
+def test_publishing_shuffles_the_elapsed_times_only_for_the_join(spark, tables, out_dir):
+    inputs = Inputs(spark, tables(**heats(2, elapsed="0" * 10_000)))
+    with shuffled_by_writes(spark, "dataSize") as moved:
+        datasets.publish_datasets(inputs, Warehouse(spark, out_dir))
+    assert sum(moved) < 1.1 * 2 * 9 * 6 * 10_000
