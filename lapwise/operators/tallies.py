@@ -10,7 +10,7 @@ from lapwise.domain import LAP_MEASURES, RACE_KEY
 from lapwise.functions.exact import TICKS_PER_UNIT, ticks
 from lapwise.operators import laps
 from lapwise.operators.relational import task_count, weighted
-from lapwise.sources.workspace import materialize_compactly
+from lapwise.sources.workspace import materialize, materialize_compactly
 
 # The laps of a 1500m race in which the early pace is set; lap 1 is a half lap.
 EARLY_LAPS = "lap BETWEEN 2 AND 4"
@@ -154,7 +154,13 @@ def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
 
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The tallies from one join of results and splits. Those not ``wanted`` are empty."""
-    return tally_skated(laps.skated_laps(results, splits), wanted)
+    return tally_results(result_laps(results, splits), wanted)
+
+
+def tally_results(results: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
+    """The same from the rows of ``result_laps``. Each athlete's counts lie together, and no lap is shuffled."""
+    rows = materialize(results, "result-laps")
+    return _as_tallies(AthleteGroups(rows).counted(rows, lambda own: _counts(marked_laps(own), wanted)))
 
 
 def tally_skated(skated: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:

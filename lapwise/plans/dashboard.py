@@ -9,7 +9,7 @@ from lapwise.functions.events import is_individual
 from lapwise.operators import athletes, dashboard, laps
 from lapwise.operators.dashboard import DEFAULT_CHOICES, DEFAULT_DATASET
 from lapwise.operators.relational import union_all
-from lapwise.operators.tallies import LapTallies, tally_published, tally_skated
+from lapwise.operators.tallies import LapTallies, result_laps, tally_published, tally_results
 from lapwise.plans.datasets import load_dataset, publish_datasets
 from lapwise.sources.buckets import RaceOperator
 from lapwise.sources.name_buckets import Names
@@ -51,7 +51,7 @@ def answer_profile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five figures and five charts for every selection that was requested."""
     inputs = Inputs(spark, data_dir)
     results = dashboard.of_athletes(inputs.results, inputs.requests)
-    tallies = tally_skated(_of_requested(inputs, laps.skated_laps))
+    tallies = tally_results(_of_requested(inputs, result_laps))
     return dashboard.answer(inputs.requests, results, tallies, inputs.featured)
 
 
