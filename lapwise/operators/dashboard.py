@@ -7,7 +7,7 @@ from lapwise.domain import ALL_EVENTS, RACE_KEY
 from lapwise.operators import charts
 from lapwise.operators.athletes import PROFILE_FIGURES, individual_races, profiles
 from lapwise.operators.histograms import discrete_histogram, histogram
-from lapwise.operators.relational import lookup, union_all
+from lapwise.operators.relational import broadcast_if_small, lookup, union_all
 from lapwise.operators.tallies import LapTallies
 from lapwise.sources.workspace import concurrently, materialize, materialize_compactly
 
@@ -19,6 +19,9 @@ SELECTION = ("name", *DEFAULT_CHOICES)
 
 OPTION_KEY = ("name", "list_name", "option_value")
 
+# What a chart shows, whoever's it is.
+_VIEW = ["chart", "event", "subgroup"]
+
 # For each panel, SQL for the event and the subgroup that it shows of a selection.
 _PANELS = {
     "figures": (f"'{ALL_EVENTS}'", "0"),
@@ -121,10 +124,12 @@ def _figures(results: DataFrame, tallies: LapTallies) -> DataFrame:
 
 
 def _chart_bins(results: DataFrame, tallies: LapTallies, wanted: DataFrame) -> DataFrame:
-    """A row per bin of the ``wanted`` charts. No other chart is binned."""
+    """A row per bin of the ``wanted`` charts. No other chart is binned, and views nobody wants are not shuffled."""
+    views = broadcast_if_small(materialize(wanted.select(*_VIEW).distinct(), "chart-views"), 64)
 
     def requested(values: dict[str, DataFrame]) -> DataFrame:
-        return charts.stacked(values).join(wanted, list(charts.CHART_KEY), "left_semi")
+        shown = charts.stacked(values).join(views, _VIEW, "left_semi")
+        return shown.join(wanted, list(charts.CHART_KEY), "left_semi")
 
     counted = {
         "half_lap_500m_hist": charts.half_lap_times(tallies.starts),

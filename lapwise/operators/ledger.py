@@ -24,7 +24,7 @@ from lapwise.operators.tallies import (
 )
 from lapwise.schemas import schema_of
 from lapwise.sources.name_buckets import NAME_BUCKET, name_bucket
-from lapwise.sources.workspace import concurrently, materialize
+from lapwise.sources.workspace import BULKY, concurrently, materialize
 
 # What each tally counts an athlete's rows by. Its other columns are null.
 _COUNTED_BY = {
@@ -42,7 +42,7 @@ _ENTRIES_PER_TASK = 500_000
 
 
 def _signed_results(results: DataFrame, splits: DataFrame, sign: int) -> DataFrame:
-    return materialize(result_laps(results, splits).selectExpr("*", f"{sign}L AS n"), "result-laps")
+    return materialize(result_laps(results, splits).selectExpr("*", f"{sign}L AS n"), "result-laps", BULKY)
 
 
 def _added_up(rows: DataFrame, *also_by: str) -> DataFrame:

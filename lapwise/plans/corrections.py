@@ -71,7 +71,8 @@ def apply_scrapes(warehouse: Warehouse, results: DataFrame, splits: DataFrame, b
 
     with releasing_working_tables():
         arrivals = [results, splits.where(laps.HAS_RACE_KEY)]
-        races = materialize(union_all(rows.select(*RACE_KEY) for rows in arrivals).distinct(), "touched-races")
+        races = union_all(rows.select(*RACE_KEY) for rows in arrivals).distinct()
+        races = materialize(races, "touched-races") if valid[0].exists() else races.limit(0)
         steps = [partial(_before_and_after, table, rows, races) for table, rows in zip(valid, arrivals)]
         before, after = zip(*concurrently(warehouse.spark, steps))
         if not figures.has(batch):

@@ -7,7 +7,7 @@ from lapwise.operators.relational import union_all
 from lapwise.plans.corrections import apply_scrapes, corrected_profiles
 from lapwise.sources.tables import Inputs
 from lapwise.sources.warehouse import Warehouse
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import BULKY, materialize
 from lapwise.streaming.runner import catch_up
 
 
@@ -22,7 +22,7 @@ def stream_corrected_profiles(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
 
     def take(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(batch, "scrapes")
+        arrived = materialize(batch, "scrapes", BULKY)
         results, splits = (arrived.where(f"{id_column} IS NOT NULL") for id_column in ("result_id", "split_id"))
         apply_scrapes(warehouse, results, splits, f"stream-{tag}")
 
