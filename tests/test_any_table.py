@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapwise.cli import main
+from lapwise.operators import alerts
 from lapwise.operators.any_table import TableProfile
 from lapwise.plans import profile, sql
 from tests.support.compare import assert_same_rows, records, values
@@ -98,3 +99,17 @@ def test_nan_and_null_are_both_missing_but_make_different_rows(spark):
         ("number", 1, 3, 0),
         ("text", 1, 0, 1),
     ]
+
+
+def test_warnings_come_from_the_counts_that_the_profile_already_has(spark, monkeypatch):
+    table = spark.range(300).selectExpr(
+        "if(id % 3 = 0, 'w', 'm') AS a",
+        "if(id % 3 = 0, '', 'x') AS b",
+        "if(id % 4 = 0, pow(id, 30), NULL) AS c",
+        "concat('no', id) AS d",
+        "0D AS e",
+    )
+    expected = alerts.alerts(table).where("alert IS NOT NULL").toArrow()
+    monkeypatch.delattr(alerts, "filled_cells")
+    assert len(set(expected["alert"].to_pylist())) >= 5
+    assert_same_rows(TableProfile(table).warnings(), expected)
