@@ -148,10 +148,6 @@ def _as_tallies(counts: DataFrame) -> LapTallies:
     return tallies._replace(early=paced_laps(tallies.early))
 
 
-def _tally(marked: DataFrame, wanted: Sequence[str]) -> LapTallies:
-    return _as_tallies(_counts(marked, wanted))
-
-
 def tally_laps(results: DataFrame, splits: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The tallies from one join of results and splits. Those not ``wanted`` are empty."""
     return tally_results(result_laps(results, splits), wanted)
@@ -165,13 +161,22 @@ def tally_results(results: DataFrame, wanted: Sequence[str] = LapTallies._fields
 
 def tally_skated(skated: DataFrame, wanted: Sequence[str] = LapTallies._fields) -> LapTallies:
     """The same from the rows of ``laps.skated_laps``."""
-    return _tally(_marked(skated), wanted)
+    return _as_tallies(_counts(_marked(skated), wanted))
 
 
 def tally_published(combined: DataFrame, laptimes: DataFrame) -> LapTallies:
-    """The tallies from the two tables of a published data set."""
-    first_laps = combined.selectExpr(
+    """The tallies from the two tables of a published data set.
+
+    Each lap stands for itself. Few lap times repeat, so counting them would shuffle nearly every lap, whereas the
+    figures and charts cut them down where they lie. Only the early laps, which are compared, are brought together.
+    """
+    races, is_early = combined.where("name IS NOT NULL"), f"event = '1500m' AND {EARLY_LAPS}"
+    first_laps = races.selectExpr(
         "result_id", "name", "event", "start_pos", "lap_1_laptime AS laptime", "lap_1_position AS lap_end_position"
     )
-    marked = [first_laps.withColumn("is_start", F.lit(True)), laptimes.withColumn("is_timed", F.lit(True))]
-    return _tally(marked[0].unionByName(marked[1], allowMissingColumns=True), LapTallies._fields)
+    timed = laptimes.where("name IS NOT NULL").selectExpr(
+        "result_id", "name", "event", "lap", *LAP_MEASURES, f"if({is_early}, {_RACE}, NULL) AS race_key"
+    )
+    timed = weighted(materialize_compactly(timed, "published-laps"))
+    early = AthleteGroups(races).counted(timed.where(is_early), paced_laps)
+    return LapTallies(starts=weighted(first_laps), speeds=timed, moves=timed, early=early)

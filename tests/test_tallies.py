@@ -1,7 +1,7 @@
 """Laps are counted where their athlete's results have been gathered."""
 
-from lapwise.operators import laps
-from lapwise.operators.tallies import tally_laps, tally_skated
+from lapwise.operators import athletes, laps
+from lapwise.operators.tallies import tally_laps, tally_published, tally_skated
 from lapwise.sources.tables import Inputs
 from tests.support.compare import assert_same_rows
 from tests.support.costs import shuffled_by_writes
@@ -15,3 +15,13 @@ def test_tallies_shuffle_results_but_no_laps(spark, tables):
     assert moved == [90 + 60, 60]
     for tally, expected in zip(found, tally_skated(laps.skated_laps(inputs.results, inputs.splits))):
         assert_same_rows(tally, expected)
+
+
+def test_published_laps_are_tallied_without_a_shuffle(spark, rough_dir):
+    inputs = Inputs(spark, rough_dir)
+    published = [inputs.by_race(operator).localCheckpoint() for operator in (laps.combine, laps.laptimes)]
+    with shuffled_by_writes(spark) as moved:
+        found = tally_published(*published)
+    assert sum(moved) == 0
+    expected = tally_laps(inputs.results, inputs.splits)
+    assert_same_rows(athletes.profiles(inputs.results, found), athletes.profiles(inputs.results, expected))
