@@ -6,7 +6,7 @@ from lapwise.operators import laps
 from lapwise.sources.clustering import BY_ROUND, clustered
 from lapwise.sources.tables import Inputs
 from tests.support.compare import assert_same_rows, run_sql, values
-from tests.support.costs import shuffled
+from tests.support.costs import physical_plan, shuffled
 from tests.support.tables import heats, result, split
 
 ODD_TEXTS = [None, "", "%", ";", "%s", "%p", "%;", ";;", "1;2", "9%", " 9.5 ", "Žör\n", "3"]
@@ -25,6 +25,10 @@ def test_clustering_moves_half_the_bytes_and_changes_no_text(spark, tables):
     assert shuffled(clustered(splits, BY_ROUND), "dataSize") < shuffled(splits.repartition("round"), "dataSize") / 2
 
 
+def test_texts_are_restored_without_an_interpreted_lambda(spark, tables):
+    assert "lambdafunction" not in physical_plan(clustered(Inputs(spark, tables(**heats(1))).splits, BY_ROUND))
+
+
 def test_the_join_moves_less_than_its_split_lines_take_as_rows(spark, tables):
     inputs = Inputs(spark, tables(**heats(10, laps=30, elapsed="1:02.62")))
     as_rows = shuffled(inputs.splits.repartition("race"), "dataSize")
